@@ -75,7 +75,9 @@ class _Market:
 
 def _compare(seekers: DataFrame, candidates: DataFrame, comparison: Comparison, schema: str) -> DataFrame:
     """Run ``comparison`` on the seekers and the candidates of each ``meeting``."""
-    seekers, candidates = (side.select("meeting", "symbol", "days", "returns") for side in (seekers, candidates))
+    # Both sides stem from one frame; naming their columns anew lets Spark tell them apart.
+    columns = [f"{name} AS {name}" for name in ("meeting", "symbol", "days", "returns")]
+    seekers, candidates = seekers.selectExpr(*columns), candidates.selectExpr(*columns)
     return seekers.groupBy("meeting").cogroup(candidates.groupBy("meeting")).applyInArrow(comparison, schema)
 
 

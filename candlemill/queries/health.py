@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import coverage, quality
 from candlemill.queries.snapshot import NOW, TODAY, minute_bars
-from candlemill.queries.sql_parts import BAR, BARS, DISTINCT_BARS, FIRST_CLOSED_TICKS, OPEN_DATE, stitched, symbol_days
+from candlemill.queries.sql_parts import (
+    BAR,
+    BARS,
+    DISTINCT_BARS,
+    FIRST_CLOSED_TICKS,
+    OPEN_DATE,
+    not_nan,
+    stitched,
+    symbol_days,
+)
 from candlemill.sources import legacy
 from candlemill.sources.dataset import Dataset
 from candlemill.sources.feed import decode_closed_ticks
@@ -125,7 +134,7 @@ def provisional_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROVISIONAL_DRIFT_SQL = f"""
-SELECT date, symbol, nullif(daily.close, 'NaN'::DOUBLE) AS provisional_close, official.close AS official_close,
+SELECT date, symbol, {not_nan("daily.close")} AS provisional_close, official.close AS official_close,
     provisional_close / nullif(official_close, 0) - 1 AS drift, official.dollar_volume IS NOT NULL AS can_finalize
 FROM daily_closes daily LEFT JOIN {symbol_days()} official USING (date, symbol) WHERE provisional
 """

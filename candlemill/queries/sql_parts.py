@@ -21,9 +21,14 @@ LOG_RETURN = "CASE WHEN close > 0 AND earlier > 0 THEN ln(close / earlier) END"
 SIMPLE_RETURN = "close / nullif(earlier, 0) - 1"
 
 
+def not_nan(value: str) -> str:
+    """A value with NaN as null. Comparing with NaN would not do, as Parquet's statistics leave it out."""
+    return f"CASE WHEN NOT isnan({value}) THEN {value} END"
+
+
 def cleaned(bars: str) -> str:
     """Bars with NaN as null and their UTC ``date``."""
-    replaced = ", ".join(f"nullif({name}, 'NaN'::DOUBLE) AS {name}" for name in _DOUBLES)
+    replaced = ", ".join(f"{not_nan(name)} AS {name}" for name in _DOUBLES)
     return f"(SELECT * REPLACE ({replaced}), {OPEN_DATE} AS date FROM {bars})"
 
 

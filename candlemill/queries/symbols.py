@@ -18,9 +18,11 @@ def normalize_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return symbols.normalize_symbols(Dataset(spark, data_dir)["coin_lists"])
 
 
+# DuckDB upper-cases letter by letter, while Unicode turns the sharp s into two letters.
 NORMALIZE_SYMBOLS_SQL = r"""
 SELECT DISTINCT coin FROM (
-    SELECT unnest(regexp_split_to_array(upper(body), '[,\s\pZ\x0b\x1c-\x1f\x85]+')) AS coin FROM coin_lists)
+    SELECT unnest(regexp_split_to_array(upper(replace(body, 'ß', 'ss')), '[,\s\pZ\x0b\x1c-\x1f\x85]+')) AS coin
+    FROM coin_lists)
 WHERE coin != ''
 """
 

@@ -17,7 +17,8 @@ def connect(data_dir: str | Path, **replacements: pa.Table) -> duckdb.DuckDBPyCo
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for name in TABLE_SCHEMAS.keys() - replacements.keys():
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        path = Path(data_dir) / f"{name}.parquet"
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     for name, table in replacements.items():
         connection.register(name, table)
     return connection
@@ -59,9 +60,13 @@ def assert_same_rows(actual, expected) -> None:
         assert not differing, f"{differing} differ:\n{got}\n{wanted}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, in the same order and of the same types, and the same rows."""
-    table = actual.toArrow()
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert table.column_names == expected.column_names, f"{table.column_names} instead of {expected.column_names}"
     assert table.schema.types == expected.schema.types, f"{table.schema.types} instead of {expected.schema.types}"
     assert_same_rows(table, expected)
+
+
+def column(rows: DataFrame, name: str) -> list:
+    return rows.toArrow()[name].to_pylist()
