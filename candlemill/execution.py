@@ -1,4 +1,4 @@
-"""Reuse of intermediate results and size-checked broadcasts."""
+"""Reuse of intermediate results, and choices that depend on the size of the data."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ from candlemill.session import shared_folder
 
 # Broadcast sides are keys with a few numbers each, so this is a few tens of megabytes.
 BROADCAST_ROWS = 500_000
+# Spark cuts files into splits no smaller than this.
+_LEAST_SPLIT_BYTES = 4 * 2**20
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,6 +49,20 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(rows, rows.count())
 
 
+def underuses_cores(rows: DataFrame) -> bool:
+    """Whether a scan is so small that most cores would get no split of it."""
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimated_bytes < rows.sparkSession.sparkContext.defaultParallelism * _LEAST_SPLIT_BYTES // 2
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Share a small input out over the cores ahead of costly decoding; a large one is never shuffled.
+
+    A few megabytes of compressed messages or archives are one split, but many seconds of work.
+    """
+    return rows.repartition(*key) if not rows.isStreaming and underuses_cores(rows) else rows
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed frame without rows, which the optimiser removes from unions and joins."""
     nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)

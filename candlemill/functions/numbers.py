@@ -18,6 +18,11 @@ def is_finite(value: str) -> str:
     return f"abs({value}) < double('Infinity')"
 
 
+def finite(value: str) -> str:
+    """The value, with NaN and infinities as null."""
+    return f"if({is_finite(value)}, {value}, NULL)"
+
+
 def simple_return(price: str, earlier: str) -> str:
     """The relative change from ``earlier`` to ``price``; null if ``earlier`` is zero."""
     return f"(try_divide({price}, {earlier}) - 1)"

@@ -13,7 +13,7 @@ from candlemill import schemas
 from candlemill.functions.numbers import defined
 from candlemill.functions.times import date_literal, days_before, in_valid_years, normalize_epoch, on_dates
 from candlemill.operators.ordering import top_per_group
-from candlemill.schemas import BAR_KEY
+from candlemill.schemas import BAR_DOUBLES, BAR_KEY, BAR_TIMES
 
 Symbols = Collection[str] | DataFrame | None
 
@@ -32,7 +32,7 @@ def conform_daily(rows: DataFrame) -> DataFrame:
     return conform_schema(rows, schemas.DAILY_CLOSES).fillna({"provisional": False})
 
 
-def normalize_epochs(rows: DataFrame, columns: Collection[str] = ("open_time", "close_time")) -> DataFrame:
+def normalize_epochs(rows: DataFrame, columns: Collection[str] = BAR_TIMES) -> DataFrame:
     """Turn integer columns that mix epoch milliseconds and microseconds into timestamps."""
     return rows.withColumns({name: F.expr(normalize_epoch(name)) for name in columns})
 
@@ -44,8 +44,8 @@ def filter_valid_years(bars: DataFrame) -> DataFrame:
 
 def measures(bars: DataFrame, *columns: str) -> DataFrame:
     """``symbol``, ``open_time`` and the given columns, with NaN as null."""
-    is_double = {name for name in columns if schemas.BAR_FIELDS.get(name) == schemas.DOUBLE}
-    return bars.selectExpr(*BAR_KEY, *(f"{defined(name)} AS {name}" if name in is_double else name for name in columns))
+    cleaned = (f"{defined(name)} AS {name}" if name in BAR_DOUBLES else name for name in columns)
+    return bars.selectExpr(*BAR_KEY, *cleaned)
 
 
 def opened_between(bars: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:

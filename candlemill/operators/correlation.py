@@ -23,7 +23,7 @@ def pairwise_correlation(returns: DataFrame, members: Sequence[str]) -> DataFram
     either is constant there. The size is set by the list, not by the data. For the whole market see
     ``candlemill.operators.peers``.
     """
-    observed = for_symbols(returns, members).where("simple_return IS NOT NULL").select("date", "symbol", "simple_return")
+    observed = for_symbols(returns, members).select("date", "symbol", "simple_return").dropna()
     # An undated row per member lets the pairs without a shared date appear too.
     sides = observed.unionByName(symbol_frame(returns.sparkSession, members), allowMissingColumns=True)
     pairs = sides.toDF("date_a", "symbol_a", "a").join(
@@ -31,7 +31,9 @@ def pairwise_correlation(returns: DataFrame, members: Sequence[str]) -> DataFram
     )
     # Spark's own corr raises an error for a constant series.
     pearson = defined("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))")
-    return pairs.groupBy("symbol_a", "symbol_b").agg(*exprs("count(a) AS n_days", f"bround({pearson}, 2) AS correlation"))
+    return pairs.groupBy("symbol_a", "symbol_b").agg(
+        *exprs("count(a) AS n_days", f"bround({pearson}, 2) AS correlation")
+    )
 
 
 def return_correlation(

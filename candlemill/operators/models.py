@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from candlemill.execution import materialize
 from candlemill.functions import exprs
-from candlemill.functions.numbers import is_finite, latest, log_return
+from candlemill.functions.numbers import finite, is_finite, latest, log_return
 from candlemill.functions.times import MINUTE_MICROS, date_literal, utc_date
 from candlemill.operators.bars import measures, opened_between
 from candlemill.operators.panel import DailyPanel
@@ -32,11 +32,10 @@ def order_flow_model(bars: DataFrame) -> DataFrame:
     """
     x = "if(quote_volume > 0, try_divide(taker_buy_quote_volume, quote_volume) - 0.5, NULL)"
     at = "unix_micros(open_time)"
+    both_roles = f"stack(2, {at}, {x}, close, NULL, {at} - {MINUTE_MICROS}, NULL, NULL, close)"
     examples = (
         measures(opened_between(bars), "close", "quote_volume", "taker_buy_quote_volume")
-        .selectExpr(
-            "symbol", f"stack(2, {at}, {x}, close, NULL, {at} - {MINUTE_MICROS}, NULL, NULL, close) AS (at, x, close, later)"
-        )
+        .selectExpr("symbol", f"{both_roles} AS (at, x, close, later)")
         .groupBy("symbol", "at")
         .agg(*exprs("max(x) AS x", f"{log_return('max(later)', 'max(close)')} AS y"))
         .where("x IS NOT NULL AND y IS NOT NULL")
@@ -81,10 +80,11 @@ def _examples(bars: DataFrame) -> DataFrame:
     """Each symbol-day with a return: its ``actual`` size and the features known the evening before."""
     # Ranges are averaged as whole billionths, because integer sums do not depend on their order.
     bar_range = f"try_cast({log_return('if(high >= low, high, NULL)', 'low')} * 1e9 AS BIGINT)"
+    totals = f"{latest('close')} AS close", f"avg({bar_range}) / 1e9 AS bar_range", "avg(num_trades) AS bar_trades"
     days = (
         measures(opened_between(bars), "high", "low", "close", "num_trades")
         .groupBy(*exprs(f"{utc_date('open_time')} AS date", "symbol"))
-        .agg(*exprs(f"{latest('close')} AS close", f"avg({bar_range}) / 1e9 AS bar_range", "avg(num_trades) AS bar_trades"))
+        .agg(*exprs(*totals))
     )
     return (
         DailyPanel(materialize(days))
@@ -92,7 +92,7 @@ def _examples(bars: DataFrame) -> DataFrame:
         .selectExpr("*", "abs(log_return) AS actual")
         .selectExpr("symbol", "date", "actual", *(f"{feature} AS {name}" for name, feature in _FEATURES.items()))
         .where("actual IS NOT NULL")
-        .selectExpr("symbol", "date", "actual", *(f"if({is_finite(name)}, {name}, NULL) AS {name}" for name in _FEATURES))
+        .selectExpr("symbol", "date", "actual", *(f"{finite(name)} AS {name}" for name in _FEATURES))
     )
 
 

@@ -19,7 +19,7 @@ from candlemill.functions.times import DAY_MINUTES, period_no
 
 Order = Sequence[Column | str]
 
-SERIES_BLOCK_MINUTES = 7 * DAY_MINUTES
+SERIES_BLOCK_MINUTES = 28 * DAY_MINUTES
 ROWS_PER_SLICE = 250_000
 _MOST_SLICES = 10_000
 
@@ -78,18 +78,18 @@ def along_series(bars: DataFrame, reach: int, compute: Callable[[DataFrame, str]
     ``bars`` holds each symbol and ``open_time`` once. ``compute(rows, window)`` adds its columns using the
     window specification that it is given as text.
 
-    Series are processed a week at a time. Only a week's first ``reach`` bars need earlier weeks, and they
-    are computed on a much shorter series made of the first and last ``reach`` bars of every week.
+    Series are processed in blocks of four weeks. Only a block's first ``reach`` bars need earlier blocks,
+    and they are computed on a much shorter series made of the first and last ``reach`` bars of every block.
     """
-    in_week = "PARTITION BY symbol, _week ORDER BY open_time"
-    marked = bars.selectExpr("*", f"{period_no('open_time', SERIES_BLOCK_MINUTES)} AS _week").selectExpr(
+    in_block = "PARTITION BY symbol, _block ORDER BY open_time"
+    marked = bars.selectExpr("*", f"{period_no('open_time', SERIES_BLOCK_MINUTES)} AS _block").selectExpr(
         "*",
-        f"lag(open_time, {reach}) OVER ({in_week}) IS NULL AS _opens_week",
-        f"lead(open_time, {reach}) OVER ({in_week}) IS NULL AS _ends_week",
+        f"lag(open_time, {reach}) OVER ({in_block}) IS NULL AS _is_head",
+        f"lead(open_time, {reach}) OVER ({in_block}) IS NULL AS _is_tail",
     )
-    inside = compute(marked, in_week).where("NOT _opens_week")
-    seams = compute(marked.where("_opens_week OR _ends_week"), "PARTITION BY symbol ORDER BY open_time")
-    return inside.unionByName(seams.where("_opens_week")).drop("_week", "_opens_week", "_ends_week")
+    inside = compute(marked, in_block).where("NOT _is_head")
+    seams = compute(marked.where("_is_head OR _is_tail"), "PARTITION BY symbol ORDER BY open_time")
+    return inside.unionByName(seams.where("_is_head")).drop("_block", "_is_head", "_is_tail")
 
 
 def max_before(

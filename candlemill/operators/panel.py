@@ -13,15 +13,13 @@ from pyspark.sql import DataFrame
 from candlemill.execution import broadcast_if_small, materialize
 from candlemill.functions import exprs
 from candlemill.functions.numbers import latest, log_return, simple_return
-from candlemill.functions.times import date_literal, utc_date
+from candlemill.functions.times import EPOCH, date_literal, utc_date
 from candlemill.operators.bars import Symbols, for_symbols, measures, opened_between
 
-_EPOCH = date(1970, 1, 1)
-
 
 def day_number(day: date) -> int:
     """Days since 1970-01-01. Calendars are kept this way because a corrupt time may fit no Python date."""
-    return (day - _EPOCH).days
+    return (day - EPOCH.date()).days
 
 
 def symbol_days(bars: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:

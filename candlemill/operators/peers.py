@@ -123,7 +123,8 @@ def _probes_for(recall: float, market: _Market, centres: Block, min_days: int, c
         for batch in batches:
             seeker, peer, correlation = best_peers(audited, batch, calendar, min_days, count)
             home = Block.from_arrow(batch, calendar).nearest(centres, 1)[peer, 0]
-            yield pa.record_batch({"seeker": seeker, "correlation": correlation, "probes": visiting_order[seeker, home]})
+            probes = visiting_order[seeker, home]
+            yield pa.record_batch({"seeker": seeker, "correlation": correlation, "probes": probes})
 
     found = market.series.mapInArrow(exact_peers, "seeker BIGINT, correlation DOUBLE, probes BIGINT")
     true_peers = top_per_group(found, ["seeker"], [F.desc("correlation"), "probes"], count)
@@ -163,7 +164,9 @@ def correlated_peers(
     return best.select("symbol", "peer", "place", "correlation")
 
 
-def _compare_unsettled(market: _Market, settled: DataFrame, settled_count: int, link: Comparison, schema: str) -> DataFrame:
+def _compare_unsettled(
+    market: _Market, settled: DataFrame, settled_count: int, link: Comparison, schema: str
+) -> DataFrame:
     """Let every two symbols meet once, unless both are ``settled``, that is, known to be connected."""
     open_blocks = math.ceil((market.size - settled_count) / market.block_symbols)
     settled_blocks = math.ceil(settled_count / market.block_symbols)

@@ -84,7 +84,8 @@ def best_peers(
     """Row of the seeker, row of the candidate and correlation for each seeker's best other candidates."""
     itself = pc.index_in(seekers["symbol"], candidates["symbol"]).fill_null(-1).to_numpy()
     found = []
-    for rows, scores in Block.from_arrow(seekers, calendar).correlations(Block.from_arrow(candidates, calendar), min_days):
+    seeking, offered = (Block.from_arrow(side, calendar) for side in (seekers, candidates))
+    for rows, scores in seeking.correlations(offered, min_days):
         (is_candidate,) = np.nonzero(itself[rows] >= 0)
         scores[is_candidate, itself[rows[is_candidate]]] = INCOMPARABLE
         best = np.argpartition(scores, -min(count, len(candidates)), axis=1)[:, -count:]
@@ -101,7 +102,8 @@ def spanning_links(
     symbols = np.concatenate([side["symbol"].to_numpy() for side in (seekers, candidates)])
     names, number = np.unique(symbols, return_inverse=True)
     root = np.arange(len(names))
-    for rows, scores in Block.from_arrow(seekers, calendar).correlations(Block.from_arrow(candidates, calendar), min_days):
+    seeking, offered = (Block.from_arrow(side, calendar) for side in (seekers, candidates))
+    for rows, scores in seeking.correlations(offered, min_days):
         left, right = np.nonzero(scores >= threshold)
         left, right = number[rows[left]], number[len(seekers) + right]
         while (apart := root[left] != root[right]).any():
@@ -110,4 +112,5 @@ def spanning_links(
             while (root[root] != root).any():
                 root = root[root]
     linked = root != np.arange(len(names))
-    return pa.table({"node": pa.array(names[linked], pa.string()), "parent": pa.array(names[root[linked]], pa.string())})
+    ends = (pa.array(end, pa.string()) for end in (names[linked], names[root[linked]]))
+    return pa.table(list(ends), names=["node", "parent"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +15,7 @@ from candlemill.schemas import PRICES
 QUARTILES = (0.25, 0.5, 0.75)
 
 # Symbols with more rows than this have their values narrowed before exact quartiles are taken.
-LARGE_SYMBOL_ROWS = 50_000
+LARGE_SYMBOL_ROWS = 20_000
 # The sketch is off by at most 1/10,000 of the ranks. A bracket reaches four times as far to either side
 # of its quartile, which from 10,000 values on also covers the two neighbours that are interpolated.
 _SKETCH_ACCURACY = 10_000
@@ -54,27 +54,23 @@ def _narrowed(name: str) -> str:
     return f"CASE {below_upper_bounds} WHEN {name} > {top} THEN {top} ELSE {name} END"
 
 
-def describe_bars(
-    bars: DataFrame, columns: Sequence[str] = (*PRICES, "volume"), large_symbol_rows: int = LARGE_SYMBOL_ROWS
-) -> DataFrame:
-    """Count, mean, deviation, extremes and exact interpolated quartiles per symbol and ``measure``.
+def _quartiles_by_sorting(name: str) -> str:
+    """Aggregate: the quartiles from a group's sorted values, which is quickest for groups known to be small."""
+    lower, upper = (f"get(ordered, int({rounded}(at)))" for rounded in ("floor", "ceil"))
+    positions = f"transform({_array(QUARTILES)}, share -> share * (size(ordered) - 1))"
+    interpolated = f"transform({positions}, at -> {lower} + ({upper} - {lower}) * (at - floor(at)))"
+    return f"transform(array(sort_array(collect_list({name}))), ordered -> {interpolated})[0]"
+
+
+def _quartiles_by_narrowing(name: str) -> str:
+    """Aggregate: the quartiles from counts of the few values that narrowing leaves apart."""
+    return f"percentile({_narrowed(name)}, {_array(QUARTILES)})"
 
-    An exact percentile holds a group's distinct values in memory. For large symbols a sketch therefore
-    brackets each quartile first, and only the values inside the brackets are told apart.
-    """
-    values = measures(bars, *columns)
-    ranked = {name: name for name in columns}
-    large = materialize(values.groupBy("symbol").count().where(f"count > {int(large_symbol_rows)}"))
-    if large_count := large.count():
-        large_values = values.join(broadcast_if_small(large, large_count), "symbol", "left_semi")
-        brackets = materialize(_quartile_brackets(large_values, columns))
-        values = values.join(broadcast_if_small(brackets, large_count * len(columns)), "symbol", "left")
-        ranked = {name: _narrowed(name) for name in columns}
 
+def _describe(values: DataFrame, columns: Sequence[str], quartiles_of: Callable[[str], str]) -> DataFrame:
     summaries = ", ".join(
         f"struct('{name}' AS measure, count({name}) AS n, avg({name}) AS mean, stddev_samp({name}) AS std,"
-        f" min({name}) AS min_value, percentile({ranked[name]}, {_array(QUARTILES)}) AS quartiles,"
-        f" max({name}) AS max_value)"
+        f" min({name}) AS min_value, {quartiles_of(name)} AS quartiles, max({name}) AS max_value)"
         for name in columns
     )
     quartiles = [f"quartiles[{at}] AS p{quartile * 100:.0f}" for at, quartile in enumerate(QUARTILES)]
@@ -86,6 +82,26 @@ def describe_bars(
     )
 
 
+def describe_bars(bars: DataFrame, columns: Sequence[str] = (*PRICES, "volume")) -> DataFrame:
+    """Count, mean, deviation, extremes and exact interpolated quartiles per symbol and ``measure``.
+
+    Exact quartiles need a group's values in one place, so the symbols' sizes are checked first. Small ones
+    are simply sorted. For large ones a sketch brackets each quartile, and only the values inside the
+    brackets are told apart.
+    """
+    values = measures(bars, *columns)
+    large = materialize(values.groupBy("symbol").count().where(f"count > {LARGE_SYMBOL_ROWS}"))
+    large_count = large.count()
+    if not large_count:
+        return _describe(values, columns, _quartiles_by_sorting)
+
+    large = broadcast_if_small(large, large_count)
+    brackets = materialize(_quartile_brackets(values.join(large, "symbol", "left_semi"), columns))
+    bracketed = values.join(broadcast_if_small(brackets, large_count * len(columns)), "symbol")
+    of_small = _describe(values.join(large, "symbol", "left_anti"), columns, _quartiles_by_sorting)
+    return of_small.unionByName(_describe(bracketed, columns, _quartiles_by_narrowing))
+
+
 def approx_bar_quantiles(
     bars: DataFrame,
     columns: Sequence[str] = ("close", "quote_volume"),

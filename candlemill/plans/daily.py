@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlemill.execution import cached
 from candlemill.functions import exprs
-from candlemill.functions.times import as_utc, days_before, next_day
+from candlemill.functions.times import EPOCH, as_utc, days_before, next_day
 from candlemill.operators.bars import filter_valid_years, scan_bars
 from candlemill.operators.coverage import CATCH_UP_DAYS, catch_up_start
 from candlemill.operators.quality import MAX_STALENESS, MIN_COVERAGE, table_summary
@@ -32,8 +32,6 @@ NO_BARS = "there are no live bars of the day"
 STALE_FEED = "the feed is stale"
 ALREADY_OFFICIAL = "the day is already official"
 
-_EPOCH = as_utc(date(1970, 1, 1))
-
 
 @dataclass(frozen=True)
 class ProvisionalOutcome:
@@ -88,7 +86,7 @@ def publish_provisional(
     daily: VersionedTable,
     live_days: DataFrame,
     taken_at: Mapping[date, datetime],
-    live_symbols: int,
+    live_symbols: DataFrame,
     max_staleness: timedelta = MAX_STALENESS,
 ) -> list[ProvisionalOutcome]:
     """Replace each day in ``taken_at`` by its rows of ``live_days``, unless that would mislead a reader.
@@ -99,11 +97,12 @@ def publish_provisional(
     if not daily.exists():
         return [_reported(ProvisionalOutcome(day, NO_TABLE)) for day in taken_at]
 
-    is_due = F.col("date").isin(list(taken_at))
-    stored = daily.read({month_of(day) for day in taken_at}).where(is_due).select("date", "provisional")
-    with cached(live_days.where(is_due)) as rows:
+    stored = daily.read({month_of(day) for day in taken_at})
+    with cached(live_days):
         per_day = (
-            rows.unionByName(stored, allowMissingColumns=True)
+            live_days.select("date", "last_bar")
+            .unionByName(stored.select("date", "provisional"), allowMissingColumns=True)
+            .where(F.col("date").isin(list(taken_at)))
             .groupBy("date")
             .agg(
                 *exprs(
@@ -112,29 +111,31 @@ def publish_provisional(
                     "count_if(NOT provisional) AS official_rows",
                 )
             )
+            .withColumn("live_symbols", live_symbols.selectExpr("count(DISTINCT symbol)").scalar())
         )
         facts = {row.date: row for row in per_day.collect()}
-        outcomes = [_judge(day, facts.get(day), as_utc(now) - max_staleness, live_symbols) for day, now in taken_at.items()]
+        outcomes = [_decide(day, facts.get(day), as_utc(now) - max_staleness) for day, now in taken_at.items()]
         if accepted := [outcome.day for outcome in outcomes if outcome.written]:
-            daily.upsert(rows.where(F.col("date").isin(accepted)).selectExpr("*", "true AS provisional"), ["date"])
+            rows = live_days.where(F.col("date").isin(accepted)).selectExpr("*", "true AS provisional")
+            daily.upsert(rows, ["date"], {month_of(day) for day in accepted})
     return [_reported(outcome) for outcome in outcomes]
 
 
-def _judge(day: date, facts: Row | None, fresh_from: datetime, live_symbols: int) -> ProvisionalOutcome:
+def _decide(day: date, facts: Row | None, fresh_from: datetime) -> ProvisionalOutcome:
     if facts is None or not facts.symbols:
         return ProvisionalOutcome(day, NO_BARS)
-    if _EPOCH + timedelta(microseconds=facts.newest_micros) < fresh_from:
+    if EPOCH + timedelta(microseconds=facts.newest_micros) < fresh_from:
         reason = STALE_FEED
     else:
         reason = ALREADY_OFFICIAL if facts.official_rows else None
-    return ProvisionalOutcome(day, reason, facts.symbols, facts.symbols < MIN_COVERAGE * live_symbols)
+    return ProvisionalOutcome(day, reason, facts.symbols, facts.symbols < MIN_COVERAGE * facts.live_symbols)
 
 
 def _reported(outcome: ProvisionalOutcome) -> ProvisionalOutcome:
     if not outcome.written:
         log.warning("no provisional close for %s: %s", outcome.day, outcome.skip_reason)
     elif outcome.is_degraded:
-        log.warning("provisional close for %s covers only %d symbols; the feed is degraded", outcome.day, outcome.symbols)
+        log.warning("provisional close for %s has only %d symbols; the feed is degraded", outcome.day, outcome.symbols)
     else:
         log.info("provisional close for %s written for %d symbols", outcome.day, outcome.symbols)
     return outcome
@@ -144,9 +145,8 @@ def upsert_provisional(
     store: Store, day: date, now: datetime, max_staleness: timedelta = MAX_STALENESS
 ) -> ProvisionalOutcome:
     """Publish a day's near-final bars from the live tier, hours before its archives arrive."""
-    live_symbols = store.live.read().select("symbol").distinct().count()
     live_day = live_daily_ohlcv(store.live.read(day), day)
-    return publish_provisional(store.daily, live_day, {day: now}, live_symbols, max_staleness)[0]
+    return publish_provisional(store.daily, live_day, {day: now}, store.live.read(), max_staleness)[0]
 
 
 def daily_update(

@@ -9,12 +9,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from candlemill.execution import broadcast_if_small, materialize
+from candlemill.execution import broadcast_if_small, materialize, spread
 from candlemill.functions import exprs
 from candlemill.functions.times import date_literal
 from candlemill.operators.bars import scan_bars
 from candlemill.operators.coverage import CATCH_UP_DAYS, FIRST_ARCHIVE_DAY, absent_days, catch_up_start, inventory
-from candlemill.sources.archives import decode_archives, inspect_archives, with_sidecars
+from candlemill.sources.archives import decode_archives, inspect_archives, with_published
 from candlemill.sources.catalog import select_instruments
 from candlemill.sources.store import Store
 
@@ -106,8 +106,8 @@ def load_archives(
         .where("NOT array_contains(present, file_date)")
         .select("file_name")
     )
-    chosen = chosen.selectExpr("*", "string(NULL) AS sidecar") if checksums is None else with_sidecars(chosen, checksums)
-    outcomes = materialize(inspect_archives(landed.join(broadcast_if_small(chosen, wanted_days), "file_name")))
+    to_inspect = broadcast_if_small(with_published(chosen, checksums), wanted_days)
+    outcomes = materialize(inspect_archives(spread(landed, "file_name").join(to_inspect, "file_name")))
     downloaded, failed = outcomes.selectExpr("count_if(status = 'downloaded')", "count_if(status = 'failed')").first()
 
     # The verdicts are logged first, so that later stages of a stopped run still learn of them.

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.execution import materialize
 from candlemill.operators.bars import lookback_slice
 from candlemill.sources.legacy import REPAIRED_FILES, read_store_tree, repair_files, scan_path_layout
 from candlemill.sources.store import Store
@@ -46,4 +47,4 @@ def repair_timestamps(spark: SparkSession, source: str | DataFrame, target: str)
 def import_history(store: Store, files: DataFrame, today: date) -> None:
     """Add an old store's days before today to history, with their times repaired. Stored days stay."""
     bars = scan_path_layout(repair_files(files)).where("tier = 'history'")
-    store.history.append(lookback_slice(bars, today), today)
+    store.history.append(materialize(lookback_slice(bars, today)), today)

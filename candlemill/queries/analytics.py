@@ -123,7 +123,8 @@ def symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SYMBOL_SUMMARY_SQL = f"""
 SELECT symbol, count(*) AS bars, min(open_time) AS first_time, max(open_time) AS last_time,
-    last(close ORDER BY open_time) AS last_close, last(quote_volume / nullif(volume, 0) ORDER BY open_time) AS last_vwap,
+    last(close ORDER BY open_time) AS last_close,
+    last(quote_volume / nullif(volume, 0) ORDER BY open_time) AS last_vwap,
     coalesce(sum(quote_volume), 0) / count(DISTINCT date) AS avg_daily_dv,
     avg(taker_buy_quote_volume / nullif(quote_volume, 0)) AS avg_taker_ratio
 FROM {cleaned(stitched("2024-12-11"))} GROUP BY symbol

@@ -147,7 +147,8 @@ def max_bar_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MAX_BAR_GAP_SQL = f"""
-SELECT symbol, count(*) AS bars, min(open_time) AS first_time, max(open_time) AS last_time, max(step) // 1000 AS max_gap_ms
+SELECT symbol, count(*) AS bars, min(open_time) AS first_time, max(open_time) AS last_time,
+    max(step) // 1000 AS max_gap_ms
 FROM (SELECT *, epoch_us(open_time) - epoch_us(lag(open_time) OVER (PARTITION BY symbol ORDER BY open_time)) AS step
     FROM {stitched("2025-01-08")})
 GROUP BY symbol

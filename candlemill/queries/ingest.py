@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.execution import spread
 from candlemill.functions import exprs
 from candlemill.functions.times import in_valid_years
 from candlemill.operators import bars, coverage
@@ -56,8 +57,8 @@ FROM day_archives archive LEFT JOIN archive_checksums sidecar ON sidecar.file_na
 
 def decode_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed bars in all readable archives; ``unreadable_archives`` lists the others."""
-    landed = Dataset(spark, data_dir)["day_archives"].select("symbol", "file_date", "content")
-    return archives.decode_archives(landed).drop("line_no")
+    landed = spread(Dataset(spark, data_dir)["day_archives"], "file_name")
+    return archives.decode_archives(landed.select("symbol", "file_date", "content")).drop("line_no")
 
 
 def unreadable_archives(spark: SparkSession, data_dir: str) -> DataFrame:

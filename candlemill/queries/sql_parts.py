@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-BAR = (
-    "open_time, open, high, low, close, volume, close_time, quote_volume, num_trades,"
-    " taker_buy_base_volume, taker_buy_quote_volume"
-)
+from candlemill.schemas import BAR_COLUMNS, BAR_DOUBLES, TAKER_TOTALS
+
+BAR = ", ".join(BAR_COLUMNS)
 DAILY = "date, symbol, open, high, low, close, volume, quote_volume, num_trades, vwap"
 OPEN_DATE = "CAST(open_time AT TIME ZONE 'UTC' AS DATE)"
 VALID_YEARS = "year(date) BETWEEN 1900 AND 9999"
 
-_DOUBLES = "open high low close volume quote_volume taker_buy_base_volume taker_buy_quote_volume".split()
-
 OHLCV = """
     arg_min(open, open_time) AS open, max(high) AS high, min(low) AS low, arg_max(close, open_time) AS close,
     sum(volume) AS volume, sum(quote_volume) AS quote_volume, CAST(sum(num_trades) AS BIGINT) AS num_trades"""
-TAKER_SUMS = "sum(taker_buy_base_volume) AS taker_buy_base_volume, sum(taker_buy_quote_volume) AS taker_buy_quote_volume"
+TAKER_SUMS = ", ".join(f"sum({name}) AS {name}" for name in TAKER_TOTALS)
 VWAP = "CASE WHEN sum(volume) > 0 THEN sum(quote_volume) / sum(volume) END AS vwap"
 LOG_RETURN = "CASE WHEN close > 0 AND earlier > 0 THEN ln(close / earlier) END"
 SIMPLE_RETURN = "close / nullif(earlier, 0) - 1"
@@ -28,7 +25,7 @@ def not_nan(value: str) -> str:
 
 def cleaned(bars: str) -> str:
     """Bars with NaN as null and their UTC ``date``."""
-    replaced = ", ".join(f"{not_nan(name)} AS {name}" for name in _DOUBLES)
+    replaced = ", ".join(f"{not_nan(name)} AS {name}" for name in BAR_DOUBLES)
     return f"(SELECT * REPLACE ({replaced}), {OPEN_DATE} AS date FROM {bars})"
 
 
@@ -70,11 +67,10 @@ def stitched(first_day: str = "0001-01-01") -> str:
 
 def live_days(live: str) -> str:
     """Daily bars from a live tier, with each minute once."""
-    return f"""(
-    SELECT date, symbol, {OHLCV}, {VWAP}, max(open_time) AS last_bar FROM (
-        SELECT * FROM {cleaned(live)}
-        QUALIFY row_number() OVER (PARTITION BY symbol, open_time ORDER BY tier = 'current', row_no) = 1)
-    GROUP BY date, symbol)"""
+    minutes = f"""(
+    SELECT * FROM {live}
+    QUALIFY row_number() OVER (PARTITION BY symbol, open_time ORDER BY tier = 'current', row_no) = 1)"""
+    return f"(SELECT date, symbol, {OHLCV}, {VWAP}, max(open_time) AS last_bar FROM {cleaned(minutes)} GROUP BY 1, 2)"
 
 
 def with_provisional_days(live: str) -> str:
@@ -120,13 +116,15 @@ TICKS = f"""(
             (event ->> '$.k.x') = 'true' AS is_closed
         FROM (
             SELECT seq, CASE WHEN json_exists(document, '$.data') THEN document -> 'data' ELSE document END AS event
-            FROM (SELECT seq, CAST(CASE WHEN json_valid(payload) THEN payload END AS JSON) AS document FROM feed_messages))
+            FROM (SELECT seq, CAST(CASE WHEN json_valid(payload) THEN payload END AS JSON) AS document
+                FROM feed_messages))
         WHERE json_type(event, '$.s') = 'VARCHAR' AND json_type(event, '$.k.x') = 'BOOLEAN')
     WHERE open_time IS NOT NULL AND close_time IS NOT NULL AND num_trades IS NOT NULL
-        AND {" AND ".join(f"isfinite({name})" for name in _DOUBLES)})"""
+        AND {" AND ".join(f"isfinite({name})" for name in BAR_DOUBLES)})"""
 
 FIRST_CLOSED_TICKS = f"""(
-    SELECT * FROM {TICKS} WHERE is_closed QUALIFY row_number() OVER (PARTITION BY symbol, open_time ORDER BY seq) = 1)"""
+    SELECT * FROM {TICKS} WHERE is_closed
+    QUALIFY row_number() OVER (PARTITION BY symbol, open_time ORDER BY seq) = 1)"""
 
 PAGE_BARS = f"""(
     WITH page_rows AS (
@@ -135,7 +133,8 @@ PAGE_BARS = f"""(
         FROM (SELECT *, json_extract(CASE WHEN json_valid(body) THEN body END, '$[*]') AS entries FROM rest_pages)),
     sound AS MATERIALIZED (
         SELECT * FROM page_rows
-        QUALIFY bool_and(coalesce(len([1 FOR cell IN cells IF isfinite(cell)]) = 11, false)) OVER (PARTITION BY request_id))
+        QUALIFY bool_and(coalesce(len([1 FOR cell IN cells IF isfinite(cell)]) = 11, false))
+            OVER (PARTITION BY request_id))
     SELECT * EXCLUDE (end_ms) FROM (
         SELECT request_id, CAST(row_no AS INTEGER) AS row_no, symbol, {epoch_time("cells[1]::BIGINT")} AS open_time,
             cells[2] AS open, cells[3] AS high, cells[4] AS low, cells[5] AS close, cells[6] AS volume,

@@ -47,7 +47,9 @@ def stream_current_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.current_bar_table(spark, location).read().selectExpr("symbol", "* EXCEPT (symbol)")
 
 
-STREAM_CURRENT_BAR_SQL = f"SELECT symbol, * EXCLUDE (symbol) FROM {TICKS} QUALIFY seq = max(seq) OVER (PARTITION BY symbol)"
+STREAM_CURRENT_BAR_SQL = f"""
+SELECT symbol, * EXCLUDE (symbol) FROM {TICKS} QUALIFY seq = max(seq) OVER (PARTITION BY symbol)
+"""
 
 
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +64,9 @@ STREAM_CLOSED_BARS_SQL = f"SELECT seq, symbol, {OPEN_DATE} AS date, {BAR} FROM {
 
 def stream_intraday_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling buffer of each symbol's last 1,440 closed bars."""
-    location = work_folder(spark, "buffer")
-    ticks.start_intraday_buffer(Dataset(spark, data_dir).stream("feed_messages"), location).awaitTermination()
-    return ticks.intraday_buffer_table(spark, location).read()
+    buffer = ticks.IntradayBuffer(spark, work_folder(spark, "buffer"))
+    buffer.start(Dataset(spark, data_dir).stream("feed_messages")).awaitTermination()
+    return buffer.read()
 
 
 STREAM_INTRADAY_BUFFER_SQL = f"""
@@ -155,9 +157,8 @@ def stream_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
         return AppendLog(spark, f"{store.root}/{name}", fields, utc_date("open_time"))
 
     seen_ticks, seen_bars = record("seen_ticks", seq=LONG), record("seen_bars")
-    live.follow_feed(
-        store, data.stream("feed_messages"), lambda: data["rest_pages"], on_tick=seen_ticks.append, on_bar=seen_bars.append
-    ).awaitTermination()
+    hooks = {"on_tick": seen_ticks.append, "on_bar": seen_bars.append}
+    live.follow_feed(store, data.stream("feed_messages"), lambda: data["rest_pages"], **hooks).awaitTermination()
     seen = seen_ticks.read().unionByName(seen_bars.read(), allowMissingColumns=True)
     return seen.groupBy("symbol").agg(*exprs("count(seq) AS ticks", "count_if(seq IS NULL) AS bars"))
 
@@ -181,7 +182,8 @@ STREAM_PROVISIONAL_CLOSE_SQL = with_provisional_days(f"""(
         SELECT *, ({OPEN_DATE} + TIME '23:58:00') AT TIME ZONE 'UTC' AS taken_at,
             lead(received_at) OVER (PARTITION BY symbol ORDER BY seq) AS replaced_at
         FROM {TICKS} JOIN feed_messages USING (seq)),
-    seen AS (SELECT * FROM timed WHERE received_at < taken_at AND taken_at <= (SELECT max(received_at) FROM feed_messages))
+    seen AS (
+        SELECT * FROM timed WHERE received_at < taken_at AND taken_at <= (SELECT max(received_at) FROM feed_messages))
     SELECT symbol, 'intraday' AS tier, seq AS row_no, {BAR} FROM seen WHERE is_closed
     UNION ALL SELECT symbol, 'current', seq, {BAR} FROM seen WHERE replaced_at IS NULL OR replaced_at >= taken_at)""")
 
@@ -208,8 +210,8 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_archive_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table after every landing archive turned its row official."""
     data = Dataset(spark, data_dir)
-    store = seeded_store(data)
-    closes.start_archive_closes(store, data.stream("day_archives"), lambda: data["archive_checksums"]).awaitTermination()
+    store, archives = seeded_store(data), data.stream("day_archives")
+    closes.start_archive_closes(store, archives, lambda: data["archive_checksums"]).awaitTermination()
     return store.daily.read()
 
 

@@ -29,8 +29,8 @@ WHERE coin != ''
 
 def build_symbol_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the two-way map, and give every coin with its listed symbol or null."""
-    data = Dataset(spark, data_dir)
-    return research.build_symbol_map(data["coin_lists"], data["catalog_pages"], work_folder(spark, "symbol-map")).matches
+    data, location = Dataset(spark, data_dir), work_folder(spark, "symbol-map")
+    return research.build_symbol_map(data["coin_lists"], data["catalog_pages"], location).matches
 
 
 BUILD_SYMBOL_MAP_SQL = f"""

@@ -145,7 +145,8 @@ def top_taker_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_TAKER_RATIO_SQL = f"""
 SELECT {_place_sql("taker_buy_ratio")} AS place, * FROM (
-    SELECT symbol, sum(taker_buy_quote_volume) / sum(quote_volume) AS taker_buy_ratio, sum(quote_volume) AS dollar_volume
+    SELECT symbol, sum(taker_buy_quote_volume) / sum(quote_volume) AS taker_buy_ratio,
+        sum(quote_volume) AS dollar_volume
     FROM {BARS} WHERE date >= DATE '2025-01-09' GROUP BY symbol HAVING dollar_volume > 1e6)
 QUALIFY place <= 10
 """
@@ -211,7 +212,8 @@ def universe_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols added and removed between the top ten of 30 days ago and the present universe."""
     earlier, top_ten = days_before(TODAY, 30), UniverseRules(size=10)
     days = panel.DailyPanel.from_bars(minute_bars(spark, data_dir), days_before(earlier, top_ten.reach_days), YESTERDAY)
-    return universe.universe_turnover(universe.universe_on(days, earlier, top_ten), universe.universe_on(days, YESTERDAY))
+    past, present = universe.universe_on(days, earlier, top_ten), universe.universe_on(days, YESTERDAY)
+    return universe.universe_turnover(past, present)
 
 
 UNIVERSE_TURNOVER_SQL = f"""
@@ -239,7 +241,9 @@ def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.return_correlation(minute_bars(spark, data_dir), YESTERDAY)
 
 
-RETURN_CORRELATION_SQL = _correlations_sql(_universes_sql(50), BARS, "date BETWEEN DATE '2024-12-21' AND DATE '2025-01-09'")
+RETURN_CORRELATION_SQL = _correlations_sql(
+    _universes_sql(50), BARS, "date BETWEEN DATE '2024-12-21' AND DATE '2025-01-09'"
+)
 
 
 def _cross_section(spark: SparkSession, data_dir: str) -> research.CrossSection:

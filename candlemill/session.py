@@ -19,6 +19,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a top-k as large as a day of minutes be cut down before its shuffle.
     "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
+    # Caches here last for one step or micro-batch, so compressing them costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 STARTUP_SETTINGS = {
@@ -27,6 +29,10 @@ STARTUP_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch of the live job generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Streams run in cloned sessions, which share compiled code only if they share a class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -13,9 +13,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from candlemill.execution import empty_frame
+from candlemill.execution import empty_frame, spread
 from candlemill.functions.text import first_token, parse_count, parse_epoch, parse_number
 from candlemill.operators.bars import normalize_epochs
 from candlemill.schemas import (
@@ -69,17 +69,22 @@ def read_archive_tree(spark: SparkSession, location: str) -> tuple[DataFrame, Da
     return archives.where("file_date IS NOT NULL"), checksums
 
 
-def with_sidecars(archives: DataFrame, checksums: DataFrame) -> DataFrame:
-    """Add ``sidecar``, the text of each archive's checksum file; null if it is missing or empty."""
-    sidecars = checksums.where(f"endswith(file_name, '{SIDECAR_SUFFIX}') AND body != ''").selectExpr(
-        f"left(file_name, length(file_name) - {len(SIDECAR_SUFFIX)}) AS file_name", "body AS sidecar"
+def with_published(archives: DataFrame, checksums: DataFrame | None) -> DataFrame:
+    """Add the digest ``published`` in each archive's checksum file.
+
+    It is null if that file is missing or empty, and empty if the file holds only white space.
+    """
+    if checksums is None:
+        return archives.selectExpr("*", "string(NULL) AS published")
+    digests = checksums.where(f"endswith(file_name, '{SIDECAR_SUFFIX}') AND body != ''").selectExpr(
+        f"left(file_name, length(file_name) - {len(SIDECAR_SUFFIX)}) AS file_name",
+        f"coalesce({first_token('body')}, '') AS published",
     )
-    return archives.join(sidecars, "file_name", "left")
+    return archives.join(digests, "file_name", "left")
 
 
 def _verdict(digest: str) -> str:
-    matches = f"lower({first_token('sidecar')}) = {digest}"
-    return f"CASE WHEN sidecar IS NULL THEN 'unverified' WHEN {matches} THEN 'ok' ELSE 'mismatch' END"
+    return f"if(published IS NULL, 'unverified', if(lower(published) = {digest}, 'ok', 'mismatch'))"
 
 
 def verify_checksums(archives: DataFrame, checksums: DataFrame) -> DataFrame:
@@ -88,8 +93,8 @@ def verify_checksums(archives: DataFrame, checksums: DataFrame) -> DataFrame:
     The content is hashed where it is read, so only names and digests take part in the join.
     """
     digests = archives.selectExpr("file_name", "sha2(content, 256) AS actual")
-    return with_sidecars(digests, checksums).selectExpr(
-        "file_name", f"lower({first_token('sidecar')}) AS expected", "actual", f"{_verdict('actual')} AS status"
+    return with_published(digests, checksums).selectExpr(
+        "file_name", "nullif(lower(published), '') AS expected", "actual", f"{_verdict('actual')} AS status"
     )
 
 
@@ -132,25 +137,19 @@ def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("lines").append_column("lines", pc.list_value_length(batch["lines"]))
 
 
-def _unzipped_schema(archives: DataFrame, lines) -> StructType:
+def _unzipped_schema(archives: DataFrame, lines: DataType) -> StructType:
     carried = [field for field in archives.schema if field.name != "content"]
     return StructType([*carried, *schema(error=STRING, lines=lines)])
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
-    """Judge archives that carry their ``sidecar``, without decoding their cells.
+    """Check archives that carry their ``published`` digest, without decoding their cells.
 
     ``status`` is 'failed', with a ``reason``, for a wrong checksum or unreadable content, else 'downloaded'.
     A sound archive has its number of ``bars`` and its published ``source_checksum``.
     """
-    checked = archives.selectExpr(
-        "file_name",
-        "symbol",
-        "file_date",
-        f"{first_token('sidecar')} AS published",
-        f"{_verdict('sha2(content, 256)')} AS verdict",
-        "content",
-    )
+    verdict = f"{_verdict('sha2(content, 256)')} AS verdict"
+    checked = archives.selectExpr("file_name", "symbol", "file_date", "published", verdict, "content")
     return (
         checked.mapInArrow(_count_lines, _unzipped_schema(checked, INT))
         .selectExpr("*", "if(verdict = 'mismatch', 'checksum mismatch', error) AS reason")
@@ -168,7 +167,7 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
 
 def unreadable_archives(archives: DataFrame) -> DataFrame:
     """The archives that hold no usable CSV file, with the reason, whatever their checksum."""
-    outcomes = inspect_archives(archives.selectExpr("*", "string(NULL) AS sidecar"))
+    outcomes = inspect_archives(with_published(spread(archives, "file_name"), None))
     return outcomes.where("status = 'failed'").selectExpr("file_name", "symbol", "file_date", "reason")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
+from candlemill.execution import underuses_cores
 from candlemill.session import configure
 
 TABLE_SCHEMAS = {
@@ -36,9 +37,12 @@ class Dataset:
         """A table as a stream that takes up its files in the order in which they landed.
 
         Rows may be in any order within a micro-batch. By default a batch takes all that has landed.
+        Batches of a few files are shared out over the cores, since decoding them is the costly part.
         """
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses a path to a single file, but takes a pattern that matches one.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        has_few_splits = files_per_batch is not None or underuses_cores(self[name])
+        return rows.repartition(rows.columns[0]) if has_few_splits else rows

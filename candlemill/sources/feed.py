@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from candlemill.execution import spread
 from candlemill.functions.numbers import is_finite
 from candlemill.functions.text import parse_json, parse_number
 from candlemill.functions.times import normalize_epoch
 from candlemill.operators.bars import normalize_epochs
-from candlemill.schemas import BAR_COLUMNS, BAR_FIELDS, DOUBLE, FEED_MESSAGES, TICKS, TIMESTAMP
+from candlemill.schemas import BAR_COLUMNS, BAR_DOUBLES, BAR_FIELDS, DOUBLE, FEED_MESSAGES, TICKS, TIMESTAMP
 from candlemill.sources.archives import bar_cells
 
 # The feed's key for each bar column. Keys differ by case alone; "x" tells whether the bar is closed.
@@ -27,7 +28,7 @@ FEED_KEYS = {
 }
 
 # Prices and volumes come as numbers or as strings, so they are read as text. The rest must have its type.
-_WIRE_BAR = ", ".join(f"{FEED_KEYS[name]} {'STRING' if kind == DOUBLE else 'BIGINT'}" for name, kind in BAR_FIELDS.items())
+_WIRE_BAR = ", ".join(f"{key} {'STRING' if name in BAR_DOUBLES else 'BIGINT'}" for name, key in FEED_KEYS.items())
 _WIRE_EVENT = f"s STRING, k STRUCT<{_WIRE_BAR}, x BOOLEAN>"
 _WIRE_MESSAGE = f"STRUCT<data STRUCT<{_WIRE_EVENT}>, {_WIRE_EVENT}>"
 
@@ -40,7 +41,8 @@ _NAMES_SYMBOL = f"if({_IS_DOUBTFUL}, schema_of_variant(try_variant_get({_TYPED_E
 
 def _is_complete(prefix: str = "") -> str:
     """Whether every bar column has a value, and every price and volume a finite one."""
-    checks = (is_finite(prefix + name) if kind == DOUBLE else f"{prefix}{name} IS NOT NULL" for name, kind in BAR_FIELDS.items())
+    checks = [is_finite(prefix + name) for name in BAR_DOUBLES]
+    checks += [f"{prefix}{name} IS NOT NULL" for name in BAR_COLUMNS if name not in BAR_DOUBLES]
     return f"coalesce({' AND '.join(checks)}, false)"
 
 
@@ -59,7 +61,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     # Generators name fields by position, which case-insensitive field access cannot do with these keys.
     # They also keep the conversions from being repeated in the filters that follow.
     return (
-        messages.selectExpr("*", parse_json("payload", _WIRE_MESSAGE))
+        spread(messages, "seq")
+        .selectExpr("*", parse_json("payload", _WIRE_MESSAGE))
         .selectExpr(
             *carried,
             "well_formed",
@@ -107,7 +110,8 @@ def decode_rest_pages(pages: DataFrame) -> DataFrame:
     """
     typed = f"transform(if(well_formed, document, NULL), cells -> struct({', '.join(bar_cells('cells'))}))"
     bars = (
-        pages.selectExpr("request_id", "symbol", "end_ms", parse_json("body", "ARRAY<ARRAY<STRING>>"))
+        spread(pages, "request_id")
+        .selectExpr("request_id", "symbol", "end_ms", parse_json("body", "ARRAY<ARRAY<STRING>>"))
         .selectExpr("request_id", "symbol", "end_ms", f"{typed} AS bars")
         .selectExpr(
             "request_id",

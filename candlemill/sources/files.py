@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,7 +17,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path(location)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._files.makeQualified(root).toString()
@@ -54,6 +56,10 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(self / name)
 
+    def remove(self, name: str) -> None:
+        """Remove an entry that the caller itself created in this folder."""
+        self._files.delete(self._path(self.uri, name), True)
+
     def read_parquet(self, schema: StructType, subfolders: list[str] | None = None) -> DataFrame:
         """The Parquet rows in the folder or in some of its subfolders; what does not exist has none."""
         paths = [self / name for name in ([""] if subfolders is None else subfolders) if self.exists(name)]
@@ -67,6 +73,22 @@ class Folder:
         Hadoop's committer publishes all task output under the attempt's number, also what a killed run left
         there. A number of its own keeps this write from doing so and storing those rows twice.
         """
-        attempt = uuid.uuid4().int % 2**31
-        writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
-        writer.partitionBy(partition).parquet(self.uri, compression="zstd")
+        options = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31, "maxRecordsPerFile": 0}
+        rows.write.options(**options).parquet(self.uri, mode="append", partitionBy=partition, compression="zstd")
+
+
+class DayMarker:
+    """A date on shared storage that only moves forward, even if several jobs advance it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._folder = Folder(spark, location)
+
+    def get(self) -> date | None:
+        """The latest date reached, if any."""
+        return max(map(date.fromisoformat, self._folder.names()), default=None)
+
+    def advance(self, day: date) -> None:
+        """Record that a date was reached."""
+        if not self._folder.exists(day.isoformat()):
+            with suppress(FileExistsError):
+                self._folder.create_text(day.isoformat(), "")

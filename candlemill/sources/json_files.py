@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import MapType
 
 from candlemill.functions import exprs
-from candlemill.functions.numbers import is_finite
+from candlemill.functions.numbers import finite
 from candlemill.operators.symbols import SymbolMap
-from candlemill.schemas import BAR_FIELDS, DOUBLE, STRING, TIMESTAMP, schema
+from candlemill.schemas import BAR_DOUBLES, BAR_FIELDS, BAR_TIMES, STRING, schema
 from candlemill.sources.tables import VersionedTable
 
 # Series are exported to the second; a current bar keeps its milliseconds.
 SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 MILLISECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSxxx"
 
-BAR_RECORDS = schema(symbol=STRING, **{name: STRING if kind == TIMESTAMP else kind for name, kind in BAR_FIELDS.items()})
+BAR_RECORDS = schema(symbol=STRING, **(BAR_FIELDS | dict.fromkeys(BAR_TIMES, STRING)))
 
 _MAP_DOCUMENT = schema(coin_to_symbol=MapType(STRING, STRING), symbol_to_coin=MapType(STRING, STRING))
 MAPPINGS_PER_DOCUMENT = 200_000
@@ -25,7 +25,7 @@ MAPPINGS_PER_DOCUMENT = 200_000
 
 def write_bar_records(bars: DataFrame, location: str, time_format: str = SECONDS_FORMAT) -> None:
     """Write one JSON object per bar into a new folder. JSON has no NaN or infinity, so those become null."""
-    fields = (f"if({is_finite(name)}, {name}, NULL) AS {name}" if kind == DOUBLE else name for name, kind in BAR_FIELDS.items())
+    fields = (f"{finite(name)} AS {name}" if name in BAR_DOUBLES else name for name in BAR_FIELDS)
     writer = bars.selectExpr("symbol", *fields).write.option("timeZone", "UTC")
     writer.json(location, timestampFormat=time_format, ignoreNullFields=False)
 

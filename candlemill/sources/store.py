@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from contextlib import suppress
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
-from candlemill.execution import lookup_side
+from candlemill.execution import empty_frame, lookup_side
 from candlemill.functions import exprs
 from candlemill.functions.times import date_literal, on_dates, period_no, utc_date
 from candlemill.operators.bars import conform_daily, conform_schema, scan_bars
@@ -19,7 +18,7 @@ from candlemill.operators.ordering import first_per_key
 from candlemill.schemas import BAR_COLUMNS, BAR_FIELDS, BAR_KEY, DATE, INT, LONG, STRING, TIMESTAMP, schema
 from candlemill.session import configure
 from candlemill.sources.dataset import Dataset
-from candlemill.sources.files import Folder
+from candlemill.sources.files import DayMarker, Folder
 from candlemill.sources.tables import AppendLog, VersionedTable
 
 # ``arrival`` is the feed's seq for source 'feed'; for 'fill' it is the request, with ``row_no`` inside it.
@@ -76,22 +75,19 @@ class LiveTier:
         self.last_closes = VersionedTable(spark, f"{location}/last_closes", LAST_CLOSES)
         self.gaps = AppendLog(spark, f"{location}/gaps", schemas.GAPS, utc_date("gap_end"))
         self.rejects = AppendLog(spark, f"{location}/rejects", schemas.FEED_MESSAGES, utc_date("received_at"))
-        self._days = Folder(spark, f"{location}/days")
-        self._seed = seed
+        self._today = DayMarker(spark, f"{location}/days")
+        self._seed = empty_frame(spark, schemas.LIVE_BARS) if seed is None else seed
 
     def today(self) -> date | None:
         """The day that the intraday tier shows; None before the first rollover."""
-        days = self._days.names()
-        return date.fromisoformat(days[-1]) if days else None
+        return self._today.get()
 
     def roll_over(self, day: date) -> None:
         """Clear the intraday tier for a new day and keep the current bars. Going back changes nothing.
 
         Earlier days leave the tier, but stay readable by date until their archives have arrived.
         """
-        if not self._days.exists(day.isoformat()):
-            with suppress(FileExistsError):
-                self._days.create_text(day.isoformat(), "")
+        self._today.advance(day)
 
     def closed_bars(self, days: Collection[date] | None = None) -> DataFrame:
         """One bar per symbol and minute: the first closed tick or, without one, the first fill."""
@@ -101,16 +97,15 @@ class LiveTier:
     def read(self, day: date | None = None) -> DataFrame:
         """The closed bars of today, or of ``day``, as tier 'intraday' and the newest ticks as 'current'."""
         day = day or self.today()
-        intraday = self.closed_bars(day and [day]).selectExpr(
-            "symbol", "'intraday' AS tier", f"{period_no('open_time', 1)} AS row_no", *BAR_COLUMNS
-        )
-        current = self.current.read().selectExpr("symbol", "'current' AS tier", "seq AS row_no", *BAR_COLUMNS)
-        tiers = intraday.unionByName(current)
-        if self._seed is None:
-            return tiers
-        seeded_intraday = self._seed.where(f"tier = 'intraday' AND {on_dates('open_time', day, day)}")
-        seeded_current = self._seed.where("tier = 'current'").join(current, "symbol", "left_anti")
-        return tiers.unionByName(seeded_intraday).unionByName(seeded_current)
+        rows = self._seed.where(f"tier = 'current' OR {on_dates('open_time', day, day)}")
+        if self.current.exists():
+            current = self.current.read().selectExpr("symbol", "'current' AS tier", "seq AS row_no", *BAR_COLUMNS)
+            rows = current.unionByName(rows.join(current, ["symbol", "tier"], "left_anti"))
+        if self.bars.exists():
+            closed = self.closed_bars(None if day is None else [day])
+            by_time = f"{period_no('open_time', 1)} AS row_no"
+            rows = rows.unionByName(closed.selectExpr("symbol", "'intraday' AS tier", by_time, *BAR_COLUMNS))
+        return rows
 
 
 def month_of(day: date) -> date:

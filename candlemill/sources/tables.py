@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -15,16 +16,24 @@ from pyspark.sql.types import StructType
 from candlemill.execution import cached, empty_frame
 from candlemill.sources.files import Folder
 
+# How long a superseded version stays in place for the queries that are still reading it.
+RETENTION_SECONDS = 30 * 60
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folder of each partition, and the micro-batch that led to it."""
+    """One state of a table: the folder of each partition, and the last micro-batch that replaced it."""
 
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     builds_on_seed: bool = True
     batch_id: int = -1
 
+    @property
+    def file_name(self) -> str:
+        """Where the version is recorded; these names sort by age."""
+        return f"versions/{self.number:012}.json"
+
 
 class VersionedTable:
     """A table that is replaced or upserted without ever overwriting a file.
@@ -50,17 +59,18 @@ class VersionedTable:
         file_format: str = "parquet",
     ):
         self.schema = schema
-        self._data = Folder(spark, f"{location}/data")
-        self._versions = Folder(spark, f"{location}/versions")
+        self._root = Folder(spark, location)
         self._partition = f"string({partition})"
         self._order = order
         self._seed = seed
         self._format = file_format
+        # What this object wrote, and when each entry was superseded.
+        self._own_entries: dict[str, float | None] = {}
 
     def version(self) -> Version:
         """The newest version; number 0 if nothing was written yet."""
-        names = self._versions.names()
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else Version()
+        names = self._root.names("versions")
+        return Version(**json.loads(self._root.read_text(f"versions/{names[-1]}"))) if names else Version()
 
     def exists(self) -> bool:
         """Whether the table has a seed or was ever written."""
@@ -68,7 +78,7 @@ class VersionedTable:
 
     def paths(self) -> list[str]:
         """The folders of plain files that make up what was written, for use by other tools."""
-        return [self._data / folder for folder in self.version().folders.values()]
+        return list(self._paths(self.version()).values())
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The table, or only some of its partitions. Later changes do not affect the frame."""
@@ -78,24 +88,33 @@ class VersionedTable:
         """Make ``rows`` the whole table."""
         self._publish(Version(self.version().number + 1, self._write(rows), False, batch_id))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> bool:
+    def upsert(self, rows: DataFrame, key: Sequence[str], partitions: Collection[object] | None = None) -> bool:
         """Add ``rows`` in place of all stored rows with the same key, which must determine the partition.
 
-        Returns whether there were any; without rows the table stays untouched.
+        A caller that knows the ``partitions`` of its rows saves a pass by naming them. Returns whether
+        there were any; without them the table stays untouched.
         """
-        base = self.version()
-        with cached(rows.selectExpr(*self.schema.names)) as fresh:
-            touched = [row[0] for row in fresh.selectExpr(self._partition).distinct().collect()]
-            if touched:
-                survivors = self._read(base, touched).join(fresh, list(key), "left_anti")
-                written = self._write(fresh.unionByName(survivors))
-                self._publish(Version(base.number + 1, {**base.folders, **written}, base.builds_on_seed))
-        return bool(touched)
+        rows = rows.selectExpr(*self.schema.names)
+        if partitions is None:
+            with cached(rows):
+                return self._merge(rows, key, rows.selectExpr(f"collect_set({self._partition})").first()[0])
+        return self._merge(rows, key, partitions)
+
+    def _merge(self, rows: DataFrame, key: Sequence[str], partitions: Collection[object]) -> bool:
+        if partitions:
+            base = self.version()
+            survivors = self._read(base, partitions).join(rows.select(*key).distinct(), list(key), "left_anti")
+            folders = {**base.folders, **self._write(rows.unionByName(survivors))}
+            self._publish(Version(base.number + 1, folders, base.builds_on_seed, base.batch_id))
+        return bool(partitions)
+
+    def _paths(self, version: Version) -> dict[str, str]:
+        return {name: self._root / f"{folder}/part={name}" for name, folder in version.folders.items()}
 
     def _read(self, version: Version, partitions: Collection[object] | None) -> DataFrame:
-        spark = self._data.spark
+        spark = self._root.spark
         wanted = None if partitions is None else sorted(map(str, partitions))
-        paths = [self._data / folder for name, folder in version.folders.items() if wanted is None or name in wanted]
+        paths = [path for name, path in self._paths(version).items() if wanted is None or name in wanted]
         rows = spark.read.load(paths, self._format, self.schema) if paths else empty_frame(spark, self.schema)
         if self._seed is None or not version.builds_on_seed:
             return rows
@@ -104,23 +123,34 @@ class VersionedTable:
         return rows.unionByName(inherited if wanted is None else inherited.where(partition.isin(wanted)))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = uuid.uuid4().hex
+        folder = f"data/{uuid.uuid4().hex}"
         rows = rows.selectExpr(*self.schema.names, f"{self._partition} AS part")
         if self._order:
             rows = rows.orderBy("part", *self._order)
         codec = "zstd" if self._format == "parquet" else "none"
-        rows.write.save(self._data / folder, self._format, partitionBy="part", compression=codec)
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in self._data.names(folder)}
+        rows.write.save(self._root / folder, self._format, partitionBy="part", compression=codec)
+        self._own_entries[folder] = None
+        return {name.removeprefix("part="): folder for name in self._root.names(folder)}
 
     def _publish(self, version: Version) -> None:
-        self._versions.create_text(f"{version.number:012}.json", json.dumps(asdict(version), indent=1))
+        self._root.create_text(version.file_name, json.dumps(asdict(version), indent=1))
+        self._own_entries[version.file_name] = None
+        self._retire_own_entries(in_use={version.file_name, *version.folders.values()})
+
+    def _retire_own_entries(self, in_use: set[str]) -> None:
+        """Keep a long-running stream from piling up versions. Only what this object wrote is ever removed."""
+        now = time.monotonic()
+        for name in self._own_entries.keys() - in_use:
+            superseded_at = self._own_entries[name] = self._own_entries[name] or now
+            if now - superseded_at >= RETENTION_SECONDS:
+                self._root.remove(name)
+                del self._own_entries[name]
 
 
 class AppendLog:
     """An append-only table with a folder per UTC date, so that one day can be read alone.
 
-    A job that is repeated after a stop may append the same rows again. Every log therefore has a key, and
-    its readers keep one row per key.
+    A job that is repeated after a stop may append the same rows again, so readers keep each row once.
 
     Args:
         day: Expression that gives a row's date.
@@ -131,13 +161,17 @@ class AppendLog:
         self._folder = Folder(spark, location)
         self._day = day
 
+    def exists(self) -> bool:
+        """Whether anything was ever appended."""
+        return self._folder.exists()
+
     def append(self, rows: DataFrame) -> None:
         """Add rows; small days share a task and large ones are split over several."""
         dated = rows.selectExpr(*self.schema.names, f"{self._day} AS day")
         self._folder.append_parquet(dated.hint("rebalance", "day"), "day")
 
     def entries(self, days: Collection[date | str] | None = None) -> DataFrame:
-        """Everything appended, for all or some days, for callers that resolve repeats themselves."""
+        """Everything appended, for all or some days, for callers that keep one row per key themselves."""
         return self._folder.read_parquet(self.schema, None if days is None else [f"day={day}" for day in days])
 
     def read(self, days: Collection[date | str] | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ Each ``start_*`` function returns a running query. Given an ``interval`` such as
 it is stopped; without one it works off what has landed and ends. Started again on the same location it
 resumes, and neither restarts nor the boundaries between micro-batches change its tables.
 
-Batches must follow the order of arrival, while rows inside a batch may come in any order. There are no
-watermarks: a bar counts however late it comes, and what has to be remembered for that lives in tables
+Batches must follow the order of arrival, while rows inside a batch may come in any order. Bar times have no
+watermark: a bar counts however late it comes, and what has to be remembered for that lives in tables
 partitioned by day instead of in an ever-growing state store.
 """

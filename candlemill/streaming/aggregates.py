@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.execution import cached
@@ -20,6 +21,8 @@ FEED_COVERAGE = schema(hour=TIMESTAMP, messages=LONG, rejected=LONG, symbols=LON
 
 # Sketches with 2^14 registers take a few kilobytes and have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
+# Arrival times never fall, so no message is ever late; the margin only covers files that land out of turn.
+_ARRIVAL_MARGIN = "7 days"
 
 
 def live_resampled_table(spark: SparkSession, location: str) -> VersionedTable:
@@ -43,11 +46,19 @@ def start_resampling(
         with cached(closed):
             minutes.append(closed)
             touched = closed.selectExpr("symbol", f"{bucket} AS bucket")
-            days, since = touched.selectExpr(f"collect_set(string({utc_date('bucket')}))", "unix_micros(min(bucket))").first()
-            if days:
-                logged = minutes.entries(days).where(f"open_time >= timestamp_micros({since})")
-                affected = logged.selectExpr("*", f"{bucket} AS bucket").join(touched.distinct(), touched.columns, "left_semi")
-                table.upsert(resample(first_per_key(affected, [*BAR_KEY, "bucket"], ["seq"]), [width_minutes]), BAR_KEY)
+            extent = touched.selectExpr(f"collect_set(string({utc_date('bucket')}))", "unix_micros(min(bucket))")
+            days, since = extent.first()
+            if not days:
+                return
+            affected = (
+                minutes.entries(days)
+                .where(f"open_time >= timestamp_micros({since})")
+                .selectExpr("*", f"{bucket} AS bucket")
+                .join(touched.distinct(), touched.columns, "left_semi")
+            )
+            first_ticks = first_per_key(affected, [*BAR_KEY, "bucket"], ["seq"])
+            with cached(resample(first_ticks, [width_minutes])) as bars:
+                table.upsert(bars, BAR_KEY, days)
 
     return start_batches(decode_closed_ticks(messages), handle, location, interval)
 
@@ -60,7 +71,8 @@ def feed_coverage(messages: DataFrame) -> DataFrame:
 
     return (
         parse_messages(messages)
-        .groupBy(*exprs(f"{bucket_start('received_at', 60)} AS hour"))
+        .withWatermark("received_at", _ARRIVAL_MARGIN)
+        .groupBy(F.window("received_at", "1 hour"))
         .agg(
             *exprs(
                 "count(*) AS messages",
@@ -69,6 +81,7 @@ def feed_coverage(messages: DataFrame) -> DataFrame:
                 f"{estimate('xxhash64(symbol, open_time)', 'is_valid AND is_closed')} AS closed_bars",
             )
         )
+        .selectExpr("window.start AS hour", *FEED_COVERAGE.names[1:])
     )
 
 
@@ -78,6 +91,10 @@ def feed_coverage_table(spark: SparkSession, location: str) -> VersionedTable:
 
 
 def start_feed_coverage(messages: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
-    """Watch the feed hour by hour for lost symbols and bars. The state is two small sketches per hour."""
+    """Watch the feed hour by hour for lost symbols and bars. The state is two sketches per recent hour."""
     table = feed_coverage_table(messages.sparkSession, location)
-    return start_batches(feed_coverage(messages), table.replace, location, interval, "complete")
+
+    def handle(hours: DataFrame, batch_id: int) -> None:
+        table.upsert(hours, ["hour"])
+
+    return start_batches(feed_coverage(messages), handle, location, interval, "update")

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-import dataclasses
 from collections.abc import Callable
+from dataclasses import asdict
 from datetime import date, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.execution import broadcast_if_small, cached
-from candlemill.functions.times import utc_date
+from candlemill.functions.times import next_day, utc_date
+from candlemill.operators.bars import scan_bars
 from candlemill.operators.coverage import stored_days
 from candlemill.operators.quality import MAX_STALENESS
 from candlemill.operators.rollups import live_daily_ohlcv, official_closes
 from candlemill.plans.daily import DAILY_KEY, SNAPSHOT_LEAD, publish_provisional, snapshot_time
 from candlemill.schemas import BAR_COLUMNS, BAR_FIELDS, BOOLEAN, DATE, LONG, STRING, schema
-from candlemill.sources.archives import decode_archives, inspect_archives, with_sidecars
+from candlemill.sources.archives import decode_archives, inspect_archives, with_published
 from candlemill.sources.feed import parse_messages
-from candlemill.sources.files import Folder
+from candlemill.sources.files import DayMarker
 from candlemill.sources.store import Store
 from candlemill.sources.tables import AppendLog, VersionedTable
 from candlemill.streaming.runner import start_batches
@@ -68,22 +68,21 @@ def start_provisional_closes(
     spark, location = store.spark, store.state_folder("provisional_closes")
     closed_log = AppendLog(spark, f"{location}/closed", _SEEN_TICKS, utc_date("open_time"))
     current = VersionedTable(spark, f"{location}/current", _SEEN_TICKS)
-    reached = Folder(spark, f"{location}/days")
+    next_snapshot = DayMarker(spark, f"{location}/days")
 
     def publish(days: list[date], newest: DataFrame) -> None:
         live_days = live_daily_ohlcv(_tiers_at_snapshots(closed_log.entries(days), newest))
         taken_at = {day: snapshot_time(day) for day in days}
-        live_symbols = newest.select("symbol").distinct().count()
-        outcomes = publish_provisional(store.daily, live_days, taken_at, live_symbols, max_staleness)
-        rows = [dict(zip(_SNAPSHOT_OUTCOMES.names, dataclasses.astuple(outcome))) for outcome in outcomes]
-        snapshot_log(store).append(spark.createDataFrame(pa.Table.from_pylist(rows), _SNAPSHOT_OUTCOMES))
+        outcomes = publish_provisional(store.daily, live_days, taken_at, newest, max_staleness)
+        report = pa.Table.from_pylist([asdict(outcome) for outcome in outcomes]).rename_columns({"day": "date"})
+        snapshot_log(store).append(spark.createDataFrame(report, _SNAPSHOT_OUTCOMES))
 
     def handle(parsed: DataFrame, batch_id: int) -> None:
         with cached(parsed):
             first, last = parsed.selectExpr("min(seen_by)", "max(seen_by)").first()
             if last is None:
                 return
-            pending = max(map(date.fromisoformat, reached.names()), default=first)
+            pending = next_snapshot.get() or first
             ticks = parsed.where("is_valid")
             closed_log.append(ticks.where("is_closed"))
             known = ticks.selectExpr(*_SEEN_TICKS.names).unionByName(current.read())
@@ -91,8 +90,7 @@ def start_provisional_closes(
                 if pending < last:
                     publish([pending + timedelta(days=step) for step in range((last - pending).days)], newest)
                 # Marked before the current bars move on, so a repeated batch takes no snapshot from them.
-                if not reached.exists(last.isoformat()):
-                    reached.create_text(last.isoformat(), "")
+                next_snapshot.advance(last)
                 current.replace(latest_ticks(newest), batch_id)
 
     parsed = parse_messages(messages).selectExpr("*", f"{_SEEN_BY} AS seen_by")
@@ -113,6 +111,26 @@ def _with_refusals(names: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def _close_landed_days(store: Store, landed: DataFrame, checksums: DataFrame) -> None:
+    """Log a verdict on each archive of one micro-batch, and upsert the daily rows of the sound ones."""
+    count, first, last = landed.selectExpr("count(*)", "min(file_date)", "max(file_date)").first()
+    if not count:
+        return
+
+    def archives_in(names: DataFrame) -> DataFrame:
+        return landed.join(broadcast_if_small(names, count), "file_name")
+
+    history = scan_bars(store.history.read(), None, first, next_day(last))
+    with cached(_with_refusals(landed, history)) as screened:
+        refused = screened.where("reason IS NOT NULL").selectExpr("*", "'refused' AS status")
+        chosen = with_published(screened.where("reason IS NULL").select("file_name"), checksums)
+        with cached(inspect_archives(archives_in(chosen))) as opened:
+            landing_log(store).append(opened.unionByName(refused, allowMissingColumns=True))
+            sound = archives_in(opened.where("bars > 0").select("file_name"))
+            bars = decode_archives(sound.select("symbol", "file_date", "content"))
+            store.daily.upsert(official_closes(bars.where(f"{utc_date('open_time')} = file_date")), DAILY_KEY)
+
+
 def start_archive_closes(
     store: Store, archives: DataFrame, checksums: Callable[[], DataFrame], interval: str | None = None
 ) -> StreamingQuery:
@@ -121,21 +139,9 @@ def start_archive_closes(
     Only the daily table changes; loading the minute bars is left to that update. ``checksums`` is called
     for every micro-batch, so that it sees the files that have landed since.
     """
-    outcomes_log = landing_log(store)
 
     def handle(landed: DataFrame, batch_id: int) -> None:
-        with cached(landed.drop("content")) as names:
-            count, days = names.selectExpr("count(*)", "collect_set(file_date)").first()
-            if not count:
-                return
-            history = store.history.read().where(F.col("file_date").between(min(days), max(days)))
-            with cached(_with_refusals(names, history)) as screened:
-                chosen = with_sidecars(screened.where("reason IS NULL").select("file_name"), checksums())
-                with cached(inspect_archives(landed.join(broadcast_if_small(chosen, count), "file_name"))) as opened:
-                    refused = screened.where("reason IS NOT NULL").selectExpr("*", "'refused' AS status")
-                    outcomes_log.append(opened.unionByName(refused, allowMissingColumns=True))
-                    sound = broadcast_if_small(opened.where("bars > 0").select("file_name"), count)
-                    bars = decode_archives(landed.join(sound, "file_name").select("symbol", "file_date", "content"))
-                    store.daily.upsert(official_closes(bars.where(f"{utc_date('open_time')} = file_date")), DAILY_KEY)
+        with cached(landed):
+            _close_landed_days(store, landed, checksums())
 
     return start_batches(archives, handle, store.state_folder("archive_closes"), interval)

@@ -12,14 +12,14 @@ from candlemill.execution import cached
 from candlemill.functions import exprs
 from candlemill.functions.times import MINUTE_MICROS
 from candlemill.operators.bars import for_symbols
-from candlemill.operators.ordering import max_before
-from candlemill.schemas import BAR_COLUMNS
+from candlemill.operators.ordering import first_per_key, max_before
+from candlemill.schemas import BAR_COLUMNS, BAR_KEY
 from candlemill.sources.feed import decode_closed_ticks, decode_rest_pages
 from candlemill.sources.store import LiveTier, Store
 from candlemill.streaming.runner import start_batches
 
 Hook = Callable[[DataFrame], None]
-# Called anew for every micro-batch with gaps, so that it sees the pages that have landed since.
+# Called anew for every micro-batch, so that it sees the pages that have landed since.
 PageSource = Callable[[], DataFrame]
 
 
@@ -41,8 +41,21 @@ def find_gaps(closed: DataFrame, last_closes: DataFrame) -> DataFrame:
     )
 
 
-def _store_fills(live: LiveTier, gaps: DataFrame, pages: PageSource, on_bar: Hook | None) -> None:
-    """Store the page bars that lie within a gap of their symbol.
+def _track_gaps(live: LiveTier, closed: DataFrame, batch_id: int, on_gaps: Hook | None = None) -> None:
+    """Record a batch's gaps. The close times advance last, and so mark the batch as done."""
+    if live.last_closes.version().batch_id >= batch_id:
+        return
+    last_closes = live.last_closes.read()
+    with cached(find_gaps(closed, last_closes)) as gaps:
+        live.gaps.append(gaps)
+        if on_gaps is not None:
+            on_gaps(gaps)
+    advanced = _arrivals(closed, last_closes).groupBy("symbol").agg(*exprs("max(close_time) AS close_time"))
+    live.last_closes.replace(advanced, batch_id)
+
+
+def _store_fills(live: LiveTier, gaps: DataFrame, pages: DataFrame, on_fills: Hook | None = None) -> None:
+    """Store, for each minute within a gap, the first bar that the pages offer for it.
 
     A range join would pair each of a busy symbol's gaps with each of its bars. Here both go on one time
     line instead: a bar is inside a gap if the gaps that start at or before it reach past its close.
@@ -50,54 +63,46 @@ def _store_fills(live: LiveTier, gaps: DataFrame, pages: PageSource, on_bar: Hoo
     earliest = gaps.selectExpr("unix_millis(min(gap_start))").first()[0]
     if earliest is None:
         return
-    offered = decode_rest_pages(for_symbols(pages().where(f"end_ms > {earliest}"), gaps.select("symbol").distinct()))
-    time_line = offered.selectExpr("*", "unix_millis(open_time) AS at").unionByName(
-        gaps.selectExpr("symbol", "unix_millis(gap_start) AS at", "gap_end"), allowMissingColumns=True
-    )
-    with cached(time_line):
-        fills = (
-            max_before(time_line, "symbol", "at", "gap_end", "open_until")
-            .where("close_time < open_until")
-            .selectExpr("symbol", "'fill' AS source", "request_id AS arrival", "row_no", *BAR_COLUMNS)
+    relevant = for_symbols(pages.where(f"end_ms > {earliest}"), gaps.select("symbol").distinct())
+    offered = decode_rest_pages(relevant).selectExpr("*", "unix_millis(open_time) AS at")
+    gap_starts = gaps.selectExpr("symbol", "unix_millis(gap_start) AS at", "gap_end")
+    with cached(offered.unionByName(gap_starts, allowMissingColumns=True)) as time_line:
+        inside = max_before(time_line, "symbol", "at", "gap_end", "open_until").where("close_time < open_until")
+        fills = first_per_key(inside, BAR_KEY, ["request_id", "row_no"]).selectExpr(
+            "symbol", "'fill' AS source", "request_id AS arrival", "row_no", *BAR_COLUMNS
         )
-        _store_bars(live, fills, on_bar)
-
-
-def _store_bars(live: LiveTier, bars: DataFrame, on_bar: Hook | None) -> None:
-    live.bars.append(bars)
-    if on_bar is not None:
-        on_bar(bars.drop("arrival", "row_no"))
+        live.bars.append(fills)
+        if on_fills is not None:
+            on_fills(fills)
 
 
 def record_closed_ticks(
     live: LiveTier, closed: DataFrame, batch_id: int, pages: PageSource | None = None, on_bar: Hook | None = None
 ) -> None:
-    """Store one micro-batch's closed ticks, the gaps that they reveal and, given ``pages``, the fills."""
+    """Store one micro-batch's closed ticks, the gaps that they reveal and, given ``pages``, the fills.
 
-    def store(gaps: DataFrame) -> None:
-        feed_bars = closed.selectExpr("symbol", "'feed' AS source", "seq AS arrival", "0 AS row_no", *BAR_COLUMNS)
-        _store_bars(live, feed_bars, on_bar)
-        if pages is not None:
-            _store_fills(live, gaps, pages, on_bar)
+    ``on_bar`` gets the closed ticks, and then the fills for minutes that have none.
+    """
 
-    _track_gaps(live, closed, batch_id, store)
+    def announce_fills(fills: DataFrame) -> None:
+        on_bar(fills.join(closed, list(BAR_KEY), "left_anti").selectExpr("symbol", "source", *BAR_COLUMNS))
 
+    def store_bars(gaps: DataFrame) -> None:
+        from_feed = closed.selectExpr("symbol", "'feed' AS source", "seq AS arrival", "0 AS row_no", *BAR_COLUMNS)
+        live.bars.append(from_feed)
+        if on_bar is not None:
+            on_bar(from_feed.drop("arrival", "row_no"))
+        if pages is not None:
+            _store_fills(live, gaps, pages(), None if on_bar is None else announce_fills)
 
-def _track_gaps(live: LiveTier, closed: DataFrame, batch_id: int, on_gaps: Hook | None = None) -> None:
-    """Record a batch's gaps. The close times advance last, and so mark the batch as done."""
-    if live.last_closes.version().batch_id >= batch_id:
-        return
-    last_closes = live.last_closes.read()
-    with cached(find_gaps(closed, last_closes)) as gaps:
-        live.gaps.append(gaps)
-        if on_gaps is not None:
-            on_gaps(gaps)
-    advanced = _arrivals(closed, last_closes).groupBy("symbol").agg(*exprs("max(close_time) AS close_time"))
-    live.last_closes.replace(advanced, batch_id)
+    _track_gaps(live, closed, batch_id, store_bars)
 
 
 def start_gap_detection(store: Store, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Report in ``store.live.gaps`` every range that a symbol's closed bars skip."""
+    """Report in ``store.live.gaps`` every range that a symbol's closed bars skip.
+
+    This is the live job cut down to detection, so the two cannot share a store.
+    """
 
     def handle(closed: DataFrame, batch_id: int) -> None:
         with cached(closed):
@@ -110,7 +115,10 @@ def start_gap_detection(store: Store, messages: DataFrame, interval: str | None
 def start_gap_filling(
     store: Store, messages: DataFrame, pages: PageSource, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``store.live.closed_bars()`` complete: the feed's closed bars, with gaps filled as they show."""
+    """Keep ``store.live.closed_bars()`` complete: the feed's closed bars, with gaps filled as they show.
+
+    This is the live job without open ticks, so the two cannot share a store.
+    """
 
     def handle(closed: DataFrame, batch_id: int) -> None:
         with cached(closed):
@@ -122,4 +130,4 @@ def start_gap_filling(
 def refill_gaps(store: Store, pages: DataFrame, days: Collection[date] | None = None) -> None:
     """Fill the recorded gaps of some or all days from pages that landed after the gaps were found."""
     with cached(store.live.gaps.read(days)) as gaps:
-        _store_fills(store.live, gaps, lambda: pages, None)
+        _store_fills(store.live, gaps, pages)

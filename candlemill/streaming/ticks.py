@@ -66,20 +66,36 @@ def start_current_bars(messages: DataFrame, location: str, interval: str | None
     return start_batches(latest_ticks(decode_ticks(messages)), table.replace, location, interval, "complete")
 
 
-def intraday_buffer_table(spark: SparkSession, location: str) -> VersionedTable:
-    """The table that ``start_intraday_buffer`` keeps; it can be read at any time while the stream runs."""
-    return VersionedTable(spark, location, CLOSED_TICKS)
-
-
-def start_intraday_buffer(
-    messages: DataFrame, location: str, length: int = DAY_MINUTES, interval: str | None = None
-) -> StreamingQuery:
-    """Keep each symbol's ``length`` closed ticks that arrived last, whatever the times of their bars."""
-    table = intraday_buffer_table(messages.sparkSession, location)
-
-    def push(closed: DataFrame, batch_id: int) -> None:
-        if table.version().batch_id < batch_id:
-            newest = top_per_group(closed.unionByName(table.read()), ["symbol"], [F.desc("seq")], length)
-            table.replace(newest, batch_id)
-
-    return start_batches(decode_closed_ticks(messages), push, location, interval)
+class IntradayBuffer:
+    """Each symbol's ``length`` closed ticks that arrived last, whatever the times of their bars.
+
+    A micro-batch only adds a partition with its own ticks. Once there are ``merge_every`` partitions they are
+    merged and cut to length, so the table stays small without being rewritten for every batch.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, length: int = DAY_MINUTES, merge_every: int = 30):
+        self._table = VersionedTable(spark, location, StructType([*CLOSED_TICKS, *schema(batch=LONG)]), "batch")
+        self._location = location
+        self._length = length
+        self._merge_every = merge_every
+
+    def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Keep the buffer up to date from the feed."""
+        return start_batches(decode_closed_ticks(messages), self._push, self._location, interval)
+
+    def read(self) -> DataFrame:
+        """The buffer after the last finished micro-batch; it can be read while the stream runs."""
+        return self._newest(self._table.read())
+
+    def _newest(self, ticks: DataFrame) -> DataFrame:
+        return top_per_group(ticks, ["symbol"], [F.desc("seq")], self._length).selectExpr(*CLOSED_TICKS.names)
+
+    def _push(self, closed: DataFrame, batch_id: int) -> None:
+        version, label = self._table.version(), f"{batch_id}L AS batch"
+        if version.batch_id >= batch_id:
+            return
+        if len(version.folders) < self._merge_every:
+            self._table.upsert(self._newest(closed).selectExpr("*", label), ["batch"], [batch_id])
+        else:
+            merged = self._newest(closed.unionByName(self._table.read().drop("batch")))
+            self._table.replace(merged.selectExpr("*", label), batch_id)

@@ -79,7 +79,10 @@ def _history(chance: random.Random) -> list[dict]:
     for row in chance.sample(rows, 150):
         row["file_date"] += DAY * chance.choice([-20, -1, 1])
     rows += [{**row, "symbol": TWIN} for row in rows if row["symbol"] == BUSY]
-    rows += [bar(EMPTY, at(YESTERDAY), None, quote_volume=None, volume=None, num_trades=None), bar("TIMELESSUSDT", None)]
+    rows += [
+        bar(EMPTY, at(YESTERDAY), None, quote_volume=None, volume=None, num_trades=None),
+        bar("TIMELESSUSDT", None),
+    ]
     rows += [bar(BUSY, None), bar(BUSY, at(date(1899, 12, 31), "23:59")), bar(BUSY, at(date(1969, 12, 31), "23:59:30"))]
     rows += chance.sample(rows, 200) + [bar("MIVROUSDT", at(YESTERDAY, "07:00"))] * (len(rows) // 2)
     chance.shuffle(rows)
@@ -100,7 +103,12 @@ def _live(chance: random.Random) -> list[dict]:
 
 def _daily(chance: random.Random) -> list[dict]:
     return [
-        daily_row(symbol, TODAY - DAY * age, age < 3 or chance.choice([True, False, None]), chance.choice([None, math.nan, 7.5]))
+        daily_row(
+            symbol,
+            TODAY - DAY * age,
+            age < 3 or chance.choice([True, False, None]),
+            chance.choice([None, math.nan, 7.5]),
+        )
         for age in (0, 1, 2, 4, 13, 14, 15, 400)
         for symbol in chance.sample([*SYMBOLS, TWIN, EMPTY, "GONEUSDT"], 25)
     ]
@@ -152,8 +160,13 @@ def odd_payloads(row: dict) -> dict[str | None, bool]:
         json.dumps({"s": row["symbol"], "k": json.dumps(event(row)["k"])}): False,
         json.dumps({"S": row["symbol"], "K": event(row)["k"]}): False,
         json.dumps([event(row)]): False,
-        **{json.dumps(event(row, c=bad)): False for bad in ("x", "", "NaN", "Infinity", "1e999", "2f", None, True, [1])},
-        **{json.dumps(event(row, **bad)): False for bad in ({"n": "3"}, {"n": 3.5}, {"t": "1"}, {"x": "true"}, {"x": 1})},
+        **{
+            json.dumps(event(row, c=bad)): False for bad in ("x", "", "NaN", "Infinity", "1e999", "2f", None, True, [1])
+        },
+        **{
+            json.dumps(event(row, **bad)): False
+            for bad in ({"n": "3"}, {"n": 3.5}, {"t": "1"}, {"x": "true"}, {"x": 1})
+        },
         plain.replace('"T"', '"U"'): False,
         plain[:-1]: False,
         '{"data":' + plain: False,
@@ -186,7 +199,15 @@ def _feed(chance: random.Random) -> tuple[list[dict], list[dict]]:
     row = bar(BUSY, at(TODAY, "03:00"))
     sound = json.dumps(cells(row, 1000))
     odd_rows = ["[1,2]", "5", "null", sound.replace('"100.0"', '"x"', 1), sound.replace('"100.0"', '"1e999"', 1)]
-    bodies = [f"[{sound}]", f"[{sound}", f"[{sound}]]", sound, "[]", '{"code":-1}', *(f"[{sound},{odd}]" for odd in odd_rows)]
+    bodies = [
+        f"[{sound}]",
+        f"[{sound}",
+        f"[{sound}]]",
+        sound,
+        "[]",
+        '{"code":-1}',
+        *(f"[{sound},{odd}]" for odd in odd_rows),
+    ]
     pages += [page(number, [row], at(TODAY, "04:00"), body) for number, body in enumerate(bodies)]
     return messages, [*pages, {**pages[0], "request_id": -1, "body": None}]
 

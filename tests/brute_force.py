@@ -69,7 +69,9 @@ def opened_archives(data_dir: str) -> dict[tuple[str, date], dict]:
     return opened
 
 
-def load(data_dir: str, history: list[dict], symbols: set[str], start: date, today: date) -> tuple[list[dict], list[dict]]:
+def load(data_dir: str, history: list[dict], symbols: set[str], start: date, today: date) -> tuple[
+    list[dict], list[dict]
+]:
     """The outcome of every wanted symbol-day, and the bars that are added."""
     opened = opened_archives(data_dir)
     stored = {(row["symbol"], row["file_date"]) for row in history}
@@ -125,7 +127,9 @@ def old_bars(files: list[dict]) -> list[dict]:
                 columns[name] = [None if pd.isna(value) else int(value) for value in stored[name].to_pylist()]
             else:
                 columns[name] = [None if value is None else float(value) for value in stored[name].to_pylist()]
-        bars += [{**location, **dict.fromkeys(BAR_COLUMNS), **dict(zip(columns, row))} for row in zip(*columns.values())]
+        bars += [
+            {**location, **dict.fromkeys(BAR_COLUMNS), **dict(zip(columns, row))} for row in zip(*columns.values())
+        ]
     return bars
 
 

@@ -10,7 +10,7 @@ import pytest
 from candlemill.plans import daily, ingest, research
 from candlemill.sources.store import History
 from candlemill.sources.tables import VersionedTable
-from tests.building import DAY, TODAY, YESTERDAY, archive, at, bar, daily_bars, daily_row, frame, land, live_bar, sidecar
+from tests.building import DAY, TODAY, YESTERDAY, archive, at, bar, daily_bars, daily_row, frame, live_bar, sidecar
 from tests.comparing import assert_same_rows, column, records
 from tests.stopping import Stop, stop_once
 
@@ -31,17 +31,24 @@ def test_a_bad_archive_fails_alone_and_is_tried_again(store, dataset_of):
     data = dataset_of(day_archives=landed, archive_checksums=[sidecar(landed[1], " {upper}"), sidecar(landed[2], "0")])
 
     def run(checksums):
-        return ingest.ingest_history(store, data["catalog_pages"], data["day_archives"], checksums, TODAY, days[4], ["A"])
+        return ingest.ingest_history(
+            store, data["catalog_pages"], data["day_archives"], checksums, TODAY, days[4], ["A"]
+        )
 
     report = run(data["archive_checksums"])
     assert totals(report) == (1, 1, 2)
-    assert column(report.failures().orderBy("file_date"), "reason") == ["BadZipFile: File is not a zip file", "checksum mismatch"]
+    assert column(report.failures().orderBy("file_date"), "reason") == [
+        "BadZipFile: File is not a zip file",
+        "checksum mismatch",
+    ]
     assert column(store.history.read(), "source_checksum") == [sidecar(landed[1], "{upper}")["body"]] * 2
     (written,) = Path(store.root, "history").rglob("*.parquet")
     assert pq.read_metadata(written).row_group(0).column(0).compression == "ZSTD"
 
     assert totals(run(data["archive_checksums"])) == (0, 1, 2) and store.history.read().count() == 2
-    assert_same_rows(store.archive_log.read().where("reason IS NOT NULL").select(report.failures().columns), report.failures())
+    assert_same_rows(
+        store.archive_log.read().where("reason IS NOT NULL").select(report.failures().columns), report.failures()
+    )
     assert totals(run(None)) == (1, 1, 1) and store.history.read().count() == 4
 
 
@@ -55,7 +62,9 @@ def test_a_full_build_replaces_the_table_in_order_unless_there_are_no_bars(spark
     store = store_of(daily_closes=[daily_row("OLD", TODAY - DAY * 400, False)])
     assert daily.build_daily_closes(frame(spark, [bar("A", None)]), store.daily) is None
     assert column(store.daily.read(), "symbol") == ["OLD"]
-    summary = daily.build_daily_closes(frame(spark, daily_bars("B", [1.0] * 3) + daily_bars("A", [1.0] * 2)), store.daily)
+    summary = daily.build_daily_closes(
+        frame(spark, daily_bars("B", [1.0] * 3) + daily_bars("A", [1.0] * 2)), store.daily
+    )
     assert summary.asDict() == {"num_rows": 5, "symbols": 2, "days": 3}
     (folder,) = store.daily.paths()
     assert pq.read_table(folder)["symbol"].to_pylist() == column(store.daily.read(), "symbol") == list("BABAB")
@@ -72,7 +81,11 @@ def test_each_resampled_width_can_be_read_alone(spark, tmp_path):
 
 def test_official_rows_replace_stored_ones_by_symbol(store_of):
     store = store_of(
-        daily_closes=[daily_row("A", YESTERDAY, True), daily_row("B", YESTERDAY, True), daily_row("D", YESTERDAY, None)],
+        daily_closes=[
+            daily_row("A", YESTERDAY, True),
+            daily_row("B", YESTERDAY, True),
+            daily_row("D", YESTERDAY, None),
+        ],
         minute_bars=[bar("A", at(YESTERDAY)), bar("C", at(YESTERDAY)), bar("A", at(YESTERDAY - DAY))],
     )
     assert not daily.upsert_daily(store, YESTERDAY - DAY * 30) and store.daily.version().number == 0
@@ -129,7 +142,9 @@ def test_the_daily_update_ends_the_same_after_a_stop(store_of, dataset_of, monke
 @pytest.fixture
 def evening_store(store_of):
     live = [live_bar(symbol, *entry) for symbol in "AB" for entry in (("23:56", "intraday"), ("23:57", "current"))]
-    return store_of(minute_bars=[bar("A", at(YESTERDAY))], live_bars=live, daily_closes=[daily_row("A", YESTERDAY, True)])
+    return store_of(
+        minute_bars=[bar("A", at(YESTERDAY))], live_bars=live, daily_closes=[daily_row("A", YESTERDAY, True)]
+    )
 
 
 def test_the_rollover_clears_the_intraday_tier_and_waits_for_archives(evening_store, dataset_of):

@@ -7,8 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.operators.ordering import along_series, max_before, number_rows, top_per_group
-from tests.building import DAY, MINUTE, TODAY, at, bar, frame
+from candlemill.operators.ordering import SERIES_BLOCK_MINUTES, along_series, max_before, number_rows, top_per_group
+from tests.building import MINUTE, TODAY, at, bar, frame
 from tests.comparing import assert_same_rows
 
 
@@ -49,16 +49,18 @@ def test_max_before(skewed, position, rows_per_slice):
 def test_max_before_lets_a_row_without_value_see_values_at_its_own_position(skewed):
     rows = skewed.selectExpr("*", "id div 40 AS at")
     plain = rows.selectExpr("*", "max(value) OVER (PARTITION BY key ORDER BY at) AS most")
-    assert_same_rows(max_before(rows, "key", "at", "value", "most", 100).where("value IS NULL"), plain.where("value IS NULL"))
+    assert_same_rows(
+        max_before(rows, "key", "at", "value", "most", 100).where("value IS NULL"), plain.where("value IS NULL")
+    )
 
 
 @pytest.mark.parametrize("reach", [1, 6])
-def test_along_series_reaches_across_full_thin_and_missing_weeks(spark, reach):
+def test_along_series_reaches_across_full_thin_and_missing_blocks(spark, reach):
     chance = random.Random(3)
     rows = [
-        bar(symbol, at(TODAY - DAY * 7 * week) + MINUTE * step, chance.random())
+        bar(symbol, at(TODAY) + MINUTE * (block * SERIES_BLOCK_MINUTES + step), chance.random())
         for symbol in "AB"
-        for week in range(40)
+        for block in range(40)
         for step in range(chance.choice([0, 1, 2, 5, 6, 7, 12, 13, 30]))
     ]
 

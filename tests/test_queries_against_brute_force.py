@@ -159,7 +159,9 @@ def test_timestamp_type_audit(spark, data_dir):
             files.append({"file_path": file["file_path"], "time_type": kind, "num_rows": rows})
             totals[kind] += rows
     dominant = min(totals, key=lambda kind: (-totals[kind], kind), default=None)
-    expected = [{**row, "type_rows": totals[row["time_type"]], "deviates": row["time_type"] != dominant} for row in files]
+    expected = [
+        {**row, "type_rows": totals[row["time_type"]], "deviates": row["time_type"] != dominant} for row in files
+    ]
     assert_same_rows(health.timestamp_type_audit(spark, data_dir), expected)
 
 
@@ -197,7 +199,10 @@ def test_job_summary(spark, datasets):
 
 
 def test_universe_exit_buffer(spark, data_dir):
-    ranks = {(row["date"], row["symbol"]): row["liquidity_rank"] for row in sql_rows(data_dir, universe.DAILY_LIQUIDITY_RANK_SQL)}
+    ranks = {
+        (row["date"], row["symbol"]): row["liquidity_rank"]
+        for row in sql_rows(data_dir, universe.DAILY_LIQUIDITY_RANK_SQL)
+    }
     entrants = sql_rows(data_dir, f"{universe.UNIVERSE_HISTORY_SQL} ORDER BY place")
     days, members, expected = sorted({day for day, _ in ranks}), {}, []
     for count, day in enumerate(days, 1):

@@ -7,16 +7,16 @@ import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ParseException, PySparkException
 
 from candlemill import schemas
 from candlemill.plans import migrate, research
 from candlemill.session import shared_folder
-from candlemill.sources import archives, feed, json_files, legacy
+from candlemill.sources import archives, feed, json_files, legacy, tables
 from candlemill.sources.dataset import Dataset
 from candlemill.sources.sql import run_sql
+from candlemill.sources.store import daily_table
 from tests import brute_force
 from tests.awkward import odd_payloads
 from tests.building import DAY, TODAY, YESTERDAY, archive, at, bar, catalog, daily_row, frame, listing, message, sidecar
@@ -51,11 +51,25 @@ def test_an_upsert_rewrites_only_its_months_and_earlier_readers_keep_their_view(
     assert (sorted(column(view, "close")), sorted(column(store.daily.read(), "close"))) == ([1, 1], [1, 2])
 
 
+def test_a_writer_retires_its_own_superseded_versions_and_no_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "RETENTION_SECONDS", 0)
+    daily_table(spark, str(tmp_path)).replace(daily_frame(spark, daily_row("A", TODAY, True)))
+    from_another_run = set(tmp_path.rglob("*"))
+    table = daily_table(spark, str(tmp_path))
+    for day, close in ((TODAY - DAY * 40, 2.0), (TODAY, 3.0), (TODAY, 4.0)):
+        table.upsert(daily_frame(spark, daily_row("A", day, False, close)), ["date", "symbol"])
+    assert sorted(column(table.read(), "close")) == [2, 4]
+    assert all(path.exists() for path in from_another_run)
+    assert (len(list(tmp_path.glob("data/*"))), len(list(tmp_path.glob("versions/0*")))) == (3, 2)
+
+
 def test_history_refuses_today_and_never_changes_a_stored_day(spark, store):
     with pytest.raises(ValueError):
         store.history.append(frame(spark, [bar("A", at(YESTERDAY)), bar("A", at(TODAY))]), TODAY)
     with pytest.raises(PySparkException):
-        store.history.write_new_days(frame(spark, [bar("A", at(YESTERDAY)), bar("A", at(TODAY))], schemas.HISTORY), TODAY)
+        store.history.write_new_days(
+            frame(spark, [bar("A", at(YESTERDAY)), bar("A", at(TODAY))], schemas.HISTORY), TODAY
+        )
     assert store.history.read().isEmpty()
     store.history.append(frame(spark, [bar("A", at(YESTERDAY), 1.0)]), TODAY)
     store.history.append(frame(spark, [bar("A", at(YESTERDAY, "05:00"), 2.0), bar("B", at(YESTERDAY), 3.0)]), TODAY)
@@ -65,7 +79,9 @@ def test_history_refuses_today_and_never_changes_a_stored_day(spark, store):
 def test_task_output_left_by_a_killed_run_is_not_published(spark, store, tmp_path):
     store.history.append(frame(spark, [bar("A", at(YESTERDAY))]), TODAY)
     history, day = Path(store.root) / "history", f"file_date={YESTERDAY}"
-    shutil.copytree(history / day, history / "_temporary" / "0" / "task_1_0001_m_000000" / f"file_date={YESTERDAY - DAY}")
+    shutil.copytree(
+        history / day, history / "_temporary" / "0" / "task_1_0001_m_000000" / f"file_date={YESTERDAY - DAY}"
+    )
     store.history.append(frame(spark, [bar("A", at(YESTERDAY - DAY))]), TODAY)
     assert store.history.read().count() == 2
 
@@ -79,7 +95,9 @@ def test_loose_archives_read_like_the_landed_tables(spark, tmp_path):
     }
     found, checksums = archives.read_archive_tree(spark, write_tree(tmp_path, files))
     assert column(archives.verify_checksums(found, checksums), "status") == ["ok"]
-    assert_same_rows(archives.decode_archives(found).select(schemas.MINUTE_BARS.names), brute_force.archive_bars(landed))
+    assert_same_rows(
+        archives.decode_archives(found).select(schemas.MINUTE_BARS.names), brute_force.archive_bars(landed)
+    )
     assert all(rows.isEmpty() for rows in archives.read_archive_tree(spark, str(tmp_path / "none")))
 
 
@@ -132,16 +150,23 @@ def test_the_symbol_map_is_one_key_sorted_document_that_a_rebuild_replaces(spark
 
 
 def test_exported_records_are_strict_json(store_of, tmp_path):
-    store = store_of(minute_bars=[bar("A", at(YESTERDAY), 0.1 + 0.2, high=float("inf"), low=float("nan")), bar("B", at(YESTERDAY))])
+    store = store_of(
+        minute_bars=[bar("A", at(YESTERDAY), 0.1 + 0.2, high=float("inf"), low=float("nan")), bar("B", at(YESTERDAY))]
+    )
     research.export_json(store, str(tmp_path / "export"), TODAY, ["A"], include_live=False)
     record = json.loads("".join(path.read_text() for path in (tmp_path / "export").glob("*.json")))
     assert list(record) == ["symbol", *schemas.BAR_COLUMNS]
-    assert [record[name] for name in ("close_time", "close", "high", "low")] == ["2025-01-09T00:00:59Z", 0.1 + 0.2, None, None]
+    assert [record[name] for name in ("close_time", "close", "high", "low")] == [
+        "2025-01-09T00:00:59Z",
+        0.1 + 0.2,
+        None,
+        None,
+    ]
 
 
 def test_sql_binds_parameters_and_takes_only_queries(store_of):
     store = store_of(minute_bars=[bar(symbol, at(YESTERDAY)) for symbol in "ABC"])
-    statement = "WITH bars AS (SELECT * FROM minute_bars) SELECT symbol FROM bars WHERE symbol != :name ORDER BY 1 DESC;"
+    statement = "WITH b AS (SELECT * FROM minute_bars) SELECT symbol FROM b WHERE symbol != :name ORDER BY 1 DESC;"
     assert column(run_sql(store, statement, {"name": "B"}), "symbol") == ["C", "A"]
     for command in ("INSERT OVERWRITE minute_bars SELECT * FROM minute_bars", "DROP VIEW live_bars"):
         with pytest.raises(ParseException):

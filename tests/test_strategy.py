@@ -60,7 +60,9 @@ def test_a_member_stays_through_a_short_dip_but_not_a_long_one(spark):
 
 def test_later_bars_change_no_earlier_signal(market):
     day = YESTERDAY - DAY * 9
-    then = momentum.momentum_signal(opened_between(market, last=day), day).select("symbol", "momentum", "position", "weight")
+    then = momentum.momentum_signal(opened_between(market, last=day), day).select(
+        "symbol", "momentum", "position", "weight"
+    )
     assert not then.isEmpty()
     assert_same_rows(momentum.momentum_signal_history(market).where(f"as_of = '{day}'").select(then.columns), then)
 
@@ -93,7 +95,10 @@ def test_constant_and_unshared_series_have_no_correlation(spark):
 
 def test_order_flow_needs_three_examples_and_variation(spark):
     def run(symbol, shares):
-        return [bar(symbol, at(YESTERDAY) + MINUTE * step, taker_buy_quote_volume=share) for step, share in enumerate(shares)]
+        return [
+            bar(symbol, at(YESTERDAY) + MINUTE * step, taker_buy_quote_volume=share)
+            for step, share in enumerate(shares)
+        ]
 
     rows = run("FEW", [1.0, 2.0, 3.0]) + run("SAME_FLOW", [1.0] * 5) + run("SAME_PRICE", [1.0, 2.0, 3.0, 4.0])
     fits = sorted(map(tuple, models.order_flow_model(frame(spark, rows * 2)).collect()))
@@ -111,7 +116,9 @@ def test_a_forecast_depends_neither_on_its_own_day_nor_on_row_order(market):
     original = models.volatility_forecast(market, train_through)
     changed = models.volatility_forecast(shaken.repartition(5), train_through)
     before, after = (
-        column(model.forecasts.where(f"date <= '{day}'").orderBy("symbol", "date"), "forecast") for model in (original, changed)
+        column(model.forecasts.where(f"date <= '{day}'").orderBy("symbol", "date"), "forecast") for model in (
+            original, changed
+        )
     )
     assert before and before == after
     assert original.model_mse < original.baseline_mse

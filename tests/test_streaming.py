@@ -77,14 +77,17 @@ def test_closed_bars(spark, replay):
 def test_current_bars(spark, replay, monkeypatch):
     stop_once(monkeypatch, VersionedTable, "replace", call=2, after=True)
     replay.run_with_a_stop(lambda messages: ticks.start_current_bars(messages, replay.location))
-    assert_same_rows(ticks.current_bar_table(spark, replay.location).read(), replay.expected(streams.STREAM_CURRENT_BAR_SQL))
+    assert_same_rows(
+        ticks.current_bar_table(spark, replay.location).read(), replay.expected(streams.STREAM_CURRENT_BAR_SQL)
+    )
 
 
-def test_the_buffer_pushes_out_what_arrived_first(spark, replay, monkeypatch):
-    stop_once(monkeypatch, VersionedTable, "replace", call=2, after=True)
-    replay.run_with_a_stop(lambda messages: ticks.start_intraday_buffer(messages, replay.location, length=25))
-    expected = replay.expected(streams.STREAM_INTRADAY_BUFFER_SQL.replace("<= 1440", "<= 25"))
-    assert_same_rows(ticks.intraday_buffer_table(spark, replay.location).read(), expected)
+@pytest.mark.parametrize(("merge_every", "step"), [(1, ("replace", 1)), (9, ("upsert", 2))], ids=["merging", "adding"])
+def test_the_buffer_pushes_out_what_arrived_first(spark, replay, monkeypatch, merge_every, step):
+    buffer = ticks.IntradayBuffer(spark, replay.location, 25, merge_every)
+    stop_once(monkeypatch, VersionedTable, *step, after=True)
+    replay.run_with_a_stop(buffer.start)
+    assert_same_rows(buffer.read(), replay.expected(streams.STREAM_INTRADAY_BUFFER_SQL.replace("<= 1440", "<= 25")))
 
 
 @pytest.mark.parametrize("after", [False, True], ids=["before its state is saved", "after its state is saved"])
@@ -137,7 +140,7 @@ def test_resampling(spark, replay, monkeypatch):
 
 
 def test_feed_coverage(spark, replay, monkeypatch):
-    stop_once(monkeypatch, VersionedTable, "replace", call=2, after=True)
+    stop_once(monkeypatch, VersionedTable, "upsert", call=2, after=True)
     replay.run_with_a_stop(lambda messages: aggregates.start_feed_coverage(messages, replay.location))
     table = aggregates.feed_coverage_table(spark, replay.location)
     assert_same_rows(table.read(), aggregates.feed_coverage(replay.data["feed_messages"]))
@@ -147,7 +150,9 @@ def test_archive_closes(spark, datasets, tmp_path, monkeypatch):
     replay = Replay(spark, datasets["awkward"], tmp_path, "day_archives", "landed_at")
     store = Store(spark, replay.location, replay.data)
     stop_once(monkeypatch, VersionedTable, "upsert", call=2, after=True)
-    replay.run_with_a_stop(lambda landed: closes.start_archive_closes(store, landed, lambda: replay.data["archive_checksums"]))
+    replay.run_with_a_stop(
+        lambda landed: closes.start_archive_closes(store, landed, lambda: replay.data["archive_checksums"])
+    )
     assert_same_rows(store.daily.read(), streams.stream_archive_closes(spark, replay.source))
     statuses = column(closes.landing_log(store).read(), "status")
     assert len(statuses) == replay.data["day_archives"].count() and set(statuses) == {"downloaded", "refused", "failed"}
@@ -170,4 +175,9 @@ def test_midnight_clears_the_intraday_tier_and_late_pages_fill_old_gaps(store_of
 
     land(data.folder, "rest_pages", [page(1, rows, at(TODAY))])
     gaps.refill_gaps(store, data["rest_pages"], [YESTERDAY])
-    assert column(store.live.closed_bars([YESTERDAY]).orderBy("open_time"), "source") == ["feed", "fill", "fill", "feed"]
+    assert column(store.live.closed_bars([YESTERDAY]).orderBy("open_time"), "source") == [
+        "feed",
+        "fill",
+        "fill",
+        "feed",
+    ]
