@@ -19,7 +19,7 @@ SIMPLE_RETURN = "close / nullif(earlier, 0) - 1"
 
 
 def not_nan(value: str) -> str:
-    """A value with NaN as null. Comparing with NaN would not do, as Parquet's statistics leave it out."""
+    """A value with NaN as null."""
     return f"CASE WHEN NOT isnan({value}) THEN {value} END"
 
 

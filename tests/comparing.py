@@ -16,6 +16,8 @@ def connect(data_dir: str | Path, **replacements: pa.Table) -> duckdb.DuckDBPyCo
     """An in-process DuckDB with a dataset's tables as views, some of them replaced by given tables."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
+    # Parquet's minimum and maximum leave NaN out, from which this optimisation concludes that there is none.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation'")
     for name in TABLE_SCHEMAS.keys() - replacements.keys():
         path = Path(data_dir) / f"{name}.parquet"
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
