@@ -221,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--seed", help="dataset whose tables the store starts from; it is only read")
     parser.add_argument("--now", type=datetime.fromisoformat, help="the UTC time to run as; by default the clock's")
     parser.add_argument("--save", help="write a report whole to this new Parquet folder instead of showing its start")
+    parser.add_argument("--files-per-batch", type=int, help="most landed files that a stream takes at a time")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (function, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
@@ -240,7 +241,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     function, names = _COMMANDS[arguments.command]
     options = {name: getattr(arguments, name) for name in names}
     if "landed" in options:
-        options["landed"] = Dataset(spark, options["landed"])
+        options["landed"] = Dataset(spark, options["landed"], arguments.files_per_batch)
 
     report = function(Run(store, as_utc(arguments.now or datetime.now(UTC))), **options)
     if report is not None and arguments.save:

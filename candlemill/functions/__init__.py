@@ -13,3 +13,11 @@ from pyspark.sql import functions as F
 def exprs(*texts: str) -> list[Column]:
     """Columns for the methods that take no expression text, such as ``groupBy`` and ``agg``."""
     return [F.expr(text) for text in texts]
+
+
+def computed_once(*columns: str) -> str:
+    """Generator of one row with the given named columns.
+
+    The optimiser copies a plain column's expression into every filter that uses it, but not a generator's.
+    """
+    return f"inline(array(struct({', '.join(columns)})))"

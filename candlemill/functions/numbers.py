@@ -43,6 +43,11 @@ def annualized(deviation: str, periods_per_year: int) -> str:
     return f"({defined(deviation)} * sqrt({periods_per_year}))"
 
 
+def varies(value: str) -> str:
+    """Aggregate: whether the values differ at all. A deviation may miss zero by rounding; this cannot."""
+    return f"min({value}) < max({value})"
+
+
 def earliest(value: str, time: str = "open_time") -> str:
     """Aggregate: the non-null value with the least time."""
     return f"min_by({value}, if({value} IS NULL, NULL, {time}))"

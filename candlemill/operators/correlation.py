@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions import exprs
-from candlemill.functions.numbers import defined
+from candlemill.functions.numbers import defined, varies
 from candlemill.functions.times import days_before
 from candlemill.operators.bars import for_symbols
 from candlemill.operators.symbols import symbol_frame
@@ -31,9 +31,8 @@ def pairwise_correlation(returns: DataFrame, members: Sequence[str]) -> DataFram
     )
     # Spark's own corr raises an error for a constant series.
     pearson = defined("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))")
-    return pairs.groupBy("symbol_a", "symbol_b").agg(
-        *exprs("count(a) AS n_days", f"bround({pearson}, 2) AS correlation")
-    )
+    correlation = f"if({varies('a')} AND {varies('b')}, bround({pearson}, 2), NULL) AS correlation"
+    return pairs.groupBy("symbol_a", "symbol_b").agg(*exprs("count(a) AS n_days", correlation))
 
 
 def return_correlation(

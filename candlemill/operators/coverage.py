@@ -61,11 +61,10 @@ def store_status(history: DataFrame, today: date, listed: int = 20) -> DataFrame
 
 
 def inventory(history: DataFrame, start: date, end: date, listed: DataFrame | None = None) -> DataFrame:
-    """One row per stored or ``listed`` symbol: its ``bars``, whether it ``is_listed``, and the array of the
-    days in ``[start, end)`` that are ``present``, which is no longer than that range.
+    """What history holds of each stored or ``listed`` symbol.
 
-    The partition count is pinned because these few rows expand to many missing days, and should not be
-    merged into one task for being small.
+    A row has the symbol's number of ``bars``, whether it ``is_listed``, and the days in ``[start, end)`` that
+    are ``present``, as an array that is no longer than that range.
     """
     in_range = f"file_date >= {date_literal(start)} AND file_date < {date_literal(end)}"
     days = history.groupBy(*exprs("symbol", f"if({in_range}, file_date, NULL) AS day")).agg(
@@ -73,13 +72,16 @@ def inventory(history: DataFrame, start: date, end: date, listed: DataFrame | No
     )
     if listed is not None:
         days = days.unionByName(listed.selectExpr("symbol", "date(NULL) AS day", "0L AS bars", "true AS is_listed"))
-    return (
-        days.repartition(int(history.sparkSession.conf.get("spark.sql.shuffle.partitions")), "symbol")
-        .groupBy("symbol")
-        .agg(*exprs("sum(bars) AS bars", "bool_or(is_listed) AS is_listed", "collect_list(day) AS present"))
+    return days.groupBy("symbol").agg(
+        *exprs("sum(bars) AS bars", "bool_or(is_listed) AS is_listed", "collect_list(day) AS present")
     )
 
 
+def _on_all_cores(held: DataFrame) -> DataFrame:
+    """An inventory is small enough to end up in one task, but expands to thousands of days per row."""
+    return held.repartition(held.sparkSession.sparkContext.defaultParallelism, "symbol")
+
+
 def absent_days(first: str, end: date) -> str:
     """Generator over an inventory row: each day from ``first`` up to but excluding ``end`` that it lacks."""
     days = f"sequence({first}, {date_literal(days_before(end, 1))})"
@@ -94,7 +96,7 @@ def missing_dates(
         held = inventory(history, start, today)
     else:
         held = inventory(for_symbols(history, [symbol]), start, today, symbol_frame(history.sparkSession, [symbol]))
-    return held.selectExpr("symbol", f"{absent_days(date_literal(start), today)} AS missing_date")
+    return _on_all_cores(held).selectExpr("symbol", f"{absent_days(date_literal(start), today)} AS missing_date")
 
 
 def backfill_plan(
@@ -112,7 +114,7 @@ def backfill_plan(
     recent = catch_up_start(today, window_days)
     modes = f"stack(2, 'initial', {date_literal(start)}, is_listed, 'daily', {date_literal(recent)}, bars > 0)"
     return (
-        inventory(history, min(start, recent), today, listed)
+        _on_all_cores(inventory(history, min(start, recent), today, listed))
         .selectExpr("symbol", "present", f"{modes} AS (mode, first_day, is_covered)")
         .where("is_covered")
         .selectExpr("mode", "symbol", f"{absent_days('first_day', today)} AS file_date")

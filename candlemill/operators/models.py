@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from candlemill.execution import materialize
 from candlemill.functions import exprs
-from candlemill.functions.numbers import finite, is_finite, latest, log_return
+from candlemill.functions.numbers import finite, is_finite, latest, log_return, varies
 from candlemill.functions.times import MINUTE_MICROS, date_literal, utc_date
 from candlemill.operators.bars import measures, opened_between
 from candlemill.operators.panel import DailyPanel
@@ -40,13 +40,13 @@ def order_flow_model(bars: DataFrame) -> DataFrame:
         .agg(*exprs("max(x) AS x", f"{log_return('max(later)', 'max(close)')} AS y"))
         .where("x IS NOT NULL AND y IS NOT NULL")
     )
-    can_fit = "count(*) >= 3 AND min(x) < max(x)"
+    can_fit = f"count(*) >= 3 AND {varies('x')}"
     return examples.groupBy("symbol").agg(
         *exprs(
             "count(*) AS n",
             f"if({can_fit}, regr_slope(y, x), NULL) AS slope",
             f"if({can_fit}, regr_intercept(y, x), NULL) AS intercept",
-            f"if({can_fit} AND min(y) < max(y), regr_r2(y, x), NULL) AS r2",
+            f"if({can_fit} AND {varies('y')}, regr_r2(y, x), NULL) AS r2",
         )
     )
 

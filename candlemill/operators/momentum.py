@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlemill.execution import broadcast_if_small
 from candlemill.functions import exprs
-from candlemill.functions.numbers import simple_return
+from candlemill.functions.numbers import simple_return, varies
 from candlemill.functions.times import days_before
 from candlemill.operators.ordering import number_rows
 from candlemill.operators.panel import DailyPanel, day_number
@@ -63,7 +63,8 @@ def rank_zscore(rows: DataFrame, measure: str) -> DataFrame:
     """
     numbered = number_rows(rows.where(f"{measure} IS NOT NULL"), [], [measure, "symbol"], "_place")
     ranks = numbered.groupBy(measure).agg(*exprs(f"(min(_place) + max(_place)) / 2 AS {measure}_rank"))
-    moments = numbered.selectExpr(f"struct(avg({measure}) AS mean, stddev_samp({measure}) AS deviation)").scalar()
+    deviation = f"if({varies(measure)}, stddev_samp({measure}), NULL)"
+    moments = numbered.selectExpr(f"struct(avg({measure}) AS mean, {deviation} AS deviation)").scalar()
     z_score = f"try_divide({measure} - _moments.mean, _moments.deviation) AS z_score"
     ranked = numbered.join(ranks, measure).withColumn("_moments", moments)
     return ranked.selectExpr(*rows.columns, f"{measure}_rank", z_score)

@@ -71,7 +71,7 @@ def resample(bars: DataFrame, widths: Collection[int] = (30,)) -> DataFrame:
         return rolled.toDF(*schemas.RESAMPLED_BARS.names)
 
     widths = sorted(set(widths))
-    finest = to_widths(measures(filter_valid_years(bars), *PRICES, *totals), str(math.gcd(*widths)))
+    finest = to_widths(measures(opened_between(bars), *PRICES, *totals), str(math.gcd(*widths)))
     if len(widths) == 1:
         return finest
     return to_widths(finest, f"explode(array({', '.join(map(str, widths))}))")

@@ -106,7 +106,7 @@ def approx_bar_quantiles(
     bars: DataFrame,
     columns: Sequence[str] = ("close", "quote_volume"),
     percents: Sequence[int] = (1, 25, 50, 75, 99),
-    accuracy: int = 1_000,
+    accuracy: int = 400,
 ) -> DataFrame:
     """Quantiles per symbol and ``measure`` from one pass of mergeable sketches.
 

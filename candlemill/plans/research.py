@@ -55,13 +55,14 @@ def resampled_table(spark: SparkSession, location: str) -> VersionedTable:
 def build_resampled(history: DataFrame, location: str, widths: Collection[int] = (30,)) -> Row | None:
     """Replace the table at ``location`` by bars of the given widths in minutes, and summarise it.
 
-    Without bars nothing is written and the result is None.
+    Bars with corrupt times are left out. Without any others nothing is written and the result is None.
     """
-    if filter_valid_years(history).isEmpty():
+    bars = filter_valid_years(history)
+    if bars.isEmpty():
         log.warning("history has no bars; %s is left as it is", location)
         return None
     table = resampled_table(history.sparkSession, location)
-    table.replace(resample(history, widths))
+    table.replace(resample(bars, widths))
     totals = table.read().selectExpr(
         "count(*) AS num_rows",
         "count(DISTINCT symbol) AS symbols",

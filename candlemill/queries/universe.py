@@ -42,23 +42,23 @@ def _universes_sql(size: int, as_of_dates: str = _YESTERDAY_ONLY) -> str:
     FROM pool SEMI JOIN persistent USING (as_of, symbol) QUALIFY place <= {size})"""
 
 
-def _ranks_sql(partition: str) -> str:
+def _ranks_sql(partition: str, measure: str = "momentum") -> str:
     return f"""
-    rank() OVER (PARTITION BY {partition} ORDER BY momentum)
-        + (count(*) OVER (PARTITION BY {partition}, momentum) - 1) / 2 AS momentum_rank,
-    (momentum - avg(momentum) OVER (PARTITION BY {partition}))
-        / nullif(stddev_samp(momentum) OVER (PARTITION BY {partition}), 0) AS z_score"""
+    rank() OVER (PARTITION BY {partition} ORDER BY {measure})
+        + (count(*) OVER (PARTITION BY {partition}, {measure}) - 1) / 2 AS {measure}_rank,
+    ({measure} - avg({measure}) OVER (PARTITION BY {partition}))
+        / nullif(stddev_samp({measure}) OVER (PARTITION BY {partition}), 0) AS z_score"""
 
 
 _MOMENTUM = "max(close) FILTER (age = 1) / nullif(max(close) FILTER (age = 21), 0) - 1 AS momentum"
 
 
-def _signals_sql(as_of_dates: str) -> str:
+def _signals_sql(as_of_dates: str, size: int = 20) -> str:
     return f"""(
     WITH measured AS (
         SELECT as_of, symbol, {_MOMENTUM}, sum(dollar_volume) FILTER (date >= as_of - 20) / 20 AS avg_daily_dv FROM (
             SELECT *, dense_rank() OVER (PARTITION BY as_of ORDER BY date DESC) AS age
-            FROM (SELECT as_of, symbol FROM {_universes_sql(20, as_of_dates)}) JOIN {symbol_days()} USING (symbol)
+            FROM (SELECT as_of, symbol FROM {_universes_sql(size, as_of_dates)}) JOIN {symbol_days()} USING (symbol)
             WHERE date BETWEEN as_of - 24 AND as_of)
         GROUP BY as_of, symbol HAVING momentum IS NOT NULL),
     sided AS (
@@ -310,6 +310,24 @@ def momentum_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 MOMENTUM_RANKS_SQL = f"SELECT *, {_ranks_sql('true')} FROM ({MOMENTUM_SQL})"
 
 
+def rank_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's dollar volume over the lookback, ranked and standardised across the market."""
+    return strategy.rank_zscore(liquidity_stats(spark, data_dir).select("symbol", "dollar_volume"), "dollar_volume")
+
+
+RANK_ZSCORE_SQL = f"SELECT symbol, dollar_volume, {_ranks_sql('true', 'dollar_volume')} FROM ({LIQUIDITY_STATS_SQL})"
+
+
+def long_short_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Momentum positions and their weights across the whole universe of 50."""
+    rules = strategy.MomentumRules(universe=universe.DEFAULT_RULES)
+    signal = strategy.momentum_signal(minute_bars(spark, data_dir), YESTERDAY, rules)
+    return signal.select("symbol", "position", "weight")
+
+
+LONG_SHORT_WEIGHTS_SQL = f"SELECT symbol, position, weight FROM {_signals_sql(_YESTERDAY_ONLY, size=50)}"
+
+
 def momentum_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long and short positions in the 20 most liquid symbols by momentum, weighted by dollar volume."""
     return strategy.momentum_signal(minute_bars(spark, data_dir), YESTERDAY)

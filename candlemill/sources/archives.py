@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from candlemill.execution import empty_frame, spread
+from candlemill.functions import computed_once
 from candlemill.functions.text import first_token, parse_count, parse_epoch, parse_number
 from candlemill.operators.bars import normalize_epochs
 from candlemill.schemas import (
@@ -182,6 +183,6 @@ def decode_archives(archives: DataFrame) -> DataFrame:
         archives.mapInArrow(_unzip, _unzipped_schema(archives, ArrayType(STRING)))
         .selectExpr(*carried, "posexplode(lines) AS (position, line)")
         .selectExpr(*carried, "position + 1 AS line_no", "split(line, ',') AS cells")
-        .selectExpr(*carried, "line_no", *bar_cells("cells"))
+        .selectExpr(*carried, "line_no", computed_once(*bar_cells("cells")))
     )
     return normalize_epochs(bars)

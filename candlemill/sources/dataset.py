@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill import schemas
 from candlemill.execution import underuses_cores
 from candlemill.session import configure
+from candlemill.sources.files import Folder
 
 TABLE_SCHEMAS = {
     "minute_bars": schemas.MINUTE_BARS,
@@ -23,26 +24,35 @@ TABLE_SCHEMAS = {
 
 
 class Dataset:
-    """Read-only access to what collectors have landed and to tables exported from a store."""
+    """Read-only access to what collectors have landed and to tables exported from a store.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Args:
+        files_per_batch: Most files in a stream's micro-batch, which lets a long backlog be worked off in
+            steps. By default a batch takes all that has landed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None):
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
+        self.files_per_batch = files_per_batch
+
+    def __contains__(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).exists(f"{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table as it stands now, read with its declared schema."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream that takes up its files in the order in which they landed.
 
-        Rows may be in any order within a micro-batch. By default a batch takes all that has landed.
-        Batches of a few files are shared out over the cores, since decoding them is the costly part.
+        Rows may be in any order within a micro-batch. Batches of a few files are shared out over the cores,
+        since decoding them is the costly part.
         """
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The file source refuses a path to a single file, but takes a pattern that matches one.
         rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
-        has_few_splits = files_per_batch is not None or underuses_cores(self[name])
+        has_few_splits = self.files_per_batch is not None or underuses_cores(self[name])
         return rows.repartition(rows.columns[0]) if has_few_splits else rows

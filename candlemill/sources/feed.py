@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from candlemill.execution import spread
+from candlemill.functions import computed_once
 from candlemill.functions.numbers import is_finite
 from candlemill.functions.text import parse_json, parse_number
 from candlemill.functions.times import normalize_epoch
@@ -58,8 +59,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     JSON, missing keys and values of the wrong kind make a message invalid, but never fail the job.
     """
     carried = messages.columns
-    # Generators name fields by position, which case-insensitive field access cannot do with these keys.
-    # They also keep the conversions from being repeated in the filters that follow.
+    # The bar's fields are named by position, because access by name cannot tell its keys apart.
     return (
         spread(messages, "seq")
         .selectExpr("*", parse_json("payload", _WIRE_MESSAGE))
@@ -76,7 +76,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
             "is_closed",
             f"coalesce(well_formed AND symbol IS NOT NULL AND is_closed IS NOT NULL AND {_NAMES_SYMBOL}, false)"
             " AS is_event",
-            f"inline(array(struct({', '.join(map(_from_wire, BAR_COLUMNS))})))",
+            computed_once(*map(_from_wire, BAR_COLUMNS)),
         )
         .selectExpr(*carried, "symbol", *BAR_COLUMNS, "is_closed", f"is_event AND {_is_complete()} AS is_valid")
     )

@@ -28,6 +28,8 @@ ARCHIVE_OUTCOMES = schema(
     run_date=DATE, file_name=STRING, symbol=STRING, file_date=DATE, status=STRING, reason=STRING, bars=LONG
 )
 
+_SEED_FILE = "seed.txt"
+
 
 class History:
     """Archived one-minute bars, partitioned by ``file_date``. A stored symbol-day never changes."""
@@ -71,6 +73,8 @@ class LiveTier:
 
     def __init__(self, spark: SparkSession, location: str, seed: DataFrame | None = None):
         self.bars = AppendLog(spark, f"{location}/bars", LOGGED_BARS, utc_date("open_time"))
+        # Late fills have a log of their own, so that they can be added while the stream is writing.
+        self.late_fills = AppendLog(spark, f"{location}/late_fills", LOGGED_BARS, utc_date("open_time"))
         self.current = VersionedTable(spark, f"{location}/current", schemas.TICKS)
         self.last_closes = VersionedTable(spark, f"{location}/last_closes", LAST_CLOSES)
         self.gaps = AppendLog(spark, f"{location}/gaps", schemas.GAPS, utc_date("gap_end"))
@@ -92,7 +96,8 @@ class LiveTier:
     def closed_bars(self, days: Collection[date] | None = None) -> DataFrame:
         """One bar per symbol and minute: the first closed tick or, without one, the first fill."""
         precedence = exprs("source != 'feed'", "arrival", "row_no")
-        return first_per_key(self.bars.entries(days), BAR_KEY, precedence).drop("arrival", "row_no")
+        logged = self.bars.entries(days).unionByName(self.late_fills.entries(days))
+        return first_per_key(logged, BAR_KEY, precedence).drop("arrival", "row_no")
 
     def read(self, day: date | None = None) -> DataFrame:
         """The closed bars of today, or of ``day``, as tier 'intraday' and the newest ticks as 'current'."""
@@ -114,7 +119,13 @@ def month_of(day: date) -> date:
 
 
 def daily_table(spark: SparkSession, location: str, seed: DataFrame | None = None) -> VersionedTable:
-    """A table of daily closes, partitioned by month and ordered by date and symbol."""
+    """A table of daily closes, partitioned by month and ordered by date and symbol.
+
+    Without a ``seed``, plain Parquet files that lie directly at ``location`` are taken as the earlier table.
+    """
+    folder = Folder(spark, location)
+    if seed is None and (plain_files := [name for name in folder.names() if name.endswith(".parquet")]):
+        seed = folder.read_parquet(schemas.DAILY_CLOSES, plain_files)
     seed = None if seed is None else conform_daily(seed)
     return VersionedTable(spark, location, schemas.DAILY_CLOSES, "trunc(date, 'MONTH')", ["date", "symbol"], seed)
 
@@ -124,16 +135,29 @@ class Store:
 
     With a ``seed``, the store starts as that dataset's ``minute_bars``, ``live_bars`` and ``daily_closes``.
     They are read in place and never changed or copied; all changes go under ``root``. This adopts existing
-    tables of any size at once, and lets a job be tried on production data without risk.
+    tables of any size at once, and lets a job be tried on production data without risk. The store remembers
+    its seed, which therefore has to be given only once.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: Dataset | None = None):
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
-        self._seed = seed
+        self._seed = self._remembered(seed)
+
+    def _remembered(self, seed: Dataset | None) -> Dataset | None:
+        folder = Folder(self.spark, self.root)
+        given = None if seed is None else Folder(self.spark, seed.folder).uri
+        if folder.exists(_SEED_FILE):
+            known = folder.read_text(_SEED_FILE)
+            if given not in (None, known):
+                raise ValueError(f"The store at {self.root} builds on {known}, not on {given}.")
+            return Dataset(self.spark, known)
+        if given is not None:
+            folder.create_text(_SEED_FILE, given)
+        return seed
 
     def _seeded(self, name: str) -> DataFrame | None:
-        return None if self._seed is None else self._seed[name]
+        return self._seed[name] if self._seed is not None and name in self._seed else None
 
     @cached_property
     def history(self) -> History:

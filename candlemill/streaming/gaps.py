@@ -16,6 +16,7 @@ from candlemill.operators.ordering import first_per_key, max_before
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY
 from candlemill.sources.feed import decode_closed_ticks, decode_rest_pages
 from candlemill.sources.store import LiveTier, Store
+from candlemill.sources.tables import AppendLog
 from candlemill.streaming.runner import start_batches
 
 Hook = Callable[[DataFrame], None]
@@ -54,7 +55,7 @@ def _track_gaps(live: LiveTier, closed: DataFrame, batch_id: int, on_gaps: Hook
     live.last_closes.replace(advanced, batch_id)
 
 
-def _store_fills(live: LiveTier, gaps: DataFrame, pages: DataFrame, on_fills: Hook | None = None) -> None:
+def _store_fills(log: AppendLog, gaps: DataFrame, pages: DataFrame, on_fills: Hook | None = None) -> None:
     """Store, for each minute within a gap, the first bar that the pages offer for it.
 
     A range join would pair each of a busy symbol's gaps with each of its bars. Here both go on one time
@@ -71,7 +72,7 @@ def _store_fills(live: LiveTier, gaps: DataFrame, pages: DataFrame, on_fills: Ho
         fills = first_per_key(inside, BAR_KEY, ["request_id", "row_no"]).selectExpr(
             "symbol", "'fill' AS source", "request_id AS arrival", "row_no", *BAR_COLUMNS
         )
-        live.bars.append(fills)
+        log.append(fills)
         if on_fills is not None:
             on_fills(fills)
 
@@ -93,7 +94,7 @@ def record_closed_ticks(
         if on_bar is not None:
             on_bar(from_feed.drop("arrival", "row_no"))
         if pages is not None:
-            _store_fills(live, gaps, pages(), None if on_bar is None else announce_fills)
+            _store_fills(live.bars, gaps, pages(), None if on_bar is None else announce_fills)
 
     _track_gaps(live, closed, batch_id, store_bars)
 
@@ -130,4 +131,4 @@ def start_gap_filling(
 def refill_gaps(store: Store, pages: DataFrame, days: Collection[date] | None = None) -> None:
     """Fill the recorded gaps of some or all days from pages that landed after the gaps were found."""
     with cached(store.live.gaps.read(days)) as gaps:
-        _store_fills(store.live, gaps, pages)
+        _store_fills(store.live.late_fills, gaps, pages)

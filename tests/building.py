@@ -170,7 +170,8 @@ def land(folder: str | Path, name: str, rows: list[dict]) -> None:
     location = Path(folder) / f"{name}.parquet"
     location.mkdir(exist_ok=True)
     number = len(list(location.iterdir()))
-    path = location / f"{number:04}.parquet"
-    pq.write_table(table(rows, TABLE_SCHEMAS[name]), path)
+    draft = location / ".draft"
+    pq.write_table(table(rows, TABLE_SCHEMAS[name]), draft)
     landed_at = at(TODAY).timestamp() + number
-    os.utime(path, (landed_at, landed_at))
+    os.utime(draft, (landed_at, landed_at))
+    draft.rename(location / f"{number:04}.parquet")

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -36,8 +38,33 @@ def datasets(tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture(params=["market", "awkward", "empty"])
-def data_dir(request, datasets) -> str:
-    return datasets[request.param]
+def dataset(request) -> str:
+    return request.param
+
+
+@pytest.fixture
+def data_dir(dataset, datasets) -> str:
+    return datasets[dataset]
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark, datasets):
+    """A module's selected queries, started ahead on a few threads because each alone leaves most cores idle."""
+
+    def run(query, dataset: str) -> pa.Table:
+        return query(spark.newSession(), datasets[dataset]).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
+    cases = [(item.callspec.params["query"], item.callspec.params["dataset"]) for item in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(query, dataset, started_queries) -> pa.Table:
+    """What the test's ``query`` parameter gives on each dataset."""
+    return started_queries.pop((query, dataset)).result()
 
 
 @pytest.fixture

@@ -8,9 +8,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from candlemill.plans import daily, ingest, research
+from candlemill.schemas import DAILY_CLOSES
 from candlemill.sources.store import History
 from candlemill.sources.tables import VersionedTable
-from tests.building import DAY, TODAY, YESTERDAY, archive, at, bar, daily_bars, daily_row, frame, live_bar, sidecar
+from tests.building import (
+    DAY,
+    TODAY,
+    YESTERDAY,
+    archive,
+    at,
+    bar,
+    daily_bars,
+    daily_row,
+    frame,
+    live_bar,
+    sidecar,
+    table,
+)
 from tests.comparing import assert_same_rows, column, records
 from tests.stopping import Stop, stop_once
 
@@ -95,6 +109,15 @@ def test_official_rows_replace_stored_ones_by_symbol(store_of):
         assert closes(store) == {(YESTERDAY, symbol): row for symbol, row in expected.items()}
 
 
+def test_a_plain_file_from_before_the_flag_existed_counts_as_official(spark, store):
+    Path(store.root, "daily").mkdir(parents=True)
+    older = table([daily_row("OLD", YESTERDAY, None)], DAILY_CLOSES).drop_columns("provisional")
+    pq.write_table(older, Path(store.root, "daily", "closes.parquet"))
+    store.history.append(frame(spark, [bar("A", at(YESTERDAY))]), TODAY)
+    daily.upsert_daily(store, YESTERDAY)
+    assert closes(store) == {(YESTERDAY, "OLD"): (1, False), (YESTERDAY, "A"): (100, False)}
+
+
 def test_a_missing_daily_table_is_built_in_full_but_never_from_live_bars(spark, store):
     assert daily.upsert_provisional(store, TODAY, NOW).skip_reason == daily.NO_TABLE
     store.history.append(frame(spark, [bar("A", at(TODAY - DAY * 99))]), TODAY)

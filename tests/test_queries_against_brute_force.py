@@ -18,6 +18,10 @@ from tests.building import DAY, TODAY, bar, table
 from tests.comparing import assert_same_rows, records, run_sql
 
 
+def checks(query):
+    return pytest.mark.parametrize("query", [query])
+
+
 def sql_rows(data_dir, statement, **replacements):
     return records(run_sql(data_dir, statement, **replacements))
 
@@ -38,15 +42,22 @@ def merged(data_dir, bars, daily_statement=f"SELECT * FROM {STORED_DAILY}"):
     return table(list(by_key.values()), DAILY_CLOSES)
 
 
-def test_decode_archives(spark, data_dir):
-    decoded = {landed["file_name"]: brute_force.archive_bars(landed) for landed in read(data_dir, "day_archives")}
-    assert_same_rows(ingest.decode_archives(spark, data_dir), [row for bars in decoded.values() for row in bars or []])
-    unreadable = records(ingest.unreadable_archives(spark, data_dir))
-    assert sorted(row["file_name"] for row in unreadable) == sorted(name for name in decoded if decoded[name] is None)
+@checks(ingest.decode_archives)
+def test_decode_archives(result, data_dir):
+    expected = [row for landed in read(data_dir, "day_archives") for row in brute_force.archive_bars(landed) or []]
+    assert_same_rows(result, expected)
+
+
+@checks(ingest.unreadable_archives)
+def test_unreadable_archives(result, data_dir):
+    expected = [row["file_name"] for row in read(data_dir, "day_archives") if brute_force.archive_bars(row) is None]
+    unreadable = records(result)
+    assert sorted(row["file_name"] for row in unreadable) == sorted(expected)
     assert all(row["reason"] for row in unreadable)
 
 
-def test_ingest_history(spark, data_dir):
+@checks(ingest.ingest_history)
+def test_ingest_history(result, data_dir):
     history, symbols = read(data_dir, "minute_bars"), listed(data_dir)
     outcomes, added = brute_force.load(data_dir, history, symbols, date(2019, 9, 8), TODAY)
     days = Counter((row["symbol"], row["status"]) for row in outcomes)
@@ -60,25 +71,29 @@ def test_ingest_history(spark, data_dir):
         }
         for symbol in symbols
     ]
-    assert_same_rows(ingest.ingest_history(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_backfill_recent_history(spark, data_dir):
-    assert_same_rows(ingest.backfill_recent_history(spark, data_dir), catch_up(data_dir, TODAY)[0])
+@checks(ingest.backfill_recent_history)
+def test_backfill_recent_history(result, data_dir):
+    assert_same_rows(result, catch_up(data_dir, TODAY)[0])
 
 
-def test_daily_update(spark, data_dir):
-    assert_same_rows(rollups.daily_update(spark, data_dir), merged(data_dir, catch_up(data_dir, TODAY)[1]))
+@checks(rollups.daily_update)
+def test_daily_update(result, data_dir):
+    assert_same_rows(result, merged(data_dir, catch_up(data_dir, TODAY)[1]))
 
 
-def test_midnight_rollover(spark, data_dir):
+@checks(rollups.midnight_rollover)
+def test_midnight_rollover(result, data_dir):
     outcomes, window = catch_up(data_dir, TODAY + DAY)
     has_arrivals = any(row["status"] != "skipped" for row in outcomes)
     expected = merged(data_dir, window if has_arrivals else [], rollups.UPSERT_PROVISIONAL_SQL)
-    assert_same_rows(rollups.midnight_rollover(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_stream_archive_closes(spark, data_dir):
+@checks(streams.stream_archive_closes)
+def test_stream_archive_closes(result, data_dir):
     stored = {(row["symbol"], row["file_date"]) for row in read(data_dir, "minute_bars")}
     bars = [
         row
@@ -87,10 +102,11 @@ def test_stream_archive_closes(spark, data_dir):
         for row in landed["bars"] or []
         if row["open_time"] and row["open_time"].date() == row["file_date"]
     ]
-    assert_same_rows(streams.stream_archive_closes(spark, data_dir), merged(data_dir, bars))
+    assert_same_rows(result, merged(data_dir, bars))
 
 
-def test_bootstrap_store(spark, data_dir):
+@checks(streams.bootstrap_store)
+def test_bootstrap_store(result, data_dir):
     symbols = listed(data_dir)
     history = brute_force.load(data_dir, [], symbols, date(2019, 9, 8), TODAY)[1]
     subscribed = table([bar(symbol, None) for symbol in symbols])
@@ -99,12 +115,13 @@ def test_bootstrap_store(spark, data_dir):
     for row in [{**row, "tier": "history"} for row in history if row["open_time"]] + live:
         row.pop("file_date", None)
         series.setdefault((row["symbol"], row["open_time"]), row)
-    assert_same_rows(streams.bootstrap_store(spark, data_dir), series.values())
+    assert_same_rows(result, series.values())
 
 
-def test_scan_path_layout(spark, data_dir):
+@checks(ingest.scan_path_layout)
+def test_scan_path_layout(result, data_dir):
     expected = brute_force.with_valid_times(brute_force.old_bars(read(data_dir, "store_files")))
-    assert_same_rows(ingest.scan_path_layout(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def old_history(data_dir):
@@ -112,7 +129,8 @@ def old_history(data_dir):
     return [row for row in bars if row.pop("tier") == "history" and row["open_time"] is not None]
 
 
-def test_bad_timestamp_audit(spark, data_dir):
+@checks(health.bad_timestamp_audit)
+def test_bad_timestamp_audit(result, data_dir):
     bad = defaultdict(list)
     for row in old_history(data_dir):
         if row["open_time"] not in VALID_MILLIS:
@@ -121,10 +139,11 @@ def test_bad_timestamp_audit(spark, data_dir):
         {"symbol": symbol, "epoch_day": day, "bars": len(times), "min_open_ms": min(times), "max_open_ms": max(times)}
         for (symbol, day), times in bad.items()
     ]
-    assert_same_rows(health.bad_timestamp_audit(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_normalize_epochs(spark, data_dir):
+@checks(ingest.normalize_epochs)
+def test_normalize_epochs(result, data_dir):
     normalized = [
         {
             "symbol": row["symbol"],
@@ -134,18 +153,20 @@ def test_normalize_epochs(spark, data_dir):
         for row in old_history(data_dir)
     ]
     expected = [row for row in normalized if row["open_time"].year >= 1900]
-    assert_same_rows(ingest.normalize_epochs(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_import_legacy_history(spark, data_dir):
+@checks(ingest.import_legacy_history)
+def test_import_legacy_history(result, data_dir):
     bars = [row for row in old_history(data_dir) if row["file_date"] < TODAY]
     for row in bars:
         if row["open_time"] > 5e12:
             row.update({name: row[name] and row[name] // 1000 for name in ("open_time", "close_time")})
-    assert_same_rows(ingest.import_legacy_history(spark, data_dir), brute_force.with_valid_times(bars))
+    assert_same_rows(result, brute_force.with_valid_times(bars))
 
 
-def test_timestamp_type_audit(spark, data_dir):
+@checks(health.timestamp_type_audit)
+def test_timestamp_type_audit(result, data_dir):
     names = {"timestamp[ms": "timestamp_ms", "timestamp[us": "timestamp_us", "int64": "int64"}
     files, totals = [], Counter()
     for file in read(data_dir, "store_files"):
@@ -162,7 +183,7 @@ def test_timestamp_type_audit(spark, data_dir):
     expected = [
         {**row, "type_rows": totals[row["time_type"]], "deviates": row["time_type"] != dominant} for row in files
     ]
-    assert_same_rows(health.timestamp_type_audit(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def repair_outcomes(data_dir):
@@ -184,21 +205,24 @@ def repair_outcomes(data_dir):
     return outcomes
 
 
-def test_repair_timestamps(spark, data_dir):
-    assert_same_rows(ingest.repair_timestamps(spark, data_dir), repair_outcomes(data_dir))
+@checks(ingest.repair_timestamps)
+def test_repair_timestamps(result, data_dir):
+    assert_same_rows(result, repair_outcomes(data_dir))
 
 
-def test_job_summary(spark, datasets):
-    data_dir, bars = datasets["awkward"], defaultdict(list)
+@checks(ingest.job_summary)
+def test_job_summary(result, data_dir):
+    bars = defaultdict(list)
     for row in catch_up(data_dir, TODAY)[0]:
         bars["backfill", row["status"]].append(row["bars_added"])
     for row in repair_outcomes(data_dir):
         bars["repair", row["status"]].append(row["num_rows"] or 0)
     expected = [{"job": job, "status": status, "files": len(n), "bars": sum(n)} for (job, status), n in bars.items()]
-    assert_same_rows(ingest.job_summary(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_universe_exit_buffer(spark, data_dir):
+@checks(universe.universe_exit_buffer)
+def test_universe_exit_buffer(result, data_dir):
     ranks = {
         (row["date"], row["symbol"]): row["liquidity_rank"]
         for row in sql_rows(data_dir, universe.DAILY_LIQUIDITY_RANK_SQL)
@@ -215,16 +239,17 @@ def test_universe_exit_buffer(spark, data_dir):
             if row["as_of"] == day and len(members) < 50:
                 members.setdefault(row["symbol"], day)
         expected += [{"date": day, "symbol": symbol, "member_since": since} for symbol, since in members.items()]
-    assert_same_rows(universe.universe_exit_buffer(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_approx_bar_quantiles_are_within_one_percent_of_rank(spark, data_dir):
+@checks(analytics.approx_bar_quantiles)
+def test_approx_bar_quantiles_are_within_one_percent_of_rank(result, data_dir):
     values = defaultdict(list)
     for row in read(data_dir, "minute_bars"):
         for measure in ("close", "quote_volume"):
             if row[measure] is not None and not math.isnan(row[measure]):
                 values[row["symbol"], measure].append(row[measure])
-    estimates = records(analytics.approx_bar_quantiles(spark, data_dir))
+    estimates = records(result)
     keys = [(row["symbol"], row["measure"], row["percent"]) for row in estimates]
     assert sorted(keys) == sorted((*key, percent) for key in values for percent in (1, 25, 50, 75, 99))
     for row in estimates:
@@ -234,13 +259,14 @@ def test_approx_bar_quantiles_are_within_one_percent_of_rank(spark, data_dir):
         assert (own <= row["estimate"]).sum() >= len(own) * (row["percent"] - 1) / 100 - 1
 
 
-def test_approx_feed_coverage_is_within_five_percent(spark, data_dir):
+@checks(streams.approx_feed_coverage)
+def test_approx_feed_coverage_is_within_five_percent(result, data_dir):
     exact = f"""
         SELECT date_trunc('hour', received_at) AS hour, count(*) AS messages, count(*) - count(symbol) AS rejected,
             count(DISTINCT symbol) AS symbols, count(DISTINCT (symbol, open_time)) FILTER (is_closed) AS closed_bars
         FROM feed_messages LEFT JOIN {TICKS} USING (seq) GROUP BY 1 ORDER BY 1
     """
-    estimated = records(streams.approx_feed_coverage(spark, data_dir).orderBy("hour"))
+    estimated = records(result.sort_by("hour"))
     for got, wanted in zip(estimated, sql_rows(data_dir, exact), strict=True):
         for name in ("symbols", "closed_bars"):
             count = wanted.pop(name)
@@ -248,9 +274,10 @@ def test_approx_feed_coverage_is_within_five_percent(spark, data_dir):
         assert got == wanted
 
 
-def test_peers_in_a_small_market_are_the_exact_ones(spark, data_dir):
+@checks(analytics.approx_correlated_peers)
+def test_peers_in_a_small_market_are_the_exact_ones(result, data_dir):
     matrix = brute_force.correlations(run_sql(data_dir, analytics.DAILY_RETURNS_SQL).to_pandas())
-    found = records(analytics.approx_correlated_peers(spark, data_dir))
+    found = records(result)
     for row in found:
         assert row["correlation"] == pytest.approx(matrix.at[row["symbol"], row.pop("peer")], abs=1e-12)
     expected = [
@@ -261,12 +288,12 @@ def test_peers_in_a_small_market_are_the_exact_ones(spark, data_dir):
     assert_same_rows(found, expected)
 
 
-def test_volatility_forecast_covers_every_later_return_and_beats_the_mean(spark, data_dir):
+@checks(analytics.volatility_forecast)
+def test_volatility_forecast_covers_every_later_return_and_beats_the_mean(result, data_dir):
     examples = f"SELECT symbol, date, abs(log_return) AS actual FROM ({analytics.DAILY_RETURNS_SQL}) WHERE actual >= 0"
-    scored = analytics.volatility_forecast(spark, data_dir).toArrow()
-    assert_same_rows(scored.drop_columns("forecast"), run_sql(data_dir, f"{examples} AND year(date) >= 2025"))
-    actual, forecast = (scored[name].to_numpy() for name in ("actual", "forecast"))
+    assert_same_rows(result.drop_columns("forecast"), run_sql(data_dir, f"{examples} AND year(date) >= 2025"))
+    actual, forecast = (result[name].to_numpy() for name in ("actual", "forecast"))
     assert np.isfinite(forecast).all() and (forecast >= 0).all()
-    if len(scored) >= 500:
+    if len(result) >= 500:
         mean = run_sql(data_dir, f"{examples} AND year(date) < 2025")["actual"].to_numpy().mean()
         assert np.square(actual - forecast).mean() < 0.9 * np.square(actual - mean).mean()

@@ -2,46 +2,21 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from candlemill import queries
+from candlemill.queries import analytics, health, ingest, rollups, series, streams, symbols, universe
 from tests.comparing import assert_same_table, run_sql
 
-
-def _stated_queries() -> dict[str, tuple]:
-    found = {}
-    for info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        module = importlib.import_module(info.name)
-        for constant, statement in vars(module).items():
-            if constant.endswith("_SQL"):
-                name = constant.removesuffix("_SQL").lower()
-                found[name] = getattr(module, name), statement
-    return found
-
-
-STATED = _stated_queries()
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, datasets):
-    """The selected queries, started ahead on a few threads because each alone leaves most cores idle."""
-
-    def run(name: str, dataset: str):
-        return STATED[name][0](spark.newSession(), datasets[dataset]).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
-        pool.shutdown(cancel_futures=True)
+STATEMENTS = {
+    getattr(module, constant.removesuffix("_SQL").lower()): statement
+    for module in (analytics, health, ingest, rollups, series, streams, symbols, universe)
+    for constant, statement in vars(module).items()
+    if constant.endswith("_SQL")
+}
 
 
-@pytest.mark.parametrize("dataset", ["market", "awkward", "empty"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_gives_the_result_of_its_statement(name, dataset, datasets, results):
-    expected = run_sql(datasets[dataset], STATED[name][1])
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_gives_the_result_of_its_statement(query, result, dataset, data_dir):
+    expected = run_sql(data_dir, STATEMENTS[query])
     assert dataset == "empty" or expected.num_rows > 0
-    assert_same_table(results.pop((name, dataset)).result(), expected)
+    assert_same_table(result, expected)

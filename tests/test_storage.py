@@ -16,7 +16,7 @@ from candlemill.session import shared_folder
 from candlemill.sources import archives, feed, json_files, legacy, tables
 from candlemill.sources.dataset import Dataset
 from candlemill.sources.sql import run_sql
-from candlemill.sources.store import daily_table
+from candlemill.sources.store import Store, daily_table
 from tests import brute_force
 from tests.awkward import odd_payloads
 from tests.building import DAY, TODAY, YESTERDAY, archive, at, bar, catalog, daily_row, frame, listing, message, sidecar
@@ -63,6 +63,23 @@ def test_a_writer_retires_its_own_superseded_versions_and_no_others(spark, tmp_p
     assert (len(list(tmp_path.glob("data/*"))), len(list(tmp_path.glob("versions/0*")))) == (3, 2)
 
 
+def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, tmp_path, monkeypatch):
+    first, second = daily_table(spark, str(tmp_path)), daily_table(spark, str(tmp_path))
+    seen_by_both = second.version()
+    first.upsert(daily_frame(spark, daily_row("A", TODAY, False)), ["date", "symbol"])
+    monkeypatch.setattr(second, "version", lambda: seen_by_both)
+    with pytest.raises(FileExistsError):
+        second.upsert(daily_frame(spark, daily_row("B", TODAY, False)), ["date", "symbol"])
+    assert column(first.read(), "symbol") == ["A"]
+
+
+def test_a_store_remembers_its_seed(spark, store_of, dataset_of):
+    root = store_of(minute_bars=[bar("A", at(YESTERDAY))]).root
+    assert column(Store(spark, root).history.read(), "symbol") == ["A"]
+    with pytest.raises(ValueError):
+        Store(spark, root, dataset_of())
+
+
 def test_history_refuses_today_and_never_changes_a_stored_day(spark, store):
     with pytest.raises(ValueError):
         store.history.append(frame(spark, [bar("A", at(YESTERDAY)), bar("A", at(TODAY))]), TODAY)

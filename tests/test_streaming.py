@@ -33,20 +33,20 @@ class Replay:
         cuts = [0, len(rows) * 5 // 10, len(rows) * 9 // 10, len(rows)]
         for start, end in zip(cuts, cuts[1:]):
             land(folder, name, rows[start:end][::-1])
-        self.data = Dataset(spark, folder)
+        self.data = Dataset(spark, folder, files_per_batch=1)
 
     def run_with_a_stop(self, start) -> None:
         """Run a job until the stop that the test has arranged, and then again to the end."""
         with pytest.raises(StreamingQueryException, match="Stop"):
-            start(self.data.stream(self.name, files_per_batch=1)).awaitTermination()
-        start(self.data.stream(self.name, files_per_batch=1)).awaitTermination()
+            start(self.data.stream(self.name)).awaitTermination()
+        start(self.data.stream(self.name)).awaitTermination()
 
     def run_repeating_the_last_batch(self, start) -> None:
         """Run a job, lose the record that its last batch was finished, and run it again."""
-        start(self.data.stream(self.name, files_per_batch=1)).awaitTermination()
+        start(self.data.stream(self.name)).awaitTermination()
         for record in Path(self.location, "checkpoint", "commits").glob("*2*"):
             record.unlink()
-        start(self.data.stream(self.name, files_per_batch=1)).awaitTermination()
+        start(self.data.stream(self.name)).awaitTermination()
 
     def pages(self):
         return self.data["rest_pages"]
@@ -158,6 +158,20 @@ def test_archive_closes(spark, datasets, tmp_path, monkeypatch):
     assert len(statuses) == replay.data["day_archives"].count() and set(statuses) == {"downloaded", "refused", "failed"}
 
 
+def test_the_buffer_can_be_read_while_its_stream_keeps_running(spark, dataset_of, tmp_path):
+    data, buffer = dataset_of(), ticks.IntradayBuffer(spark, str(tmp_path), length=2)
+    query = buffer.start(data.stream("feed_messages"), interval="200 milliseconds")
+    try:
+        for arrivals, held in (([1], [1]), ([2, 3], [2, 3])):
+            land(data.folder, "feed_messages", [message(seq, event(bar("A", at(TODAY)))) for seq in arrivals])
+            # The first wait may end on a listing from before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert sorted(column(buffer.read(), "seq")) == held
+    finally:
+        query.stop()
+
+
 def test_midnight_clears_the_intraday_tier_and_late_pages_fill_old_gaps(store_of, dataset_of):
     rows = [bar("A", at(YESTERDAY, "23:00") + MINUTE * step) for step in range(4)]
     arrivals = [event(rows[0]), event(rows[3]), event({**rows[0], "symbol": "UNSTORED"})]
