@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime, time, timedelta
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MINUTE_MICROS = 60_000_000
+MINUTE_MILLIS = 60_000
 DAY_MINUTES = 1_440
 DAY_MILLIS = 86_400_000
 
@@ -51,7 +52,7 @@ def time_literal(moment: date | datetime) -> str:
 
 def floor_div(number: str, divisor: int) -> str:
     """Integer division towards minus infinity."""
-    return f"((({number}) - pmod({number}, {divisor})) div {divisor})"
+    return f"(({number}) div {divisor} - if(({number}) % {divisor} < 0, 1, 0))"
 
 
 def period_no(timestamp: str, minutes: int) -> str:

@@ -59,7 +59,7 @@ def top_dollar_volume(bars: DataFrame, day: date, limit: int = 10) -> DataFrame:
         .agg(
             *exprs(
                 "sum(quote_volume) AS dollar_volume",
-                "sum(num_trades) AS trades",
+                "try_sum(num_trades) AS trades",
                 "max_by(close, open_time) AS last_close",
             )
         )

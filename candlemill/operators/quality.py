@@ -11,7 +11,6 @@ from candlemill.execution import materialize
 from candlemill.functions import exprs
 from candlemill.functions.numbers import defined, simple_return
 from candlemill.functions.times import (
-    DAY_MILLIS,
     DAY_MINUTES,
     MINUTE_MICROS,
     as_utc,
@@ -34,6 +33,8 @@ MAX_STALENESS = timedelta(minutes=10)
 MIN_COVERAGE = 0.5
 
 _BAR_LENGTH_MICROS = 59_999_000
+_DAY_MICROS = DAY_MINUTES * MINUTE_MICROS
+_LAST_MICROS = 2**63 - 1
 
 # A row has a fault if any of its conditions holds. A comparison with null finds none.
 _FAULTS = {
@@ -61,8 +62,8 @@ def _within_dates_of(bars: DataFrame, rows: DataFrame) -> DataFrame:
     first, last = rows.selectExpr("min(unix_date(date))", "max(unix_date(date))").first()
     if first is None:
         return bars.limit(0)
-    start, end = (f"timestamp_millis({day * DAY_MILLIS})" for day in (first, last + 1))
-    return bars.where(f"open_time >= {start} AND open_time < {end}")
+    start, end = first * _DAY_MICROS, min((last + 1) * _DAY_MICROS - 1, _LAST_MICROS)
+    return bars.where(f"open_time >= timestamp_micros({start}) AND open_time <= timestamp_micros({end})")
 
 
 def bar_quality_audit(history: DataFrame) -> DataFrame:

@@ -17,6 +17,27 @@ _CONSTANT_BELOW = 1e-12
 _PAIRS_PER_STEP = 100_000
 
 
+def _spread(n: np.ndarray, total: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """``n`` squared times the variance, and zero where that is only rounding noise."""
+    squares *= n
+    spread = squares - np.square(total)
+    spread *= spread > _CONSTANT_BELOW * squares
+    return spread
+
+
+def _pearson(
+    has_x: np.ndarray, x: np.ndarray, has_y: np.ndarray, y: np.ndarray, y_squared: np.ndarray, min_days: int
+) -> np.ndarray:
+    """Correlations of the rows of ``x`` with the columns of ``y``, each over the days that both have."""
+    n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
+    spreads = _spread(n, sum_x, np.square(x) @ has_y)
+    spreads *= _spread(n, sum_y, has_x @ y_squared)
+    scores = n * (x @ y) - sum_x * sum_y
+    with np.errstate(divide="ignore", invalid="ignore"):
+        scores /= np.sqrt(spreads)
+    return np.where((spreads > 0) & (n >= min_days), scores, INCOMPARABLE)
+
+
 @dataclass(frozen=True)
 class Block:
     """Series as rows and days as columns. Where ``present`` is 0, so is the value."""
@@ -48,23 +69,22 @@ class Block:
         Each pair is measured over its own shared days. With fewer than ``min_days`` of them, or a series
         that is constant there, it is ``INCOMPARABLE``.
         """
-        y, has_y = other.values.T, other.present.T
-        y_squared = np.square(y)
-        step = max(_PAIRS_PER_STEP // max(len(other), 1), 16)
-        for start in range(0, len(self), step):
-            x, has_x = self.values[start : start + step], self.present[start : start + step]
-            n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
-            squares_x, squares_y = n * (np.square(x) @ has_y), n * (has_x @ y_squared)
-            spread_x, spread_y = squares_x - np.square(sum_x), squares_y - np.square(sum_y)
-            varies = (spread_x > _CONSTANT_BELOW * squares_x) & (spread_y > _CONSTANT_BELOW * squares_y)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                pearson = (n * (x @ y) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
-            yield start + np.arange(len(x)), np.where(varies & (n >= min_days), pearson.clip(-1, 1), INCOMPARABLE)
+        columns = [np.ascontiguousarray(part.T) for part in (other.present, other.values, np.square(other.values))]
+        # Rows that begin on similar days go together, so a step can skip the days that none of them has.
+        by_start = np.argsort((self.present.cumsum(axis=1) == 0).sum(axis=1), kind="stable")
+        step = max(_PAIRS_PER_STEP // max(len(other), 1), 32)
+        for rows in (by_start[start : start + step] for start in range(0, len(self), step)):
+            (days,) = self.present[rows].any(axis=0).nonzero()
+            span = slice(days[0], days[-1] + 1) if len(days) else slice(0)
+            others = (part[span] for part in columns)
+            yield rows, _pearson(self.present[rows, span], self.values[rows, span], *others, min_days)
 
     def nearest(self, centres: Block, count: int) -> np.ndarray:
         """For each row, the numbers of the ``count`` centres that it correlates with most, best first."""
-        steps = self.correlations(centres, min_days=2)
-        return np.vstack([np.argsort(-scores, axis=1, kind="stable")[:, :count] for _, scores in steps])
+        nearest = np.empty((len(self), min(count, len(centres))), np.int64)
+        for rows, scores in self.correlations(centres, min_days=2):
+            nearest[rows] = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        return nearest
 
     def centres(self, count: int, passes: int = 8) -> Block:
         """Typical series of this block, by k-means."""
@@ -91,7 +111,7 @@ def best_peers(
         best = np.argpartition(scores, -min(count, len(candidates)), axis=1)[:, -count:]
         values = np.take_along_axis(scores, best, axis=1)
         at = np.nonzero(values > INCOMPARABLE)
-        found.append((rows[at[0]], best[at], values[at]))
+        found.append((rows[at[0]], best[at], values[at].clip(-1, 1)))
     return tuple(np.concatenate(column) for column in zip(*found))
 
 

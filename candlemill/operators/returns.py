@@ -68,7 +68,7 @@ def daily_volatility_and_flow(bars: DataFrame) -> DataFrame:
                 "count(log_return) AS n_returns",
                 f"{annualized('stddev_samp(log_return)', CALENDAR_MINUTES)} AS realized_vol",
                 "try_divide(sum(taker_buy_quote_volume), sum(quote_volume)) AS taker_buy_ratio",
-                "sum(num_trades) AS trades",
+                "try_sum(num_trades) AS trades",
             )
         )
     )

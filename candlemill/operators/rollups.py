@@ -30,7 +30,7 @@ def _roll_up(bars: DataFrame, keys: Sequence[str], totals: Sequence[str], *extra
             "max(high) AS high",
             "min(low) AS low",
             f"{latest('close')} AS close",
-            *(f"sum({name}) AS {name}" for name in totals),
+            *(f"try_sum({name}) AS {name}" for name in totals),
             f"{average_price('sum(quote_volume)', 'sum(volume)')} AS vwap",
             *extras,
         )
@@ -86,7 +86,7 @@ def hourly_vwap(bars: DataFrame, since: date) -> DataFrame:
             *exprs(
                 "try_divide(sum(quote_volume), sum(volume)) AS vwap",
                 "sum(quote_volume) AS dollar_volume",
-                "sum(num_trades) AS trades",
+                "try_sum(num_trades) AS trades",
             )
         )
     )

@@ -30,6 +30,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch of the live job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "5000",

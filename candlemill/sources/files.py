@@ -21,6 +21,7 @@ class Folder:
         root = self._path(location)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._files.makeQualified(root).toString()
+        self._created: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}" if name else self.uri
@@ -55,10 +56,18 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._path(self / name)):
             self._files.delete(draft, False)
             raise FileExistsError(self / name)
-
-    def remove(self, name: str) -> None:
-        """Remove an entry that the caller itself created in this folder."""
-        self._files.delete(self._path(self.uri, name), True)
+        self._created.add(name)
+
+    def new_subfolder(self, parent: str) -> str:
+        """A name under ``parent`` that nothing else has, for the caller to write to."""
+        name = f"{parent}/{uuid.uuid4().hex}"
+        self._created.add(name)
+        return name
+
+    def remove_own(self, name: str) -> None:
+        """Remove an entry that this very object created. Any other name raises ``KeyError``."""
+        self._created.remove(name)
+        self._files.delete(self._path(self / name), True)
 
     def read_parquet(self, schema: StructType, subfolders: list[str] | None = None) -> DataFrame:
         """The Parquet rows in the folder or in some of its subfolders; what does not exist has none."""

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
-from candlemill.execution import empty_frame, lookup_side
+from candlemill.execution import broadcast_if_small, empty_frame, materialize
 from candlemill.functions import exprs
 from candlemill.functions.times import date_literal, on_dates, period_no, utc_date
 from candlemill.operators.bars import conform_daily, conform_schema, scan_bars
@@ -28,6 +28,10 @@ ARCHIVE_OUTCOMES = schema(
     run_date=DATE, file_name=STRING, symbol=STRING, file_date=DATE, status=STRING, reason=STRING, bars=LONG
 )
 
+# Only mass repetition gives a symbol-day this many rows. Such a day is written by several tasks, not one.
+OVERSIZED_DAY_ROWS = 100_000
+
+_DAY_KEY = ["symbol", "file_date"]
 _SEED_FILE = "seed.txt"
 
 
@@ -46,19 +50,25 @@ class History:
     def append(self, bars: DataFrame, today: date) -> None:
         """Store those symbol-days of ``bars`` that are new. Today and later belong to the live tier."""
         bars = conform_schema(bars, schemas.HISTORY)
-        first, last = bars.selectExpr("min(file_date)", "max(file_date)").first()
-        if last is None:
+        days = materialize(bars.groupBy(*_DAY_KEY).count())
+        first, last, day_count = days.selectExpr("min(file_date)", "max(file_date)", "count(*)").first()
+        if not day_count:
             return
         if last >= today:
             raise ValueError(f"History takes only days before {today}, but got {last}.")
-        stored = lookup_side(stored_days(scan_bars(self.read(), start=first)))
-        fresh = bars.join(stored, ["symbol", "file_date"], "left_anti")
-        self.write_new_days(fresh.repartitionByRange("file_date", "symbol"), today)
+        new_days = days.join(stored_days(scan_bars(self.read(), start=first)), _DAY_KEY, "left_anti")
+        pieces = (
+            bars.selectExpr("*", "spark_partition_id() AS source_partition")
+            .join(broadcast_if_small(new_days, day_count), _DAY_KEY)
+            .selectExpr("*", f"if(count > {OVERSIZED_DAY_ROWS}, source_partition, 0) AS piece")
+        )
+        self.write_new_days(pieces.repartitionByRange("file_date", "symbol", "piece"), today)
 
     def write_new_days(self, bars: DataFrame, today: date) -> None:
-        """Store symbol-days that are known to be new and each lie within one partition of ``bars``.
+        """Store symbol-days that are known to be new.
 
-        A symbol-day then ends up in a single file, so a stop can leave it absent but never half written.
+        One that lies within one partition of ``bars`` ends up in a single file, so a stop can leave it absent
+        but never half written.
         """
         refusal = f"raise_error('History takes only days before {today}.')"
         guarded = bars.selectExpr(

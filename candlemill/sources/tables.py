@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import time
-import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -81,7 +80,7 @@ class VersionedTable:
         return list(self._paths(self.version()).values())
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
-        """The table, or only some of its partitions. Later changes do not affect the frame."""
+        """The table, or only some of its partitions. The frame keeps showing the version of this moment."""
         return self._read(self.version(), partitions)
 
     def replace(self, rows: DataFrame, batch_id: int = -1) -> None:
@@ -123,7 +122,7 @@ class VersionedTable:
         return rows.unionByName(inherited if wanted is None else inherited.where(partition.isin(wanted)))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = self._root.new_subfolder("data")
         rows = rows.selectExpr(*self.schema.names, f"{self._partition} AS part")
         if self._order:
             rows = rows.orderBy("part", *self._order)
@@ -143,7 +142,7 @@ class VersionedTable:
         for name in self._own_entries.keys() - in_use:
             superseded_at = self._own_entries[name] = self._own_entries[name] or now
             if now - superseded_at >= RETENTION_SECONDS:
-                self._root.remove(name)
+                self._root.remove_own(name)
                 del self._own_entries[name]
 
 

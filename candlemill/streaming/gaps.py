@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.execution import cached
 from candlemill.functions import exprs
-from candlemill.functions.times import MINUTE_MICROS
+from candlemill.functions.times import MINUTE_MILLIS
 from candlemill.operators.bars import for_symbols
 from candlemill.operators.ordering import first_per_key, max_before
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY
@@ -36,9 +36,15 @@ def find_gaps(closed: DataFrame, last_closes: DataFrame) -> DataFrame:
     """
     return (
         max_before(_arrivals(closed, last_closes), "symbol", "seq", "close_time", "closed_until")
-        .selectExpr("seq", "symbol", "closed_until + INTERVAL 1 MILLISECOND AS gap_start", "open_time AS gap_end")
-        .where("gap_end > gap_start")
-        .selectExpr("*", f"(unix_micros(gap_end) - unix_micros(gap_start)) div {MINUTE_MICROS} AS missing_bars")
+        .selectExpr("*", "unix_millis(closed_until) + 1 AS start_ms")
+        .where("unix_millis(open_time) > start_ms")
+        .selectExpr(
+            "seq",
+            "symbol",
+            "timestamp_millis(start_ms) AS gap_start",
+            "open_time AS gap_end",
+            f"(unix_millis(open_time) - start_ms) div {MINUTE_MILLIS} AS missing_bars",
+        )
     )
 
 

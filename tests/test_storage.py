@@ -16,7 +16,7 @@ from candlemill.session import shared_folder
 from candlemill.sources import archives, feed, json_files, legacy, tables
 from candlemill.sources.dataset import Dataset
 from candlemill.sources.sql import run_sql
-from candlemill.sources.store import Store, daily_table
+from candlemill.sources.store import OVERSIZED_DAY_ROWS, Store, daily_table
 from tests import brute_force
 from tests.awkward import odd_payloads
 from tests.building import DAY, TODAY, YESTERDAY, archive, at, bar, catalog, daily_row, frame, listing, message, sidecar
@@ -93,6 +93,19 @@ def test_history_refuses_today_and_never_changes_a_stored_day(spark, store):
     assert column(store.history.read().orderBy("symbol"), "close") == [1, 3]
 
 
+def test_only_an_oversized_symbol_day_is_split_over_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    bars = session.range(0, OVERSIZED_DAY_ROWS * 3 // 2, numPartitions=4).selectExpr(
+        "if(id % 4 = 0, 'NORMAL', 'REPEATED') AS symbol", f"DATE '{YESTERDAY}' AS file_date"
+    )
+    history = Store(session, tmp_path).history
+    history.append(bars, TODAY)
+    files = column(history.read().selectExpr("symbol", "input_file_name()").distinct(), "symbol")
+    assert files.count("NORMAL") == 1 and files.count("REPEATED") > 1
+    assert history.read().count() == bars.count()
+
+
 def test_task_output_left_by_a_killed_run_is_not_published(spark, store, tmp_path):
     store.history.append(frame(spark, [bar("A", at(YESTERDAY))]), TODAY)
     history, day = Path(store.root) / "history", f"file_date={YESTERDAY}"
