@@ -179,7 +179,8 @@ def _status(run: Run) -> DataFrame:
 @_command("diagnose")
 def _diagnose(run: Run) -> DataFrame:
     """Report which symbols are stalled, behind or stuck at provisional."""
-    return quality.diagnose_store(*run.store.tables().values(), run.now).orderBy("symbol")
+    tables = run.store.history.read(), run.store.live.read(), run.store.daily.read()
+    return quality.diagnose_store(*tables, run.now).orderBy("symbol")
 
 
 @_command("missing", "start", "symbol")

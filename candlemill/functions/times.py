@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime, time, timedelta
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -40,6 +41,11 @@ def next_day(day: date) -> date:
     return day + timedelta(days=1)
 
 
+def days_between(start: date, end: date) -> list[date]:
+    """The dates from ``start`` up to but excluding ``end``."""
+    return [start + timedelta(days=step) for step in range((end - start).days)]
+
+
 def date_literal(day: date) -> str:
     """A date as a SQL literal."""
     return f"DATE '{day.isoformat()}'"
@@ -87,6 +93,11 @@ def on_dates(timestamp: str, first: date | None = None, last: date | None = None
     return f"({' AND '.join(bounds)})"
 
 
+def among_dates(day: str, days: Collection[date]) -> str:
+    """Whether a date is one of the given ones, of which there must be at least one."""
+    return f"{day} IN ({', '.join(map(date_literal, days))})"
+
+
 def in_valid_years(timestamp: str) -> str:
     """Whether a timestamp lies in the years 1900 to 9999."""
     return on_dates(timestamp, FIRST_VALID_TIME.date(), LAST_VALID_TIME.date())

@@ -5,13 +5,11 @@ All aggregates here combine on the map side, so only one row per bucket and inpu
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from candlemill import schemas
 from candlemill.functions import exprs
 from candlemill.functions.numbers import average_price, earliest, latest
 from candlemill.functions.times import bucket_start, utc_date
@@ -59,22 +57,15 @@ def live_daily_ohlcv(live: DataFrame, day: date | None = None) -> DataFrame:
 def resample(bars: DataFrame, widths: Collection[int] = (30,)) -> DataFrame:
     """Bars of each width in minutes, labelled by their start. Buckets without bars have no row.
 
-    The minutes are read once, into buckets that divide every width; wider buckets are built from those.
+    All widths are filled from one scan, while neighbouring minutes still lie together, and share one shuffle.
     """
     if not widths or min(widths) < 1:
         raise ValueError("Widths must be one or more positive numbers of minutes.")
     totals = (*TOTALS, *TAKER_TOTALS)
-
-    def to_widths(rows: DataFrame, width: str) -> DataFrame:
-        keys = ("width_minutes", f"{bucket_start('open_time', 'width_minutes')} AS bucket", "symbol")
-        rolled = _roll_up(rows.withColumn("width_minutes", *exprs(width)), keys, totals)
-        return rolled.toDF(*schemas.RESAMPLED_BARS.names)
-
-    widths = sorted(set(widths))
-    finest = to_widths(measures(opened_between(bars), *PRICES, *totals), str(math.gcd(*widths)))
-    if len(widths) == 1:
-        return finest
-    return to_widths(finest, f"explode(array({', '.join(map(str, widths))}))")
+    each_width = f"explode(array({', '.join(map(str, sorted(set(widths))))})) AS width_minutes"
+    rows = measures(opened_between(bars), *PRICES, *totals).selectExpr("*", each_width)
+    keys = ("width_minutes", f"{bucket_start('open_time', 'width_minutes')} AS bucket", "symbol")
+    return _roll_up(rows, keys, totals).withColumnRenamed("bucket", "open_time")
 
 
 def hourly_vwap(bars: DataFrame, since: date) -> DataFrame:

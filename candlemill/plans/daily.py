@@ -8,12 +8,11 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from candlemill.execution import cached
 from candlemill.functions import exprs
-from candlemill.functions.times import EPOCH, as_utc, days_before, next_day
-from candlemill.operators.bars import filter_valid_years, scan_bars
+from candlemill.functions.times import EPOCH, among_dates, as_utc, days_before, days_between, next_day
+from candlemill.operators.bars import filter_valid_years
 from candlemill.operators.coverage import CATCH_UP_DAYS, catch_up_start
 from candlemill.operators.quality import MAX_STALENESS, MIN_COVERAGE, table_summary
 from candlemill.operators.rollups import live_daily_ohlcv, official_closes
@@ -76,7 +75,7 @@ def upsert_daily(store: Store, yesterday: date, window_days: int = CATCH_UP_DAYS
     if not store.daily.exists():
         return build_daily_closes(store.history.read(), store.daily) is not None
     today = next_day(yesterday)
-    window = scan_bars(store.history.read(), None, catch_up_start(today, window_days), today)
+    window = store.history.read_days(days_between(catch_up_start(today, window_days), today))
     changed = store.daily.upsert(official_closes(window), DAILY_KEY)
     log.info("daily table %s through %s", "updated" if changed else "has no new bars", yesterday)
     return changed
@@ -102,7 +101,7 @@ def publish_provisional(
         per_day = (
             live_days.select("date", "last_bar")
             .unionByName(stored.select("date", "provisional"), allowMissingColumns=True)
-            .where(F.col("date").isin(list(taken_at)))
+            .where(among_dates("date", taken_at))
             .groupBy("date")
             .agg(
                 *exprs(
@@ -116,7 +115,7 @@ def publish_provisional(
         facts = {row.date: row for row in per_day.collect()}
         outcomes = [_decide(day, facts.get(day), as_utc(now) - max_staleness) for day, now in taken_at.items()]
         if accepted := [outcome.day for outcome in outcomes if outcome.written]:
-            rows = live_days.where(F.col("date").isin(accepted)).selectExpr("*", "true AS provisional")
+            rows = live_days.where(among_dates("date", accepted)).selectExpr("*", "true AS provisional")
             daily.upsert(rows, ["date"], {month_of(day) for day in accepted})
     return [_reported(outcome) for outcome in outcomes]
 

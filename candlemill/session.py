@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Settings that can be applied to a session that is already running.
+# Settings that can be applied to a session that is already running. No result depends on them.
 RUNTIME_SETTINGS = {
     # Operators work in UTC whatever the zone; this is for users' own SQL and for printed times.
     "spark.sql.session.timeZone": "UTC",
@@ -47,13 +47,14 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**STARTUP_SETTINGS, **RUNTIME_SETTINGS, **(settings or {})}).getOrCreate()
+    return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings to a session that was started elsewhere."""
+    """Apply those runtime settings for which the session's owner has made no choice."""
     for key, value in RUNTIME_SETTINGS.items():
-        spark.conf.set(key, value)
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

@@ -74,7 +74,7 @@ class Folder:
         paths = [self / name for name in ([""] if subfolders is None else subfolders) if self.exists(name)]
         if not paths:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.uri).parquet(*paths).selectExpr(*schema.names)
 
     def append_parquet(self, rows: DataFrame, partition: str) -> None:
         """Add rows as zstd Parquet, partitioned by one column. Each file appears whole or not at all.

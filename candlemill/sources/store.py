@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill import schemas
 from candlemill.execution import broadcast_if_small, empty_frame, materialize
 from candlemill.functions import exprs
-from candlemill.functions.times import date_literal, on_dates, period_no, utc_date
+from candlemill.functions.times import among_dates, date_literal, on_dates, period_no, utc_date
 from candlemill.operators.bars import conform_daily, conform_schema, scan_bars
 from candlemill.operators.coverage import stored_days
 from candlemill.operators.ordering import first_per_key
@@ -44,7 +44,14 @@ class History:
 
     def read(self) -> DataFrame:
         """All stored bars; filters on ``file_date`` leave the other days unread."""
-        written = self._folder.read_parquet(schemas.HISTORY)
+        return self._with_seed(self._folder.read_parquet(schemas.HISTORY))
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The bars stored for some days. The other days' files are not even listed, which suits frequent jobs."""
+        written = self._folder.read_parquet(schemas.HISTORY, [f"file_date={day}" for day in days])
+        return scan_bars(self._with_seed(written), start=min(days)).where(among_dates("file_date", days))
+
+    def _with_seed(self, written: DataFrame) -> DataFrame:
         return written if self._seed is None else written.unionByName(self._seed, allowMissingColumns=True)
 
     def append(self, bars: DataFrame, today: date) -> None:

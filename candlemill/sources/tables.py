@@ -33,6 +33,12 @@ class Version:
         """Where the version is recorded; these names sort by age."""
         return f"versions/{self.number:012}.json"
 
+    def includes_batch(self, batch_id: int) -> bool:
+        """Whether a micro-batch was applied already. A stream only ever repeats its last batch."""
+        if batch_id < self.batch_id:
+            raise RuntimeError(f"The stream is at batch {batch_id} but its table at {self.batch_id}; was it reset?")
+        return batch_id == self.batch_id
+
 
 class VersionedTable:
     """A table that is replaced or upserted without ever overwriting a file.

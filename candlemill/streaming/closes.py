@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.execution import broadcast_if_small, cached
-from candlemill.functions.times import next_day, utc_date
-from candlemill.operators.bars import scan_bars
+from candlemill.functions.times import days_between, utc_date
 from candlemill.operators.coverage import stored_days
 from candlemill.operators.quality import MAX_STALENESS
 from candlemill.operators.rollups import live_daily_ohlcv, official_closes
@@ -88,7 +87,7 @@ def start_provisional_closes(
             known = ticks.selectExpr(*_SEEN_TICKS.names).unionByName(current.read())
             with cached(latest_ticks(known, "seen_by")) as newest:
                 if pending < last:
-                    publish([pending + timedelta(days=step) for step in range((last - pending).days)], newest)
+                    publish(days_between(pending, last), newest)
                 # Marked before the current bars move on, so a repeated batch takes no snapshot from them.
                 next_snapshot.advance(last)
                 current.replace(latest_ticks(newest), batch_id)
@@ -113,15 +112,14 @@ def _with_refusals(names: DataFrame, history: DataFrame) -> DataFrame:
 
 def _close_landed_days(store: Store, landed: DataFrame, checksums: DataFrame) -> None:
     """Log a verdict on each archive of one micro-batch, and upsert the daily rows of the sound ones."""
-    count, first, last = landed.selectExpr("count(*)", "min(file_date)", "max(file_date)").first()
+    count, days = landed.selectExpr("count(*)", "collect_set(file_date)").first()
     if not count:
         return
 
     def archives_in(names: DataFrame) -> DataFrame:
         return landed.join(broadcast_if_small(names, count), "file_name")
 
-    history = scan_bars(store.history.read(), None, first, next_day(last))
-    with cached(_with_refusals(landed, history)) as screened:
+    with cached(_with_refusals(landed, store.history.read_days(days))) as screened:
         refused = screened.where("reason IS NOT NULL").selectExpr("*", "'refused' AS status")
         chosen = with_published(screened.where("reason IS NULL").select("file_name"), checksums)
         with cached(inspect_archives(archives_in(chosen))) as opened:

@@ -50,7 +50,7 @@ def find_gaps(closed: DataFrame, last_closes: DataFrame) -> DataFrame:
 
 def _track_gaps(live: LiveTier, closed: DataFrame, batch_id: int, on_gaps: Hook | None = None) -> None:
     """Record a batch's gaps. The close times advance last, and so mark the batch as done."""
-    if live.last_closes.version().batch_id >= batch_id:
+    if live.last_closes.version().includes_batch(batch_id):
         return
     last_closes = live.last_closes.read()
     with cached(find_gaps(closed, last_closes)) as gaps:

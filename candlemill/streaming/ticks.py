@@ -92,7 +92,7 @@ class IntradayBuffer:
 
     def _push(self, closed: DataFrame, batch_id: int) -> None:
         version, label = self._table.version(), f"{batch_id}L AS batch"
-        if version.batch_id >= batch_id:
+        if version.includes_batch(batch_id):
             return
         if len(version.folders) < self._merge_every:
             self._table.upsert(self._newest(closed).selectExpr("*", label), ["batch"], [batch_id])

@@ -8,7 +8,6 @@ import pytest
 
 from candlemill.queries import analytics, health, ingest, rollups, streams, universe
 from tests.building import (
-    TODAY,
     YESTERDAY,
     archive,
     at,

@@ -93,6 +93,16 @@ def test_each_resampled_width_can_be_read_alone(spark, tmp_path):
     assert len(weekly.inputFiles()) == 1 and [(row.open, row.close) for row in weekly.collect()] == [(1, 2)]
 
 
+def test_written_bars_are_ordered_by_symbol_and_time(spark, store, tmp_path):
+    keys = [(symbol, at(YESTERDAY, clock)) for symbol in "ABC" for clock in ("01:00", "02:00", "03:00")]
+    bars = frame(spark, [bar(*key) for key in keys[::-1]])
+    store.history.append(bars, TODAY)
+    research.build_resampled(bars, str(tmp_path / "wider"))
+    for folder in (Path(store.root, "history"), tmp_path / "wider"):
+        rows = [row for path in sorted(folder.rglob("*.parquet")) for row in pq.ParquetFile(path).read().to_pylist()]
+        assert [(row["symbol"], row["open_time"]) for row in rows] == keys
+
+
 def test_official_rows_replace_stored_ones_by_symbol(store_of):
     store = store_of(
         daily_closes=[

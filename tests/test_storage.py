@@ -73,6 +73,13 @@ def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, tmp
     assert column(first.read(), "symbol") == ["A"]
 
 
+def test_a_stream_that_was_reset_is_refused_instead_of_skipped():
+    version = tables.Version(batch_id=5)
+    assert version.includes_batch(5) and not version.includes_batch(6)
+    with pytest.raises(RuntimeError):
+        version.includes_batch(0)
+
+
 def test_a_store_remembers_its_seed(spark, store_of, dataset_of):
     root = store_of(minute_bars=[bar("A", at(YESTERDAY))]).root
     assert column(Store(spark, root).history.read(), "symbol") == ["A"]
