@@ -78,8 +78,11 @@ def inventory(history: DataFrame, start: date, end: date, listed: DataFrame | No
 
 
 def _on_all_cores(held: DataFrame) -> DataFrame:
-    """An inventory is small enough to end up in one task, but expands to thousands of days per row."""
-    return held.repartition(held.sparkSession.sparkContext.defaultParallelism, "symbol")
+    """An inventory is small enough to end up in one task, but expands to thousands of days per row.
+
+    The key differs from the inventory's own, or Spark would drop this shuffle as redundant.
+    """
+    return held.repartition(held.sparkSession.sparkContext.defaultParallelism, *exprs("xxhash64(symbol)"))
 
 
 def absent_days(first: str, end: date) -> str:

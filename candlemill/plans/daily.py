@@ -115,8 +115,9 @@ def publish_provisional(
         facts = {row.date: row for row in per_day.collect()}
         outcomes = [_decide(day, facts.get(day), as_utc(now) - max_staleness) for day, now in taken_at.items()]
         if accepted := [outcome.day for outcome in outcomes if outcome.written]:
-            rows = live_days.where(among_dates("date", accepted)).selectExpr("*", "true AS provisional")
-            daily.upsert(rows, ["date"], {month_of(day) for day in accepted})
+            is_accepted = among_dates("date", accepted)
+            rows = live_days.where(is_accepted).selectExpr("*", "true AS provisional")
+            daily.replace_where(rows, is_accepted, {month_of(day) for day in accepted})
     return [_reported(outcome) for outcome in outcomes]
 
 

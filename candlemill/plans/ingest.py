@@ -77,6 +77,23 @@ class IngestReport:
         )
 
 
+def _wanted_names(landed: DataFrame, held: DataFrame) -> DataFrame:
+    """The name of one landed archive for each day that a wanted symbol lacks."""
+    return (
+        landed.groupBy("symbol", "file_date")
+        .agg(*exprs("min(file_name) AS file_name"))
+        .join(held, "symbol")
+        .where("NOT array_contains(present, file_date)")
+        .select("file_name")
+    )
+
+
+def _bars_by_day(landed: DataFrame, sound: DataFrame) -> DataFrame:
+    """The bars of the ``sound`` archives, laid out for history while they are still compressed."""
+    archives = landed.join(sound, "file_name").select("symbol", "file_date", "source_checksum", "content")
+    return decode_archives(archives.repartitionByRange("file_date", "symbol"))
+
+
 def load_archives(
     store: Store,
     archives: DataFrame,
@@ -88,8 +105,7 @@ def load_archives(
     """Add the days from ``start`` through yesterday that ``symbols``, by default the stored ones, lack.
 
     What to load is worked out from names alone. The chosen archives are then verified, and only the sound
-    ones are decoded. The one large shuffle moves compressed archives, never bars. Without ``checksums``
-    nothing is verified.
+    ones are decoded. Shuffles move compressed archives, never bars. Without ``checksums`` nothing is verified.
     """
     held = materialize(
         inventory(store.history.read(), start, today, symbols)
@@ -99,28 +115,16 @@ def load_archives(
     wanted_days = held.selectExpr("coalesce(sum(wanted), 0)").first()[0]
 
     landed = scan_bars(archives, None, start, today)
-    chosen = (
-        landed.groupBy("symbol", "file_date")
-        .agg(*exprs("min(file_name) AS file_name"))
-        .join(held, "symbol")
-        .where("NOT array_contains(present, file_date)")
-        .select("file_name")
-    )
-    to_inspect = broadcast_if_small(with_published(chosen, checksums), wanted_days)
-    outcomes = materialize(inspect_archives(spread(landed, "file_name").join(to_inspect, "file_name")))
+    to_inspect = broadcast_if_small(with_published(_wanted_names(landed, held), checksums), wanted_days)
+    outcomes = materialize(inspect_archives(spread(landed, "symbol", "file_date").join(to_inspect, "file_name")))
     downloaded, failed = outcomes.selectExpr("count_if(status = 'downloaded')", "count_if(status = 'failed')").first()
 
     # The verdicts are logged first, so that later stages of a stopped run still learn of them.
     if downloaded or failed:
         store.archive_log.append(outcomes.selectExpr("*", f"{date_literal(today)} AS run_date"))
     if downloaded:
-        sound = outcomes.where("bars > 0").select("file_name", "source_checksum")
-        to_load = (
-            landed.join(broadcast_if_small(sound, downloaded), "file_name")
-            .selectExpr("symbol", "file_date", "source_checksum", "content")
-            .hint("rebalance", "file_date")
-        )
-        store.history.write_new_days(decode_archives(to_load), today)
+        sound = broadcast_if_small(outcomes.where("bars > 0").select("file_name", "source_checksum"), downloaded)
+        store.history.write_new_days(_bars_by_day(landed, sound), today)
 
     skipped = wanted_days - downloaded - failed
     log.info("archives from %s: %d downloaded, %d skipped, %d failed", start, downloaded, skipped, failed)

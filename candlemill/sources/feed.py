@@ -82,9 +82,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def valid_ticks(parsed: DataFrame, *extra_columns: str) -> DataFrame:
+def valid_ticks(parsed: DataFrame) -> DataFrame:
     """The ticks among parsed messages."""
-    return parsed.where("is_valid").selectExpr(*TICKS.names, *extra_columns)
+    return parsed.where("is_valid").selectExpr(*TICKS.names)
 
 
 def rejected_messages(parsed: DataFrame) -> DataFrame:

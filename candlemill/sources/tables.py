@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -65,7 +65,7 @@ class VersionedTable:
     ):
         self.schema = schema
         self._root = Folder(spark, location)
-        self._partition = f"string({partition})"
+        self._partition = partition
         self._order = order
         self._seed = seed
         self._format = file_format
@@ -90,28 +90,32 @@ class VersionedTable:
         return self._read(self.version(), partitions)
 
     def replace(self, rows: DataFrame, batch_id: int = -1) -> None:
-        """Make ``rows`` the whole table."""
-        self._publish(Version(self.version().number + 1, self._write(rows), False, batch_id))
+        """Make ``rows`` the whole table, in order across all the files of a partition."""
+        number, labelled = self.version().number + 1, self._labelled(rows)
+        folders = self._write(labelled.orderBy("part", *self._order) if self._order else labelled)
+        self._publish(Version(number, folders, False, batch_id))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], partitions: Collection[object] | None = None) -> bool:
-        """Add ``rows`` in place of all stored rows with the same key, which must determine the partition.
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> bool:
+        """Add ``rows`` in place of the stored rows with the same key, which must determine the partition.
 
-        A caller that knows the ``partitions`` of its rows saves a pass by naming them. Returns whether
-        there were any; without them the table stays untouched.
+        Returns whether there were any; without them the table stays untouched.
         """
-        rows = rows.selectExpr(*self.schema.names)
-        if partitions is None:
-            with cached(rows):
-                return self._merge(rows, key, rows.selectExpr(f"collect_set({self._partition})").first()[0])
-        return self._merge(rows, key, partitions)
-
-    def _merge(self, rows: DataFrame, key: Sequence[str], partitions: Collection[object]) -> bool:
-        if partitions:
-            base = self.version()
-            survivors = self._read(base, partitions).join(rows.select(*key).distinct(), list(key), "left_anti")
-            folders = {**base.folders, **self._write(rows.unionByName(survivors))}
-            self._publish(Version(base.number + 1, folders, base.builds_on_seed, base.batch_id))
-        return bool(partitions)
+        with cached(rows.selectExpr(*self.schema.names)) as fresh:
+            touched = fresh.selectExpr(f"collect_set(string({self._partition}))").first()[0]
+            if touched:
+                self._rewrite(touched, fresh, lambda stored: stored.join(fresh, list(key), "left_anti"))
+        return bool(touched)
+
+    def replace_where(self, rows: DataFrame, condition: str, partitions: Collection[object]) -> None:
+        """Add ``rows`` in place of the stored rows that meet a condition, in the ``partitions`` of ``rows``."""
+        self._rewrite(partitions, rows, lambda stored: stored.where(f"({condition}) IS NOT TRUE"))
+
+    def _rewrite(self, partitions: Collection[object], rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
+        base = self.version()
+        merged = keep(self._read(base, partitions)).unionByName(rows.selectExpr(*self.schema.names))
+        laid_out = self._labelled(merged).hint("rebalance", "part").sortWithinPartitions("part", *self._order)
+        folders = {**base.folders, **self._write(laid_out)}
+        self._publish(Version(base.number + 1, folders, base.builds_on_seed, base.batch_id))
 
     def _paths(self, version: Version) -> dict[str, str]:
         return {name: self._root / f"{folder}/part={name}" for name, folder in version.folders.items()}
@@ -127,11 +131,11 @@ class VersionedTable:
         inherited = self._seed.where(~partition.isin(list(version.folders)))
         return rows.unionByName(inherited if wanted is None else inherited.where(partition.isin(wanted)))
 
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names, f"{self._partition} AS part")
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = self._root.new_subfolder("data")
-        rows = rows.selectExpr(*self.schema.names, f"{self._partition} AS part")
-        if self._order:
-            rows = rows.orderBy("part", *self._order)
         codec = "zstd" if self._format == "parquet" else "none"
         rows.write.save(self._root / folder, self._format, partitionBy="part", compression=codec)
         self._own_entries[folder] = None

@@ -57,8 +57,7 @@ def start_resampling(
                 .join(touched.distinct(), touched.columns, "left_semi")
             )
             first_ticks = first_per_key(affected, [*BAR_KEY, "bucket"], ["seq"])
-            with cached(resample(first_ticks, [width_minutes])) as bars:
-                table.upsert(bars, BAR_KEY, days)
+            table.upsert(resample(first_ticks, [width_minutes]), BAR_KEY)
 
     return start_batches(decode_closed_ticks(messages), handle, location, interval)
 

@@ -95,7 +95,7 @@ class IntradayBuffer:
         if version.includes_batch(batch_id):
             return
         if len(version.folders) < self._merge_every:
-            self._table.upsert(self._newest(closed).selectExpr("*", label), ["batch"], [batch_id])
+            self._table.replace_where(self._newest(closed).selectExpr("*", label), f"batch = {batch_id}", [batch_id])
         else:
             merged = self._newest(closed.unionByName(self._table.read().drop("batch")))
             self._table.replace(merged.selectExpr("*", label), batch_id)

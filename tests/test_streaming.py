@@ -82,7 +82,9 @@ def test_current_bars(spark, replay, monkeypatch):
     )
 
 
-@pytest.mark.parametrize(("merge_every", "step"), [(1, ("replace", 1)), (9, ("upsert", 2))], ids=["merging", "adding"])
+@pytest.mark.parametrize(
+    ("merge_every", "step"), [(1, ("replace", 1)), (9, ("replace_where", 2))], ids=["merging", "adding"]
+)
 def test_the_buffer_pushes_out_what_arrived_first(spark, replay, monkeypatch, merge_every, step):
     buffer = ticks.IntradayBuffer(spark, replay.location, 25, merge_every)
     stop_once(monkeypatch, VersionedTable, *step, after=True)
@@ -123,7 +125,9 @@ def test_the_live_job_and_its_hooks(store, replay, monkeypatch):
     assert not Path(store.root, "history").exists()
 
 
-@pytest.mark.parametrize("step", [("upsert", 1), ("replace", 2)], ids=["after publishing", "after its state is saved"])
+@pytest.mark.parametrize(
+    "step", [("replace_where", 1), ("replace", 2)], ids=["after publishing", "after its state is saved"]
+)
 def test_provisional_closes(spark, replay, monkeypatch, step):
     store = Store(spark, replay.location, replay.data)
     stop_once(monkeypatch, VersionedTable, *step, after=True)
