@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -63,6 +64,13 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(*key) if not rows.isStreaming and underuses_cores(rows) else rows
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """A task's input in slices of at most ``rows``, for work that takes far more memory than its input."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed frame without rows, which the optimiser removes from unions and joins."""
     nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.execution import materialize
+from candlemill.execution import materialize, small_batches
 from candlemill.functions import exprs
 from candlemill.functions.numbers import is_finite
 from candlemill.operators.components import component_roots
@@ -33,6 +33,8 @@ _BLOCK_VALUES = 4_000_000
 _CELLS_PER_BLOCK = 8
 _SAMPLE_PER_CELL = 40
 _AUDITED_SYMBOLS = 400
+# Cells that a symbol visits ahead of the exact comparison. This affects only the speed of clustering.
+_CLUSTER_PROBES = 3
 
 Comparison = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -86,10 +88,10 @@ def _compare_nearby(market: _Market, centres: Block, probes: int, comparison: Co
 
     A crowded or much-visited cell is split into blocks on either side, and every two of those meet.
     """
-    calendar = market.calendar
+    calendar, block_symbols = market.calendar, market.block_symbols
 
     def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, block_symbols):
             nearest = Block.from_arrow(batch, calendar).nearest(centres, probes)
             yield batch.append_column("cells", pa.array(list(nearest), pa.list_(pa.int64())))
 
@@ -116,11 +118,12 @@ def _compare_nearby(market: _Market, centres: Block, probes: int, comparison: Co
 
 def _probes_for(recall: float, market: _Market, centres: Block, min_days: int, count: int) -> int:
     """How many cells a symbol must visit, found by searching the whole market exactly for a sample."""
-    calendar, audited = market.calendar, market.sample(_AUDITED_SYMBOLS, seed=2)
+    calendar, block_symbols = market.calendar, market.block_symbols
+    audited = market.sample(_AUDITED_SYMBOLS, seed=2)
     visiting_order = Block.from_arrow(audited, calendar).nearest(centres, len(centres)).argsort(axis=1) + 1
 
     def exact_peers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, block_symbols):
             seeker, peer, correlation = best_peers(audited, batch, calendar, min_days, count)
             home = Block.from_arrow(batch, calendar).nearest(centres, 1)[peer, 0]
             probes = visiting_order[seeker, home]
@@ -207,7 +210,7 @@ def correlation_clusters(
         everyone = market.series.selectExpr("*", "'all' AS meeting")
         roots = materialize(_compare(everyone, everyone, link, schema))
     else:
-        roots = component_roots(_compare_nearby(market, market.cell_centres(), 3, link, schema))
+        roots = component_roots(_compare_nearby(market, market.cell_centres(), _CLUSTER_PROBES, link, schema))
         largest = roots.groupBy("parent").count().orderBy(F.desc("count"), "parent").first()
         name, settled_count = largest or (None, 0)
         settled = roots.where(F.col("parent") == F.lit(name)).selectExpr("node AS symbol")

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from candlemill.execution import empty_frame, spread
+from candlemill.execution import empty_frame, small_batches, spread
 from candlemill.functions import computed_once
 from candlemill.functions.text import first_token, parse_count, parse_epoch, parse_number
 from candlemill.operators.bars import normalize_epochs
@@ -114,23 +114,21 @@ def _data_lines(content: bytes) -> list[str]:
 
 def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace ``content`` by ``error`` and ``lines``, one of which is null."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, _ARCHIVES_PER_BATCH):
-            part = batch.slice(start, _ARCHIVES_PER_BATCH)
-            errors, lines = [None] * part.num_rows, [None] * part.num_rows
-            for row, content in enumerate(part["content"].to_pylist()):
-                try:
-                    lines[row] = _data_lines(content)
-                except MemoryError:
-                    raise
-                except Exception as error:
-                    # Damaged archives raise many unrelated types, and each must fail alone.
-                    errors[row] = f"{type(error).__name__}: {error}"
-            yield (
-                part.drop_columns("content")
-                .append_column("error", pa.array(errors, pa.string()))
-                .append_column("lines", pa.array(lines, pa.list_(pa.string())))
-            )
+    for batch in small_batches(batches, _ARCHIVES_PER_BATCH):
+        errors, lines = [None] * batch.num_rows, [None] * batch.num_rows
+        for row, content in enumerate(batch["content"].to_pylist()):
+            try:
+                lines[row] = _data_lines(content)
+            except MemoryError:
+                raise
+            except Exception as error:
+                # Damaged archives raise many unrelated types, and each must fail alone.
+                errors[row] = f"{type(error).__name__}: {error}"
+        yield (
+            batch.drop_columns("content")
+            .append_column("error", pa.array(errors, pa.string()))
+            .append_column("lines", pa.array(lines, pa.list_(pa.string())))
+        )
 
 
 def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

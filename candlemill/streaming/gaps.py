@@ -70,6 +70,7 @@ def _store_fills(log: AppendLog, gaps: DataFrame, pages: DataFrame, on_fills: Ho
     earliest = gaps.selectExpr("unix_millis(min(gap_start))").first()[0]
     if earliest is None:
         return
+    # A page's bars close before its end, so older pages hold nothing from the time of these gaps.
     relevant = for_symbols(pages.where(f"end_ms > {earliest}"), gaps.select("symbol").distinct())
     offered = decode_rest_pages(relevant).selectExpr("*", "unix_millis(open_time) AS at")
     gap_starts = gaps.selectExpr("symbol", "unix_millis(gap_start) AS at", "gap_end")
