@@ -2,14 +2,15 @@
 
 Pairs of symbols never become rows. Each symbol's daily log returns are packed into one row, Spark brings
 blocks of bounded size together, and a task compares two blocks by matrix products and emits a few rows per
-symbol. In a large market, similar series are first sorted into cells so that most blocks need not meet.
+symbol. In a large market, identical series are first merged and similar ones sorted into cells, so that most
+blocks need not meet.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,7 @@ class _Market:
             panel.returns()
             .where(is_finite("log_return"))
             .groupBy("symbol")
-            .agg(*exprs("collect_list(struct(unix_date(date) AS day, log_return)) AS points"))
+            .agg(*exprs("sort_array(collect_list(struct(unix_date(date) AS day, log_return))) AS points"))
             .selectExpr("symbol", "points.day AS days", "points.log_return AS returns")
             .where(f"size(days) >= {int(min_days)} AND array_min(returns) < array_max(returns)")
         )
@@ -63,6 +64,17 @@ class _Market:
         fitting = max(_BLOCK_VALUES // max(len(calendar), 1), 1)
         return cls(series, series.count(), calendar, min(block_symbols, fitting))
 
+    def without_surplus_copies(self, keep: int) -> tuple[_Market, DataFrame]:
+        """The market with only the first ``keep`` symbols of each identical series.
+
+        With it comes each ``symbol`` that was left out, beside each kept ``peer`` that it is a copy of.
+        """
+        same_series = ["days", "returns"]
+        kept = materialize(top_per_group(self.series, same_series, ["symbol"], keep).drop("place"))
+        surplus = self.series.join(kept, "symbol", "left_anti")
+        copies = surplus.join(kept.withColumnRenamed("symbol", "peer"), same_series).select("symbol", "peer")
+        return replace(self, series=kept, size=kept.count()), copies
+
     def sample(self, count: int, seed: int) -> pa.Table:
         """A repeatable random sample, no larger than a block's budget of values."""
         count = min(count, max(_BLOCK_VALUES // max(len(self.calendar), 1), 1))
@@ -100,8 +112,8 @@ def _compare_nearby(market: _Market, centres: Block, probes: int, comparison: Co
     # One row per cell, and the cells are limited by the sample's size.
     blocks = visits.groupBy("cell").agg(
         *exprs(
-            f"ceil(count(*) / {market.block_symbols}) AS seeker_blocks",
-            f"ceil(count_if(choice = 0) / {market.block_symbols}) AS home_blocks",
+            f"ceil(count(*) / {block_symbols}) AS seeker_blocks",
+            f"ceil(count_if(choice = 0) / {block_symbols}) AS home_blocks",
         )
     )
     visits = visits.join(F.broadcast(blocks.where("home_blocks > 0")), "cell")
@@ -160,9 +172,11 @@ def correlated_peers(
         everyone = market.series.selectExpr("*", "'all' AS meeting")
         nominees = _compare(everyone, everyone, nominate, schema)
     else:
+        market, copies = market.without_surplus_copies(keep=count + 1)
         centres = market.cell_centres()
         probes = _probes_for(recall, market, centres, min_days, count)
         nominees = _compare_nearby(market, centres, probes, nominate, schema)
+        nominees = nominees.unionByName(copies.selectExpr("*", "1D AS correlation"))
     best = top_per_group(nominees, ["symbol"], [F.desc("correlation"), "peer"], count)
     return best.select("symbol", "peer", "place", "correlation")
 
@@ -210,11 +224,13 @@ def correlation_clusters(
         everyone = market.series.selectExpr("*", "'all' AS meeting")
         roots = materialize(_compare(everyone, everyone, link, schema))
     else:
+        market, copies = market.without_surplus_copies(keep=1)
         roots = component_roots(_compare_nearby(market, market.cell_centres(), _CLUSTER_PROBES, link, schema))
         largest = roots.groupBy("parent").count().orderBy(F.desc("count"), "parent").first()
         name, settled_count = largest or (None, 0)
         settled = roots.where(F.col("parent") == F.lit(name)).selectExpr("node AS symbol")
-        roots = component_roots(roots.unionByName(_compare_unsettled(market, settled, settled_count, link, schema)))
+        remaining = _compare_unsettled(market, settled, settled_count, link, schema)
+        roots = component_roots(roots.unionByName(remaining).unionByName(copies.toDF("node", "parent")))
 
     clusters = (
         panel.days.select("symbol")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from candlemill.execution import broadcast_if_small, materialize
 from candlemill.functions import exprs
+from candlemill.functions.numbers import varies
 from candlemill.functions.times import DAY_MINUTES, period_no
 from candlemill.operators.bars import measures
 from candlemill.schemas import PRICES
@@ -69,7 +70,8 @@ def _quartiles_by_narrowing(name: str) -> str:
 
 def _describe(values: DataFrame, columns: Sequence[str], quartiles_of: Callable[[str], str]) -> DataFrame:
     summaries = ", ".join(
-        f"struct('{name}' AS measure, count({name}) AS n, avg({name}) AS mean, stddev_samp({name}) AS std,"
+        f"struct('{name}' AS measure, count({name}) AS n, avg({name}) AS mean,"
+        f" stddev_samp({name}) * if({varies(name)}, 1, 0) AS std,"
         f" min({name}) AS min_value, {quartiles_of(name)} AS quartiles, max({name}) AS max_value)"
         for name in columns
     )
