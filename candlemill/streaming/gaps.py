@@ -13,7 +13,7 @@ from candlemill.functions import exprs
 from candlemill.functions.times import MINUTE_MILLIS
 from candlemill.operators.bars import for_symbols
 from candlemill.operators.ordering import first_per_key, max_before
-from candlemill.schemas import BAR_COLUMNS, BAR_KEY
+from candlemill.schemas import BAR_COLUMNS, BAR_KEY, BAR_TIMES
 from candlemill.sources.feed import decode_closed_ticks, decode_rest_pages
 from candlemill.sources.store import LiveTier, Store
 from candlemill.sources.tables import AppendLog
@@ -72,13 +72,12 @@ def _store_fills(log: AppendLog, gaps: DataFrame, pages: DataFrame, on_fills: Ho
         return
     # A page's bars close before its end, so older pages hold nothing from the time of these gaps.
     relevant = for_symbols(pages.where(f"end_ms > {earliest}"), gaps.select("symbol").distinct())
-    offered = decode_rest_pages(relevant).selectExpr("*", "unix_millis(open_time) AS at")
+    first_offers = first_per_key(decode_rest_pages(relevant), ["symbol", *BAR_TIMES], ["request_id", "row_no"])
+    offered = first_offers.selectExpr("*", "unix_millis(open_time) AS at")
     gap_starts = gaps.selectExpr("symbol", "unix_millis(gap_start) AS at", "gap_end")
     with cached(offered.unionByName(gap_starts, allowMissingColumns=True)) as time_line:
         inside = max_before(time_line, "symbol", "at", "gap_end", "open_until").where("close_time < open_until")
-        fills = first_per_key(inside, BAR_KEY, ["request_id", "row_no"]).selectExpr(
-            "symbol", "'fill' AS source", "request_id AS arrival", "row_no", *BAR_COLUMNS
-        )
+        fills = inside.selectExpr("symbol", "'fill' AS source", "request_id AS arrival", "row_no", *BAR_COLUMNS)
         log.append(fills)
         if on_fills is not None:
             on_fills(fills)
@@ -93,7 +92,8 @@ def record_closed_ticks(
     """
 
     def announce_fills(fills: DataFrame) -> None:
-        on_bar(fills.join(closed, list(BAR_KEY), "left_anti").selectExpr("symbol", "source", *BAR_COLUMNS))
+        closed_minutes = closed.select(*BAR_KEY).distinct()
+        on_bar(fills.join(closed_minutes, list(BAR_KEY), "left_anti").selectExpr("symbol", "source", *BAR_COLUMNS))
 
     def store_bars(gaps: DataFrame) -> None:
         from_feed = closed.selectExpr("symbol", "'feed' AS source", "seq AS arrival", "0 AS row_no", *BAR_COLUMNS)
