@@ -2,27 +2,29 @@
 
 This is the alternating large-star and small-star algorithm of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). It needs few passes even for long chains, and each step is a minimum per node
-and a join, so a node with very many links is combined on the map side and split by the skew join.
+and a join, so a node with very many links is combined on the map side and split by the skew join. The minima are
+computed ahead of the join, because Spark cannot split a join one of whose sides comes straight from an aggregate.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from candlemill.execution import materialize
+from candlemill.execution import lookup_side, materialize
 from candlemill.functions import exprs
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node in its neighbourhood."""
     least = links.groupBy(*exprs("node AS parent")).agg(*exprs("min(parent) AS least"))
-    return links.join(least, "parent", "left").selectExpr("node", "coalesce(least, parent) AS parent")
+    return links.join(lookup_side(least), "parent", "left").selectExpr("node", "coalesce(least, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     least = links.groupBy("node").agg(*exprs("min(parent) AS least"))
-    return links.join(least, "node").selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
+    joined = links.join(lookup_side(least), "node")
+    return joined.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
 
 
 def _is_settled(links: DataFrame) -> bool:
