@@ -12,9 +12,9 @@ def parse_number(text: str) -> str:
     """A decimal numeral as a double.
 
     A plain cast also takes 'NaN', 'Infinity' and Java literals such as '1f'. Appending Java's own
-    suffix for doubles makes exactly those fail, at a fraction of the cost of a pattern match.
+    suffix for doubles makes all but the hexadecimal ones fail, at a fraction of the cost of a pattern match.
     """
-    return f"try_cast(concat(trim({text}), 'd') AS DOUBLE)"
+    return f"if(contains({text}, 'x') OR contains({text}, 'X'), NULL, try_cast(concat(trim({text}), 'd') AS DOUBLE))"
 
 
 def parse_count(text: str) -> str:
@@ -30,11 +30,13 @@ def parse_epoch(text: str) -> str:
 def parse_json(text: str, ddl: str) -> str:
     """Generator of one row with the columns ``document`` and ``well_formed``.
 
-    ``from_json`` ignores what follows a document and keeps the fields it read before a syntax error. The
-    text is therefore parsed with a marker behind it, which the parser reaches only after one whole value.
+    Spark's parsers ignore what follows a document, and ``from_json`` skips over some syntax errors. So the text
+    is scanned as the first of two elements of an array, and parsed as the first of two members of an object. What
+    may follow a value in the one is an error in the other, so only one whole JSON value passes both.
     Fields of the wrong type are null. As a generator the parse runs once, however many filters use it.
     """
-    marked = f"""concat('{{"document":', {text}, ',"well_formed":true}}')"""
+    fits_an_array = f"json_array_length(concat('[', {text}, ',0]')) = 2"
+    marked = f"""if({fits_an_array}, concat('{{"document":', {text}, ',"well_formed":true}}'), NULL)"""
     return f"inline(array(from_json({marked}, 'document {ddl}, well_formed BOOLEAN', {_STRICT_JSON})))"
 
 
