@@ -59,7 +59,8 @@ def _quartiles_by_sorting(name: str) -> str:
     """Aggregate: the quartiles from a group's sorted values, which is quickest for groups known to be small."""
     lower, upper = (f"get(ordered, int({rounded}(at)))" for rounded in ("floor", "ceil"))
     positions = f"transform({_array(QUARTILES)}, share -> share * (size(ordered) - 1))"
-    interpolated = f"transform({positions}, at -> {lower} + ({upper} - {lower}) * (at - floor(at)))"
+    between = f"{lower} * (ceil(at) - at) + {upper} * (at - floor(at))"
+    interpolated = f"transform({positions}, at -> if({lower} = {upper}, {lower}, {between}))"
     return f"transform(array(sort_array(collect_list({name}))), ordered -> {interpolated})[0]"
 
 
