@@ -1,207 +1,194 @@
-"""Symbols that move together, across the whole market.
+"""Symbols that move together, across the whole market. One plan serves every size, and pairs never become rows.
 
-Pairs of symbols never become rows. Each symbol's daily log returns are packed into one row, Spark brings
-blocks of bounded size together, and a task compares two blocks by matrix products and emits a few rows per
-symbol. In a large market, identical series are first merged and similar ones sorted into cells, so that most
-blocks need not meet.
+Each symbol's daily log returns are packed into one row, and identical series are merged. Distributed k-means sorts
+the rest into about as many cells as a cell has symbols. Spark then arranges *meetings* of two blocks of bounded
+size; a task correlates the two by matrix products and emits a few rows per symbol. No series is collected.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.execution import materialize, small_batches
+from candlemill.execution import broadcast_if_small, lookup_side, materialize
 from candlemill.functions import exprs
 from candlemill.functions.numbers import is_finite
 from candlemill.operators.components import component_roots
-from candlemill.operators.ordering import top_per_group
+from candlemill.operators.ordering import number_rows, top_per_group
 from candlemill.operators.panel import DailyPanel
-from candlemill.operators.return_blocks import Block, best_peers, spanning_links
+from candlemill.operators.return_blocks import best_peers, spanning_links
 
 MIN_SHARED_DAYS = 20
 BLOCK_SYMBOLS = 4_096
 
-_SERIES = "symbol STRING, days ARRAY<INT>, returns ARRAY<DOUBLE>"
-# Symbols times days that a block, or the sample for the cells, may hold: 32 MB as a matrix.
+# Symbols times days that a block may hold: 32 MB as a matrix.
 _BLOCK_VALUES = 4_000_000
-_CELLS_PER_BLOCK = 8
-_SAMPLE_PER_CELL = 40
-_AUDITED_SYMBOLS = 400
-# Cells that a symbol visits ahead of the exact comparison. This affects only the speed of clustering.
-_CLUSTER_PROBES = 3
+_KMEANS_PASSES = 2
+_FIRST_PROBES = 2
 
 Comparison = Callable[[pa.Table, pa.Table], pa.Table]
 
 
-@dataclass(frozen=True)
-class _Market:
-    """The ``size`` symbols with enough varying returns, and the days that at least two of them share."""
-
-    series: DataFrame
-    size: int
-    calendar: np.ndarray
-    block_symbols: int
-
-    @classmethod
-    def from_panel(cls, panel: DailyPanel, min_days: int, block_symbols: int) -> _Market:
-        series = materialize(
-            panel.returns()
-            .where(is_finite("log_return"))
-            .groupBy("symbol")
-            .agg(*exprs("sort_array(collect_list(struct(unix_date(date) AS day, log_return))) AS points"))
-            .selectExpr("symbol", "points.day AS days", "points.log_return AS returns")
-            .where(f"size(days) >= {int(min_days)} AND array_min(returns) < array_max(returns)")
-        )
-        shared = series.selectExpr("explode(days) AS day").groupBy("day").count().where("count > 1")
-        calendar = np.sort([row.day for row in shared.collect()])
-        fitting = max(_BLOCK_VALUES // max(len(calendar), 1), 1)
-        return cls(series, series.count(), calendar, min(block_symbols, fitting))
-
-    def without_surplus_copies(self, keep: int) -> tuple[_Market, DataFrame]:
-        """The market with only the first ``keep`` symbols of each identical series.
-
-        With it comes each ``symbol`` that was left out, beside each kept ``peer`` that it is a copy of.
-        """
-        same_series = ["days", "returns"]
-        kept = materialize(top_per_group(self.series, same_series, ["symbol"], keep).drop("place"))
-        surplus = self.series.join(kept, "symbol", "left_anti")
-        copies = surplus.join(kept.withColumnRenamed("symbol", "peer"), same_series).select("symbol", "peer")
-        return replace(self, series=kept, size=kept.count()), copies
+def _packed(points: DataFrame) -> DataFrame:
+    """Rows of ``symbol``, ``day`` and ``value`` as one row of ``days`` and ``returns`` per symbol."""
+    series = points.groupBy("symbol").agg(*exprs("sort_array(collect_list(struct(day, value))) AS points"))
+    return series.selectExpr("symbol", "points.day AS days", "points.value AS returns")
 
-    def sample(self, count: int, seed: int) -> pa.Table:
-        """A repeatable random sample, no larger than a block's budget of values."""
-        count = min(count, max(_BLOCK_VALUES // max(len(self.calendar), 1), 1))
-        return self.series.orderBy(*exprs(f"xxhash64({seed}, symbol)")).limit(count).toArrow()
 
-    def cell_centres(self) -> Block:
-        """The typical series of each cell, learnt from a sample."""
-        cells = math.ceil(self.size * _CELLS_PER_BLOCK / self.block_symbols)
-        sample = Block.from_arrow(self.sample(cells * _SAMPLE_PER_CELL, seed=1), self.calendar)
-        return sample.centres(min(cells, math.ceil(len(sample) / _SAMPLE_PER_CELL)))
+def _meet(seekers: DataFrame, candidates: DataFrame, comparison: Comparison, schema: str) -> DataFrame:
+    """Run ``comparison`` on each two blocks that meet.
 
+    A series names its ``cell``, its ``block`` in it, and the ``partners``: the other side's blocks that it must see.
+    """
 
-def _compare(seekers: DataFrame, candidates: DataFrame, comparison: Comparison, schema: str) -> DataFrame:
-    """Run ``comparison`` on the seekers and the candidates of each ``meeting``."""
-    # Both sides stem from one frame; naming their columns anew lets Spark tell them apart.
-    columns = [f"{name} AS {name}" for name in ("meeting", "symbol", "days", "returns")]
-    seekers, candidates = seekers.selectExpr(*columns), candidates.selectExpr(*columns)
-    return seekers.groupBy("meeting").cogroup(candidates.groupBy("meeting")).applyInArrow(comparison, schema)
+    def by_meeting(side: DataFrame, blocks: str) -> DataFrame:
+        # Both sides stem from one frame; naming their columns anew lets Spark tell them apart.
+        columns = (f"{name} AS {name}" for name in ("symbol", "days", "returns"))
+        copies = side.selectExpr("*", "explode(partners) AS partner")
+        return copies.selectExpr(f"concat_ws('/', cell, {blocks}) AS meeting", *columns).groupBy("meeting")
 
+    meetings = by_meeting(seekers, "block, partner").cogroup(by_meeting(candidates, "partner, block"))
+    return meetings.applyInArrow(comparison, schema)
 
-def _compare_nearby(market: _Market, centres: Block, probes: int, comparison: Comparison, schema: str) -> DataFrame:
-    """Compare each symbol with those whose home is one of the ``probes`` cells nearest to it.
 
-    A crowded or much-visited cell is split into blocks on either side, and every two of those meet.
-    """
-    calendar, block_symbols = market.calendar, market.block_symbols
-
-    def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, block_symbols):
-            nearest = Block.from_arrow(batch, calendar).nearest(centres, probes)
-            yield batch.append_column("cells", pa.array(list(nearest), pa.list_(pa.int64())))
-
-    located = materialize(market.series.mapInArrow(with_cells, f"{_SERIES}, cells ARRAY<BIGINT>"))
-    visits = located.selectExpr("symbol", "days", "returns", "posexplode(cells) AS (choice, cell)")
-    # One row per cell, and the cells are limited by the sample's size.
-    blocks = visits.groupBy("cell").agg(
-        *exprs(
-            f"ceil(count(*) / {block_symbols}) AS seeker_blocks",
-            f"ceil(count_if(choice = 0) / {block_symbols}) AS home_blocks",
-        )
-    )
-    visits = visits.join(F.broadcast(blocks.where("home_blocks > 0")), "cell")
-    seekers = visits.selectExpr("*", "explode(sequence(0, home_blocks - 1)) AS other").selectExpr(
-        "*", "concat_ws('/', cell, pmod(xxhash64(symbol), seeker_blocks), other) AS meeting"
+def _dealt(series: DataFrame, own_blocks: str | int, other_blocks: str | int) -> DataFrame:
+    """Series dealt by hash into blocks, each of which is to meet all blocks of the other side."""
+    return series.selectExpr(
+        "*", f"pmod(xxhash64(symbol), {own_blocks}) AS block", f"sequence(0, {other_blocks} - 1) AS partners"
     )
-    residents = (
-        visits.where("choice = 0")
-        .selectExpr("*", "explode(sequence(0, seeker_blocks - 1)) AS other")
-        .selectExpr("*", "concat_ws('/', cell, other, pmod(xxhash64(symbol), home_blocks)) AS meeting")
-    )
-    return _compare(seekers, residents, comparison, schema)
 
 
-def _probes_for(recall: float, market: _Market, centres: Block, min_days: int, count: int) -> int:
-    """How many cells a symbol must visit, found by searching the whole market exactly for a sample."""
-    calendar, block_symbols = market.calendar, market.block_symbols
-    audited = market.sample(_AUDITED_SYMBOLS, seed=2)
-    visiting_order = Block.from_arrow(audited, calendar).nearest(centres, len(centres)).argsort(axis=1) + 1
+@dataclass(frozen=True)
+class _Market:
+    """The ``size`` series with enough varying returns, and each left-out ``symbol`` with its equal ``peer``."""
 
-    def exact_peers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, block_symbols):
-            seeker, peer, correlation = best_peers(audited, batch, calendar, min_days, count)
-            home = Block.from_arrow(batch, calendar).nearest(centres, 1)[peer, 0]
-            probes = visiting_order[seeker, home]
-            yield pa.record_batch({"seeker": seeker, "correlation": correlation, "probes": probes})
+    series: DataFrame
+    size: int
+    copies: DataFrame
+    calendar: np.ndarray
+    min_days: int
+    block_symbols: int
 
-    found = market.series.mapInArrow(exact_peers, "seeker BIGINT, correlation DOUBLE, probes BIGINT")
-    true_peers = top_per_group(found, ["seeker"], [F.desc("correlation"), "probes"], count)
-    return true_peers.selectExpr(f"ceil(percentile(probes, {recall}))").first()[0] or len(centres)
+    @classmethod
+    def from_panel(cls, panel: DailyPanel, min_days: int, block_symbols: int, keep_copies: int) -> _Market:
+        points = panel.returns().where(is_finite("log_return"))
+        everyone = materialize(
+            _packed(points.selectExpr("symbol", "unix_date(date) AS day", "log_return AS value")).where(
+                f"size(days) >= {int(min_days)} AND array_min(returns) < array_max(returns)"
+            )
+        )
+        same_series = ["days", "returns"]
+        series = materialize(top_per_group(everyone, same_series, ["symbol"], keep_copies).drop("place"))
+        surplus = everyone.join(series, "symbol", "left_anti")
+        copies = surplus.join(series.withColumnRenamed("symbol", "peer"), same_series).select("symbol", "peer")
+
+        size, cores = series.count(), series.sparkSession.sparkContext.defaultParallelism
+        fitting = min(block_symbols, _BLOCK_VALUES // max(len(panel.calendar), 1), math.ceil(size / cores))
+        return cls(series, size, copies, np.array(panel.calendar), min_days, max(fitting, 1))
+
+    @property
+    def cells(self) -> int:
+        return math.isqrt(self.size) + 1
+
+    def blocks_for(self, rows: int) -> int:
+        return max(math.ceil(rows / self.block_symbols), 1)
+
+    def nominate(self, seekers: DataFrame, candidates: DataFrame, count: int, min_days: int) -> DataFrame:
+        """Each seeker's ``count`` best candidates in every meeting."""
+        calendar = self.calendar
+
+        def best(left: pa.Table, right: pa.Table) -> pa.Table:
+            return best_peers(left, right, calendar, min_days, count)
+
+        return _meet(seekers, candidates, best, "symbol STRING, peer STRING, correlation DOUBLE")
+
+    def nearest_cells(self, centres: DataFrame, count: int) -> DataFrame:
+        """Every series with each of the ``count`` cells that it follows most closely; ``choice`` 1 is its home."""
+        own, other = self.blocks_for(self.size), self.blocks_for(self.cells)
+        sides = (_dealt(self.series, own, other), _dealt(centres, other, own))
+        nominees = self.nominate(*(side.selectExpr("*", "'' AS cell") for side in sides), count, min_days=0)
+        choices = top_per_group(nominees, ["symbol"], [F.desc("correlation"), "peer"], count, "choice")
+        return self.series.join(choices.selectExpr("symbol", "peer AS cell", "choice"), "symbol")
+
+    def centres(self) -> DataFrame:
+        """The typical series of each cell, by k-means over all series from seeds that a hash picks."""
+        seed = "min_by(struct(days, returns), xxhash64(symbol, 1)) AS seed"
+        seeds = self.series.groupBy(*exprs(f"pmod(xxhash64(symbol), {self.cells}) AS cell")).agg(*exprs(seed))
+        centres = seeds.selectExpr("concat('cell ', cell) AS symbol", "seed.*")
+        scale = "sqrt(aggregate(returns, 0D, (total, value) -> total + value * value) / size(returns)) AS scale"
+        for _ in range(_KMEANS_PASSES):
+            points = (
+                self.nearest_cells(centres, 1)
+                .selectExpr("*", scale)
+                .selectExpr("cell AS symbol", "scale", "inline(arrays_zip(days, returns)) AS (day, value)")
+            )
+            centres = _packed(points.groupBy("symbol", "day").agg(*exprs("avg(value / scale) AS value")))
+        return materialize(centres)
+
+    def visits(self, centres: DataFrame, done: int, probes: int) -> tuple[DataFrame, DataFrame]:
+        """The two sides on which each series meets the residents of its choices after ``done`` through ``probes``.
+
+        A crowded or much-visited cell is split into blocks on either side.
+        """
+        choices = materialize(self.nearest_cells(centres, probes).where(f"choice = 1 OR choice > {done}"))
+        blocks = choices.groupBy("cell").agg(
+            *exprs(
+                f"ceil(count_if(choice > {done}) / {self.block_symbols}) AS guest_blocks",
+                f"ceil(count_if(choice = 1) / {self.block_symbols}) AS home_blocks",
+            )
+        )
+        choices = choices.join(broadcast_if_small(blocks.where("guest_blocks * home_blocks > 0"), self.cells), "cell")
+        guests = _dealt(choices.where(f"choice > {done}"), "guest_blocks", "home_blocks")
+        return guests, _dealt(choices.where("choice = 1"), "home_blocks", "guest_blocks")
 
 
 def correlated_peers(
     bars: DataFrame,
     count: int = 5,
     min_days: int = MIN_SHARED_DAYS,
-    recall: float = 0.96,
+    tolerance: float = 0.03,
     block_symbols: int = BLOCK_SYMBOLS,
 ) -> DataFrame:
     """Each symbol's ``count`` most correlated peers, with their ``place`` and true ``correlation``.
 
-    A market that fits one block is searched exactly. In a larger one a symbol visits only the cells nearest
-    to it: as many as it takes to find the share ``recall`` of the true peers of a sample. The less structure
-    a market has, the closer that comes to an exact search.
+    Symbols visit their 2 nearest cells, then the next 2, 4, 8 and so on, until such a doubling brings less than the
+    share ``tolerance`` of all peers or no cell is left. The less structure a market has, the further that goes, and
+    a tolerance of zero gives the exact answer.
     """
-    market = _Market.from_panel(DailyPanel.from_bars(bars), min_days, block_symbols)
-    calendar = market.calendar
-
-    def nominate(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
-        seeker, peer, correlation = best_peers(seekers, candidates, calendar, min_days, count)
-        names = {"symbol": seekers["symbol"].take(seeker), "peer": candidates["symbol"].take(peer)}
-        return pa.table({**names, "correlation": correlation})
-
-    schema = "symbol STRING, peer STRING, correlation DOUBLE"
-    if market.size <= market.block_symbols:
-        everyone = market.series.selectExpr("*", "'all' AS meeting")
-        nominees = _compare(everyone, everyone, nominate, schema)
-    else:
-        market, copies = market.without_surplus_copies(keep=count + 1)
-        centres = market.cell_centres()
-        probes = _probes_for(recall, market, centres, min_days, count)
-        nominees = _compare_nearby(market, centres, probes, nominate, schema)
-        nominees = nominees.unionByName(copies.selectExpr("*", "1D AS correlation"))
-    best = top_per_group(nominees, ["symbol"], [F.desc("correlation"), "peer"], count)
+    market = _Market.from_panel(DailyPanel.from_bars(bars), min_days, block_symbols, keep_copies=count + 1)
+    centres, best = market.centres(), market.copies.selectExpr("*", "1D AS correlation", "0 AS probes")
+    done, probes = 0, _FIRST_PROBES
+    while done < market.cells:
+        found = market.nominate(*market.visits(centres, done, probes), count, min_days)
+        offers = best.drop("place").unionByName(found.selectExpr("*", f"{probes} AS probes"))
+        best = materialize(top_per_group(offers, ["symbol"], [F.desc("correlation"), "peer"], count))
+        new, searched = best.selectExpr(f"count_if(probes = {probes})", "count_if(probes > 0)").first()
+        if new < tolerance * searched:
+            break
+        done, probes = probes, 2 * probes
     return best.select("symbol", "peer", "place", "correlation")
 
 
-def _compare_unsettled(
-    market: _Market, settled: DataFrame, settled_count: int, link: Comparison, schema: str
-) -> DataFrame:
-    """Let every two symbols meet once, unless both are ``settled``, that is, known to be connected."""
-    open_blocks = math.ceil((market.size - settled_count) / market.block_symbols)
-    settled_blocks = math.ceil(settled_count / market.block_symbols)
-    # The blocks of settled symbols are numbered last and never seek.
-    blocked = market.series.join(settled.selectExpr("symbol", "true AS is_settled"), "symbol", "left").selectExpr(
-        "*",
-        f"if(is_settled, {open_blocks} + pmod(hash(symbol), {max(settled_blocks, 1)}),"
-        f" pmod(hash(symbol), {open_blocks})) AS block",
-    )
-    seekers = (
-        blocked.where(f"block < {open_blocks}")
-        .selectExpr("*", f"explode(sequence(block, {open_blocks + settled_blocks - 1})) AS other")
-        .selectExpr("*", "concat_ws('/', block, other) AS meeting")
-    )
-    candidates = blocked.selectExpr("*", f"explode(sequence(0, least(block, {open_blocks - 1}))) AS other").selectExpr(
-        "*", "concat_ws('/', other, block) AS meeting"
-    )
-    return _compare(seekers, candidates, link, schema)
+def _unconnected_sides(market: _Market, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sides on which every two series meet, unless they are known to be in one cluster.
+
+    Series are lined up cluster by cluster and cut into blocks. Each seeks only in the blocks of later clusters.
+    """
+    labelled = market.series.join(roots.toDF("symbol", "root"), "symbol", "left")
+    lined_up = number_rows(labelled.withColumn("root", F.coalesce("root", "symbol")), [], ["root", "symbol"], "place")
+    extents = lined_up.groupBy("root").agg(*exprs("min(place) AS first", "max(place) AS last"))
+    block_of = f"({{}} - 1) div {market.block_symbols}".format
+    blocked = lined_up.join(lookup_side(extents), "root").selectExpr("*", "'' AS cell", f"{block_of('place')} AS block")
+    later = f"sequence({block_of('last + 1')}, {block_of(market.size)}) AS partners"
+    earlier = f"sequence(0, {block_of('first - 1')}) AS partners"
+    seekers, candidates = blocked.where(f"last < {market.size}"), blocked.where("first > 1")
+    return seekers.selectExpr("*", later), candidates.selectExpr("*", earlier)
 
 
 def correlation_clusters(
@@ -209,28 +196,20 @@ def correlation_clusters(
 ) -> DataFrame:
     """Every symbol's cluster: all that it reaches by chains of correlations of at least ``threshold``.
 
-    ``cluster_id`` is the cluster's first symbol. The result is exact. In a large market a search of nearby
-    cells first assembles most of the largest cluster, whose members then need not be compared with each
-    other; all remaining pairs are compared, so the work grows with the symbols outside that cluster.
+    ``cluster_id`` is the cluster's first symbol. The result is exact. A search of nearby cells first assembles most
+    of each cluster, and then only series of different clusters are compared. Those cannot be skipped: a pair is
+    measured over its own shared days, so no distance between cells rules out a link.
     """
     panel = DailyPanel.from_bars(bars)
-    market = _Market.from_panel(panel, min_days, block_symbols)
+    market = _Market.from_panel(panel, min_days, block_symbols, keep_copies=1)
     calendar, schema = market.calendar, "node STRING, parent STRING"
 
     def link(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
         return spanning_links(seekers, candidates, calendar, min_days, threshold)
 
-    if market.size <= market.block_symbols:
-        everyone = market.series.selectExpr("*", "'all' AS meeting")
-        roots = materialize(_compare(everyone, everyone, link, schema))
-    else:
-        market, copies = market.without_surplus_copies(keep=1)
-        roots = component_roots(_compare_nearby(market, market.cell_centres(), _CLUSTER_PROBES, link, schema))
-        largest = roots.groupBy("parent").count().orderBy(F.desc("count"), "parent").first()
-        name, settled_count = largest or (None, 0)
-        settled = roots.where(F.col("parent") == F.lit(name)).selectExpr("node AS symbol")
-        remaining = _compare_unsettled(market, settled, settled_count, link, schema)
-        roots = component_roots(roots.unionByName(remaining).unionByName(copies.toDF("node", "parent")))
+    roots = component_roots(_meet(*market.visits(market.centres(), 0, _FIRST_PROBES), link, schema))
+    remaining = _meet(*_unconnected_sides(market, roots), link, schema)
+    roots = component_roots(roots.unionByName(remaining).unionByName(market.copies.toDF("node", "parent")))
 
     clusters = (
         panel.days.select("symbol")
@@ -238,7 +217,7 @@ def correlation_clusters(
         .join(roots.toDF("symbol", "parent"), "symbol", "left")
         .selectExpr("symbol", "coalesce(parent, symbol) AS cluster_id")
     )
-    sizes = roots.groupBy(*exprs("parent AS cluster_id")).count()
+    sizes = lookup_side(roots.groupBy(*exprs("parent AS cluster_id")).count())
     return clusters.join(sizes, "cluster_id", "left").selectExpr(
         "symbol", "cluster_id", "coalesce(count, 0) + 1 AS cluster_size"
     )

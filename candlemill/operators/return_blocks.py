@@ -79,40 +79,25 @@ class Block:
             others = (part[span] for part in columns)
             yield rows, _pearson(self.present[rows, span], self.values[rows, span], *others, min_days)
 
-    def nearest(self, centres: Block, count: int) -> np.ndarray:
-        """For each row, the numbers of the ``count`` centres that it correlates with most, best first."""
-        nearest = np.empty((len(self), min(count, len(centres))), np.int64)
-        for rows, scores in self.correlations(centres, min_days=2):
-            nearest[rows] = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-        return nearest
-
-    def centres(self, count: int, passes: int = 8) -> Block:
-        """Typical series of this block, by k-means."""
-        centres = Block(self.values[:count], np.ones_like(self.values[:count]))
-        for _ in range(passes):
-            home = self.nearest(centres, 1)[:, 0]
-            sums, weights = centres.values.copy(), centres.present.copy()
-            np.add.at(sums, home, self.values)
-            np.add.at(weights, home, self.present)
-            centres = Block(sums / weights, centres.present)
-        return centres
-
-
-def best_peers(
-    seekers: pa.Table, candidates: pa.Table, calendar: np.ndarray, min_days: int, count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row of the seeker, row of the candidate and correlation for each seeker's best other candidates."""
+
+def best_peers(seekers: pa.Table, candidates: pa.Table, calendar: np.ndarray, min_days: int, count: int) -> pa.Table:
+    """``symbol``, ``peer`` and ``correlation`` for each seeker's ``count`` best other candidates.
+
+    With zero ``min_days`` every seeker gets that many, if need be incomparable ones.
+    """
     itself = pc.index_in(seekers["symbol"], candidates["symbol"]).fill_null(-1).to_numpy()
-    found = []
+    found = [(itself[:0], itself[:0], np.empty(0))]
     seeking, offered = (Block.from_arrow(side, calendar) for side in (seekers, candidates))
-    for rows, scores in seeking.correlations(offered, min_days):
+    for rows, scores in seeking.correlations(offered, min_days) if len(offered) else ():
         (is_candidate,) = np.nonzero(itself[rows] >= 0)
         scores[is_candidate, itself[rows[is_candidate]]] = INCOMPARABLE
         best = np.argpartition(scores, -min(count, len(candidates)), axis=1)[:, -count:]
         values = np.take_along_axis(scores, best, axis=1)
-        at = np.nonzero(values > INCOMPARABLE)
+        at = np.nonzero((values > INCOMPARABLE) | (min_days == 0))
         found.append((rows[at[0]], best[at], values[at].clip(-1, 1)))
-    return tuple(np.concatenate(column) for column in zip(*found))
+    seeker, peer, correlation = map(np.concatenate, zip(*found))
+    names = {"symbol": seekers["symbol"].take(seeker), "peer": candidates["symbol"].take(peer)}
+    return pa.table({**names, "correlation": correlation})
 
 
 def spanning_links(
