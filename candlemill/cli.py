@@ -6,24 +6,29 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from candlemill.functions.times import as_utc, days_before
 from candlemill.operators import coverage, momentum, quality, universe
 from candlemill.operators.bars import parse_symbol_list
-from candlemill.plans import bootstrap, daily, ingest, migrate, research
+from candlemill.plans import bootstrap, daily, ingest, migrate, publish, research
 from candlemill.session import build_session
+from candlemill.sources.archives import read_archive_tree
 from candlemill.sources.catalog import select_instruments
 from candlemill.sources.dataset import Dataset
 from candlemill.sources.legacy import read_store_tree
 from candlemill.sources.sql import run_sql
 from candlemill.sources.store import Store
-from candlemill.streaming import closes, gaps, live
+from candlemill.streaming import closes, deployment, gaps, live, stalls
+from candlemill.streaming.runner import await_all
 
 _OPTIONS = {
     "landed": {"required": True, "help": "folder with the landed tables"},
+    "folder": {"required": True, "help": "a fetcher's folder of loose archives and checksum files"},
+    "archives": {"help": "a fetcher's folder to use instead of the landed archive and checksum tables"},
+    "verify": {"action": argparse.BooleanOptionalAction, "default": True, "help": "check archives against checksums"},
     "source": {"required": True, "help": "folder of the old file-per-day store"},
     "target": {"required": True, "help": "location to write to"},
     "statement": {"required": True, "help": "a Spark SQL query"},
@@ -33,6 +38,21 @@ _OPTIONS = {
     "window": {"type": int, "default": coverage.CATCH_UP_DAYS, "help": "days to recheck, ending yesterday"},
     "lookback": {"type": int, "default": 20, "help": "days of history to use"},
     "size": {"type": int, "default": universe.DEFAULT_RULES.size, "help": "most members"},
+    "persistence": {
+        "type": int,
+        "default": universe.DEFAULT_RULES.persistence_days,
+        "help": "latest dates on each of which a member must be among the most liquid",
+    },
+    "min_volatility": {
+        "type": float,
+        "default": universe.DEFAULT_RULES.min_volatility,
+        "help": "least annualised volatility of a member",
+    },
+    "staleness": {
+        "type": lambda minutes: timedelta(minutes=float(minutes)),
+        "default": quality.MAX_STALENESS,
+        "help": "minutes after which the newest bar is too old",
+    },
     "widths": {"type": int, "nargs": "+", "default": [30], "help": "bar widths in minutes"},
     "interval": {"help": "keep running with this trigger, such as '10 seconds'; by default stop when caught up"},
 }
@@ -68,30 +88,45 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
+def _archive_tables(landed: Dataset, archives: str | None, verify: bool) -> tuple[DataFrame, DataFrame | None]:
+    if archives is None:
+        found, checksums = landed["day_archives"], landed["archive_checksums"]
+    else:
+        found, checksums = read_archive_tree(landed.spark, archives)
+    return found, checksums if verify else None
+
+
 @_command("bootstrap", "landed", "start", "interval")
 def _bootstrap(run: Run, landed: Dataset, start: date, interval: str | None) -> None:
     """Load all archives of the tradable symbols, then follow the feed."""
     bootstrap.bootstrap_store(run.store, landed, run.today, start, interval).awaitTermination()
 
 
-@_command("ingest", "landed", "start", "symbols")
-def _ingest(run: Run, landed: Dataset, start: date, symbols: list[str] | None) -> DataFrame:
+@_command("ingest", "landed", "archives", "verify", "start", "symbols")
+def _ingest(
+    run: Run, landed: Dataset, archives: str | None, verify: bool, start: date, symbols: list[str] | None
+) -> DataFrame:
     """Load every missing day of the tradable symbols and list the archives that failed."""
-    inputs = landed["catalog_pages"], landed["day_archives"], landed["archive_checksums"]
+    inputs = landed["catalog_pages"], *_archive_tables(landed, archives, verify)
     return ingest.ingest_history(run.store, *inputs, run.today, start, symbols).failures()
 
 
-@_command("update", "landed", "window")
-def _update(run: Run, landed: Dataset, window: int) -> DataFrame:
+@_command("ingest-folder", "folder", "verify")
+def _ingest_folder(run: Run, folder: str, verify: bool) -> DataFrame:
+    """Load all loose archives in a folder and list the outcome of each."""
+    return ingest.ingest_archive_folder(run.store, folder, run.today, verify).orderBy("symbol", "file_date")
+
+
+@_command("update", "landed", "archives", "verify", "window")
+def _update(run: Run, landed: Dataset, archives: str | None, verify: bool, window: int) -> DataFrame:
     """Load late archives, make their days official and list the archives that failed."""
-    inputs = landed["day_archives"], landed["archive_checksums"]
-    return daily.daily_update(run.store, *inputs, run.today, window).failures()
+    return daily.daily_update(run.store, *_archive_tables(landed, archives, verify), run.today, window).failures()
 
 
-@_command("rollover", "landed", "window")
-def _rollover(run: Run, landed: Dataset, window: int) -> None:
+@_command("rollover", "landed", "archives", "verify", "window")
+def _rollover(run: Run, landed: Dataset, archives: str | None, verify: bool, window: int) -> None:
     """Close yesterday: publish it provisionally, clear the intraday tier and load its archives."""
-    daily.midnight_rollover(run.store, landed["day_archives"], landed["archive_checksums"], run.yesterday, window)
+    daily.midnight_rollover(run.store, *_archive_tables(landed, archives, verify), run.yesterday, window)
 
 
 @_command("build-daily")
@@ -106,19 +141,36 @@ def _upsert_daily(run: Run, window: int) -> None:
     daily.upsert_daily(run.store, run.yesterday, window)
 
 
-@_command("upsert-provisional")
-def _upsert_provisional(run: Run) -> None:
+@_command("upsert-provisional", "staleness")
+def _upsert_provisional(run: Run, staleness: timedelta) -> None:
     """Publish today's provisional rows from the live tier."""
-    daily.upsert_provisional(run.store, run.today, run.now)
+    daily.upsert_provisional(run.store, run.today, run.now, staleness)
 
 
 @_command("stream", "landed", "symbols", "interval")
 def _stream(run: Run, landed: Dataset, symbols: list[str] | None, interval: str | None) -> None:
-    """Keep the live tier of the stored symbols, or of the tradable ones while history is empty."""
-    is_new = not symbols and run.store.history.read().isEmpty()
+    """Keep the live tier of the stored symbols, or of the tradable ones while history is empty, and refill gaps."""
+    is_new = not symbols and run.store.history.inventory().isEmpty()
     subscribed = select_instruments(landed["catalog_pages"]) if is_new else symbols
-    messages = landed.stream("feed_messages")
-    live.start_live_store(run.store, messages, lambda: landed["rest_pages"], subscribed, interval).awaitTermination()
+    messages, sources, refills = landed.stream("feed_messages"), [lambda: landed["rest_pages"]], []
+    if "late_pages" in landed:
+        sources.append(lambda: landed["late_pages"])
+        refills.append(gaps.start_refills(run.store, landed.stream("late_pages"), interval))
+    await_all(live.start_live_store(run.store, messages, *sources, symbols=subscribed, interval=interval), *refills)
+
+
+@_command("run", "landed", "interval")
+def _run(run: Run, landed: Dataset, interval: str | None) -> None:
+    """Keep the live tier, and take the snapshots and run the daily updates by the feed's clock."""
+    deployment.start_with_scheduled_updates(run.store, landed, interval=interval).awaitTermination()
+
+
+@_command("stalls", "landed", "staleness", "interval")
+def _stalls(run: Run, landed: Dataset, staleness: timedelta, interval: str | None) -> DataFrame:
+    """Watch the feed for symbols whose bars stop coming, and list the alerts that are open."""
+    alerts = stalls.StallAlerts(run.store.spark, run.store.state_folder("stalls"), staleness)
+    alerts.start(landed.stream("feed_messages"), interval).awaitTermination()
+    return alerts.open().orderBy("symbol")
 
 
 @_command("stream-provisional", "landed", "interval")
@@ -146,6 +198,18 @@ def _resample(run: Run, target: str, widths: list[int]) -> None:
     research.build_resampled(run.store.history.read(), target, widths)
 
 
+@_command("publish", "landed", "target")
+def _publish(run: Run, landed: Dataset, target: str) -> None:
+    """Rebuild the daily table, the 30-minute table and the symbol map at fixed paths for other tools."""
+    publish.publish_outputs(run.store.history.read(), landed["coin_lists"], landed["catalog_pages"], target)
+
+
+@_command("publish-daily", "target")
+def _publish_daily(run: Run, target: str) -> None:
+    """Publish the stored daily table as it stands, provisional rows included."""
+    publish.publish_daily(run.store.daily.read(), target)
+
+
 @_command("export", "target", "symbols", "lookback")
 def _export(run: Run, target: str, symbols: list[str] | None, lookback: int) -> None:
     """Write recent and live bars as JSON records."""
@@ -173,40 +237,54 @@ def _import(run: Run, source: str) -> None:
 @_command("status")
 def _status(run: Run) -> DataFrame:
     """Report the size of the history and the symbols that lack yesterday."""
-    return coverage.store_status(run.store.history.read(), run.today)
+    return coverage.store_status(run.store.history.inventory(), run.today)
+
+
+@_command("inventory")
+def _inventory(run: Run) -> DataFrame:
+    """List the stored symbol-days with their rows, time range and missing minutes, newest first."""
+    return run.store.history.inventory().orderBy(["file_date", "symbol"], ascending=[False, True])
+
+
+@_command("unused")
+def _unused(run: Run) -> None:
+    """Print the folders of superseded table versions, which may be deleted while no job is running."""
+    for table in (run.store.daily, run.store.live.current):
+        for path in table.unused_paths():
+            print(path)
 
 
 @_command("diagnose")
 def _diagnose(run: Run) -> DataFrame:
     """Report which symbols are stalled, behind or stuck at provisional."""
-    tables = run.store.history.read(), run.store.live.read(), run.store.daily.read()
+    tables = run.store.history.inventory(), run.store.live.read(), run.store.daily.read()
     return quality.diagnose_store(*tables, run.now).orderBy("symbol")
 
 
 @_command("missing", "start", "symbol")
 def _missing(run: Run, start: date, symbol: str | None) -> DataFrame:
     """List the days that history lacks."""
-    return coverage.missing_dates(run.store.history.read(), run.today, start, symbol)
+    return coverage.missing_dates(run.store.history.inventory(), run.today, start, symbol)
 
 
 @_command("plan", "landed", "start", "window")
 def _plan(run: Run, landed: Dataset, start: date, window: int) -> DataFrame:
     """List the archive and checksum files that are still to be fetched."""
     listed = select_instruments(landed["catalog_pages"])
-    return coverage.backfill_plan(run.store.history.read(), listed, run.today, start, window)
+    return coverage.backfill_plan(run.store.history.inventory(), listed, run.today, start, window)
 
 
-@_command("universe", "size", "lookback")
-def _universe(run: Run, size: int, lookback: int) -> DataFrame:
+@_command("universe", "size", "lookback", "persistence", "min_volatility")
+def _universe(run: Run, size: int, lookback: int, persistence: int, min_volatility: float) -> DataFrame:
     """List the most liquid tradable symbols as of yesterday."""
-    rules = universe.UniverseRules(size, lookback)
-    return universe.build_universe(run.store.history.read(), run.yesterday, rules).orderBy("place")
+    rules = universe.UniverseRules(size, lookback, persistence, min_volatility)
+    return universe.build_universe(run.store.history, run.yesterday, rules).orderBy("place")
 
 
 @_command("signal")
 def _signal(run: Run) -> DataFrame:
     """List the long and short books of the momentum signal as of yesterday."""
-    signal = momentum.momentum_signal(run.store.history.read(), run.yesterday)
+    signal = momentum.momentum_signal(run.store.history, run.yesterday)
     return momentum.portfolio_exposure(signal).orderBy("side", "place")
 
 
@@ -227,7 +305,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (function, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         for option in options:
-            command.add_argument(f"--{option}", **_OPTIONS[option])
+            command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
     return parser
 
 

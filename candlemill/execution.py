@@ -14,6 +14,7 @@ from candlemill.session import shared_folder
 
 # Broadcast sides are keys with a few numbers each, so this is a few tens of megabytes.
 BROADCAST_ROWS = 500_000
+_ROWS_PER_FILE = 1_000_000
 # Spark cuts files into splits no smaller than this.
 _LEAST_SPLIT_BYTES = 4 * 2**20
 
@@ -36,12 +37,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def is_small(rows: int) -> bool:
+    """Whether a join side with this many rows may be broadcast."""
+    return rows <= BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     """Mark a join side known to have ``at_most`` rows for broadcast, if that is few enough.
 
     A larger side is left to a shuffle join, whose skewed partitions adaptive execution splits.
     """
-    return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(at_most) else rows
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
@@ -64,6 +70,11 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(*key) if not rows.isStreaming and underuses_cores(rows) else rows
 
 
+def in_few_files(rows: DataFrame, at_most: int) -> DataFrame:
+    """Cached rows of a known greatest number, joined without a shuffle into as few partitions as they need."""
+    return rows.coalesce(at_most // _ROWS_PER_FILE + 1)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """A task's input in slices of at most ``rows``, for work that takes far more memory than its input."""
     for batch in batches:

@@ -31,6 +31,11 @@ def as_utc(moment: date | datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def day_number(day: date) -> int:
+    """Days since 1970-01-01. Calendars are kept this way because a corrupt time may fit no Python date."""
+    return (day - EPOCH.date()).days
+
+
 def days_before(day: date, days: int) -> date:
     """The date ``days`` days before ``day``."""
     return day - timedelta(days=days)
@@ -93,6 +98,14 @@ def on_dates(timestamp: str, first: date | None = None, last: date | None = None
     return f"({' AND '.join(bounds)})"
 
 
+def time_span(first: int | None, last: int | None) -> tuple[str, str]:
+    """The first and the last instant of the day numbers ``first`` through ``last``; None leaves that end open."""
+    day_micros, most = DAY_MINUTES * MINUTE_MICROS, 2**63 - 1
+    start = -most if first is None else max(first * day_micros, -most)
+    end = most if last is None else min((last + 1) * day_micros - 1, most)
+    return f"timestamp_micros({start})", f"timestamp_micros({end})"
+
+
 def among_dates(day: str, days: Collection[date]) -> str:
     """Whether a date is one of the given ones, of which there must be at least one."""
     return f"{day} IN ({', '.join(map(date_literal, days))})"

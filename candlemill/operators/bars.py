@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +12,30 @@ from pyspark.sql.types import StructType
 
 from candlemill import schemas
 from candlemill.functions.numbers import defined
-from candlemill.functions.times import date_literal, days_before, in_valid_years, normalize_epoch, on_dates
+from candlemill.functions.times import date_literal, day_number, days_before, in_valid_years, normalize_epoch, on_dates
 from candlemill.operators.ordering import top_per_group
 from candlemill.schemas import BAR_DOUBLES, BAR_KEY, BAR_TIMES
 
+
+class TimeIndexed(Protocol):
+    """Bars with an inventory, such as a store's history. Operators on a range of time read only the days they need."""
+
+    def read(self) -> DataFrame:
+        """All bars."""
+
+    def covering(self, first: int | None, last: int | None) -> DataFrame:
+        """The stored days that hold every bar which opens on the day numbers ``first`` through ``last``."""
+
+
+Bars = DataFrame | TimeIndexed
 Symbols = Collection[str] | DataFrame | None
 
 
+def all_bars(bars: Bars) -> DataFrame:
+    """Every bar, whatever its time."""
+    return bars if isinstance(bars, DataFrame) else bars.read()
+
+
 def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows exactly the columns of ``schema``: missing or uncastable values are null, extras go."""
     present = set(rows.columns)
@@ -48,9 +66,11 @@ def measures(bars: DataFrame, *columns: str) -> DataFrame:
     return bars.selectExpr(*BAR_KEY, *cleaned)
 
 
-def opened_between(bars: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+def opened_between(bars: Bars, first: date | None = None, last: date | None = None) -> DataFrame:
     """The bars that open on the UTC dates ``first`` through ``last``; bars without a time never do."""
-    return bars.where(on_dates("open_time", first, last))
+    if (first or last) and not isinstance(bars, DataFrame):
+        bars = bars.covering(first and day_number(first), last and day_number(last))
+    return all_bars(bars).where(on_dates("open_time", first, last))
 
 
 def distinct_bars(bars: DataFrame, *columns: str) -> DataFrame:

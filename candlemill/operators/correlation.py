@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from candlemill.functions import exprs
 from candlemill.functions.numbers import defined, varies
 from candlemill.functions.times import days_before
-from candlemill.operators.bars import for_symbols
+from candlemill.operators.bars import Bars, for_symbols
 from candlemill.operators.symbols import symbol_frame
 from candlemill.operators.universe import DEFAULT_RULES, UniverseRules, member_names, panel_for
 
@@ -35,9 +35,7 @@ def pairwise_correlation(returns: DataFrame, members: Sequence[str]) -> DataFram
     return pairs.groupBy("symbol_a", "symbol_b").agg(*exprs("count(a) AS n_days", correlation))
 
 
-def return_correlation(
-    bars: DataFrame, as_of: date, days: int = 20, rules: UniverseRules = DEFAULT_RULES
-) -> DataFrame:
+def return_correlation(bars: Bars, as_of: date, days: int = 20, rules: UniverseRules = DEFAULT_RULES) -> DataFrame:
     """The correlation matrix of the universe of ``as_of`` over the ``days`` ending on that date."""
     first = days_before(as_of, days - 1)
     panel = panel_for(bars, as_of, rules, at_least_days=days)

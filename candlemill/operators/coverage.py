@@ -1,4 +1,7 @@
-"""Which days the history holds, which it lacks, and what is still to be fetched."""
+"""Which days the history holds, which it lacks, and what is still to be fetched.
+
+Wherever a function takes ``history``, the history's much smaller inventory gives the same result.
+"""
 
 from __future__ import annotations
 
@@ -60,15 +63,16 @@ def store_status(history: DataFrame, today: date, listed: int = 20) -> DataFrame
     ).withColumn("behind", behind.scalar())
 
 
-def inventory(history: DataFrame, start: date, end: date, listed: DataFrame | None = None) -> DataFrame:
+def holdings(history: DataFrame, start: date, end: date, listed: DataFrame | None = None) -> DataFrame:
     """What history holds of each stored or ``listed`` symbol.
 
     A row has the symbol's number of ``bars``, whether it ``is_listed``, and the days in ``[start, end)`` that
     are ``present``, as an array that is no longer than that range.
     """
     in_range = f"file_date >= {date_literal(start)} AND file_date < {date_literal(end)}"
+    bars = "sum(num_rows)" if "num_rows" in history.columns else "count(*)"
     days = history.groupBy(*exprs("symbol", f"if({in_range}, file_date, NULL) AS day")).agg(
-        *exprs("count(*) AS bars", "false AS is_listed")
+        *exprs(f"{bars} AS bars", "false AS is_listed")
     )
     if listed is not None:
         days = days.unionByName(listed.selectExpr("symbol", "date(NULL) AS day", "0L AS bars", "true AS is_listed"))
@@ -78,15 +82,15 @@ def inventory(history: DataFrame, start: date, end: date, listed: DataFrame | No
 
 
 def _on_all_cores(held: DataFrame) -> DataFrame:
-    """An inventory is small enough to end up in one task, but expands to thousands of days per row.
+    """Holdings are small enough to end up in one task, but expand to thousands of days per row.
 
-    The key differs from the inventory's own, or Spark would drop this shuffle as redundant.
+    The key differs from their own, or Spark would drop this shuffle as redundant.
     """
     return held.repartition(held.sparkSession.sparkContext.defaultParallelism, *exprs("xxhash64(symbol)"))
 
 
 def absent_days(first: str, end: date) -> str:
-    """Generator over an inventory row: each day from ``first`` up to but excluding ``end`` that it lacks."""
+    """Generator over a row of holdings: each day from ``first`` up to but excluding ``end`` that it lacks."""
     days = f"sequence({first}, {date_literal(days_before(end, 1))})"
     return f"explode(if({first} < {date_literal(end)}, array_except({days}, present), NULL))"
 
@@ -96,9 +100,9 @@ def missing_dates(
 ) -> DataFrame:
     """The calendar days from ``start`` through yesterday that each stored symbol, or one symbol, lacks."""
     if symbol is None:
-        held = inventory(history, start, today)
+        held = holdings(history, start, today)
     else:
-        held = inventory(for_symbols(history, [symbol]), start, today, symbol_frame(history.sparkSession, [symbol]))
+        held = holdings(for_symbols(history, [symbol]), start, today, symbol_frame(history.sparkSession, [symbol]))
     return _on_all_cores(held).selectExpr("symbol", f"{absent_days(date_literal(start), today)} AS missing_date")
 
 
@@ -117,7 +121,7 @@ def backfill_plan(
     recent = catch_up_start(today, window_days)
     modes = f"stack(2, 'initial', {date_literal(start)}, is_listed, 'daily', {date_literal(recent)}, bars > 0)"
     return (
-        _on_all_cores(inventory(history, min(start, recent), today, listed))
+        _on_all_cores(holdings(history, min(start, recent), today, listed))
         .selectExpr("symbol", "present", f"{modes} AS (mode, first_day, is_covered)")
         .where("is_covered")
         .selectExpr("mode", "symbol", f"{absent_days('first_day', today)} AS file_date")

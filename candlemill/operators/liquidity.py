@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.functions import exprs
 from candlemill.functions.numbers import average_price
 from candlemill.functions.times import days_before
-from candlemill.operators.bars import Symbols, for_symbols, measures, opened_between
+from candlemill.operators.bars import Bars, Symbols, for_symbols, measures, opened_between
 from candlemill.operators.ordering import Order, number_rows, top_places
 from candlemill.operators.panel import symbol_days
 
@@ -20,13 +20,13 @@ def most_liquid_first() -> Order:
     return [F.desc("dollar_volume"), "symbol"]
 
 
-def liquidity_stats(bars: DataFrame, as_of: date, lookback_days: int = 20, symbols: Symbols = None) -> DataFrame:
+def liquidity_stats(bars: Bars, as_of: date, lookback_days: int = 20, symbols: Symbols = None) -> DataFrame:
     """Dollar volume, average price and daily average per symbol, for sizing positions.
 
     The window holds ``as_of`` and the ``lookback_days`` before it. ``avg_daily_dv`` divides by
     ``lookback_days`` however many dates a symbol has, so a symbol with holes counts as less liquid.
     """
-    window = opened_between(for_symbols(bars, symbols), days_before(as_of, lookback_days), as_of)
+    window = for_symbols(opened_between(bars, days_before(as_of, lookback_days), as_of), symbols)
     return (
         measures(window, "volume", "quote_volume")
         .groupBy("symbol")
@@ -40,18 +40,18 @@ def liquidity_stats(bars: DataFrame, as_of: date, lookback_days: int = 20, symbo
     )
 
 
-def avg_daily_dollar_volume(bars: DataFrame) -> DataFrame:
+def avg_daily_dollar_volume(bars: Bars) -> DataFrame:
     """Each symbol's mean dollar volume over the days on which it has bars."""
     return symbol_days(bars).groupBy("symbol").agg(*exprs("count(*) AS days", "avg(dollar_volume) AS avg_daily_dv"))
 
 
-def daily_liquidity_rank(bars: DataFrame) -> DataFrame:
+def daily_liquidity_rank(bars: Bars) -> DataFrame:
     """Every symbol-day with its place by dollar volume among all symbols of that date."""
     ranked = number_rows(symbol_days(bars), ["date"], most_liquid_first(), "place")
     return ranked.selectExpr("date", "symbol", "dollar_volume", "close", "int(place) AS liquidity_rank")
 
 
-def top_dollar_volume(bars: DataFrame, day: date, limit: int = 10) -> DataFrame:
+def top_dollar_volume(bars: Bars, day: date, limit: int = 10) -> DataFrame:
     """The most traded symbols of one day, with their trades and the close of their last bar."""
     totals = (
         measures(opened_between(bars, day, day), "close", "quote_volume", "num_trades")
@@ -67,7 +67,7 @@ def top_dollar_volume(bars: DataFrame, day: date, limit: int = 10) -> DataFrame:
     return top_places(totals, most_liquid_first(), limit)
 
 
-def top_taker_ratio(bars: DataFrame, since: date, min_dollar_volume: float = 1e6, limit: int = 10) -> DataFrame:
+def top_taker_ratio(bars: Bars, since: date, min_dollar_volume: float = 1e6, limit: int = 10) -> DataFrame:
     """The symbols with the most aggressive buying, among those that traded more than a floor."""
     liquid = (
         measures(opened_between(bars, since), "quote_volume", "taker_buy_quote_volume")

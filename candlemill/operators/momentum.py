@@ -6,15 +6,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.execution import broadcast_if_small
 from candlemill.functions import exprs
 from candlemill.functions.numbers import simple_return, varies
-from candlemill.functions.times import days_before
+from candlemill.functions.times import day_number, days_before
+from candlemill.operators.bars import Bars
 from candlemill.operators.ordering import number_rows
-from candlemill.operators.panel import DailyPanel, day_number
+from candlemill.operators.panel import DailyPanel
 from candlemill.operators.universe import UniverseRules, panel_for, universes
 
 
@@ -42,7 +44,7 @@ def _change_between(is_latest: str, is_earliest: str) -> str:
     return simple_return(f"max(if({is_latest}, close, NULL))", f"max(if({is_earliest}, close, NULL))")
 
 
-def momentum(bars: DataFrame, as_of: date, rules: MomentumRules = DEFAULT_RULES) -> DataFrame:
+def momentum(bars: Bars, as_of: date, rules: MomentumRules = DEFAULT_RULES) -> DataFrame:
     """Momentum of every symbol that has both closes. Too short a calendar gives no rows."""
     panel = DailyPanel.from_bars(bars, days_before(as_of, rules.history_days - 1), as_of)
     if len(panel.calendar) <= rules.horizon:
@@ -120,20 +122,73 @@ def _signals(panel: DailyPanel, as_of_days: Sequence[int], rules: MomentumRules)
     return long_short_weights(members, rules.side_share)
 
 
-def momentum_signal(bars: DataFrame, as_of: date, rules: MomentumRules = DEFAULT_RULES) -> DataFrame:
+def momentum_signal(bars: Bars, as_of: date, rules: MomentumRules = DEFAULT_RULES) -> DataFrame:
     """Momentum, rank, z-score, position and weight for the universe of one date."""
     panel = panel_for(bars, as_of, rules.universe, rules.history_days)
     return _signals(panel, [day_number(as_of)], rules).drop("as_of")
 
 
-def momentum_signal_history(bars: DataFrame, rules: MomentumRules = DEFAULT_RULES) -> DataFrame:
-    """The signal as it stood on every date, beside the ``next_return`` that followed it."""
-    panel = DailyPanel.from_bars(bars)
+def _signal_history(panel: DailyPanel, rules: MomentumRules) -> DataFrame:
     outcomes = panel.returns().selectExpr("previous_date AS as_of", "symbol", "simple_return AS next_return")
     signals = _signals(panel, panel.calendar, rules).selectExpr("as_of", "symbol", "momentum", "position", "weight")
     return signals.join(outcomes, ["as_of", "symbol"], "left")
 
 
+def momentum_signal_history(bars: Bars, rules: MomentumRules = DEFAULT_RULES) -> DataFrame:
+    """The signal as it stood on every date, beside the ``next_return`` that followed it."""
+    return _signal_history(DailyPanel.from_bars(bars), rules)
+
+
+def backtest(signals: DataFrame, panel: DailyPanel) -> DataFrame:
+    """Hold each date's ``weight`` until the panel's next date, without costs, from the first position on.
+
+    A row has the date's ``positions``, how many are ``unpriced`` for want of a ``next_return`` and so earn nothing,
+    the ``portfolio_return``, the ``turnover`` of weights since the date before, the compounded ``equity`` and its
+    ``drawdown`` from the peak, which starts at 1. The last windows see one row per date.
+    """
+    dates = {"as_of": panel.calendar, "next_date": [*panel.calendar, None][1:]}
+    steps = panel.lookup(pa.table({name: pa.array(days, pa.date32()) for name, days in dates.items()}))
+    # A weight is bought on its date and sold on the next; what is left of the two per symbol is traded.
+    trades = (
+        signals.where("weight != 0")
+        .join(steps, "as_of")
+        .selectExpr("symbol", "weight", "next_return", "stack(2, as_of, 1, next_date, -1) AS (as_of, side)")
+        .where("as_of IS NOT NULL")
+        .groupBy("as_of", "symbol")
+        .agg(
+            *exprs(
+                "abs(sum(side * weight)) AS traded",
+                "max(if(side > 0, weight, NULL)) AS weight",
+                "max(if(side > 0, next_return, NULL)) AS next_return",
+            )
+        )
+    )
+    so_far = Window.orderBy("as_of")
+    return (
+        trades.unionByName(steps.select("as_of"), allowMissingColumns=True)
+        .groupBy("as_of")
+        .agg(
+            *exprs(
+                "count(weight) AS positions",
+                "count(weight) - count(next_return) AS unpriced",
+                "coalesce(sum(weight * next_return), 0) AS portfolio_return",
+                "coalesce(sum(traded), 0) AS turnover",
+            )
+        )
+        .withColumn("has_begun", F.sum("positions").over(so_far) > 0)
+        .withColumn("equity", F.product(1 + F.col("portfolio_return")).over(so_far))
+        .withColumn("drawdown", F.col("equity") / F.greatest(F.max("equity").over(so_far), F.lit(1.0)) - 1)
+        .where("has_begun")
+        .drop("has_begun")
+    )
+
+
+def momentum_backtest(bars: Bars, rules: MomentumRules = DEFAULT_RULES) -> DataFrame:
+    """How the momentum portfolio would have done, rebalanced on every date."""
+    panel = DailyPanel.from_bars(bars)
+    return backtest(_signal_history(panel, rules), panel)
+
+
 def portfolio_exposure(signal: DataFrame) -> DataFrame:
     """One date's long book, best first, and short book, worst first, with gross and net exposure.
 

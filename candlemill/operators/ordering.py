@@ -93,20 +93,26 @@ def along_series(bars: DataFrame, reach: int, compute: Callable[[DataFrame, str]
 
 
 def max_before(
-    rows: DataFrame, key: str, position: str, value: str, name: str, rows_per_slice: int = ROWS_PER_SLICE
+    rows: DataFrame,
+    key: str,
+    position: str,
+    value: str,
+    name: str,
+    rows_per_slice: int = ROWS_PER_SLICE,
+    size: int | None = None,
 ) -> DataFrame:
     """Add, as ``name``, the greatest ``value`` among the earlier rows of the same key.
 
     ``position`` is a numeric column. Rows without one come first, and at equal positions greater values do.
     Large inputs are cut at quantiles of the position, and each slice starts from the maximum of those
-    before it. ``rows`` is read several times and should be cached.
+    before it. ``rows`` is read several times and should be cached; a known ``size`` saves counting them.
     """
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
     def running_max(partition: str) -> str:
         return f"max({value}) OVER (PARTITION BY {partition} ORDER BY {position}, {value} DESC {earlier}) AS {name}"
 
-    slices = min(math.ceil(rows.count() / rows_per_slice), _MOST_SLICES)
+    slices = min(math.ceil((rows.count() if size is None else size) / rows_per_slice), _MOST_SLICES)
     shares = [step / slices for step in range(1, slices)]
     cuts = sorted(set(rows.approxQuantile(position, shares, 0.25 / slices))) if shares else []
     if not cuts:

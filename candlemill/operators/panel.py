@@ -13,16 +13,11 @@ from pyspark.sql import DataFrame
 from candlemill.execution import broadcast_if_small, materialize
 from candlemill.functions import exprs
 from candlemill.functions.numbers import latest, log_return, simple_return
-from candlemill.functions.times import EPOCH, date_literal, utc_date
-from candlemill.operators.bars import Symbols, for_symbols, measures, opened_between
+from candlemill.functions.times import date_literal, utc_date
+from candlemill.operators.bars import Bars, Symbols, for_symbols, measures, opened_between
 
 
-def day_number(day: date) -> int:
-    """Days since 1970-01-01. Calendars are kept this way because a corrupt time may fit no Python date."""
-    return (day - EPOCH.date()).days
-
-
-def symbol_days(bars: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+def symbol_days(bars: Bars, first: date | None = None, last: date | None = None) -> DataFrame:
     """Per UTC date and symbol: ``dollar_volume`` (0 without values) and the latest non-null ``close``."""
     return (
         measures(opened_between(bars, first, last), "close", "quote_volume")
@@ -38,7 +33,7 @@ class DailyPanel:
     days: DataFrame
 
     @classmethod
-    def from_bars(cls, bars: DataFrame, first: date | None = None, last: date | None = None) -> DailyPanel:
+    def from_bars(cls, bars: Bars, first: date | None = None, last: date | None = None) -> DailyPanel:
         """Scan the bars of the dates ``first`` through ``last``."""
         return cls(materialize(symbol_days(bars, first, last)))
 

@@ -19,10 +19,11 @@ from candlemill.functions.times import (
     on_dates,
     period_no,
     time_literal,
+    time_span,
     utc_date,
     utc_midnight,
 )
-from candlemill.operators.bars import distinct_bars, lookback_slice, measures
+from candlemill.operators.bars import Bars, all_bars, distinct_bars, lookback_slice, measures
 from candlemill.operators.ordering import along_series
 from candlemill.operators.panel import symbol_days
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY, PRICES, TAKER_TOTALS, TOTALS
@@ -33,8 +34,6 @@ MAX_STALENESS = timedelta(minutes=10)
 MIN_COVERAGE = 0.5
 
 _BAR_LENGTH_MICROS = 59_999_000
-_DAY_MICROS = DAY_MINUTES * MINUTE_MICROS
-_LAST_MICROS = 2**63 - 1
 
 # A row has a fault if any of its conditions holds. A comparison with null finds none.
 _FAULTS = {
@@ -57,13 +56,14 @@ def _stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def _within_dates_of(bars: DataFrame, rows: DataFrame) -> DataFrame:
+def _within_dates_of(bars: Bars, rows: DataFrame) -> DataFrame:
     """The bars from the first through the last ``date`` of ``rows``, as a range that reaches the scan."""
     first, last = rows.selectExpr("min(unix_date(date))", "max(unix_date(date))").first()
     if first is None:
-        return bars.limit(0)
-    start, end = first * _DAY_MICROS, min((last + 1) * _DAY_MICROS - 1, _LAST_MICROS)
-    return bars.where(f"open_time >= timestamp_micros({start}) AND open_time <= timestamp_micros({end})")
+        return all_bars(bars).limit(0)
+    start, end = time_span(first, last)
+    candidates = bars if isinstance(bars, DataFrame) else bars.covering(first, last)
+    return candidates.where(f"open_time >= {start} AND open_time <= {end}")
 
 
 def bar_quality_audit(history: DataFrame) -> DataFrame:
@@ -185,7 +185,7 @@ def provisional_audit(daily: DataFrame, dates: int = 6) -> DataFrame:
     return with_totals.orderBy("date", ascending=False).limit(dates)
 
 
-def provisional_drift(daily: DataFrame, history: DataFrame) -> DataFrame:
+def provisional_drift(daily: DataFrame, history: Bars) -> DataFrame:
     """How far each provisional close is from the one that history gives now, and whether it has one."""
     provisional = daily.where("provisional").selectExpr("date", "symbol", f"{defined('close')} AS provisional_close")
     official = symbol_days(_within_dates_of(history, provisional)).selectExpr(
@@ -198,7 +198,7 @@ def provisional_drift(daily: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def feed_history_reconciliation(closed_ticks: DataFrame, history: DataFrame) -> DataFrame:
+def feed_history_reconciliation(closed_ticks: DataFrame, history: Bars) -> DataFrame:
     """What the feed got right, got wrong, missed or invented, per symbol-day that both sides have.
 
     The feed's bar for a minute is its first closed tick. Only the feed's dates are read from history.

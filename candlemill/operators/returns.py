@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.functions import exprs
 from candlemill.functions.numbers import CALENDAR_MINUTES, TRADING_DAYS, annualized, log_return, simple_return
 from candlemill.functions.times import utc_date
-from candlemill.operators.bars import distinct_bars, latest_rows, measures, opened_between
+from candlemill.operators.bars import Bars, distinct_bars, latest_rows, measures, opened_between
 from candlemill.operators.ordering import along_series, top_places
 from candlemill.operators.panel import DailyPanel
 from candlemill.schemas import BAR_KEY
@@ -43,7 +43,7 @@ def rolling_volatility(bars: DataFrame, length: int = 20) -> DataFrame:
     return along_series(distinct_bars(bars, "close"), length, with_volatility).selectExpr(*BAR_KEY, "ann_vol")
 
 
-def top_latest_volatility(bars: DataFrame, since: date, length: int = 20, limit: int = 15) -> DataFrame:
+def top_latest_volatility(bars: Bars, since: date, length: int = 20, limit: int = 15) -> DataFrame:
     """The symbols whose last ``length`` bars were the most volatile, in annualised percent."""
     newest = latest_rows(measures(opened_between(bars, since), "close"), length + 1)
     volatility = (

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from candlemill.functions import exprs
 from candlemill.functions.numbers import average_price, earliest, latest
 from candlemill.functions.times import bucket_start, utc_date
-from candlemill.operators.bars import filter_valid_years, measures, opened_between
+from candlemill.operators.bars import Bars, filter_valid_years, measures, opened_between
 from candlemill.operators.stitching import distinct_live_bars
 from candlemill.schemas import PRICES, TAKER_TOTALS, TOTALS
 
@@ -68,7 +68,7 @@ def resample(bars: DataFrame, widths: Collection[int] = (30,)) -> DataFrame:
     return _roll_up(rows, keys, totals).withColumnRenamed("bucket", "open_time")
 
 
-def hourly_vwap(bars: DataFrame, since: date) -> DataFrame:
+def hourly_vwap(bars: Bars, since: date) -> DataFrame:
     """Volume-weighted price, dollar volume and trades per symbol and UTC hour from ``since`` on."""
     return (
         measures(opened_between(bars, since), *TOTALS)

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from candlemill.execution import broadcast_if_small
 from candlemill.functions import exprs
 from candlemill.functions.numbers import CALENDAR_DAYS, annualized
-from candlemill.functions.times import days_before
-from candlemill.operators.bars import for_symbols
+from candlemill.functions.times import day_number, days_before
+from candlemill.operators.bars import Bars, all_bars, for_symbols
 from candlemill.operators.liquidity import most_liquid_first
 from candlemill.operators.ordering import top_per_group, top_places
-from candlemill.operators.panel import DailyPanel, day_number
+from candlemill.operators.panel import DailyPanel
 
 # Extra days in which to look for recent dates, in case the store lacks some.
 _SPARE_DAYS = 5
@@ -70,7 +70,7 @@ class UniverseRules:
 DEFAULT_RULES = UniverseRules()
 
 
-def panel_for(bars: DataFrame, as_of: date, rules: UniverseRules = DEFAULT_RULES, at_least_days: int = 1) -> DailyPanel:
+def panel_for(bars: Bars, as_of: date, rules: UniverseRules = DEFAULT_RULES, at_least_days: int = 1) -> DailyPanel:
     """The daily panel of the dates that the universe of ``as_of`` depends on, or of ``at_least_days``."""
     return DailyPanel.from_bars(bars, days_before(as_of, max(rules.reach_days, at_least_days - 1)), as_of)
 
@@ -132,18 +132,18 @@ def member_names(panel: DailyPanel, as_of: date, rules: UniverseRules = DEFAULT_
     return sorted(row.symbol for row in universe_on(panel, as_of, rules).collect())
 
 
-def build_universe(bars: DataFrame, as_of: date, rules: UniverseRules = DEFAULT_RULES) -> DataFrame:
+def build_universe(bars: Bars, as_of: date, rules: UniverseRules = DEFAULT_RULES) -> DataFrame:
     """The universe of one date from minute bars. It may have fewer than ``rules.size`` members."""
     return universe_on(panel_for(bars, as_of, rules), as_of, rules)
 
 
-def universe_history(bars: DataFrame, rules: UniverseRules = DEFAULT_RULES) -> DataFrame:
+def universe_history(bars: Bars, rules: UniverseRules = DEFAULT_RULES) -> DataFrame:
     """The universe as it stood on every date with bars, free of look-ahead and survivorship bias."""
     panel = DailyPanel.from_bars(bars)
     return universes(panel, panel.calendar, rules)
 
 
-def volatility_screen(bars: DataFrame, as_of: date, rules: UniverseRules = DEFAULT_RULES) -> DataFrame:
+def volatility_screen(bars: Bars, as_of: date, rules: UniverseRules = DEFAULT_RULES) -> DataFrame:
     """Every symbol's volatility over the lookback, and whether it ``passes`` the universe's screen."""
     return (
         DailyPanel.from_bars(bars, days_before(as_of, rules.lookback_days), as_of)
@@ -154,7 +154,7 @@ def volatility_screen(bars: DataFrame, as_of: date, rules: UniverseRules = DEFAU
     )
 
 
-def rank_persistence(bars: DataFrame, as_of: date, rules: UniverseRules = DEFAULT_RULES) -> DataFrame:
+def rank_persistence(bars: Bars, as_of: date, rules: UniverseRules = DEFAULT_RULES) -> DataFrame:
     """The symbols that rank within the pool size on each of the latest dates, with best and worst rank."""
     panel = panel_for(bars, as_of, rules)
     recent = panel.calendar[-max(rules.persistence_days, 1) :]
@@ -168,11 +168,11 @@ def rank_persistence(bars: DataFrame, as_of: date, rules: UniverseRules = DEFAUL
     )
 
 
-def universe_coverage(history: DataFrame, as_of: date, rules: UniverseRules = DEFAULT_RULES) -> DataFrame:
+def universe_coverage(history: Bars, as_of: date, rules: UniverseRules = DEFAULT_RULES) -> DataFrame:
     """The members, numbered by name, with the first and last day that is stored for each."""
     members = member_names(panel_for(history, as_of, rules), as_of, rules)
     spans = (
-        for_symbols(history, members)
+        for_symbols(all_bars(history), members)
         .groupBy("symbol")
         .agg(*exprs("min(file_date) AS first_date", "max(file_date) AS last_date"))
     )
@@ -205,7 +205,7 @@ def _carry_members(days: Iterator[pa.RecordBatch], rules: UniverseRules) -> Iter
         yield pa.record_batch(columns, schema=output)
 
 
-def universe_exit_buffer(bars: DataFrame, rules: UniverseRules = DEFAULT_RULES) -> DataFrame:
+def universe_exit_buffer(bars: Bars, rules: UniverseRules = DEFAULT_RULES) -> DataFrame:
     """A universe whose members do not flicker: ``date``, ``symbol`` and ``member_since``.
 
     A member leaves only after ranking outside the pool on each of the latest ``persistence_days`` dates.

@@ -26,7 +26,7 @@ def bootstrap_store(
     return start_live_store(
         store,
         landed.stream("feed_messages"),
-        pages=lambda: landed["rest_pages"],
+        lambda: landed["rest_pages"],
         symbols=report.held.select("symbol"),
         interval=interval,
     )

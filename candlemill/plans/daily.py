@@ -18,7 +18,7 @@ from candlemill.operators.quality import MAX_STALENESS, MIN_COVERAGE, table_summ
 from candlemill.operators.rollups import live_daily_ohlcv, official_closes
 from candlemill.plans.ingest import IngestReport, backfill_recent_history
 from candlemill.sources.store import Store, month_of
-from candlemill.sources.tables import VersionedTable
+from candlemill.sources.tables import Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -96,8 +96,8 @@ def publish_provisional(
     if not daily.exists():
         return [_reported(ProvisionalOutcome(day, NO_TABLE)) for day in taken_at]
 
-    stored = daily.read({month_of(day) for day in taken_at})
-    with cached(live_days):
+    def decide_and_write(base: Version) -> list[ProvisionalOutcome]:
+        stored = daily.read({month_of(day) for day in taken_at}, base)
         per_day = (
             live_days.select("date", "last_bar")
             .unionByName(stored.select("date", "provisional"), allowMissingColumns=True)
@@ -117,8 +117,12 @@ def publish_provisional(
         if accepted := [outcome.day for outcome in outcomes if outcome.written]:
             is_accepted = among_dates("date", accepted)
             rows = live_days.where(is_accepted).selectExpr("*", "true AS provisional")
-            daily.replace_where(rows, is_accepted, {month_of(day) for day in accepted})
-    return [_reported(outcome) for outcome in outcomes]
+            daily.replace_where(rows, is_accepted, {month_of(day) for day in accepted}, base)
+        return outcomes
+
+    # If another job gets in between, it may have made a day official, so the decision is repeated too.
+    with cached(live_days):
+        return [_reported(outcome) for outcome in daily.transact(decide_and_write)]
 
 
 def _decide(day: date, facts: Row | None, fresh_from: datetime) -> ProvisionalOutcome:

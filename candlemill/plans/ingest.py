@@ -3,23 +3,40 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from candlemill.execution import broadcast_if_small, materialize, spread
+from candlemill.execution import broadcast_if_small, empty_frame, is_small, materialize
 from candlemill.functions import exprs
+from candlemill.functions.numbers import defined
 from candlemill.functions.times import date_literal
 from candlemill.operators.bars import scan_bars
-from candlemill.operators.coverage import CATCH_UP_DAYS, FIRST_ARCHIVE_DAY, absent_days, catch_up_start, inventory
-from candlemill.sources.archives import decode_archives, inspect_archives, with_published
+from candlemill.operators.coverage import CATCH_UP_DAYS, FIRST_ARCHIVE_DAY, absent_days, catch_up_start, holdings
+from candlemill.schemas import STRING, schema
+from candlemill.sources.archives import (
+    CHECKSUM_MISMATCH,
+    decode_archives,
+    judge_archives,
+    open_archives,
+    read_archive_tree,
+    with_published,
+)
 from candlemill.sources.catalog import select_instruments
-from candlemill.sources.store import Store
+from candlemill.sources.store import ARCHIVE_OUTCOMES, Store
 
 log = logging.getLogger(__name__)
 
+# A file of history with this many full days takes some tens of megabytes.
+ARCHIVES_PER_FILE = 512
+
+_OUTCOMES = StructType([*ARCHIVE_OUTCOMES[1:], *schema(source_checksum=STRING)])
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -78,20 +95,58 @@ class IngestReport:
 
 
 def _wanted_names(landed: DataFrame, held: DataFrame) -> DataFrame:
-    """The name of one landed archive for each day that a wanted symbol lacks."""
+    """The name and date of one landed archive for each day that a wanted symbol lacks."""
     return (
         landed.groupBy("symbol", "file_date")
         .agg(*exprs("min(file_name) AS file_name"))
         .join(held, "symbol")
         .where("NOT array_contains(present, file_date)")
-        .select("file_name")
+        .select("file_name", "file_date")
     )
 
 
-def _bars_by_day(landed: DataFrame, sound: DataFrame) -> DataFrame:
-    """The bars of the ``sound`` archives, laid out for history while they are still compressed."""
-    archives = landed.join(sound, "file_name").select("symbol", "file_date", "source_checksum", "content")
-    return decode_archives(archives.repartitionByRange("file_date", "symbol"))
+def _laid_out(landed: DataFrame, sound: DataFrame, count: int, files_per_date: int) -> DataFrame:
+    """The ``sound`` archives, still compressed, with those that share a file of history in one partition.
+
+    The file is computed from the name and is also the key of the join, so one shuffle serves both.
+    """
+    key, file_no = ["file_date", "file_no"], f"pmod(hash(symbol), {files_per_date}) AS file_no"
+    checksums = "map_from_entries(collect_list(struct(file_name, source_checksum))) AS checksums"
+    by_file = sound.selectExpr("*", file_no).groupBy(*key).agg(*exprs(checksums))
+    return (
+        landed.selectExpr("*", file_no)
+        .join(broadcast_if_small(by_file, count), key)
+        .where("map_contains_key(checksums, file_name)")
+        .selectExpr("symbol", *key, "checksums[file_name] AS source_checksum", "content")
+        .repartition(*key)
+    )
+
+
+def _load(
+    store: Store, landed: DataFrame, names: DataFrame, checksums: DataFrame | None, today: date
+) -> tuple[DataFrame, int, int]:
+    """Verify the archives in ``names`` and store the sound ones. Gives the verdicts, and how many passed and failed.
+
+    Archives are opened where they are read. Their content is shuffled once, compressed, and bars never are.
+    """
+    names = materialize(with_published(names, checksums))
+    count, most_per_date = names.groupBy("file_date").count().selectExpr("sum(count)", "max(count)").first()
+    if not count:
+        return empty_frame(store.spark, _OUTCOMES), 0, 0
+
+    names, candidates = names.drop("file_date"), landed
+    if is_small(count):
+        names = F.broadcast(names)
+        candidates = landed.join(names, "file_name", "left_semi")
+    outcomes = materialize(judge_archives(open_archives(candidates).join(names, "file_name")))
+    passed = outcomes.where("status = 'downloaded'").count()
+
+    # The verdicts are logged first, so that later stages of a stopped run still learn of them.
+    store.archive_log.append(outcomes.selectExpr("*", f"{date_literal(today)} AS run_date"))
+    if passed:
+        sound = _laid_out(landed, outcomes.where("bars > 0"), passed, math.ceil(most_per_date / ARCHIVES_PER_FILE))
+        store.history.write_new_days(decode_archives(sound.drop("file_no")), today)
+    return outcomes, passed, count - passed
 
 
 def load_archives(
@@ -104,27 +159,17 @@ def load_archives(
 ) -> IngestReport:
     """Add the days from ``start`` through yesterday that ``symbols``, by default the stored ones, lack.
 
-    What to load is worked out from names alone. The chosen archives are then verified, and only the sound
-    ones are decoded. Shuffles move compressed archives, never bars. Without ``checksums`` nothing is verified.
+    What to load is worked out from the archives' names and the history's inventory, so no stored bar is read.
+    Without ``checksums`` nothing is verified.
     """
     held = materialize(
-        inventory(store.history.read(), start, today, symbols)
+        holdings(store.history.inventory(), start, today, symbols)
         .where("true" if symbols is None else "is_listed")
         .selectExpr("*", f"{max((today - start).days, 0)}L - size(present) AS wanted")
     )
     wanted_days = held.selectExpr("coalesce(sum(wanted), 0)").first()[0]
-
     landed = scan_bars(archives, None, start, today)
-    to_inspect = broadcast_if_small(with_published(_wanted_names(landed, held), checksums), wanted_days)
-    outcomes = materialize(inspect_archives(spread(landed, "symbol", "file_date").join(to_inspect, "file_name")))
-    downloaded, failed = outcomes.selectExpr("count_if(status = 'downloaded')", "count_if(status = 'failed')").first()
-
-    # The verdicts are logged first, so that later stages of a stopped run still learn of them.
-    if downloaded or failed:
-        store.archive_log.append(outcomes.selectExpr("*", f"{date_literal(today)} AS run_date"))
-    if downloaded:
-        sound = broadcast_if_small(outcomes.where("bars > 0").select("file_name", "source_checksum"), downloaded)
-        store.history.write_new_days(_bars_by_day(landed, sound), today)
+    outcomes, downloaded, failed = _load(store, landed, _wanted_names(landed, held), checksums, today)
 
     skipped = wanted_days - downloaded - failed
     log.info("archives from %s: %d downloaded, %d skipped, %d failed", start, downloaded, skipped, failed)
@@ -149,3 +194,32 @@ def backfill_recent_history(
 ) -> IngestReport:
     """Daily catch-up: the stored symbols' holes in the last ``window_days``. An empty history has none."""
     return load_archives(store, archives, checksums, catch_up_start(today, window_days), today)
+
+
+def ingest_archive_folder(store: Store, folder: str, today: date, verify: bool = True) -> DataFrame:
+    """Load a fetcher's folder of loose archives, whatever their symbols and ages, and give each one's ``status``.
+
+    That is 'refused' for today and later, 'stored' if history already had the day, 'mismatch' or 'unreadable' for
+    an archive that the next run tries again, and else 'loaded'. ``verify`` turns the checksums on or off.
+    """
+    archives, checksums = read_archive_tree(store.spark, folder)
+    stored = store.history.inventory().selectExpr("symbol", "file_date", "'stored' AS status")
+    found = materialize(
+        archives.join(stored, ["symbol", "file_date"], "left").selectExpr(
+            "file_name", "symbol", "file_date", f"if(file_date < {date_literal(today)}, status, 'refused') AS status"
+        )
+    )
+    names = found.where("status IS NULL").select("file_name", "file_date")
+    outcomes, loaded, failed = _load(store, archives, names, checksums if verify else None, today)
+    log.info("archives in %s: %d loaded, %d failed", folder, loaded, failed)
+    verdict = f"if(reason IS NULL, 'loaded', if(reason = '{CHECKSUM_MISMATCH}', 'mismatch', 'unreadable'))"
+    judged = found.join(outcomes.select("file_name", "reason"), "file_name", "left")
+    return judged.selectExpr("symbol", "file_date", f"coalesce(status, {verdict}) AS status")
+
+
+def with_stored_totals(days: DataFrame, store: Store) -> DataFrame:
+    """Add the ``bars_stored`` and the ``dollar_volume`` that history holds for each symbol-day, reading no others."""
+    bars = store.history.read_days(days.selectExpr("collect_set(file_date)").first()[0])
+    totals = exprs("count(*) AS bars_stored", f"sum({defined('quote_volume')}) AS dollar_volume")
+    key = ["symbol", "file_date"]
+    return days.join(bars.groupBy(*key).agg(*totals), key, "left").fillna({"bars_stored": 0})

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.execution import materialize
 from candlemill.operators.bars import lookback_slice
-from candlemill.sources.legacy import REPAIRED_FILES, read_store_tree, repair_files, scan_path_layout
+from candlemill.sources.legacy import PACKED_STORE, REPAIRED_FILES, read_store_tree, repair_files, scan_path_layout
+from candlemill.sources.outputs import publish_parquet
 from candlemill.sources.store import Store
-from candlemill.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -31,13 +31,13 @@ def repair_timestamps(spark: SparkSession, source: str | DataFrame, target: str)
     """Write a repaired copy of an old store, given as its folder or as a table of its files.
 
     The source is only read, so a stopped run damages nothing. The copy is packed into a table of paths and
-    contents, which spares the file system millions of tiny files and can itself be a source.
+    contents, which spares the file system millions of tiny files. Every job that takes the
+    folder of an old store takes ``target`` too.
     """
     files = source if isinstance(source, DataFrame) else read_store_tree(spark, source)
-    table = VersionedTable(spark, target, REPAIRED_FILES)
-    table.replace(repair_files(files))
+    publish_parquet(repair_files(files), f"{target}/{PACKED_STORE}")
 
-    written = table.read()
+    written = spark.read.schema(REPAIRED_FILES).parquet(f"{target}/{PACKED_STORE}")
     outcomes = written.where("status IS NOT NULL").drop("content")
     totals = outcomes.selectExpr(*(f"count_if(status = '{status}')" for status in ("fixed", "ok", "error"))).first()
     log.info("timestamp repair: %d files fixed, %d already right, %d unreadable", *totals)

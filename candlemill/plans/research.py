@@ -14,7 +14,7 @@ from candlemill.execution import materialize
 from candlemill.functions import exprs
 from candlemill.functions.numbers import TRADING_DAYS, annualized
 from candlemill.functions.times import days_before
-from candlemill.operators.bars import Symbols, filter_valid_years, for_symbols
+from candlemill.operators.bars import Bars, Symbols, all_bars, filter_valid_years, for_symbols
 from candlemill.operators.correlation import pairwise_correlation
 from candlemill.operators.coverage import stored_symbols
 from candlemill.operators.panel import DailyPanel
@@ -24,9 +24,10 @@ from candlemill.operators.symbols import match_coins, normalize_symbols, unmappe
 from candlemill.operators.universe import UniverseRules, member_names, panel_for
 from candlemill.schemas import BAR_KEY, RESAMPLED_BARS
 from candlemill.sources.catalog import select_instruments
+from candlemill.sources.files import Folder
 from candlemill.sources.json_files import MILLISECONDS_FORMAT, write_bar_records, write_symbol_map
+from candlemill.sources.outputs import publish_parquet
 from candlemill.sources.store import Store
-from candlemill.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -47,23 +48,23 @@ class CrossSection(NamedTuple):
     closes: DataFrame
 
 
-def resampled_table(spark: SparkSession, location: str) -> VersionedTable:
-    """A table of wider bars, ordered by symbol and time. ``read([30])`` reads one width alone."""
-    return VersionedTable(spark, location, RESAMPLED_BARS, "width_minutes", BAR_KEY)
+def read_resampled(spark: SparkSession, location: str) -> DataFrame:
+    """What ``build_resampled`` wrote. A filter on ``width_minutes`` skips the other widths."""
+    return Folder(spark, location).read_parquet(RESAMPLED_BARS)
 
 
 def build_resampled(history: DataFrame, location: str, widths: Collection[int] = (30,)) -> Row | None:
-    """Replace the table at ``location`` by bars of the given widths in minutes, and summarise it.
+    """Make ``location`` a plain Parquet table of bars of the given widths in minutes, and summarise it.
 
-    Bars with corrupt times are left out. Without any others nothing is written and the result is None.
+    Rows are ordered by width, symbol and time. Bars with corrupt times are left out. Without any others nothing is
+    written and the result is None.
     """
     bars = filter_valid_years(history)
     if bars.isEmpty():
         log.warning("history has no bars; %s is left as it is", location)
         return None
-    table = resampled_table(history.sparkSession, location)
-    table.replace(resample(bars, widths))
-    totals = table.read().selectExpr(
+    publish_parquet(resample(bars, widths).orderBy("width_minutes", *BAR_KEY), location)
+    totals = read_resampled(history.sparkSession, location).selectExpr(
         "count(*) AS num_rows",
         "count(DISTINCT symbol) AS symbols",
         "string(min(open_time)) AS first_time",
@@ -93,16 +94,16 @@ def export_current_bars(store: Store, location: str, symbols: Symbols = None) ->
 
 
 def build_symbol_map(coin_lists: DataFrame, catalog: DataFrame, location: str) -> SymbolMapReport:
-    """Match a second venue's coins to the tradable symbols and write the map in both directions."""
+    """Match a second venue's coins to the tradable symbols and write both directions to a JSON file."""
     matches = materialize(match_coins(normalize_symbols(coin_lists), select_instruments(catalog)))
     coins, mappings = matches.selectExpr("count(*)", "count(symbol)").first()
-    write_symbol_map(matches, mappings, location)
+    write_symbol_map(matches, location)
     log.info("symbol map written with %d mappings; %d coins have no symbol", mappings, coins - mappings)
     return SymbolMapReport(matches, unmapped_symbols(matches), mappings)
 
 
 def cross_section_report(
-    history: DataFrame, live: DataFrame, today: date, size: int = 10, lookback_days: int = 20, latest_dates: int = 5
+    history: Bars, live: DataFrame, today: date, size: int = 10, lookback_days: int = 20, latest_dates: int = 5
 ) -> CrossSection:
     """Compare the most liquid symbols over recent days, today's live bars included.
 
@@ -110,9 +111,9 @@ def cross_section_report(
     """
     yesterday, rules = days_before(today, 1), UniverseRules(size=size)
     members = member_names(panel_for(history, yesterday, rules), yesterday, rules)
-    members = members or [row.symbol for row in stored_symbols(history).orderBy("symbol").take(size)]
+    members = members or [row.symbol for row in stored_symbols(all_bars(history)).orderBy("symbol").take(size)]
 
-    panel = DailyPanel.from_bars(load_series(history, live, today, members, lookback_days))
+    panel = DailyPanel.from_bars(load_series(all_bars(history), live, today, members, lookback_days))
     returns = panel.returns()
     summary = returns.groupBy("symbol").agg(
         F.max(F.when(F.unix_date("date").isin(panel.calendar[-1:]), F.col("close"))).alias("last_close"),

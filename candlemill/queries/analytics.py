@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.functions.times import days_before
 from candlemill.operators import models, peers, returns, statistics
 from candlemill.operators.stitching import load_series
-from candlemill.queries.snapshot import TODAY, minute_bars
+from candlemill.queries.snapshot import TODAY, indexed_bars, minute_bars
 from candlemill.queries.sql_parts import (
     BARS,
     DISTINCT_BARS,
@@ -52,7 +52,7 @@ FROM {_bar_returns_sql()}
 
 def top_latest_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 symbols whose latest 20 bars of the last two days were the most volatile."""
-    return returns.top_latest_volatility(minute_bars(spark, data_dir), days_before(TODAY, 2))
+    return returns.top_latest_volatility(indexed_bars(spark, data_dir), days_before(TODAY, 2))
 
 
 TOP_LATEST_VOLATILITY_SQL = f"""

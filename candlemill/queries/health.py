@@ -130,7 +130,7 @@ FROM daily_closes GROUP BY date ORDER BY date DESC LIMIT 6
 def provisional_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each provisional close is from the official one that history now gives."""
     data = Dataset(spark, data_dir)
-    return quality.provisional_drift(data["daily_closes"], data["minute_bars"])
+    return quality.provisional_drift(data["daily_closes"], data.history())
 
 
 PROVISIONAL_DRIFT_SQL = f"""
@@ -176,7 +176,7 @@ FROM {BARS} GROUP BY symbol
 def feed_history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the feed missed or got wrong, measured against the archived history."""
     data = Dataset(spark, data_dir)
-    return quality.feed_history_reconciliation(decode_closed_ticks(data["feed_messages"]), data["minute_bars"])
+    return quality.feed_history_reconciliation(decode_closed_ticks(data["feed_messages"]), data.history())
 
 
 FEED_HISTORY_RECONCILIATION_SQL = f"""

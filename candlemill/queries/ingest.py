@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.execution import spread
 from candlemill.functions import exprs
@@ -10,8 +11,8 @@ from candlemill.functions.times import in_valid_years
 from candlemill.operators import bars, coverage
 from candlemill.plans import ingest, migrate
 from candlemill.queries.snapshot import TODAY, empty_store, minute_bars, seeded_store
-from candlemill.queries.sql_parts import LISTED, PAGE_BARS, TICKS
-from candlemill.schemas import MINUTE_BARS
+from candlemill.queries.sql_parts import LISTED, TICKS, page_bars
+from candlemill.schemas import BAR_TIMES, MINUTE_BARS
 from candlemill.session import work_folder
 from candlemill.sources import archives, catalog, feed, legacy
 from candlemill.sources.dataset import Dataset
@@ -87,7 +88,7 @@ def decode_rest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.decode_rest_pages(Dataset(spark, data_dir)["rest_pages"])
 
 
-DECODE_REST_PAGES_SQL = f"SELECT * FROM {PAGE_BARS}"
+DECODE_REST_PAGES_SQL = f"SELECT * FROM {page_bars('rest_pages')}"
 
 
 def write_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +116,14 @@ def backfill_recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.backfill_recent_history(store, data["day_archives"], data["archive_checksums"], TODAY).by_day()
 
 
+def history_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored inventory of symbol-days, after the daily catch-up added its days to the history."""
+    data = Dataset(spark, data_dir)
+    store = seeded_store(data)
+    ingest.backfill_recent_history(store, data["day_archives"], data["archive_checksums"], TODAY)
+    return store.history.inventory()
+
+
 def job_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily catch-up and the timestamp repair, and total the files and bars of each by outcome."""
     loaded = backfill_recent_history(spark, data_dir).selectExpr("'backfill' AS job", "status", "bars_added AS bars")
@@ -129,12 +138,12 @@ def scan_path_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The true times of the old history's bars, whether a file held milliseconds or microseconds.
+    """The true times of every bar in the old store, whether its file held milliseconds or microseconds.
 
-    Bars whose time is missing or implausible in either unit are left out.
+    A time that is missing, or implausible in either unit, is null.
     """
-    epochs = legacy.stored_epochs(Dataset(spark, data_dir)["store_files"])
-    return bars.normalize_epochs(epochs).where(in_valid_years("open_time"))
+    times = bars.normalize_epochs(legacy.stored_epochs(Dataset(spark, data_dir)["store_files"]))
+    return times.withColumns({name: F.expr(f"if({in_valid_years(name)}, {name}, NULL)") for name in BAR_TIMES})
 
 
 def repair_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

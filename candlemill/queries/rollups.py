@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.functions.times import days_before
 from candlemill.operators import rollups
 from candlemill.operators.quality import table_summary
-from candlemill.plans import daily, research
-from candlemill.queries.snapshot import NOW, TODAY, YESTERDAY, empty_store, minute_bars, seeded_store
+from candlemill.plans import daily, publish, research
+from candlemill.queries import symbols
+from candlemill.queries.snapshot import NOW, TODAY, YESTERDAY, empty_store, indexed_bars, minute_bars, seeded_store
 from candlemill.queries.sql_parts import (
     BARS,
     OHLCV,
@@ -45,7 +46,7 @@ LIVE_DAILY_OHLCV_SQL = f"SELECT * FROM {live_days(_LIVE_TODAY)}"
 
 def hourly_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly average price, dollar volume and trades over the last seven days."""
-    return rollups.hourly_vwap(minute_bars(spark, data_dir), days_before(TODAY, 7))
+    return rollups.hourly_vwap(indexed_bars(spark, data_dir), days_before(TODAY, 7))
 
 
 HOURLY_VWAP_SQL = f"""
@@ -58,7 +59,7 @@ FROM {BARS} WHERE date >= DATE '2025-01-03' GROUP BY 1, 2
 def _rebuilt_bars(spark: SparkSession, data_dir: str, widths: list[int]) -> DataFrame:
     location = work_folder(spark, "resampled")
     research.build_resampled(minute_bars(spark, data_dir), location, widths)
-    return research.resampled_table(spark, location).read()
+    return research.read_resampled(spark, location)
 
 
 def _resampled_sql(minutes: int) -> str:
@@ -150,3 +151,20 @@ def midnight_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     store = seeded_store(data)
     daily.midnight_rollover(store, data["day_archives"], data["archive_checksums"], TODAY)
     return store.daily.read()
+
+
+def publish_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored daily table, replace it by a rebuild of all outputs, and read what lies at their paths."""
+    data, location = Dataset(spark, data_dir), work_folder(spark, "outputs")
+    publish.publish_daily(data["daily_closes"], location)
+    publish.publish_outputs(data["minute_bars"], data["coin_lists"], data["catalog_pages"], location)
+    return publish.read_outputs(spark, location)
+
+
+PUBLISH_OUTPUTS_SQL = f"""
+SELECT * FROM ({BUILD_DAILY_CLOSES_SQL})
+JOIN (
+    SELECT {OPEN_DATE} AS date, symbol, count(*) AS half_hours, CAST(sum(num_trades) AS BIGINT) AS half_hour_trades
+    FROM ({RESAMPLE_BARS_SQL}) GROUP BY 1, 2) USING (date, symbol)
+LEFT JOIN (SELECT symbol, coin FROM ({symbols.BUILD_SYMBOL_MAP_SQL}) WHERE is_reverse) USING (symbol)
+"""

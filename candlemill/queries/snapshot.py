@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.times import days_before
+from candlemill.operators.bars import Bars
 from candlemill.plans.daily import snapshot_time
 from candlemill.session import work_folder
 from candlemill.sources.dataset import Dataset
@@ -22,6 +23,11 @@ def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir)["minute_bars"]
 
 
+def indexed_bars(spark: SparkSession, data_dir: str) -> Bars:
+    """The same for queries on recent days, with the dataset's inventory if it has one."""
+    return Dataset(spark, data_dir).history()
+
+
 def empty_store(spark: SparkSession) -> Store:
     """A new store without any rows."""
     return Store(spark, work_folder(spark, "store"))

@@ -126,11 +126,14 @@ FIRST_CLOSED_TICKS = f"""(
     SELECT * FROM {TICKS} WHERE is_closed
     QUALIFY row_number() OVER (PARTITION BY symbol, open_time ORDER BY seq) = 1)"""
 
-PAGE_BARS = f"""(
+
+def page_bars(pages: str) -> str:
+    """The closed bars in a table of pages."""
+    return f"""(
     WITH page_rows AS (
         SELECT request_id, symbol, end_ms, generate_subscripts(entries, 1) AS row_no,
             [TRY_CAST(cell AS DOUBLE) FOR cell IN json_extract_string(unnest(entries), '$[*]')[:11]] AS cells
-        FROM (SELECT *, json_extract(CASE WHEN json_valid(body) THEN body END, '$[*]') AS entries FROM rest_pages)),
+        FROM (SELECT *, json_extract(CASE WHEN json_valid(body) THEN body END, '$[*]') AS entries FROM {pages})),
     sound AS MATERIALIZED (
         SELECT * FROM page_rows
         QUALIFY bool_and(coalesce(len([1 FOR cell IN cells IF isfinite(cell)]) = 11, false))

@@ -15,11 +15,11 @@ from candlemill.queries.sql_parts import (
     FIRST_CLOSED_TICKS,
     OHLCV,
     OPEN_DATE,
-    PAGE_BARS,
     TAKER_SUMS,
     TICKS,
     VWAP,
     bucket,
+    page_bars,
     with_provisional_days,
 )
 from candlemill.schemas import LONG, STRING, TIMESTAMP, schema
@@ -27,7 +27,8 @@ from candlemill.session import work_folder
 from candlemill.sources.dataset import Dataset
 from candlemill.sources.feed import valid_ticks
 from candlemill.sources.tables import AppendLog
-from candlemill.streaming import aggregates, closes, gaps, live, ticks
+from candlemill.streaming import aggregates, closes, deployment, gaps, live, stalls, ticks
+from candlemill.streaming.runner import await_all
 
 
 def stream_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,25 +96,70 @@ def stream_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's closed bars, with their holes repaired from backfill pages."""
     data, store = Dataset(spark, data_dir), empty_store(spark)
     gaps.start_gap_filling(store, data.stream("feed_messages"), lambda: data["rest_pages"]).awaitTermination()
-    return store.live.closed_bars()
+    return store.live.closed_bars().drop("landed_at")
 
 
 STREAM_GAP_FILL_SQL = f"""
 SELECT symbol, source, {BAR} FROM (
     SELECT symbol, 'feed' AS source, seq AS arrival, 0 AS row_no, {BAR} FROM {TICKS} WHERE is_closed
     UNION ALL
-    SELECT page.symbol, 'fill', request_id, row_no, {BAR} FROM {PAGE_BARS} page
+    SELECT page.symbol, 'fill', request_id, row_no, {BAR} FROM {page_bars("rest_pages")} page
     SEMI JOIN ({STREAM_GAP_DETECT_SQL}) gap
         ON gap.symbol = page.symbol AND open_time >= gap_start AND close_time < gap_end)
 QUALIFY row_number() OVER (PARTITION BY symbol, open_time ORDER BY source, arrival, row_no) = 1
 """
 
 
+def refill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same once a second stream has also used the pages that landed late."""
+    data, store = Dataset(spark, data_dir), empty_store(spark)
+    sources = (lambda: data["rest_pages"], lambda: data["late_pages"])
+    await_all(
+        gaps.start_gap_filling(store, data.stream("feed_messages"), *sources),
+        gaps.start_refills(store, data.stream("late_pages")),
+    )
+    return store.live.closed_bars()
+
+
+REFILL_GAPS_SQL = f"""
+WITH filled AS ({STREAM_GAP_FILL_SQL})
+SELECT symbol, source, CAST(NULL AS TIMESTAMPTZ) AS landed_at, {BAR} FROM filled
+UNION ALL (
+    SELECT page.symbol, 'refill', landed_at, {BAR} FROM {page_bars("late_pages")} page
+    JOIN (SELECT request_id, landed_at FROM late_pages) USING (request_id)
+    SEMI JOIN ({STREAM_GAP_DETECT_SQL}) gap
+        ON gap.symbol = page.symbol AND open_time >= gap_start AND close_time < gap_end
+    ANTI JOIN filled USING (symbol, open_time)
+    QUALIFY row_number() OVER (PARTITION BY page.symbol, open_time ORDER BY landed_at, request_id, row_no) = 1)
+"""
+
+
+def stream_stall_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that a symbol's newest bar grew over ten minutes old, and when a newer one came."""
+    alerts = stalls.StallAlerts(spark, work_folder(spark, "stalls"))
+    alerts.start(Dataset(spark, data_dir).stream("feed_messages")).awaitTermination()
+    return alerts.read()
+
+
+STREAM_STALL_ALERTS_SQL = f"""
+WITH advancing AS (
+    SELECT seq, symbol, open_time, received_at FROM {TICKS} JOIN feed_messages USING (seq)
+    WINDOW earlier AS (PARTITION BY symbol ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY coalesce(open_time > max(open_time) OVER earlier, true)),
+waits AS (
+    SELECT symbol, open_time AS last_bar, lead(received_at) OVER (PARTITION BY symbol ORDER BY seq) AS resumed_at
+    FROM advancing)
+SELECT *, (epoch_us(coalesce(resumed_at, (SELECT max(received_at) FROM feed_messages))) - epoch_us(last_bar)) // 1000
+    AS age_ms
+FROM waits WHERE age_ms > 600000
+"""
+
+
 def stream_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live tier of the stored symbols: today's closed bars with gaps filled, and each current bar."""
     data, store = Dataset(spark, data_dir), empty_store(spark)
-    symbols = stored_symbols(data["minute_bars"])
-    live.start_live_store(store, data.stream("feed_messages"), lambda: data["rest_pages"], symbols).awaitTermination()
+    messages, symbols = data.stream("feed_messages"), stored_symbols(data["minute_bars"])
+    live.start_live_store(store, messages, lambda: data["rest_pages"], symbols=symbols).awaitTermination()
     return store.live.read().drop("row_no")
 
 
@@ -204,7 +250,7 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's messages, rejects, symbols and closed bars for every hour; the last two are estimates."""
     location = work_folder(spark, "feed-coverage")
     aggregates.start_feed_coverage(Dataset(spark, data_dir).stream("feed_messages"), location).awaitTermination()
-    return aggregates.feed_coverage_table(spark, location).read()
+    return aggregates.read_feed_coverage(spark, location)
 
 
 def stream_archive_closes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,6 +261,14 @@ def stream_archive_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.daily.read()
 
 
+def stream_with_scheduled_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table after the store ran as deployed: the feed with its snapshots, and four updates a day."""
+    data = Dataset(spark, data_dir)
+    store = seeded_store(data)
+    deployment.start_with_scheduled_updates(store, data).awaitTermination()
+    return store.daily.read()
+
+
 def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty store from archives and feed, and read it as one continuous series."""
     store = empty_store(spark)

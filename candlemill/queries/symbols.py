@@ -29,7 +29,7 @@ WHERE coin != ''
 
 def build_symbol_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the two-way map, and give every coin with its listed symbol or null."""
-    data, location = Dataset(spark, data_dir), work_folder(spark, "symbol-map")
+    data, location = Dataset(spark, data_dir), f"{work_folder(spark, 'names')}/map.json"
     return research.build_symbol_map(data["coin_lists"], data["catalog_pages"], location).matches
 
 
@@ -53,7 +53,7 @@ UNMAPPED_SYMBOLS_SQL = f"SELECT coin FROM ({BUILD_SYMBOL_MAP_SQL}) WHERE symbol
 
 def translate_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily closes under the second venue's names and translated back, by way of the written map."""
-    data, location = Dataset(spark, data_dir), work_folder(spark, "symbol-map")
+    data, location = Dataset(spark, data_dir), f"{work_folder(spark, 'names')}/map.json"
     research.build_symbol_map(data["coin_lists"], data["catalog_pages"], location)
     mapping = read_symbol_map(spark, location)
     closes = data["daily_closes"].select("date", "symbol", "close")

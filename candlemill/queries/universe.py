@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.times import days_before
-from candlemill.operators import correlation, liquidity, panel, universe
+from candlemill.operators import correlation, liquidity, panel, signals, universe
 from candlemill.operators import momentum as strategy
 from candlemill.operators.universe import UniverseRules
 from candlemill.plans import research
-from candlemill.queries.snapshot import TODAY, YESTERDAY, minute_bars
+from candlemill.queries.snapshot import TODAY, YESTERDAY, indexed_bars, minute_bars
 from candlemill.queries.sql_parts import BARS, LOG_RETURN, cleaned, panel_returns, stitched, symbol_days
 from candlemill.sources.dataset import Dataset
 
@@ -114,7 +114,7 @@ SELECT symbol, count(*) AS days, avg(dollar_volume) AS avg_daily_dv FROM {symbol
 
 def liquidity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's dollar volume, average price and daily average over the 20-day lookback."""
-    return liquidity.liquidity_stats(minute_bars(spark, data_dir), YESTERDAY)
+    return liquidity.liquidity_stats(indexed_bars(spark, data_dir), YESTERDAY)
 
 
 LIQUIDITY_STATS_SQL = f"""
@@ -126,7 +126,7 @@ FROM {BARS} WHERE {_IN_LOOKBACK} GROUP BY symbol
 
 def top_dollar_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yesterday's ten most traded symbols."""
-    return liquidity.top_dollar_volume(minute_bars(spark, data_dir), YESTERDAY)
+    return liquidity.top_dollar_volume(indexed_bars(spark, data_dir), YESTERDAY)
 
 
 TOP_DOLLAR_VOLUME_SQL = f"""
@@ -140,7 +140,7 @@ QUALIFY place <= 10
 
 def top_taker_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten liquid symbols with the most aggressive buying since yesterday began."""
-    return liquidity.top_taker_ratio(minute_bars(spark, data_dir), YESTERDAY)
+    return liquidity.top_taker_ratio(indexed_bars(spark, data_dir), YESTERDAY)
 
 
 TOP_TAKER_RATIO_SQL = f"""
@@ -154,7 +154,7 @@ QUALIFY place <= 10
 
 def volatility_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which symbols move enough to be traded, and which are pegged or too new."""
-    return universe.volatility_screen(minute_bars(spark, data_dir), YESTERDAY)
+    return universe.volatility_screen(indexed_bars(spark, data_dir), YESTERDAY)
 
 
 VOLATILITY_SCREEN_SQL = f"""
@@ -165,7 +165,7 @@ FROM {panel_returns(symbol_days(_IN_LOOKBACK))} GROUP BY symbol
 
 def top_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most liquid symbols that pass the volatility screen, without the persistence test."""
-    return universe.build_universe(minute_bars(spark, data_dir), YESTERDAY, UniverseRules(persistence_days=1))
+    return universe.build_universe(indexed_bars(spark, data_dir), YESTERDAY, UniverseRules(persistence_days=1))
 
 
 TOP_LIQUIDITY_SQL = f"""
@@ -176,7 +176,7 @@ FROM ({LIQUIDITY_STATS_SQL}) JOIN ({VOLATILITY_SCREEN_SQL}) USING (symbol) WHERE
 
 def rank_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that ranked among the 75 most liquid on each of the five latest dates."""
-    return universe.rank_persistence(minute_bars(spark, data_dir), YESTERDAY)
+    return universe.rank_persistence(indexed_bars(spark, data_dir), YESTERDAY)
 
 
 RANK_PERSISTENCE_SQL = f"""
@@ -190,7 +190,7 @@ GROUP BY symbol HAVING worst_rank <= 75 AND count(*) = (SELECT count(DISTINCT da
 
 def build_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most liquid tradable symbols as of yesterday."""
-    return universe.build_universe(minute_bars(spark, data_dir), YESTERDAY).drop("place")
+    return universe.build_universe(indexed_bars(spark, data_dir), YESTERDAY).drop("place")
 
 
 BUILD_UNIVERSE_SQL = f"SELECT symbol, dollar_volume FROM {_universes_sql(50)}"
@@ -198,7 +198,7 @@ BUILD_UNIVERSE_SQL = f"SELECT symbol, dollar_volume FROM {_universes_sql(50)}"
 
 def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The universe in name order, with each member's first and last stored day."""
-    return universe.universe_coverage(minute_bars(spark, data_dir), YESTERDAY)
+    return universe.universe_coverage(indexed_bars(spark, data_dir), YESTERDAY)
 
 
 UNIVERSE_COVERAGE_SQL = f"""
@@ -211,7 +211,8 @@ FROM minute_bars SEMI JOIN ({BUILD_UNIVERSE_SQL}) USING (symbol) GROUP BY symbol
 def universe_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols added and removed between the top ten of 30 days ago and the present universe."""
     earlier, top_ten = days_before(TODAY, 30), UniverseRules(size=10)
-    days = panel.DailyPanel.from_bars(minute_bars(spark, data_dir), days_before(earlier, top_ten.reach_days), YESTERDAY)
+    first = days_before(earlier, top_ten.reach_days)
+    days = panel.DailyPanel.from_bars(indexed_bars(spark, data_dir), first, YESTERDAY)
     past, present = universe.universe_on(days, earlier, top_ten), universe.universe_on(days, YESTERDAY)
     return universe.universe_turnover(past, present)
 
@@ -238,7 +239,7 @@ def universe_exit_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of the universe's daily returns over the last 20 days."""
-    return correlation.return_correlation(minute_bars(spark, data_dir), YESTERDAY)
+    return correlation.return_correlation(indexed_bars(spark, data_dir), YESTERDAY)
 
 
 RETURN_CORRELATION_SQL = _correlations_sql(
@@ -248,7 +249,7 @@ RETURN_CORRELATION_SQL = _correlations_sql(
 
 def _cross_section(spark: SparkSession, data_dir: str) -> research.CrossSection:
     data = Dataset(spark, data_dir)
-    return research.cross_section_report(data["minute_bars"], data["live_bars"], TODAY)
+    return research.cross_section_report(data.history(), data["live_bars"], TODAY)
 
 
 _TOP_TEN = f"""(
@@ -291,7 +292,7 @@ SELECT date, symbol, close FROM {_TOP_TEN_DAYS} QUALIFY dense_rank() OVER (ORDER
 
 def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's change in price over the last 20 panel dates."""
-    return strategy.momentum(minute_bars(spark, data_dir), YESTERDAY)
+    return strategy.momentum(indexed_bars(spark, data_dir), YESTERDAY)
 
 
 MOMENTUM_SQL = f"""
@@ -321,7 +322,7 @@ RANK_ZSCORE_SQL = f"SELECT symbol, dollar_volume, {_ranks_sql('true', 'dollar_vo
 def long_short_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Momentum positions and their weights across the whole universe of 50."""
     rules = strategy.MomentumRules(universe=universe.DEFAULT_RULES)
-    signal = strategy.momentum_signal(minute_bars(spark, data_dir), YESTERDAY, rules)
+    signal = strategy.momentum_signal(indexed_bars(spark, data_dir), YESTERDAY, rules)
     return signal.select("symbol", "position", "weight")
 
 
@@ -330,7 +331,7 @@ LONG_SHORT_WEIGHTS_SQL = f"SELECT symbol, position, weight FROM {_signals_sql(_Y
 
 def momentum_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long and short positions in the 20 most liquid symbols by momentum, weighted by dollar volume."""
-    return strategy.momentum_signal(minute_bars(spark, data_dir), YESTERDAY)
+    return strategy.momentum_signal(indexed_bars(spark, data_dir), YESTERDAY)
 
 
 MOMENTUM_SIGNAL_SQL = f"SELECT * EXCLUDE (as_of) FROM {_signals_sql(_YESTERDAY_ONLY)}"
@@ -361,3 +362,42 @@ FROM {_signals_sql(_EVERY_DATE)} signal
 LEFT JOIN moves held ON held.symbol = signal.symbol AND held.date = as_of
 LEFT JOIN moves later ON later.symbol = signal.symbol AND later.step = held.step + 1
 """
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily return, turnover, equity and drawdown of the long-short momentum portfolio, before costs."""
+    return strategy.momentum_backtest(minute_bars(spark, data_dir))
+
+
+MOMENTUM_BACKTEST_SQL = f"""
+WITH dates AS (SELECT as_of, row_number() OVER (ORDER BY as_of) AS step FROM {_EVERY_DATE}),
+held AS MATERIALIZED (SELECT * FROM ({MOMENTUM_SIGNAL_HISTORY_SQL}) JOIN dates USING (as_of) WHERE weight != 0),
+changes AS (
+    SELECT * FROM held FULL JOIN (SELECT step + 1 AS step, symbol, weight AS earlier FROM held) USING (step, symbol)),
+days AS (
+    SELECT dates.as_of, count(weight) AS positions, count(weight) - count(next_return) AS unpriced,
+        coalesce(sum(weight * next_return), 0) AS portfolio_return,
+        sum(abs(coalesce(weight, 0) - coalesce(earlier, 0))) AS turnover
+    FROM dates LEFT JOIN changes USING (step) WHERE step >= (SELECT min(step) FROM held) GROUP BY 1)
+SELECT *, equity / greatest(max(equity) OVER (ORDER BY as_of), 1) - 1 AS drawdown
+FROM (SELECT *, product(1 + portfolio_return) OVER (ORDER BY as_of) AS equity FROM days)
+"""
+
+
+def open_volume_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minus the ten-day correlation of open and volume for every daily row, standardised across the market."""
+    return signals.open_volume_signal(Dataset(spark, data_dir)["daily_closes"])
+
+
+OPEN_VOLUME_SIGNAL_SQL = """
+WITH days AS (SELECT *, dense_rank() OVER (ORDER BY date) AS step FROM daily_closes),
+signals AS (
+    SELECT own.date, own.symbol,
+        CASE WHEN count(past.step) = 10 AND min(past.open) < max(past.open) AND min(past.volume) < max(past.volume)
+            THEN -corr(past.open, past.volume) END AS signal
+    FROM days own LEFT JOIN (SELECT * FROM days WHERE isfinite(open) AND isfinite(volume)) past
+        ON past.symbol = own.symbol AND past.step BETWEEN own.step - 9 AND own.step
+    GROUP BY 1, 2)
+SELECT *, (signal - avg(signal) OVER market) / nullif(stddev_samp(signal) OVER market, 0) AS z_score
+FROM signals WINDOW market AS (PARTITION BY date)
+"""

@@ -47,6 +47,9 @@ _TAKER_FIELDS = {name: BAR_FIELDS[name] for name in TAKER_TOTALS}
 # Stored tables.
 MINUTE_BARS = schema(symbol=STRING, file_date=DATE, **BAR_FIELDS)
 HISTORY = schema(symbol=STRING, file_date=DATE, **BAR_FIELDS, line_no=INT, source_checksum=STRING)
+INVENTORY = schema(
+    symbol=STRING, file_date=DATE, num_rows=LONG, first_time=TIMESTAMP, last_time=TIMESTAMP, missing_minutes=LONG
+)
 LIVE_BARS = schema(symbol=STRING, tier=STRING, row_no=LONG, **BAR_FIELDS)
 TICKS = schema(seq=LONG, symbol=STRING, **BAR_FIELDS, is_closed=BOOLEAN)
 GAPS = schema(seq=LONG, symbol=STRING, gap_start=TIMESTAMP, gap_end=TIMESTAMP, missing_bars=LONG)
@@ -60,6 +63,7 @@ DAY_ARCHIVES = schema(file_name=STRING, symbol=STRING, file_date=DATE, landed_at
 ARCHIVE_CHECKSUMS = schema(file_name=STRING, body=STRING)
 FEED_MESSAGES = schema(seq=LONG, received_at=TIMESTAMP, channel=STRING, payload=STRING)
 REST_PAGES = schema(request_id=LONG, symbol=STRING, start_ms=LONG, end_ms=LONG, body=STRING)
+LATE_PAGES = schema(request_id=LONG, symbol=STRING, start_ms=LONG, end_ms=LONG, landed_at=TIMESTAMP, body=STRING)
 CATALOG_PAGES = schema(catalog_id=LONG, fetched_at=TIMESTAMP, body=STRING)
 COIN_LISTS = schema(list_id=LONG, body=STRING)
 STORE_FILES = schema(file_path=STRING, content=BINARY)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from candlemill.execution import empty_frame, small_batches, spread
+from candlemill.execution import empty_frame, materialize, small_batches, spread
 from candlemill.functions import computed_once
 from candlemill.functions.text import first_token, parse_count, parse_epoch, parse_number
 from candlemill.operators.bars import normalize_epochs
@@ -34,8 +34,10 @@ from candlemill.schemas import (
 from candlemill.sources.files import Folder
 
 SIDECAR_SUFFIX = ".CHECKSUM"
+CHECKSUM_MISMATCH = "checksum mismatch"
 
-_ARCHIVE_NAME = r"\A(.+)-1m-(\d{4}-\d\d-\d\d)\.zip\z"
+_ARCHIVE_PATH = r"\A([^/]+)/1m/\1-1m-(\d{4}-\d\d-\d\d)\.zip(\.CHECKSUM)?\z"
+_SCHEME = r"\A[^/]*/+"
 _INTEGER = re.compile(r"\s*[+-]?[0-9]+\s*")
 _CELL_PARSERS = {TIMESTAMP: parse_epoch, DOUBLE: parse_number, LONG: parse_count}
 # Unzipped text is several times larger than its archive, so it is passed on in small batches.
@@ -51,23 +53,41 @@ def bar_cells(cells: str) -> list[str]:
 
 
 def read_archive_tree(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    """Loose ``.zip`` and checksum files anywhere under a folder, as the archive and the checksum table."""
-    if not Folder(spark, location).exists():
+    """A fetcher's folder as the archive and the checksum table.
+
+    Archives lie at ``<symbol>/1m/<symbol>-1m-<date>.zip`` with their checksum files beside them. Other files are
+    ignored, and a folder that does not exist has none.
+    """
+    root = Folder(spark, location)
+    if not root.exists():
         return empty_frame(spark, DAY_ARCHIVES), empty_frame(spark, ARCHIVE_CHECKSUMS)
 
-    def files(pattern: str) -> DataFrame:
-        found = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-        return found.selectExpr("substring_index(path, '/', -1) AS file_name", "*")
+    def files(suffix: str) -> DataFrame:
+        return spark.read.load(root.uri, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.zip{suffix}")
+
+    def located(found: DataFrame) -> DataFrame:
+        relative = f"substr(regexp_replace(path, r'{_SCHEME}', ''), {len(re.sub(_SCHEME, '', root.uri)) + 2})"
+        return found.selectExpr(
+            "substring_index(path, '/', -1) AS file_name",
+            f"regexp_extract({relative}, r'{_ARCHIVE_PATH}', 1) AS symbol",
+            f"try_cast(regexp_extract({relative}, r'{_ARCHIVE_PATH}', 2) AS DATE) AS file_date",
+            "* EXCEPT (path)",
+        ).where("file_date IS NOT NULL")
+
+    # Spark's reader passes over files without bytes, but such an archive is a failure to report.
+    zips = files("")
+    readable = located(zips).withColumnRenamed("modificationTime", "landed_at").select(*DAY_ARCHIVES.names)
+    empty = located(_listed_paths(zips)).join(readable, "file_name", "left_anti").selectExpr("*", "X'' AS content")
+    checksums = located(files(SIDECAR_SUFFIX)).selectExpr("file_name", "string(content) AS body")
+    return readable.unionByName(materialize(empty), allowMissingColumns=True), checksums
 
-    archives = files("*.zip").selectExpr(
-        "file_name",
-        f"regexp_extract(file_name, r'{_ARCHIVE_NAME}', 1) AS symbol",
-        f"try_cast(regexp_extract(file_name, r'{_ARCHIVE_NAME}', 2) AS DATE) AS file_date",
-        "modificationTime AS landed_at",
-        "content",
-    )
-    checksums = files(f"*{SIDECAR_SUFFIX}").selectExpr("file_name", "string(content) AS body")
-    return archives.where("file_date IS NOT NULL"), checksums
+
+def _listed_paths(files: DataFrame) -> DataFrame:
+    """The ``path`` of each file that a scan has listed. The list stays in the JVM."""
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).selectExpr("url_decode(replace(value, '+', '%2B')) AS path")
 
 
 def with_published(archives: DataFrame, checksums: DataFrame | None) -> DataFrame:
@@ -141,32 +161,33 @@ def _unzipped_schema(archives: DataFrame, lines: DataType) -> StructType:
     return StructType([*carried, *schema(error=STRING, lines=lines)])
 
 
-def inspect_archives(archives: DataFrame) -> DataFrame:
-    """Check archives that carry their ``published`` digest, without decoding their cells.
+def open_archives(archives: DataFrame) -> DataFrame:
+    """Each archive's ``digest`` and its number of ``lines`` or its ``error``, in place of its content."""
+    hashed = archives.selectExpr("file_name", "symbol", "file_date", "sha2(content, 256) AS digest", "content")
+    return hashed.mapInArrow(_count_lines, _unzipped_schema(hashed, INT))
+
+
+def judge_archives(opened: DataFrame) -> DataFrame:
+    """The verdict on opened archives that carry their ``published`` digest.
 
     ``status`` is 'failed', with a ``reason``, for a wrong checksum or unreadable content, else 'downloaded'.
     A sound archive has its number of ``bars`` and its published ``source_checksum``.
     """
-    verdict = f"{_verdict('sha2(content, 256)')} AS verdict"
-    checked = archives.selectExpr("file_name", "symbol", "file_date", "published", verdict, "content")
-    return (
-        checked.mapInArrow(_count_lines, _unzipped_schema(checked, INT))
-        .selectExpr("*", "if(verdict = 'mismatch', 'checksum mismatch', error) AS reason")
-        .selectExpr(
-            "file_name",
-            "symbol",
-            "file_date",
-            "if(reason IS NULL, 'downloaded', 'failed') AS status",
-            "reason",
-            "if(reason IS NULL, bigint(lines), 0) AS bars",
-            "if(reason IS NULL, published, NULL) AS source_checksum",
-        )
+    reason = f"if({_verdict('digest')} = 'mismatch', '{CHECKSUM_MISMATCH}', error) AS reason"
+    return opened.selectExpr("*", reason).selectExpr(
+        "file_name",
+        "symbol",
+        "file_date",
+        "if(reason IS NULL, 'downloaded', 'failed') AS status",
+        "reason",
+        "if(reason IS NULL, bigint(lines), 0) AS bars",
+        "if(reason IS NULL, published, NULL) AS source_checksum",
     )
 
 
 def unreadable_archives(archives: DataFrame) -> DataFrame:
     """The archives that hold no usable CSV file, with the reason, whatever their checksum."""
-    outcomes = inspect_archives(with_published(spread(archives, "file_name"), None))
+    outcomes = judge_archives(with_published(open_archives(spread(archives, "file_name")), None))
     return outcomes.where("status = 'failed'").selectExpr("file_name", "symbol", "file_date", "reason")
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
 from candlemill.execution import underuses_cores
+from candlemill.operators.bars import Bars
+from candlemill.operators.inventory import InventoriedBars
 from candlemill.session import configure
 from candlemill.sources.files import Folder
 
@@ -17,6 +19,7 @@ TABLE_SCHEMAS = {
     "archive_checksums": schemas.ARCHIVE_CHECKSUMS,
     "feed_messages": schemas.FEED_MESSAGES,
     "rest_pages": schemas.REST_PAGES,
+    "late_pages": schemas.LATE_PAGES,
     "catalog_pages": schemas.CATALOG_PAGES,
     "coin_lists": schemas.COIN_LISTS,
     "store_files": schemas.STORE_FILES,
@@ -43,6 +46,13 @@ class Dataset:
         """A table as it stands now, read with its declared schema."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def history(self) -> Bars:
+        """``minute_bars`` for searches by time, which skip other days if the dataset has a ``history_inventory``."""
+        if "history_inventory" not in self:
+            return self["minute_bars"]
+        inventory = self.spark.read.schema(schemas.INVENTORY).parquet(f"{self.folder}/history_inventory.parquet")
+        return InventoriedBars(self["minute_bars"], inventory)
+
     def stream(self, name: str) -> DataFrame:
         """A table as a stream that takes up its files in the order in which they landed.
 

@@ -103,22 +103,19 @@ def decode_closed_ticks(messages: DataFrame) -> DataFrame:
 
 
 def decode_rest_pages(pages: DataFrame) -> DataFrame:
-    """The closed bars in backfill pages, with ``request_id`` and their ``row_no`` in the page.
+    """The closed bars in backfill pages, with ``request_id``, any ``landed_at``, and their ``row_no`` in the page.
 
     A page with any bad row is not trusted and gives nothing. A bar that had not closed by the end of the
     requested range is still forming and is left out.
     """
+    carried = [name for name in ("symbol", "landed_at", "end_ms") if name in pages.columns]
     typed = f"transform(if(well_formed, document, NULL), cells -> struct({', '.join(bar_cells('cells'))}))"
+    trusted = f"posexplode(if(forall(bars, bar -> {_is_complete('bar.')}), bars, NULL)) AS (position, bar)"
     bars = (
         spread(pages, "request_id")
-        .selectExpr("request_id", "symbol", "end_ms", parse_json("body", "ARRAY<ARRAY<STRING>>"))
-        .selectExpr("request_id", "symbol", "end_ms", f"{typed} AS bars")
-        .selectExpr(
-            "request_id",
-            "symbol",
-            "end_ms",
-            f"posexplode(if(forall(bars, bar -> {_is_complete('bar.')}), bars, NULL)) AS (position, bar)",
-        )
-        .selectExpr("request_id", "position + 1 AS row_no", "symbol", "bar.*", "end_ms")
+        .selectExpr("request_id", *carried, parse_json("body", "ARRAY<ARRAY<STRING>>"))
+        .selectExpr("request_id", *carried, f"{typed} AS bars")
+        .selectExpr("request_id", *carried, trusted)
+        .selectExpr("request_id", "position + 1 AS row_no", *carried, "bar.*")
     )
     return normalize_epochs(bars).where("unix_millis(close_time) < end_ms").drop("end_ms")

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import os
+import time
 import uuid
+from collections.abc import Iterable
 from contextlib import suppress
 from datetime import date
+from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlemill.execution import empty_frame
 
+# How long a superseded entry stays in place for the queries that are still reading it.
+RETENTION_SECONDS = 30 * 60
+
 
 class Folder:
-    """A location on shared storage that need not exist yet."""
+    """A location on shared storage that need not exist yet. It removes only entries that it made itself."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -21,11 +29,22 @@ class Folder:
         root = self._path(location)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._files.makeQualified(root).toString()
+        self._is_mounted = self.uri.startswith("file:")
         self._created: set[str] = set()
+        self._retired_at: dict[str, float] = {}
 
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}" if name else self.uri
 
+    def _mounted(self, name: str) -> str:
+        return (self / name).removeprefix("file:")
+
+    @property
+    def arrow_uri(self) -> str:
+        """The location as Arrow's file systems spell it, for tasks that open files themselves."""
+        scheme, _, rest = self.uri.partition(":")
+        return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or an entry in it, exists."""
         return self._files.exists(self._path(self / name))
@@ -34,7 +53,13 @@ class Folder:
         """The sorted names of the entries that are not hidden."""
         if not self.exists(subfolder):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path(self / subfolder)))
+        try:
+            statuses = self._files.listStatus(self._path(self / subfolder))
+        except Py4JJavaError:
+            if self.exists(subfolder):
+                raise
+            return []
+        names = (status.getPath().getName() for status in statuses)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:
@@ -45,30 +70,98 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a small text file appear whole or not at all. An existing file is never replaced."""
-        draft = self._path(self / f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft)
+    def draft(self, text: str = "", copied: Iterable[str] = ()) -> str:
+        """The name of a new hidden file that holds a text, followed by the content of some files."""
+        name = self.new_name(".draft-")
+        # A checksum file beside it could not take the draft's final name in the same step.
+        files = self._files.getRawFileSystem() if self._is_mounted else self._files
+        stream = files.create(self._path(self / name))
         try:
             stream.write(bytearray(text.encode()))
+            for source in (self._files.open(self._path(self / other)) for other in copied):
+                getattr(self.spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(source, stream, 2**16)
+                source.close()
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._path(self / name)):
-            self._files.delete(draft, False)
-            raise FileExistsError(self / name)
+        return name
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a small text file appear whole. Of several jobs that try at once, all but one get ``FileExistsError``.
+
+        That rests on one step which fails if the name is taken: a hard link on a mount, and a rename elsewhere.
+        """
+        draft, target = self.draft(text), self._path(self / name)
+        self._files.mkdirs(target.getParent())
+        try:
+            if self._is_mounted:
+                os.link(self._mounted(draft), self._mounted(name))
+            elif self.exists(name) or not self._files.rename(self._path(self / draft), target):
+                raise FileExistsError(self / name)
+        finally:
+            self.remove_own(draft)
         self._created.add(name)
 
-    def new_subfolder(self, parent: str) -> str:
-        """A name under ``parent`` that nothing else has, for the caller to write to."""
-        name = f"{parent}/{uuid.uuid4().hex}"
+    def claim(self, name: str, text: str) -> str:
+        """The content of a small text file, which becomes ``text`` if there is none yet."""
+        if not self.exists(name):
+            with suppress(FileExistsError):
+                self.create_text(name, text)
+        return self.read_text(name)
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing else has, for the caller to write to."""
+        name = f"{prefix}{uuid.uuid4().hex}"
         self._created.add(name)
         return name
 
+    def move(self, source: str, target: str) -> None:
+        """Give an entry a name that is free, unless another job has just done so."""
+        goal = self._path(self / target)
+        self._files.mkdirs(goal.getParent())
+        try:
+            if not self._files.rename(self._path(self / source), goal):
+                raise OSError(f"{self / source} cannot be renamed to {self / target}.")
+        except (OSError, Py4JJavaError) as error:
+            if self.exists(source):
+                raise
+            if not self.exists(target):
+                raise FileNotFoundError(self / source) from error
+        if not self._created.isdisjoint([source, source.rpartition("/")[0]]):
+            self._created.discard(source)
+            self._created.add(target)
+
+    def move_contents(self, source: str, target: str) -> None:
+        """Move all that lies under ``source`` to the same place under ``target``. It can be stopped and repeated."""
+        for name in self.names(source):
+            step = self.move_contents if self.exists(f"{target}/{name}") else self.move
+            step(f"{source}/{name}", f"{target}/{name}")
+
+    def write_over(self, source: str, target: str) -> None:
+        """Make the file ``source`` the content of the output file ``target`` in one step."""
+        paths = self._path(self / source), self._path(self / target)
+        self._files.mkdirs(paths[1].getParent())
+        if self._is_mounted:
+            os.replace(self._mounted(source), self._mounted(target))
+        else:
+            jvm = self.spark._jvm
+            option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self.spark.sparkContext._gateway.new_array(option, 1)
+            options[0] = option.OVERWRITE
+            getattr(jvm, "org.apache.hadoop.fs.FileUtil").rename(self._files, *paths, options)
+
     def remove_own(self, name: str) -> None:
         """Remove an entry that this very object created. Any other name raises ``KeyError``."""
         self._created.remove(name)
         self._files.delete(self._path(self / name), True)
 
+    def retire(self, names: Iterable[str]) -> None:
+        """Note that entries are superseded, and remove this object's own once they have been so for long enough."""
+        now = time.monotonic()
+        self._retired_at = dict.fromkeys(self._created.intersection(names), now) | self._retired_at
+        for name in [name for name, since in self._retired_at.items() if now - since >= RETENTION_SECONDS]:
+            self.remove_own(name)
+            del self._retired_at[name]
+
     def read_parquet(self, schema: StructType, subfolders: list[str] | None = None) -> DataFrame:
         """The Parquet rows in the folder or in some of its subfolders; what does not exist has none."""
         paths = [self / name for name in ([""] if subfolders is None else subfolders) if self.exists(name)]
@@ -76,15 +169,6 @@ class Folder:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.uri).parquet(*paths).selectExpr(*schema.names)
 
-    def append_parquet(self, rows: DataFrame, partition: str) -> None:
-        """Add rows as zstd Parquet, partitioned by one column. Each file appears whole or not at all.
-
-        Hadoop's committer publishes all task output under the attempt's number, also what a killed run left
-        there. A number of its own keeps this write from doing so and storing those rows twice.
-        """
-        options = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31, "maxRecordsPerFile": 0}
-        rows.write.options(**options).parquet(self.uri, mode="append", partitionBy=partition, compression="zstd")
-
 
 class DayMarker:
     """A date on shared storage that only moves forward, even if several jobs advance it."""
@@ -98,6 +182,4 @@ class DayMarker:
 
     def advance(self, day: date) -> None:
         """Record that a date was reached."""
-        if not self._folder.exists(day.isoformat()):
-            with suppress(FileExistsError):
-                self._folder.create_text(day.isoformat(), "")
+        self._folder.claim(day.isoformat(), "")

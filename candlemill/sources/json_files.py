@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import MapType
 
-from candlemill.functions import exprs
 from candlemill.functions.numbers import finite
 from candlemill.operators.symbols import SymbolMap
 from candlemill.schemas import BAR_DOUBLES, BAR_FIELDS, BAR_TIMES, STRING, schema
-from candlemill.sources.tables import VersionedTable
+from candlemill.sources.outputs import publish_text
 
 # Series are exported to the second; a current bar keeps its milliseconds.
 SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
@@ -20,7 +17,6 @@ MILLISECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSxxx"
 BAR_RECORDS = schema(symbol=STRING, **(BAR_FIELDS | dict.fromkeys(BAR_TIMES, STRING)))
 
 _MAP_DOCUMENT = schema(coin_to_symbol=MapType(STRING, STRING), symbol_to_coin=MapType(STRING, STRING))
-MAPPINGS_PER_DOCUMENT = 200_000
 
 
 def write_bar_records(bars: DataFrame, location: str, time_format: str = SECONDS_FORMAT) -> None:
@@ -35,35 +31,32 @@ def read_bar_records(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.json(location, BAR_RECORDS, mode="FAILFAST")
 
 
-def _map_table(spark: SparkSession, location: str) -> VersionedTable:
-    return VersionedTable(spark, location, _MAP_DOCUMENT, file_format="json")
-
+def write_symbol_map(matches: DataFrame, location: str) -> None:
+    """Write one JSON file with a key-sorted map per direction, in place of any earlier one.
 
-def write_symbol_map(
-    matches: DataFrame, mappings: int, location: str, per_document: int = MAPPINGS_PER_DOCUMENT
-) -> None:
-    """Write a JSON document with one key-sorted map per direction, in place of any earlier one.
-
-    A document is built in memory, so more than ``per_document`` ``mappings`` are spread over several.
+    Spark sorts the entries and formats each as a line, so the document is never built in memory.
     """
 
-    def sorted_map(key: str, value: str, condition: str) -> str:
-        entries = f"collect_list(struct({key}, {value})) FILTER (WHERE {condition})"
-        return f"map_from_entries(sort_array({entries})) AS {key}_to_{value}"
-
-    documents = math.ceil(mappings / per_document)
-    maps = (
-        matches.where("symbol IS NOT NULL")
-        .groupBy(*(exprs(f"pmod(hash(symbol), {documents})") if documents > 1 else []))
-        .agg(*exprs(sorted_map("coin", "symbol", "true"), sorted_map("symbol", "coin", "is_reverse")))
+    def entries(section: int, key: str, value: str, condition: str) -> DataFrame:
+        mapped = matches.where(condition)
+        member = f"substr(pair, 2, length(pair) - 2) || if({key} = last_key, '', ',')"
+        return (
+            mapped.withColumn("last_key", mapped.selectExpr(f"max({key})").scalar())
+            .selectExpr("*", f"to_json(map({key}, {value})) AS pair")
+            .selectExpr(f"{section} AS section", f"{key} AS key", f"{member} AS line")
+        )
+
+    frame = matches.sparkSession.sql(
+        """VALUES (0, '', '{"coin_to_symbol":{'), (2, '', '},"symbol_to_coin":{'), (4, '', '}}')"""
     )
-    _map_table(matches.sparkSession, location).replace(maps)
+    lines = entries(1, "coin", "symbol", "symbol IS NOT NULL").union(entries(3, "symbol", "coin", "is_reverse"))
+    publish_text(lines.union(frame).orderBy("section", "key").select("line"), location)
 
 
 def read_symbol_map(spark: SparkSession, location: str) -> SymbolMap:
     """Both directions of a written map."""
-    documents = _map_table(spark, location).read()
+    document = spark.read.json(location, _MAP_DOCUMENT, multiLine=True, mode="FAILFAST")
     return SymbolMap(
-        by_coin=documents.selectExpr("explode(coin_to_symbol) AS (coin, symbol)"),
-        by_symbol=documents.selectExpr("explode(symbol_to_coin) AS (symbol, coin)"),
+        by_coin=document.selectExpr("explode(coin_to_symbol) AS (coin, symbol)"),
+        by_symbol=document.selectExpr("explode(symbol_to_coin) AS (symbol, coin)"),
     )

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from contextlib import suppress
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from candlemill import schemas
-from candlemill.execution import broadcast_if_small, empty_frame, materialize
+from candlemill.execution import empty_frame, lookup_side
 from candlemill.functions import exprs
 from candlemill.functions.times import among_dates, date_literal, on_dates, period_no, utc_date
 from candlemill.operators.bars import conform_daily, conform_schema, scan_bars
 from candlemill.operators.coverage import stored_days
+from candlemill.operators.inventory import day_inventory, days_covering
 from candlemill.operators.ordering import first_per_key
 from candlemill.schemas import BAR_COLUMNS, BAR_FIELDS, BAR_KEY, DATE, INT, LONG, STRING, TIMESTAMP, schema
 from candlemill.session import configure
@@ -21,68 +24,103 @@ from candlemill.sources.dataset import Dataset
 from candlemill.sources.files import DayMarker, Folder
 from candlemill.sources.tables import AppendLog, VersionedTable
 
-# ``arrival`` is the feed's seq for source 'feed'; for 'fill' it is the request, with ``row_no`` inside it.
-LOGGED_BARS = schema(symbol=STRING, source=STRING, arrival=LONG, row_no=INT, **BAR_FIELDS)
-LAST_CLOSES = schema(symbol=STRING, close_time=TIMESTAMP)
+# ``arrival`` is the feed's seq for source 'feed'; for 'fill' and 'refill' it is the request, with ``row_no`` inside
+# it. Only a 'refill', which comes from a late page, has that page's ``landed_at``.
+LOGGED_BARS = schema(symbol=STRING, source=STRING, landed_at=TIMESTAMP, arrival=LONG, row_no=INT, **BAR_FIELDS)
+# Each symbol's newest tick, and the latest close time among all its closed ticks.
+FEED_STATE = StructType([*schemas.TICKS, *schema(closed_until=TIMESTAMP)])
 ARCHIVE_OUTCOMES = schema(
     run_date=DATE, file_name=STRING, symbol=STRING, file_date=DATE, status=STRING, reason=STRING, bars=LONG
 )
 
-# Only mass repetition gives a symbol-day this many rows. Such a day is written by several tasks, not one.
-OVERSIZED_DAY_ROWS = 100_000
-
 _DAY_KEY = ["symbol", "file_date"]
 _SEED_FILE = "seed.txt"
 
 
 class History:
-    """Archived one-minute bars, partitioned by ``file_date``. A stored symbol-day never changes."""
+    """Archived one-minute bars, partitioned by ``file_date``, and their inventory. A stored day never changes.
 
-    def __init__(self, spark: SparkSession, location: str, seed: DataFrame | None = None):
-        self._folder = Folder(spark, location)
+    A load writes its bars and their inventory aside and marks them as complete before any file is moved into place.
+    Whoever uses the history next finishes the moves of a load that was stopped, so a load of any size counts wholly
+    or not at all. One job should load at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, seed: DataFrame | None = None):
+        self._root = Folder(spark, root)
+        self._bars, self._inventory = Folder(spark, f"{root}/history"), Folder(spark, f"{root}/inventory")
         self._seed = seed
 
     def read(self) -> DataFrame:
         """All stored bars; filters on ``file_date`` leave the other days unread."""
-        return self._with_seed(self._folder.read_parquet(schemas.HISTORY))
+        self._finish_loads()
+        return self._with_seed(self._bars.read_parquet(schemas.HISTORY))
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The bars stored for some days. The other days' files are not even listed, which suits frequent jobs."""
-        written = self._folder.read_parquet(schemas.HISTORY, [f"file_date={day}" for day in days])
+        self._finish_loads()
+        written = self._bars.read_parquet(schemas.HISTORY, [f"file_date={day}" for day in days])
+        if not days:
+            return written
         return scan_bars(self._with_seed(written), start=min(days)).where(among_dates("file_date", days))
 
+    def covering(self, first: int | None, last: int | None) -> DataFrame:
+        """The stored days that hold every bar which opens on the day numbers ``first`` through ``last``."""
+        return self.read_days(days_covering(self.inventory(), first, last))
+
+    def inventory(self) -> DataFrame:
+        """One row per stored symbol-day. A seed or a history without an inventory is scanned for it, once."""
+        self._finish_loads()
+        if not self._inventory.exists() and (self._seed is not None or self._bars.exists()):
+            load = self._root.new_name("loads/")
+            day_inventory(self.read()).write.parquet(self._root / f"{load}/inventory", compression="zstd")
+            # Of several jobs that take stock at once, one counts.
+            winner = self._root.claim("loads/.first", load)
+            if not self._inventory.exists():
+                self._root.move(f"{winner}/inventory", "inventory")
+            self._root.remove_own(load)
+        return self._inventory.read_parquet(schemas.INVENTORY)
+
     def _with_seed(self, written: DataFrame) -> DataFrame:
         return written if self._seed is None else written.unionByName(self._seed, allowMissingColumns=True)
 
     def append(self, bars: DataFrame, today: date) -> None:
         """Store those symbol-days of ``bars`` that are new. Today and later belong to the live tier."""
         bars = conform_schema(bars, schemas.HISTORY)
-        days = materialize(bars.groupBy(*_DAY_KEY).count())
-        first, last, day_count = days.selectExpr("min(file_date)", "max(file_date)", "count(*)").first()
-        if not day_count:
+        first, last = bars.selectExpr("min(file_date)", "max(file_date)").first()
+        if last is None:
             return
         if last >= today:
             raise ValueError(f"History takes only days before {today}, but got {last}.")
-        new_days = days.join(stored_days(scan_bars(self.read(), start=first)), _DAY_KEY, "left_anti")
-        pieces = (
-            bars.selectExpr("*", "spark_partition_id() AS source_partition")
-            .join(broadcast_if_small(new_days, day_count), _DAY_KEY)
-            .selectExpr("*", f"if(count > {OVERSIZED_DAY_ROWS}, source_partition, 0) AS piece")
-        )
-        self.write_new_days(pieces.repartitionByRange("file_date", "symbol", "piece"), today)
+        known = lookup_side(stored_days(scan_bars(self.inventory(), start=first)))
+        new = bars.selectExpr("*", "spark_partition_id() AS salt").join(known, _DAY_KEY, "left_anti")
+        self.write_new_days(new.repartitionByRange("file_date", *BAR_KEY, "salt"), today)
 
     def write_new_days(self, bars: DataFrame, today: date) -> None:
-        """Store symbol-days that are known to be new.
-
-        One that lies within one partition of ``bars`` ends up in a single file, so a stop can leave it absent
-        but never half written.
-        """
+        """Store symbol-days that are known to be new, with a file per date and partition of ``bars``."""
         refusal = f"raise_error('History takes only days before {today}.')"
         guarded = bars.selectExpr(
             *(name for name in schemas.HISTORY.names if name != "file_date"),
             f"if(file_date < {date_literal(today)}, file_date, {refusal}) AS file_date",
         )
-        self._folder.append_parquet(guarded.sortWithinPartitions("file_date", *BAR_KEY), "file_date")
+        self.inventory()
+        load = self._root.new_name("loads/")
+        staged = Folder(self._root.spark, self._root / f"{load}/history")
+        ordered = guarded.sortWithinPartitions("file_date", *BAR_KEY)
+        ordered.write.parquet(staged.uri, partitionBy="file_date", compression="zstd")
+        added = day_inventory(staged.read_parquet(schemas.HISTORY))
+        added.write.parquet(self._root / f"{load}/inventory", compression="zstd")
+        self._root.create_text(f"{load}.complete", "")
+        self._finish_loads()
+        self._root.remove_own(load)
+
+    def _finish_loads(self) -> None:
+        for mark in (f"loads/{name}" for name in self._root.names("loads") if name.endswith(".complete")):
+            load = mark.removesuffix(".complete")
+            for table in ("history", "inventory"):
+                self._root.move_contents(f"{load}/{table}", table)
+            # Another job may have finished the same load, and its writer cleared it away.
+            with suppress(FileNotFoundError):
+                self._root.move(mark, f"{load}/finished")
 
 
 class LiveTier:
@@ -90,10 +128,7 @@ class LiveTier:
 
     def __init__(self, spark: SparkSession, location: str, seed: DataFrame | None = None):
         self.bars = AppendLog(spark, f"{location}/bars", LOGGED_BARS, utc_date("open_time"))
-        # Late fills have a log of their own, so that they can be added while the stream is writing.
-        self.late_fills = AppendLog(spark, f"{location}/late_fills", LOGGED_BARS, utc_date("open_time"))
-        self.current = VersionedTable(spark, f"{location}/current", schemas.TICKS)
-        self.last_closes = VersionedTable(spark, f"{location}/last_closes", LAST_CLOSES)
+        self.current = VersionedTable(spark, f"{location}/current", FEED_STATE)
         self.gaps = AppendLog(spark, f"{location}/gaps", schemas.GAPS, utc_date("gap_end"))
         self.rejects = AppendLog(spark, f"{location}/rejects", schemas.FEED_MESSAGES, utc_date("received_at"))
         self._today = DayMarker(spark, f"{location}/days")
@@ -111,10 +146,9 @@ class LiveTier:
         self._today.advance(day)
 
     def closed_bars(self, days: Collection[date] | None = None) -> DataFrame:
-        """One bar per symbol and minute: the first closed tick or, without one, the first fill."""
-        precedence = exprs("source != 'feed'", "arrival", "row_no")
-        logged = self.bars.entries(days).unionByName(self.late_fills.entries(days))
-        return first_per_key(logged, BAR_KEY, precedence).drop("arrival", "row_no")
+        """One bar per symbol and minute: the first closed tick, else the first fill, else the first refill."""
+        precedence = exprs("source != 'feed'", "source != 'fill'", "landed_at", "arrival", "row_no")
+        return first_per_key(self.bars.entries(days), BAR_KEY, precedence).drop("arrival", "row_no")
 
     def read(self, day: date | None = None) -> DataFrame:
         """The closed bars of today, or of ``day``, as tier 'intraday' and the newest ticks as 'current'."""
@@ -179,7 +213,7 @@ class Store:
     @cached_property
     def history(self) -> History:
         """Archived bars up to yesterday."""
-        return History(self.spark, f"{self.root}/history", self._seeded("minute_bars"))
+        return History(self.spark, self.root, self._seeded("minute_bars"))
 
     @cached_property
     def live(self) -> LiveTier:
@@ -200,6 +234,13 @@ class Store:
         """Where a streaming job on this store keeps what it needs to resume."""
         return f"{self.root}/streams/{job}"
 
+    def live_state_folder(self, job: str) -> str:
+        """The same for the job that keeps the live tier. The tier holds that job's state, so any other is refused."""
+        keeper = Folder(self.spark, self.state_folder("live")).claim("job.txt", job)
+        if keeper != job:
+            raise ValueError(f"The live tier of {self.root} is kept by {keeper}; {job} needs a store of its own.")
+        return self.state_folder("live")
+
     def tables(self) -> dict[str, DataFrame]:
         """The three main tables by name."""
         return {"minute_bars": self.history.read(), "live_bars": self.live.read(), "daily_closes": self.daily.read()}

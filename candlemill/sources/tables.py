@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
-import time
+import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +18,7 @@ from pyspark.sql.types import StructType
 from candlemill.execution import cached, empty_frame
 from candlemill.sources.files import Folder
 
-# How long a superseded version stays in place for the queries that are still reading it.
-RETENTION_SECONDS = 30 * 60
+Outcome = TypeVar("Outcome")
 
 
 @dataclass(frozen=True)
@@ -40,12 +42,17 @@ class Version:
         return batch_id == self.batch_id
 
 
+class WriteConflict(Exception):
+    """Another job changed a table after the version that a change builds on."""
+
+
 class VersionedTable:
     """A table that is replaced or upserted without ever overwriting a file.
 
     A change writes only the partitions it touches, into a new folder. It takes effect when a small JSON file
     in ``versions/`` names the folder of every partition. Until then readers see the earlier table whole, and
-    a job that stops has changed nothing. A table should have one writer at a time.
+    a job that stops has changed nothing. If two jobs write at once, the slower redoes its change on top of the
+    other's. A long-running job removes the versions that it wrote itself some time after they were superseded.
 
     Args:
         partition: Expression whose value names a row's partition; by default there is just one.
@@ -61,16 +68,13 @@ class VersionedTable:
         partition: str = "'all'",
         order: Sequence[str] = (),
         seed: DataFrame | None = None,
-        file_format: str = "parquet",
     ):
         self.schema = schema
         self._root = Folder(spark, location)
         self._partition = partition
         self._order = order
         self._seed = seed
-        self._format = file_format
-        # What this object wrote, and when each entry was superseded.
-        self._own_entries: dict[str, float | None] = {}
+        self._own_entries: set[str] = set()
 
     def version(self) -> Version:
         """The newest version; number 0 if nothing was written yet."""
@@ -85,37 +89,61 @@ class VersionedTable:
         """The folders of plain files that make up what was written, for use by other tools."""
         return list(self._paths(self.version()).values())
 
-    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
+    def unused_paths(self) -> list[str]:
+        """The folders that earlier runs left and no reader needs any more, provided that no job is writing now."""
+        in_use = set(self.version().folders.values())
+        return [self._root / f"data/{name}" for name in self._root.names("data") if f"data/{name}" not in in_use]
+
+    def read(self, partitions: Collection[object] | None = None, version: Version | None = None) -> DataFrame:
         """The table, or only some of its partitions. The frame keeps showing the version of this moment."""
-        return self._read(self.version(), partitions)
+        return self._read(version or self.version(), partitions)
+
+    def transact(self, change: Callable[[Version], Outcome]) -> Outcome:
+        """Run ``change`` on the newest version, and again whenever another job publishes one first."""
+        while True:
+            with suppress(WriteConflict):
+                return change(self.version())
 
     def replace(self, rows: DataFrame, batch_id: int = -1) -> None:
         """Make ``rows`` the whole table, in order across all the files of a partition."""
-        number, labelled = self.version().number + 1, self._labelled(rows)
+        labelled = self._labelled(rows)
         folders = self._write(labelled.orderBy("part", *self._order) if self._order else labelled)
-        self._publish(Version(number, folders, False, batch_id))
+        self.transact(lambda base: self._publish(Version(base.number + 1, folders, False, batch_id)))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> bool:
+    def upsert(self, rows: DataFrame, key: Sequence[str], batch_id: int = -1) -> bool:
         """Add ``rows`` in place of the stored rows with the same key, which must determine the partition.
 
         Returns whether there were any; without them the table stays untouched.
         """
+
+        def without_replaced(stored: DataFrame) -> DataFrame:
+            return stored.join(fresh, list(key), "left_anti")
+
         with cached(rows.selectExpr(*self.schema.names)) as fresh:
             touched = fresh.selectExpr(f"collect_set(string({self._partition}))").first()[0]
             if touched:
-                self._rewrite(touched, fresh, lambda stored: stored.join(fresh, list(key), "left_anti"))
+                self.transact(lambda base: self._rewrite(base, touched, fresh, without_replaced, batch_id))
         return bool(touched)
 
-    def replace_where(self, rows: DataFrame, condition: str, partitions: Collection[object]) -> None:
-        """Add ``rows`` in place of the stored rows that meet a condition, in the ``partitions`` of ``rows``."""
-        self._rewrite(partitions, rows, lambda stored: stored.where(f"({condition}) IS NOT TRUE"))
+    def replace_where(self, rows: DataFrame, condition: str, partitions: Collection[object], base: Version) -> None:
+        """Add ``rows`` in place of the stored rows that meet a condition, in the ``partitions`` of ``rows``.
 
-    def _rewrite(self, partitions: Collection[object], rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
-        base = self.version()
+        ``base`` is the version on which that was decided; ``WriteConflict`` tells that it is no longer the newest.
+        """
+        self._rewrite(base, partitions, rows, lambda stored: stored.where(f"({condition}) IS NOT TRUE"))
+
+    def _rewrite(
+        self,
+        base: Version,
+        partitions: Collection[object],
+        rows: DataFrame,
+        keep: Callable[[DataFrame], DataFrame],
+        batch_id: int = -1,
+    ) -> None:
         merged = keep(self._read(base, partitions)).unionByName(rows.selectExpr(*self.schema.names))
         laid_out = self._labelled(merged).hint("rebalance", "part").sortWithinPartitions("part", *self._order)
         folders = {**base.folders, **self._write(laid_out)}
-        self._publish(Version(base.number + 1, folders, base.builds_on_seed, base.batch_id))
+        self._publish(Version(base.number + 1, folders, base.builds_on_seed, max(base.batch_id, batch_id)))
 
     def _paths(self, version: Version) -> dict[str, str]:
         return {name: self._root / f"{folder}/part={name}" for name, folder in version.folders.items()}
@@ -124,7 +152,7 @@ class VersionedTable:
         spark = self._root.spark
         wanted = None if partitions is None else sorted(map(str, partitions))
         paths = [path for name, path in self._paths(version).items() if wanted is None or name in wanted]
-        rows = spark.read.load(paths, self._format, self.schema) if paths else empty_frame(spark, self.schema)
+        rows = spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(spark, self.schema)
         if self._seed is None or not version.builds_on_seed:
             return rows
         partition = F.expr(self._partition)
@@ -135,54 +163,96 @@ class VersionedTable:
         return rows.selectExpr(*self.schema.names, f"{self._partition} AS part")
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = self._root.new_subfolder("data")
-        codec = "zstd" if self._format == "parquet" else "none"
-        rows.write.save(self._root / folder, self._format, partitionBy="part", compression=codec)
-        self._own_entries[folder] = None
+        folder = self._root.new_name("data/")
+        rows.write.parquet(self._root / folder, partitionBy="part", compression="zstd")
+        self._own_entries.add(folder)
         return {name.removeprefix("part="): folder for name in self._root.names(folder)}
 
     def _publish(self, version: Version) -> None:
-        self._root.create_text(version.file_name, json.dumps(asdict(version), indent=1))
-        self._own_entries[version.file_name] = None
-        self._retire_own_entries(in_use={version.file_name, *version.folders.values()})
-
-    def _retire_own_entries(self, in_use: set[str]) -> None:
-        """Keep a long-running stream from piling up versions. Only what this object wrote is ever removed."""
-        now = time.monotonic()
-        for name in self._own_entries.keys() - in_use:
-            superseded_at = self._own_entries[name] = self._own_entries[name] or now
-            if now - superseded_at >= RETENTION_SECONDS:
-                self._root.remove_own(name)
-                del self._own_entries[name]
+        try:
+            # The number may be free only because its version was retired while this change was under way.
+            if self.version().number >= version.number:
+                raise FileExistsError(version.file_name)
+            self._root.create_text(version.file_name, json.dumps(asdict(version), indent=1))
+        except FileExistsError as error:
+            raise WriteConflict(self._root.uri) from error
+        in_use = {version.file_name, *version.folders.values()}
+        self._root.retire(self._own_entries - in_use)
+        self._own_entries = (self._own_entries | {version.file_name}) & in_use
 
 
 class AppendLog:
     """An append-only table with a folder per UTC date, so that one day can be read alone.
 
-    A job that is repeated after a stop may append the same rows again, so readers keep each row once.
+    A job that is repeated after a stop may append the same rows again, so readers keep each row once. Any number
+    of jobs can append at once. Each numbers its appends to a day and merges every ten, then every hundred, and so
+    on, so even a stream with thousands of batches leaves a day with a few dozen folders to read.
 
     Args:
         day: Expression that gives a row's date.
     """
 
+    MERGE_EVERY = 10
+
     def __init__(self, spark: SparkSession, location: str, schema: StructType, day: str):
         self.schema = schema
         self._folder = Folder(spark, location)
         self._day = day
+        self._writer = uuid.uuid4().hex
+        self._appends: Counter[str] = Counter()
 
     def exists(self) -> bool:
         """Whether anything was ever appended."""
         return self._folder.exists()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows; small days share a task and large ones are split over several."""
-        dated = rows.selectExpr(*self.schema.names, f"{self._day} AS day")
-        self._folder.append_parquet(dated.hint("rebalance", "day"), "day")
+    def days(self) -> list[str]:
+        """The dates that have rows."""
+        return [name.removeprefix("day=") for name in self._folder.names()]
+
+    def append(self, rows: DataFrame, is_laid_out: bool = False) -> None:
+        """Add rows. Unless they are laid out already, small days share a task and large ones get several."""
+        dated, staged = rows.selectExpr(*self.schema.names, f"{self._day} AS day"), self._folder.new_name(".staged-")
+        laid_out = dated if is_laid_out else dated.hint("rebalance", "day")
+        laid_out.write.parquet(self._folder / staged, partitionBy="day", compression="zstd")
+        for day in self._folder.names(staged):
+            self._appends[day] += 1
+            self._folder.move(f"{staged}/{day}", self._run(day, self._appends[day], 1))
+            self._merge(day)
+        self._folder.remove_own(staged)
 
     def entries(self, days: Collection[date | str] | None = None) -> DataFrame:
         """Everything appended, for all or some days, for callers that keep one row per key themselves."""
-        return self._folder.read_parquet(self.schema, None if days is None else [f"day={day}" for day in days])
+        runs = [run for day in (self.days() if days is None else days) for run in self._current_runs(f"day={day}")]
+        return self._read(runs)
 
     def read(self, days: Collection[date | str] | None = None) -> DataFrame:
         """The rows of all or some days, each once."""
         return self.entries(days).distinct()
+
+    def _run(self, day: str, end: int, length: int) -> str:
+        """The folder for ``length`` of this writer's appends up to number ``end``."""
+        return f"{day}/{self._writer}-{end:012}-{length:012}"
+
+    def _current_runs(self, day: str) -> list[str]:
+        """A day's folders, without those that a longer one includes."""
+        runs, covered_after = [], {}
+        for name in reversed(self._folder.names(day)):
+            writer, end, length = name.split("-")
+            if int(end) <= covered_after.get(writer, int(end)):
+                runs.append(f"{day}/{name}")
+                covered_after[writer] = int(end) - int(length)
+        return runs
+
+    def _read(self, runs: list[str]) -> DataFrame:
+        spark, paths = self._folder.spark, [self._folder / run for run in runs]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(spark, self.schema)
+
+    def _merge(self, day: str) -> None:
+        end, length, superseded = self._appends[day], 1, []
+        while end % (length * self.MERGE_EVERY) == 0:
+            runs = [self._run(day, end - step * length, length) for step in range(self.MERGE_EVERY)]
+            merged, length = self._folder.new_name(".staged-"), length * self.MERGE_EVERY
+            self._read(runs).hint("rebalance").write.parquet(self._folder / merged, compression="zstd")
+            self._folder.move(merged, self._run(day, end, length))
+            superseded += runs
+        self._folder.retire(superseded)

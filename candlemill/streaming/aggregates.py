@@ -8,26 +8,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.execution import cached
 from candlemill.functions import exprs
-from candlemill.functions.times import bucket_start, utc_date
+from candlemill.functions.times import bucket_start, period_no, utc_date
 from candlemill.operators.ordering import first_per_key
 from candlemill.operators.rollups import resample
-from candlemill.schemas import BAR_KEY, LONG, RESAMPLED_BARS, TIMESTAMP, schema
+from candlemill.schemas import BAR_KEY, BINARY, LONG, RESAMPLED_BARS, TIMESTAMP, schema
 from candlemill.sources.feed import decode_closed_ticks, parse_messages
 from candlemill.sources.tables import AppendLog, VersionedTable
 from candlemill.streaming.runner import start_batches
 from candlemill.streaming.ticks import CLOSED_TICKS
 
-FEED_COVERAGE = schema(hour=TIMESTAMP, messages=LONG, rejected=LONG, symbols=LONG, closed_bars=LONG)
+_SKETCHES = ("symbols", "closed_bars")
+_SKETCHED_HOURS = schema(hour=TIMESTAMP, messages=LONG, rejected=LONG, **dict.fromkeys(_SKETCHES, BINARY))
 
 # Sketches with 2^14 registers take a few kilobytes and have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
-# Arrival times never fall, so no message is ever late; the margin only covers files that land out of turn.
-_ARRIVAL_MARGIN = "7 days"
+# A micro-batch rewrites only the periods of this length that it touches.
+_PARTITION_MINUTES = 180
 
 
 def live_resampled_table(spark: SparkSession, location: str) -> VersionedTable:
-    """The table that ``start_resampling`` keeps, partitioned by UTC date."""
-    return VersionedTable(spark, location, RESAMPLED_BARS[1:], utc_date("open_time"))
+    """The table that ``start_resampling`` keeps."""
+    return VersionedTable(spark, location, RESAMPLED_BARS[1:], period_no("open_time", _PARTITION_MINUTES))
 
 
 def start_resampling(
@@ -62,38 +63,56 @@ def start_resampling(
     return start_batches(decode_closed_ticks(messages), handle, location, interval)
 
 
-def feed_coverage(messages: DataFrame) -> DataFrame:
-    """Per UTC hour of arrival: exact messages and rejects, and estimated distinct symbols and closed bars."""
-
-    def estimate(value: str, condition: str) -> str:
-        return f"hll_sketch_estimate(hll_sketch_agg(if({condition}, {value}, NULL), {_SKETCH_BITS}))"
+def _sketch_hours(messages: DataFrame) -> DataFrame:
+    def sketch(value: str, condition: str) -> str:
+        return f"hll_sketch_agg(if({condition}, {value}, NULL), {_SKETCH_BITS})"
 
     return (
         parse_messages(messages)
-        .withWatermark("received_at", _ARRIVAL_MARGIN)
-        .groupBy(F.window("received_at", "1 hour"))
+        .groupBy(*exprs(f"{bucket_start('received_at', 60)} AS hour"))
         .agg(
             *exprs(
                 "count(*) AS messages",
                 "count_if(NOT is_valid) AS rejected",
-                f"{estimate('xxhash64(symbol)', 'is_valid')} AS symbols",
-                f"{estimate('xxhash64(symbol, open_time)', 'is_valid AND is_closed')} AS closed_bars",
+                f"{sketch('xxhash64(symbol)', 'is_valid')} AS symbols",
+                f"{sketch('xxhash64(symbol, open_time)', 'is_valid AND is_closed')} AS closed_bars",
             )
         )
-        .selectExpr("window.start AS hour", *FEED_COVERAGE.names[1:])
     )
 
 
-def feed_coverage_table(spark: SparkSession, location: str) -> VersionedTable:
-    """The table that ``start_feed_coverage`` keeps."""
-    return VersionedTable(spark, location, FEED_COVERAGE)
+def _estimated(hours: DataFrame) -> DataFrame:
+    return hours.withColumns({name: F.hll_sketch_estimate(name) for name in _SKETCHES})
 
 
-def start_feed_coverage(messages: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
-    """Watch the feed hour by hour for lost symbols and bars. The state is two sketches per recent hour."""
-    table = feed_coverage_table(messages.sparkSession, location)
+def _coverage_table(spark: SparkSession, location: str) -> VersionedTable:
+    return VersionedTable(spark, location, _SKETCHED_HOURS, utc_date("hour"))
 
-    def handle(hours: DataFrame, batch_id: int) -> None:
-        table.upsert(hours, ["hour"])
 
-    return start_batches(feed_coverage(messages), handle, location, interval, "update")
+def feed_coverage(messages: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival: exact messages and rejects, and estimated distinct symbols and closed bars."""
+    return _estimated(_sketch_hours(messages))
+
+
+def read_feed_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """The same for all messages that ``start_feed_coverage`` has seen."""
+    return _estimated(_coverage_table(spark, location).read())
+
+
+def start_feed_coverage(messages: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
+    """Watch the feed hour by hour for lost symbols and bars.
+
+    The table keeps each hour's sketches and a batch is merged into them, so a message counts however late it lands.
+    """
+    table = _coverage_table(messages.sparkSession, location)
+    merged = ["sum(messages) AS messages", "sum(rejected) AS rejected"]
+    merged += [f"hll_union_agg({name}) AS {name}" for name in _SKETCHES]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if table.version().includes_batch(batch_id):
+            return
+        with cached(_sketch_hours(batch)) as hours:
+            stored = table.read(hours.selectExpr(f"collect_set(string({utc_date('hour')}))").first()[0])
+            table.upsert(hours.unionByName(stored).groupBy("hour").agg(*exprs(*merged)), ["hour"], batch_id)
+
+    return start_batches(messages, handle, location, interval)

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import asdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.execution import broadcast_if_small, cached
-from candlemill.functions.times import days_between, utc_date
+from candlemill.functions.times import days_between, next_day, utc_date
 from candlemill.operators.coverage import stored_days
 from candlemill.operators.quality import MAX_STALENESS
 from candlemill.operators.rollups import live_daily_ohlcv, official_closes
 from candlemill.plans.daily import DAILY_KEY, SNAPSHOT_LEAD, publish_provisional, snapshot_time
 from candlemill.schemas import BAR_COLUMNS, BAR_FIELDS, BOOLEAN, DATE, LONG, STRING, schema
-from candlemill.sources.archives import decode_archives, inspect_archives, with_published
+from candlemill.sources.archives import decode_archives, judge_archives, open_archives, with_published
 from candlemill.sources.feed import parse_messages
 from candlemill.sources.files import DayMarker
 from candlemill.sources.store import Store
@@ -56,44 +56,63 @@ def _tiers_at_snapshots(closed: DataFrame, newest: DataFrame) -> DataFrame:
     return in_time.selectExpr("symbol", "tier", "seq AS row_no", *BAR_COLUMNS)
 
 
-def start_provisional_closes(
-    store: Store, messages: DataFrame, max_staleness: timedelta = MAX_STALENESS, interval: str | None = None
-) -> StreamingQuery:
-    """Publish each day's provisional rows from the ticks received until two minutes before midnight.
+class Snapshots:
+    """Each day's provisional rows, from the ticks received until two minutes before midnight.
 
     The feed is its own clock: the first message at or after that instant makes the snapshot due. A replay
     of old messages therefore gives the same table as following them live.
     """
-    spark, location = store.spark, store.state_folder("provisional_closes")
-    closed_log = AppendLog(spark, f"{location}/closed", _SEEN_TICKS, utc_date("open_time"))
-    current = VersionedTable(spark, f"{location}/current", _SEEN_TICKS)
-    next_snapshot = DayMarker(spark, f"{location}/days")
 
-    def publish(days: list[date], newest: DataFrame) -> None:
-        live_days = live_daily_ohlcv(_tiers_at_snapshots(closed_log.entries(days), newest))
+    def __init__(self, store: Store, location: str, max_staleness: timedelta = MAX_STALENESS):
+        self._store, self._max_staleness, self._log = store, max_staleness, snapshot_log(store)
+        self._closed = AppendLog(store.spark, f"{location}/closed", _SEEN_TICKS, utc_date("open_time"))
+        self._current = VersionedTable(store.spark, f"{location}/current", _SEEN_TICKS)
+        self._next_day = DayMarker(store.spark, f"{location}/days")
+
+    def take_due(self, parsed: DataFrame, batch_id: int, before_each: Callable[[datetime], None] | None = None) -> None:
+        """Note a cached micro-batch of parsed messages, and take the snapshots that it makes due.
+
+        ``before_each`` is called with a snapshot's time ahead of it, for work that must take effect first.
+        """
+        parsed = parsed.selectExpr("*", f"{_SEEN_BY} AS seen_by")
+        first, last = parsed.selectExpr("min(seen_by)", "max(seen_by)").first()
+        if last is None:
+            return
+        ticks, due = parsed.where("is_valid"), days_between(self._next_day.get() or first, last)
+        self._closed.append(ticks.where("is_closed"))
+        known = ticks.selectExpr(*_SEEN_TICKS.names).unionByName(self._current.read())
+        with cached(latest_ticks(known, "seen_by")) as newest:
+            if before_each is not None:
+                for day in due:
+                    before_each(snapshot_time(day))
+                    self._publish([day], newest)
+                    self._next_day.advance(next_day(day))
+            elif due:
+                self._publish(due, newest)
+            # Marked before the current bars move on, so a repeated batch takes no snapshot from them.
+            self._next_day.advance(last)
+            self._current.replace(latest_ticks(newest), batch_id)
+
+    def _publish(self, days: list[date], newest: DataFrame) -> None:
+        live_days = live_daily_ohlcv(_tiers_at_snapshots(self._closed.entries(days), newest))
         taken_at = {day: snapshot_time(day) for day in days}
-        outcomes = publish_provisional(store.daily, live_days, taken_at, newest, max_staleness)
+        outcomes = publish_provisional(self._store.daily, live_days, taken_at, newest, self._max_staleness)
         report = pa.Table.from_pylist([asdict(outcome) for outcome in outcomes]).rename_columns({"day": "date"})
-        snapshot_log(store).append(spark.createDataFrame(report, _SNAPSHOT_OUTCOMES))
+        self._log.append(self._store.spark.createDataFrame(report, _SNAPSHOT_OUTCOMES))
+
+
+def start_provisional_closes(
+    store: Store, messages: DataFrame, max_staleness: timedelta = MAX_STALENESS, interval: str | None = None
+) -> StreamingQuery:
+    """Publish each day's provisional rows straight from the feed, without a scheduler."""
+    location = store.state_folder("provisional_closes")
+    snapshots = Snapshots(store, location, max_staleness)
 
     def handle(parsed: DataFrame, batch_id: int) -> None:
         with cached(parsed):
-            first, last = parsed.selectExpr("min(seen_by)", "max(seen_by)").first()
-            if last is None:
-                return
-            pending = next_snapshot.get() or first
-            ticks = parsed.where("is_valid")
-            closed_log.append(ticks.where("is_closed"))
-            known = ticks.selectExpr(*_SEEN_TICKS.names).unionByName(current.read())
-            with cached(latest_ticks(known, "seen_by")) as newest:
-                if pending < last:
-                    publish(days_between(pending, last), newest)
-                # Marked before the current bars move on, so a repeated batch takes no snapshot from them.
-                next_snapshot.advance(last)
-                current.replace(latest_ticks(newest), batch_id)
-
-    parsed = parse_messages(messages).selectExpr("*", f"{_SEEN_BY} AS seen_by")
-    return start_batches(parsed.selectExpr(*_SEEN_TICKS.names, "is_closed", "is_valid"), handle, location, interval)
+            snapshots.take_due(parsed, batch_id)
+
+    return start_batches(parse_messages(messages).drop("channel", "payload"), handle, location, interval)
 
 
 def _with_refusals(names: DataFrame, history: DataFrame) -> DataFrame:
@@ -121,8 +140,8 @@ def _close_landed_days(store: Store, landed: DataFrame, checksums: DataFrame) ->
 
     with cached(_with_refusals(landed, store.history.read_days(days))) as screened:
         refused = screened.where("reason IS NOT NULL").selectExpr("*", "'refused' AS status")
-        chosen = with_published(screened.where("reason IS NULL").select("file_name"), checksums)
-        with cached(inspect_archives(archives_in(chosen))) as opened:
+        chosen = archives_in(screened.where("reason IS NULL").select("file_name"))
+        with cached(judge_archives(with_published(open_archives(chosen), checksums))) as opened:
             landing_log(store).append(opened.unionByName(refused, allowMissingColumns=True))
             sound = archives_in(opened.where("bars > 0").select("file_name"))
             bars = decode_archives(sound.select("symbol", "file_date", "content"))

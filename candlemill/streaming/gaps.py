@@ -2,40 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.execution import cached
-from candlemill.functions import exprs
-from candlemill.functions.times import MINUTE_MILLIS
-from candlemill.operators.bars import for_symbols
+from candlemill.execution import broadcast_if_small, cached, in_few_files
+from candlemill.functions.times import MINUTE_MILLIS, utc_date
+from candlemill.operators.bars import conform_schema
 from candlemill.operators.ordering import first_per_key, max_before
-from candlemill.schemas import BAR_COLUMNS, BAR_KEY, BAR_TIMES
+from candlemill.schemas import BAR_COLUMNS, BAR_KEY, TICKS
 from candlemill.sources.feed import decode_closed_ticks, decode_rest_pages
-from candlemill.sources.store import LiveTier, Store
-from candlemill.sources.tables import AppendLog
+from candlemill.sources.store import LOGGED_BARS, LiveTier, Store
 from candlemill.streaming.runner import start_batches
+from candlemill.streaming.ticks import latest_ticks
 
 Hook = Callable[[DataFrame], None]
-# Called anew for every micro-batch, so that it sees the pages that have landed since.
+# Called anew for every micro-batch with a gap, so that it sees the pages that have landed since.
 PageSource = Callable[[], DataFrame]
 
+# A gap is cut into at most 17 stretches of 2 ** bits milliseconds: about an hour, or 16, 256, ... times that.
+_STRETCH_BITS = "int(22 + 4 * greatest(ceil((log2(unix_millis(gap_end) - unix_millis(gap_start)) - 26) / 4), 0))"
+_STRETCHES_PER_GAP = 17
 
-def _arrivals(closed: DataFrame, last_closes: DataFrame) -> DataFrame:
-    return closed.select("seq", "symbol", "open_time", "close_time").unionByName(last_closes, allowMissingColumns=True)
 
-
-def find_gaps(closed: DataFrame, last_closes: DataFrame) -> DataFrame:
+def find_gaps(closed: DataFrame, state: DataFrame, size: int | None = None) -> DataFrame:
     """The range ``[gap_start, gap_end)`` that each closed tick skips, if any, under that tick's ``seq``.
 
-    A tick is compared with the latest close time among all that arrived before it, starting from each
-    symbol's entry in ``last_closes``. Late and replayed bars therefore open no gap and withdraw none.
+    A tick is compared with the latest close time among all that arrived before it, starting from each symbol's
+    ``closed_until`` in ``state``. Late and replayed bars therefore open no gap and withdraw none. ``size`` is a
+    bound on the number of ticks, if one is known.
     """
+    arrivals = closed.select("seq", "symbol", "open_time", "close_time").unionByName(
+        state.selectExpr("symbol", "closed_until AS close_time"), allowMissingColumns=True
+    )
     return (
-        max_before(_arrivals(closed, last_closes), "symbol", "seq", "close_time", "closed_until")
+        max_before(arrivals, "symbol", "seq", "close_time", "closed_until", size=size)
         .selectExpr("*", "unix_millis(closed_until) + 1 AS start_ms")
         .where("unix_millis(open_time) > start_ms")
         .selectExpr(
@@ -48,94 +51,124 @@ def find_gaps(closed: DataFrame, last_closes: DataFrame) -> DataFrame:
     )
 
 
-def _track_gaps(live: LiveTier, closed: DataFrame, batch_id: int, on_gaps: Hook | None = None) -> None:
-    """Record a batch's gaps. The close times advance last, and so mark the batch as done."""
-    if live.last_closes.version().includes_batch(batch_id):
-        return
-    last_closes = live.last_closes.read()
-    with cached(find_gaps(closed, last_closes)) as gaps:
-        live.gaps.append(gaps)
-        if on_gaps is not None:
-            on_gaps(gaps)
-    advanced = _arrivals(closed, last_closes).groupBy("symbol").agg(*exprs("max(close_time) AS close_time"))
-    live.last_closes.replace(advanced, batch_id)
+class _Gaps:
+    """Some gaps, measured once so that pages can be matched against them."""
 
+    def __init__(self, rows: DataFrame):
+        self._rows = rows.selectExpr("symbol", "gap_start", "gap_end", f"{_STRETCH_BITS} AS bits")
+        extent = self._rows.selectExpr("count(*)", "unix_millis(min(gap_start))", "sort_array(collect_set(bits))")
+        self.count, self._earliest, self._bits = extent.first()
 
-def _store_fills(log: AppendLog, gaps: DataFrame, pages: DataFrame, on_fills: Hook | None = None) -> None:
-    """Store, for each minute within a gap, the first bar that the pages offer for it.
+    def fills(self, pages: DataFrame) -> DataFrame:
+        """The pages' bars that lie inside a gap, for the log: as 'refill' if pages have ``landed_at``, else 'fill'.
 
-    A range join would pair each of a busy symbol's gaps with each of its bars. Here both go on one time
-    line instead: a bar is inside a gap if the gaps that start at or before it reach past its close.
-    """
-    earliest = gaps.selectExpr("unix_millis(min(gap_start))").first()[0]
-    if earliest is None:
-        return
-    # A page's bars close before its end, so older pages hold nothing from the time of these gaps.
-    relevant = for_symbols(pages.where(f"end_ms > {earliest}"), gaps.select("symbol").distinct())
-    first_offers = first_per_key(decode_rest_pages(relevant), ["symbol", *BAR_TIMES], ["request_id", "row_no"])
-    offered = first_offers.selectExpr("*", "unix_millis(open_time) AS at")
-    gap_starts = gaps.selectExpr("symbol", "unix_millis(gap_start) AS at", "gap_end")
-    with cached(offered.unionByName(gap_starts, allowMissingColumns=True)) as time_line:
-        inside = max_before(time_line, "symbol", "at", "gap_end", "open_until").where("close_time < open_until")
-        fills = inside.selectExpr("symbol", "'fill' AS source", "request_id AS arrival", "row_no", *BAR_COLUMNS)
-        log.append(fills)
-        if on_fills is not None:
-            on_fills(fills)
-
-
-def record_closed_ticks(
-    live: LiveTier, closed: DataFrame, batch_id: int, pages: PageSource | None = None, on_bar: Hook | None = None
-) -> None:
-    """Store one micro-batch's closed ticks, the gaps that they reveal and, given ``pages``, the fills.
+        A range join would pair each of a busy symbol's gaps with each of its bars. Here a bar meets only the gaps
+        in its own stretch of time, and gaps do not overlap, so those are a few dozen at most.
+        """
+        if not self.count:
+            return conform_schema(pages.limit(0), LOGGED_BARS)
+        stretch_of = "shiftright(unix_millis({}), bits)".format
+        stretches = self._rows.selectExpr(
+            "*", f"explode(sequence({stretch_of('gap_start')}, {stretch_of('gap_end')})) AS stretch"
+        )
+        source = "refill" if "landed_at" in pages.columns else "fill"
+        # A page's bars close before its end, so older pages hold nothing from the time of these gaps.
+        inside = (
+            decode_rest_pages(pages.where(f"end_ms > {self._earliest}"))
+            .selectExpr("*", f"explode(array({', '.join(map(str, self._bits))})) AS bits")
+            .selectExpr("*", f"{stretch_of('open_time')} AS stretch", f"'{source}' AS source", "request_id AS arrival")
+            .join(broadcast_if_small(stretches, self.count * _STRETCHES_PER_GAP), ["symbol", "bits", "stretch"])
+            .where("open_time >= gap_start AND close_time < gap_end")
+        )
+        return conform_schema(inside, LOGGED_BARS)
 
-    ``on_bar`` gets the closed ticks, and then the fills for minutes that have none.
-    """
 
-    def announce_fills(fills: DataFrame) -> None:
-        closed_minutes = closed.select(*BAR_KEY).distinct()
-        on_bar(fills.join(closed_minutes, list(BAR_KEY), "left_anti").selectExpr("symbol", "source", *BAR_COLUMNS))
+def _announce(bars: DataFrame, on_bar: Hook) -> None:
+    """Pass on the closed ticks, and then the first fill for each minute that has none."""
+    firsts = first_per_key(bars, BAR_KEY, ["source", "landed_at", "arrival", "row_no"])
+    for rows in (bars.where("source = 'feed'"), firsts.where("source != 'feed'")):
+        on_bar(rows.select("symbol", "source", *BAR_COLUMNS))
 
-    def store_bars(gaps: DataFrame) -> None:
-        from_feed = closed.selectExpr("symbol", "'feed' AS source", "seq AS arrival", "0 AS row_no", *BAR_COLUMNS)
-        live.bars.append(from_feed)
-        if on_bar is not None:
-            on_bar(from_feed.drop("arrival", "row_no"))
-        if pages is not None:
-            _store_fills(live.bars, gaps, pages(), None if on_bar is None else announce_fills)
 
-    _track_gaps(live, closed, batch_id, store_bars)
+def record_ticks(
+    live: LiveTier,
+    ticks: DataFrame,
+    batch_id: int,
+    size: int | None = None,
+    sources: Sequence[PageSource] | None = (),
+    on_bar: Hook | None = None,
+) -> None:
+    """Store a micro-batch of at most ``size`` ticks: the gaps, then the closed bars with their fills, then the state.
+
+    The state marks the batch as done. With None for the page ``sources`` no bars are stored at all.
+    """
+    version = live.current.version()
+    if version.includes_batch(batch_id):
+        return
+    state, closed = live.current.read(version=version), ticks.where("is_closed")
+    with cached(find_gaps(closed, state, size)) as found:
+        gaps = _Gaps(found if size is None else in_few_files(found, size))
+        if gaps.count:
+            live.gaps.append(in_few_files(found, gaps.count), is_laid_out=True)
+        if sources is not None:
+            bars = conform_schema(closed.selectExpr("*", "'feed' AS source", "seq AS arrival"), LOGGED_BARS)
+            for pages in sources if gaps.count else ():
+                bars = bars.unionByName(gaps.fills(pages()))
+            live.bars.append(bars)
+            if on_bar is not None:
+                _announce(bars, on_bar)
+    known = ticks.selectExpr(*TICKS.names, "if(is_closed, close_time, NULL) AS closed_until").unionByName(state)
+    live.current.replace(latest_ticks(known, greatest=["closed_until"]), batch_id)
+
+
+def _start_on_closed_ticks(
+    job: str, store: Store, messages: DataFrame, sources: Sequence[PageSource] | None, interval: str | None
+) -> StreamingQuery:
+    def handle(closed: DataFrame, batch_id: int) -> None:
+        with cached(closed):
+            record_ticks(store.live, closed.selectExpr("*", "true AS is_closed"), batch_id, sources=sources)
+
+    return start_batches(decode_closed_ticks(messages), handle, store.live_state_folder(job), interval)
 
 
 def start_gap_detection(store: Store, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Report in ``store.live.gaps`` every range that a symbol's closed bars skip.
 
-    This is the live job cut down to detection, so the two cannot share a store.
+    This is the live job cut down to detection, and a store that either has used refuses the other.
     """
-
-    def handle(closed: DataFrame, batch_id: int) -> None:
-        with cached(closed):
-            _track_gaps(store.live, closed, batch_id)
-
-    times = decode_closed_ticks(messages).select("seq", "symbol", "open_time", "close_time")
-    return start_batches(times, handle, store.state_folder("live"), interval)
+    return _start_on_closed_ticks("gap detection", store, messages, None, interval)
 
 
 def start_gap_filling(
-    store: Store, messages: DataFrame, pages: PageSource, interval: str | None = None
+    store: Store, messages: DataFrame, *sources: PageSource, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``store.live.closed_bars()`` complete: the feed's closed bars, with gaps filled as they show.
 
-    This is the live job without open ticks, so the two cannot share a store.
+    This is the live job without open ticks, and a store that either has used refuses the other.
     """
+    return _start_on_closed_ticks("gap filling", store, messages, sources, interval)
 
-    def handle(closed: DataFrame, batch_id: int) -> None:
-        with cached(closed):
-            record_closed_ticks(store.live, closed, batch_id, pages)
 
-    return start_batches(decode_closed_ticks(messages), handle, store.state_folder("live"), interval)
+def refill_gaps(store: Store, pages: DataFrame, days: Collection[date | str] | None = None) -> None:
+    """Fill the recorded gaps that end on some or all days from pages that landed after the gaps were found."""
+    with cached(store.live.gaps.read(days)) as recorded:
+        store.live.bars.append(_Gaps(recorded).fills(pages))
+
+
+def start_refills(store: Store, late_pages: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Fill recorded gaps, however old, as their pages land. It runs beside the job that follows the feed.
+
+    That job must have the same pages among its sources, for those that land before their gap is found. It records
+    a gap before it looks for pages, and this one looks for gaps after a page has landed, so one of the two always
+    makes the match, however they interleave.
+    """
+    # Two streams must not share the numbering of one log's appends.
+    store = Store(store.spark, store.root)
 
+    def handle(pages: DataFrame, batch_id: int) -> None:
+        since = decode_rest_pages(pages).selectExpr(f"string({utc_date('min(open_time)')})").first()[0]
+        if since is not None:
+            # Dates after the year 9999 are written with a sign.
+            refill_gaps(store, pages, [day for day in store.live.gaps.days() if day >= since or day[0] == "+"])
 
-def refill_gaps(store: Store, pages: DataFrame, days: Collection[date] | None = None) -> None:
-    """Fill the recorded gaps of some or all days from pages that landed after the gaps were found."""
-    with cached(store.live.gaps.read(days)) as gaps:
-        _store_fills(store.live.late_fills, gaps, pages)
+    return start_batches(late_pages, handle, store.state_folder("refills"), interval)

@@ -2,24 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.execution import cached, lookup_side
+from candlemill.execution import cached, in_few_files, lookup_side
 from candlemill.functions.times import utc_date
-from candlemill.operators.bars import Symbols, for_symbols
+from candlemill.operators.bars import Symbols
 from candlemill.operators.coverage import stored_symbols
+from candlemill.operators.symbols import symbol_frame
 from candlemill.sources.feed import rejected_messages, valid_ticks
-from candlemill.sources.store import Store
-from candlemill.streaming.gaps import Hook, PageSource, record_closed_ticks
+from candlemill.sources.store import LiveTier, Store
+from candlemill.streaming.gaps import Hook, PageSource, record_ticks
 from candlemill.streaming.runner import start_batches
-from candlemill.streaming.ticks import latest_ticks, parse_for_storage
+from candlemill.streaming.ticks import parse_for_storage
+
+
+def parse_subscribed(messages: DataFrame, symbols: Symbols) -> DataFrame:
+    """Parsed messages, each with whether its symbol ``is_subscribed``; None subscribes to all."""
+    parsed = parse_for_storage(messages)
+    if symbols is None:
+        return parsed.selectExpr("*", "true AS is_subscribed")
+    if not isinstance(symbols, DataFrame):
+        symbols = symbol_frame(messages.sparkSession, [symbols] if isinstance(symbols, str) else symbols)
+    return parsed.join(lookup_side(symbols.selectExpr("symbol", "true AS is_subscribed").distinct()), "symbol", "left")
+
+
+def keep_live_tier(
+    live: LiveTier,
+    parsed: DataFrame,
+    batch_id: int,
+    sources: Sequence[PageSource],
+    on_tick: Hook | None = None,
+    on_bar: Hook | None = None,
+) -> None:
+    """Apply one micro-batch from ``parse_subscribed``, which is read several times and should be cached."""
+    today, size, rejected = parsed.selectExpr(utc_date("max(received_at)"), "count(*)", "count_if(!is_valid)").first()
+    if today is None:
+        return
+    if rejected:
+        live.rejects.append(in_few_files(rejected_messages(parsed), size), is_laid_out=True)
+    ticks = valid_ticks(parsed.where("is_subscribed"))
+    if on_tick is not None:
+        on_tick(ticks)
+    record_ticks(live, ticks, batch_id, size, sources, on_bar)
+    live.roll_over(today)
 
 
 def follow_feed(
     store: Store,
     messages: DataFrame,
-    pages: PageSource | None = None,
+    *sources: PageSource,
     symbols: Symbols = None,
     on_tick: Hook | None = None,
     on_bar: Hook | None = None,
@@ -27,42 +61,26 @@ def follow_feed(
 ) -> StreamingQuery:
     """Keep ``store.live`` up to date for ``symbols``, or for all in the feed. History is never written.
 
-    Closed bars are stored, gaps are filled from ``pages``, and unparsable messages are set aside. The first
-    message of a new UTC day clears the intraday tier.
+    Closed bars are stored, gaps are filled from the page ``sources``, and unparsable messages are set aside. The
+    first message of a new UTC day clears the intraday tier.
 
     Args:
         on_tick: Gets a frame with every tick of each micro-batch, open or closed.
         on_bar: Gets frames with every closed tick and every fill. Delivery to both hooks is at least once.
     """
-    live = store.live
 
     def handle(parsed: DataFrame, batch_id: int) -> None:
         with cached(parsed):
-            today, rejected = parsed.selectExpr(utc_date("max(received_at)"), "count_if(NOT is_valid)").first()
-            if today is None:
-                return
-            if rejected:
-                live.rejects.append(rejected_messages(parsed))
-            ticks = for_symbols(valid_ticks(parsed), symbols)
-            if on_tick is not None:
-                on_tick(ticks)
-            record_closed_ticks(live, ticks.where("is_closed"), batch_id, pages, on_bar)
-            live.current.replace(latest_ticks(ticks.unionByName(live.current.read())), batch_id)
-            live.roll_over(today)
+            keep_live_tier(store.live, parsed, batch_id, sources, on_tick, on_bar)
 
-    return start_batches(parse_for_storage(messages), handle, store.state_folder("live"), interval)
+    location = store.live_state_folder("the live job")
+    return start_batches(parse_subscribed(messages, symbols), handle, location, interval)
 
 
 def start_live_store(
-    store: Store,
-    messages: DataFrame,
-    pages: PageSource | None = None,
-    symbols: Symbols = None,
-    interval: str | None = None,
+    store: Store, messages: DataFrame, *sources: PageSource, symbols: Symbols = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Follow the feed for ``symbols``, by default for those that history holds."""
+    """Follow the feed for ``symbols``, by default for those in the history's inventory."""
     if symbols is None:
-        symbols = stored_symbols(store.history.read())
-    if isinstance(symbols, DataFrame):
-        symbols = lookup_side(symbols)
-    return follow_feed(store, messages, pages, symbols, interval=interval)
+        symbols = stored_symbols(store.history.inventory())
+    return follow_feed(store, messages, *sources, symbols=symbols, interval=interval)

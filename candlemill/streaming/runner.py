@@ -26,3 +26,13 @@ def start_appending(rows: DataFrame, partition: str, location: str, interval: st
     """Append rows exactly once to a partitioned Parquet table in the folder ``table`` of ``location``."""
     writer = rows.writeStream.format("parquet").partitionBy(partition)
     return _start(writer.options(path=f"{location}/table", compression="zstd"), location, interval)
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait for streams that work together. If one fails, the others are stopped and its error is raised."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,9 +29,14 @@ def parse_for_storage(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).withColumn("payload", F.expr("if(is_valid, NULL, payload)"))
 
 
-def latest_ticks(ticks: DataFrame, *keys: str) -> DataFrame:
-    """The tick that arrived last per symbol and further keys. Ticks are snapshots, so nothing is summed."""
-    return ticks.groupBy("symbol", *keys).agg(*exprs("max_by(struct(*), seq) AS tick")).select("tick.*")
+def latest_ticks(ticks: DataFrame, *keys: str, greatest: Sequence[str] = ()) -> DataFrame:
+    """The tick that arrived last per symbol and further keys. Ticks are snapshots, so nothing is summed.
+
+    The columns in ``greatest`` get their maximum over all the ticks instead.
+    """
+    tick = f"max_by(struct({', '.join(name for name in ticks.columns if name not in greatest)}), seq) AS tick"
+    maxima = (f"max({name}) AS {name}" for name in greatest)
+    return ticks.groupBy("symbol", *keys).agg(*exprs(tick, *maxima)).select("tick.*", *greatest)
 
 
 def start_ticks(messages: DataFrame, symbols: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
@@ -95,7 +102,8 @@ class IntradayBuffer:
         if version.includes_batch(batch_id):
             return
         if len(version.folders) < self._merge_every:
-            self._table.replace_where(self._newest(closed).selectExpr("*", label), f"batch = {batch_id}", [batch_id])
+            added = self._newest(closed).selectExpr("*", label)
+            self._table.replace_where(added, f"batch = {batch_id}", [batch_id], version)
         else:
             merged = self._newest(closed.unionByName(self._table.read().drop("batch")))
             self._table.replace(merged.selectExpr("*", label), batch_id)

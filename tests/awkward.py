@@ -38,6 +38,9 @@ BUSY, TWIN, PEGGED, EMPTY = "ZORQAUSDT", "1000TWINUSDT", "PEGUSDT", "NULLUSDT"
 SYMBOLS = [BUSY, "MIVROUSDT", PEGGED, "KITEUSDT", "lowerUSDT", "青USDT", *(f"S{number:02}USDT" for number in range(30))]
 HEADER = ",".join([*BAR_COLUMNS, "ignore"]) + "\n"
 
+# Each of these, after a sound JSON document, would complete some object or array around it.
+TRAILING_TEXTS = [',"x":1', ',"well_formed":true} garbage', ",0", ",0] garbage", '],"x":[1']
+
 
 def _random_bar(chance: random.Random, symbol: str, open_time, price: float = 100.0, holes: float = 0.0) -> dict:
     quote = chance.randrange(0, 4_000_000) / 4 + (2_000_000 if symbol in SYMBOLS[:12] else 0)
@@ -172,6 +175,9 @@ def odd_payloads(row: dict) -> dict[str | None, bool]:
         '{"data":' + plain: False,
         plain + "}": False,
         plain + plain: False,
+        **{plain + ending: False for ending in TRAILING_TEXTS},
+        json.dumps(event(row, c="0x1p3")): False,
+        '{"data":' + plain + ',"k":{"t":nonsense}}': False,
         plain.replace('"', "'"): False,
         **dict.fromkeys([None, "", "pong", "true", "{}", '{"result":null,"id":1}'], False),
     }
@@ -203,6 +209,7 @@ def _feed(chance: random.Random) -> tuple[list[dict], list[dict]]:
         f"[{sound}]",
         f"[{sound}",
         f"[{sound}]]",
+        *(f"[{sound}]{ending}" for ending in TRAILING_TEXTS),
         sound,
         "[]",
         '{"code":-1}',
@@ -212,6 +219,17 @@ def _feed(chance: random.Random) -> tuple[list[dict], list[dict]]:
     return messages, [*pages, {**pages[0], "request_id": -1, "body": None}]
 
 
+def _late_pages(chance: random.Random) -> list[dict]:
+    """Overlapping pages for the feed's evenings that land before, soon after and long after their gaps."""
+    pages = []
+    for symbol in [*SYMBOLS[:5], BUSY.lower()] * 9:
+        first = at(TODAY - DAY * chance.randrange(3), "23:30") + MINUTE * chance.randrange(30)
+        rows = [_random_bar(chance, symbol, first + MINUTE * step) for step in range(12)]
+        landed = page(chance.randrange(10**9), rows, rows[-1]["close_time"], chance.choice([None] * 6 + ["[[1,"]))
+        pages.append({**landed, "landed_at": at(TODAY) + DAY * chance.choice([-3, 1, 1, 10])})
+    return pages
+
+
 def _store_files() -> list[dict]:
     start = millis(at(date(2024, 12, 1)))
     times, micros = [start, start, None, start + 60_000], [start * 1000 + 999, (start + 60_000) * 1000, None]
@@ -227,6 +245,7 @@ def _store_files() -> list[dict]:
         (times, None, {"open_time": None}),
         ([None], None, {}),
         ([], None, {}),
+        ([start * 1000, None, 7_999], pa.timestamp("us"), {"close_time": pa.array(micros, pa.timestamp("us"))}),
     ]
     files = [
         store_file(f"historical/{SYMBOLS[number % 6]}/1m/2024-12-{number + 1:02}.parquet", values, kind, **columns)
@@ -273,11 +292,13 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
         archive_checksums=checksums,
         feed_messages=messages,
         rest_pages=pages,
+        late_pages=_late_pages(chance),
         catalog_pages=[
             catalog([*rejected, *map(listing, SYMBOLS[:25])], 1),
             catalog(list(map(listing, [BUSY, TWIN, "KTWINUSDT", "KUSDT", "1000USDT", "NEWUSDT", "SSUSDT"])), 2),
             {**cut, "body": cut["body"][:-1]},
             {**cut, "catalog_id": 4, "body": None},
+            *({**cut, "catalog_id": n, "body": cut["body"] + ending} for n, ending in enumerate(TRAILING_TEXTS, 6)),
             catalog([listing("VANISHEDUSDT")], 5, at(TODAY) - timedelta(hours=6)),
         ],
         coin_lists=[

@@ -65,15 +65,16 @@ def opened_archives(data_dir: str) -> dict[tuple[str, date], dict]:
         verified = not body or body.lower().split()[:1] == [hashlib.sha256(landed["content"]).hexdigest()]
         bars = archive_bars(landed) if verified else None
         checksum = body.split()[0] if body and bars is not None else None
-        opened[landed["symbol"], landed["file_date"]] = {**landed, "bars": bars, "checksum": checksum}
+        outcome = {"bars": bars, "checksum": checksum, "is_verified": verified}
+        opened[landed["symbol"], landed["file_date"]] = {**landed, **outcome}
     return opened
 
 
-def load(data_dir: str, history: list[dict], symbols: set[str], start: date, today: date) -> tuple[
-    list[dict], list[dict]
-]:
-    """The outcome of every wanted symbol-day, and the bars that are added."""
-    opened = opened_archives(data_dir)
+def load(
+    data_dir: str, history: list[dict], symbols: set[str], start: date, today: date, now: datetime | None = None
+) -> tuple[list[dict], list[dict]]:
+    """The outcome of every wanted symbol-day, and the bars that are added from the archives landed by ``now``."""
+    opened = {key: row for key, row in opened_archives(data_dir).items() if now is None or row["landed_at"] <= now}
     stored = {(row["symbol"], row["file_date"]) for row in history}
     wanted = {(symbol, start + DAY * step) for symbol in symbols for step in range((today - start).days)} - stored
     outcomes, added = [], []

@@ -7,9 +7,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from candlemill import execution
 from candlemill.plans import daily, ingest, research
-from candlemill.schemas import DAILY_CLOSES
-from candlemill.sources.store import History
+from candlemill.schemas import DAILY_CLOSES, DAY_ARCHIVES
+from candlemill.sources.store import History, Store
 from candlemill.sources.tables import VersionedTable
 from tests.building import (
     DAY,
@@ -89,8 +90,9 @@ def test_each_resampled_width_can_be_read_alone(spark, tmp_path):
     assert research.build_resampled(frame(spark, []), location) is None and not Path(location).exists()
     summary = research.build_resampled(frame(spark, daily_bars("A", [1.0, 2.0])), location, [60, 10_080])
     assert tuple(summary) == (3, 1, "2025-01-06 00:00:00", "2025-01-09 00:00:00")
-    weekly = research.resampled_table(spark, location).read([10_080])
-    assert len(weekly.inputFiles()) == 1 and [(row.open, row.close) for row in weekly.collect()] == [(1, 2)]
+    assert pq.read_table(location)["width_minutes"].to_pylist() == [60, 60, 10_080]
+    weekly = research.read_resampled(spark, location).where("width_minutes = 10080")
+    assert [(row.open, row.close) for row in weekly.collect()] == [(1, 2)]
 
 
 def test_written_bars_are_ordered_by_symbol_and_time(spark, store, tmp_path):
@@ -152,6 +154,36 @@ def test_provisional_rows_replace_the_whole_day_or_nothing(store_of, live, flag,
     assert closes(store) == {(YESTERDAY, "A"): (1, False), **day}
 
 
+def test_a_snapshot_gives_way_to_official_rows_that_arrive_while_it_is_written(spark, store_of, monkeypatch):
+    store = store_of(live_bars=[live_bar("A", "23:57")])
+    other, write = Store(spark, store.root).daily, store.daily.replace_where
+
+    def overtaken(*arguments):
+        other.upsert(frame(spark, [daily_row("B", TODAY, False)], DAILY_CLOSES), daily.DAILY_KEY)
+        write(*arguments)
+
+    monkeypatch.setattr(store.daily, "replace_where", overtaken)
+    assert daily.upsert_provisional(store, TODAY, NOW).skip_reason == daily.ALREADY_OFFICIAL
+    assert closes(store) == {(TODAY, "B"): (1, False)}
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_archive_content_is_shuffled_once_whatever_the_join(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(execution, "BROADCAST_ROWS", broadcast_rows)
+    session, plans, write = spark.newSession(), [], History.write_new_days
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def watched(history, bars, today):
+        plans.append(bars._jdf.queryExecution().executedPlan().toString())
+        write(history, bars, today)
+
+    monkeypatch.setattr(History, "write_new_days", watched)
+    store, landed = Store(session, tmp_path), frame(session, [archive(name, YESTERDAY) for name in "AB"], DAY_ARCHIVES)
+    ingest.ingest_history(store, landed, landed, None, TODAY, YESTERDAY, ["A"])
+    assert column(store.history.read(), "symbol") == ["A", "A"]
+    assert plans[0].split("LocalTableScan")[0].count("Exchange") == 1
+
+
 def test_a_half_dead_feed_is_published_with_a_warning(store_of, caplog):
     stalled = [live_bar(symbol, "12:00", day=YESTERDAY) for symbol in "BC"]
     store = store_of(live_bars=[live_bar("A", "23:57"), live_bar("A", "23:57", "current"), *stalled])

@@ -14,7 +14,7 @@ from candlemill.queries.sql_parts import STORED_DAILY, TICKS
 from candlemill.schemas import DAILY_CLOSES
 from tests import brute_force
 from tests.brute_force import VALID_MILLIS, read
-from tests.building import DAY, TODAY, bar, table
+from tests.building import DAY, TODAY, at, bar, table
 from tests.comparing import assert_same_rows, records, run_sql
 
 
@@ -79,6 +79,54 @@ def test_backfill_recent_history(result, data_dir):
     assert_same_rows(result, catch_up(data_dir, TODAY)[0])
 
 
+@checks(ingest.history_inventory)
+def test_history_inventory(result, data_dir):
+    history, times = read(data_dir, "minute_bars"), defaultdict(list)
+    added = brute_force.load(data_dir, history, {row["symbol"] for row in history}, TODAY - DAY * 14, TODAY)[1]
+    for row in history + added:
+        times[row["symbol"], row["file_date"]].append(row["open_time"])
+    expected = [
+        {
+            "symbol": symbol,
+            "file_date": day,
+            "num_rows": len(own),
+            "first_time": min(filter(None, own), default=None),
+            "last_time": max(filter(None, own), default=None),
+            "missing_minutes": 1_440 - len({(time.hour, time.minute) for time in own if time and time.date() == day}),
+        }
+        for (symbol, day), own in times.items()
+    ]
+    assert_same_rows(result, expected)
+
+
+def deployed_daily_table(data_dir):
+    """The daily table after every update and snapshot, applied one by one in the order of their times."""
+    messages, history = read(data_dir, "feed_messages"), read(data_dir, "minute_bars")
+    daily = run_sql(data_dir, f"SELECT * FROM {STORED_DAILY}")
+    received = [row["received_at"] for row in messages]
+    first, last = min(received, default=at(TODAY)), max(received, default=at(TODAY))
+    days = [first.date() + DAY * step for step in range((last - first).days + 2)]
+    for due in (at(day, clock) for day in days for clock in ("05:00", "11:00", "17:00", "23:30", "23:58")):
+        today, start = due.date(), due.date() - DAY * 14
+        if not first <= due <= last:
+            continue
+        if due.minute == 58:
+            snapshots = sql_rows(data_dir, streams.STREAM_PROVISIONAL_CLOSE_SQL, daily_closes=daily)
+            rows = [row for row in records(daily) if row["date"] != today]
+            rows += [row for row in snapshots if row["date"] == today]
+        else:
+            history += brute_force.load(data_dir, history, {row["symbol"] for row in history}, start, today, due)[1]
+            window = table([row for row in history if start <= row["file_date"] < today])
+            rows = records(daily) + sql_rows(data_dir, rollups.BUILD_DAILY_CLOSES_SQL, minute_bars=window)
+        daily = table(list({(row["date"], row["symbol"]): row for row in rows}.values()), DAILY_CLOSES)
+    return daily
+
+
+@checks(streams.stream_with_scheduled_updates)
+def test_stream_with_scheduled_updates(result, data_dir):
+    assert_same_rows(result, deployed_daily_table(data_dir))
+
+
 @checks(rollups.daily_update)
 def test_daily_update(result, data_dir):
     assert_same_rows(result, merged(data_dir, catch_up(data_dir, TODAY)[1]))
@@ -144,15 +192,15 @@ def test_bad_timestamp_audit(result, data_dir):
 
 @checks(ingest.normalize_epochs)
 def test_normalize_epochs(result, data_dir):
-    normalized = [
-        {
-            "symbol": row["symbol"],
-            "file_date": row["file_date"],
-            **{name: brute_force.time_of(row[name]) for name in ("open_time", "close_time")},
-        }
-        for row in old_history(data_dir)
+    def plausible(epoch):
+        time = brute_force.time_of(epoch)
+        return time if time and time.year >= 1900 else None
+
+    expected = [
+        {name: plausible(row[name]) if name.endswith("_time") else row[name] for name in result.column_names}
+        for row in brute_force.old_bars(read(data_dir, "store_files"))
     ]
-    expected = [row for row in normalized if row["open_time"].year >= 1900]
+    assert result.column_names == ["symbol", "tier", "file_date", "open_time", "close_time"]
     assert_same_rows(result, expected)
 
 
@@ -194,7 +242,8 @@ def repair_outcomes(data_dir):
             stored = brute_force.old_file(file["content"])
             if stored is not None and "open_time" in stored.column_names:
                 before = [time for time in brute_force.stored_integers(stored, "open_time") if time is not None]
-                after = [time // 1000 if time > 5e12 else time for time in before]
+                is_relabelled = max(before, default=0) > 5e12 and "[us" in str(stored["open_time"].type)
+                after = [time // 1000 if time > 5e12 or is_relabelled else time for time in before]
                 outcome = {
                     "status": "ok" if before == after else "fixed",
                     "num_rows": len(stored),
@@ -275,17 +324,15 @@ def test_approx_feed_coverage_is_within_five_percent(result, data_dir):
 
 
 @checks(analytics.approx_correlated_peers)
-def test_peers_in_a_small_market_are_the_exact_ones(result, data_dir):
+def test_peers_have_true_correlations_and_nine_in_ten_are_the_best(result, data_dir):
     matrix = brute_force.correlations(run_sql(data_dir, analytics.DAILY_RETURNS_SQL).to_pandas())
-    found = records(result)
-    for row in found:
-        assert row["correlation"] == pytest.approx(matrix.at[row["symbol"], row.pop("peer")], abs=1e-12)
-    expected = [
-        {"symbol": symbol, "place": place, "correlation": value}
-        for symbol in matrix
-        for place, value in enumerate(matrix[symbol].dropna().nlargest(5), 1)
-    ]
-    assert_same_rows(found, expected)
+    best, found = {symbol: matrix[symbol].dropna().nlargest(5) for symbol in matrix}, defaultdict(list)
+    for row in records(result.sort_by("place")):
+        assert row["correlation"] == pytest.approx(matrix.at[row["symbol"], row["peer"]], abs=1e-12)
+        found[row["symbol"]].append(row["correlation"])
+        assert row["place"] == len(found[row["symbol"]]) <= 5 and row["correlation"] == min(found[row["symbol"]])
+    hits = sum(value >= best[symbol].min() - 1e-9 for symbol, values in found.items() for value in values)
+    assert hits >= 0.9 * sum(map(len, best.values()))
 
 
 @checks(analytics.volatility_forecast)

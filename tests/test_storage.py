@@ -4,27 +4,30 @@ from __future__ import annotations
 
 import json
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import ParseException, PySparkException
 
 from candlemill import schemas
-from candlemill.plans import migrate, research
+from candlemill.plans import ingest, migrate, research
 from candlemill.session import shared_folder
-from candlemill.sources import archives, feed, json_files, legacy, tables
+from candlemill.sources import archives, feed, files, legacy, tables
 from candlemill.sources.dataset import Dataset
+from candlemill.sources.files import Folder
 from candlemill.sources.sql import run_sql
-from candlemill.sources.store import OVERSIZED_DAY_ROWS, Store, daily_table
+from candlemill.sources.store import Store, daily_table
 from tests import brute_force
 from tests.awkward import odd_payloads
-from tests.building import DAY, TODAY, YESTERDAY, archive, at, bar, catalog, daily_row, frame, listing, message, sidecar
+from tests.building import DAY, TODAY, YESTERDAY, archive, at, bar, daily_row, frame, message, sidecar, store_file
 from tests.comparing import assert_same_rows, column, records
 
 
-def write_tree(root: Path, files: dict[str, bytes]) -> str:
-    for name, content in files.items():
+def write_tree(root: Path, tree: dict[str, bytes]) -> str:
+    for name, content in tree.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(content)
     return str(root)
@@ -52,7 +55,7 @@ def test_an_upsert_rewrites_only_its_months_and_earlier_readers_keep_their_view(
 
 
 def test_a_writer_retires_its_own_superseded_versions_and_no_others(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "RETENTION_SECONDS", 0)
+    monkeypatch.setattr(files, "RETENTION_SECONDS", 0)
     daily_table(spark, str(tmp_path)).replace(daily_frame(spark, daily_row("A", TODAY, True)))
     from_another_run = set(tmp_path.rglob("*"))
     table = daily_table(spark, str(tmp_path))
@@ -63,14 +66,35 @@ def test_a_writer_retires_its_own_superseded_versions_and_no_others(spark, tmp_p
     assert (len(list(tmp_path.glob("data/*"))), len(list(tmp_path.glob("versions/0*")))) == (3, 2)
 
 
-def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, tmp_path, monkeypatch):
-    first, second = daily_table(spark, str(tmp_path)), daily_table(spark, str(tmp_path))
-    seen_by_both = second.version()
-    first.upsert(daily_frame(spark, daily_row("A", TODAY, False)), ["date", "symbol"])
-    monkeypatch.setattr(second, "version", lambda: seen_by_both)
-    with pytest.raises(FileExistsError):
-        second.upsert(daily_frame(spark, daily_row("B", TODAY, False)), ["date", "symbol"])
-    assert column(first.read(), "symbol") == ["A"]
+def test_writers_that_race_all_keep_their_changes(spark, tmp_path):
+    def add(symbol: str) -> None:
+        row = daily_frame(spark, daily_row(symbol, TODAY, False))
+        daily_table(spark, str(tmp_path)).upsert(row, ["date", "symbol"])
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(add, "ABCD"))
+    table = daily_table(spark, str(tmp_path))
+    assert sorted(column(table.read(), "symbol")) == list("ABCD")
+    assert len(table.unused_paths()) == len(list(tmp_path.glob("data/*"))) - 1 >= 3
+
+
+def test_of_jobs_that_create_one_file_at_once_exactly_one_succeeds(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        for name in "abcdefgh":
+            assert len(set(pool.map(lambda text: Folder(spark, str(tmp_path)).claim(name, text), "12345678"))) == 1
+
+
+def test_a_log_of_many_appends_has_few_files_to_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables.AppendLog, "MERGE_EVERY", 3)
+    writer, reader = (tables.AppendLog(spark, str(tmp_path), spark.range(0).schema, f"DATE '{TODAY}'") for _ in "wr")
+    for number in range(19):
+        writer.append(spark.range(number, number + 1))
+    reader.append(spark.range(19, 20))
+    assert sorted(column(reader.entries(), "id")) == list(range(20)) and len(reader.entries().inputFiles()) == 4
+    monkeypatch.setattr(files, "RETENTION_SECONDS", 0)
+    for number in (20, 21):
+        writer.append(spark.range(number, number + 1))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 4 and reader.entries([TODAY]).count() == 22
 
 
 def test_a_stream_that_was_reset_is_refused_instead_of_skipped():
@@ -100,19 +124,6 @@ def test_history_refuses_today_and_never_changes_a_stored_day(spark, store):
     assert column(store.history.read().orderBy("symbol"), "close") == [1, 3]
 
 
-def test_only_an_oversized_symbol_day_is_split_over_files(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    bars = session.range(0, OVERSIZED_DAY_ROWS * 3 // 2, numPartitions=4).selectExpr(
-        "if(id % 4 = 0, 'NORMAL', 'REPEATED') AS symbol", f"DATE '{YESTERDAY}' AS file_date"
-    )
-    history = Store(session, tmp_path).history
-    history.append(bars, TODAY)
-    files = column(history.read().selectExpr("symbol", "input_file_name()").distinct(), "symbol")
-    assert files.count("NORMAL") == 1 and files.count("REPEATED") > 1
-    assert history.read().count() == bars.count()
-
-
 def test_task_output_left_by_a_killed_run_is_not_published(spark, store, tmp_path):
     store.history.append(frame(spark, [bar("A", at(YESTERDAY))]), TODAY)
     history, day = Path(store.root) / "history", f"file_date={YESTERDAY}"
@@ -125,12 +136,12 @@ def test_task_output_left_by_a_killed_run_is_not_published(spark, store, tmp_pat
 
 def test_loose_archives_read_like_the_landed_tables(spark, tmp_path):
     landed = archive("1000AUSDT", YESTERDAY)
-    files = {
+    tree = {
         f"1000AUSDT/1m/{landed['file_name']}": landed["content"],
         f"1000AUSDT/1m/{sidecar(landed)['file_name']}": sidecar(landed)["body"].encode(),
         "stray.zip": landed["content"],
     }
-    found, checksums = archives.read_archive_tree(spark, write_tree(tmp_path, files))
+    found, checksums = archives.read_archive_tree(spark, write_tree(tmp_path, tree))
     assert column(archives.verify_checksums(found, checksums), "status") == ["ok"]
     assert_same_rows(
         archives.decode_archives(found).select(schemas.MINUTE_BARS.names), brute_force.archive_bars(landed)
@@ -138,6 +149,33 @@ def test_loose_archives_read_like_the_landed_tables(spark, tmp_path):
     assert all(rows.isEmpty() for rows in archives.read_archive_tree(spark, str(tmp_path / "none")))
 
 
+def test_a_fetchers_folder_is_loaded_once_and_failures_are_tried_again(store, tmp_path):
+    days = [TODAY - DAY * age for age in range(4)]
+    tree = {f"A+B/1m/A+B-1m-{day}.zip": archive("A+B", day)["content"] for day in days}
+    tree |= {f"A+B/1m/A+B-1m-{days[2]}.zip.CHECKSUM": b"0", f"A+B/1m/A+B-1m-{days[3]}.zip": b""}
+    tree |= {f"old/{name}": content for name, content in tree.items()} | {f"C/1m/A+B-1m-{days[1]}.zip": b"stray"}
+    folder = write_tree(tmp_path / "fetched files", tree)
+
+    def statuses(verify: bool) -> list[str]:
+        outcomes = ingest.ingest_archive_folder(store, folder, TODAY, verify)
+        return column(outcomes.orderBy("file_date", ascending=False), "status")
+
+    assert statuses(verify=True) == ["refused", "loaded", "mismatch", "unreadable"]
+    assert statuses(verify=False) == ["refused", "stored", "loaded", "unreadable"]
+    assert store.history.read().count() == 4
+
+
+def test_a_repair_keeps_the_instants_of_the_rows_that_it_need_not_fix(spark, store, tmp_path):
+    opened, closed, kind = 1_736_380_860_000_000, 1_736_380_919_999_000, pa.timestamp("us", "UTC")
+    close_times = pa.array([closed] * 2, kind)
+    old = store_file("historical/A/1m/2025-01-09.parquet", [opened, None], kind, close_time=close_times)
+    report = migrate.repair_timestamps(spark, frame(spark, [old], schemas.STORE_FILES), str(tmp_path / "repaired"))
+    before, after = (brute_force.old_file(file["content"]).to_pylist() for file in (old, *records(report.files)))
+    assert report.fixed == 1 and after == before
+    migrate.import_history(store, legacy.read_store_tree(spark, str(tmp_path / "repaired")), TODAY)
+    assert column(store.history.read(), "open_time") == [before[0]["open_time"]]
+
+
 def test_an_old_store_is_read_and_repaired_from_its_folder(spark, datasets, tmp_path):
     packed = Dataset(spark, datasets["awkward"])["store_files"]
     contents = {row["file_path"]: row["content"] for row in records(packed)}
@@ -145,7 +183,7 @@ def test_an_old_store_is_read_and_repaired_from_its_folder(spark, datasets, tmp_
     assert_same_rows(legacy.read_store_tree(spark, folder), packed)
 
     first = migrate.repair_timestamps(spark, folder, str(tmp_path / "once"))
-    second = migrate.repair_timestamps(spark, first.files, str(tmp_path / "twice"))
+    second = migrate.repair_timestamps(spark, str(tmp_path / "once"), str(tmp_path / "twice"))
     assert first.fixed and (second.fixed, second.ok, second.errors) == (0, first.fixed + first.ok, first.errors)
     assert all(column(first.outcomes.where("status = 'error'"), "reason"))
     assert all((Path(folder) / path).read_bytes() == content for path, content in contents.items())
@@ -167,25 +205,6 @@ def test_which_messages_are_valid(spark):
     assert {row.payload: row.is_valid for row in feed.parse_messages(messages).collect()} == payloads
 
 
-def test_the_symbol_map_is_one_key_sorted_document_that_a_rebuild_replaces(spark, dataset_of, tmp_path):
-    listed = catalog([listing(name) for name in ("1000AUSDT", "KAUSDT", "KBUSDT")])
-    for body in ("kb", "kb, ka 1000a,c"):
-        data = dataset_of(coin_lists=[{"list_id": 1, "body": body}], catalog_pages=[listed])
-        report = research.build_symbol_map(data["coin_lists"], data["catalog_pages"], str(tmp_path))
-    assert (report.mappings, column(report.unmapped, "coin")) == (3, ["C"])
-    newest = max(tmp_path.rglob("part-*.json"), key=lambda path: path.stat().st_mtime)
-    expected = {
-        "coin_to_symbol": {"1000A": "1000AUSDT", "KA": "1000AUSDT", "KB": "KBUSDT"},
-        "symbol_to_coin": {"1000AUSDT": "KA", "KBUSDT": "KB"},
-    }
-    assert newest.read_text().strip() == json.dumps(expected, sort_keys=True, separators=(",", ":"))
-
-    whole = json_files.read_symbol_map(spark, str(tmp_path))
-    json_files.write_symbol_map(report.matches, 3, str(tmp_path), per_document=1)
-    for spread, single in zip(json_files.read_symbol_map(spark, str(tmp_path)), whole):
-        assert_same_rows(spread, single)
-
-
 def test_exported_records_are_strict_json(store_of, tmp_path):
     store = store_of(
         minute_bars=[bar("A", at(YESTERDAY), 0.1 + 0.2, high=float("inf"), low=float("nan")), bar("B", at(YESTERDAY))]

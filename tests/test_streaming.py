@@ -9,17 +9,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlemill.operators.coverage import stored_symbols
-from candlemill.plans import daily
+from candlemill.operators.stitching import load_series
+from candlemill.plans import bootstrap, daily
 from candlemill.queries import ingest, streams
 from candlemill.sources.dataset import TABLE_SCHEMAS, Dataset
 from candlemill.sources.feed import rejected_messages, valid_ticks
+from candlemill.sources.files import Folder
 from candlemill.sources.store import Store
 from candlemill.sources.tables import AppendLog, VersionedTable
-from candlemill.streaming import aggregates, closes, gaps, live, ticks
+from candlemill.streaming import aggregates, closes, deployment, gaps, live, stalls, ticks
 from tests.brute_force import read
 from tests.building import DAY, MINUTE, TODAY, YESTERDAY, at, bar, event, land, message, page
 from tests.comparing import assert_same_rows, column, records, run_sql
-from tests.stopping import stop_once
+from tests.stopping import Stop, stop_once
+from tests.test_queries_against_brute_force import deployed_daily_table
 
 
 class Replay:
@@ -102,18 +105,18 @@ def test_each_gap_is_reported_once(store, replay, monkeypatch, after):
 def test_gap_filling(store, replay, monkeypatch):
     stop_once(monkeypatch, AppendLog, "append", call=4, after=True)
     replay.run_with_a_stop(lambda messages: gaps.start_gap_filling(store, messages, replay.pages))
-    assert_same_rows(store.live.closed_bars(), replay.expected(streams.STREAM_GAP_FILL_SQL))
+    assert_same_rows(store.live.closed_bars().drop("landed_at"), replay.expected(streams.STREAM_GAP_FILL_SQL))
 
 
 def test_the_live_job_and_its_hooks(store, replay, monkeypatch):
-    stop_once(monkeypatch, VersionedTable, "replace", call=4)
+    stop_once(monkeypatch, VersionedTable, "replace", call=2)
     seen_ticks, seen_bars = set(), set()
     replay.run_with_a_stop(
         lambda messages: live.follow_feed(
             store,
             messages,
             replay.pages,
-            stored_symbols(replay.data["minute_bars"]),
+            symbols=stored_symbols(replay.data["minute_bars"]),
             on_tick=lambda rows: seen_ticks.update(column(rows, "seq")),
             on_bar=lambda rows: seen_bars.update((row["symbol"], row["open_time"]) for row in records(rows)),
         )
@@ -146,8 +149,80 @@ def test_resampling(spark, replay, monkeypatch):
 def test_feed_coverage(spark, replay, monkeypatch):
     stop_once(monkeypatch, VersionedTable, "upsert", call=2, after=True)
     replay.run_with_a_stop(lambda messages: aggregates.start_feed_coverage(messages, replay.location))
-    table = aggregates.feed_coverage_table(spark, replay.location)
-    assert_same_rows(table.read(), aggregates.feed_coverage(replay.data["feed_messages"]))
+    stored = aggregates.read_feed_coverage(spark, replay.location)
+    assert_same_rows(stored, aggregates.feed_coverage(replay.data["feed_messages"]))
+
+
+def test_feed_coverage_counts_a_message_that_lands_nine_days_late(spark, tmp_path):
+    for seq, day in enumerate([TODAY - DAY * 9, TODAY, TODAY, TODAY - DAY * 9]):
+        land(tmp_path, "feed_messages", [message(seq, event(bar(f"S{seq}", at(day))), at(day))])
+    messages = Dataset(spark, tmp_path, files_per_batch=1).stream("feed_messages")
+    aggregates.start_feed_coverage(messages, str(tmp_path / "job")).awaitTermination()
+    assert aggregates.read_feed_coverage(spark, str(tmp_path / "job")).drop("hour").collect() == [(2, 0, 2, 2)] * 2
+
+
+@pytest.mark.parametrize("after", [False, True], ids=["before its state is saved", "after its state is saved"])
+def test_stall_alerts(spark, replay, monkeypatch, after):
+    stop_once(monkeypatch, VersionedTable, "replace", call=2, after=after)
+    replay.run_with_a_stop(lambda messages: stalls.StallAlerts(spark, replay.location).start(messages))
+    alerts = stalls.StallAlerts(spark, replay.location).read()
+    assert_same_rows(alerts, replay.expected(streams.STREAM_STALL_ALERTS_SQL))
+
+
+def test_an_alert_opens_during_the_silence_and_only_a_newer_bar_closes_it(spark, dataset_of, tmp_path):
+    data, alerts = dataset_of(), stalls.StallAlerts(spark, str(tmp_path), MINUTE * 2)
+
+    def after(minute: int, bar_minute: int) -> list[tuple]:
+        tick = event(bar("A", at(TODAY) + MINUTE * bar_minute))
+        land(data.folder, "feed_messages", [message(minute, tick, at(TODAY) + MINUTE * minute)])
+        alerts.start(data.stream("feed_messages")).awaitTermination()
+        return [(row["resumed_at"], row["age_ms"]) for row in records(alerts.read())]
+
+    assert after(2, 0) == []
+    assert after(3, 0) == [(None, 180_000)]
+    assert after(5, 4) == [(at(TODAY, "00:05"), 300_000)]
+
+
+def test_pages_that_land_after_the_feed_has_ended_refill_its_gaps(spark, datasets, store, tmp_path, monkeypatch):
+    replay = Replay(spark, datasets["awkward"], tmp_path, "late_pages", "landed_at")
+    gaps.start_gap_filling(store, replay.data.stream("feed_messages"), replay.pages).awaitTermination()
+    stop_once(monkeypatch, AppendLog, "append", call=2, after=True)
+    replay.run_with_a_stop(lambda pages: gaps.start_refills(store, pages))
+    assert_same_rows(store.live.closed_bars(), replay.expected(streams.REFILL_GAPS_SQL))
+    assert "refill" in column(store.live.closed_bars(), "source")
+
+
+def test_a_live_tier_refuses_a_second_kind_of_job(store, dataset_of):
+    messages = dataset_of(feed_messages=[message(1, event(bar("A", at(TODAY))))]).stream("feed_messages")
+    gaps.start_gap_detection(store, messages).awaitTermination()
+    with pytest.raises(ValueError, match="is kept by gap detection"):
+        live.follow_feed(store, messages)
+
+
+def test_a_live_batch_with_rejects_gaps_and_fills_runs_few_spark_jobs(spark, store, datasets):
+    data = Dataset(spark, datasets["awkward"])
+    query = live.follow_feed(store, data.stream("feed_messages"), lambda: data["rest_pages"])
+    query.awaitTermination()
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) <= 14
+
+
+def test_scheduled_updates_and_snapshots_survive_a_stop(spark, replay, monkeypatch):
+    store = Store(spark, replay.location, replay.data)
+    stop_once(monkeypatch, deployment, "upsert_daily", call=2)
+    replay.run_with_a_stop(lambda _: deployment.start_with_scheduled_updates(store, replay.data))
+    assert_same_rows(store.daily.read(), deployed_daily_table(replay.source))
+    assert deployment.update_log(store).read().count() == 9 and closes.snapshot_log(store).read().count() == 3
+    assert store.live.today() == TODAY and "fill" in column(store.live.closed_bars(), "source")
+
+
+def test_a_first_start_that_is_stopped_in_each_stage_ends_the_same(spark, store, replay, monkeypatch):
+    stop_once(monkeypatch, Folder, "move_contents", call=2)
+    with pytest.raises(Stop):
+        bootstrap.bootstrap_store(store, replay.data, TODAY)
+    stop_once(monkeypatch, VersionedTable, "replace", call=2)
+    replay.run_with_a_stop(lambda _: bootstrap.bootstrap_store(Store(spark, store.root), replay.data, TODAY))
+    series = load_series(store.history.read(), store.live.read(), TODAY)
+    assert_same_rows(series, streams.bootstrap_store(spark, replay.source))
 
 
 def test_archive_closes(spark, datasets, tmp_path, monkeypatch):
