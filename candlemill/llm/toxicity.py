@@ -184,7 +184,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
         .selectExpr("toxic", "xxhash64(lot, text) AS lot", "text", "octet_length(text) + 8 AS size")
         .where(f"size <= {training.most_bytes // 2}")
     )
-    sizes = examples.drop("text").distinct().selectExpr("lot", "sum(size) OVER (PARTITION BY toxic ORDER BY lot) AS upto")
+    running_size = "sum(size) OVER (PARTITION BY toxic ORDER BY lot) AS upto"
+    sizes = examples.drop("text").distinct().selectExpr("lot", running_size)
     sample = examples.join(F.broadcast(sizes.where(f"upto <= {training.most_bytes // 2}")), "lot", "left_semi")
     sample = sample.dropDuplicates(["lot"]).toArrow().sort_by("lot")
 

@@ -105,9 +105,7 @@ def _parse_record(member: bytes) -> dict:
 
 
 def _archives_uri(spark: SparkSession, folder: str) -> str:
-    """Where a folder's archives lie, as Arrow spells it."""
-    scheme, _, rest = (Folder(spark, folder) / "archives").partition(":")
-    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+    return Folder(spark, f"{folder}/archives").arrow_uri
 
 
 def _write_partition(batches: Iterator[pa.RecordBatch], uri: str, date: str, limit: int) -> Iterator[pa.RecordBatch]:

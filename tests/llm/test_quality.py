@@ -59,7 +59,8 @@ def test_each_rule_gives_its_reason(spark):
 
 
 def test_odd_rows_are_judged_one_by_one(spark):
-    rows = [*ODD_ROWS, (1, prose("long", 150_000)), *((size, noise(size) + prose(size, 80)) for size in range(0, 3_000, 60))]
+    rows = [*ODD_ROWS, (1, prose("long", 150_000))]
+    rows += [(size, noise(size) + prose(size, 80)) for size in range(0, 3_000, 60)]
     judged = judge_quality(with_columns(frame(spark, rows), "kept", "ratio", "input_0", "odd.name"))
     assert Counter(judged.select(BASE).collect()) == Counter(one_by_one(*row) for row in rows)
     assert judged.select("input_0", "`odd.name`").distinct().collect() == [("extra", "extra")]

@@ -118,7 +118,8 @@ def test_tokens_go_to_sections_as_a_scan_of_all_pairs_says(spark, tokenizer, rul
         starts = [chance.randint(-3, len(text or "") + 3) for _ in range(chance.randint(0, 12))]
         sections = [(f"s{start}", start, start + chance.choice([-2, 0, 1, 2, 3, 40])) for start in starts]
         rows.append((doc_id, text, chance.choice([sections, [*sections, None, (None, 0, 1), ("open", 0, None)], None])))
-    table = spark.createDataFrame(rows, "doc_id long, text string, sections array<struct<name:string,start:int,end:int>>")
+    columns = "doc_id long, text string, sections array<struct<name: string, start: int, end: int>>"
+    table = spark.createDataFrame(rows, columns)
     counted = attribute_tokens(with_columns(table, "n_tokens", "tokens"), rule=rule).collect()
     assert [(row.n_tokens, row.unassigned_tokens, row.section_tokens) for row in counted] == [
         attributed(tokenizer, text, sections, rule) for _, text, sections in rows
@@ -142,4 +143,5 @@ def test_the_counting_query_adds_up_to_whole_documents(spark, corpus_dir, corpus
 
 
 def test_no_documents(spark):
-    assert queries.packing_plan(frame(spark, [])).collect() == attribute_tokens(outline(frame(spark, []))).collect() == []
+    assert queries.packing_plan(frame(spark, [])).collect() == []
+    assert attribute_tokens(outline(frame(spark, []))).collect() == []

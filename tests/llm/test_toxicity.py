@@ -62,7 +62,9 @@ def test_the_sample_keeps_its_bounds(labelled, monkeypatch):
     assert 0 < fit_toxicity(*labelled, Training(most_bytes=20_000))[0].nbytes <= 20_000
 
 
-@pytest.mark.parametrize("labels, predicted", [([], 0), ([(9_003, 0)], 0), ([(9_003, 1)], 1), ([(9_000, 0), (9_001, 1)], 1)])
+@pytest.mark.parametrize(
+    "labels, predicted", [([], 0), ([(9_003, 0)], 0), ([(9_003, 1)], 1), ([(9_000, 0), (9_001, 1)], 1)]
+)
 def test_too_few_labels_give_the_prior(spark, labels, predicted):
     prior = fit_toxicity(frame(spark, ODD_ROWS), labels_of(spark, labels))
     assert {row.predicted for row in score_toxicity(frame(spark, ODD_ROWS), prior).collect()} == {predicted}

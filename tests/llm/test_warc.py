@@ -25,7 +25,7 @@ PAGES = [
 
 
 def pages(spark, rows):
-    url = "CASE page_id % 3 WHEN 0 THEN NULL WHEN 1 THEN 'http://a.example/ü ber\\r\\nX: y' ELSE 'http://b.example/' END"
+    url = "CASE page_id % 3 WHEN 0 THEN NULL WHEN 1 THEN 'http://a.example/ü ber\\r\\nX: y' ELSE 'http://b.test/' END"
     table = frame(spark, rows).toDF("page_id", "html").selectExpr("*", f"{url} AS url")
     return with_columns(table, "payload", "refers_to", "digest")
 
