@@ -9,10 +9,9 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
-from candlemill.llm.texts import slices
+from candlemill.llm.texts import scramble, slices
 
 # Gives three arrays for some texts: 64-bit keys, the row of each, and a non-negative mark of the caller's choice.
 Extractor = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -35,23 +34,32 @@ def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, pc.is_in(keys, pa.array(repeated)).to_numpy(zero_copy_only=False)
 
 
-def _parcels(keys: np.ndarray, ids: np.ndarray, marks: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Entries as one row of arrays per bucket.
+def _parcels(buckets: int, *loads: tuple[np.ndarray, dict[str, np.ndarray]]) -> pa.Table:
+    """One row of arrays for each ``bucket`` that gets anything. A load is columns, with a hash that deals them out."""
+    homes = [scramble(hashes.view(np.uint64)).view(np.int64) % buckets for hashes, _ in loads]
+    used = np.unique(np.concatenate(homes))
+    parcels = {"bucket": used.astype(np.int32)}
+    for own, (_, columns) in zip(homes, loads):
+        order = np.argsort(own, kind="stable")
+        bounds = np.searchsorted(own[order], np.append(used, buckets)).astype(np.int32)
+        parcels |= {name: pa.ListArray.from_arrays(bounds, values[order]) for name, values in columns.items()}
+    return pa.table(parcels)
+
+
+def _opened(parcels: pa.Table) -> list[np.ndarray]:
+    return [pc.list_flatten(column).to_numpy() for column in parcels.columns[1:]]
+
+
+def _by_key(keys: np.ndarray, ids: np.ndarray, marks: np.ndarray, buckets: int) -> list[pa.RecordBatch]:
+    """Deal entries out by key.
 
     An entry whose key repeats within this task is decided already. It is flagged by a negative mark and travels by
     its document, and its key's bucket gets a single stand-in, so even a key in every text makes no bucket large.
     """
     repeated, is_decided = _repeated(keys)
-    homes = np.where(is_decided, keys ^ ids, keys) % buckets
-    order, repeated = np.argsort(homes, kind="stable"), repeated[np.argsort(repeated % buckets)]
-    used = np.union1d(homes[order][_run_starts(homes[order])[:-1]], repeated % buckets)
-
-    def by_bucket(values: np.ndarray, sorted_homes: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(np.searchsorted(sorted_homes, [*used, buckets]).astype(np.int32), values)
-
-    entries = [by_bucket(values[order], homes[order]) for values in (keys, ids, np.where(is_decided, ~marks, marks))]
-    names = ["bucket", "keys", "ids", "marks", "stand_ins"]
-    return pa.record_batch([used, *entries, by_bucket(repeated, repeated % buckets)], names)
+    entries = {"keys": keys, "ids": ids, "marks": np.where(is_decided, ~marks, marks)}
+    loads = (np.where(is_decided, keys ^ ids, keys), entries), (repeated, {"stand_ins": repeated})
+    return _parcels(buckets, *loads).to_batches()
 
 
 def _send(batches: Iterator[pa.RecordBatch], extract: Extractor, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -62,21 +70,26 @@ def _send(batches: Iterator[pa.RecordBatch], extract: Extractor, buckets: int) -
             held.append((keys.view(np.int64), batch["doc_id"][part].to_numpy()[rows], marks))
             count += len(keys)
             if count >= KEYS_PER_TASK:
-                yield _parcels(*map(np.concatenate, zip(*held)), buckets)
+                yield from _by_key(*map(np.concatenate, zip(*held)), buckets)
                 held, count = [], 0
     if count:
-        yield _parcels(*map(np.concatenate, zip(*held)), buckets)
+        yield from _by_key(*map(np.concatenate, zip(*held)), buckets)
 
 
-def _receive(parcels: pa.Table) -> pa.Table:
-    keys, ids, marks, stand_ins = (pc.list_flatten(column).to_numpy() for column in parcels.columns[1:])
+def _keep_repeated(parcels: pa.Table, buckets: int) -> pa.Table:
+    """The entries of one bucket whose keys repeat, dealt out anew by document."""
+    keys, ids, marks, stand_ins = _opened(parcels)
     is_open = marks >= 0
     is_kept = ~is_open
     is_kept[is_open] = _repeated(np.concatenate([keys[is_open], stand_ins]))[1][: is_open.sum()]
-    order = np.argsort(ids[is_kept])
-    ids, marks = ids[is_kept][order], np.maximum(marks, ~marks)[is_kept][order]
-    runs = _run_starts(ids)
-    return pa.table({"doc_id": ids[runs[:-1]], "marks": pa.ListArray.from_arrays(runs, marks)})
+    return _parcels(buckets, (ids[is_kept], {"ids": ids[is_kept], "marks": np.maximum(marks, ~marks)[is_kept]}))
+
+
+def _per_document(parcels: pa.Table) -> pa.Table:
+    ids, marks = _opened(parcels)
+    order = np.argsort(ids)
+    runs = _run_starts(ids[order])
+    return pa.table({"doc_id": ids[order[runs[:-1]]], "marks": pa.ListArray.from_arrays(runs, marks[order])})
 
 
 def repeated_marks(texts: DataFrame, extract: Extractor, expected_keys: float) -> DataFrame:
@@ -85,14 +98,19 @@ def repeated_marks(texts: DataFrame, extract: Extractor, expected_keys: float) -
     Keys travel as arrays, which costs a fraction of a row for each. ``expected_keys`` only sets the number of tasks.
     """
     buckets = max(math.ceil(expected_keys / KEYS_PER_TASK), texts.sparkSession.sparkContext.defaultParallelism)
-    schema = "bucket long, keys array<long>, ids array<long>, marks array<long>, stand_ins array<long>"
-    return (
-        texts.select("doc_id", "text")
-        .mapInArrow(partial(_send, extract=extract, buckets=buckets), schema)
-        .withColumn("bucket", F.col("bucket").cast("int"))
-        .repartitionById(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_receive, "doc_id long, marks array<long>")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("marks")).alias("marks"))
+    entries = "ids array<long>, marks array<long>"
+    # Where an entry goes depends on its neighbours, so a task that is run again must see the same order.
+    ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id")
+    sent = ordered.mapInArrow(
+        partial(_send, extract=extract, buckets=buckets),
+        f"bucket int, keys array<long>, {entries}, stand_ins array<long>",
     )
+
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(buckets, "bucket").groupBy("bucket")
+
+    def keep_repeated(parcels: pa.Table) -> pa.Table:
+        return _keep_repeated(parcels, buckets)
+
+    kept = by_bucket(sent).applyInArrow(keep_repeated, f"bucket int, {entries}")
+    return by_bucket(kept).applyInArrow(_per_document, "doc_id long, marks array<long>")
