@@ -19,28 +19,20 @@ from candlemill.functions.times import DAY_MINUTES, period_no, time_span
 def day_inventory(history: DataFrame) -> DataFrame:
     """Per stored symbol-day: its rows, their first and last time, and the day's minutes that none of them opens in.
 
-    Minutes are counted exactly with one bit each, so about a sixtieth of the rows is shuffled.
+    Minutes are counted exactly with one bit each, so only a row per symbol-day and input partition is shuffled.
     """
     minute = f"{period_no('open_time', 1)} - unix_date(file_date) * {DAY_MINUTES}L"
+    per_hour = (f"bit_count(bit_or(if(hour = {hour}, minute_bit, 0L)))" for hour in range(24))
     return (
-        history.selectExpr("symbol", "file_date", "open_time", f"{minute} AS offset")
-        .selectExpr("*", f"if(offset >= 0 AND offset < {DAY_MINUTES}, int(offset), NULL) AS minute")
-        .groupBy(*exprs("symbol", "file_date", "minute div 60"))
+        history.selectExpr("symbol", "file_date", "open_time", f"{minute} AS minute")
+        .selectExpr("*", "if(minute >= 0, minute div 60, -1) AS hour", "shiftleft(1L, int(minute % 60)) AS minute_bit")
+        .groupBy("symbol", "file_date")
         .agg(
             *exprs(
                 "count(*) AS num_rows",
                 "min(open_time) AS first_time",
                 "max(open_time) AS last_time",
-                "coalesce(bit_count(bit_or(shiftleft(1L, minute % 60))), 0) AS minutes",
-            )
-        )
-        .groupBy("symbol", "file_date")
-        .agg(
-            *exprs(
-                "sum(num_rows) AS num_rows",
-                "min(first_time) AS first_time",
-                "max(last_time) AS last_time",
-                f"{DAY_MINUTES} - sum(minutes) AS missing_minutes",
+                f"{DAY_MINUTES}L - ({' + '.join(per_hour)}) AS missing_minutes",
             )
         )
     )

@@ -85,7 +85,7 @@ REJECTED_MESSAGES_SQL = f"SELECT * FROM feed_messages ANTI JOIN {TICKS} USING (s
 
 def decode_rest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed bars in all sound backfill pages."""
-    return feed.decode_rest_pages(Dataset(spark, data_dir)["rest_pages"])
+    return feed.decode_rest_pages(spread(Dataset(spark, data_dir)["rest_pages"], "request_id"))
 
 
 DECODE_REST_PAGES_SQL = f"SELECT * FROM {page_bars('rest_pages')}"

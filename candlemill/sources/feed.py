@@ -112,8 +112,7 @@ def decode_rest_pages(pages: DataFrame) -> DataFrame:
     typed = f"transform(if(well_formed, document, NULL), cells -> struct({', '.join(bar_cells('cells'))}))"
     trusted = f"posexplode(if(forall(bars, bar -> {_is_complete('bar.')}), bars, NULL)) AS (position, bar)"
     bars = (
-        spread(pages, "request_id")
-        .selectExpr("request_id", *carried, parse_json("body", "ARRAY<ARRAY<STRING>>"))
+        pages.selectExpr("request_id", *carried, parse_json("body", "ARRAY<ARRAY<STRING>>"))
         .selectExpr("request_id", *carried, f"{typed} AS bars")
         .selectExpr("request_id", *carried, trusted)
         .selectExpr("request_id", "position + 1 AS row_no", *carried, "bar.*")

@@ -94,7 +94,7 @@ def record_ticks(
     live: LiveTier,
     ticks: DataFrame,
     batch_id: int,
-    size: int | None = None,
+    size: int,
     sources: Sequence[PageSource] | None = (),
     on_bar: Hook | None = None,
 ) -> None:
@@ -107,14 +107,15 @@ def record_ticks(
         return
     state, closed = live.current.read(version=version), ticks.where("is_closed")
     with cached(find_gaps(closed, state, size)) as found:
-        gaps = _Gaps(found if size is None else in_few_files(found, size))
+        gaps = _Gaps(in_few_files(found, size))
         if gaps.count:
             live.gaps.append(in_few_files(found, gaps.count), is_laid_out=True)
         if sources is not None:
-            bars = conform_schema(closed.selectExpr("*", "'feed' AS source", "seq AS arrival"), LOGGED_BARS)
+            from_feed = in_few_files(closed, size).selectExpr("*", "'feed' AS source", "seq AS arrival")
+            bars = conform_schema(from_feed, LOGGED_BARS)
             for pages in sources if gaps.count else ():
                 bars = bars.unionByName(gaps.fills(pages()))
-            live.bars.append(bars)
+            live.bars.append(bars, is_laid_out=True)
             if on_bar is not None:
                 _announce(bars, on_bar)
     known = ticks.selectExpr(*TICKS.names, "if(is_closed, close_time, NULL) AS closed_until").unionByName(state)
@@ -126,7 +127,7 @@ def _start_on_closed_ticks(
 ) -> StreamingQuery:
     def handle(closed: DataFrame, batch_id: int) -> None:
         with cached(closed):
-            record_ticks(store.live, closed.selectExpr("*", "true AS is_closed"), batch_id, sources=sources)
+            record_ticks(store.live, closed.selectExpr("*", "true AS is_closed"), batch_id, closed.count(), sources)
 
     return start_batches(decode_closed_ticks(messages), handle, store.live_state_folder(job), interval)
 
