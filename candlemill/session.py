@@ -21,6 +21,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
     # Caches here last for one step or micro-batch, so compressing them costs more than it saves.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # The JVM and every Python worker hold on to several buffers of this size outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
     # A join's hot key is split even if that costs a later shuffle, and also inside cached plans.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",

@@ -22,6 +22,7 @@ from candlemill.session import configure, work_folder
 
 def _examined(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """An operator's columns beside each whole row, which is kept as ``document`` so that no names can clash."""
+    configure(docs.sparkSession)
     return operator(docs.select("doc_id", "text", F.struct("*").alias("document")))
 
 
@@ -44,7 +45,6 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder and correct ``n_chars``. Every row stays, and clean ones are unchanged."""
-    configure(spark)
     found = _examined(docs, find_secrets).withColumn("text", redact(F.col("document.text"), F.col("secrets")))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -55,6 +55,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences of 2,048. A null or empty text is just its end id."""
+    configure(spark)
     return packing_plan(docs)
 
 
