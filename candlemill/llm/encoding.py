@@ -10,14 +10,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from candlemill.llm.texts import as_binary, bounds_of, flat_bytes, owners_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_CACHE_BYTES = 160 * 2**20
-_CACHE_ENTRY_BYTES = 130
+# Enough for about half a million words and their ids.
+_CACHE_BYTES = 24 * 2**20
 _WORDS_PER_CALL = 256
 # The last byte but one of every non-ASCII white-space character in UTF-8.
 _WIDE_SPACE_MARKS = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
@@ -62,8 +63,7 @@ class Encoder:
         definition = json.loads(Path(path or default_tokenizer()).read_bytes())
         self._definition = json.dumps({**definition, "truncation": None, "padding": None, "post_processor": None})
         self._by_word = _stops_at_word_ends(definition)
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -112,19 +112,20 @@ class Encoder:
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
         """The packed ids of distinct words. New words are encoded a few hundred to a call and then remembered."""
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        keys = words.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._cache.get, keys)), pa.binary())
-        is_new = known.is_null().to_numpy(zero_copy_only=False)
-        if not is_new.any():
-            return known
-        data, bounds = flat_bytes(words.filter(is_new))
-        starts_call = ~_word_ends(data)[bounds]
-        starts_call[::_WORDS_PER_CALL] = True
-        ids, _ = self._encode(as_binary(data, bounds[starts_call]))
-        learnt = as_binary(ids.view(np.uint8), 4 * np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
-        self._cache.update(zip(keys[is_new], learnt.to_numpy(zero_copy_only=False)))
-        self._cached_bytes += data.nbytes + ids.nbytes + _CACHE_ENTRY_BYTES * len(learnt)
-        places = np.where(is_new, len(known) + np.cumsum(is_new) - 1, np.arange(len(known)))
-        return pa.concat_arrays([known, learnt]).take(places)
+        if self._known_words.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            self._known_words = self._known_ids = pa.array([], pa.binary())
+        # The few new arrivals make the hash table, and the many known words are looked up in it.
+        matches = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        if (is_new := places < 0).any():
+            new_words = words.filter(is_new)
+            data, bounds = flat_bytes(new_words)
+            starts_call = ~_word_ends(data)[bounds]
+            starts_call[::_WORDS_PER_CALL] = True
+            ids, _ = self._encode(as_binary(data, bounds[starts_call]))
+            learnt = as_binary(ids.view(np.uint8), 4 * np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+            places[is_new] = len(self._known_words) + np.arange(len(learnt))
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, learnt])
+        return self._known_ids.take(places)
