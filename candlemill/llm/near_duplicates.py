@@ -88,9 +88,7 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, rule: Similarity) -> Dat
             least = nearer[nearer]
         return pa.table({"node": ids, "parent": ids[least]}).filter(ids != ids[least])
 
-    places = tiles.groupBy("doc_id").agg(*exprs("collect_list(struct(centre, tile)) AS places"))
-    filled = texts.join(lookup_side(tiles.select("doc_id").distinct()), "doc_id", "left_semi").join(places, "doc_id")
-    by_tile = filled.selectExpr("inline(places)", "doc_id", "text").groupBy("centre", "tile")
+    by_tile = texts.join(lookup_side(tiles), "doc_id").groupBy("centre", "tile")
     return settle(by_tile.applyInArrow(link, "node long, parent long"))
 
 
@@ -165,8 +163,9 @@ def _classes(documents: DataFrame, rule: Similarity) -> DataFrame:
     members = _circles(described.where("doc_id = first")).withColumn("cost", F.least(cost, F.lit(rule.tile_shingles)))
     sizes = members.groupBy("centre").agg(*exprs(f"ceil(sum(cost) / {rule.tile_shingles}) AS tiles"))
     members = members.join(lookup_side(sizes), "centre")
-    own_tiles = "if(doc_id = centre, sequence(0, tiles - 1), array(pmod(xxhash64(doc_id, centre), tiles)))"
-    links = _verified_links(members.selectExpr("centre", "doc_id", f"explode({own_tiles}) AS tile"), texts, rule)
+    placed = members.selectExpr("centre", "doc_id", "pmod(xxhash64(doc_id, centre), tiles) AS tile")
+    with_centres = placed.selectExpr("centre", "explode(array(doc_id, centre)) AS doc_id", "tile").distinct()
+    links = _verified_links(with_centres, texts, rule)
     roots = component_roots(links)
 
     remaining = _remaining_tiles(_with_class(members.where("tiles > 1"), roots), texts, rule)
