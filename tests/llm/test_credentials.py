@@ -84,7 +84,7 @@ def test_a_very_long_text_of_credentials(spark):
     assert len(spans) == 20_001 and spans[-1] == ("assign", len(text) - 6, len(text), True)
 
 
-def test_the_query_reports_the_strong_spans_without_python(spark, corpus_dir, corpus_rows):
+def test_the_query_reports_the_strong_spans(spark, corpus_dir, corpus_rows):
     expected = []
     for doc_id, text in corpus_rows:
         spans = matches(text, STRONG)
