@@ -103,12 +103,13 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_PIECES) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, in place of any columns of those names.
 
-    Only ``doc_id``, ``start`` and ``length`` are needed; other columns are carried along. Pieces of equal length
-    are taken in the order of their ids, so the result does not depend on how the input is partitioned. Sequence ids
-    are unique but may have holes. No pieces give no rows.
+    Only ``doc_id``, ``start`` and ``length`` are needed; other columns are carried along. Pools are drawn by a
+    hash of each row's place in the input, so even identical rows spread evenly. Pieces of equal length are taken in
+    the order of their ids. Sequence ids are unique but may have holes. No pieces give no rows.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    pools, pool = max(math.ceil(pieces.count() / pool_pieces), 1), unused_name("pool")
+    pool = unused_name("pool")
+    pieces = materialize(pieces.drop("sequence_id", "offset").withColumn(pool, F.monotonically_increasing_id()))
+    pools = max(math.ceil(pieces.count() / pool_pieces), 1)
 
     def pack(table: pa.Table) -> pa.Table:
         places = []
@@ -122,8 +123,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int =
         sequence_ids = pa.array(numbers * pools + table[pool][0].as_py())
         return ordered.append_column("sequence_id", sequence_ids).append_column("offset", pa.array(offsets))
 
-    schema = pieces.selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset").schema
-    pooled = pieces.withColumn(pool, F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(pools)).cast("int"))
+    schema = pieces.drop(pool).selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset").schema
+    pooled = pieces.withColumn(pool, F.pmod(F.xxhash64(pool), F.lit(pools)).cast("int"))
     return pooled.repartitionById(pools, pool).groupBy(pool).applyInArrow(pack, schema)
 
 

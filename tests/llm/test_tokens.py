@@ -39,7 +39,8 @@ def fills(pieces: list, capacity: int) -> list[int]:
 def test_ids_and_spans_equal_those_of_whole_texts(name):
     path, chance = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(1)
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-    atoms = [*spaces, *" " * 30, "a", "the", "'s", "'", "é", "à", "語", "😀", "7", ".", "᠎", "<|endoftext|>"] * 2
+    atoms = [*spaces, *" " * 30, "a", "the", "'s", "'", "é", "à", "語", "😀", "7", ".", "᠎", "<|endoftext|>"]
+    atoms += [*"\n" * 9, *",.;:!?×÷Ñ" * 2, *["word", "É"] * 5]
     tokenizer, encoder = Tokenizer.from_file(path), Encoder(path)
     tokenizer.post_processor = None
     for _ in range(3):
@@ -79,9 +80,6 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark, tokenizer):
     rows = [*ODD_ROWS, (1, prose("long", 20_000))]
     pieces = cut_pieces(with_columns(frame(spark, rows), "ids", "start", "length"), capacity=64)
     packed = pack_pieces(with_columns(pieces, "offset", "pool"), capacity=64, pool_pieces=200)
-    again = pack_pieces(pieces.repartition(5), capacity=64, pool_pieces=200)
-    places = ["doc_id", "start", "sequence_id", "offset"]
-    assert Counter(packed.select(places).collect()) == Counter(again.select(places).collect())
     assert sum(fills(packed.collect(), 64)) == sum(len(ids_of(tokenizer, text)) for _, text in rows)
 
     found = Counter()
@@ -94,6 +92,12 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark, tokenizer):
     assert found == Counter((doc_id, *item) for doc_id, text in rows for item in enumerate(ids_of(tokenizer, text)))
 
 
+def test_identical_pieces_spread_over_the_pools(spark):
+    pieces = spark.range(1_000).selectExpr("bigint(NULL) AS doc_id", "0L AS start", "1L AS length")
+    sizes = fills(pack_pieces(pieces, pool_pieces=100).collect(), 2048)
+    assert len(sizes) == 10 and sum(sizes) == 1_000 and max(sizes) < 150
+
+
 def attributed(tokenizer, text, sections, rule):
     text, reached, usable = text or "", 0, []
     edged = [section for section in sections or [] if section and None not in section[1:]]
