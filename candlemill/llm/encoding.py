@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from candlemill.llm.texts import as_binary, bounds_of, flat_bytes, owners_of
+from candlemill.llm.texts import as_binary, bounds_of, byte_set, flat_bytes, look_up, owners_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -21,7 +22,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _CACHE_BYTES = 24 * 2**20
 _WORDS_PER_CALL = 256
 # The last byte but one of every non-ASCII white-space character in UTF-8.
-_WIDE_SPACE_MARKS = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
+_WIDE_SPACE_MARKS = bytes([0x80, 0x81, 0x9A, 0xA0, 0xC2])
+# The first byte of the characters from U+00C0 to U+00FF, which are letters but for the two signs × and ÷.
+_LATIN_LEAD = 0xC3
+_BREAKS = b" \n,.;:!?"
 
 
 def default_tokenizer() -> str:
@@ -30,25 +34,32 @@ def default_tokenizer() -> str:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks the spaces that surely follow something other than white space."""
-    spaces = np.flatnonzero(data[2:] == 0x20) + 2
-    last = data[spaces - 1]
+    """Marks places that no token crosses: before white space, between a letter and a stop, and after a lone line end.
+
+    Only cases that a few bytes make certain are marked; leaving others out merely makes a word longer.
+    """
+    places = np.flatnonzero(look_up(byte_set(_BREAKS), data[2:])) + 2
+    before, last, this = data[places - 2], data[places - 1], data[places]
+    follows_text = (last > 0x20) & ((last < 0x80) | ~byte_set(_WIDE_SPACE_MARKS)[before])
+    follows_letter = byte_set(string.ascii_letters.encode())[last] | (before == _LATIN_LEAD) & (last | 0x20 != 0xB7)
+    places = places[np.where(this <= 0x20, follows_text, follows_letter)]
+    lines = places[(data[places] == ord("\n")) & (places + 1 < len(data))] + 1
     marks = np.zeros(len(data) + 1, bool)
-    marks[spaces[(last > 0x20) & ((last < 0x80) | ~np.isin(data[spaces - 2], _WIDE_SPACE_MARKS))]] = True
+    marks[places] = marks[lines[byte_set(bytes([*range(0x21, 0x7F), _LATIN_LEAD]))[data[lines]]]] = True
     return marks
 
 
 def _stops_at_word_ends(definition: dict) -> bool:
-    """Whether tokens are plain runs of bytes of which none reaches from a word into the space after it."""
-    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    """Whether tokens are plain runs of bytes that keep to the places which ``_word_ends`` marks."""
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and all(token["content"].isascii() and " " not in token["content"] for token in definition["added_tokens"])
-        and not any(token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
+        and all(token["content"].isascii() and set(_BREAKS).isdisjoint(token["content"].encode()) for token in added)
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
     )
 
 
