@@ -7,6 +7,7 @@ document labels are needed. A word counts through itself and its first letters,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -39,13 +40,14 @@ class Training:
         most_documents: Bound on the sample of labelled rows; each label gets up to half, in the order of a hash.
         most_bytes: Bound on the sample's text, shared likewise. Texts are used whole or not at all.
         least_evidence: A feature is used if the likelihood-ratio statistic of its link to the label reaches this.
+            Very many are tested, so the default lets only a few in a million pass by chance.
         most_features: Bound on the model's size; the features with most evidence stay.
         penalty: Weight of the L1 penalty, against a loss summed over documents.
     """
 
     most_documents: int = 20_000
     most_bytes: int = 32 * 2**20
-    least_evidence: float = 15.0
+    least_evidence: float = 22.0
     most_features: int = 20_000
     penalty: float = 0.1
     steps: int = 300
@@ -78,7 +80,7 @@ class _Sentences:
         letters = pc.utf8_length(distinct).to_numpy()
         stems = [hash_each(pc.utf8_slice_codeunits(distinct, 0, size)) for size in _STEM_LETTERS]
         stems = [np.where(letters >= size, ~stem, 0) for size, stem in zip(_STEM_LETTERS, stems)]
-        self.features = np.column_stack([hash_each(distinct), *stems])
+        self.features = np.column_stack([hash_each(distinct), *stems]).view(np.int64)
 
         stops = np.flatnonzero(look_up(byte_set(_SENTENCE_ENDS), flat_bytes(texts)[0]))
         is_first = np.zeros(len(self.codes) + 1, bool)
@@ -105,49 +107,60 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return -np.expm1(-_softplus(logits))
 
 
-def _telling_features(texts: pa.Array, labels: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The features that are clearly commoner in toxic documents, and the share of toxic ones among those with each."""
-    tallies = []
-    for part in slices(texts):
-        sentences = _Sentences(texts[part])
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each feature, how many of a few megabytes of examples have it, and how many of those are toxic."""
+    for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
+        sentences = _Sentences(batch["text"])
         features, numbers = np.unique(sentences.features, return_inverse=True)
         pairs = np.sort((owners_of(sentences.words.bounds)[:, None] << 32 | numbers[sentences.codes]).ravel())
         rows, numbers = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
-        counts = {"all": np.bincount(numbers), "toxic": np.bincount(numbers, labels[part][rows])}
-        tallies.append(pa.table({"feature": features, **{name: n.astype(np.int32) for name, n in counts.items()}}))
-    totals = pa.concat_tables(tallies).group_by("feature", use_threads=False)
-    features, seen, toxic = (column.to_numpy() for column in totals.aggregate([("all", "sum"), ("toxic", "sum")]))
+        toxic = np.bincount(numbers, batch["toxic"].to_numpy()[rows]).astype(np.int64)
+        yield pa.record_batch({"feature": features, "seen": np.bincount(numbers), "toxic": toxic})
+
+
+def _telling_features(sample: DataFrame, training: Training) -> pa.Table:
+    """Each ``feature`` that is clearly commoner in toxic examples, and the toxic ``share`` of those that have it."""
+    base = f"{sample.agg(F.avg('toxic')).first()[0] or 0}D"
+    toxic = f"toxic * ln(try_divide(share, {base}))"
+    clean = f"coalesce((seen - toxic) * ln(try_divide(1 - share, 1 - {base})), 0)"
+    return (
+        sample.mapInArrow(_tally, "feature long, seen long, toxic long")
+        .groupBy("feature")
+        .agg(*exprs("sum(seen) AS seen", "sum(toxic) AS toxic", "sum(toxic) / sum(seen) AS share"))
+        .selectExpr("feature", "share", f"2 * ({toxic} + {clean}) AS evidence")
+        .where(f"feature != 0 AND share > {base} AND evidence >= {training.least_evidence}")
+        .orderBy(F.desc("evidence"), "feature")
+        .limit(training.most_features)
+        .toArrow()
+    )
 
-    base, shares = labels.mean(), toxic / seen
-    evidence = 2 * (toxic * np.log(shares / base + 1e-12) + (seen - toxic) * np.log((1 - shares) / (1 - base) + 1e-12))
-    passed = np.flatnonzero((shares > base) & (evidence >= training.least_evidence) & (features != 0))
-    best = passed[np.lexsort((features[passed], -evidence[passed]))][: training.most_features]
-    return features[best], shares[best]
 
+def _instances(features: np.ndarray, texts: pa.Array) -> dict[str, object]:
+    """Each text's sentences as lists of places in ``features``. Those without any score alike and are only counted."""
+    sentences = _Sentences(texts)
+    holders, places = sentences.occurrences(features)
+    marked, holders = np.unique(holders, return_inverse=True)
+    return {
+        "plain": np.bincount(np.delete(sentences.rows, marked), minlength=len(texts)),
+        "marked": as_lists(as_lists(places, holders, len(marked)), sentences.rows[marked], len(texts)),
+    }
 
-def _fit(texts: pa.Array, labels: np.ndarray, importance: np.ndarray, training: Training) -> ToxicityModel:
+
+def _fit(examples: pa.Table, importance: np.ndarray, telling: pa.Table, training: Training) -> ToxicityModel:
     """Maximise the penalised likelihood of the document labels with Adam. Weights never fall below zero."""
+    labels, plain = examples["toxic"].to_numpy(), examples["plain"].to_numpy()
+    features, shares = telling["feature"].to_numpy(), telling["share"].to_numpy()
     base = (importance @ labels + 0.1) / (importance.sum() + 1)
     base_logit = float(np.log(base / (1 - base)))
     if len(np.unique(labels)) < 2:
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), _PRIOR_BIAS, base_logit)
-    features, shares = _telling_features(texts, labels, training)
-
-    found, offset = [], 0
-    for part in slices(texts):
-        sentences = _Sentences(texts[part])
-        holders, places = sentences.occurrences(features)
-        found.append((holders + offset, places, sentences.rows + part.start))
-        offset += len(sentences.rows)
-    holders, places, rows = map(np.concatenate, zip(*found))
-    # Sentences without any feature all have the same score, so they are only counted.
-    marked, holders = np.unique(holders, return_inverse=True)
-    plain = np.bincount(rows, minlength=len(texts)) - np.bincount(rows[marked], minlength=len(texts))
-    rows = rows[marked]
+        return ToxicityModel(features[:0], shares[:0], _PRIOR_BIAS, base_logit)
+    marked = examples["marked"].combine_chunks()
+    rows, holders = (pc.list_parent_indices(lists).to_numpy() for lists in (marked, marked.flatten()))
+    places = marked.flatten().flatten().to_numpy()
 
     def gradient(weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
         logits = bias + np.bincount(holders, weights[places], len(rows))
-        hazards = _softplus(leak) + plain * _softplus(bias) + np.bincount(rows, _softplus(logits), len(texts))
+        hazards = _softplus(leak) + plain * _softplus(bias) + np.bincount(rows, _softplus(logits), len(labels))
         pulls = importance * np.where(labels == 1, np.exp(-hazards) / np.expm1(-hazards), 1)
         by_sentence = pulls[rows] * _sigmoid(logits)
         for_bias = by_sentence.sum() + pulls @ plain * _sigmoid(bias) + bias - _PRIOR_BIAS
@@ -168,31 +181,40 @@ def _fit(texts: pa.Array, labels: np.ndarray, importance: np.ndarray, training:
     return ToxicityModel(features[used], parameters[used], *map(float, parameters[-2:]))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Fit a model on a bounded sample of the ``documents`` that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
-
-    The sample is weighted back to the true share of each label. Other and null labels and rows without an id are
-    not used, an id labelled both ways is toxic, and repeated rows count once. Without examples of both labels, the
-    model gives every text about the share of toxic labels, or 0.1 if there are no labels at all.
-    """
-    known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = materialize(known.selectExpr("doc_id", "int(toxic) AS toxic", "xxhash64(doc_id) AS lot"))
+def _sample(documents: DataFrame, known: DataFrame, training: Training) -> DataFrame:
+    """``toxic``, ``text`` and a ``lot`` for the examples whose lots come first, up to both bounds."""
     drawn = [known.where(f"toxic = {label}").orderBy("lot").limit(training.most_documents // 2) for label in (0, 1)]
     texts = documents.select("doc_id", text_of("text").alias("text"))
     examples = materialize(
         texts.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
         .selectExpr("toxic", "xxhash64(lot, text) AS lot", "text", "octet_length(text) + 8 AS size")
         .where(f"size <= {training.most_bytes // 2}")
+        .distinct()
     )
-    running_size = "sum(size) OVER (PARTITION BY toxic ORDER BY lot) AS upto"
-    sizes = examples.drop("text").distinct().selectExpr("lot", running_size)
-    sample = examples.join(F.broadcast(sizes.where(f"upto <= {training.most_bytes // 2}")), "lot", "left_semi")
-    sample = sample.dropDuplicates(["lot"]).toArrow().sort_by("lot")
+    sizes = examples.selectExpr("lot", "sum(size) OVER (PARTITION BY toxic ORDER BY lot) AS upto")
+    return examples.join(F.broadcast(sizes.where(f"upto <= {training.most_bytes // 2}")), "lot", "left_semi")
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+    """Fit a model on a bounded sample of the ``documents`` that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
+
+    Spark chooses the features and reduces the sample to their occurrences; only those are collected for the fit,
+    weighted back to the true share of each label. Other and null labels and rows without an id are not used, an id
+    labelled both ways is toxic, and repeated rows count once. Without examples of both labels, the model gives every
+    text about the share of toxic labels, or 0.1 if there are no labels at all.
+    """
+    known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = materialize(known.selectExpr("doc_id", "int(toxic) AS toxic", "xxhash64(doc_id) AS lot"))
+    sample = materialize(_sample(documents, known, training))
+    telling = _telling_features(sample, training)
+    reduce = partial(_instances, telling["feature"].to_numpy())
+    examples = annotate(sample, reduce, "plain long, marked array<array<int>>", F.col("text")).drop("text").toArrow()
+    examples = examples.sort_by("lot")
 
-    sampled = sample["toxic"].to_numpy()
+    sampled = examples["toxic"].to_numpy()
     population = np.array(known.agg(*exprs("count_if(toxic = 0)", "count_if(toxic = 1)")).first())
     importance = population[sampled] / np.bincount(sampled)[sampled]
-    return _fit(sample["text"].combine_chunks(), sampled, importance / importance.min(initial=np.inf), training)
+    return _fit(examples, importance / importance.min(initial=np.inf), telling, training)
 
 
 def _score(model: ToxicityModel, threshold: float, texts: pa.Array) -> dict[str, object]:

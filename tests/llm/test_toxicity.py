@@ -57,9 +57,9 @@ def test_odd_rows_get_low_scores(spark, model):
 
 def test_the_sample_keeps_its_bounds(labelled, monkeypatch):
     monkeypatch.setattr(toxicity, "_fit", lambda *arguments: arguments)
-    texts, labels, importance, _ = fit_toxicity(*labelled, Training(most_documents=40))
-    assert 30 < len(texts) <= 40 and 0.2 < importance @ labels / importance.sum() < 0.23
-    assert 0 < fit_toxicity(*labelled, Training(most_bytes=20_000))[0].nbytes <= 20_000
+    examples, importance, *_ = fit_toxicity(*labelled, Training(most_documents=40))
+    assert 30 < len(examples) <= 40 and 0.2 < importance @ examples["toxic"].to_numpy() / importance.sum() < 0.23
+    assert 0 < sum(fit_toxicity(*labelled, Training(most_bytes=20_000))[0]["size"].to_pylist()) <= 20_000
 
 
 @pytest.mark.parametrize(
