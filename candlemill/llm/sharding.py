@@ -140,14 +140,15 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
             (F.length(bytes_of("text")).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
             F.crc32(bytes_of("text")).alias("text_crc32"),
             _digest().alias("text_digest"),
+            F.monotonically_increasing_id().alias("serial"),
         )
     )
     position = F.coalesce(F.min("doc_id"), F.xxhash64("text_digest")).alias("position")
     groups = materialize(rows.groupBy("text_digest").agg(position, F.sum("size").alias("size")))
     shard = _shard_of(F.col("position"), minimax_boundaries(groups, shards))
     placed = rows.join(groups.drop("size"), "text_digest").withColumn("shard", shard)
-    numbered = number_rows(placed, ["shard"], ["position", "doc_id", "text_digest"], "place")
-    return numbered.select(*rows.columns, "shard", (F.col("place") - 1).alias("slot"))
+    numbered = number_rows(placed, ["shard"], ["position", "doc_id", "text_digest", "serial"], "place")
+    return numbered.select(*rows.columns, "shard", (F.col("place") - 1).alias("slot")).drop("serial")
 
 
 def write_shards(documents: DataFrame, manifest: DataFrame, folder: str) -> None:
