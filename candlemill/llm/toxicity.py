@@ -7,6 +7,7 @@ document labels are needed. A word counts through itself and its first letters,
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -191,8 +192,12 @@ def _sample(documents: DataFrame, known: DataFrame, training: Training) -> DataF
         .where(f"size <= {training.most_bytes // 2}")
         .distinct()
     )
-    sizes = examples.selectExpr("lot", "sum(size) OVER (PARTITION BY toxic ORDER BY lot) AS upto")
-    return examples.join(F.broadcast(sizes.where(f"upto <= {training.most_bytes // 2}")), "lot", "left_semi")
+    used, last_lots = Counter(), {}
+    for label, lot, size in sorted(examples.drop("text").orderBy("lot").take(training.most_documents)):
+        used[label] += size
+        if used[label] <= training.most_bytes // 2:
+            last_lots[label] = lot
+    return examples.where(F.col("lot") <= F.when(F.col("toxic") == 1, last_lots.get(1)).otherwise(last_lots.get(0)))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
