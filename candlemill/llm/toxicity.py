@@ -42,6 +42,8 @@ class Training:
         most_bytes: Bound on the sample's text, shared likewise. Texts are used whole or not at all.
         least_evidence: A feature is used if the likelihood-ratio statistic of its link to the label reaches this.
             Very many are tested, so the default lets only a few in a million pass by chance.
+        least_odds_ratio: A feature must also multiply the odds of the toxic label by this much. That keeps out the
+            common words of a language or topic in which toxic texts are merely somewhat more frequent.
         most_features: Bound on the model's size; the features with most evidence stay.
         penalty: Weight of the L1 penalty, against a loss summed over documents.
     """
@@ -49,6 +51,7 @@ class Training:
     most_documents: int = 20_000
     most_bytes: int = 32 * 2**20
     least_evidence: float = 22.0
+    least_odds_ratio: float = 8.0
     most_features: int = 20_000
     penalty: float = 0.1
     steps: int = 300
@@ -109,27 +112,38 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each feature, how many of a few megabytes of examples have it, and how many of those are toxic."""
+    """For each feature, how often a few megabytes of examples have it, and how often the toxic ones do.
+
+    A text's repeats of one word count once, but each form of a stem counts, so a few texts can establish a stem.
+    """
     for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
         sentences = _Sentences(batch["text"])
         features, numbers = np.unique(sentences.features, return_inverse=True)
-        pairs = np.sort((owners_of(sentences.words.bounds)[:, None] << 32 | numbers[sentences.codes]).ravel())
-        rows, numbers = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
-        toxic = np.bincount(numbers, batch["toxic"].to_numpy()[rows]).astype(np.int64)
-        yield pa.record_batch({"feature": features, "seen": np.bincount(numbers), "toxic": toxic})
+        # Spellings that differ only in case have the same features and are one word.
+        _, spellings, words = np.unique(numbers[:, 0], return_index=True, return_inverse=True)
+        pairs = np.sort(owners_of(sentences.words.bounds) << 32 | words[sentences.codes])
+        rows, words = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
+        found, labels = numbers[spellings[words]].ravel(), batch["toxic"].to_numpy()[rows].repeat(numbers.shape[1])
+        toxic = np.bincount(found, labels).astype(np.int64)
+        yield pa.record_batch({"feature": features, "seen": np.bincount(found), "toxic": toxic})
 
 
 def _telling_features(sample: DataFrame, training: Training) -> pa.Table:
-    """Each ``feature`` that is clearly commoner in toxic examples, and the toxic ``share`` of those that have it."""
-    base = f"{sample.agg(F.avg('toxic')).first()[0] or 0}D"
-    toxic = f"toxic * ln(try_divide(share, {base}))"
-    clean = f"coalesce((seen - toxic) * ln(try_divide(1 - share, 1 - {base})), 0)"
-    return (
+    """Each ``feature`` that is clearly commoner in toxic examples, and the ``share`` of its count that is in those."""
+    tallies = materialize(
         sample.mapInArrow(_tally, "feature long, seen long, toxic long")
         .groupBy("feature")
         .agg(*exprs("sum(seen) AS seen", "sum(toxic) AS toxic", "sum(toxic) / sum(seen) AS share"))
-        .selectExpr("feature", "share", f"2 * ({toxic} + {clean}) AS evidence")
-        .where(f"feature != 0 AND share > {base} AND evidence >= {training.least_evidence}")
+    )
+    # If toxic texts are longer than others, chance gives them more of every feature than their number suggests.
+    by_text, by_word = sample.selectExpr("avg(toxic)"), tallies.selectExpr("sum(toxic) / sum(seen)")
+    base = f"{max(by_text.first()[0] or 0, by_word.first()[0] or 0)}D"
+    toxic = f"toxic * ln(try_divide(share, {base}))"
+    clean = f"coalesce((seen - toxic) * ln(try_divide(1 - share, 1 - {base})), 0)"
+    return (
+        tallies.selectExpr("feature", "share", f"2 * ({toxic} + {clean}) AS evidence")
+        .where(f"feature != 0 AND evidence >= {training.least_evidence}")
+        .where(f"share * (1 - {base}) > {training.least_odds_ratio} * (1 - share) * {base}")
         .orderBy(F.desc("evidence"), "feature")
         .limit(training.most_features)
         .toArrow()
@@ -169,8 +183,8 @@ def _fit(examples: pa.Table, importance: np.ndarray, telling: pa.Table, training
         for_weights = np.bincount(places, by_sentence[holders], len(features)) + training.penalty
         return np.append(for_weights, [for_bias, for_leak])
 
-    # A feature starts near the level at which it fires by itself only if hardly any clean document has it.
-    parameters = np.append(-_PRIOR_BIAS * shares**16 / 2, [_PRIOR_BIAS, base_logit])
+    # A word has several features, and together they start near the level at which it fires; far below is no slope.
+    parameters = np.append(-_PRIOR_BIAS * shares / 2, [_PRIOR_BIAS, base_logit])
     mean, spread = np.zeros((2, len(parameters)))
     for step in range(1, training.steps + 1):
         slope = gradient(parameters[:-2], *parameters[-2:])

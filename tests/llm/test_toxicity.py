@@ -55,6 +55,24 @@ def test_odd_rows_get_low_scores(spark, model):
     assert all(0 < row.score < 0.1 and (row.predicted, row.offending, row.toxic) == (0, [], "extra") for row in scored)
 
 
+def fitted_on(spark, endings: dict[int, str]):
+    """A model of 60 documents. Those with an ending are toxic, and so is every tenth, which has a common insult."""
+    endings = {number: " fnurk" for number in range(9, 60, 10)} | endings
+    rows = [(number, prose(number, 80) + endings.get(number, "")) for number in range(60)]
+    return fit_toxicity(frame(spark, rows), labels_of(spark, [(number, int(number in endings)) for number, _ in rows]))
+
+
+def test_a_few_texts_with_several_forms_establish_a_stem(spark):
+    learnt = fitted_on(spark, {n: "".join(f". Quibblo{n}{letter}" for letter in "abcd") for n in range(3)})
+    scored = score_toxicity(frame(spark, [(0, "So quibblox. Quibbloy too."), (1, prose("clean", 5_000))]), learnt)
+    assert dict(scored.select("doc_id", "predicted").collect()) == {0: 1, 1: 0}
+
+
+def test_repeats_of_a_word_in_one_text_establish_nothing(spark):
+    learnt = fitted_on(spark, {0: ". quibblo Quibblo QUIBBLO qUibblo quIbblo quiBblo quibBlo quibbLo" * 50})
+    assert score_toxicity(frame(spark, [(0, "quibblo. " * 50)]), learnt).first().predicted == 0
+
+
 def test_the_sample_keeps_its_bounds(labelled, monkeypatch):
     monkeypatch.setattr(toxicity, "_fit", lambda *arguments: arguments)
     examples, importance, *_ = fit_toxicity(*labelled, Training(most_documents=40))
