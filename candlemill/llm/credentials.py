@@ -19,6 +19,9 @@ from candlemill.llm.frames import text_of, unused_name
 REACH = 200
 PLACEHOLDER = "[SECRET]"
 
+# Spark finds a code point by walking from the start of a string, so texts are cut into blocks of this many first.
+_BLOCK = 512
+
 
 class Pattern(NamedTuple):
     """One kind of candidate.
@@ -177,14 +180,29 @@ def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
     )
 
 
+def _excerpt(blocks: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` up to ``end`` of a text in blocks, reading only the blocks that hold them."""
+    first, last = ((edge / _BLOCK).cast("int") for edge in (start, end))
+    around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return around.substr((start % _BLOCK + 1).cast("int"), (end - start).cast("int"))
+
+
 def redact(text: Column, spans: Column, placeholder: str = PLACEHOLDER) -> Column:
-    """A text with one placeholder for each run of overlapping or touching spans. Without spans it is unchanged."""
+    """A text with one placeholder for each run of overlapping or touching spans. Without spans it is unchanged.
+
+    With spans, bytes that are not UTF-8 become replacement characters, since that is how the search counted them.
+    """
+    valid = F.make_valid_utf8(text)
     # With starts and ends sorted separately, what is kept lies between each end and the next start.
     kept_from = F.array_prepend(F.sort_array(spans["end"]), F.lit(-1).cast("long"))
-    kept_to = F.array_append(F.sort_array(spans["start"]), (F.length(text) + 1).cast("long"))
+    kept_to = F.array_append(F.sort_array(spans["start"]), (F.length(valid) + 1).cast("long"))
+
+    def rewritten(blocks: Column) -> Column:
+        def kept(start: Column, end: Column) -> Column:
+            return F.when(start < end, _excerpt(blocks, F.greatest(start, F.lit(0)), end))
 
-    def kept(start: Column, end: Column) -> Column:
-        first = F.greatest(start, F.lit(0))
-        return F.when(start < end, text.substr((first + 1).cast("int"), (end - first).cast("int")))
+        return F.array_join(F.zip_with(kept_from, kept_to, kept), placeholder)
 
-    return F.when(F.size(spans) > 0, F.array_join(F.zip_with(kept_from, kept_to, kept), placeholder)).otherwise(text)
+    # As the argument of a function, the blocks are made once and not for every span.
+    blocks = F.regexp_extract_all(valid, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+    return F.when(F.size(spans) > 0, F.transform(F.array(blocks), rewritten)[0]).otherwise(text)

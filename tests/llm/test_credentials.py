@@ -6,11 +6,13 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
 from candlemill.llm import queries
 from candlemill.llm.credentials import PATTERNS, find_secrets, redact
+from candlemill.llm.frames import SPANS
 from tests.llm.corpus import ODD_ROWS, frame, with_columns
 
 STRONG = [
@@ -80,8 +82,31 @@ def test_weak_parts_are_redacted_only_beside_their_complement(spark):
 
 def test_a_very_long_text_of_credentials(spark):
     text = "user=bob pwd=s3cr!t " * 10_000 + "x" * 1_000_000 + " token=abcdef"
-    spans = find_secrets(frame(spark, [(1, text)])).first().secrets
+    found = find_secrets(frame(spark, [(1, text)]))
+    spans, redacted = found.select("secrets", redact(F.col("text"), F.col("secrets"))).first()
     assert len(spans) == 20_001 and spans[-1] == ("assign", len(text) - 6, len(text), True)
+    assert redacted == re.sub("bob|s3cr!t|abcdef", "[SECRET]", text)
+
+
+def test_redaction_equals_hiding_one_character_at_a_time(spark):
+    chance, rows = random.Random(5), []
+    for size in [1, 511, 512, 513, 1_024, 3_000] * 30:
+        text = "".join(chance.choices("aé語😀\r\n\x00", k=size))
+        edges = sorted({min(edge, size) for edge in (0, 511, 512, 513, 1_024, size, *chance.choices(range(size), k=9))})
+        firsts = chance.choices(range(len(edges) - 1), k=chance.randint(0, 5))
+        spans = [(edges[first], chance.choice(edges[first + 1 : first + 4])) for first in firsts]
+        hidden = {place for span in spans for place in range(*span)}
+        runs = groupby(range(size), hidden.__contains__)
+        rows.append((text, spans, "".join("#" if hide else "".join(text[at] for at in run) for hide, run in runs)))
+    table = spark.createDataFrame(rows, f"text string, spans {SPANS}, expected string")
+    assert table.where(~redact(F.col("text"), F.col("spans"), "#").eqNullSafe(F.col("expected"))).collect() == []
+
+
+def test_broken_bytes_do_not_shift_a_redaction(spark):
+    # The text is corrupted on purpose: it starts with the first byte of a four-byte character alone.
+    broken = spark.sql("SELECT 1L AS doc_id, string(concat(X'F0', binary(' token=abcdef and more'))) AS text")
+    redacted = find_secrets(broken).select(redact(F.col("text"), F.col("secrets"))).first()[0]
+    assert redacted == "\ufffd token=[SECRET] and more"
 
 
 def test_the_query_reports_the_strong_spans(spark, corpus_dir, corpus_rows):
