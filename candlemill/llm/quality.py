@@ -3,11 +3,14 @@
 Prose compresses within a narrow band: templates and loops shrink much more, and encoded data much less. The band
 depends on length, because a compressor needs some text before it gains anything. It is applied to the whole text,
 which shows repetition over long distances, and to chunks of fixed size, which show a bad part beside a good one.
+
+The default bands suit prose in Latin script. Other scripts and source code compress differently, and
+``calibrate_bands`` derives their bands from a corpus that is known to be good.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -17,6 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions import exprs
 from candlemill.llm.frames import annotate, bytes_of
 from candlemill.llm.texts import (
     WHITE_SPACE,
@@ -155,3 +159,30 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     measured = annotate(documents, partial(_measure, rules), _MEASURES, bytes_of("text"))
     judged = measured.withColumns({"base_failed": too_short | too_repetitive, "reason": reason})
     return judged.withColumn("kept", F.col("reason").isNull())
+
+
+def calibrate_bands(
+    trusted: DataFrame,
+    rules: QualityRules = QualityRules(),
+    tail: float = 0.01,
+    margin: float = 0.15,
+    least_texts: int = 20,
+) -> QualityRules:
+    """``rules`` with bands that suit a corpus of good texts, all of which are measured.
+
+    Texts are grouped by the power of two nearest to their bytes. A group's band spans its ratios, but for the
+    share ``tail`` at either end, and is widened by the share ``margin``. Equal texts count once. Those that fail the
+    rules on words, such as null and empty ones, do not count, and nor do groups of fewer than ``least_texts``. If no
+    group is left, the rules are unchanged. Columns other than ``text`` are ignored.
+    """
+    measured = judge_quality(trusted.select("text"), rules).where("NOT base_failed AND n_bytes > 0")
+    # A rounded ratio has a few hundred values, so exact percentiles take little memory however large a group is.
+    groups = (
+        measured.selectExpr("xxhash64(text) AS digest", "n_bytes", "round(ratio, 2) AS ratio")
+        .distinct()
+        .groupBy(*exprs("bigint(pow(2, round(log2(n_bytes)))) AS size"))
+        .agg(*exprs(f"percentile(ratio, array({tail}, {1 - tail})) AS limits", "count(*) AS texts"))
+        .where(F.col("texts") >= least_texts)
+    )
+    bands = sorted((size, low * (1 - margin), high * (1 + margin)) for size, (low, high), _ in groups.collect())
+    return replace(rules, bands=tuple(bands) or rules.bands)

@@ -3,13 +3,14 @@ from __future__ import annotations
 import base64
 import random
 import re
+import string
 import textwrap
 from collections import Counter
 
 import zstandard
 
 from candlemill.llm import queries
-from candlemill.llm.quality import QualityRules, judge_quality
+from candlemill.llm.quality import QualityRules, calibrate_bands, judge_quality
 from tests.llm.corpus import ODD_ROWS, frame, prose, with_columns, words
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
@@ -66,6 +67,29 @@ def test_odd_rows_are_judged_one_by_one(spark):
     assert judged.select("input_0", "`odd.name`").distinct().collect() == [("extra", "extra")]
 
 
+def in_wide_script(text: str) -> str:
+    """A text with its letters replaced by Devanagari ones, which take three bytes each."""
+    return text.translate({ord(letter): 0x915 + place for place, letter in enumerate(string.ascii_lowercase)})
+
+
+def test_calibrated_bands_keep_prose_in_another_script(spark):
+    trusted = [(number, in_wide_script(prose(number, 25 + 4 * number))) for number in range(300)]
+    # The templated lines are made up for the test. Their copies are a third of the rows, but one text.
+    template = in_wide_script("".join(f"click here to open product page number {number}\n" for number in range(80)))
+    rules = calibrate_bands(with_columns(frame(spark, [*trusted, *[(None, template)] * 150]), "ratio", "size"))
+    texts = frame(spark, list(enumerate([in_wide_script(prose("new", 400)), template, noise(3_000)])))
+    assert judge_quality(texts).where("kept").collect() == []
+    assert sorted(judge_quality(texts, rules).select("doc_id", "reason").collect()) == [
+        (0, None),
+        (1, "repetitive"),
+        (2, "incompressible"),
+    ]
+
+
+def test_too_few_trusted_texts_leave_the_bands_alone(spark):
+    assert calibrate_bands(frame(spark, ODD_ROWS * 30)) == calibrate_bands(frame(spark, [])) == QualityRules()
+
+
 def test_the_query(spark, corpus_dir, corpus_rows):
     verdicts = queries.quality_verdicts(spark, corpus_dir).select(BASE).collect()
     assert sorted(verdicts) == sorted(one_by_one(*row) for row in corpus_rows)
