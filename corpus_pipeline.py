@@ -2,11 +2,14 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the dataset's folder. All but the last
 return the columns that they were given, whatever those are named, and no documents give no rows.
+
+As a job, ``spark-submit corpus_pipeline.py DATASET TARGET`` writes every stage and then the sequences themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +18,11 @@ from pyspark.sql import functions as F
 from candlemill.llm.credentials import find_secrets, redact
 from candlemill.llm.decontamination import find_contamination
 from candlemill.llm.near_duplicates import drop_near_duplicates
+from candlemill.llm.packing import assemble_sequences, cut_pieces
 from candlemill.llm.quality import judge_quality
 from candlemill.llm.queries import packing_plan, read_table
-from candlemill.session import configure, work_folder
+from candlemill.session import build_session, configure, work_folder
+from candlemill.sources.files import Folder
 
 
 def _examined(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -68,11 +73,47 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each is written to the shared folder, so a lost executor costs little."""
-    docs, folder = read_table(spark, sf_dir, "documents"), work_folder(spark, "corpus")
+def _written(folder: Folder, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``name``, computed unless an earlier run finished it. It gets that name only once it is whole."""
+    if not folder.exists(name):
+        draft = folder.new_name(f".{name}-")
+        try:
+            compute().write.parquet(folder / draft, compression="zstd")
+        except BaseException:
+            folder.remove_own(draft)
+            raise
+        folder.move(draft, name)
+    return folder.spark.read.parquet(folder / name)
+
+
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each is written under its name, so a lost executor costs little.
+
+    Without a ``target`` they go to a new place in the shared folder. With one, a run continues after the last stage
+    that is there, so a changed corpus needs a new target.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), Folder(spark, target or work_folder(spark, "corpus"))
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}", compression="zstd")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        docs = _written(folder, name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, target: str) -> DataFrame:
+    """Run or continue the stages under ``target``, and carry out their plan as the table ``sequences`` there."""
+    places = run(spark, sf_dir, target).select("doc_id", "start", "sequence_id", "offset")
+    folder, (cleaned, _) = Folder(spark, target), STAGES[-2]
+    pieces = cut_pieces(spark.read.parquet(folder / cleaned)).join(places, ["doc_id", "start"])
+    return _written(folder, "sequences", partial(assemble_sequences, pieces))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn one dataset into training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("dataset", help="folder with documents.parquet and benchmark.parquet; it is only read")
+    parser.add_argument("target", help="folder for each stage's table and the sequences; finished ones are reused")
+    arguments = parser.parse_args(argv)
+    write_sequences(build_session("corpus pipeline"), arguments.dataset, arguments.target)
+
+
+if __name__ == "__main__":
+    main()
