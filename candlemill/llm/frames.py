@@ -16,6 +16,8 @@ from candlemill.llm.texts import slices
 
 SPANS = "array<struct<start: long, end: long>>"
 
+_LOTS = 2**62
+
 
 def unused_name(stem: str) -> str:
     """A name for a working column that none of the caller's columns can have."""
@@ -80,3 +82,13 @@ def settle(rows: DataFrame) -> DataFrame:
     settled = materialize(rows)
     rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     return settled
+
+
+def bounded_sample(rows: DataFrame, key: Column, most: int, total: int) -> DataFrame:
+    """Up to ``most`` of ``total`` rows, each with the ``lot`` that a hash of its ``key`` drew; the lowest win.
+
+    Lots that have no real chance are dropped at the scan, so what meets in one task does not grow with the input.
+    """
+    cutoff = min(_LOTS * (2 * most + 100) // max(total, 1), _LOTS)
+    drawn = rows.withColumn("lot", F.pmod(F.xxhash64(key), F.lit(_LOTS)))
+    return drawn.where(F.col("lot") < cutoff).orderBy("lot").limit(most)

@@ -12,6 +12,8 @@ from candlemill.llm.credentials import PATTERNS, find_secrets
 from candlemill.llm.decontamination import find_contamination
 from candlemill.llm.near_duplicates import near_duplicate_classes
 from candlemill.llm.packing import cut_pieces, pack_pieces
+from candlemill.llm.pii import find_pii, fit_pii
+from candlemill.llm.pii_examples import planted_examples
 from candlemill.llm.quality import judge_quality
 from candlemill.llm.sharding import assign_shards
 from candlemill.llm.substrings import remove_repeats
@@ -25,6 +27,7 @@ SHARDS = 24
 CAPTURED_AT = datetime(2025, 1, 10, tzinfo=UTC)
 
 _IS_HELD_OUT = "crc32(binary(string(doc_id))) % 4 <=> 2"
+_LISTED = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,13 +68,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's credentials as ``kind:start:end``, with counts and a digest of the strong ones."""
-    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
     kinds = [pattern.kind for pattern in PATTERNS if pattern.is_strong]
     return find_secrets(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
-        f"sha2({listed.format('filter(secrets, span -> span.is_strong)')}, 256) AS base_sha256",
-        f"{listed.format('secrets')} AS spans",
+        f"sha2({_LISTED.format('filter(secrets, span -> span.is_strong)')}, 256) AS base_sha256",
+        f"{_LISTED.format('secrets')} AS spans",
         "bigint(size(filter(secrets, span -> NOT span.is_strong))) AS n_linked",
     )
 
@@ -120,3 +122,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         *("doc_id", f"{_IS_HELD_OUT} AS held_out", "score", "predicted"),
         "array_join(transform(offending, span -> concat_ws(':', span.start, span.end)), ',') AS offending",
     )
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data as ``kind:start:end``, with counts and a digest of the certain spans."""
+    documents = read_table(spark, data_dir, "documents")
+    found = find_pii(documents, fit_pii(planted_examples(documents)))
+    kinds = ("email", "ip", "card", "phone")
+    return found.selectExpr("doc_id", "personal", "filter(personal, span -> span.is_certain) AS certain").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(certain, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
+        f"sha2({_LISTED.format('certain')}, 256) AS base_sha256",
+        f"{_LISTED.format('personal')} AS spans",
+        "bigint(size(personal) - size(certain)) AS n_added",
+    )
