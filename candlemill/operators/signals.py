@@ -5,13 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from candlemill.execution import lookup_side, materialize
-from candlemill.functions import exprs
+from candlemill.functions import computed_once, exprs
 from candlemill.functions.numbers import finite
 
 # Signals that differ by less than this are equal but for rounding.
 _ROUNDING_NOISE = 1e-12
 
 
+def _total(values: str) -> str:
+    return f"aggregate({values}, 0D, (total, value) -> total + value)"
+
+
+def _dot(left: str, right: str) -> str:
+    return _total(f"zip_with({left}, {right}, (one, other) -> one * other)")
+
+
+def _deviations(name: str) -> str:
+    """A window's values less their mean, in units of the largest, so that squares neither overflow nor vanish.
+
+    Each ``transform`` of one element names a value, which is then computed once and not for every date.
+    """
+    largest = f"array(greatest(array_max({name}), -array_min({name})))"
+    scaled = f"transform({largest}, unit -> transform({name}, value -> try_divide(value, unit)))"
+    mean = f"array(try_divide({_total('scaled')}, size(scaled)))"
+    centred = f"transform({mean}, mean -> transform(scaled, value -> value - mean))[0]"
+    return f"transform({scaled}, scaled -> {centred})[0] AS {name}"
+
+
 def open_volume_signal(daily: DataFrame, dates: int = 10) -> DataFrame:
     """For every daily row, minus the correlation of open and volume over the last ``dates`` dates, and its z-score.
 
@@ -22,13 +42,14 @@ def open_volume_signal(daily: DataFrame, dates: int = 10) -> DataFrame:
     calendar = daily.select("date").distinct().selectExpr("date", "row_number() OVER (ORDER BY date) AS step")
     values = daily.selectExpr("date", "symbol", f"{finite('open')} AS x", f"{finite('volume')} AS y")
     recent = f"OVER (PARTITION BY symbol ORDER BY step RANGE BETWEEN {dates - 1} PRECEDING AND CURRENT ROW)"
-    is_defined = " AND ".join(
-        f"count({name}) {recent} = {dates} AND min({name}) {recent} < max({name}) {recent}" for name in "xy"
-    )
-    pearson = f"try_divide(covar_pop(x, y) {recent}, stddev_pop(x) {recent} * stddev_pop(y) {recent})"
+    windows = (f"collect_list({name}) {recent} AS {name}" for name in "xy")
+    is_defined = " AND ".join(f"size({name}) = {dates} AND array_min({name}) < array_max({name})" for name in "xy")
+    pearson = f"try_divide({_dot('x', 'y')}, sqrt({_dot('x', 'x')}) * sqrt({_dot('y', 'y')}))"
     signals = materialize(
         values.join(lookup_side(calendar), "date")
-        .selectExpr("date", "symbol", f"if({is_defined}, 0 - {pearson}, NULL) AS signal")
+        .selectExpr("date", "symbol", *windows)
+        .selectExpr("date", "symbol", computed_once(f"{is_defined} AS is_defined", *map(_deviations, "xy")))
+        .selectExpr("date", "symbol", f"if(is_defined, 0 - {pearson}, NULL) AS signal")
         .selectExpr("date", "symbol", f"{finite('signal')} AS signal")
     )
     deviation = f"if(stddev_samp(signal) > {_ROUNDING_NOISE}, stddev_samp(signal), NULL)"

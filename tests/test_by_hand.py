@@ -160,3 +160,13 @@ def test_the_volume_signal_needs_a_full_varying_window(spark, volumes, signal, z
     result = signals.open_volume_signal(frame(spark, rows, DAILY_CLOSES), dates=3)
     assert result.count() == len(rows)
     assert_rows(result.dropna(subset="signal"), (TODAY, "A", signal, z_score), (TODAY, "B", -1, z_score and -z_score))
+
+
+@pytest.mark.parametrize("factor", [1, 1e160, 1e-170])
+def test_the_volume_signal_does_not_depend_on_the_units(spark, factor):
+    rows = [
+        {**daily_row("A", TODAY - DAY * age, False), "open": price * factor, "volume": volume * factor}
+        for age, price, volume in ((2, 1, 1), (1, 2, 3), (0, 3, 2))
+    ]
+    result = signals.open_volume_signal(frame(spark, rows, DAILY_CLOSES), dates=3)
+    assert_rows(result.dropna(subset="signal"), (TODAY, "A", -0.5, None))
