@@ -7,21 +7,23 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from candlemill.functions.times import as_utc, days_before
 from candlemill.operators import coverage, momentum, quality, universe
 from candlemill.operators.bars import parse_symbol_list
-from candlemill.plans import bootstrap, daily, ingest, migrate, publish, research
+from candlemill.plans import bootstrap, daily, ingest, legacy, migrate, publish, research
 from candlemill.session import build_session
 from candlemill.sources.archives import read_archive_tree
 from candlemill.sources.catalog import select_instruments
 from candlemill.sources.dataset import Dataset
-from candlemill.sources.legacy import read_store_tree
+from candlemill.sources.legacy import bad_timestamp_audit, list_store_tree, read_store_tree, timestamp_type_audit
 from candlemill.sources.sql import run_sql
 from candlemill.sources.store import Store
 from candlemill.streaming import closes, deployment, gaps, live, stalls
+from candlemill.streaming.archives import pending_archives, start_archive_ingest
 from candlemill.streaming.runner import await_all
 
 _OPTIONS = {
@@ -53,6 +55,8 @@ _OPTIONS = {
         "default": quality.MAX_STALENESS,
         "help": "minutes after which the newest bar is too old",
     },
+    "include_live": {"action": argparse.BooleanOptionalAction, "default": True, "help": "continue with live bars"},
+    "keep_days": {"type": int, "default": live.KEEP_DAYS, "help": "closed days whose live bars and logs are kept"},
     "widths": {"type": int, "nargs": "+", "default": [30], "help": "bar widths in minutes"},
     "interval": {"help": "keep running with this trigger, such as '10 seconds'; by default stop when caught up"},
 }
@@ -60,10 +64,19 @@ _OPTIONS = {
 
 @dataclass(frozen=True)
 class Run:
-    """What every command works on: a store and the present moment."""
+    """What every command works on: a store, and the time to run as if that is not the clock's."""
 
     store: Store
-    now: datetime
+    as_of: datetime | None = None
+
+    @cached_property
+    def now(self) -> datetime:
+        """The present moment, which stays the same for the whole command."""
+        return self.clock()
+
+    def clock(self) -> datetime:
+        """The present moment for a stream, whose time moves on."""
+        return as_utc(self.as_of or datetime.now(UTC))
 
     @property
     def today(self) -> date:
@@ -117,6 +130,13 @@ def _ingest_folder(run: Run, folder: str, verify: bool) -> DataFrame:
     return ingest.ingest_archive_folder(run.store, folder, run.today, verify).orderBy("symbol", "file_date")
 
 
+@_command("stream-ingest", "folder", "verify", "interval")
+def _stream_ingest(run: Run, folder: str, verify: bool, interval: str | None) -> DataFrame:
+    """Load the loose archives that have landed in a folder since the last run, and list those to be tried again."""
+    start_archive_ingest(run.store, folder, lambda: run.clock().date(), verify, interval).awaitTermination()
+    return pending_archives(run.store).read().orderBy("symbol", "file_date")
+
+
 @_command("update", "landed", "archives", "verify", "window")
 def _update(run: Run, landed: Dataset, archives: str | None, verify: bool, window: int) -> DataFrame:
     """Load late archives, make their days official and list the archives that failed."""
@@ -147,22 +167,22 @@ def _upsert_provisional(run: Run, staleness: timedelta) -> None:
     daily.upsert_provisional(run.store, run.today, run.now, staleness)
 
 
-@_command("stream", "landed", "symbols", "interval")
-def _stream(run: Run, landed: Dataset, symbols: list[str] | None, interval: str | None) -> None:
+@_command("stream", "landed", "symbols", "keep_days", "interval")
+def _stream(run: Run, landed: Dataset, symbols: list[str] | None, keep_days: int, interval: str | None) -> None:
     """Keep the live tier of the stored symbols, or of the tradable ones while history is empty, and refill gaps."""
     is_new = not symbols and run.store.history.inventory().isEmpty()
     subscribed = select_instruments(landed["catalog_pages"]) if is_new else symbols
-    messages, sources, refills = landed.stream("feed_messages"), [lambda: landed["rest_pages"]], []
+    sources = landed.stream("feed_messages"), landed.stream("rest_pages")
+    streams = [live.start_live_store(run.store, *sources, symbols=subscribed, keep_days=keep_days, interval=interval)]
     if "late_pages" in landed:
-        sources.append(lambda: landed["late_pages"])
-        refills.append(gaps.start_refills(run.store, landed.stream("late_pages"), interval))
-    await_all(live.start_live_store(run.store, messages, *sources, symbols=subscribed, interval=interval), *refills)
+        streams.append(gaps.start_refills(run.store, landed.stream("late_pages"), interval))
+    await_all(*streams)
 
 
 @_command("run", "landed", "interval")
 def _run(run: Run, landed: Dataset, interval: str | None) -> None:
     """Keep the live tier, and take the snapshots and run the daily updates by the feed's clock."""
-    deployment.start_with_scheduled_updates(run.store, landed, interval=interval).awaitTermination()
+    await_all(*deployment.start_with_scheduled_updates(run.store, landed, interval=interval))
 
 
 @_command("stalls", "landed", "staleness", "interval")
@@ -234,6 +254,37 @@ def _import(run: Run, source: str) -> None:
     migrate.import_history(run.store, read_store_tree(run.store.spark, source), run.today)
 
 
+@_command("legacy-series", "source", "symbols", "lookback", "include_live")
+def _legacy_series(run: Run, source: str, symbols: list[str] | None, lookback: int, include_live: bool) -> DataFrame:
+    """List recent bars straight from an old store, opening only the files of those symbols and days."""
+    series = legacy.load_legacy_series(run.store.spark, source, symbols, run.today, lookback, include_live)
+    return series.orderBy("symbol", "open_time")
+
+
+@_command("legacy-types", "source")
+def _legacy_types(run: Run, source: str) -> DataFrame:
+    """List an old store's history files whose time type is not the usual one, from their footers alone."""
+    return timestamp_type_audit(list_store_tree(run.store.spark, source)).where("deviates").orderBy("file_path")
+
+
+@_command("legacy-times", "source")
+def _legacy_times(run: Run, source: str) -> DataFrame:
+    """List the symbols and days of an old store whose times lie outside the years 1900 to 9999."""
+    return bad_timestamp_audit(list_store_tree(run.store.spark, source)).orderBy("symbol", "epoch_day")
+
+
+@_command("export-legacy", "target")
+def _export_legacy(run: Run, target: str) -> DataFrame:
+    """Bring a folder in the old file-per-day layout up to date, and list the symbols that can have no files."""
+    return legacy.export_legacy_store(run.store, target, run.today).left_out
+
+
+@_command("take-stock", "landed", "target")
+def _take_stock(run: Run, landed: Dataset, target: str) -> None:
+    """Write or update the inventory of a dataset's minute_bars; as its history_inventory it lets queries skip days."""
+    landed.minute_bars().publish_inventory(target)
+
+
 @_command("status")
 def _status(run: Run) -> DataFrame:
     """Report the size of the history and the symbols that lack yesterday."""
@@ -248,10 +299,9 @@ def _inventory(run: Run) -> DataFrame:
 
 @_command("unused")
 def _unused(run: Run) -> None:
-    """Print the folders of superseded table versions, which may be deleted while no job is running."""
-    for table in (run.store.daily, run.store.live.current):
-        for path in table.unused_paths():
-            print(path)
+    """Print superseded versions, merged appends and released days, which may be deleted while no job is running."""
+    for path in run.store.unused_paths():
+        print(path)
 
 
 @_command("diagnose")
@@ -298,6 +348,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="candlemill", description="Jobs and reports on a store of market bars.")
     parser.add_argument("--store", required=True, help="root folder of the store")
     parser.add_argument("--seed", help="dataset whose tables the store starts from; it is only read")
+    parser.add_argument("--daily-path", help="fixed path at which every job from now on keeps the daily table current")
     parser.add_argument("--now", type=datetime.fromisoformat, help="the UTC time to run as; by default the clock's")
     parser.add_argument("--save", help="write a report whole to this new Parquet folder instead of showing its start")
     parser.add_argument("--files-per-batch", type=int, help="most landed files that a stream takes at a time")
@@ -316,13 +367,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     spark = build_session(f"candlemill {arguments.command}")
-    store = Store(spark, arguments.store, Dataset(spark, arguments.seed) if arguments.seed else None)
+    seed = Dataset(spark, arguments.seed) if arguments.seed else None
+    store = Store(spark, arguments.store, seed, arguments.daily_path)
     function, names = _COMMANDS[arguments.command]
     options = {name: getattr(arguments, name) for name in names}
     if "landed" in options:
         options["landed"] = Dataset(spark, options["landed"], arguments.files_per_batch)
 
-    report = function(Run(store, as_utc(arguments.now or datetime.now(UTC))), **options)
+    report = function(Run(store, arguments.now), **options)
     if report is not None and arguments.save:
         report.write.parquet(arguments.save, compression="zstd")
     elif report is not None:

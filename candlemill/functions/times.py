@@ -22,6 +22,7 @@ BUCKET_ORIGIN = datetime(2000, 1, 3, tzinfo=UTC)
 # Times outside these years are corrupt.
 FIRST_VALID_TIME = datetime(1900, 1, 1, tzinfo=UTC)
 LAST_VALID_TIME = datetime(9999, 12, 31, 23, 59, 59, 999_999, tzinfo=UTC)
+VALID_MILLIS = range((FIRST_VALID_TIME - EPOCH).days * DAY_MILLIS, ((LAST_VALID_TIME - EPOCH).days + 1) * DAY_MILLIS)
 
 
 def as_utc(moment: date | datetime) -> datetime:
@@ -51,6 +52,11 @@ def days_between(start: date, end: date) -> list[date]:
     return [start + timedelta(days=step) for step in range((end - start).days)]
 
 
+def date_order(day: date | str) -> tuple[int, ...]:
+    """A sort key for dates as Spark writes them, which have a sign where the year fits no Python date."""
+    return tuple(map(int, str(day).rsplit("-", 2)))
+
+
 def date_literal(day: date) -> str:
     """A date as a SQL literal."""
     return f"DATE '{day.isoformat()}'"

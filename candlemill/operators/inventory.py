@@ -6,6 +6,7 @@ by time therefore cannot be narrowed to a range of stored days, but the inventor
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -47,10 +48,11 @@ def days_covering(inventory: DataFrame, first: int | None, last: int | None) ->
 
 @dataclass(frozen=True)
 class InventoriedBars:
-    """Any table of bars together with its inventory."""
+    """Any table of bars together with its inventory, and the days on which that is not to be trusted."""
 
     bars: DataFrame
     inventory: DataFrame
+    changed_days: Collection[date] = ()
 
     def read(self) -> DataFrame:
         """All bars."""
@@ -58,4 +60,5 @@ class InventoriedBars:
 
     def covering(self, first: int | None, last: int | None) -> DataFrame:
         """The stored days that hold every bar which opens on the day numbers ``first`` through ``last``."""
-        return self.bars.where(F.col("file_date").isin(days_covering(self.inventory, first, last)))
+        days = [*days_covering(self.inventory, first, last), *self.changed_days]
+        return self.bars.where(F.col("file_date").isin(days))

@@ -26,7 +26,7 @@ def bootstrap_store(
     return start_live_store(
         store,
         landed.stream("feed_messages"),
-        lambda: landed["rest_pages"],
+        landed.stream("rest_pages"),
         symbols=report.held.select("symbol"),
         interval=interval,
     )

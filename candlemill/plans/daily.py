@@ -17,8 +17,8 @@ from candlemill.operators.coverage import CATCH_UP_DAYS, catch_up_start
 from candlemill.operators.quality import MAX_STALENESS, MIN_COVERAGE, table_summary
 from candlemill.operators.rollups import live_daily_ohlcv, official_closes
 from candlemill.plans.ingest import IngestReport, backfill_recent_history
-from candlemill.sources.store import Store, month_of
-from candlemill.sources.tables import Version, VersionedTable
+from candlemill.sources.store import DailyTable, Store, month_of
+from candlemill.sources.tables import Version
 
 log = logging.getLogger(__name__)
 
@@ -52,13 +52,14 @@ def snapshot_time(day: date) -> datetime:
     return as_utc(next_day(day)) - SNAPSHOT_LEAD
 
 
-def build_daily_closes(history: DataFrame, daily: VersionedTable) -> Row | None:
+def build_daily_closes(history: DataFrame, daily: DailyTable) -> Row | None:
     """Replace the daily table by official rows from the whole history, and summarise what was written.
 
     Without bars nothing is written and the result is None.
     """
     if filter_valid_years(history).isEmpty():
         log.warning("history has no bars; the daily table is left as it is")
+        daily.refresh_path()
         return None
     daily.replace(official_closes(history))
     summary = table_summary(daily.read()).selectExpr("num_rows", "symbols", "days").first()
@@ -77,12 +78,13 @@ def upsert_daily(store: Store, yesterday: date, window_days: int = CATCH_UP_DAYS
     today = next_day(yesterday)
     window = store.history.read_days(days_between(catch_up_start(today, window_days), today))
     changed = store.daily.upsert(official_closes(window), DAILY_KEY)
+    store.daily.refresh_path()
     log.info("daily table %s through %s", "updated" if changed else "has no new bars", yesterday)
     return changed
 
 
 def publish_provisional(
-    daily: VersionedTable,
+    daily: DailyTable,
     live_days: DataFrame,
     taken_at: Mapping[date, datetime],
     live_symbols: DataFrame,
@@ -149,7 +151,8 @@ def upsert_provisional(
     store: Store, day: date, now: datetime, max_staleness: timedelta = MAX_STALENESS
 ) -> ProvisionalOutcome:
     """Publish a day's near-final bars from the live tier, hours before its archives arrive."""
-    live_day = live_daily_ohlcv(store.live.read(day), day)
+    # Of a released day only some current bars may be left, which would pass for the whole of it.
+    live_day = live_daily_ohlcv(store.live.read(day).where(str(not store.live.is_released(day))), day)
     return publish_provisional(store.daily, live_day, {day: now}, store.live.read(), max_staleness)[0]
 
 

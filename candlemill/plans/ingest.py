@@ -9,25 +9,27 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.execution import broadcast_if_small, empty_frame, is_small, materialize
+from candlemill.execution import broadcast_if_small, empty_frame, materialize
 from candlemill.functions import exprs
 from candlemill.functions.numbers import defined
 from candlemill.functions.times import date_literal
 from candlemill.operators.bars import scan_bars
 from candlemill.operators.coverage import CATCH_UP_DAYS, FIRST_ARCHIVE_DAY, absent_days, catch_up_start, holdings
-from candlemill.schemas import STRING, schema
+from candlemill.schemas import DAY_KEY, STRING, schema
 from candlemill.sources.archives import (
     CHECKSUM_MISMATCH,
-    decode_archives,
-    judge_archives,
-    open_archives,
+    SIDECAR_SUFFIX,
+    fetched,
+    is_loose,
     read_archive_tree,
+    verify_and_decode,
     with_published,
 )
 from candlemill.sources.catalog import select_instruments
+from candlemill.sources.history import StagedLoad
+from candlemill.sources.loose import on_many_tasks
 from candlemill.sources.store import ARCHIVE_OUTCOMES, Store
 
 log = logging.getLogger(__name__)
@@ -43,7 +45,8 @@ class IngestReport:
     """What became of the symbol-days that history lacked from ``start`` through yesterday.
 
     A day is downloaded if its archive was sound, failed if it was not, and skipped if none has landed.
-    Failed and skipped days are tried again by the next run.
+    Failed and skipped days are tried again by the next run. A run that others overtook reports as if it had
+    started after them.
 
     Attributes:
         held: The wanted symbols with what history held of them before the run.
@@ -95,58 +98,77 @@ class IngestReport:
 
 
 def _wanted_names(landed: DataFrame, held: DataFrame) -> DataFrame:
-    """The name and date of one landed archive for each day that a wanted symbol lacks."""
+    """The name of one landed archive for each day that a wanted symbol lacks."""
     return (
         landed.groupBy("symbol", "file_date")
         .agg(*exprs("min(file_name) AS file_name"))
         .join(held, "symbol")
         .where("NOT array_contains(present, file_date)")
-        .select("file_name", "file_date")
+        .select("file_name", *DAY_KEY)
     )
 
 
-def _laid_out(landed: DataFrame, sound: DataFrame, count: int, files_per_date: int) -> DataFrame:
-    """The ``sound`` archives, still compressed, with those that share a file of history in one partition.
+def _laid_out(landed: DataFrame, names: DataFrame, count: int, files_per_date: int) -> DataFrame:
+    """The archives in ``names``, still compressed, with those that share a file of history in one partition.
 
-    The file is computed from the name and is also the key of the join, so one shuffle serves both.
+    The file is computed from the name and is also the key of the join, so one shuffle serves both. Loose archives
+    are fetched after it.
     """
     key, file_no = ["file_date", "file_no"], f"pmod(hash(symbol), {files_per_date}) AS file_no"
-    checksums = "map_from_entries(collect_list(struct(file_name, source_checksum))) AS checksums"
-    by_file = sound.selectExpr("*", file_no).groupBy(*key).agg(*exprs(checksums))
-    return (
+    digests = "map_from_entries(collect_list(struct(file_name, published))) AS digests"
+    by_file = names.selectExpr("*", file_no).groupBy(*key).agg(*exprs(digests))
+    handle = ("root", "file_path") if is_loose(landed) else ("content",)
+    chosen = (
         landed.selectExpr("*", file_no)
         .join(broadcast_if_small(by_file, count), key)
-        .where("map_contains_key(checksums, file_name)")
-        .selectExpr("symbol", *key, "checksums[file_name] AS source_checksum", "content")
-        .repartition(*key)
+        .where("map_contains_key(digests, file_name)")
+        .selectExpr("symbol", *key, "digests[file_name] AS published", *handle)
+    )
+    if is_loose(landed):
+        placed = fetched(on_many_tasks(chosen, *key, at_least=count // ARCHIVES_PER_FILE))
+    else:
+        placed = chosen.repartition(*key)
+    return placed.select(*DAY_KEY, "published", "content")
+
+
+def _verdicts(names: DataFrame, load: StagedLoad) -> DataFrame:
+    """The outcome of each archive in ``names``. One that left neither bars nor a failure is sound but has no lines."""
+    traces = load.failures.unionByName(load.inventory.select(*DAY_KEY, "num_rows"), allowMissingColumns=True)
+    return names.join(traces, list(DAY_KEY), "left").selectExpr(
+        "file_name",
+        *DAY_KEY,
+        "if(failure IS NULL, 'downloaded', 'failed') AS status",
+        "failure AS reason",
+        "coalesce(num_rows, 0) AS bars",
+        "if(failure IS NULL, published, NULL) AS source_checksum",
     )
 
 
 def _load(
-    store: Store, landed: DataFrame, names: DataFrame, checksums: DataFrame | None, today: date
-) -> tuple[DataFrame, int, int]:
-    """Verify the archives in ``names`` and store the sound ones. Gives the verdicts, and how many passed and failed.
+    store: Store, landed: DataFrame, names: DataFrame, checksums: DataFrame | None, today: date, planned_after: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Store the sound archives among ``names``. Each is read, hashed and unzipped in one pass, and no bar is shuffled.
 
-    Archives are opened where they are read. Their content is shuffled once, compressed, and bars never are.
+    Gives the verdicts and, if other loads have got in since this one was planned, the inventory as they left it. The
+    days that they stored then have no verdict.
     """
     names = materialize(with_published(names, checksums))
     count, most_per_date = names.groupBy("file_date").count().selectExpr("sum(count)", "max(count)").first()
     if not count:
-        return empty_frame(store.spark, _OUTCOMES), 0, 0
-
-    names, candidates = names.drop("file_date"), landed
-    if is_small(count):
-        names = F.broadcast(names)
-        candidates = landed.join(names, "file_name", "left_semi")
-    outcomes = materialize(judge_archives(open_archives(candidates).join(names, "file_name")))
-    passed = outcomes.where("status = 'downloaded'").count()
+        return empty_frame(store.spark, _OUTCOMES), None
 
+    archives = _laid_out(landed, names, count, math.ceil(most_per_date / ARCHIVES_PER_FILE))
+    load = store.history.stage(verify_and_decode(archives), today)
+    outcomes = materialize(_verdicts(names, load))
     # The verdicts are logged first, so that later stages of a stopped run still learn of them.
     store.archive_log.append(outcomes.selectExpr("*", f"{date_literal(today)} AS run_date"))
-    if passed:
-        sound = _laid_out(landed, outcomes.where("bars > 0"), passed, math.ceil(most_per_date / ARCHIVES_PER_FILE))
-        store.history.write_new_days(decode_archives(sound.drop("file_no")), today)
-    return outcomes, passed, count - passed
+    if (overtaken_by := store.history.commit(load, planned_after)) is not None:
+        outcomes = materialize(outcomes.join(overtaken_by, list(DAY_KEY), "left_anti"))
+    return outcomes, overtaken_by
+
+
+def _totals(outcomes: DataFrame) -> tuple[int, int]:
+    return outcomes.selectExpr("count_if(status = 'downloaded')", "count_if(status = 'failed')").first()
 
 
 def load_archives(
@@ -160,17 +182,22 @@ def load_archives(
     """Add the days from ``start`` through yesterday that ``symbols``, by default the stored ones, lack.
 
     What to load is worked out from the archives' names and the history's inventory, so no stored bar is read.
-    Without ``checksums`` nothing is verified.
+    Without ``checksums`` nothing is verified. Any number of loads may run at once, in one process or in several.
     """
-    held = materialize(
-        holdings(store.history.inventory(), start, today, symbols)
-        .where("true" if symbols is None else "is_listed")
-        .selectExpr("*", f"{max((today - start).days, 0)}L - size(present) AS wanted")
-    )
-    wanted_days = held.selectExpr("coalesce(sum(wanted), 0)").first()[0]
-    landed = scan_bars(archives, None, start, today)
-    outcomes, downloaded, failed = _load(store, landed, _wanted_names(landed, held), checksums, today)
 
+    def wanted(inventory: DataFrame) -> DataFrame:
+        return materialize(
+            holdings(inventory, start, today, symbols)
+            .where("true" if symbols is None else "is_listed")
+            .selectExpr("*", f"{max((today - start).days, 0)}L - size(present) AS wanted")
+        )
+
+    planned_after = store.history.loads()
+    held, landed = wanted(store.history.inventory()), scan_bars(archives, None, start, today)
+    outcomes, overtaken_by = _load(store, landed, _wanted_names(landed, held), checksums, today, planned_after)
+    held = held if overtaken_by is None else wanted(overtaken_by)
+
+    wanted_days, (downloaded, failed) = held.selectExpr("coalesce(sum(wanted), 0)").first()[0], _totals(outcomes)
     skipped = wanted_days - downloaded - failed
     log.info("archives from %s: %d downloaded, %d skipped, %d failed", start, downloaded, skipped, failed)
     return IngestReport(start, today, held, outcomes, downloaded, skipped, failed)
@@ -196,30 +223,40 @@ def backfill_recent_history(
     return load_archives(store, archives, checksums, catch_up_start(today, window_days), today)
 
 
-def ingest_archive_folder(store: Store, folder: str, today: date, verify: bool = True) -> DataFrame:
-    """Load a fetcher's folder of loose archives, whatever their symbols and ages, and give each one's ``status``.
+def ingest_all(store: Store, archives: DataFrame, checksums: DataFrame | None, today: date) -> DataFrame:
+    """Load archives of distinct symbol-days, whatever their symbols and ages, and give each one's ``status``.
 
     That is 'refused' for today and later, 'stored' if history already had the day, 'mismatch' or 'unreadable' for
-    an archive that the next run tries again, and else 'loaded'. ``verify`` turns the checksums on or off.
+    an archive that the next run tries again, and else 'loaded'.
     """
-    archives, checksums = read_archive_tree(store.spark, folder)
-    stored = store.history.inventory().selectExpr("symbol", "file_date", "'stored' AS status")
+    planned_after = store.history.loads()
+    stored = store.history.inventory().selectExpr(*DAY_KEY, "'stored' AS status")
     found = materialize(
-        archives.join(stored, ["symbol", "file_date"], "left").selectExpr(
-            "file_name", "symbol", "file_date", f"if(file_date < {date_literal(today)}, status, 'refused') AS status"
+        archives.join(stored, list(DAY_KEY), "left").selectExpr(
+            "file_name", *DAY_KEY, f"if(file_date < {date_literal(today)}, status, 'refused') AS status"
         )
     )
-    names = found.where("status IS NULL").select("file_name", "file_date")
-    outcomes, loaded, failed = _load(store, archives, names, checksums if verify else None, today)
-    log.info("archives in %s: %d loaded, %d failed", folder, loaded, failed)
-    verdict = f"if(reason IS NULL, 'loaded', if(reason = '{CHECKSUM_MISMATCH}', 'mismatch', 'unreadable'))"
-    judged = found.join(outcomes.select("file_name", "reason"), "file_name", "left")
-    return judged.selectExpr("symbol", "file_date", f"coalesce(status, {verdict}) AS status")
+    outcomes, _ = _load(store, archives, found.where("status IS NULL").drop("status"), checksums, today, planned_after)
+    log.info("archives: %d loaded, %d failed", *_totals(outcomes))
+    verdict = f"if(reason IS NULL, 'loaded', if(reason = '{CHECKSUM_MISMATCH}', 'mismatch', 'unreadable')) AS verdict"
+    judged = found.join(outcomes.selectExpr("file_name", verdict), "file_name", "left")
+    return judged.selectExpr(*DAY_KEY, "coalesce(status, verdict, 'stored') AS status")
+
+
+def ingest_archive_folder(store: Store, folder: str, today: date, verify: bool = True) -> DataFrame:
+    """The same for a fetcher's folder of loose archives. ``verify`` turns the checksums on or off."""
+    archives, checksums = read_archive_tree(store.spark, folder)
+    return ingest_all(store, archives, checksums if verify else None, today)
+
+
+def day_totals(bars: DataFrame) -> DataFrame:
+    """The ``bars_stored``, the ``dollar_volume`` and the ``source_checksum`` of each symbol-day of some history."""
+    totals = exprs("count(*) AS bars_stored", f"sum({defined('quote_volume')}) AS dollar_volume")
+    days = bars.groupBy(*DAY_KEY, "source_checksum").agg(*totals)
+    return days.select(*DAY_KEY, "bars_stored", "dollar_volume", "source_checksum")
 
 
 def with_stored_totals(days: DataFrame, store: Store) -> DataFrame:
     """Add the ``bars_stored`` and the ``dollar_volume`` that history holds for each symbol-day, reading no others."""
     bars = store.history.read_days(days.selectExpr("collect_set(file_date)").first()[0])
-    totals = exprs("count(*) AS bars_stored", f"sum({defined('quote_volume')}) AS dollar_volume")
-    key = ["symbol", "file_date"]
-    return days.join(bars.groupBy(*key).agg(*totals), key, "left").fillna({"bars_stored": 0})
+    return days.join(day_totals(bars).drop("source_checksum"), list(DAY_KEY), "left").fillna({"bars_stored": 0})

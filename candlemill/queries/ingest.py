@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +14,14 @@ from candlemill.functions import exprs
 from candlemill.functions.times import in_valid_years
 from candlemill.operators import bars, coverage
 from candlemill.plans import ingest, migrate
+from candlemill.plans import legacy as old_layout
 from candlemill.queries.snapshot import TODAY, empty_store, minute_bars, seeded_store
 from candlemill.queries.sql_parts import LISTED, TICKS, page_bars
 from candlemill.schemas import BAR_TIMES, MINUTE_BARS
 from candlemill.session import work_folder
 from candlemill.sources import archives, catalog, feed, legacy
 from candlemill.sources.dataset import Dataset
+from candlemill.sources.store import Store
 
 
 def select_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +122,20 @@ def backfill_recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.backfill_recent_history(store, data["day_archives"], data["archive_checksums"], TODAY).by_day()
 
 
+def overlapping_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What history holds of each symbol-day after the initial load and two daily catch-ups ran at the same time."""
+    data = Dataset(spark, data_dir)
+    store, landed = seeded_store(data), (data["day_archives"], data["archive_checksums"], TODAY)
+    loads = [
+        partial(ingest.ingest_history, Store(spark, store.root), data["catalog_pages"], *landed),
+        *(partial(ingest.backfill_recent_history, Store(spark, store.root), *landed) for _ in range(2)),
+    ]
+    with ThreadPoolExecutor(len(loads)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(load)) for load in loads]:
+            running.result()
+    return ingest.day_totals(store.history.read())
+
+
 def history_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored inventory of symbol-days, after the daily catch-up added its days to the history."""
     data = Dataset(spark, data_dir)
@@ -157,3 +177,10 @@ def import_legacy_history(spark: SparkSession, data_dir: str) -> DataFrame:
     store = empty_store(spark)
     migrate.import_history(store, Dataset(spark, data_dir)["store_files"], TODAY)
     return store.history.read().selectExpr(*MINUTE_BARS.names)
+
+
+def export_legacy_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write history and the live tier as an old store's files, and describe each as it is read back."""
+    location = work_folder(spark, "exported")
+    old_layout.export_legacy_store(seeded_store(Dataset(spark, data_dir)), location, TODAY)
+    return legacy.describe_files(legacy.list_store_tree(spark, location))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.functions.times import days_before
+from candlemill.execution import materialize
+from candlemill.functions.times import days_before, next_day, time_literal
 from candlemill.operators import rollups
 from candlemill.operators.quality import table_summary
 from candlemill.plans import daily, publish, research
@@ -24,6 +27,7 @@ from candlemill.queries.sql_parts import (
 )
 from candlemill.session import work_folder
 from candlemill.sources.dataset import Dataset
+from candlemill.sources.store import Store
 
 _LIVE_TODAY = f"(SELECT * FROM live_bars WHERE {OPEN_DATE} = DATE '2025-01-10')"
 
@@ -153,6 +157,26 @@ def midnight_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.daily.read()
 
 
+def keep_daily_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the daily table's fixed path holds after the evening update, the provisional close and the next update."""
+    data, path = Dataset(spark, data_dir), f"{work_folder(spark, 'outputs')}/{publish.DAILY_PATH}"
+    store = Store(spark, work_folder(spark, "store"), data, daily_path=path)
+
+    def update(day: date, clock: time) -> None:
+        landed = data["day_archives"].where(f"landed_at <= {time_literal(datetime.combine(day, clock))}")
+        daily.daily_update(store, landed, data["archive_checksums"], day)
+
+    def read_edition(number: int) -> DataFrame:
+        return materialize(spark.read.parquet(path).selectExpr(f"{number} AS edition", "*"))
+
+    update(TODAY, time(23, 30))
+    editions = read_edition(1)
+    daily.upsert_provisional(store, TODAY, NOW)
+    editions = editions.union(read_edition(2))
+    update(next_day(TODAY), time(5))
+    return editions.union(read_edition(3))
+
+
 def publish_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored daily table, replace it by a rebuild of all outputs, and read what lies at their paths."""
     data, location = Dataset(spark, data_dir), work_folder(spark, "outputs")

@@ -19,6 +19,7 @@ from candlemill.queries.sql_parts import (
     TICKS,
     VWAP,
     bucket,
+    live_days,
     page_bars,
     with_provisional_days,
 )
@@ -95,7 +96,7 @@ WHERE gap_end > gap_start
 def stream_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's closed bars, with their holes repaired from backfill pages."""
     data, store = Dataset(spark, data_dir), empty_store(spark)
-    gaps.start_gap_filling(store, data.stream("feed_messages"), lambda: data["rest_pages"]).awaitTermination()
+    gaps.start_gap_filling(store, data.stream("feed_messages"), data.stream("rest_pages")).awaitTermination()
     return store.live.closed_bars().drop("landed_at")
 
 
@@ -113,9 +114,8 @@ QUALIFY row_number() OVER (PARTITION BY symbol, open_time ORDER BY source, arriv
 def refill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same once a second stream has also used the pages that landed late."""
     data, store = Dataset(spark, data_dir), empty_store(spark)
-    sources = (lambda: data["rest_pages"], lambda: data["late_pages"])
     await_all(
-        gaps.start_gap_filling(store, data.stream("feed_messages"), *sources),
+        gaps.start_gap_filling(store, data.stream("feed_messages"), data.stream("rest_pages")),
         gaps.start_refills(store, data.stream("late_pages")),
     )
     return store.live.closed_bars()
@@ -159,7 +159,7 @@ def stream_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live tier of the stored symbols: today's closed bars with gaps filled, and each current bar."""
     data, store = Dataset(spark, data_dir), empty_store(spark)
     messages, symbols = data.stream("feed_messages"), stored_symbols(data["minute_bars"])
-    live.start_live_store(store, messages, lambda: data["rest_pages"], symbols=symbols).awaitTermination()
+    live.start_live_store(store, messages, data.stream("rest_pages"), symbols=symbols).awaitTermination()
     return store.live.read().drop("row_no")
 
 
@@ -204,7 +204,7 @@ def stream_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     seen_ticks, seen_bars = record("seen_ticks", seq=LONG), record("seen_bars")
     hooks = {"on_tick": seen_ticks.append, "on_bar": seen_bars.append}
-    live.follow_feed(store, data.stream("feed_messages"), lambda: data["rest_pages"], **hooks).awaitTermination()
+    live.follow_feed(store, data.stream("feed_messages"), data.stream("rest_pages"), **hooks).awaitTermination()
     seen = seen_ticks.read().unionByName(seen_bars.read(), allowMissingColumns=True)
     return seen.groupBy("symbol").agg(*exprs("count(seq) AS ticks", "count_if(seq IS NULL) AS bars"))
 
@@ -223,15 +223,29 @@ def stream_provisional_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.daily.read()
 
 
-STREAM_PROVISIONAL_CLOSE_SQL = with_provisional_days(f"""(
+_TIERS_AT_SNAPSHOTS = f"""(
     WITH timed AS (
         SELECT *, ({OPEN_DATE} + TIME '23:58:00') AT TIME ZONE 'UTC' AS taken_at,
             lead(received_at) OVER (PARTITION BY symbol ORDER BY seq) AS replaced_at
         FROM {TICKS} JOIN feed_messages USING (seq)),
-    seen AS (
-        SELECT * FROM timed WHERE received_at < taken_at AND taken_at <= (SELECT max(received_at) FROM feed_messages))
-    SELECT symbol, 'intraday' AS tier, seq AS row_no, {BAR} FROM seen WHERE is_closed
-    UNION ALL SELECT symbol, 'current', seq, {BAR} FROM seen WHERE replaced_at IS NULL OR replaced_at >= taken_at)""")
+    seen AS (SELECT * FROM timed WHERE received_at < taken_at)
+    SELECT symbol, 'intraday' AS tier, seq AS row_no, taken_at, {BAR} FROM seen WHERE is_closed
+    UNION ALL
+    SELECT symbol, 'current', seq, taken_at, {BAR} FROM seen WHERE replaced_at IS NULL OR replaced_at >= taken_at)"""
+
+STREAM_PROVISIONAL_CLOSE_SQL = with_provisional_days(
+    f"(SELECT * FROM {_TIERS_AT_SNAPSHOTS} WHERE taken_at <= (SELECT max(received_at) FROM feed_messages))"
+)
+
+
+def stream_running_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's running daily bars from the feed; those of closed days stand as they did at 23:58."""
+    snapshots = closes.provisional_snapshots(empty_store(spark))
+    snapshots.start(Dataset(spark, data_dir).stream("feed_messages")).awaitTermination()
+    return snapshots.running_bars()
+
+
+STREAM_RUNNING_DAILY_SQL = f"SELECT * FROM {live_days(_TIERS_AT_SNAPSHOTS)}"
 
 
 def stream_resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +279,7 @@ def stream_with_scheduled_updates(spark: SparkSession, data_dir: str) -> DataFra
     """The daily table after the store ran as deployed: the feed with its snapshots, and four updates a day."""
     data = Dataset(spark, data_dir)
     store = seeded_store(data)
-    deployment.start_with_scheduled_updates(store, data).awaitTermination()
+    await_all(*deployment.start_with_scheduled_updates(store, data))
     return store.daily.read()
 
 

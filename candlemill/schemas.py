@@ -37,6 +37,7 @@ BAR_COLUMNS = tuple(BAR_FIELDS)
 BAR_TIMES = tuple(name for name, kind in BAR_FIELDS.items() if kind == TIMESTAMP)
 BAR_DOUBLES = tuple(name for name, kind in BAR_FIELDS.items() if kind == DOUBLE)
 BAR_KEY = ("symbol", "open_time")
+DAY_KEY = ("symbol", "file_date")
 PRICES = ("open", "high", "low", "close")
 TOTALS = ("volume", "quote_volume", "num_trades")
 TAKER_TOTALS = ("taker_buy_base_volume", "taker_buy_quote_volume")

@@ -9,39 +9,34 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
-from candlemill.execution import empty_frame, materialize, small_batches, spread
+from candlemill.execution import materialize, spread
 from candlemill.functions import computed_once
 from candlemill.functions.text import first_token, parse_count, parse_epoch, parse_number
 from candlemill.operators.bars import normalize_epochs
-from candlemill.schemas import (
-    ARCHIVE_CHECKSUMS,
-    BAR_COLUMNS,
-    BAR_FIELDS,
-    DAY_ARCHIVES,
-    DOUBLE,
-    INT,
-    LONG,
-    STRING,
-    TIMESTAMP,
-    schema,
-)
+from candlemill.schemas import BAR_COLUMNS, BAR_FIELDS, BINARY, DOUBLE, INT, LONG, STRING, TIMESTAMP, schema
+from candlemill.sources import loose
 from candlemill.sources.files import Folder
 
 SIDECAR_SUFFIX = ".CHECKSUM"
 CHECKSUM_MISMATCH = "checksum mismatch"
 
-_ARCHIVE_PATH = r"\A([^/]+)/1m/\1-1m-(\d{4}-\d\d-\d\d)\.zip(\.CHECKSUM)?\z"
-_SCHEME = r"\A[^/]*/+"
+# A member is inflated, and its lines are passed on, in chunks of about this many characters.
+CHUNK_CHARS = 2**20
+
+_HELD_CHUNKS = 16
+_ARCHIVE_PATH = r"(?:\A|/)([^/]+)/1m/\1-1m-(\d{4}-\d\d-\d\d)\.zip(\.CHECKSUM)?\z"
 _INTEGER = re.compile(r"\s*[+-]?[0-9]+\s*")
 _CELL_PARSERS = {TIMESTAMP: parse_epoch, DOUBLE: parse_number, LONG: parse_count}
-# Unzipped text is several times larger than its archive, so it is passed on in small batches.
-_ARCHIVES_PER_BATCH = 64
+_BINARY_FILES = schema(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
+_CHUNKS = schema(failure=STRING, lines_before=INT, lines=ArrayType(STRING))
 
 
 def bar_cells(cells: str) -> list[str]:
@@ -52,42 +47,64 @@ def bar_cells(cells: str) -> list[str]:
     ]
 
 
+def _named_days(files: DataFrame) -> DataFrame:
+    """The files whose ``file_path`` names an archive or its checksum file, with ``symbol`` and ``file_date``."""
+    symbol, day = (f"regexp_extract(file_path, r'{_ARCHIVE_PATH}', {group})" for group in (1, 2))
+    dated = files.selectExpr("*", f"{symbol} AS symbol", f"try_cast({day} AS DATE) AS file_date")
+    return dated.where("file_date IS NOT NULL")
+
+
+def is_loose(files: DataFrame) -> bool:
+    """Whether archives or checksums are files that a task can fetch, so that only those in use need to be read."""
+    return "root" in files.columns
+
+
+def fetched(archives: DataFrame) -> DataFrame:
+    """Loose archives with their ``content``, which a query that does not use it leaves unread."""
+    return archives.withColumn("content", loose.content_of())
+
+
+def _with_body(sidecars: DataFrame) -> DataFrame:
+    return sidecars.withColumn("body", loose.content_of().cast("string"))
+
+
+def _as_tables(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    named = archives.selectExpr(
+        "substring_index(file_path, '/', -1) AS file_name", "symbol", "file_date", "landed_at", "root", "file_path"
+    )
+    listed = materialize(loose.on_many_tasks(named, "file_path"))
+    beside = (f"{name} || '{SIDECAR_SUFFIX}' AS {name}" for name in ("file_name", "file_path"))
+    return fetched(listed), _with_body(listed.selectExpr("root", *beside))
+
+
 def read_archive_tree(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    """A fetcher's folder as the archive and the checksum table.
+    """A fetcher's folder as the archive and the checksum table. Tasks list it, once, a symbol at a time.
 
-    Archives lie at ``<symbol>/1m/<symbol>-1m-<date>.zip`` with their checksum files beside them. Other files are
-    ignored, and a folder that does not exist has none.
+    Archives lie at ``<symbol>/1m/<symbol>-1m-<date>.zip`` with their checksum files beside them; a missing one has a
+    null ``body``. Other files are ignored, and a folder that does not exist has none.
     """
-    root = Folder(spark, location)
-    if not root.exists():
-        return empty_frame(spark, DAY_ARCHIVES), empty_frame(spark, ARCHIVE_CHECKSUMS)
-
-    def files(suffix: str) -> DataFrame:
-        return spark.read.load(root.uri, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.zip{suffix}")
-
-    def located(found: DataFrame) -> DataFrame:
-        relative = f"substr(regexp_replace(path, r'{_SCHEME}', ''), {len(re.sub(_SCHEME, '', root.uri)) + 2})"
-        return found.selectExpr(
-            "substring_index(path, '/', -1) AS file_name",
-            f"regexp_extract({relative}, r'{_ARCHIVE_PATH}', 1) AS symbol",
-            f"try_cast(regexp_extract({relative}, r'{_ARCHIVE_PATH}', 2) AS DATE) AS file_date",
-            "* EXCEPT (path)",
-        ).where("file_date IS NOT NULL")
-
-    # Spark's reader passes over files without bytes, but such an archive is a failure to report.
-    zips = files("")
-    readable = located(zips).withColumnRenamed("modificationTime", "landed_at").select(*DAY_ARCHIVES.names)
-    empty = located(_listed_paths(zips)).join(readable, "file_name", "left_anti").selectExpr("*", "X'' AS content")
-    checksums = located(files(SIDECAR_SUFFIX)).selectExpr("file_name", "string(content) AS body")
-    return readable.unionByName(materialize(empty), allowMissingColumns=True), checksums
-
-
-def _listed_paths(files: DataFrame) -> DataFrame:
-    """The ``path`` of each file that a scan has listed. The list stays in the JVM."""
-    spark, jvm = files.sparkSession, files.sparkSession._jvm
-    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).selectExpr("url_decode(replace(value, '+', '%2B')) AS path")
+    symbols = loose.tree(spark, location).select("root", loose.subfolders("''").alias("folder"))
+    files = loose.on_many_tasks(symbols, "folder").select("root", "folder", loose.files_in("folder || '/1m'"))
+    paths = files.selectExpr("root", "folder || '/1m/' || name AS file_path", "modified_at AS landed_at")
+    return _as_tables(_named_days(paths.where("endswith(file_path, '.zip')")))
+
+
+def read_archives_of(days: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
+    """The same for those of some distinct symbol-days whose archive is there. Nothing is listed."""
+    root = F.lit(Folder(days.sparkSession, location).arrow_uri)
+    paths = days.selectExpr("*", "concat(symbol, '/1m/', symbol, '-1m-', string(file_date), '.zip') AS file_path")
+    rooted = loose.on_many_tasks(paths, "file_path").withColumn("root", root)
+    # As a generator it asks the file system once, and gives no row for a file that is missing.
+    return _as_tables(rooted.withColumn("landed_at", F.explode(F.array_compact(F.array(loose.modified_at())))))
+
+
+def discover_archives(spark: SparkSession, location: str) -> DataFrame:
+    """A stream of the ``symbol`` and ``file_date`` of each archive or checksum file that lands in a fetcher's folder.
+
+    The stream's checkpoint remembers which files it has seen. None of them is opened.
+    """
+    files = spark.readStream.load(Folder(spark, location) / "*/1m/*.zip*", "binaryFile", _BINARY_FILES)
+    return _named_days(files.selectExpr("path AS file_path")).drop("file_path")
 
 
 def with_published(archives: DataFrame, checksums: DataFrame | None) -> DataFrame:
@@ -97,10 +114,13 @@ def with_published(archives: DataFrame, checksums: DataFrame | None) -> DataFram
     """
     if checksums is None:
         return archives.selectExpr("*", "string(NULL) AS published")
-    digests = checksums.where(f"endswith(file_name, '{SIDECAR_SUFFIX}') AND body != ''").selectExpr(
-        f"left(file_name, length(file_name) - {len(SIDECAR_SUFFIX)}) AS file_name",
-        f"coalesce({first_token('body')}, '') AS published",
+    sidecars = checksums.where(f"endswith(file_name, '{SIDECAR_SUFFIX}')").withColumn(
+        "file_name", F.expr(f"left(file_name, length(file_name) - {len(SIDECAR_SUFFIX)})")
     )
+    if is_loose(sidecars):
+        wanted = sidecars.drop("body").join(archives, "file_name", "left_semi")
+        sidecars = _with_body(loose.on_many_tasks(wanted, "file_path"))
+    digests = sidecars.selectExpr("file_name", f"if(body != '', nvl({first_token('body')}, ''), NULL) AS published")
     return archives.join(digests, "file_name", "left")
 
 
@@ -119,52 +139,102 @@ def verify_checksums(archives: DataFrame, checksums: DataFrame) -> DataFrame:
     )
 
 
-def _data_lines(content: bytes) -> list[str]:
-    """The lines of an archive's first member without header and blanks; raises if there is no such CSV."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        text = archive.read(archive.infolist()[0]).decode("utf-8-sig", "replace")
-    lines = list(filter(str.strip, text.replace("\r\n", "\n").split("\n")))
-    if not lines:
-        raise ValueError("the CSV file is empty")
-    cells = lines[0].split(",")
-    if len(cells) < len(BAR_COLUMNS):
-        raise ValueError(f"the CSV file has only {len(cells)} columns")
-    return lines if _INTEGER.fullmatch(cells[0]) else lines[1:]
-
+def _shortened(line: str, limit: int) -> str:
+    """The start of a line without what cannot matter: further cells, padding, and cells too long to be numbers."""
+    cells = line.split(",", len(BAR_COLUMNS))
+    squeezed = (re.sub(r"(\s)\s+", r"\1", cell) for cell in cells[: len(BAR_COLUMNS)])
+    return ",".join(cell if len(cell) <= limit else "?" for cell in squeezed) + "," * (len(cells) > len(BAR_COLUMNS))
 
-def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``content`` by ``error`` and ``lines``, one of which is null."""
-    for batch in small_batches(batches, _ARCHIVES_PER_BATCH):
-        errors, lines = [None] * batch.num_rows, [None] * batch.num_rows
-        for row, content in enumerate(batch["content"].to_pylist()):
-            try:
-                lines[row] = _data_lines(content)
-            except MemoryError:
-                raise
-            except Exception as error:
-                # Damaged archives raise many unrelated types, and each must fail alone.
-                errors[row] = f"{type(error).__name__}: {error}"
-        yield (
-            batch.drop_columns("content")
-            .append_column("error", pa.array(errors, pa.string()))
-            .append_column("lines", pa.array(lines, pa.list_(pa.string())))
-        )
 
+def _inflated(content: bytes, chunk_chars: int) -> Iterator[list[str]]:
+    """The lines of an archive's first member that are not blank, a chunk at a time. Damage may show only at the end."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(archive.infolist()[0]) as member:
+        text, rest = io.TextIOWrapper(member, "utf-8-sig", "replace", newline="\n"), ""
+        while chunk := text.read(chunk_chars):
+            *lines, rest = (rest + chunk).replace("\r\n", "\n").split("\n")
+            rest = _shortened(rest, chunk_chars) if len(rest) > chunk_chars else rest
+            if lines := list(filter(str.strip, lines)):
+                yield lines
+        if rest.strip():
+            yield [rest]
 
-def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _unzip(batches):
-        yield batch.drop_columns("lines").append_column("lines", pc.list_value_length(batch["lines"]))
 
+def _data_lines(content: bytes, chunk_chars: int) -> Iterator[list[str]]:
+    """The same without a header. If the archive holds no sound CSV file, this raises before any line is given.
 
-def _unzipped_schema(archives: DataFrame, lines: DataType) -> StructType:
-    carried = [field for field in archives.schema if field.name != "content"]
-    return StructType([*carried, *schema(error=STRING, lines=lines)])
+    A member of up to a hundred times a day's usual size is held while that is established. A larger one is inflated
+    to its end without being kept, and then once more.
+    """
+    chunks = _inflated(content, chunk_chars)
+    held = list(islice(chunks, _HELD_CHUNKS))
+    if not held:
+        raise ValueError("the CSV file is empty")
+    cells = held[0][0].split(",")
+    if len(cells) < len(BAR_COLUMNS):
+        raise ValueError(f"the CSV file has only {len(cells)} columns")
+    if not _INTEGER.fullmatch(cells[0]):
+        del held[0][0]
+    goes_on = sum(1 for _ in chunks) > 0
+    return chain(filter(None, held), islice(_inflated(content, chunk_chars), _HELD_CHUNKS, None) if goes_on else ())
+
+
+def _chunks_of(content: bytes | None, failure: str | None, chunk_chars: int) -> Iterator[tuple]:
+    """An archive as rows of ``_CHUNKS``: one with its failure, or those with its lines."""
+    if failure is None:
+        try:
+            chunks, done = _data_lines(content or b"", chunk_chars), 0
+        except MemoryError:
+            raise
+        except Exception as error:
+            # Damaged archives raise many unrelated types, and each must fail alone.
+            failure = f"{type(error).__name__}: {error}"
+    if failure is not None:
+        yield failure, None, None
+        return
+    for lines in chunks:
+        yield None, done, lines
+        done += len(lines)
+
+
+def _unzipped(archives: DataFrame, failure: str = "string(NULL)") -> DataFrame:
+    """Rows of ``_CHUNKS`` in place of ``content``. An archive that has a ``failure`` already is not opened."""
+    carried, fields, chunk_chars = archives.drop("content").schema, to_arrow_schema(_CHUNKS), CHUNK_CHARS
+
+    def labelled(batch: pa.RecordBatch, chunks: list[tuple]) -> pa.RecordBatch:
+        rows, *columns = zip(*chunks)
+        labels = batch.select(carried.names).take(list(rows))
+        return pa.record_batch([*labels.columns, *map(pa.array, columns, fields.types)], carried.names + fields.names)
+
+    def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ready, size = [], 0
+            for row, (content, known) in enumerate(zip(batch["content"], batch["failure"])):
+                for chunk in _chunks_of(content.as_py(), known.as_py(), chunk_chars):
+                    ready.append((row, *chunk))
+                    if (size := size + sum(map(len, chunk[-1] or ()))) >= chunk_chars:
+                        yield labelled(batch, ready)
+                        ready, size = [], 0
+            if ready:
+                yield labelled(batch, ready)
+
+    return archives.selectExpr("*", f"{failure} AS failure").mapInArrow(unzip, StructType([*carried, *_CHUNKS]))
 
 
 def open_archives(archives: DataFrame) -> DataFrame:
     """Each archive's ``digest`` and its number of ``lines`` or its ``error``, in place of its content."""
     hashed = archives.selectExpr("file_name", "symbol", "file_date", "sha2(content, 256) AS digest", "content")
-    return hashed.mapInArrow(_count_lines, _unzipped_schema(hashed, INT))
+
+    def counted(content: bytes) -> tuple[str | None, int]:
+        tallies = [(failure, len(lines or ())) for failure, _, lines in _chunks_of(content, None, CHUNK_CHARS)]
+        return tallies[0][0] if tallies else None, sum(lines for _, lines in tallies)
+
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            errors, lines = zip(*(counted(content.as_py()) for content in batch["content"]))
+            judged = batch.drop_columns("content").append_column("error", pa.array(errors, pa.string()))
+            yield judged.append_column("lines", pa.array(lines, pa.int64()))
+
+    return hashed.mapInArrow(count_all, StructType([*hashed.schema[:-1], *schema(error=STRING, lines=LONG)]))
 
 
 def judge_archives(opened: DataFrame) -> DataFrame:
@@ -191,17 +261,32 @@ def unreadable_archives(archives: DataFrame) -> DataFrame:
     return outcomes.where("status = 'failed'").selectExpr("file_name", "symbol", "file_date", "reason")
 
 
+def _parsed(chunks: DataFrame) -> DataFrame:
+    """A typed bar for each line of the chunks, and a row of nulls for each failure."""
+    carried = chunks.drop("lines_before", "lines").columns
+    bars = (
+        chunks.selectExpr(*carried, "lines_before", "posexplode_outer(lines) AS (position, line)")
+        .selectExpr(*carried, "lines_before + position + 1 AS line_no", "split(line, ',') AS cells")
+        .selectExpr(*carried, "line_no", computed_once(*bar_cells("cells")))
+    )
+    return normalize_epochs(bars)
+
+
 def decode_archives(archives: DataFrame) -> DataFrame:
     """One typed bar per CSV line, with its ``line_no`` and every column of its archive but ``content``.
 
     Unreadable archives give no rows and bad cells become null. Headers and time units are told from the
-    data. An archive's bars stay together in the partition of the archive.
+    data. An archive's bars stay together in the partition of the archive. A member of any size is decoded in
+    bounded memory; only a single cell of more than ``CHUNK_CHARS`` may be taken for no number unseen.
     """
-    carried = [name for name in archives.columns if name != "content"]
-    bars = (
-        archives.mapInArrow(_unzip, _unzipped_schema(archives, ArrayType(STRING)))
-        .selectExpr(*carried, "posexplode(lines) AS (position, line)")
-        .selectExpr(*carried, "position + 1 AS line_no", "split(line, ',') AS cells")
-        .selectExpr(*carried, "line_no", computed_once(*bar_cells("cells")))
-    )
-    return normalize_epochs(bars)
+    return _parsed(_unzipped(archives).where("failure IS NULL").drop("failure"))
+
+
+def verify_and_decode(archives: DataFrame) -> DataFrame:
+    """Bars and verdicts from one pass over archives that carry their ``published`` digest.
+
+    A sound archive gives its bars, with that digest as ``source_checksum``. Any other gives one row with its
+    ``failure``, and one with a wrong checksum is not even unzipped.
+    """
+    mismatch = f"if({_verdict('sha2(content, 256)')} = 'mismatch', '{CHECKSUM_MISMATCH}', NULL)"
+    return _parsed(_unzipped(archives, mismatch)).withColumnRenamed("published", "source_checksum")

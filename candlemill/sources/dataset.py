@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill import schemas
 from candlemill.execution import underuses_cores
 from candlemill.operators.bars import Bars
-from candlemill.operators.inventory import InventoriedBars
 from candlemill.session import configure
 from candlemill.sources.files import Folder
+from candlemill.sources.inventories import ForeignBars
 
 TABLE_SCHEMAS = {
     "minute_bars": schemas.MINUTE_BARS,
@@ -46,23 +46,27 @@ class Dataset:
         """A table as it stands now, read with its declared schema."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def minute_bars(self) -> ForeignBars:
+        """The table of that name, for taking its inventory."""
+        return ForeignBars(self.spark, f"{self.folder}/minute_bars.parquet")
+
     def history(self) -> Bars:
-        """``minute_bars`` for searches by time, which skip other days if the dataset has a ``history_inventory``."""
+        """``minute_bars`` for searches by time, which skip other days as far as a ``history_inventory`` is current."""
         if "history_inventory" not in self:
             return self["minute_bars"]
-        inventory = self.spark.read.schema(schemas.INVENTORY).parquet(f"{self.folder}/history_inventory.parquet")
-        return InventoriedBars(self["minute_bars"], inventory)
+        return self.minute_bars().indexed_by(f"{self.folder}/history_inventory.parquet")
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream that takes up its files in the order in which they landed.
 
-        Rows may be in any order within a micro-batch. Batches of a few files are shared out over the cores,
-        since decoding them is the costly part.
+        Rows may be in any order within a micro-batch. Batches of a few files of messages or archives are shared out
+        over the cores, since decoding them is the costly part.
         """
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The file source refuses a path to a single file, but takes a pattern that matches one.
         rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
-        has_few_splits = self.files_per_batch is not None or underuses_cores(self[name])
-        return rows.repartition(rows.columns[0]) if has_few_splits else rows
+        if name in ("feed_messages", "day_archives") and (self.files_per_batch or underuses_cores(self[name])):
+            return rows.repartition(rows.columns[0])
+        return rows

@@ -29,7 +29,7 @@ class Folder:
         root = self._path(location)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._files.makeQualified(root).toString()
-        self._is_mounted = self.uri.startswith("file:")
+        self.is_mounted = self.uri.startswith("file:")
         self._created: set[str] = set()
         self._retired_at: dict[str, float] = {}
 
@@ -51,16 +51,24 @@ class Folder:
 
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names of the entries that are not hidden."""
-        if not self.exists(subfolder):
-            return []
+        return sorted(name for name in self._listed(subfolder) if not name.startswith((".", "_")))
+
+    def _listed(self, subfolder: str) -> list[str]:
         try:
-            statuses = self._files.listStatus(self._path(self / subfolder))
+            if self.is_mounted:
+                return os.listdir(self._mounted(subfolder))
+            statuses = self._files.listStatus(self._path(self / subfolder)) if self.exists(subfolder) else []
+        except (FileNotFoundError, NotADirectoryError):
+            return []
         except Py4JJavaError:
             if self.exists(subfolder):
                 raise
             return []
-        names = (status.getPath().getName() for status in statuses)
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return [status.getPath().getName() for status in statuses]
+
+    def size(self, name: str = "") -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._files.getContentSummary(self._path(self / name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -74,7 +82,7 @@ class Folder:
         """The name of a new hidden file that holds a text, followed by the content of some files."""
         name = self.new_name(".draft-")
         # A checksum file beside it could not take the draft's final name in the same step.
-        files = self._files.getRawFileSystem() if self._is_mounted else self._files
+        files = self._files.getRawFileSystem() if self.is_mounted else self._files
         stream = files.create(self._path(self / name))
         try:
             stream.write(bytearray(text.encode()))
@@ -93,7 +101,7 @@ class Folder:
         draft, target = self.draft(text), self._path(self / name)
         self._files.mkdirs(target.getParent())
         try:
-            if self._is_mounted:
+            if self.is_mounted:
                 os.link(self._mounted(draft), self._mounted(name))
             elif self.exists(name) or not self._files.rename(self._path(self / draft), target):
                 raise FileExistsError(self / name)
@@ -126,8 +134,20 @@ class Folder:
                 raise
             if not self.exists(target):
                 raise FileNotFoundError(self / source) from error
+
+    def move_exclusively(self, source: str, target: str) -> None:
+        """Rename a folder that is not empty. Of several jobs that want one name, the others get ``FileExistsError``."""
+        self._files.mkdirs(self._path(self / target).getParent())
+        try:
+            if self.is_mounted:
+                os.rename(self._mounted(source), self._mounted(target))
+            else:
+                self._rename(source, target, "NONE")
+        except (OSError, Py4JJavaError) as error:
+            if self.exists(target):
+                raise FileExistsError(self / target) from error
+            raise
         if not self._created.isdisjoint([source, source.rpartition("/")[0]]):
-            self._created.discard(source)
             self._created.add(target)
 
     def move_contents(self, source: str, target: str) -> None:
@@ -138,16 +158,28 @@ class Folder:
 
     def write_over(self, source: str, target: str) -> None:
         """Make the file ``source`` the content of the output file ``target`` in one step."""
-        paths = self._path(self / source), self._path(self / target)
-        self._files.mkdirs(paths[1].getParent())
-        if self._is_mounted:
+        self._files.mkdirs(self._path(self / target).getParent())
+        if self.is_mounted:
             os.replace(self._mounted(source), self._mounted(target))
         else:
-            jvm = self.spark._jvm
-            option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
-            options = self.spark.sparkContext._gateway.new_array(option, 1)
-            options[0] = option.OVERWRITE
-            getattr(jvm, "org.apache.hadoop.fs.FileUtil").rename(self._files, *paths, options)
+            self._rename(source, target, "OVERWRITE")
+
+    def _rename(self, source: str, target: str, mode: str) -> None:
+        jvm, paths = self.spark._jvm, (self._path(self / source), self._path(self / target))
+        option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = getattr(option, mode)
+        getattr(jvm, "org.apache.hadoop.fs.FileUtil").rename(self._files, *paths, options)
+
+    def link(self, target: str, name: str) -> None:
+        """On a mount, make the entry ``name`` a symbolic link to ``target``, in one step even if it is one already."""
+        draft = self._mounted(f".link-{uuid.uuid4().hex}")
+        os.symlink(target, draft)
+        os.replace(draft, self._mounted(name))
+
+    def link_target(self, name: str) -> str | None:
+        """What an entry links to; None if it is no link."""
+        return os.readlink(self._mounted(name)) if self.is_mounted and os.path.islink(self._mounted(name)) else None
 
     def remove_own(self, name: str) -> None:
         """Remove an entry that this very object created. Any other name raises ``KeyError``."""
@@ -180,6 +212,8 @@ class DayMarker:
         """The latest date reached, if any."""
         return max(map(date.fromisoformat, self._folder.names()), default=None)
 
-    def advance(self, day: date) -> None:
-        """Record that a date was reached."""
+    def advance(self, day: date) -> bool:
+        """Record that a date was reached, and tell whether that is news."""
+        is_new = not self._folder.exists(day.isoformat())
         self._folder.claim(day.isoformat(), "")
+        return is_new

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import suppress
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.sources.files import Folder
 
-# Marks a folder as an edition that was published here, and whose files a later edition may write over.
-_MARK = "_PUBLISHED"
+# Marks a folder as an edition that was published here, and holds the label that its publisher gave it.
+LABEL_FILE = "_PUBLISHED"
+
+_SPARE = "spare-"
 
 
 def _beside(rows: DataFrame, location: str) -> tuple[Folder, str]:
@@ -17,50 +21,99 @@ def _beside(rows: DataFrame, location: str) -> tuple[Folder, str]:
     return Folder(rows.sparkSession, parent), name
 
 
-def _finish_exchange(folder: Folder, name: str, outgoing: str, spare: str) -> None:
-    """Return the outgoing edition to its path if no other has taken that, and else keep it as the spare."""
-    if not folder.exists(outgoing):
-        return
-    if not folder.exists(name):
-        folder.move(outgoing, name)
-    else:
-        folder.move(outgoing, spare if folder.exists(f"{outgoing}/{_MARK}") else f".{name}.before-{uuid.uuid4().hex}")
-
-
-def publish_parquet(rows: DataFrame, location: str) -> None:
+class _Output:
+    """The entry ``name`` of a folder, and the hidden folder beside it in which its editions are made."""
+
+    def __init__(self, folder: Folder, name: str):
+        self._folder, self._name = folder, name
+        self._editions, self._outgoing = f".{name}.editions", f".{name}.outgoing"
+
+    def publish(self, rows: DataFrame, label: str) -> None:
+        """Write an edition, and then make it the one at the path."""
+        folder = self._folder
+        self._settle_outgoing()
+        if not all(entry.endswith(".parquet") or "=" in entry for entry in folder.names(self._name)):
+            raise FileExistsError(f"{folder / self._name} holds something other than a Parquet table.")
+        staged = folder.new_name(f"{self._editions}/staged-")
+        try:
+            rows.write.parquet(folder / f"{staged}/rows", compression="zstd")
+            edition = self._free_folder()
+            self._fill(edition, staged, rows)
+        finally:
+            folder.remove_own(staged)
+        folder.write_over(folder.draft(label), f"{edition}/{LABEL_FILE}")
+        self._switch_to(edition)
+
+    def _free_folder(self) -> str:
+        """A folder that is this job's alone: a replaced edition's if there is one, else a new one."""
+        edition = f"{self._editions}/{uuid.uuid4().hex}"
+        for name in self._folder.names(self._editions):
+            if name.startswith(_SPARE):
+                with suppress(FileNotFoundError):
+                    self._folder.move(f"{self._editions}/{name}", edition)
+                    break
+        return edition
+
+    def _fill(self, edition: str, staged: str, rows: DataFrame) -> None:
+        """Write the staged files over those in the folder, and give all of them names that no edition has had."""
+        folder, tag = self._folder, edition.rpartition("/")[2]
+        parts, earlier = folder.names(f"{staged}/rows"), folder.names(edition)
+        if len(earlier) > len(parts):
+            rows.limit(0).write.parquet(folder / f"{staged}/none", compression="zstd")
+        no_rows = [f"{staged}/none/{part}" for part in folder.names(f"{staged}/none")]
+        for number, (part, slot) in enumerate(zip_longest(parts, earlier)):
+            target = f"{edition}/part-{number:06}-{tag}.parquet"
+            if slot is not None:
+                folder.move(f"{edition}/{slot}", target)
+            folder.write_over(f"{staged}/rows/{part}" if part else folder.draft(copied=no_rows), target)
+
+    def _switch_to(self, edition: str) -> None:
+        folder, replaced = self._folder, self._folder.link_target(self._name)
+        try:
+            if replaced is None and folder.exists(self._name):
+                folder.move(self._name, self._outgoing)
+            (folder.link if folder.is_mounted else folder.move)(edition, self._name)
+        finally:
+            self._settle_outgoing()
+        if replaced is not None and replaced.rpartition("/")[0] == self._editions:
+            # Two jobs that publish at once may both have seen it at the path.
+            with suppress(FileNotFoundError):
+                folder.move(replaced, self._spare_name())
+
+    def _settle_outgoing(self) -> None:
+        """Return what was moved off the path if nothing has taken its place, and else keep it aside."""
+        folder = self._folder
+        if not folder.exists(self._outgoing):
+            return
+        if not folder.exists(self._name):
+            folder.move(self._outgoing, self._name)
+        elif folder.exists(f"{self._outgoing}/{LABEL_FILE}") and folder.link_target(self._outgoing) is None:
+            folder.move(self._outgoing, self._spare_name())
+        else:
+            folder.move(self._outgoing, f".{self._name}.before-{uuid.uuid4().hex}")
+
+    def _spare_name(self) -> str:
+        return f"{self._editions}/{_SPARE}{uuid.uuid4().hex}"
+
+
+def publish_parquet(rows: DataFrame, location: str, label: str = "") -> None:
     """Make ``location`` a folder of plain zstd Parquet files with ``rows``, in order, in place of what it held.
 
-    All tasks write in parallel, and the new edition is completed in a hidden spare folder that then changes places
-    with the published one. The two take turns, each edition writing over the files of the last but one, so there
-    are never more than two. A Parquet table that something else wrote is set aside whole; other content is refused.
+    All tasks write in parallel, into a hidden folder. On a mounted file system the path is a link that then turns to
+    that folder in one step, so it exists at every moment, whenever a job is killed. Where there are no links, and once
+    when another tool's table is taken over, two renames follow one another, and the next run mends a stop between them.
+    No two editions share a file name, so a reader that overlaps the switch gets one whole edition or an error.
+
+    A new edition is written over the files of the last but one, so they do not pile up. A Parquet table that something
+    else wrote, partitioned or not, is set aside whole; other content is refused.
     """
-    folder, name = _beside(rows, location)
-    spare, outgoing = f".{name}.spare", f".{name}.outgoing"
-    _finish_exchange(folder, name, outgoing, spare)
-    if not all(entry.endswith(".parquet") for entry in folder.names(name)):
-        raise FileExistsError(f"{location} holds something other than a Parquet table.")
+    _Output(*_beside(rows, location)).publish(rows, label)
 
-    staged = folder.new_name(f".{name}.staged-")
-    try:
-        rows.write.parquet(folder / f"{staged}/rows", compression="zstd")
-        parts = {f"part-{number:06}.parquet": part for number, part in enumerate(folder.names(f"{staged}/rows"))}
-        for target, part in parts.items():
-            folder.write_over(f"{staged}/rows/{part}", f"{spare}/{target}")
-        if surplus := set(folder.names(spare)) - parts.keys():
-            rows.limit(0).write.parquet(folder / f"{staged}/none", compression="zstd")
-            no_rows = [f"{staged}/none/{part}" for part in folder.names(f"{staged}/none")]
-            for target in surplus:
-                folder.write_over(folder.draft(copied=no_rows), f"{spare}/{target}")
-    finally:
-        folder.remove_own(staged)
 
-    folder.claim(f"{spare}/{_MARK}", "")
-    try:
-        if folder.exists(name):
-            folder.move(name, outgoing)
-        folder.move(spare, name)
-    finally:
-        _finish_exchange(folder, name, outgoing, spare)
+def published_label(spark: SparkSession, location: str) -> str | None:
+    """The label of the edition at ``location``; None if this library has published nothing there."""
+    folder = Folder(spark, location)
+    return folder.read_text(LABEL_FILE) if folder.exists(LABEL_FILE) else None
 
 
 def publish_text(lines: DataFrame, location: str) -> None:

@@ -2,166 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from contextlib import suppress
+from collections.abc import Callable
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from candlemill import schemas
-from candlemill.execution import empty_frame, lookup_side
-from candlemill.functions import exprs
-from candlemill.functions.times import among_dates, date_literal, on_dates, period_no, utc_date
-from candlemill.operators.bars import conform_daily, conform_schema, scan_bars
-from candlemill.operators.coverage import stored_days
-from candlemill.operators.inventory import day_inventory, days_covering
-from candlemill.operators.ordering import first_per_key
-from candlemill.schemas import BAR_COLUMNS, BAR_FIELDS, BAR_KEY, DATE, INT, LONG, STRING, TIMESTAMP, schema
+
+from candlemill.operators.bars import conform_daily
+from candlemill.schemas import DAILY_CLOSES, DATE, LONG, STRING, schema
 from candlemill.session import configure
 from candlemill.sources.dataset import Dataset
-from candlemill.sources.files import DayMarker, Folder
-from candlemill.sources.tables import AppendLog, VersionedTable
-
-# ``arrival`` is the feed's seq for source 'feed'; for 'fill' and 'refill' it is the request, with ``row_no`` inside
-# it. Only a 'refill', which comes from a late page, has that page's ``landed_at``.
-LOGGED_BARS = schema(symbol=STRING, source=STRING, landed_at=TIMESTAMP, arrival=LONG, row_no=INT, **BAR_FIELDS)
-# Each symbol's newest tick, and the latest close time among all its closed ticks.
-FEED_STATE = StructType([*schemas.TICKS, *schema(closed_until=TIMESTAMP)])
+from candlemill.sources.files import Folder
+from candlemill.sources.history import History
+from candlemill.sources.live import LiveTier
+from candlemill.sources.outputs import publish_parquet, published_label
+from candlemill.sources.tables import AppendLog, Outcome, Version, VersionedTable
+
 ARCHIVE_OUTCOMES = schema(
     run_date=DATE, file_name=STRING, symbol=STRING, file_date=DATE, status=STRING, reason=STRING, bars=LONG
 )
 
-_DAY_KEY = ["symbol", "file_date"]
 _SEED_FILE = "seed.txt"
-
-
-class History:
-    """Archived one-minute bars, partitioned by ``file_date``, and their inventory. A stored day never changes.
-
-    A load writes its bars and their inventory aside and marks them as complete before any file is moved into place.
-    Whoever uses the history next finishes the moves of a load that was stopped, so a load of any size counts wholly
-    or not at all. One job should load at a time.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, seed: DataFrame | None = None):
-        self._root = Folder(spark, root)
-        self._bars, self._inventory = Folder(spark, f"{root}/history"), Folder(spark, f"{root}/inventory")
-        self._seed = seed
-
-    def read(self) -> DataFrame:
-        """All stored bars; filters on ``file_date`` leave the other days unread."""
-        self._finish_loads()
-        return self._with_seed(self._bars.read_parquet(schemas.HISTORY))
-
-    def read_days(self, days: Collection[date]) -> DataFrame:
-        """The bars stored for some days. The other days' files are not even listed, which suits frequent jobs."""
-        self._finish_loads()
-        written = self._bars.read_parquet(schemas.HISTORY, [f"file_date={day}" for day in days])
-        if not days:
-            return written
-        return scan_bars(self._with_seed(written), start=min(days)).where(among_dates("file_date", days))
-
-    def covering(self, first: int | None, last: int | None) -> DataFrame:
-        """The stored days that hold every bar which opens on the day numbers ``first`` through ``last``."""
-        return self.read_days(days_covering(self.inventory(), first, last))
-
-    def inventory(self) -> DataFrame:
-        """One row per stored symbol-day. A seed or a history without an inventory is scanned for it, once."""
-        self._finish_loads()
-        if not self._inventory.exists() and (self._seed is not None or self._bars.exists()):
-            load = self._root.new_name("loads/")
-            day_inventory(self.read()).write.parquet(self._root / f"{load}/inventory", compression="zstd")
-            # Of several jobs that take stock at once, one counts.
-            winner = self._root.claim("loads/.first", load)
-            if not self._inventory.exists():
-                self._root.move(f"{winner}/inventory", "inventory")
-            self._root.remove_own(load)
-        return self._inventory.read_parquet(schemas.INVENTORY)
-
-    def _with_seed(self, written: DataFrame) -> DataFrame:
-        return written if self._seed is None else written.unionByName(self._seed, allowMissingColumns=True)
-
-    def append(self, bars: DataFrame, today: date) -> None:
-        """Store those symbol-days of ``bars`` that are new. Today and later belong to the live tier."""
-        bars = conform_schema(bars, schemas.HISTORY)
-        first, last = bars.selectExpr("min(file_date)", "max(file_date)").first()
-        if last is None:
-            return
-        if last >= today:
-            raise ValueError(f"History takes only days before {today}, but got {last}.")
-        known = lookup_side(stored_days(scan_bars(self.inventory(), start=first)))
-        new = bars.selectExpr("*", "spark_partition_id() AS salt").join(known, _DAY_KEY, "left_anti")
-        self.write_new_days(new.repartitionByRange("file_date", *BAR_KEY, "salt"), today)
-
-    def write_new_days(self, bars: DataFrame, today: date) -> None:
-        """Store symbol-days that are known to be new, with a file per date and partition of ``bars``."""
-        refusal = f"raise_error('History takes only days before {today}.')"
-        guarded = bars.selectExpr(
-            *(name for name in schemas.HISTORY.names if name != "file_date"),
-            f"if(file_date < {date_literal(today)}, file_date, {refusal}) AS file_date",
-        )
-        self.inventory()
-        load = self._root.new_name("loads/")
-        staged = Folder(self._root.spark, self._root / f"{load}/history")
-        ordered = guarded.sortWithinPartitions("file_date", *BAR_KEY)
-        ordered.write.parquet(staged.uri, partitionBy="file_date", compression="zstd")
-        added = day_inventory(staged.read_parquet(schemas.HISTORY))
-        added.write.parquet(self._root / f"{load}/inventory", compression="zstd")
-        self._root.create_text(f"{load}.complete", "")
-        self._finish_loads()
-        self._root.remove_own(load)
-
-    def _finish_loads(self) -> None:
-        for mark in (f"loads/{name}" for name in self._root.names("loads") if name.endswith(".complete")):
-            load = mark.removesuffix(".complete")
-            for table in ("history", "inventory"):
-                self._root.move_contents(f"{load}/{table}", table)
-            # Another job may have finished the same load, and its writer cleared it away.
-            with suppress(FileNotFoundError):
-                self._root.move(mark, f"{load}/finished")
-
-
-class LiveTier:
-    """What the feed delivers: closed bars by day, each symbol's current bar, gaps and rejected messages."""
-
-    def __init__(self, spark: SparkSession, location: str, seed: DataFrame | None = None):
-        self.bars = AppendLog(spark, f"{location}/bars", LOGGED_BARS, utc_date("open_time"))
-        self.current = VersionedTable(spark, f"{location}/current", FEED_STATE)
-        self.gaps = AppendLog(spark, f"{location}/gaps", schemas.GAPS, utc_date("gap_end"))
-        self.rejects = AppendLog(spark, f"{location}/rejects", schemas.FEED_MESSAGES, utc_date("received_at"))
-        self._today = DayMarker(spark, f"{location}/days")
-        self._seed = empty_frame(spark, schemas.LIVE_BARS) if seed is None else seed
-
-    def today(self) -> date | None:
-        """The day that the intraday tier shows; None before the first rollover."""
-        return self._today.get()
-
-    def roll_over(self, day: date) -> None:
-        """Clear the intraday tier for a new day and keep the current bars. Going back changes nothing.
-
-        Earlier days leave the tier, but stay readable by date until their archives have arrived.
-        """
-        self._today.advance(day)
-
-    def closed_bars(self, days: Collection[date] | None = None) -> DataFrame:
-        """One bar per symbol and minute: the first closed tick, else the first fill, else the first refill."""
-        precedence = exprs("source != 'feed'", "source != 'fill'", "landed_at", "arrival", "row_no")
-        return first_per_key(self.bars.entries(days), BAR_KEY, precedence).drop("arrival", "row_no")
-
-    def read(self, day: date | None = None) -> DataFrame:
-        """The closed bars of today, or of ``day``, as tier 'intraday' and the newest ticks as 'current'."""
-        day = day or self.today()
-        rows = self._seed.where(f"tier = 'current' OR {on_dates('open_time', day, day)}")
-        if self.current.exists():
-            current = self.current.read().selectExpr("symbol", "'current' AS tier", "seq AS row_no", *BAR_COLUMNS)
-            rows = current.unionByName(rows.join(current, ["symbol", "tier"], "left_anti"))
-        if self.bars.exists():
-            closed = self.closed_bars(None if day is None else [day])
-            by_time = f"{period_no('open_time', 1)} AS row_no"
-            rows = rows.unionByName(closed.selectExpr("symbol", "'intraday' AS tier", by_time, *BAR_COLUMNS))
-        return rows
+_PATH_FILE = "published_at.txt"
 
 
 def month_of(day: date) -> date:
@@ -169,16 +31,45 @@ def month_of(day: date) -> date:
     return day.replace(day=1)
 
 
-def daily_table(spark: SparkSession, location: str, seed: DataFrame | None = None) -> VersionedTable:
+class DailyTable(VersionedTable):
     """A table of daily closes, partitioned by month and ordered by date and symbol.
 
     Without a ``seed``, plain Parquet files that lie directly at ``location`` are taken as the earlier table.
     """
-    folder = Folder(spark, location)
-    if seed is None and (plain_files := [name for name in folder.names() if name.endswith(".parquet")]):
-        seed = folder.read_parquet(schemas.DAILY_CLOSES, plain_files)
-    seed = None if seed is None else conform_daily(seed)
-    return VersionedTable(spark, location, schemas.DAILY_CLOSES, "trunc(date, 'MONTH')", ["date", "symbol"], seed)
+
+    def __init__(self, spark: SparkSession, location: str, seed: DataFrame | None = None):
+        folder = Folder(spark, location)
+        if seed is None and (plain_files := [name for name in folder.names() if name.endswith(".parquet")]):
+            seed = folder.read_parquet(DAILY_CLOSES, plain_files)
+        seed = None if seed is None else conform_daily(seed)
+        super().__init__(spark, location, DAILY_CLOSES, "trunc(date, 'MONTH')", ["date", "symbol"], seed)
+
+    def publish_at(self, path: str) -> None:
+        """From now on, let every job that writes the table also refresh it as plain Parquet at one fixed path."""
+        given = Folder(self._root.spark, path).uri
+        if (known := self._root.claim(_PATH_FILE, given)) != given:
+            raise ValueError(f"The daily table is published at {known}, not at {given}.")
+
+    def refresh_path(self) -> None:
+        """Bring the fixed path, if there is one, up to the newest version; that is free when it is there already.
+
+        An edition is labelled with its version, so a job notices what a stopped or a slower one has left there.
+        """
+        if not self._root.exists(_PATH_FILE) or not self.exists():
+            return
+        path = self._root.read_text(_PATH_FILE)
+        while True:
+            version = self.version()
+            label = self._root / version.file_name
+            if published_label(self._root.spark, path) == label:
+                return
+            publish_parquet(self.read(version=version).orderBy(*self._order), path, label)
+
+    def transact(self, change: Callable[[Version], Outcome]) -> Outcome:
+        """Make a change, and then show it at the fixed path."""
+        outcome = super().transact(change)
+        self.refresh_path()
+        return outcome
 
 
 class Store:
@@ -186,34 +77,38 @@ class Store:
 
     With a ``seed``, the store starts as that dataset's ``minute_bars``, ``live_bars`` and ``daily_closes``.
     They are read in place and never changed or copied; all changes go under ``root``. This adopts existing
-    tables of any size at once, and lets a job be tried on production data without risk. The store remembers
-    its seed, which therefore has to be given only once.
+    tables of any size at once, and lets a job be tried on production data without risk.
+
+    With a ``daily_path``, other tools find the daily table there after every change. The store remembers
+    both, which therefore have to be given only once.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: Dataset | None = None):
+    def __init__(self, spark: SparkSession, root: str, seed: Dataset | None = None, daily_path: str | None = None):
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
         self._seed = self._remembered(seed)
+        if daily_path is not None:
+            self.daily.publish_at(str(daily_path))
 
     def _remembered(self, seed: Dataset | None) -> Dataset | None:
         folder = Folder(self.spark, self.root)
-        given = None if seed is None else Folder(self.spark, seed.folder).uri
-        if folder.exists(_SEED_FILE):
-            known = folder.read_text(_SEED_FILE)
-            if given not in (None, known):
-                raise ValueError(f"The store at {self.root} builds on {known}, not on {given}.")
-            return Dataset(self.spark, known)
-        if given is not None:
-            folder.create_text(_SEED_FILE, given)
+        if seed is None:
+            return Dataset(self.spark, folder.read_text(_SEED_FILE)) if folder.exists(_SEED_FILE) else None
+        given = Folder(self.spark, seed.folder).uri
+        if (known := folder.claim(_SEED_FILE, given)) != given:
+            raise ValueError(f"The store at {self.root} builds on {known}, not on {given}.")
         return seed
 
+    def _is_seeded(self, name: str) -> bool:
+        return self._seed is not None and name in self._seed
+
     def _seeded(self, name: str) -> DataFrame | None:
-        return self._seed[name] if self._seed is not None and name in self._seed else None
+        return self._seed[name] if self._is_seeded(name) else None
 
     @cached_property
     def history(self) -> History:
         """Archived bars up to yesterday."""
-        return History(self.spark, self.root, self._seeded("minute_bars"))
+        return History(self.spark, self.root, self._seed.minute_bars() if self._is_seeded("minute_bars") else None)
 
     @cached_property
     def live(self) -> LiveTier:
@@ -221,9 +116,9 @@ class Store:
         return LiveTier(self.spark, f"{self.root}/live", self._seeded("live_bars"))
 
     @cached_property
-    def daily(self) -> VersionedTable:
+    def daily(self) -> DailyTable:
         """One official or provisional row per date and symbol."""
-        return daily_table(self.spark, f"{self.root}/daily", self._seeded("daily_closes"))
+        return DailyTable(self.spark, f"{self.root}/daily", self._seeded("daily_closes"))
 
     @cached_property
     def archive_log(self) -> AppendLog:
@@ -235,7 +130,7 @@ class Store:
         return f"{self.root}/streams/{job}"
 
     def live_state_folder(self, job: str) -> str:
-        """The same for the job that keeps the live tier. The tier holds that job's state, so any other is refused."""
+        """The same for the job that keeps the live tier. The tier holds that job's rows, so any other is refused."""
         keeper = Folder(self.spark, self.state_folder("live")).claim("job.txt", job)
         if keeper != job:
             raise ValueError(f"The live tier of {self.root} is kept by {keeper}; {job} needs a store of its own.")
@@ -244,3 +139,7 @@ class Store:
     def tables(self) -> dict[str, DataFrame]:
         """The three main tables by name."""
         return {"minute_bars": self.history.read(), "live_bars": self.live.read(), "daily_closes": self.daily.read()}
+
+    def unused_paths(self) -> list[str]:
+        """What earlier runs left and nothing needs any more. It may be deleted while no job is running."""
+        return [path for table in (self.daily, self.live, self.archive_log) for path in table.unused_paths()]

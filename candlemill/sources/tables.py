@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import json
-import uuid
-from collections import Counter
+import math
 from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
@@ -90,9 +89,10 @@ class VersionedTable:
         return list(self._paths(self.version()).values())
 
     def unused_paths(self) -> list[str]:
-        """The folders that earlier runs left and no reader needs any more, provided that no job is writing now."""
-        in_use = set(self.version().folders.values())
-        return [self._root / f"data/{name}" for name in self._root.names("data") if f"data/{name}" not in in_use]
+        """The superseded folders and versions, which no reader needs, provided that no job is writing now."""
+        version = self.version()
+        entries = {f"{kind}/{name}" for kind in ("data", "versions") for name in self._root.names(kind)}
+        return [self._root / name for name in sorted(entries - {version.file_name, *version.folders.values()})]
 
     def read(self, partitions: Collection[object] | None = None, version: Version | None = None) -> DataFrame:
         """The table, or only some of its partitions. The frame keeps showing the version of this moment."""
@@ -185,8 +185,8 @@ class AppendLog:
     """An append-only table with a folder per UTC date, so that one day can be read alone.
 
     A job that is repeated after a stop may append the same rows again, so readers keep each row once. Any number
-    of jobs can append at once. Each numbers its appends to a day and merges every ten, then every hundred, and so
-    on, so even a stream with thousands of batches leaves a day with a few dozen folders to read.
+    of jobs can append at once. An append takes the day's next free number, and whoever takes a tenth, a hundredth and
+    so on merges that many, so a day has a few dozen folders to read, however many batches and runs have written it.
 
     Args:
         day: Expression that gives a row's date.
@@ -198,8 +198,6 @@ class AppendLog:
         self.schema = schema
         self._folder = Folder(spark, location)
         self._day = day
-        self._writer = uuid.uuid4().hex
-        self._appends: Counter[str] = Counter()
 
     def exists(self) -> bool:
         """Whether anything was ever appended."""
@@ -215,44 +213,49 @@ class AppendLog:
         laid_out = dated if is_laid_out else dated.hint("rebalance", "day")
         laid_out.write.parquet(self._folder / staged, partitionBy="day", compression="zstd")
         for day in self._folder.names(staged):
-            self._appends[day] += 1
-            self._folder.move(f"{staged}/{day}", self._run(day, self._appends[day], 1))
-            self._merge(day)
+            self._merge(day, self._add(f"{staged}/{day}", day))
         self._folder.remove_own(staged)
 
     def entries(self, days: Collection[date | str] | None = None) -> DataFrame:
         """Everything appended, for all or some days, for callers that keep one row per key themselves."""
-        runs = [run for day in (self.days() if days is None else days) for run in self._current_runs(f"day={day}")]
-        return self._read(runs)
+        wanted = self.days() if days is None else sorted(set(map(str, days)).intersection(self.days()))
+        return self._read([run for day in wanted for run in self._runs(f"day={day}").values()])
 
     def read(self, days: Collection[date | str] | None = None) -> DataFrame:
         """The rows of all or some days, each once."""
         return self.entries(days).distinct()
 
-    def _run(self, day: str, end: int, length: int) -> str:
-        """The folder for ``length`` of this writer's appends up to number ``end``."""
-        return f"{day}/{self._writer}-{end:012}-{length:012}"
-
-    def _current_runs(self, day: str) -> list[str]:
-        """A day's folders, without those that a longer one includes."""
-        runs, covered_after = [], {}
+    def unused_paths(self) -> list[str]:
+        """The folders that are no longer read: appends that were merged, and whole days that are not kept."""
+        kept = {f"day={day}" for day in self.days()}
+        merged = ({f"{day}/{run}" for run in self._folder.names(day)} - {*self._runs(day).values()} for day in kept)
+        return [self._folder / name for name in sorted(set(self._folder.names()).difference(kept).union(*merged))]
+
+    def _runs(self, day: str) -> dict[int, str]:
+        """A day's folders by the number of their last append, without those that a longer one includes."""
+        runs, covered_after = {}, math.inf
         for name in reversed(self._folder.names(day)):
-            writer, end, length = name.split("-")
-            if int(end) <= covered_after.get(writer, int(end)):
-                runs.append(f"{day}/{name}")
-                covered_after[writer] = int(end) - int(length)
+            end, length = map(int, name.split("-"))
+            if end <= covered_after:
+                runs[end], covered_after = f"{day}/{name}", end - length
         return runs
 
     def _read(self, runs: list[str]) -> DataFrame:
         spark, paths = self._folder.spark, [self._folder / run for run in runs]
         return spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(spark, self.schema)
 
-    def _merge(self, day: str) -> None:
-        end, length, superseded = self._appends[day], 1, []
-        while end % (length * self.MERGE_EVERY) == 0:
-            runs = [self._run(day, end - step * length, length) for step in range(self.MERGE_EVERY)]
-            merged, length = self._folder.new_name(".staged-"), length * self.MERGE_EVERY
+    def _add(self, staged: str, day: str) -> int:
+        while True:
+            end = max(self._runs(day), default=0) + 1
+            with suppress(FileExistsError):
+                self._folder.move_exclusively(staged, f"{day}/{end:012}-{1:012}")
+                return end
+
+    def _merge(self, day: str, end: int) -> None:
+        length = max(size for size in (self.MERGE_EVERY**level for level in range(12)) if end % size == 0)
+        runs = [run for last, run in self._runs(day).items() if end - length < last <= end] if length > 1 else []
+        if runs:
+            merged = self._folder.new_name(".staged-")
             self._read(runs).hint("rebalance").write.parquet(self._folder / merged, compression="zstd")
-            self._folder.move(merged, self._run(day, end, length))
-            superseded += runs
-        self._folder.retire(superseded)
+            self._folder.move_exclusively(merged, f"{day}/{end:012}-{length:012}")
+        self._folder.retire(runs)

@@ -2,32 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import asdict
 from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from candlemill.execution import broadcast_if_small, cached
-from candlemill.functions.times import days_between, next_day, utc_date
+from candlemill.functions.times import EPOCH, days_between, next_day, utc_date
 from candlemill.operators.coverage import stored_days
 from candlemill.operators.quality import MAX_STALENESS
-from candlemill.operators.rollups import live_daily_ohlcv, official_closes
+from candlemill.operators.rollups import official_closes
 from candlemill.plans.daily import DAILY_KEY, SNAPSHOT_LEAD, publish_provisional, snapshot_time
-from candlemill.schemas import BAR_COLUMNS, BAR_FIELDS, BOOLEAN, DATE, LONG, STRING, schema
+from candlemill.schemas import BOOLEAN, DAILY_CLOSES, DATE, LONG, STRING, TIMESTAMP, schema
 from candlemill.sources.archives import decode_archives, judge_archives, open_archives, with_published
 from candlemill.sources.feed import parse_messages
 from candlemill.sources.files import DayMarker
 from candlemill.sources.store import Store
 from candlemill.sources.tables import AppendLog, VersionedTable
 from candlemill.streaming.runner import start_batches
-from candlemill.streaming.ticks import latest_ticks
+from candlemill.streaming.running import running_daily_bars
 
-# ``seen_by`` is the first day whose snapshot is taken after the tick was received.
-_SEEN_TICKS = schema(seq=LONG, symbol=STRING, seen_by=DATE, **BAR_FIELDS)
-_SEEN_BY = utc_date(f"received_at + INTERVAL {SNAPSHOT_LEAD.seconds} SECONDS")
+_RUNNING_BARS = StructType([*DAILY_CLOSES[:-1], *schema(last_bar=TIMESTAMP)])
 _SNAPSHOT_OUTCOMES = schema(date=DATE, skip_reason=STRING, symbols=LONG, is_degraded=BOOLEAN)
 _LANDING_OUTCOMES = schema(file_name=STRING, symbol=STRING, file_date=DATE, status=STRING, reason=STRING)
 
@@ -42,77 +41,75 @@ def landing_log(store: Store) -> AppendLog:
     return AppendLog(store.spark, f"{store.root}/landing_log", _LANDING_OUTCOMES, "trunc(file_date, 'MONTH')")
 
 
-def _tiers_at_snapshots(closed: DataFrame, newest: DataFrame) -> DataFrame:
-    """Every bar's row in the live tier as that stood when the snapshot of the bar's own day was taken.
-
-    ``newest`` has each symbol's last tick per ``seen_by`` day, which is its current bar until the next.
-    """
-    day = utc_date("open_time")
-    current = newest.selectExpr("*", "lead(seen_by) OVER (PARTITION BY symbol ORDER BY seen_by) AS replaced_by")
-    tiers = closed.selectExpr("*", "'intraday' AS tier").unionByName(
-        current.selectExpr("*", "'current' AS tier"), allowMissingColumns=True
-    )
-    in_time = tiers.where(f"seen_by <= {day} AND (replaced_by IS NULL OR replaced_by > {day})")
-    return in_time.selectExpr("symbol", "tier", "seq AS row_no", *BAR_COLUMNS)
-
-
 class Snapshots:
     """Each day's provisional rows, from the ticks received until two minutes before midnight.
 
     The feed is its own clock: the first message at or after that instant makes the snapshot due. A replay
-    of old messages therefore gives the same table as following them live.
+    of old messages therefore gives the same table as following them live. The day's bars are kept up to date as
+    ticks arrive, so a snapshot handles one row per symbol.
     """
 
     def __init__(self, store: Store, location: str, max_staleness: timedelta = MAX_STALENESS):
-        self._store, self._max_staleness, self._log = store, max_staleness, snapshot_log(store)
-        self._closed = AppendLog(store.spark, f"{location}/closed", _SEEN_TICKS, utc_date("open_time"))
-        self._current = VersionedTable(store.spark, f"{location}/current", _SEEN_TICKS)
-        self._next_day = DayMarker(store.spark, f"{location}/days")
+        self._store, self._location, self._max_staleness = store, location, max_staleness
+        self._running = VersionedTable(store.spark, f"{location}/running", _RUNNING_BARS, "date")
+        self._next_day, self._log = DayMarker(store.spark, f"{location}/days"), snapshot_log(store)
+
+    def running_bars(self, days: Collection[date] | None = None) -> DataFrame:
+        """Every symbol's bar of some or all days, as it stands or as it stood at that day's snapshot."""
+        return self._running.read(days).where("last_bar IS NOT NULL")
 
-    def take_due(self, parsed: DataFrame, batch_id: int, before_each: Callable[[datetime], None] | None = None) -> None:
-        """Note a cached micro-batch of parsed messages, and take the snapshots that it makes due.
+    def start(
+        self, messages: DataFrame, on_time: Callable[[datetime], None] | None = None, interval: str | None = None
+    ) -> StreamingQuery:
+        """Follow the feed and take the snapshots that fall due.
 
-        ``before_each`` is called with a snapshot's time ahead of it, for work that must take effect first.
+        ``on_time`` is for work that must take effect in order with them. It is told the time of a batch's first
+        message, that of each snapshot just ahead of it, and that of the last message.
         """
-        parsed = parsed.selectExpr("*", f"{_SEEN_BY} AS seen_by")
-        first, last = parsed.selectExpr("min(seen_by)", "max(seen_by)").first()
-        if last is None:
-            return
-        ticks, due = parsed.where("is_valid"), days_between(self._next_day.get() or first, last)
-        self._closed.append(ticks.where("is_closed"))
-        known = ticks.selectExpr(*_SEEN_TICKS.names).unionByName(self._current.read())
-        with cached(latest_ticks(known, "seen_by")) as newest:
-            if before_each is not None:
-                for day in due:
-                    before_each(snapshot_time(day))
-                    self._publish([day], newest)
-                    self._next_day.advance(next_day(day))
-            elif due:
-                self._publish(due, newest)
-            # Marked before the current bars move on, so a repeated batch takes no snapshot from them.
-            self._next_day.advance(last)
-            self._current.replace(latest_ticks(newest), batch_id)
-
-    def _publish(self, days: list[date], newest: DataFrame) -> None:
-        live_days = live_daily_ohlcv(_tiers_at_snapshots(self._closed.entries(days), newest))
-        taken_at = {day: snapshot_time(day) for day in days}
-        outcomes = publish_provisional(self._store.daily, live_days, taken_at, newest, self._max_staleness)
+
+        def handle(changes: DataFrame, batch_id: int) -> None:
+            with cached(changes):
+                span = changes.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").first()
+                self._running.upsert(changes.where("symbol IS NOT NULL"), DAILY_KEY)
+            if None not in tuple(span):
+                self._take_due(*(EPOCH + timedelta(microseconds=micros) for micros in span), on_time)
+
+        bars = running_daily_bars(parse_messages(messages).where("is_valid"))
+        changes = bars.unionByName(messages.select("received_at"), allowMissingColumns=True)
+        return start_batches(changes, handle, self._location, interval)
+
+    def _take_due(self, first: datetime, last: datetime, on_time: Callable[[datetime], None] | None) -> None:
+        upcoming = (last + SNAPSHOT_LEAD).date()
+        due = days_between(self._next_day.get() or (first + SNAPSHOT_LEAD).date(), upcoming)
+        if on_time is not None:
+            on_time(first)
+            for day in due:
+                on_time(snapshot_time(day))
+                self.take([day])
+                self._next_day.advance(next_day(day))
+            on_time(last)
+        elif due:
+            self.take(due)
+        self._next_day.advance(upcoming)
+
+    def take(self, days: Collection[date]) -> None:
+        """Publish the running bars of some days as their provisional rows, and log why any day was skipped."""
+        taken_at, heard = {day: snapshot_time(day) for day in days}, self._running.read()
+        outcomes = publish_provisional(self._store.daily, self.running_bars(days), taken_at, heard, self._max_staleness)
         report = pa.Table.from_pylist([asdict(outcome) for outcome in outcomes]).rename_columns({"day": "date"})
-        self._log.append(self._store.spark.createDataFrame(report, _SNAPSHOT_OUTCOMES))
+        self._log.append(self._store.spark.createDataFrame(report, _SNAPSHOT_OUTCOMES).coalesce(1), is_laid_out=True)
+
+
+def provisional_snapshots(store: Store, max_staleness: timedelta = MAX_STALENESS) -> Snapshots:
+    """The snapshots that ``start_provisional_closes`` takes for a store."""
+    return Snapshots(store, store.state_folder("provisional_closes"), max_staleness)
 
 
 def start_provisional_closes(
     store: Store, messages: DataFrame, max_staleness: timedelta = MAX_STALENESS, interval: str | None = None
 ) -> StreamingQuery:
     """Publish each day's provisional rows straight from the feed, without a scheduler."""
-    location = store.state_folder("provisional_closes")
-    snapshots = Snapshots(store, location, max_staleness)
-
-    def handle(parsed: DataFrame, batch_id: int) -> None:
-        with cached(parsed):
-            snapshots.take_due(parsed, batch_id)
-
-    return start_batches(parse_messages(messages).drop("channel", "payload"), handle, location, interval)
+    return provisional_snapshots(store, max_staleness).start(messages, interval=interval)
 
 
 def _with_refusals(names: DataFrame, history: DataFrame) -> DataFrame:

@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.execution import cached
-from candlemill.functions.times import EPOCH, days_before, next_day, time_literal, utc_date
-from candlemill.operators.coverage import stored_symbols
+from candlemill.functions.times import days_before, next_day, time_literal, utc_date
 from candlemill.plans.daily import upsert_daily
 from candlemill.plans.ingest import backfill_recent_history
 from candlemill.schemas import LONG, TIMESTAMP, schema
@@ -18,8 +15,7 @@ from candlemill.sources.files import DayMarker
 from candlemill.sources.store import Store
 from candlemill.sources.tables import AppendLog
 from candlemill.streaming.closes import Snapshots
-from candlemill.streaming.live import keep_live_tier, parse_subscribed
-from candlemill.streaming.runner import start_batches
+from candlemill.streaming.live import start_live_store
 
 # Archives land over many hours, so the update is due at each of these UTC times.
 UPDATE_TIMES = (time(5), time(11), time(17), time(23, 30))
@@ -40,14 +36,11 @@ class _Updates:
         self._next_dates = {clock: DayMarker(store.spark, f"{location}/{clock:%H%M%S}") for clock in times}
         self._merged_on: date | None = None
 
-    def begin(self, now: datetime) -> None:
-        """Start the schedule at ``now``, unless it was started before."""
+    def run_until(self, now: datetime) -> None:
+        """Run, in order, all updates that are due at or before ``now``. The first call ever starts the schedule."""
         for clock, marker in self._next_dates.items():
             if marker.get() is None:
                 marker.advance(now.date() if now.time() <= clock else next_day(now.date()))
-
-    def run_until(self, now: datetime) -> None:
-        """Run, in order, all updates that are due at or before ``now``."""
         while (due := min(datetime.combine(day.get(), clock, UTC) for clock, day in self._next_dates.items())) <= now:
             self._run(due)
             self._next_dates[due.time()].advance(next_day(due.date()))
@@ -65,26 +58,15 @@ class _Updates:
 
 def start_with_scheduled_updates(
     store: Store, landed: Dataset, update_times: tuple[time, ...] = UPDATE_TIMES, interval: str | None = None
-) -> StreamingQuery:
+) -> tuple[StreamingQuery, StreamingQuery]:
     """Keep the live tier of the stored symbols, take each day's snapshot and run the updates that fall due.
 
-    Updates and snapshots take effect in the order of their times, also across a silence of the feed, and an update
-    sees only the archives that had landed by its time. A replay therefore gives the same tables as running live.
-    While an update runs, new messages wait for the next micro-batch. Other jobs may write the daily table meanwhile.
+    Gives two streams, for ``await_all``. One keeps the live tier and never waits for an update. In the other, updates
+    and snapshots take effect in the order of their times, also across a silence of the feed, and an update sees only
+    the archives that had landed by its time. A replay therefore gives the same tables as running live. Other jobs may
+    load history and write the daily table meanwhile.
     """
-    location = store.live_state_folder("the live job with scheduled updates")
+    location = store.state_folder("schedule")
     updates = _Updates(store, landed, f"{location}/updates", update_times)
-    snapshots = Snapshots(store, f"{location}/snapshots")
-
-    def handle(parsed: DataFrame, batch_id: int) -> None:
-        with cached(parsed):
-            first, last = parsed.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").first()
-            if last is None:
-                return
-            keep_live_tier(store.live, parsed, batch_id, [lambda: landed["rest_pages"]])
-            updates.begin(EPOCH + timedelta(microseconds=first))
-            snapshots.take_due(parsed, batch_id, before_each=updates.run_until)
-            updates.run_until(EPOCH + timedelta(microseconds=last))
-
-    parsed = parse_subscribed(landed.stream("feed_messages"), stored_symbols(store.history.inventory()))
-    return start_batches(parsed, handle, location, interval)
+    live = start_live_store(store, landed.stream("feed_messages"), landed.stream("rest_pages"), interval=interval)
+    return live, Snapshots(store, location).start(landed.stream("feed_messages"), updates.run_until, interval)

@@ -2,30 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from candlemill.execution import broadcast_if_small, cached, in_few_files
-from candlemill.functions.times import MINUTE_MILLIS, utc_date
+from candlemill.functions.times import MINUTE_MILLIS, date_order, utc_date
 from candlemill.operators.bars import conform_schema
 from candlemill.operators.ordering import first_per_key, max_before
-from candlemill.schemas import BAR_COLUMNS, BAR_KEY, TICKS
+from candlemill.schemas import BAR_COLUMNS, BAR_KEY, LONG, STRING, schema
 from candlemill.sources.feed import decode_closed_ticks, decode_rest_pages
-from candlemill.sources.store import LOGGED_BARS, LiveTier, Store
+from candlemill.sources.live import LOGGED_BARS, LiveTier
+from candlemill.sources.store import Store
 from candlemill.streaming.runner import start_batches
-from candlemill.streaming.ticks import latest_ticks
 
 Hook = Callable[[DataFrame], None]
-# Called anew for every micro-batch with a gap, so that it sees the pages that have landed since.
-PageSource = Callable[[], DataFrame]
+
+_LATEST_CLOSES = schema(symbol=STRING, close_ms=LONG)
 
 # A gap is cut into at most 17 stretches of 2 ** bits milliseconds: about an hour, or 16, 256, ... times that.
 _STRETCH_BITS = "int(22 + 4 * greatest(ceil((log2(unix_millis(gap_end) - unix_millis(gap_start)) - 26) / 4), 0))"
 _STRETCHES_PER_GAP = 17
 
+_GAP_EXTENT = (
+    "count(*) AS gaps",
+    f"sort_array(collect_set({_STRETCH_BITS})) AS bits",
+    f"collect_set(array(string({utc_date('gap_start')}), string({utc_date('gap_end')}))) AS spans",
+)
+# What ``store_bars`` needs to know of a micro-batch.
+BATCH_EXTENT = ("count(*) AS size", f"string({utc_date('min(if(is_page, open_time, NULL))')}) AS first_page_day")
+
 
 def find_gaps(closed: DataFrame, state: DataFrame, size: int | None = None) -> DataFrame:
     """The range ``[gap_start, gap_end)`` that each closed tick skips, if any, under that tick's ``seq``.
@@ -51,36 +63,105 @@ def find_gaps(closed: DataFrame, state: DataFrame, size: int | None = None) -> D
     )
 
 
-class _Gaps:
-    """Some gaps, measured once so that pages can be matched against them."""
+def _latest_per_symbol(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        latest = pa.table(batch).group_by("symbol", use_threads=False).aggregate([("close_ms", "max")])
+        yield from latest.rename_columns(_LATEST_CLOSES.names).to_batches()
 
-    def __init__(self, rows: DataFrame):
-        self._rows = rows.selectExpr("symbol", "gap_start", "gap_end", f"{_STRETCH_BITS} AS bits")
-        extent = self._rows.selectExpr("count(*)", "unix_millis(min(gap_start))", "sort_array(collect_set(bits))")
-        self.count, self._earliest, self._bits = extent.first()
 
-    def fills(self, pages: DataFrame) -> DataFrame:
-        """The pages' bars that lie inside a gap, for the log: as 'refill' if pages have ``landed_at``, else 'fill'.
+def _exchange_close(key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Give the close time that a symbol had reached before this micro-batch, and remember the one after it."""
+    earlier = list(state.get) if state.exists else []
+    state.update((max([*earlier, *(int(chunk["close_ms"].max()) for chunk in chunks)]),))
+    if earlier:
+        yield pd.DataFrame({"symbol": key[0], "close_ms": earlier})
+
+
+def with_closed_until(closed: DataFrame) -> DataFrame:
+    """A stream of closed ticks, and for each micro-batch a row with the ``closed_until`` that its symbols start from.
+
+    That time lives in Spark's state store, so a batch touches only its own symbols' entries and a restart needs no
+    table. Every partition reduces its ticks to a maximum per symbol first, so a busy symbol's ticks never meet.
+    """
+    times = closed.selectExpr("symbol", "unix_millis(close_time) AS close_ms")
+    symbols = times.mapInArrow(_latest_per_symbol, _LATEST_CLOSES).groupBy("symbol")
+    earlier = symbols.applyInPandasWithState(
+        _exchange_close, _LATEST_CLOSES, _LATEST_CLOSES[1:], "append", GroupStateTimeout.NoTimeout
+    )
+    state = earlier.selectExpr("symbol", "timestamp_millis(close_ms) AS closed_until")
+    return closed.unionByName(state, allowMissingColumns=True)
+
+
+def _ticks_and_state(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where("seq IS NOT NULL"), rows.where("closed_until IS NOT NULL")
 
-        A range join would pair each of a busy symbol's gaps with each of its bars. Here a bar meets only the gaps
-        in its own stretch of time, and gaps do not overlap, so those are a few dozen at most.
-        """
-        if not self.count:
-            return conform_schema(pages.limit(0), LOGGED_BARS)
-        stretch_of = "shiftright(unix_millis({}), bits)".format
-        stretches = self._rows.selectExpr(
-            "*", f"explode(sequence({stretch_of('gap_start')}, {stretch_of('gap_end')})) AS stretch"
-        )
-        source = "refill" if "landed_at" in pages.columns else "fill"
-        # A page's bars close before its end, so older pages hold nothing from the time of these gaps.
-        inside = (
-            decode_rest_pages(pages.where(f"end_ms > {self._earliest}"))
-            .selectExpr("*", f"explode(array({', '.join(map(str, self._bits))})) AS bits")
-            .selectExpr("*", f"{stretch_of('open_time')} AS stretch", f"'{source}' AS source", "request_id AS arrival")
-            .join(broadcast_if_small(stretches, self.count * _STRETCHES_PER_GAP), ["symbol", "bits", "stretch"])
-            .where("open_time >= gap_start AND close_time < gap_end")
-        )
-        return conform_schema(inside, LOGGED_BARS)
+
+def _page_bars(pages: DataFrame) -> DataFrame:
+    """The pages' bars as they are logged: as 'refill' if the pages have ``landed_at``, else as 'fill'."""
+    source = "refill" if "landed_at" in pages.columns else "fill"
+    bars = decode_rest_pages(pages).selectExpr("*", f"'{source}' AS source", "request_id AS arrival")
+    return conform_schema(bars, LOGGED_BARS)
+
+
+def with_page_bars(rows: DataFrame, *pages: DataFrame) -> DataFrame:
+    """A stream together with the bars of streams of pages, told apart by ``is_page``.
+
+    A single checkpoint then covers them all, and every page is read and decoded once.
+    """
+    rows = rows.selectExpr("*", "false AS is_page")
+    for source in pages:
+        rows = rows.unionByName(_page_bars(source).selectExpr("*", "true AS is_page"), allowMissingColumns=True)
+    return rows
+
+
+def _inside(bars: DataFrame, gaps: DataFrame, extent: Row) -> DataFrame:
+    """Those page bars that lie inside one of some gaps, whose ``_GAP_EXTENT`` is given.
+
+    A range join would pair each of a busy symbol's gaps with each of its bars. Here a bar meets only the gaps
+    in its own stretch of time, and gaps do not overlap, so those are a few dozen at most.
+    """
+    bars = bars.select(*LOGGED_BARS.names)
+    if not extent.gaps:
+        return bars.limit(0)
+    stretch_of = "shiftright(unix_millis({}), bits)".format
+    stretches = gaps.selectExpr("symbol", "gap_start", "gap_end", f"{_STRETCH_BITS} AS bits").selectExpr(
+        "*", f"explode(sequence({stretch_of('gap_start')}, {stretch_of('gap_end')})) AS stretch"
+    )
+    return (
+        bars.selectExpr("*", f"explode(array({', '.join(map(str, extent.bits))})) AS bits")
+        .selectExpr("*", f"{stretch_of('open_time')} AS stretch")
+        .join(broadcast_if_small(stretches, extent.gaps * _STRETCHES_PER_GAP), ["symbol", "bits", "stretch"])
+        .where("open_time >= gap_start AND close_time < gap_end")
+        .select(*LOGGED_BARS.names)
+    )
+
+
+def _fills_of_recorded_gaps(live: LiveTier, bars: DataFrame, days: Collection[date | str] | None) -> DataFrame:
+    recorded = live.gaps.entries(days)
+    return _inside(bars, recorded, recorded.selectExpr(*_GAP_EXTENT).first())
+
+
+def _take_pages(live: LiveTier, bars: DataFrame, first_day: str, size: int) -> list[DataFrame]:
+    """Keep new page bars for the gaps to come, and give any fills that they hold for gaps recorded earlier.
+
+    Pages are stored before gaps are looked up, and gaps are recorded before pages are looked up. So of two jobs
+    that run side by side, at least one makes each match, however they interleave.
+    """
+    bars = in_few_files(bars, size)
+    live.pages.append(bars, is_laid_out=True)
+    days = [day for day in live.gaps.days() if date_order(day) >= date_order(first_day)]
+    return [_fills_of_recorded_gaps(live, bars, days)] if days else []
+
+
+def _take_gaps(live: LiveTier, gaps: DataFrame) -> list[DataFrame]:
+    """Record new gaps, and give any fills that the stored pages of their days hold. No other day is even listed."""
+    extent = gaps.selectExpr(*_GAP_EXTENT).first()
+    if not extent.gaps:
+        return []
+    live.gaps.append(gaps, is_laid_out=True)
+    spans = [tuple(map(date_order, span)) for span in extent.spans]
+    days = [day for day in live.pages.days() if any(first <= date_order(day) <= last for first, last in spans)]
+    return [_inside(live.pages.entries(days), gaps, extent)] if days else []
 
 
 def _announce(bars: DataFrame, on_bar: Hook) -> None:
@@ -90,46 +171,20 @@ def _announce(bars: DataFrame, on_bar: Hook) -> None:
         on_bar(rows.select("symbol", "source", *BAR_COLUMNS))
 
 
-def record_ticks(
-    live: LiveTier,
-    ticks: DataFrame,
-    batch_id: int,
-    size: int,
-    sources: Sequence[PageSource] | None = (),
-    on_bar: Hook | None = None,
+def store_bars(
+    live: LiveTier, batch: DataFrame, extent: Row, closed: DataFrame, state: DataFrame, on_bar: Hook | None = None
 ) -> None:
-    """Store a micro-batch of at most ``size`` ticks: the gaps, then the closed bars with their fills, then the state.
-
-    The state marks the batch as done. With None for the page ``sources`` no bars are stored at all.
-    """
-    version = live.current.version()
-    if version.includes_batch(batch_id):
-        return
-    state, closed = live.current.read(version=version), ticks.where("is_closed")
-    with cached(find_gaps(closed, state, size)) as found:
-        gaps = _Gaps(in_few_files(found, size))
-        if gaps.count:
-            live.gaps.append(in_few_files(found, gaps.count), is_laid_out=True)
-        if sources is not None:
-            from_feed = in_few_files(closed, size).selectExpr("*", "'feed' AS source", "seq AS arrival")
-            bars = conform_schema(from_feed, LOGGED_BARS)
-            for pages in sources if gaps.count else ():
-                bars = bars.unionByName(gaps.fills(pages()))
-            live.bars.append(bars, is_laid_out=True)
-            if on_bar is not None:
-                _announce(bars, on_bar)
-    known = ticks.selectExpr(*TICKS.names, "if(is_closed, close_time, NULL) AS closed_until").unionByName(state)
-    live.current.replace(latest_ticks(known, greatest=["closed_until"]), batch_id)
-
-
-def _start_on_closed_ticks(
-    job: str, store: Store, messages: DataFrame, sources: Sequence[PageSource] | None, interval: str | None
-) -> StreamingQuery:
-    def handle(closed: DataFrame, batch_id: int) -> None:
-        with cached(closed):
-            record_ticks(store.live, closed.selectExpr("*", "true AS is_closed"), batch_id, closed.count(), sources)
-
-    return start_batches(decode_closed_ticks(messages), handle, store.live_state_folder(job), interval)
+    """Store the pages of a cached micro-batch, the gaps in its ``closed`` ticks, and those ticks with all new fills."""
+    fills = []
+    if extent.first_page_day is not None:
+        fills += _take_pages(live, batch.where("is_page"), extent.first_page_day, extent.size)
+    with cached(find_gaps(closed, state, extent.size)) as gaps:
+        fills += _take_gaps(live, in_few_files(gaps, extent.size))
+        from_feed = closed.selectExpr("symbol", "'feed' AS source", "seq AS arrival", *BAR_COLUMNS)
+        bars = reduce(DataFrame.unionByName, fills, conform_schema(in_few_files(from_feed, extent.size), LOGGED_BARS))
+        live.bars.append(bars, is_laid_out=True)
+        if on_bar is not None:
+            _announce(bars, on_bar)
 
 
 def start_gap_detection(store: Store, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -137,39 +192,46 @@ def start_gap_detection(store: Store, messages: DataFrame, interval: str | None
 
     This is the live job cut down to detection, and a store that either has used refuses the other.
     """
-    return _start_on_closed_ticks("gap detection", store, messages, None, interval)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            store.live.gaps.append(find_gaps(*_ticks_and_state(batch), batch.count()))
+
+    closed = decode_closed_ticks(messages).select("seq", "symbol", "open_time", "close_time")
+    return start_batches(with_closed_until(closed), handle, store.live_state_folder("gap detection"), interval)
 
 
 def start_gap_filling(
-    store: Store, messages: DataFrame, *sources: PageSource, interval: str | None = None
+    store: Store, messages: DataFrame, *pages: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``store.live.closed_bars()`` complete: the feed's closed bars, with gaps filled as they show.
+    """Keep ``store.live.closed_bars()`` complete: the feed's closed bars, with gaps filled from streams of pages.
 
-    This is the live job without open ticks, and a store that either has used refuses the other.
+    A page may land any time before or after its gap shows. This is the live job without open ticks, and a store that
+    either has used refuses the other.
     """
-    return _start_on_closed_ticks("gap filling", store, messages, sources, interval)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            store_bars(store.live, batch, batch.selectExpr(*BATCH_EXTENT).first(), *_ticks_and_state(batch))
+
+    rows = with_page_bars(with_closed_until(decode_closed_ticks(messages)), *pages)
+    return start_batches(rows, handle, store.live_state_folder("gap filling"), interval)
 
 
 def refill_gaps(store: Store, pages: DataFrame, days: Collection[date | str] | None = None) -> None:
-    """Fill the recorded gaps that end on some or all days from pages that landed after the gaps were found."""
-    with cached(store.live.gaps.read(days)) as recorded:
-        store.live.bars.append(_Gaps(recorded).fills(pages))
+    """Fill the recorded gaps that end on some or all days from a table of pages that no stream has seen."""
+    store.live.bars.append(_fills_of_recorded_gaps(store.live, _page_bars(pages), days))
 
 
 def start_refills(store: Store, late_pages: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Fill recorded gaps, however old, as their pages land. It runs beside the job that follows the feed.
-
-    That job must have the same pages among its sources, for those that land before their gap is found. It records
-    a gap before it looks for pages, and this one looks for gaps after a page has landed, so one of the two always
-    makes the match, however they interleave.
-    """
-    # Two streams must not share the numbering of one log's appends.
-    store = Store(store.spark, store.root)
+    """Fill gaps from a further stream of pages, beside the job that follows the feed or after it has ended."""
+    # Each stream keeps track of the files that it wrote itself.
+    live = Store(store.spark, store.root).live
 
-    def handle(pages: DataFrame, batch_id: int) -> None:
-        since = decode_rest_pages(pages).selectExpr(f"string({utc_date('min(open_time)')})").first()[0]
-        if since is not None:
-            # Dates after the year 9999 are written with a sign.
-            refill_gaps(store, pages, [day for day in store.live.gaps.days() if day >= since or day[0] == "+"])
+    def handle(bars: DataFrame, batch_id: int) -> None:
+        with cached(bars):
+            first_day, size = bars.selectExpr(f"string({utc_date('min(open_time)')})", "count(*)").first()
+            for fills in _take_pages(live, bars, first_day, size) if size else ():
+                live.bars.append(fills)
 
-    return start_batches(late_pages, handle, store.state_folder("refills"), interval)
+    return start_batches(_page_bars(late_pages), handle, store.state_folder("refills"), interval)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,75 +10,83 @@ from candlemill.functions.times import utc_date
 from candlemill.operators.bars import Symbols
 from candlemill.operators.coverage import stored_symbols
 from candlemill.operators.symbols import symbol_frame
+from candlemill.schemas import TICKS
 from candlemill.sources.feed import rejected_messages, valid_ticks
-from candlemill.sources.store import LiveTier, Store
-from candlemill.streaming.gaps import Hook, PageSource, record_ticks
+from candlemill.sources.store import Store
+from candlemill.streaming.gaps import BATCH_EXTENT, Hook, store_bars, with_page_bars
 from candlemill.streaming.runner import start_batches
-from candlemill.streaming.ticks import parse_for_storage
+from candlemill.streaming.ticks import latest_ticks, parse_for_storage
+
+# Yesterday's live bars serve its provisional close and late pages until its archives have landed.
+KEEP_DAYS = 1
 
 
-def parse_subscribed(messages: DataFrame, symbols: Symbols) -> DataFrame:
-    """Parsed messages, each with whether its symbol ``is_subscribed``; None subscribes to all."""
+def _parse_subscribed(messages: DataFrame, symbols: Symbols) -> DataFrame:
+    """The rejected messages, and the ticks of ``symbols``; None subscribes to all."""
     parsed = parse_for_storage(messages)
     if symbols is None:
-        return parsed.selectExpr("*", "true AS is_subscribed")
+        return parsed
     if not isinstance(symbols, DataFrame):
         symbols = symbol_frame(messages.sparkSession, [symbols] if isinstance(symbols, str) else symbols)
-    return parsed.join(lookup_side(symbols.selectExpr("symbol", "true AS is_subscribed").distinct()), "symbol", "left")
-
-
-def keep_live_tier(
-    live: LiveTier,
-    parsed: DataFrame,
-    batch_id: int,
-    sources: Sequence[PageSource],
-    on_tick: Hook | None = None,
-    on_bar: Hook | None = None,
-) -> None:
-    """Apply one micro-batch from ``parse_subscribed``, which is read several times and should be cached."""
-    today, size, rejected = parsed.selectExpr(utc_date("max(received_at)"), "count(*)", "count_if(!is_valid)").first()
-    if today is None:
-        return
-    if rejected:
-        live.rejects.append(in_few_files(rejected_messages(parsed), size), is_laid_out=True)
-    ticks = valid_ticks(parsed.where("is_subscribed"))
-    if on_tick is not None:
-        on_tick(ticks)
-    record_ticks(live, ticks, batch_id, size, sources, on_bar)
-    live.roll_over(today)
+    subscribed = lookup_side(symbols.selectExpr("symbol", "true AS is_subscribed").distinct())
+    return parsed.join(subscribed, "symbol", "left").where("is_subscribed OR NOT is_valid").drop("is_subscribed")
 
 
 def follow_feed(
     store: Store,
     messages: DataFrame,
-    *sources: PageSource,
+    *pages: DataFrame,
     symbols: Symbols = None,
     on_tick: Hook | None = None,
     on_bar: Hook | None = None,
+    keep_days: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep ``store.live`` up to date for ``symbols``, or for all in the feed. History is never written.
 
-    Closed bars are stored, gaps are filled from the page ``sources``, and unparsable messages are set aside. The
+    Closed bars are stored, gaps are filled from the streams of ``pages``, and unparsable messages are set aside. The
     first message of a new UTC day clears the intraday tier.
 
     Args:
         on_tick: Gets a frame with every tick of each micro-batch, open or closed.
         on_bar: Gets frames with every closed tick and every fill. Delivery to both hooks is at least once.
+        keep_days: How many closed days keep their bars, gaps and rejects; None keeps all. Current bars and each
+            symbol's last close time outlast any release, so a gap across midnight is still found and filled.
     """
-
-    def handle(parsed: DataFrame, batch_id: int) -> None:
-        with cached(parsed):
-            keep_live_tier(store.live, parsed, batch_id, sources, on_tick, on_bar)
-
-    location = store.live_state_folder("the live job")
-    return start_batches(parse_subscribed(messages, symbols), handle, location, interval)
+    live, location = store.live, store.live_state_folder("the live job")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        version = live.current.version()
+        if version.includes_batch(batch_id):
+            return
+        with cached(batch):
+            today = f"{utc_date('max(received_at)')} AS today"
+            extent = batch.selectExpr(*BATCH_EXTENT, today, "count_if(NOT is_valid) AS rejected").first()
+            if extent.today is not None:
+                live.roll_over(extent.today, keep_days)
+            if extent.rejected:
+                live.rejects.append(in_few_files(rejected_messages(batch), extent.size), is_laid_out=True)
+            ticks, state = valid_ticks(batch), live.current.read(version=version)
+            if on_tick is not None:
+                on_tick(ticks)
+            store_bars(live, batch, extent, ticks.where("is_closed"), state, on_bar)
+            # Nearly every current bar changes in every batch. Carrying the close times in the same rows costs
+            # nothing, while the state store would need a second parse of the feed.
+            known = ticks.selectExpr(*TICKS.names, "if(is_closed, close_time, NULL) AS closed_until")
+            live.current.replace(latest_ticks(known.unionByName(state), greatest=["closed_until"]), batch_id)
+
+    return start_batches(with_page_bars(_parse_subscribed(messages, symbols), *pages), handle, location, interval)
 
 
 def start_live_store(
-    store: Store, messages: DataFrame, *sources: PageSource, symbols: Symbols = None, interval: str | None = None
+    store: Store,
+    messages: DataFrame,
+    *pages: DataFrame,
+    symbols: Symbols = None,
+    keep_days: int | None = KEEP_DAYS,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Follow the feed for ``symbols``, by default for those in the history's inventory."""
+    """Follow the feed for ``symbols``, by default for those in the history's inventory, and release old days."""
     if symbols is None:
         symbols = stored_symbols(store.history.inventory())
-    return follow_feed(store, messages, *sources, symbols=symbols, interval=interval)
+    return follow_feed(store, messages, *pages, symbols=symbols, keep_days=keep_days, interval=interval)

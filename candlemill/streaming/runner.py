@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def _start(writer: DataStreamWriter, location: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -19,7 +21,20 @@ def start_batches(
     rows: DataFrame, handler: BatchHandler, location: str, interval: str | None, output_mode: str = "append"
 ) -> StreamingQuery:
     """Hand each micro-batch to ``handler``, which may see the last batch again after a stop."""
-    return _start(rows.writeStream.outputMode(output_mode).foreachBatch(handler), location, interval)
+    is_adaptive = rows.sparkSession.conf.get(_ADAPTIVE)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Spark turns adaptive execution off for a stream with state. The batch is planned by now, and the handler's
+        # own queries need it to split hot keys and to avoid tiny files.
+        settings = batch.sparkSession.conf
+        for_the_stream = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, is_adaptive)
+        try:
+            handler(batch, batch_id)
+        finally:
+            settings.set(_ADAPTIVE, for_the_stream)
+
+    return _start(rows.writeStream.outputMode(output_mode).foreachBatch(handle), location, interval)
 
 
 def start_appending(rows: DataFrame, partition: str, location: str, interval: str | None) -> StreamingQuery:

@@ -29,14 +29,14 @@ def parse_for_storage(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).withColumn("payload", F.expr("if(is_valid, NULL, payload)"))
 
 
-def latest_ticks(ticks: DataFrame, *keys: str, greatest: Sequence[str] = ()) -> DataFrame:
-    """The tick that arrived last per symbol and further keys. Ticks are snapshots, so nothing is summed.
+def latest_ticks(ticks: DataFrame, greatest: Sequence[str] = ()) -> DataFrame:
+    """The tick that arrived last per symbol. Ticks are snapshots, so nothing is summed.
 
     The columns in ``greatest`` get their maximum over all the ticks instead.
     """
     tick = f"max_by(struct({', '.join(name for name in ticks.columns if name not in greatest)}), seq) AS tick"
     maxima = (f"max({name}) AS {name}" for name in greatest)
-    return ticks.groupBy("symbol", *keys).agg(*exprs(tick, *maxima)).select("tick.*", *greatest)
+    return ticks.groupBy("symbol").agg(*exprs(tick, *maxima)).select("tick.*", *greatest)
 
 
 def start_ticks(messages: DataFrame, symbols: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:

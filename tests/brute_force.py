@@ -88,6 +88,29 @@ def load(
     return outcomes, added
 
 
+def dollar_volume(bars: list[dict]) -> float | None:
+    values = [value for row in bars if (value := row["quote_volume"]) is not None and not math.isnan(value)]
+    return sum(values) if values else None
+
+
+def day_totals(data_dir: str, is_loaded) -> list[dict]:
+    """The totals of every stored symbol-day, and of each sound archive of another for which ``is_loaded`` holds."""
+    days = {}
+    for row in read(data_dir, "minute_bars"):
+        days.setdefault((row["symbol"], row["file_date"]), {"bars": [], "checksum": None})["bars"].append(row)
+    loaded = {key: landed for key, landed in opened_archives(data_dir).items() if landed["bars"] and is_loaded(*key)}
+    return [
+        {
+            "symbol": symbol,
+            "file_date": day,
+            "bars_stored": len(held["bars"]),
+            "dollar_volume": dollar_volume(held["bars"]),
+            "source_checksum": held["checksum"],
+        }
+        for (symbol, day), held in (loaded | days).items()
+    ]
+
+
 def old_file(content: bytes) -> pa.Table | None:
     try:
         return pq.read_table(io.BytesIO(content))
@@ -142,6 +165,18 @@ def with_valid_times(bars: list[dict]) -> list[dict]:
     return [row for row in timed if row["open_time"]]
 
 
+def old_series(files: list[dict], symbols, start: date, today: date) -> list[dict]:
+    """Each minute of some symbols once, from an old store's days from ``start`` up to ``today`` and its live files."""
+    bars = [row for row in with_valid_times(old_bars(files)) if start <= (row["file_date"] or start) < today]
+    bars.sort(key=lambda row: (["history", "intraday", "current"].index(row["tier"]), row["file_date"] or start))
+    series = {}
+    for row in bars:
+        del row["file_date"]
+        if row["symbol"] in symbols:
+            series.setdefault((row["symbol"], row["open_time"]), row)
+    return list(series.values())
+
+
 def correlations(returns: pd.DataFrame) -> pd.DataFrame:
     """Every two different symbols' correlation of log returns; NaN where they are not comparable."""
     matrix = returns.pivot(index="date", columns="symbol", values="log_return").corr(min_periods=20)

@@ -62,7 +62,9 @@ def datasets(tmp_path_factory) -> dict[str, str]:
         ingest.decode_archives,
         rollups.resample_multi_width,
         rollups.upsert_provisional,
+        streams.stream_gap_fill,
         streams.stream_live_store,
+        streams.stream_running_daily,
         streams.stream_resample_bars,
         universe.universe_exit_buffer,
     ],

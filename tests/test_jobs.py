@@ -10,7 +10,8 @@ import pytest
 from candlemill import execution
 from candlemill.plans import daily, ingest, research
 from candlemill.schemas import DAILY_CLOSES, DAY_ARCHIVES
-from candlemill.sources.store import History, Store
+from candlemill.sources.history import History
+from candlemill.sources.store import Store
 from candlemill.sources.tables import VersionedTable
 from tests.building import (
     DAY,
@@ -170,14 +171,14 @@ def test_a_snapshot_gives_way_to_official_rows_that_arrive_while_it_is_written(s
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_archive_content_is_shuffled_once_whatever_the_join(spark, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(execution, "BROADCAST_ROWS", broadcast_rows)
-    session, plans, write = spark.newSession(), [], History.write_new_days
+    session, plans, write = spark.newSession(), [], History.stage
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def watched(history, bars, today):
         plans.append(bars._jdf.queryExecution().executedPlan().toString())
-        write(history, bars, today)
+        return write(history, bars, today)
 
-    monkeypatch.setattr(History, "write_new_days", watched)
+    monkeypatch.setattr(History, "stage", watched)
     store, landed = Store(session, tmp_path), frame(session, [archive(name, YESTERDAY) for name in "AB"], DAY_ARCHIVES)
     ingest.ingest_history(store, landed, landed, None, TODAY, YESTERDAY, ["A"])
     assert column(store.history.read(), "symbol") == ["A", "A"]
@@ -192,7 +193,7 @@ def test_a_half_dead_feed_is_published_with_a_warning(store_of, caplog):
     assert column(store.daily.read(), "volume") == [10]
 
 
-@pytest.mark.parametrize("stage", [(History, "write_new_days"), (VersionedTable, "upsert")], ids=["load", "merge"])
+@pytest.mark.parametrize("stage", [(History, "commit"), (VersionedTable, "upsert")], ids=["load", "merge"])
 def test_the_daily_update_ends_the_same_after_a_stop(store_of, dataset_of, monkeypatch, stage):
     store = store_of(minute_bars=[bar("A", at(TODAY - DAY * 30))], daily_closes=[daily_row("A", YESTERDAY, True)])
     landed = dataset_of(day_archives=[archive("A", YESTERDAY), archive("A", TODAY)])["day_archives"]

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
 
-from candlemill.plans import publish, research
+from candlemill.plans import daily, publish, research
+from candlemill.schemas import DAILY_CLOSES
 from candlemill.sources import json_files
 from candlemill.sources.files import Folder
 from candlemill.sources.outputs import publish_parquet
-from tests.building import catalog, daily_bars, listing
+from candlemill.sources.store import Store
+from tests.building import DAY, TODAY, YESTERDAY, at, bar, catalog, daily_bars, daily_row, frame, listing, live_bar
 from tests.comparing import column
 from tests.stopping import Stop, stop_once
 
@@ -30,7 +34,7 @@ def test_rebuilds_leave_each_row_once_and_no_pile(spark, dataset_of, tmp_path):
         assert pq.read_table(tmp_path / name)["close"].to_pylist() == [3, 3]
         assert spark.read.parquet(str(tmp_path / name)).count() == 2
     assert json.loads((tmp_path / publish.SYMBOL_MAP_PATH).read_text())["symbol_to_coin"] == {"AUSDT": "A"}
-    assert files[1] == files[2]
+    assert len(files[1]) == len(files[2])
 
 
 def test_a_smaller_edition_shows_nothing_of_a_larger_one(spark, tmp_path):
@@ -40,7 +44,7 @@ def test_a_smaller_edition_shows_nothing_of_a_larger_one(spark, tmp_path):
         assert spark.read.parquet(str(tmp_path / "table")).count() == rows
 
 
-@pytest.mark.parametrize("step", [("write_over", 2), ("move", 1), ("move", 2), ("move", 3)])
+@pytest.mark.parametrize("step", [("write_over", 2), ("link", 1), ("link", 1, True), ("move", 1, True)])
 def test_a_stopped_run_leaves_one_whole_edition(spark, tmp_path, monkeypatch, step):
     def publish_from(start: int) -> None:
         publish_parquet(spark.range(start, start + 4, numPartitions=2), str(tmp_path / "table"))
@@ -54,6 +58,83 @@ def test_a_stopped_run_leaves_one_whole_edition(spark, tmp_path, monkeypatch, st
     assert published_ids(tmp_path / "table") == [20, 21, 22, 23] and len(list(tmp_path.iterdir())) == 2
 
 
+def test_the_path_holds_a_whole_edition_between_any_two_steps(spark, tmp_path, monkeypatch):
+    """A killed job runs no handler, so it leaves the path as it is at one of these moments."""
+    path, seen = tmp_path / "table", []
+    publish_parquet(spark.range(0, 4, numPartitions=2), str(path))
+
+    def watched(step):
+        return lambda *arguments: (step(*arguments), seen.append(published_ids(path)))[0]
+
+    for name in ("move", "write_over", "link", "remove_own"):
+        monkeypatch.setattr(Folder, name, watched(getattr(Folder, name)))
+    for end in (6, 2):
+        publish_parquet(spark.range(0, end, numPartitions=end // 2), str(path))
+    assert len(seen) > 10 and [ids for ids, _ in groupby(seen)] == [list(range(end)) for end in (4, 6, 2)]
+
+
+def test_a_reader_that_overlaps_a_switch_gets_an_error_and_never_a_part(spark, tmp_path):
+    path = str(tmp_path / "table")
+    publish_parquet(spark.range(0, 1_000, numPartitions=2), path)
+    opened_by_spark, opened_by_arrow = spark.read.parquet(path), pq.ParquetDataset(path)
+    for _ in range(2):
+        publish_parquet(spark.range(0, 4_000, numPartitions=4), path)
+        with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+            opened_by_spark.count()
+        with pytest.raises(FileNotFoundError):
+            opened_by_arrow.read()
+
+
+def test_a_file_system_without_links_exchanges_editions_by_renames(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.outputs.link./here", tmp_path.as_uri())
+    for end in (4, 6, 2):
+        publish_parquet(spark.range(0, end, numPartitions=end // 2), "viewfs://outputs/here/table")
+        assert published_ids(tmp_path / "table") == list(range(end)) and not (tmp_path / "table").is_symlink()
+    assert len(list(tmp_path.glob(".table.editions/*"))) == 1
+
+
+def test_a_partitioned_table_is_replaced(spark, tmp_path):
+    spark.range(4).selectExpr("id", "id % 2 AS part").write.parquet(str(tmp_path / "table"), partitionBy="part")
+    publish_parquet(spark.range(7, 8), str(tmp_path / "table"))
+    assert published_ids(tmp_path / "table") == [7] and len(list(tmp_path.glob(".table.before-*/part=*"))) == 2
+
+
+def test_every_job_keeps_the_daily_path_current_and_a_rerun_catches_up(spark, dataset_of, tmp_path, monkeypatch):
+    data = dataset_of(
+        minute_bars=[bar("B", at(YESTERDAY), 2.0)],
+        live_bars=[live_bar("A", "23:57", price=3.0)],
+        daily_closes=[daily_row("C", YESTERDAY, None)],
+    )
+    path = tmp_path / "daily.parquet"
+    root = Store(spark, tmp_path / "store", data, daily_path=path).root
+
+    def closes() -> list[float]:
+        return pq.read_table(path)["close"].to_pylist()
+
+    assert not daily.upsert_daily(Store(spark, root), YESTERDAY - DAY * 99) and closes() == [1]
+    assert daily.upsert_daily(Store(spark, root), YESTERDAY) and closes() == [2, 1]
+    stop_once(monkeypatch, Folder, "link")
+    with pytest.raises(Stop):
+        daily.upsert_provisional(Store(spark, root), TODAY, at(TODAY, "23:58"))
+    assert closes() == [2, 1]
+    assert not daily.upsert_provisional(Store(spark, root), TODAY, at(TODAY + DAY, "01:00")).written
+    assert closes() == [2, 1, 3]
+    daily.build_daily_closes(data["minute_bars"], Store(spark, root).daily)
+    assert closes() == [2]
+    with pytest.raises(ValueError, match="is published at"):
+        Store(spark, root, daily_path=tmp_path / "elsewhere")
+
+
+def test_writers_that_race_leave_the_newest_version_at_the_daily_path(spark, tmp_path):
+    def add(symbol: str) -> None:
+        row = frame(spark, [daily_row(symbol, TODAY, False)], DAILY_CLOSES)
+        Store(spark, tmp_path / "store", daily_path=tmp_path / "daily").daily.upsert(row, daily.DAILY_KEY)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(add, "ABCD"))
+    assert pq.read_table(tmp_path / "daily")["symbol"].to_pylist() == list("ABCD")
+
+
 def test_what_others_put_at_the_path_is_never_lost(spark, tmp_path):
     spark.range(7, 8).write.parquet(str(tmp_path / "table"))
     for _ in range(3):

@@ -14,7 +14,7 @@ from candlemill.queries.sql_parts import STORED_DAILY, TICKS
 from candlemill.schemas import DAILY_CLOSES
 from tests import brute_force
 from tests.brute_force import VALID_MILLIS, read
-from tests.building import DAY, TODAY, at, bar, table
+from tests.building import DAY, EPOCH, MILLISECOND, TODAY, at, bar, millis, table
 from tests.comparing import assert_same_rows, records, run_sql
 
 
@@ -79,6 +79,17 @@ def test_backfill_recent_history(result, data_dir):
     assert_same_rows(result, catch_up(data_dir, TODAY)[0])
 
 
+@checks(ingest.overlapping_loads)
+def test_overlapping_loads(result, data_dir):
+    tradable, stored = listed(data_dir), {row["symbol"] for row in read(data_dir, "minute_bars")}
+
+    def is_wanted(symbol, day):
+        start = date(2019, 9, 8) if symbol in tradable else TODAY - DAY * 14 if symbol in stored else TODAY
+        return start <= day < TODAY
+
+    assert_same_rows(result, brute_force.day_totals(data_dir, is_wanted))
+
+
 @checks(ingest.history_inventory)
 def test_history_inventory(result, data_dir):
     history, times = read(data_dir, "minute_bars"), defaultdict(list)
@@ -132,6 +143,23 @@ def test_daily_update(result, data_dir):
     assert_same_rows(result, merged(data_dir, catch_up(data_dir, TODAY)[1]))
 
 
+@checks(rollups.keep_daily_published)
+def test_keep_daily_published(result, data_dir):
+    history = read(data_dir, "minute_bars")
+
+    def updated(daily, now):
+        today, start = now.date(), now.date() - DAY * 14
+        history.extend(brute_force.load(data_dir, history, {row["symbol"] for row in history}, start, today, now)[1])
+        window = table([row for row in history if start <= row["file_date"] < today])
+        rows = daily + sql_rows(data_dir, rollups.BUILD_DAILY_CLOSES_SQL, minute_bars=window)
+        return list({(row["date"], row["symbol"]): row for row in rows}.values())
+
+    first = updated(sql_rows(data_dir, f"SELECT * FROM {STORED_DAILY}"), at(TODAY, "23:30"))
+    second = sql_rows(data_dir, rollups.UPSERT_PROVISIONAL_SQL, daily_closes=table(first, DAILY_CLOSES))
+    editions = first, second, updated(second, at(TODAY + DAY, "05:00"))
+    assert_same_rows(result, [{"edition": number, **row} for number, rows in enumerate(editions, 1) for row in rows])
+
+
 @checks(rollups.midnight_rollover)
 def test_midnight_rollover(result, data_dir):
     outcomes, window = catch_up(data_dir, TODAY + DAY)
@@ -172,6 +200,23 @@ def test_scan_path_layout(result, data_dir):
     assert_same_rows(result, expected)
 
 
+@checks(ingest.export_legacy_store)
+def test_export_legacy_store(result, data_dir):
+    files, expected = defaultdict(list), []
+    for row in sorted(read(data_dir, "minute_bars"), key=lambda row: row["open_time"] or at(TODAY)):
+        if row["file_date"] < TODAY:
+            files[f"historical/{row['symbol']}/1m/{row['file_date']}.parquet"].append(row)
+    for row in sorted(read(data_dir, "live_bars"), key=lambda row: row["row_no"]):
+        files[f"live/{row['symbol']}/{row['tier'].replace('current', 'current_bar')}.parquet"].append(row)
+    for path, rows in files.items():
+        times = [EPOCH + MILLISECOND * millis(row["open_time"]) for row in rows if row["open_time"]]
+        if rows[0]["symbol"].isascii() and rows[0]["symbol"].isalnum():
+            edges = {"first_time": times[0] if times else None, "last_time": times[-1] if times else None}
+            described = {"file_path": path, "time_type": "timestamp_ms", "num_rows": len(rows), **edges}
+            expected.append({**described, "dollar_volume": brute_force.dollar_volume(rows)})
+    assert_same_rows(result, expected)
+
+
 def old_history(data_dir):
     bars = brute_force.old_bars(read(data_dir, "store_files"))
     return [row for row in bars if row.pop("tier") == "history" and row["open_time"] is not None]

@@ -19,7 +19,7 @@ from candlemill.sources import archives, feed, files, legacy, tables
 from candlemill.sources.dataset import Dataset
 from candlemill.sources.files import Folder
 from candlemill.sources.sql import run_sql
-from candlemill.sources.store import Store, daily_table
+from candlemill.sources.store import DailyTable, Store
 from tests import brute_force
 from tests.awkward import odd_payloads
 from tests.building import DAY, TODAY, YESTERDAY, archive, at, bar, daily_row, frame, message, sidecar, store_file
@@ -56,9 +56,9 @@ def test_an_upsert_rewrites_only_its_months_and_earlier_readers_keep_their_view(
 
 def test_a_writer_retires_its_own_superseded_versions_and_no_others(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "RETENTION_SECONDS", 0)
-    daily_table(spark, str(tmp_path)).replace(daily_frame(spark, daily_row("A", TODAY, True)))
+    DailyTable(spark, str(tmp_path)).replace(daily_frame(spark, daily_row("A", TODAY, True)))
     from_another_run = set(tmp_path.rglob("*"))
-    table = daily_table(spark, str(tmp_path))
+    table = DailyTable(spark, str(tmp_path))
     for day, close in ((TODAY - DAY * 40, 2.0), (TODAY, 3.0), (TODAY, 4.0)):
         table.upsert(daily_frame(spark, daily_row("A", day, False, close)), ["date", "symbol"])
     assert sorted(column(table.read(), "close")) == [2, 4]
@@ -69,13 +69,14 @@ def test_a_writer_retires_its_own_superseded_versions_and_no_others(spark, tmp_p
 def test_writers_that_race_all_keep_their_changes(spark, tmp_path):
     def add(symbol: str) -> None:
         row = daily_frame(spark, daily_row(symbol, TODAY, False))
-        daily_table(spark, str(tmp_path)).upsert(row, ["date", "symbol"])
+        DailyTable(spark, str(tmp_path)).upsert(row, ["date", "symbol"])
 
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(add, "ABCD"))
-    table = daily_table(spark, str(tmp_path))
+    table = DailyTable(spark, str(tmp_path))
     assert sorted(column(table.read(), "symbol")) == list("ABCD")
-    assert len(table.unused_paths()) == len(list(tmp_path.glob("data/*"))) - 1 >= 3
+    assert sum("/data/" in path for path in table.unused_paths()) == len(list(tmp_path.glob("data/*"))) - 1 >= 3
+    assert sum("/versions/" in path for path in table.unused_paths()) == 3
 
 
 def test_of_jobs_that_create_one_file_at_once_exactly_one_succeeds(spark, tmp_path):
@@ -94,7 +95,9 @@ def test_a_log_of_many_appends_has_few_files_to_read(spark, tmp_path, monkeypatc
     monkeypatch.setattr(files, "RETENTION_SECONDS", 0)
     for number in (20, 21):
         writer.append(spark.range(number, number + 1))
-    assert len(list(tmp_path.rglob("*.parquet"))) == 4 and reader.entries([TODAY]).count() == 22
+    assert len(reader.entries().inputFiles()) == 4 and reader.entries([TODAY]).count() == 22
+    # The writer has merged the other job's append too, but removes only its own.
+    assert len(list(tmp_path.rglob("*.parquet"))) == 5 and len(writer.unused_paths()) == 1
 
 
 def test_a_stream_that_was_reset_is_refused_instead_of_skipped():
@@ -115,9 +118,7 @@ def test_history_refuses_today_and_never_changes_a_stored_day(spark, store):
     with pytest.raises(ValueError):
         store.history.append(frame(spark, [bar("A", at(YESTERDAY)), bar("A", at(TODAY))]), TODAY)
     with pytest.raises(PySparkException):
-        store.history.write_new_days(
-            frame(spark, [bar("A", at(YESTERDAY)), bar("A", at(TODAY))], schemas.HISTORY), TODAY
-        )
+        store.history.stage(frame(spark, [bar("A", at(YESTERDAY)), bar("A", at(TODAY))], schemas.HISTORY), TODAY)
     assert store.history.read().isEmpty()
     store.history.append(frame(spark, [bar("A", at(YESTERDAY), 1.0)]), TODAY)
     store.history.append(frame(spark, [bar("A", at(YESTERDAY, "05:00"), 2.0), bar("B", at(YESTERDAY), 3.0)]), TODAY)

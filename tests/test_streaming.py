@@ -18,6 +18,7 @@ from candlemill.sources.files import Folder
 from candlemill.sources.store import Store
 from candlemill.sources.tables import AppendLog, VersionedTable
 from candlemill.streaming import aggregates, closes, deployment, gaps, live, stalls, ticks
+from candlemill.streaming.runner import await_all
 from tests.brute_force import read
 from tests.building import DAY, MINUTE, TODAY, YESTERDAY, at, bar, event, land, message, page
 from tests.comparing import assert_same_rows, column, records, run_sql
@@ -52,7 +53,7 @@ class Replay:
         start(self.data.stream(self.name)).awaitTermination()
 
     def pages(self):
-        return self.data["rest_pages"]
+        return self.data.stream("rest_pages")
 
     def expected(self, statement: str):
         return run_sql(self.source, statement)
@@ -95,16 +96,17 @@ def test_the_buffer_pushes_out_what_arrived_first(spark, replay, monkeypatch, me
     assert_same_rows(buffer.read(), replay.expected(streams.STREAM_INTRADAY_BUFFER_SQL.replace("<= 1440", "<= 25")))
 
 
-@pytest.mark.parametrize("after", [False, True], ids=["before its state is saved", "after its state is saved"])
+@pytest.mark.parametrize("after", [False, True], ids=["before its gaps are saved", "after its gaps are saved"])
 def test_each_gap_is_reported_once(store, replay, monkeypatch, after):
-    stop_once(monkeypatch, VersionedTable, "replace", call=2, after=after)
+    stop_once(monkeypatch, AppendLog, "append", call=2, after=after)
     replay.run_with_a_stop(lambda messages: gaps.start_gap_detection(store, messages))
     assert_same_rows(store.live.gaps.read(), replay.expected(streams.STREAM_GAP_DETECT_SQL))
+    assert [path.name for path in Path(store.root, "live").iterdir()] == ["gaps"]
 
 
 def test_gap_filling(store, replay, monkeypatch):
     stop_once(monkeypatch, AppendLog, "append", call=4, after=True)
-    replay.run_with_a_stop(lambda messages: gaps.start_gap_filling(store, messages, replay.pages))
+    replay.run_with_a_stop(lambda messages: gaps.start_gap_filling(store, messages, replay.pages()))
     assert_same_rows(store.live.closed_bars().drop("landed_at"), replay.expected(streams.STREAM_GAP_FILL_SQL))
 
 
@@ -115,7 +117,7 @@ def test_the_live_job_and_its_hooks(store, replay, monkeypatch):
         lambda messages: live.follow_feed(
             store,
             messages,
-            replay.pages,
+            replay.pages(),
             symbols=stored_symbols(replay.data["minute_bars"]),
             on_tick=lambda rows: seen_ticks.update(column(rows, "seq")),
             on_bar=lambda rows: seen_bars.update((row["symbol"], row["open_time"]) for row in records(rows)),
@@ -129,14 +131,17 @@ def test_the_live_job_and_its_hooks(store, replay, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "step", [("replace_where", 1), ("replace", 2)], ids=["after publishing", "after its state is saved"]
+    "step", [("replace_where", 1), ("upsert", 2)], ids=["after publishing", "after its running bars are saved"]
 )
 def test_provisional_closes(spark, replay, monkeypatch, step):
-    store = Store(spark, replay.location, replay.data)
+    store = Store(spark, replay.location, replay.data, daily_path=f"{replay.location}/published")
     stop_once(monkeypatch, VersionedTable, *step, after=True)
     replay.run_with_a_stop(lambda messages: closes.start_provisional_closes(store, messages))
     assert_same_rows(store.daily.read(), replay.expected(streams.STREAM_PROVISIONAL_CLOSE_SQL))
     assert column(closes.snapshot_log(store).read().orderBy("date"), "skip_reason") == [daily.STALE_FEED, None, None]
+    running = closes.provisional_snapshots(store).running_bars()
+    assert_same_rows(running, replay.expected(streams.STREAM_RUNNING_DAILY_SQL))
+    assert_same_rows(spark.read.parquet(f"{replay.location}/published"), store.daily.read())
 
 
 def test_resampling(spark, replay, monkeypatch):
@@ -185,7 +190,7 @@ def test_an_alert_opens_during_the_silence_and_only_a_newer_bar_closes_it(spark,
 
 def test_pages_that_land_after_the_feed_has_ended_refill_its_gaps(spark, datasets, store, tmp_path, monkeypatch):
     replay = Replay(spark, datasets["awkward"], tmp_path, "late_pages", "landed_at")
-    gaps.start_gap_filling(store, replay.data.stream("feed_messages"), replay.pages).awaitTermination()
+    gaps.start_gap_filling(store, replay.data.stream("feed_messages"), replay.pages()).awaitTermination()
     stop_once(monkeypatch, AppendLog, "append", call=2, after=True)
     replay.run_with_a_stop(lambda pages: gaps.start_refills(store, pages))
     assert_same_rows(store.live.closed_bars(), replay.expected(streams.REFILL_GAPS_SQL))
@@ -201,7 +206,7 @@ def test_a_live_tier_refuses_a_second_kind_of_job(store, dataset_of):
 
 def test_a_live_batch_with_rejects_gaps_and_fills_runs_few_spark_jobs(spark, store, datasets):
     data = Dataset(spark, datasets["awkward"])
-    query = live.follow_feed(store, data.stream("feed_messages"), lambda: data["rest_pages"])
+    query = live.follow_feed(store, data.stream("feed_messages"), data.stream("rest_pages"))
     query.awaitTermination()
     assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) <= 14
 
@@ -209,7 +214,9 @@ def test_a_live_batch_with_rejects_gaps_and_fills_runs_few_spark_jobs(spark, sto
 def test_scheduled_updates_and_snapshots_survive_a_stop(spark, replay, monkeypatch):
     store = Store(spark, replay.location, replay.data)
     stop_once(monkeypatch, deployment, "upsert_daily", call=2)
-    replay.run_with_a_stop(lambda _: deployment.start_with_scheduled_updates(store, replay.data))
+    with pytest.raises(StreamingQueryException, match="Stop"):
+        await_all(*deployment.start_with_scheduled_updates(store, replay.data))
+    await_all(*deployment.start_with_scheduled_updates(store, replay.data))
     assert_same_rows(store.daily.read(), deployed_daily_table(replay.source))
     assert deployment.update_log(store).read().count() == 9 and closes.snapshot_log(store).read().count() == 3
     assert store.live.today() == TODAY and "fill" in column(store.live.closed_bars(), "source")
@@ -258,7 +265,7 @@ def test_midnight_clears_the_intraday_tier_and_late_pages_fill_old_gaps(store_of
     store = store_of(minute_bars=[bar("A", at(YESTERDAY - DAY))])
 
     def follow():
-        live.start_live_store(store, data.stream("feed_messages"), lambda: data["rest_pages"]).awaitTermination()
+        live.start_live_store(store, data.stream("feed_messages"), data.stream("rest_pages")).awaitTermination()
         return sorted(column(store.live.read(), "tier"))
 
     assert follow() == ["current", "intraday", "intraday"]
