@@ -13,19 +13,26 @@ from pyspark.sql import DataFrame, GroupedData
 
 from candlemill.llm.texts import scramble, slices
 
-# Gives three arrays for some texts: 64-bit keys, the row of each, and a non-negative mark of the caller's choice.
+# Gives three arrays for some texts: 64-bit keys, the row of each, and a mark of the caller's, below 2 ** 40.
 Extractor = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 KEYS_PER_TASK = 1_000_000
 
+# While a mark travels, the bits above these hold its text's part.
+_MARK_BITS = 40
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins, followed by the length."""
-    is_start = np.ones(len(values) + 1, bool)
-    is_start[1:-1] = values[1:] != values[:-1]
+
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows begins, followed by the length."""
+    is_start = np.ones(len(columns[0]) + 1, bool)
+    is_start[1:-1] = np.any([values[1:] != values[:-1] for values in columns], axis=0)
     return np.flatnonzero(is_start).astype(np.int32)
 
 
+def _text_hashes(ids: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    return ids ^ marks >> _MARK_BITS << _MARK_BITS
+
+
 def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The keys that occur more than once, and which entries have one."""
     ordered = np.sort(keys)
@@ -54,20 +61,21 @@ def _by_key(keys: np.ndarray, ids: np.ndarray, marks: np.ndarray, buckets: int)
     """Deal entries out by key.
 
     An entry whose key repeats within this task is decided already. It is flagged by a negative mark and travels by
-    its document, and its key's bucket gets a single stand-in, so even a key in every text makes no bucket large.
+    its text, and its key's bucket gets a single stand-in, so even a key in every text makes no bucket large.
     """
     repeated, is_decided = _repeated(keys)
     entries = {"keys": keys, "ids": ids, "marks": np.where(is_decided, ~marks, marks)}
-    loads = (np.where(is_decided, keys ^ ids, keys), entries), (repeated, {"stand_ins": repeated})
+    loads = (np.where(is_decided, keys ^ _text_hashes(ids, marks), keys), entries), (repeated, {"stand_ins": repeated})
     return _parcels(buckets, *loads).to_batches()
 
 
 def _send(batches: Iterator[pa.RecordBatch], extract: Extractor, buckets: int) -> Iterator[pa.RecordBatch]:
     held, count = [], 0
     for batch in batches:
-        for part in slices(batch["text"]):
-            keys, rows, marks = extract(batch["text"][part])
-            held.append((keys.view(np.int64), batch["doc_id"][part].to_numpy()[rows], marks))
+        for some in (batch[portion] for portion in slices(batch["text"])):
+            keys, rows, marks = extract(some["text"])
+            ids, parts = (some[name].to_numpy()[rows] for name in ("doc_id", "part"))
+            held.append((keys.view(np.int64), ids, parts << _MARK_BITS | marks))
             count += len(keys)
             if count >= KEYS_PER_TASK:
                 yield from _by_key(*map(np.concatenate, zip(*held)), buckets)
@@ -77,30 +85,35 @@ def _send(batches: Iterator[pa.RecordBatch], extract: Extractor, buckets: int) -
 
 
 def _keep_repeated(parcels: pa.Table, buckets: int) -> pa.Table:
-    """The entries of one bucket whose keys repeat, dealt out anew by document."""
+    """The entries of one bucket whose keys repeat, dealt out anew by text."""
     keys, ids, marks, stand_ins = _opened(parcels)
     is_open = marks >= 0
     is_kept = ~is_open
     is_kept[is_open] = _repeated(np.concatenate([keys[is_open], stand_ins]))[1][: is_open.sum()]
-    return _parcels(buckets, (ids[is_kept], {"ids": ids[is_kept], "marks": np.maximum(marks, ~marks)[is_kept]}))
+    ids, marks = ids[is_kept], np.maximum(marks, ~marks)[is_kept]
+    return _parcels(buckets, (_text_hashes(ids, marks), {"ids": ids, "marks": marks}))
 
 
-def _per_document(parcels: pa.Table) -> pa.Table:
+def _per_text(parcels: pa.Table) -> pa.Table:
     ids, marks = _opened(parcels)
-    order = np.argsort(ids)
-    runs = _run_starts(ids[order])
-    return pa.table({"doc_id": ids[order[runs[:-1]]], "marks": pa.ListArray.from_arrays(runs, marks[order])})
+    order = np.lexsort((marks >> _MARK_BITS, ids))
+    ids, (parts, marks) = ids[order], np.divmod(marks[order], 2**_MARK_BITS)
+    runs = _run_starts(ids, parts)
+    firsts = runs[:-1]
+    return pa.table({"doc_id": ids[firsts], "part": parts[firsts], "marks": pa.ListArray.from_arrays(runs, marks)})
 
 
 def repeated_marks(texts: DataFrame, extract: Extractor, expected_keys: float) -> DataFrame:
-    """For each ``doc_id`` that has any, the ``marks`` of those keys of its ``text`` that occur twice or more.
+    """For each ``doc_id`` and ``part`` that has any, the ``marks`` of its ``text``'s keys that occur twice or more.
 
+    A long document may come in several parts, which then never meet in one row; without that column it is part 0.
     Keys travel as arrays, which costs a fraction of a row for each. ``expected_keys`` only sets the number of tasks.
     """
     buckets = max(math.ceil(expected_keys / KEYS_PER_TASK), texts.sparkSession.sparkContext.defaultParallelism)
     entries = "ids array<long>, marks array<long>"
     # Where an entry goes depends on its neighbours, so a task that is run again must see the same order.
-    ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id")
+    part = "bigint(part)" if "part" in texts.columns else "0L"
+    ordered = texts.selectExpr("doc_id", f"{part} AS part", "text").sortWithinPartitions("doc_id", "part")
     sent = ordered.mapInArrow(
         partial(_send, extract=extract, buckets=buckets),
         f"bucket int, keys array<long>, {entries}, stand_ins array<long>",
@@ -113,4 +126,4 @@ def repeated_marks(texts: DataFrame, extract: Extractor, expected_keys: float) -
         return _keep_repeated(parcels, buckets)
 
     kept = by_bucket(sent).applyInArrow(keep_repeated, f"bucket int, {entries}")
-    return by_bucket(kept).applyInArrow(_per_document, "doc_id long, marks array<long>")
+    return by_bucket(kept).applyInArrow(_per_text, "doc_id long, part long, marks array<long>")

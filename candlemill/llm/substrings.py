@@ -4,7 +4,8 @@ Shuffling every suffix would move a hundred times the corpus, so the array is sp
 
 1. Each window of ``length`` bytes picks an *anchor* inside itself, the start of its substring with the least hash.
    Equal windows pick the same place, and one anchor serves about thirty neighbouring windows. An anchor whose
-   substring occurs only once can serve no repeat and is dropped.
+   substring occurs only once can serve no repeat and is dropped. A run with a short period would have an anchor in
+   every period, so its windows are compared with those one period earlier on the spot, and it becomes one interval.
 2. Sampled splitters range-partition the suffixes at the other anchors by their leading bytes. Each bucket is
    sorted by multikey quicksort, as are the bytes that precede the anchors. Two windows are equal exactly if their
    anchors agree far enough in both directions, which the prefix lengths of neighbours tell.
@@ -12,7 +13,8 @@ Shuffling every suffix would move a hundred times the corpus, so the array is sp
    tasks. The first occurrences in such runs are compared across the boundaries: they are partitioned again by the
    preceding bytes, and the few that lie at an edge once more are grouped by their whole window.
 
-Hashes only choose what is compared; every verdict comes from the bytes.
+Long texts are searched as overlapping parts, so no row or group of the search grows with one document. Hashes only
+choose what is compared; every verdict comes from the bytes.
 """
 
 from __future__ import annotations
@@ -38,21 +40,29 @@ from candlemill.llm.texts import GOLDEN_RATIO, as_binary, as_spans, bounds_of, f
 
 MATCH_BYTES = 100
 SUFFIXES_PER_BUCKET = 100_000
+# A part of a text has the windows that start in this many of its bytes.
+PART_BYTES = 2**18
 
 # Windows are hashed in portions that fit the processor's cache.
 _WINDOWS_AT_ONCE = 2**15
 _SUFFIXES_AT_ONCE = 2**15
 _PLACE_BITS = np.uint64(2**24 - 1)
 
+# A mark has a place in its part above these bits. Below, an anchor has the distances of its nearest and its farthest
+# window in six bits each, and an interval has a flag and its size.
+_PLACE_SHIFT = 20
+_IS_INTERVAL = 2**19
+
 # Bit d of ``windows`` stands for the window that starts d bytes before the anchor; ``behind`` runs backwards.
 _SUFFIXES = "doc_id long, anchor long, windows long, ahead binary, behind binary"
 
 
 @dataclass(frozen=True)
 class _Anchoring:
-    """How windows of ``length`` bytes choose their anchors."""
+    """How windows of ``length`` bytes choose their anchors, in texts that are cut every ``part_bytes``."""
 
     length: int
+    part_bytes: int = PART_BYTES
 
     @property
     def choices(self) -> int:
@@ -79,8 +89,22 @@ class _Anchoring:
         places = (least[firsts] & _PLACE_BITS).astype(np.int64)
         return hashes[places], places, firsts, np.append(firsts[1:], len(least)) - 1
 
+    def _is_periodic(self, data: np.ndarray, periods: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """Whether all windows of each anchor equal those its period earlier. A period of zero is none."""
+        is_periodic = np.zeros(len(periods), bool)
+        for period in np.unique(periods[periods > 0]):
+            own = np.flatnonzero(periods == period)
+            starts, ends = firsts[own] - period, lasts[own] + self.length - period
+            matches = np.flatnonzero(data[starts[0] : ends[-1]] == data[starts[0] + period : ends[-1] + period])
+            found = np.searchsorted(matches, ends - starts[0]) - np.searchsorted(matches, starts - starts[0])
+            is_periodic[own] = found == ends - starts
+        return is_periodic
+
     def anchors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each anchor's hash, its row, and a mark of its place and of its nearest and farthest window."""
+        """The key, the row and the mark of each anchor and of each periodic interval.
+
+        An interval is a repeat for certain. It is given twice, so that it counts as one.
+        """
         data, bounds = flat_bytes(texts)
         found = [(np.empty(0, np.uint64), *[bounds[:0]] * 3)]
         for start in range(0, len(data) - self.length + 1, _WINDOWS_AT_ONCE):
@@ -89,9 +113,17 @@ class _Anchoring:
         hashes, places, firsts, lasts = map(np.concatenate, zip(*found))
         rows = np.searchsorted(bounds, places, "right") - 1
         firsts, lasts = np.maximum(firsts, bounds[rows]), np.minimum(lasts, bounds[rows + 1] - self.length)
-        marks = (places - bounds[rows]) << 12 | (places - lasts) << 6 | (places - firsts)
         in_one_text = firsts <= lasts
-        return hashes[in_one_text], rows[in_one_text], marks[in_one_text]
+        hashes, places, rows, firsts, lasts = (values[in_one_text] for values in (hashes, places, rows, firsts, lasts))
+
+        origins, periods = bounds[rows], places - np.roll(places, 1)
+        may_recur = (hashes == np.roll(hashes, 1)) & (periods <= self.choices) & (firsts - periods >= origins)
+        is_periodic = self._is_periodic(data, periods * may_recur, firsts, lasts)
+        covered = rows, firsts - origins, lasts - origins + self.length
+        owners, starts, ends = merge_spans(*(values[is_periodic] for values in covered))
+        intervals = np.zeros(len(owners), np.uint64), owners, starts << _PLACE_SHIFT | _IS_INTERVAL | ends - starts
+        anchors = hashes, rows, (places - origins) << _PLACE_SHIFT | (places - lasts) << 6 | (places - firsts)
+        return tuple(np.concatenate([own[~is_periodic], more, more]) for own, more in zip(anchors, intervals))
 
     def suffixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The bytes around each marked anchor; those that none of its windows covers are zero."""
@@ -102,14 +134,14 @@ class _Anchoring:
             all_rows, all_marks = pc.list_parent_indices(batch["marks"]).to_numpy(), batch["marks"].flatten().to_numpy()
             for start in range(0, len(all_rows), _SUFFIXES_AT_ONCE):
                 rows, marks = all_rows[start : start + _SUFFIXES_AT_ONCE], all_marks[start : start + _SUFFIXES_AT_ONCE]
-                places, nearest, farthest = marks >> 12, marks >> 6 & 63, marks & 63
+                places, nearest, farthest = marks >> _PLACE_SHIFT, marks >> 6 & 63, marks & 63
                 steps = np.arange(-reach, self.length)
                 is_covered = (steps >= -farthest[:, None]) & (steps < self.length - nearest[:, None])
                 context = around[bounds[rows] + places] * is_covered
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"].take(rows),
-                        "anchor": places,
+                        "anchor": batch["part"].to_numpy()[rows] * self.part_bytes + places,
                         "windows": (2 << farthest) - (1 << nearest),
                         "ahead": _as_strings(context[:, reach:]),
                         "behind": _as_strings(context[:, reach - 1 :: -1]),
@@ -165,8 +197,17 @@ def _repeated_spans(texts: DataFrame, total_bytes: int, anchoring: _Anchoring, p
         compare = partial(_Anchoring.compare, anchoring, direction=direction)
         return settle(buckets.mapInArrow(compare, f"{_SUFFIXES}, start long, end long"))
 
-    marked = settle(repeated_marks(texts, anchoring.anchors, 2 * total_bytes / anchoring.choices))
-    suffixes = texts.join(marked, "doc_id").mapInArrow(partial(_Anchoring.suffixes, anchoring), _SUFFIXES)
+    numbered = texts.selectExpr("*", f"explode(sequence(0, greatest(length(text) - 1, 0) div {PART_BYTES})) AS part")
+    excerpt = f"substring(text, int(part * {PART_BYTES} + 1), {PART_BYTES + anchoring.length - 1}) AS text"
+    parts = numbered.selectExpr("doc_id", "part", excerpt)
+    repeated = settle(repeated_marks(parts, anchoring.anchors, 2 * total_bytes / anchoring.choices))
+    periodic = (
+        repeated.selectExpr("*", f"explode(filter(marks, mark -> mark & {_IS_INTERVAL} != 0)) AS mark")
+        .selectExpr("*", f"part * {PART_BYTES} + shiftright(mark, {_PLACE_SHIFT}) AS start")
+        .selectExpr("doc_id", "start", f"start + mark % {_IS_INTERVAL} AS end")
+    )
+    marked = repeated.withColumn("marks", F.expr(f"filter(marks, mark -> mark & {_IS_INTERVAL} = 0)"))
+    suffixes = parts.join(marked, ["doc_id", "part"]).mapInArrow(partial(_Anchoring.suffixes, anchoring), _SUFFIXES)
     within = compared(suffixes, marked.agg(F.sum(F.size("marks"))).first()[0] or 0, 0)
     at_edges = within.where("windows > 0").drop("start", "end")
     across = compared(at_edges, at_edges.count(), 1)
@@ -179,7 +220,21 @@ def _repeated_spans(texts: DataFrame, total_bytes: int, anchoring: _Anchoring, p
         .where("occurrence > 1")
         .selectExpr("doc_id", "anchor - back AS start", f"anchor - back + {anchoring.length} AS end")
     )
-    return within.unionByName(across).where("end > 0").select(*at_corners.columns).unionByName(at_corners)
+    in_buckets = within.unionByName(across).where("end > 0").select(*at_corners.columns)
+    return in_buckets.unionByName(at_corners).unionByName(periodic)
+
+
+def _merged_within_parts(spans: DataFrame) -> DataFrame:
+    """Make one of the spans that start in the same part and overlap, so that a document gets back few of them."""
+    in_order = "PARTITION BY doc_id, part ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return (
+        spans.selectExpr("*", f"start div {PART_BYTES} AS part")
+        .selectExpr("*", f"start > max(end) OVER ({in_order} 1 PRECEDING) AS is_apart")
+        .selectExpr("*", f"count_if(is_apart) OVER ({in_order} CURRENT ROW) AS run")
+        .groupBy("doc_id", "part", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .select(*spans.columns)
+    )
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> dict[str, object]:
@@ -206,10 +261,11 @@ def remove_repeats(documents: DataFrame, length: int = MATCH_BYTES, per_bucket:
 
     A null text is empty, and texts shorter than ``length`` lose nothing. Order needs ids: rows without one are left
     out, and of rows that share one, that with the greatest text counts. Other columns are ignored, and no rows
-    give no rows. ``per_bucket`` only sets the size of tasks.
+    give no rows. A very long text, periodic or not, is searched in parts and only cut as a whole. ``per_bucket`` only
+    sets the size of tasks.
     """
-    if length < 20:
-        raise ValueError("Matches must have at least 20 bytes.")
+    if not 20 <= length <= 2**16:
+        raise ValueError("Matches must have from 20 to 65,536 bytes.")
     documents = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
     texts = documents.select("doc_id", bytes_of("text").alias("text"))
 
@@ -223,9 +279,10 @@ def remove_repeats(documents: DataFrame, length: int = MATCH_BYTES, per_bucket:
     copies = digests.join(lookup_side(groups.where("rows > 1")), "digest").where("doc_id > first")
     copies = lookup_side(copies.selectExpr("doc_id", "0L AS start", "size AS end"))
 
-    total_bytes = digests.agg(F.sum("size")).first()[0] or 0
-    spans = _repeated_spans(texts.join(copies, "doc_id", "left_anti"), total_bytes, _Anchoring(length), per_bucket)
-    listed = spans.unionByName(copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    total_bytes, anchoring = digests.agg(F.sum("size")).first()[0] or 0, _Anchoring(length, PART_BYTES)
+    spans = _repeated_spans(texts.join(copies, "doc_id", "left_anti"), total_bytes, anchoring, per_bucket)
+    spans = _merged_within_parts(spans).unionByName(copies)
+    listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     schema = f"n_bytes long, n_removed long, removed {SPANS}, kept binary"
     cut = annotate(texts.join(listed, "doc_id", "left"), _cut, schema, F.col("text"), F.coalesce("spans", F.array()))
     return cut.drop("text", "spans")

@@ -6,9 +6,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from candlemill.llm import queries
+from candlemill.llm import queries, substrings
 from candlemill.llm.multikey import multikey_quicksort, ranks_and_overlaps
 from candlemill.llm.substrings import remove_repeats
 from tests.llm.corpus import ODD_ROWS, frame, keyed, prose, with_columns
@@ -50,6 +51,27 @@ def test_removal_equals_a_lookup_of_every_window(spark, length, per_bucket):
     assert sorted(remove_repeats(documents, length, per_bucket).collect()) == every_window(rows, length)
 
 
+def test_periodic_runs_and_matches_across_the_parts_of_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "PART_BYTES", 700)
+    units = [" ", "abc", "é", *(prose(size, 60)[:size] for size in (7, 39, 40, 61, 62, 150))]
+    texts = [prose(unit, 30) + unit * (5_000 // len(unit)) + prose(unit, 130) + unit * 9 for unit in units]
+    texts += [" " * size + "!" for size in (99, 100, 101)] + ["".join(f"{'-' * size}{size}" for size in range(90, 130))]
+    texts += [prose("shifted", 900)[start:] for start in (0, 1, 650)] + ["cab" * 40, "z" * 700, "y" * 799]
+    rows = list(enumerate(texts))
+    assert sorted(remove_repeats(frame(spark, rows)).collect()) == every_window(rows, 100)
+
+
+@pytest.mark.parametrize("unit", [b" ", b"abc", b"0123456789"])
+def test_a_periodic_run_has_a_handful_of_marks(unit):
+    part = (unit * substrings.PART_BYTES)[: substrings.PART_BYTES]
+    assert len(substrings._Anchoring(100).anchors(pa.array([part]))[0]) < 10
+
+
+def test_a_text_of_twelve_million_spaces(spark):
+    (row,) = remove_repeats(spark.sql("SELECT 1 AS doc_id, space(int(12000000 + id)) AS text FROM range(1)")).collect()
+    assert row == (1, 12_000_000, 11_999_999, [(1, 12_000_000)], b" ")
+
+
 def test_the_query(spark, corpus_dir, corpus_rows):
     expected = [(*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in every_window(corpus_rows, 100)]
     assert sorted(queries.repeated_passages(spark, corpus_dir).collect()) == expected
