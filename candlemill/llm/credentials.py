@@ -2,7 +2,8 @@
 
 Some patterns are secrets by themselves. Others are weak: a user name, a URL or a random-looking word is usually
 harmless, but not beside the rest of a login. A weak candidate is reported only if an interval join finds a
-complementary part close by in the same paragraph. Only DataFrame functions are used.
+complementary part close by in the same paragraph. A URL that holds a login counts as three such parts. Only DataFrame
+functions are used.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ class Pattern(NamedTuple):
         group: The group of ``regex`` that is reported; it must end where the match ends.
         least: Matches whose group is shorter are dropped.
         needs: Every match has one of these strings, so texts without any need no search.
+        closer: What ``regex`` demands after a match, without taking it.
     """
 
     kind: str
@@ -40,11 +42,18 @@ class Pattern(NamedTuple):
     group: int = 0
     least: int = 1
     needs: tuple[str, ...] = ()
+    closer: str = ""
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _SIGNS = (":", "=")
+_SCHEME = ("://",)
 _OPAQUE = "[A-Za-z0-9+/_-]"
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
+# A quoted value ends with its quote. Another ends at white space, or at a comma or semicolon before the next setting.
+_WHOLE_VALUE = r"""(?<=")[^"\n]+|(?<=')[^'\n]+|[^\s"',;]++(?:[,;]++(?!\w++[:=])[^\s"',;]++)*+"""
+_AUTHORITY = r"""[^\s/"'<>]"""
+_URL_USER = r"""[^\s/"'<>:@]"""
 
 
 def _setting(names: str, value: str) -> str:
@@ -53,9 +62,7 @@ def _setting(names: str, value: str) -> str:
 
 # Spans with the same start are reported in this order.
 PATTERNS = (
-    Pattern(
-        "assign", "secret", True, f"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", 2, 6, _SIGNS
-    ),
+    Pattern("assign", "secret", True, f"(?i)({_SECRET_NAMES}){_IS}([A-Za-z0-9+/_.=-]+)", 2, 6, _SIGNS),
     Pattern("access", "identifier", True, "AKIA[A-Z0-9]{16,}", needs=("AKIA",)),
     Pattern("hex", "secret", True, "[0-9a-f]{24,}"),
     Pattern(
@@ -67,14 +74,31 @@ PATTERNS = (
         3,
         _SIGNS,
     ),
-    Pattern("passphrase", "secret", False, _setting("pwd|pass(?:phrase)?|pin|key", r"""[^\s"',;]"""), 2, 4, _SIGNS),
+    Pattern(
+        "passphrase",
+        "secret",
+        False,
+        f"(?i)({_SECRET_NAMES}|(?<![a-z0-9])(?:pwd|pass(?:phrase)?|pin|key)){_IS}({_WHOLE_VALUE})",
+        2,
+        4,
+        _SIGNS,
+    ),
     Pattern(
         "opaque",
         "secret",
         False,
         f"(?<!{_OPAQUE})(?={_OPAQUE}{{20}})(?={_OPAQUE}*[0-9])(?={_OPAQUE}*[a-z])(?={_OPAQUE}*[A-Z]){_OPAQUE}+=*",
     ),
-    Pattern("url", "endpoint", False, r"""(?i)\b[a-z][a-z0-9+]{1,19}://[^\s"'<>]*[a-z0-9/]""", needs=("://",)),
+    Pattern(
+        "url",
+        "endpoint",
+        False,
+        rf"""(?i)\b[a-z][a-z0-9+]{{1,19}}://(?!{_URL_USER}*+:{_AUTHORITY}+@)[^\s"'<>]*[a-z0-9/]""",
+        needs=_SCHEME,
+    ),
+    Pattern("url_user", "identifier", False, f"(?<=://){_URL_USER}++(?=:{_AUTHORITY}+@)", needs=_SCHEME),
+    Pattern("url_password", "secret", False, f"://{_URL_USER}*+:({_AUTHORITY}+)(?=@)", 1, needs=_SCHEME, closer="@"),
+    Pattern("url_host", "endpoint", False, f"://{_URL_USER}*+:{_AUTHORITY}+@([\\w.:-]*\\w)", 1, needs=_SCHEME),
     Pattern("host", "endpoint", False, _setting("host(?:name)?|server|endpoint", "[a-z0-9.:/_-]"), 2, 4, _SIGNS),
 )
 # A blank line ends a scope.
@@ -99,7 +123,8 @@ def _steps(rank: int, pattern: Pattern) -> Column:
     """For each match: how far its end is from the end of the one before, and the length of its group."""
 
     def step(match: Column, gap: Column) -> Column:
-        size = F.length(F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match)
+        closed = F.concat(match, F.lit(pattern.closer))
+        size = F.length(F.regexp_extract(closed, pattern.regex, pattern.group) if pattern.group else match)
         return F.struct(
             F.lit(rank).alias("rank"),
             F.lit(pattern.kind).alias("kind"),
@@ -142,6 +167,9 @@ def _candidates(documents: DataFrame) -> DataFrame:
 def _linked(candidates: DataFrame, reach: int) -> DataFrame:
     """The weak candidates that have a complementary part within reach. A part cannot vouch for one it overlaps.
 
+    Nor can bare hex vouch for a URL, since links stand beside commit hashes. But a strong secret vouches for the
+    rest of its own value, where its pattern stopped early.
+
     Texts are divided into stretches as long as the reach, and only parts in the same stretch are compared, so even
     a text that consists of credentials costs linear work.
     """
@@ -153,8 +181,10 @@ def _linked(candidates: DataFrame, reach: int) -> DataFrame:
 
     weak, part = by_stretch(candidates.where("NOT is_strong"), reach), by_stretch(candidates, 0)
     together = " AND ".join(f"weak.{key} = part.{key}" for key in ("doc_id", "text_hash", "scope", "stretch"))
-    condition = f"""{together} AND (weak.role = 'secret') != (part.role = 'secret')
+    complements = f"""(weak.role = 'secret') != (part.role = 'secret') AND NOT (weak.kind = 'url' AND part.kind = 'hex')
         AND greatest(weak.start - part.end, part.start - weak.end) BETWEEN 0 AND {reach}"""
+    continues = "weak.kind = 'passphrase' AND part.is_strong AND weak.start = part.start AND weak.end > part.end"
+    condition = f"{together} AND ({complements} OR {continues})"
     return weak.alias("weak").join(part.alias("part"), F.expr(condition), "left_semi").drop("stretch").distinct()
 
 
@@ -163,7 +193,7 @@ def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
 
     Spans are ordered by start and then as in ``PATTERNS``; those of different kinds may overlap. A null or empty
     text has none. Every row gets its own result, whether its id is null or repeats. An existing ``secrets`` column
-    is replaced and other columns stay. No rows give no rows.
+    is replaced and other columns stay. A very long text is searched whole, in linear time. No rows give no rows.
     """
     candidates = materialize(_candidates(documents))
     reported = candidates.where("is_strong").unionByName(_linked(candidates, reach))

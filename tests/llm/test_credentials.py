@@ -42,7 +42,8 @@ def all_pairs(text: str | None, reach: int) -> tuple:
     def complement(one: tuple, other: tuple) -> bool:
         between = (min(one[2], other[2]), max(one[1], other[1]))
         is_near = 0 <= between[1] - between[0] <= reach and not re.search(r"\n[ \t\r]*\n", text[slice(*between)])
-        return is_near and IS_SECRET[one[0]] != IS_SECRET[other[0]]
+        goes_on = one[0] == "passphrase" and other in strong and one[1] == other[1] and one[2] > other[2]
+        return goes_on or is_near and IS_SECRET[one[0]] != IS_SECRET[other[0]] and (one[0], other[0]) != ("url", "hex")
 
     linked = [span for span in weak if any(complement(span, other) for other in strong + weak)]
     return tuple(sorted(strong + linked, key=lambda span: span[1]))
@@ -53,6 +54,7 @@ def test_spans_equal_a_comparison_of_all_pairs(spark):
     atoms = [
         *("token:", "TOKEN = '", "PassWd=", "api_key\": \"", "apikey", "toKen=", "ſecret=", "abc", "abcdefg", "'"),
         *(ACCESS, ACCESS[:-1], "0a" * 12, "f" * 23, OPAQUE, " user=bob", " pwd: x!y#", " host=db.example:5"),
+        *(" db://al:p@s:s@a.example:1", "@", ";", ",", "!"),
         *(" ftp://a.example/b ", "😀", "é", " ", " " * 9, "\n", "\n \n"),
     ]
     rows = [*ODD_ROWS, *((n % 200 or None, "".join(chance.choices(atoms, k=14))) for n in range(500))]
@@ -73,6 +75,15 @@ def test_weak_parts_are_redacted_only_beside_their_complement(spark):
         "user=bob at https://a.example/b": None,
         f"see https://a.example/{OPAQUE}": None,
         f'token = "{"0a" * 20}"': 'token = "[SECRET]"',
+        "user=bob password=p@ssw0rd!x host=db.example": "user=[SECRET] password=[SECRET] host=[SECRET]",
+        "postgres://admin:madeUpPw9@db.example.com:5432/prod": "postgres://[SECRET]:[SECRET]@[SECRET]/prod",
+        "redis://:m@de:up@cache.example.": "redis://:[SECRET]@[SECRET].",
+        "password=abcdef!tail99 is set": "password=[SECRET] is set",
+        "Server=db.example;dbPassword=a;b,c!;User=bob": "Server=[SECRET];dbPassword=[SECRET];User=[SECRET]",
+        '{"login": "bob", "secret": "two words, more"}': '{"login": "[SECRET]", "secret": "[SECRET]"}',
+        f"Fixed in {'0a' * 20}, see https://docs.example/guide": "Fixed in [SECRET], see https://docs.example/guide",
+        "ssh://git@code.example:22/a and http://a.example:80/@me": None,
+        "The secret: love, they say.": None,
         None: None,
     }
     found = find_secrets(frame(spark, list(enumerate(cases))))
