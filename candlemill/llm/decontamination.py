@@ -110,8 +110,8 @@ def find_contamination(
     ``contaminated``; these replace columns of the same names, and other columns stay.
 
     A null text has no words, in either table. A null item id reads as the empty string, and items that share an id
-    count as one. Each document is judged by itself, whatever its id. An empty benchmark hits nothing, and no
-    documents give no rows.
+    count as one. Each document is judged by itself and whole, whatever its id and its length. An empty benchmark hits
+    nothing, and no documents give no rows.
     """
     schema = f"n_words long, n_hit long, hit_spans {SPANS}, item_ids array<string>"
     key, spans, items = unused_name("key"), unused_name("spans"), unused_name("items")

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from candlemill.llm.texts import as_binary, bounds_of, byte_set, flat_bytes, look_up, owners_of
 
@@ -50,13 +51,15 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 
 
 def _stops_at_word_ends(definition: dict) -> bool:
-    """Whether tokens are plain runs of bytes that keep to the places which ``_word_ends`` marks."""
+    """Whether tokens are plain runs of bytes that leave none out and keep to the places which ``_word_ends`` marks."""
     splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and model.get("type", "BPE") == "BPE"
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and all(token["content"].isascii() and set(_BREAKS).isdisjoint(token["content"].encode()) for token in added)
         and not any(token["lstrip"] or token["rstrip"] for token in added)

@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.execution import materialize
+from candlemill.execution import lookup_side, materialize
 from candlemill.llm.encoding import Encoder
 from candlemill.llm.frames import text_of, unused_name
 from candlemill.llm.texts import as_binary, ranges, slices
+from candlemill.operators.ordering import number_rows
 
 CAPACITY = 2048
 END_ID = 1
@@ -100,16 +101,30 @@ def cut_pieces(
     return texts.mapInArrow(cut, "doc_id long, start long, length long, ids binary, doc_tokens long")
 
 
+def _with_lots(pieces: DataFrame, lot: str) -> tuple[DataFrame, int]:
+    """The pieces, each with a hash of its values and of its number among identical rows, and how many there are."""
+    hashable = [name for name, kind in pieces.dtypes if "map<" not in kind and "variant" not in kind]
+    rows = pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("serial"))
+    rows = materialize(rows.withColumn("digest", F.xxhash64(*(F.col("piece")[name] for name in hashable))))
+    repeated = lookup_side(rows.groupBy("digest").count().where("count > 1"))
+    numbered = rows.selectExpr("*", "1L AS occurrence")
+    if not repeated.isEmpty():
+        copies = number_rows(rows.join(repeated, "digest", "left_semi"), ["digest"], ["serial"], "occurrence")
+        numbered = numbered.join(repeated, "digest", "left_anti").unionByName(copies)
+    return numbered.select("piece.*", F.xxhash64("digest", "occurrence").alias(lot)), rows.count()
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_PIECES) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, in place of any columns of those names.
 
     Only ``doc_id``, ``start`` and ``length`` are needed; other columns are carried along. Pools are drawn by a
-    hash of each row's place in the input, so even identical rows spread evenly. Pieces of equal length are taken in
-    the order of their ids. Sequence ids are unique but may have holes. No pieces give no rows.
+    hash of each row and of its number among identical ones, so those spread evenly too, and the result does not
+    depend on how the input is partitioned. Pieces of equal length are taken in the order of their ids. Sequence ids
+    are unique but may have holes. No pieces give no rows.
     """
-    pool = unused_name("pool")
-    pieces = materialize(pieces.drop("sequence_id", "offset").withColumn(pool, F.monotonically_increasing_id()))
-    pools = max(math.ceil(pieces.count() / pool_pieces), 1)
+    pool, lot = unused_name("pool"), unused_name("lot")
+    pieces, count = _with_lots(pieces.drop("sequence_id", "offset"), lot)
+    pools, order = max(math.ceil(count / pool_pieces), 1), ("length", "doc_id", "start", lot)
 
     def pack(table: pa.Table) -> pa.Table:
         places = []
@@ -119,17 +134,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int =
                 places.append((length, number, offset))
                 offset += length
         _, numbers, offsets = np.array(sorted(places), np.int64).T
-        ordered = table.drop_columns(pool).sort_by([(name, "ascending") for name in ("length", "doc_id", "start")])
+        ordered = table.sort_by([(name, "ascending") for name in order]).drop_columns([pool, lot])
         sequence_ids = pa.array(numbers * pools + table[pool][0].as_py())
         return ordered.append_column("sequence_id", sequence_ids).append_column("offset", pa.array(offsets))
 
-    schema = pieces.drop(pool).selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset").schema
-    pooled = pieces.withColumn(pool, F.pmod(F.xxhash64(pool), F.lit(pools)).cast("int"))
+    schema = pieces.drop(lot).selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset").schema
+    pooled = pieces.withColumn(pool, F.pmod(lot, F.lit(pools)).cast("int"))
     return pooled.repartitionById(pools, pool).groupBy(pool).applyInArrow(pack, schema)
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``ids`` padded to ``capacity``, its real ``tokens``, and where its ``pieces`` lie."""
+    """One row per sequence: its ``ids``, its real ``tokens``, and where its ``pieces`` lie.
+
+    The ids are padded to ``capacity``, unless their number is a power of two.
+    """
+    padded = F.when(F.bit_count("tokens") == 1, F.col("tokens")).otherwise(capacity).cast("int")
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (
@@ -137,7 +156,7 @@ def assemble_sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int
         .agg(parts, F.sum("length").alias("tokens"))
         .select(
             "sequence_id",
-            F.call_function("rpad", ids, F.lit(4 * capacity), F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
+            F.call_function("rpad", ids, 4 * padded, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
             "tokens",
             F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
         )

@@ -103,7 +103,7 @@ def attribute_tokens(documents: DataFrame, tokenizer_path: str | None = None, ru
 
     Sections are clipped to the text, and where two overlap, the one that starts first keeps the shared part. Those
     with a null edge are dropped, and a null array has none. A null text is empty. Each row is counted by itself,
-    whatever its id, and no rows give no rows.
+    whatever its id and however long its text, and no rows give no rows.
     """
     if rule not in RULES:
         raise ValueError(f"The rule must be one of {RULES}.")

@@ -11,7 +11,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from candlemill.llm import queries
 from candlemill.llm.encoding import Encoder
@@ -85,7 +85,7 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark, tokenizer):
     found = Counter()
     for sequence in assemble_sequences(packed, capacity=64, pad_id=50_256).collect():
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
-        assert ids[sequence.tokens :] == [50_256] * (64 - sequence.tokens)
+        assert ids[sequence.tokens :] == [50_256] * (64 - sequence.tokens) * (sequence.tokens.bit_count() > 1)
         for piece in sequence.pieces:
             own = ids[piece.offset : piece.offset + piece.length]
             found.update((piece.doc_id, place, token) for place, token in enumerate(own, piece.start))
@@ -98,6 +98,28 @@ def test_identical_pieces_spread_over_the_pools(spark):
     assert len(sizes) == 10 and sum(sizes) == 1_000 and max(sizes) < 150
 
 
+def test_the_packing_does_not_depend_on_the_partitions(spark):
+    pieces = spark.range(3_000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "0L AS start", "1 + id % 90 AS length")
+    first, second = (Counter(pack_pieces(pieces.repartition(count), pool_pieces=200).collect()) for count in (3, 5))
+    assert first == second and first.total() == 3_000
+
+
+def test_a_sequence_is_padded_except_at_a_power_of_two(spark):
+    placed = spark.range(1_023, 1_026).selectExpr("id AS sequence_id", "0 AS offset", "id AS doc_id", "0 AS start")
+    sequences = assemble_sequences(placed.selectExpr("*", "doc_id AS length", "binary(space(4 * int(doc_id))) AS ids"))
+    assert {row.tokens: len(row.ids) // 4 for row in sequences.collect()} == {1_023: 2_048, 1_024: 1_024, 1_025: 2_048}
+
+
+def test_a_vocabulary_that_lacks_some_bytes_gives_the_tokenizers_own_ids(tmp_path):
+    # The vocabulary is made up for the test.
+    tokenizer, texts = Tokenizer(models.BPE({"a": 0, "b": 1, "Ġ": 2, "ab": 3}, [("a", "b")])), ["ab é語 ba zab", "z"]
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(str(tmp_path / "small.json"))
+    encoder, expected = Encoder(str(tmp_path / "small.json")), tokenizer.encode(texts[0])
+    assert encoder.ids(pa.array(texts))[0].tolist() == expected.ids
+    assert list(zip(*encoder.spans(pa.array(texts))[:2])) == expected.offsets
+
+
 def attributed(tokenizer, text, sections, rule):
     text, reached, usable = text or "", 0, []
     edged = [section for section in sections or [] if section and None not in section[1:]]
