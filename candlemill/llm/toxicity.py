@@ -39,12 +39,12 @@ class Training:
 
     Attributes:
         most_documents: Bound on the sample of labelled rows; each label gets up to half, in the order of a hash.
-        most_bytes: Bound on the sample's text, shared likewise. Texts are used whole or not at all.
+        most_bytes: Bound on the sample's text, shared likewise. Texts are used whole or not at all. This also
+            bounds the model, which takes every feature of the sample that qualifies.
         least_evidence: A feature is used if the likelihood-ratio statistic of its link to the label reaches this.
             Very many are tested, so the default lets only a few in a million pass by chance.
         least_odds_ratio: A feature must also multiply the odds of the toxic label by this much. That keeps out the
             common words of a language or topic in which toxic texts are merely somewhat more frequent.
-        most_features: Bound on the model's size; the features with most evidence stay.
         penalty: Weight of the L1 penalty, against a loss summed over documents.
     """
 
@@ -52,7 +52,6 @@ class Training:
     most_bytes: int = 32 * 2**20
     least_evidence: float = 22.0
     least_odds_ratio: float = 8.0
-    most_features: int = 20_000
     penalty: float = 0.1
     steps: int = 300
 
@@ -145,7 +144,6 @@ def _telling_features(sample: DataFrame, training: Training) -> pa.Table:
         .where(f"feature != 0 AND evidence >= {training.least_evidence}")
         .where(f"share * (1 - {base}) > {training.least_odds_ratio} * (1 - share) * {base}")
         .orderBy(F.desc("evidence"), "feature")
-        .limit(training.most_features)
         .toArrow()
     )
 
@@ -161,33 +159,43 @@ def _instances(features: np.ndarray, texts: pa.Array) -> dict[str, object]:
     }
 
 
+class _Loss:
+    """Minus the weighted log-likelihood of the document labels, plus an L1 penalty and a prior for bias and leak."""
+
+    def __init__(self, examples: pa.Table, importance: np.ndarray, base_logit: float, penalty: float):
+        marked = examples["marked"].combine_chunks()
+        self._labels, self._plain = examples["toxic"].to_numpy(), examples["plain"].to_numpy()
+        self._rows, self._holders = (pc.list_parent_indices(lists).to_numpy() for lists in (marked, marked.flatten()))
+        self._places = marked.flatten().flatten().to_numpy()
+        self._importance, self._base_logit, self._penalty = importance, base_logit, penalty
+
+    def gradient(self, weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
+        """The slope along every weight, then along the bias and the leak."""
+        rows, holders, places, plain = self._rows, self._holders, self._places, self._plain
+        logits = bias + np.bincount(holders, weights[places], len(rows))
+        hazards = _softplus(leak) + plain * _softplus(bias) + np.bincount(rows, _softplus(logits), len(plain))
+        pulls = self._importance * np.where(self._labels == 1, np.exp(-hazards) / np.expm1(-hazards), 1)
+        by_sentence = pulls[rows] * _sigmoid(logits)
+        for_bias = by_sentence.sum() + pulls @ plain * _sigmoid(bias) + bias - _PRIOR_BIAS
+        for_leak = pulls.sum() * _sigmoid(leak) + 0.1 * (leak - self._base_logit)
+        for_weights = np.bincount(places, by_sentence[holders], len(weights)) + self._penalty
+        return np.append(for_weights, [for_bias, for_leak])
+
+
 def _fit(examples: pa.Table, importance: np.ndarray, telling: pa.Table, training: Training) -> ToxicityModel:
     """Maximise the penalised likelihood of the document labels with Adam. Weights never fall below zero."""
-    labels, plain = examples["toxic"].to_numpy(), examples["plain"].to_numpy()
-    features, shares = telling["feature"].to_numpy(), telling["share"].to_numpy()
+    labels, features, shares = examples["toxic"].to_numpy(), telling["feature"].to_numpy(), telling["share"].to_numpy()
     base = (importance @ labels + 0.1) / (importance.sum() + 1)
     base_logit = float(np.log(base / (1 - base)))
     if len(np.unique(labels)) < 2:
         return ToxicityModel(features[:0], shares[:0], _PRIOR_BIAS, base_logit)
-    marked = examples["marked"].combine_chunks()
-    rows, holders = (pc.list_parent_indices(lists).to_numpy() for lists in (marked, marked.flatten()))
-    places = marked.flatten().flatten().to_numpy()
-
-    def gradient(weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
-        logits = bias + np.bincount(holders, weights[places], len(rows))
-        hazards = _softplus(leak) + plain * _softplus(bias) + np.bincount(rows, _softplus(logits), len(labels))
-        pulls = importance * np.where(labels == 1, np.exp(-hazards) / np.expm1(-hazards), 1)
-        by_sentence = pulls[rows] * _sigmoid(logits)
-        for_bias = by_sentence.sum() + pulls @ plain * _sigmoid(bias) + bias - _PRIOR_BIAS
-        for_leak = pulls.sum() * _sigmoid(leak) + 0.1 * (leak - base_logit)
-        for_weights = np.bincount(places, by_sentence[holders], len(features)) + training.penalty
-        return np.append(for_weights, [for_bias, for_leak])
+    loss = _Loss(examples, importance, base_logit, training.penalty)
 
     # A word has several features, and together they start near the level at which it fires; far below is no slope.
     parameters = np.append(-_PRIOR_BIAS * shares / 2, [_PRIOR_BIAS, base_logit])
     mean, spread = np.zeros((2, len(parameters)))
     for step in range(1, training.steps + 1):
-        slope = gradient(parameters[:-2], *parameters[-2:])
+        slope = loss.gradient(parameters[:-2], *parameters[-2:])
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         rate = 0.4 * (1 - (step - 1) / training.steps)
         parameters -= rate * mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-9)

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from candlemill.llm import queries, toxicity
 from candlemill.llm.toxicity import Training, fit_toxicity, score_toxicity
@@ -49,6 +53,61 @@ def test_sentences_combine_by_noisy_or(spark, model):
     assert math.isclose((1 - scores[3]) * (1 - scores[0]), (1 - scores[1]) * (1 - scores[2]), rel_tol=1e-6)
 
 
+def logistic(logit: float) -> float:
+    return 1 / (1 + math.exp(-logit))
+
+
+def one_by_one(model, text: str | None) -> tuple[float, list[tuple]]:
+    """A text's score and offending sentences, from a plain loop over its sentences and words."""
+    weights, sentences = {int(key) % 2**64: weight for key, weight in zip(model.features, model.weights)}, []
+    for sentence in re.finditer(r"[^.!?\n]+", text or ""):
+        own, logit = list(re.compile("[0-9A-Za-z\x80-\U0010ffff]+").finditer(text, *sentence.span())), model.bias
+        for word in (match[0].lower() for match in own):
+            stems = [~xxh3_64_intdigest(word[:size].encode()) % 2**64 for size in (4, 5, 6) if len(word) >= size]
+            logit += sum(weights.get(key, 0) for key in [xxh3_64_intdigest(word.encode()), *stems])
+        sentences += [(own[0].start(), own[-1].end(), logistic(logit))] if own else []
+    chances = [chance for *_, chance in sentences]
+    score = 1 - math.prod(1 - chance for chance in [logistic(model.leak), *chances])
+    return score, [row[:2] for row in sentences if row[2] >= 0.3 or score >= 0.3 and row[2] == max(chances)]
+
+
+def test_scores_and_sentences_equal_a_plain_loop(labelled, model):
+    scored = score_toxicity(labelled[0], model).collect()
+    for row in scored:
+        score, offending = one_by_one(model, row.text)
+        assert math.isclose(row.score, score, rel_tol=1e-9) and [span[:2] for span in row.offending] == offending
+    assert {row.doc_id for row in scored if row.predicted} == set(range(0, 600, 5))
+
+
+def test_the_gradient_equals_finite_differences():
+    rows = [(1, 3, [[0, 1], [2]], 1.0), (0, 9, [[1, 1]], 2.5), (1, 0, [], 1.0), (0, 1, [[0], [0, 2]], 2.5)]
+
+    def loss(parameters: np.ndarray) -> float:
+        *weights, bias, leak = parameters
+        total = 0.2 * sum(weights) + (bias + 14) ** 2 / 2 + 0.1 * (leak + 1) ** 2 / 2
+        for toxic, plain, marked, importance in rows:
+            logits = [leak, *[bias] * plain, *(bias + sum(weights[place] for place in own) for own in marked)]
+            clean = math.prod(1 - logistic(logit) for logit in logits)
+            total -= importance * math.log(1 - clean if toxic else clean)
+        return total
+
+    examples = pa.table(list(map(list, zip(*rows))), ["toxic", "plain", "marked", "importance"])
+    point = np.array([1, 2, 0.5, -3, -2])
+    slopes = toxicity._Loss(examples, examples["importance"].to_numpy(), -1, 0.2).gradient(point[:3], *point[3:])
+    assert np.allclose(slopes, [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(5)])
+
+
+def test_a_score_exactly_at_the_threshold_is_toxic(spark, model):
+    text = frame(spark, [(1, "zorb")])
+    score = score_toxicity(text, model).first().score
+    assert [score_toxicity(text, model, at).first().predicted for at in (score, math.nextafter(score, 2))] == [1, 0]
+
+
+def test_labels_without_any_documents_give_the_prior(spark):
+    prior = fit_toxicity(frame(spark, []), labels_of(spark, [(1, 0), (2, 1)]))
+    assert math.isclose(score_toxicity(frame(spark, [(1, None)]), prior).first().score, 0.1)
+
+
 def test_odd_rows_get_low_scores(spark, model):
     scored = score_toxicity(with_columns(frame(spark, ODD_ROWS), "score", "predicted", "toxic"), model).collect()
     assert len(scored) == len(ODD_ROWS)
