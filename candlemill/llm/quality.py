@@ -4,8 +4,9 @@ Prose compresses within a narrow band: templates and loops shrink much more, and
 depends on length, because a compressor needs some text before it gains anything. It is applied to the whole text,
 which shows repetition over long distances, and to chunks of fixed size, which show a bad part beside a good one.
 
-The default bands suit prose in Latin script. Other scripts and source code compress differently, and
-``calibrate_bands`` derives their bands from a corpus that is known to be good.
+UTF-8 spends two or three bytes on each letter of most alphabets, which would make their prose look repetitive. Texts
+are therefore compressed in a form with about one byte per letter, so the same bands hold for every alphabet. Source
+code and other genres compress differently, and ``calibrate_bands`` derives their bands from a corpus known to be good.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from candlemill.llm.frames import annotate, bytes_of
 from candlemill.llm.texts import (
     WHITE_SPACE,
     Words,
+    as_binary,
     byte_set,
     count_between,
     flat_bytes,
@@ -106,9 +108,27 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def _compact(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The texts with one byte for each character of two or three that shares its block of 128 with the last such."""
+    leads = np.flatnonzero((data >= 0xC0) & (data < 0xF0))
+    lasts, rows = leads + 1 + (data[leads] >= 0xE0), np.searchsorted(bounds, leads, "right")
+    is_sound = lasts < bounds[rows]
+    is_sound[is_sound] = (data[leads[is_sound] + 1] >> 6 == 2) & (data[lasts[is_sound]] >> 6 == 2)
+    leads, lasts, rows = leads[is_sound], lasts[is_sound], rows[is_sound]
+
+    blocks = rows << 16 | (lasts - leads - 1) * data[leads] << 8 | data[lasts - 1] >> 1
+    follows = np.diff(blocks, prepend=-1) == 0
+    leads, lasts, compact, stays = leads[follows], lasts[follows], data.copy(), np.ones(len(data), bool)
+    compact[lasts] |= (data[lasts - 1] & 1) << 6
+    stays[leads] = stays[lasts - 1] = False
+    return as_binary(compact[stays], bounds - np.searchsorted(np.flatnonzero(~stays), bounds))
+
+
 def _measure(rules: QualityRules, texts: pa.Array) -> dict[str, object]:
-    (data, bounds), words, contents = flat_bytes(texts), Words.split(texts), texts.to_pylist()
-    sizes, chunk = np.diff(bounds), rules.chunk_bytes
+    (data, bounds), words = flat_bytes(texts), Words.split(texts)
+    contents = _compact(data, bounds).to_pylist()
+    sizes, chunk = np.array(list(map(len, contents))), rules.chunk_bytes
+    is_no_letter = look_up(byte_set(WHITE_SPACE + bytes(range(0x80, 0xC0))), data)
     compress = zstandard.ZstdCompressor(rules.level).compress
 
     # The last chunk is moved back to end with its text, so that all chunks have the same size.
@@ -123,9 +143,9 @@ def _measure(rules: QualityRules, texts: pa.Array) -> dict[str, object]:
     owners, (least, most) = np.repeat(np.arange(len(texts)), chunks), rules.band(chunk)
     return {
         "n_words": np.diff(words.bounds),
-        "word_chars": sizes - count_between(look_up(byte_set(WHITE_SPACE + bytes(range(0x80, 0xC0))), data), bounds),
+        "word_chars": np.diff(bounds) - count_between(is_no_letter, bounds),
         "n_symbols": count_between(look_up(byte_set(SYMBOLS), data), bounds),
-        "n_dup_lines": pa.array(map(_repeated_lines, contents), pa.int64()),
+        "n_dup_lines": pa.array(map(_repeated_lines, texts.to_pylist()), pa.int64()),
         "n_repeat_words": _repeated_words(words, rules.repeat_window),
         "n_bytes": sizes,
         "ratio": pa.array([len(compress(text)) / len(text) if text else None for text in contents], pa.float64()),
@@ -139,12 +159,12 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     """Add measures of each whole ``text``, then ``base_failed``, the first ``reason`` to reject it, and ``kept``.
 
     The measures are ``n_words`` (split at ASCII white space), ``word_chars`` (their code points), ``n_symbols``,
-    ``n_dup_lines`` (lines with a word that equal an earlier one), ``n_repeat_words``, ``n_bytes``, the compression
-    ``ratio``, ``n_chunks``, ``n_repetitive_chunks`` and ``n_incompressible_chunks``. ``base_failed`` covers the rules
-    on words; the compression bands decide about the other texts. A value on a limit passes.
+    ``n_dup_lines`` (lines with a word that equal an earlier one) and ``n_repeat_words``; then, of the compact form,
+    ``n_bytes``, the compression ``ratio``, ``n_chunks``, ``n_repetitive_chunks`` and ``n_incompressible_chunks``.
+    ``base_failed`` covers the rules on words; the bands decide about the other texts. A value on a limit passes.
 
-    A null or empty text has no ratio and too few words. Each row is judged by itself, whatever its id. The new
-    columns replace those of the same names and others stay. No rows give no rows.
+    A null or empty text has no ratio and too few words, and a very long one is measured whole. Each row is judged by
+    itself, whatever its id. The new columns replace those of the same names and others stay. No rows give no rows.
     """
     too_short = F.col("n_words") < rules.least_words
     too_repetitive = 100 * F.col("n_repeat_words") > rules.most_repeat_percent * F.col("n_words")

@@ -7,6 +7,7 @@ import string
 import textwrap
 from collections import Counter
 
+import pytest
 import zstandard
 
 from candlemill.llm import queries
@@ -16,6 +17,15 @@ from tests.llm.corpus import ODD_ROWS, frame, prose, with_columns, words
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
 
 
+def compact(text: str) -> bytes:
+    data, block = bytearray(), None
+    for code in map(ord, text):
+        is_wide = 0x80 <= code < 0x10000
+        data += bytes([0x80 | code & 0x7F]) if is_wide and code >> 7 == block else chr(code).encode()
+        block = code >> 7 if is_wide else block
+    return bytes(data)
+
+
 def one_by_one(doc_id: int | None, text: str | None) -> tuple:
     text = text or ""
     own = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -29,7 +39,7 @@ def one_by_one(doc_id: int | None, text: str | None) -> tuple:
         least, most = QualityRules().band(len(data))
         return least <= len(zstandard.compress(data, 3)) / len(data) <= most
 
-    data = text.encode()
+    data = compact(text)
     chunks = [data[: start + 1024][-1024:] for start in range(0, len(data), 1024) if len(data) >= 1024]
     kept = not failed and in_band(data) and 100 * sum(not in_band(chunk) for chunk in chunks) <= 30 * len(chunks)
     measures = (sum(map(len, own)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
@@ -67,17 +77,37 @@ def test_odd_rows_are_judged_one_by_one(spark):
     assert judged.select("input_0", "`odd.name`").distinct().collect() == [("extra", "extra")]
 
 
-def in_wide_script(text: str) -> str:
-    """A text with its letters replaced by Devanagari ones, which take three bytes each."""
-    return text.translate({ord(letter): 0x915 + place for place, letter in enumerate(string.ascii_lowercase)})
+@pytest.mark.parametrize("first_letter", [0x905, 0x410, 0xE01], ids=["Devanagari", "Cyrillic", "Thai"])
+def test_a_text_gets_the_same_verdict_in_any_alphabet(spark, corpus_rows, first_letter):
+    # The noise and the templated lines are made up for the test.
+    template = "".join(f"Click here to open product page number {number}\n" for number in range(80))
+    rows = [*corpus_rows, (-1, template), (-2, noise(3_000))]
+    letters = {ord(letter): first_letter + place for place, letter in enumerate(string.ascii_letters)}
+    latin, other = (
+        dict(judge_quality(frame(spark, own)).select("doc_id", "reason").collect())
+        for own in (rows, [(doc_id, text.translate(letters)) for doc_id, text in rows])
+    )
+    assert (other[-1], other[-2]) == ("repetitive", "incompressible")
+    assert sum(latin[doc_id] == other[doc_id] for doc_id in latin) >= 0.99 * len(rows)
+
+
+def test_broken_bytes_are_measured_as_they_are(spark):
+    # The texts are corrupted on purpose: characters are cut short, in the middle and at the end.
+    broken = spark.sql("SELECT string(col) AS text FROM explode(array(X'C3A9C3A9E0A4', X'95C320E0', X'C3'))")
+    assert [row.n_bytes for row in judge_quality(broken).select("n_bytes").collect()] == [5, 4, 1]
+
+
+def in_columns(text: str) -> str:
+    """A text with every word padded to a wide column, as in a report."""
+    return "".join(word.ljust(24) for word in text.split())
 
 
-def test_calibrated_bands_keep_prose_in_another_script(spark):
-    trusted = [(number, in_wide_script(prose(number, 25 + 4 * number))) for number in range(300)]
+def test_calibrated_bands_keep_another_genre(spark):
+    trusted = [(number, in_columns(prose(number, 25 + number))) for number in range(300)]
     # The templated lines are made up for the test. Their copies are a third of the rows, but one text.
-    template = in_wide_script("".join(f"click here to open product page number {number}\n" for number in range(80)))
+    template = in_columns("".join(f"click here to open product page number {number}\n" for number in range(80)))
     rules = calibrate_bands(with_columns(frame(spark, [*trusted, *[(None, template)] * 150]), "ratio", "size"))
-    texts = frame(spark, list(enumerate([in_wide_script(prose("new", 400)), template, noise(3_000)])))
+    texts = frame(spark, list(enumerate([in_columns(prose("new", 400)), template, noise(3_000)])))
     assert judge_quality(texts).where("kept").collect() == []
     assert sorted(judge_quality(texts, rules).select("doc_id", "reason").collect()) == [
         (0, None),
