@@ -36,6 +36,11 @@ class Bags(NamedTuple):
         """Each bag's sum of a value per element."""
         return np.add.reduceat(values, self.bounds[:-1])
 
+    def tokens(self) -> tuple[np.ndarray, np.ndarray]:
+        """A hash for each occurrence of each element, and its bag. As sets of these, bags keep their similarities."""
+        occurrences = scramble(ranges(0, self.weights).astype(np.uint64))
+        return np.repeat(self.elements, self.weights) + occurrences, np.repeat(owners_of(self.bounds), self.weights)
+
     def portions(self, size: int) -> Iterator[Bags]:
         """The bags, ``size`` at a time."""
         for first in range(0, len(self.bounds) - 1, size):
@@ -105,9 +110,9 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
 def similarities(bags: Bags) -> np.ndarray:
     """For some hundred bags, the matrix of the sums of least weights over the sums of greatest weights."""
     # With each occurrence of an element made a token of its own, the sum of least weights is a dot product.
-    tokens = np.repeat(bags.elements, bags.weights) + scramble(ranges(0, bags.weights).astype(np.uint64))
+    tokens, owners = bags.tokens()
     order = np.argsort(tokens)
-    owners, tokens = np.repeat(owners_of(bags.bounds), bags.weights)[order], tokens[order]
+    owners, tokens = owners[order], tokens[order]
     is_new = np.concatenate([[True], tokens[1:] != tokens[:-1], [True]])
     is_shared = ~(is_new[:-1] & is_new[1:])
     owners, columns = owners[is_shared], np.cumsum(is_new[:-1][is_shared]) - 1

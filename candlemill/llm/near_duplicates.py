@@ -10,6 +10,8 @@ that share a band are compared, or proved too different, or already known to be
 4. If a large circle still has several classes, its documents with too much text of their own to have any link are
    set aside; that disposes of buckets that only boilerplate made. The others outside the circle's largest class
    are compared with all the rest, tile by tile.
+5. Where those others are many, as among pages filled into one template, that would be quadratic. Their shingles are
+   ordered by rarity instead, and only documents meet that share one of their rarest (Xiao et al. 2008).
 """
 
 from __future__ import annotations
@@ -27,9 +29,12 @@ from candlemill.functions import exprs
 from candlemill.llm.bags import shingle_bags, signatures, similarities
 from candlemill.llm.frames import annotate, one_row_per_id, settle, text_of, unused_name
 from candlemill.llm.repeats import repeated_marks
-from candlemill.llm.texts import GOLDEN_RATIO, as_binary, owners_of, scramble
+from candlemill.llm.texts import GOLDEN_RATIO, as_binary, as_lists, owners_of, scramble
 from candlemill.operators.components import component_roots
 
+# A circle with more blocks than this outside its largest class is regrouped by rare shingles.
+_MOST_OUTER_BLOCKS = 2
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -102,6 +107,52 @@ def _with_class(rows: DataFrame, roots: DataFrame, node: str = "doc_id") -> Data
     return labelled.withColumn("class_id", F.coalesce("class_id", node))
 
 
+def _tokens(width: int, texts: pa.Array) -> dict[str, object]:
+    tokens, owners = shingle_bags(texts, width).tokens()
+    return {"tokens": as_lists(tokens.view(np.int64), owners, len(texts))}
+
+
+def _by_rare_shingles(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Groups of some distinct documents, each named by a ``centre``, such that any two that link share a group.
+
+    Linked documents have so much in common that their rarest common shingle is among the first of both, and among
+    still fewer of the shorter one's. A member for which it is not among those few ``is_inner``. Shingles that the same
+    documents have make one group, and a group within one class is dropped.
+    """
+
+    def is_among_first(common_share: float) -> str:
+        return f"place <= weight - ceil(weight * {common_share * (1 - 1e-12)}D) + 1"
+
+    own = texts.join(lookup_side(members), "doc_id")
+    listed = annotate(own, partial(_tokens, rule.shingle_words), "tokens array<long>", F.col("text")).drop("text")
+    tokens = settle(listed).selectExpr(*members.columns, "explode(tokens) AS token")
+    firsts = settle(
+        tokens.join(lookup_side(tokens.groupBy("token").count().where("count > 1")), "token", "left")
+        .selectExpr("*", "row_number() OVER (PARTITION BY doc_id ORDER BY count NULLS FIRST, token) AS place")
+        .where(f"count IS NOT NULL AND {is_among_first(rule.threshold)}")
+        .selectExpr("*", f"NOT ({is_among_first(2 * rule.threshold / (1 + rule.threshold))}) AS is_inner")
+    )
+    is_needed = "min(class_id) < max(class_id) AND NOT bool_and(is_inner) AS is_needed"
+    groups = firsts.groupBy("token").agg(*exprs("bit_xor(xxhash64(doc_id)) AS centre", is_needed))
+    grouped = firsts.join(lookup_side(groups.where("is_needed")), "token")
+    return grouped.groupBy("centre", "doc_id", "cost").agg(*exprs("bool_and(is_inner) AS is_inner"))
+
+
+def _tiles(members: DataFrame, rule: Similarity) -> DataFrame:
+    """Tiles in which any two members of a ``centre`` meet, unless ``is_inner`` holds for both."""
+    sides = {"inner_blocks": "is_inner", "outer_blocks": "NOT is_inner"}
+    counts = (f"ceil(sum(if({side}, cost, 0)) / {rule.tile_shingles}) AS {name}" for name, side in sides.items())
+    plans = members.groupBy("centre").agg(*exprs(*counts)).where("outer_blocks > 0")
+    # Outer blocks come first and meet all blocks; inner ones meet only the former.
+    block = "if(is_inner, outer_blocks + pmod(xxhash64(doc_id), inner_blocks), pmod(xxhash64(doc_id), outer_blocks))"
+    partners = "sequence(0, outer_blocks + if(is_inner, 0, inner_blocks) - 1)"
+    return (
+        members.join(lookup_side(plans), "centre")
+        .selectExpr("centre", "doc_id", f"{block} AS block", f"explode({partners}) AS partner")
+        .selectExpr("centre", "doc_id", "shiftleft(least(block, partner), 32) + greatest(block, partner) AS tile")
+    )
+
+
 def _remaining_tiles(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame | None:
     """Tiles for the comparisons that large circles still need, given each member's ``class_id`` so far."""
     mixed = members.groupBy("centre").agg(*exprs("min(class_id) < max(class_id) AS is_mixed")).where("is_mixed")
@@ -116,28 +167,15 @@ def _remaining_tiles(members: DataFrame, texts: DataFrame, rule: Similarity) ->
     shared = shared.selectExpr("doc_id", "aggregate(marks, 0L, (total, mark) -> total + mark) AS shared")
     members = settle(members.join(shared, "doc_id").where(F.col("shared") / F.col("weight") >= rule.threshold))
 
-    plans = (
-        members.groupBy("centre", "class_id")
-        .agg(*exprs("sum(cost) AS cost"))
-        .groupBy("centre")
-        .agg(
-            *exprs(
-                "max(struct(cost, class_id)).class_id AS largest",
-                f"ceil(max(cost) / {rule.tile_shingles}) AS inner_blocks",
-                f"ceil((sum(cost) - max(cost)) / {rule.tile_shingles}) AS outer_blocks",
-            )
-        )
-        .where("outer_blocks > 0")
-    )
-    # Blocks of the other classes come first and meet all blocks; those of the largest class meet only the former.
-    block = "if(is_inner, outer_blocks + pmod(xxhash64(doc_id), inner_blocks), pmod(xxhash64(doc_id), outer_blocks))"
-    partners = "sequence(0, outer_blocks + if(is_inner, 0, inner_blocks) - 1)"
-    return (
-        members.join(lookup_side(plans), "centre")
-        .selectExpr("*", "class_id = largest AS is_inner")
-        .selectExpr("centre", "doc_id", f"{block} AS block", f"explode({partners}) AS partner")
-        .selectExpr("centre", "doc_id", "shiftleft(least(block, partner), 32) + greatest(block, partner) AS tile")
-    )
+    is_crowded = f"sum(cost) - max(cost) > {_MOST_OUTER_BLOCKS * rule.tile_shingles} AS is_crowded"
+    classes = members.groupBy("centre", "class_id").agg(*exprs("sum(cost) AS cost"))
+    circles = lookup_side(classes.groupBy("centre").agg(*exprs("max(struct(cost, class_id)) AS largest", is_crowded)))
+    members = members.join(circles, "centre").selectExpr("*", "class_id = largest.class_id AS is_inner")
+    groups = members.where("NOT is_crowded").select("centre", "doc_id", "cost", "is_inner")
+    if not circles.where("is_crowded").isEmpty():
+        crowd = members.where("is_crowded").select("doc_id", "class_id", "weight", "cost").distinct()
+        groups = settle(groups.unionByName(_by_rare_shingles(crowd, texts, rule)))
+    return _tiles(groups, rule)
 
 
 def near_duplicate_classes(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -146,7 +184,7 @@ def near_duplicate_classes(documents: DataFrame, rule: Similarity = Similarity()
     Words are split at ASCII white space and lower-cased; a similarity equal to the threshold links. Texts shorter
     than a shingle link only if their words are equal, so null, empty and blank texts form one class. Rows without
     an id are left out, and of rows that share one, that with the greatest text counts. Other columns are ignored,
-    and no rows give no rows.
+    and no rows give no rows. A very long text is shingled whole and counts as a full side of a tile.
     """
     documents = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
     return _classes(documents, rule)

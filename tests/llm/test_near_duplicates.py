@@ -103,6 +103,35 @@ def test_large_families_and_boilerplate_take_linear_work(spark, monkeypatch):
     assert sum(placed) < 10 * len(texts)
 
 
+def templated(pages: int, values: int) -> list[tuple]:
+    """Pages of one template of 200 words, with eight slots that each take one of some values, and uneven ends."""
+    chance, template = random.Random(9), words("template", 200)
+
+    def page() -> list[str]:
+        return [f"value{chance.randrange(values)}" if place % 24 == 9 else word for place, word in enumerate(template)]
+
+    return [(number, " ".join(page()[: 200 - number % 3 * 4])) for number in range(pages)]
+
+
+def test_templated_pages_keep_every_link(spark):
+    rows = templated(250, 12)
+    expected = exact_classes(rows)
+    assert dict(near_duplicate_classes(frame(spark, rows), SMALL_TILES).collect()) == expected
+    assert 100 < len(set(expected.values())) < 240
+
+
+def test_templated_pages_meet_only_where_they_share_a_value(spark, monkeypatch):
+    placed, verify = [], near_duplicates._verified_links
+
+    def counted(tiles, *rest):
+        placed.append(tiles.count())
+        return verify(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", counted)
+    near_duplicate_classes(frame(spark, templated(1_000, 200)), Similarity(tile_documents=16))
+    assert placed[1] < 20 * 1_000
+
+
 def test_the_query(spark, corpus_dir, corpus_rows):
     classes = dict(queries.near_duplicates(spark, corpus_dir).collect())
     assert classes == exact_classes(corpus_rows) and len(set(classes.values())) < len({text for _, text in corpus_rows})
