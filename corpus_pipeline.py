@@ -1,7 +1,8 @@
 """Turn a raw corpus into a plan of training sequences: filter, deduplicate, decontaminate, redact and pack.
 
 Every stage takes a session, the documents that the stage before it kept, and the dataset's folder. All but the last
-return the columns that they were given, whatever those are named, and no documents give no rows.
+return the columns that they were given, whatever those are named. Every stage reads a text whole, however long it is,
+and no documents give no rows.
 
 As a job, ``spark-submit corpus_pipeline.py DATASET TARGET`` writes every stage and then the sequences themselves.
 """
@@ -32,28 +33,37 @@ def _examined(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> Da
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them. Repeats fare alike."""
     return _examined(docs, judge_quality).where("kept").select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id in each class of near copies, once. Rows without an id go."""
+    """Keep the document with the least id in each class of near copies, once.
+
+    Rows without an id go, and null and empty texts make one class.
+    """
     configure(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text. Null and empty texts stay."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay, and repeated rows fare alike.
+    """
     search = partial(find_contamination, benchmark=read_table(spark, sf_dir, "benchmark"))
     return _examined(docs, search).where("NOT contaminated").select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder and correct ``n_chars``. Every row stays, and clean ones are unchanged."""
+    """Replace credentials by a placeholder, and correct ``n_chars`` if that is a column of integers.
+
+    Every row stays, repeated ones too. Clean, null and empty texts are unchanged.
+    """
     found = _examined(docs, find_secrets).withColumn("text", redact(F.col("document.text"), F.col("secrets")))
     document = F.col("document").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
+    if (kind := dict(docs.dtypes).get("n_chars")) in ("tinyint", "smallint", "int", "bigint"):
+        length = F.when(F.size("secrets") > 0, F.length("text").try_cast(kind)).otherwise(F.col("document.n_chars"))
         document = document.withField("n_chars", length)
     return found.select(document.alias("document")).select("document.*")
 
