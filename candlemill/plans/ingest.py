@@ -20,7 +20,6 @@ from candlemill.operators.coverage import CATCH_UP_DAYS, FIRST_ARCHIVE_DAY, abse
 from candlemill.schemas import DAY_KEY, STRING, schema
 from candlemill.sources.archives import (
     CHECKSUM_MISMATCH,
-    SIDECAR_SUFFIX,
     fetched,
     is_loose,
     read_archive_tree,

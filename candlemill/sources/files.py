@@ -217,3 +217,7 @@ class DayMarker:
         is_new = not self._folder.exists(day.isoformat())
         self._folder.claim(day.isoformat(), "")
         return is_new
+
+    def unused_paths(self) -> list[str]:
+        """The records of the dates before the latest."""
+        return [self._folder / name for name in self._folder.names()[:-1]]

@@ -119,6 +119,11 @@ class History:
                 self.loads()
                 return overtaken_by
 
+    def unused_paths(self) -> list[str]:
+        """What killed loads have left, and the seed's earlier inventories, provided that no job is loading now."""
+        staged = [self._root / f"loads/{name}" for name in self._root.names("loads") if name.startswith("staged-")]
+        return staged + [self._seed_shelf / name for name in self._seed_shelf.names()[:-1]]
+
     def _write(self, rows: DataFrame) -> StagedLoad:
         spark, name = self._root.spark, self._root.new_name("loads/staged-")
         written, failed, stock = (Folder(spark, self._root / f"{name}/{part}") for part in _PARTS)

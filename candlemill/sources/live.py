@@ -113,4 +113,5 @@ class LiveTier:
 
     def unused_paths(self) -> list[str]:
         """The released days, merged appends and superseded current bars, which no reader and no restart needs."""
-        return [path for table in (self.current, *self._logs) for path in table.unused_paths()]
+        parts = self.current, *self._logs, self._today, self._kept_from
+        return [path for part in parts for path in part.unused_paths()]

@@ -77,7 +77,8 @@ class Store:
 
     With a ``seed``, the store starts as that dataset's ``minute_bars``, ``live_bars`` and ``daily_closes``.
     They are read in place and never changed or copied; all changes go under ``root``. This adopts existing
-    tables of any size at once, and lets a job be tried on production data without risk.
+    tables of any size at once, and lets a job be tried on production data without risk. The seed's history may
+    grow, but not by a symbol-day that the store has loaded itself.
 
     With a ``daily_path``, other tools find the daily table there after every change. The store remembers
     both, which therefore have to be given only once.
@@ -142,4 +143,5 @@ class Store:
 
     def unused_paths(self) -> list[str]:
         """What earlier runs left and nothing needs any more. It may be deleted while no job is running."""
-        return [path for table in (self.daily, self.live, self.archive_log) for path in table.unused_paths()]
+        tables = self.history, self.daily, self.live, self.archive_log
+        return [path for table in tables for path in table.unused_paths()]

@@ -8,6 +8,7 @@ import pytest
 
 from candlemill.queries import analytics, health, ingest, rollups, streams, universe
 from tests.building import (
+    TODAY,
     YESTERDAY,
     archive,
     at,
@@ -35,7 +36,7 @@ def datasets(tmp_path_factory) -> dict[str, str]:
         {"n": HUGE},
         {"t": 10**30},
     ]
-    events = [event(sound), *(event(corrupt, **changes) for changes in wild_ticks)]
+    events = [event(sound), event(bar("A", at(TODAY))), *(event(corrupt, **changes) for changes in wild_ticks)]
     folder = write_dataset(
         tmp_path_factory.mktemp("extreme"),
         minute_bars=[

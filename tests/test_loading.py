@@ -116,7 +116,7 @@ def test_a_killed_load_shows_nothing_and_blocks_nobody(spark, store):
     successor = Store(spark, store.root)
     assert stored_bars(successor) == {}
     successor.history.append(bars, TODAY)
-    assert stored_bars(successor) == {("A", YESTERDAY): 1}
+    assert stored_bars(successor) == {("A", YESTERDAY): 1} and len(successor.unused_paths()) == 1
 
 
 def test_a_loose_folder_is_planned_without_opening_the_files_of_stored_days(store_of, tmp_path):

@@ -3,6 +3,7 @@ that a single statement over all messages gives."""
 
 from __future__ import annotations
 
+import threading
 from pathlib import Path
 
 import pytest
@@ -222,6 +223,19 @@ def test_scheduled_updates_and_snapshots_survive_a_stop(spark, replay, monkeypat
     assert store.live.today() == TODAY and "fill" in column(store.live.closed_bars(), "source")
 
 
+def test_the_live_tier_does_not_wait_for_an_update(store_of, dataset_of, monkeypatch):
+    arrivals = [message(1, event(bar("A", at(TODAY, "04:59"))), at(TODAY, "05:00"))]
+    store, is_released = store_of(minute_bars=[bar("A", at(YESTERDAY))]), threading.Event()
+    monkeypatch.setattr(deployment, "upsert_daily", lambda *arguments: is_released.wait(120))
+    feed, schedule = deployment.start_with_scheduled_updates(store, dataset_of(feed_messages=arrivals))
+    try:
+        assert feed.awaitTermination(100) and store.live.read().count() == 2 and schedule.isActive
+    finally:
+        is_released.set()
+        await_all(feed, schedule)
+    assert deployment.update_log(store).read().count() == 1
+
+
 def test_a_first_start_that_is_stopped_in_each_stage_ends_the_same(spark, store, replay, monkeypatch):
     stop_once(monkeypatch, Folder, "move_contents", call=2)
     with pytest.raises(Stop):
