@@ -81,7 +81,7 @@ def test_weak_parts_are_redacted_only_beside_their_complement(spark):
         "password=abcdef!tail99 is set": "password=[SECRET] is set",
         "Server=db.example;dbPassword=a;b,c!;User=bob": "Server=[SECRET];dbPassword=[SECRET];User=[SECRET]",
         '{"login": "bob", "secret": "two words, more"}': '{"login": "[SECRET]", "secret": "[SECRET]"}',
-        f"Fixed in {'0a' * 20}, see https://docs.example/guide": "Fixed in [SECRET], see https://docs.example/guide",
+        f"In {'0a' * 20}, see https://docs.example/guide": "In [SECRET], see https://docs.example/guide",
         "ssh://git@code.example:22/a and http://a.example:80/@me": None,
         "The secret: love, they say.": None,
         None: None,

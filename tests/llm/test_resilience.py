@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlemill import execution
 from candlemill.llm.credentials import find_secrets
+from candlemill.llm.hard_negatives import mine_hard_negatives
 from candlemill.llm.near_duplicates import near_duplicate_classes
 from candlemill.llm.sharding import assign_shards
+from candlemill.llm.spelling import group_variants, word_occurrences
 from candlemill.llm.substrings import remove_repeats
 from tests.llm.corpus import frame, prose
 from tests.test_resilience import lose_executor_state
@@ -20,7 +23,18 @@ def five_shards(documents):
     return assign_shards(documents, 5)
 
 
-@pytest.mark.parametrize("operator", [five_shards, find_secrets, near_duplicate_classes, remove_repeats])
+def spelling_variants(documents):
+    return group_variants(word_occurrences(documents), block_words=100)
+
+
+def hard_negatives(documents):
+    columns = "doc_id AS vec_id", "array(sin(doc_id), cos(doc_id)) AS embedding", "doc_id % 4 AS label"
+    return mine_hard_negatives(documents.selectExpr(*columns), F.expr("vec_id % 5 = 0"))
+
+
+@pytest.mark.parametrize(
+    "operator", [five_shards, find_secrets, near_duplicate_classes, remove_repeats, spelling_variants, hard_negatives]
+)
 def test_shuffle_joins_give_the_same_rows_when_executors_are_lost_after_every_step(spark, monkeypatch, operator):
     expected, session = sorted(operator(frame(spark, ROWS)).collect()), spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
