@@ -20,26 +20,24 @@ from candlemill.sources.files import Folder
 Outcome = TypeVar("Outcome")
 
 
+def _scan(root: Folder, names: list[str], schema: StructType) -> DataFrame:
+    paths = [root / name for name in names]
+    return root.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(root.spark, schema)
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folder of each partition, and the last micro-batch that replaced it."""
+    """One state of a table: the folder of each partition."""
 
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     builds_on_seed: bool = True
-    batch_id: int = -1
 
     @property
     def file_name(self) -> str:
         """Where the version is recorded; these names sort by age."""
         return f"versions/{self.number:012}.json"
 
-    def includes_batch(self, batch_id: int) -> bool:
-        """Whether a micro-batch was applied already. A stream only ever repeats its last batch."""
-        if batch_id < self.batch_id:
-            raise RuntimeError(f"The stream is at batch {batch_id} but its table at {self.batch_id}; was it reset?")
-        return batch_id == self.batch_id
-
 
 class WriteConflict(Exception):
     """Another job changed a table after the version that a change builds on."""
@@ -84,10 +82,6 @@ class VersionedTable:
         """Whether the table has a seed or was ever written."""
         return self._seed is not None or self.version().number > 0
 
-    def paths(self) -> list[str]:
-        """The folders of plain files that make up what was written, for use by other tools."""
-        return list(self._paths(self.version()).values())
-
     def unused_paths(self) -> list[str]:
         """The superseded folders and versions, which no reader needs, provided that no job is writing now."""
         version = self.version()
@@ -104,13 +98,13 @@ class VersionedTable:
             with suppress(WriteConflict):
                 return change(self.version())
 
-    def replace(self, rows: DataFrame, batch_id: int = -1) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, in order across all the files of a partition."""
         labelled = self._labelled(rows)
         folders = self._write(labelled.orderBy("part", *self._order) if self._order else labelled)
-        self.transact(lambda base: self._publish(Version(base.number + 1, folders, False, batch_id)))
+        self.transact(lambda base: self._publish(Version(base.number + 1, folders, False)))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], batch_id: int = -1) -> bool:
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> bool:
         """Add ``rows`` in place of the stored rows with the same key, which must determine the partition.
 
         Returns whether there were any; without them the table stays untouched.
@@ -122,7 +116,7 @@ class VersionedTable:
         with cached(rows.selectExpr(*self.schema.names)) as fresh:
             touched = fresh.selectExpr(f"collect_set(string({self._partition}))").first()[0]
             if touched:
-                self.transact(lambda base: self._rewrite(base, touched, fresh, without_replaced, batch_id))
+                self.transact(lambda base: self._rewrite(base, touched, fresh, without_replaced))
         return bool(touched)
 
     def replace_where(self, rows: DataFrame, condition: str, partitions: Collection[object], base: Version) -> None:
@@ -133,26 +127,17 @@ class VersionedTable:
         self._rewrite(base, partitions, rows, lambda stored: stored.where(f"({condition}) IS NOT TRUE"))
 
     def _rewrite(
-        self,
-        base: Version,
-        partitions: Collection[object],
-        rows: DataFrame,
-        keep: Callable[[DataFrame], DataFrame],
-        batch_id: int = -1,
+        self, base: Version, partitions: Collection[object], rows: DataFrame, keep: Callable[[DataFrame], DataFrame]
     ) -> None:
         merged = keep(self._read(base, partitions)).unionByName(rows.selectExpr(*self.schema.names))
         laid_out = self._labelled(merged).hint("rebalance", "part").sortWithinPartitions("part", *self._order)
         folders = {**base.folders, **self._write(laid_out)}
-        self._publish(Version(base.number + 1, folders, base.builds_on_seed, max(base.batch_id, batch_id)))
-
-    def _paths(self, version: Version) -> dict[str, str]:
-        return {name: self._root / f"{folder}/part={name}" for name, folder in version.folders.items()}
+        self._publish(Version(base.number + 1, folders, base.builds_on_seed))
 
     def _read(self, version: Version, partitions: Collection[object] | None) -> DataFrame:
-        spark = self._root.spark
         wanted = None if partitions is None else sorted(map(str, partitions))
-        paths = [path for name, path in self._paths(version).items() if wanted is None or name in wanted]
-        rows = spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(spark, self.schema)
+        parts = [f"{home}/part={name}" for name, home in version.folders.items() if wanted is None or name in wanted]
+        rows = _scan(self._root, parts, self.schema)
         if self._seed is None or not version.builds_on_seed:
             return rows
         partition = F.expr(self._partition)
@@ -219,7 +204,7 @@ class AppendLog:
     def entries(self, days: Collection[date | str] | None = None) -> DataFrame:
         """Everything appended, for all or some days, for callers that keep one row per key themselves."""
         wanted = self.days() if days is None else sorted(set(map(str, days)).intersection(self.days()))
-        return self._read([run for day in wanted for run in self._runs(f"day={day}").values()])
+        return _scan(self._folder, [run for day in wanted for run in self._runs(f"day={day}").values()], self.schema)
 
     def read(self, days: Collection[date | str] | None = None) -> DataFrame:
         """The rows of all or some days, each once."""
@@ -240,10 +225,6 @@ class AppendLog:
                 runs[end], covered_after = f"{day}/{name}", end - length
         return runs
 
-    def _read(self, runs: list[str]) -> DataFrame:
-        spark, paths = self._folder.spark, [self._folder / run for run in runs]
-        return spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(spark, self.schema)
-
     def _add(self, staged: str, day: str) -> int:
         while True:
             end = max(self._runs(day), default=0) + 1
@@ -256,6 +237,7 @@ class AppendLog:
         runs = [run for last, run in self._runs(day).items() if end - length < last <= end] if length > 1 else []
         if runs:
             merged = self._folder.new_name(".staged-")
-            self._read(runs).hint("rebalance").write.parquet(self._folder / merged, compression="zstd")
+            rows = _scan(self._folder, runs, self.schema).hint("rebalance")
+            rows.write.parquet(self._folder / merged, compression="zstd")
             self._folder.move_exclusively(merged, f"{day}/{end:012}-{length:012}")
         self._folder.retire(runs)

@@ -5,6 +5,6 @@ it is stopped; without one it works off what has landed and ends. Started again
 resumes, and neither restarts nor the boundaries between micro-batches change its tables.
 
 Batches must follow the order of arrival, while rows inside a batch may come in any order. Bar times have no
-watermark: a bar counts however late it comes. Spark's state store holds only a small entry per symbol, and
-what grows with time lives in tables partitioned by day.
+watermark: a bar counts however late it comes. Spark's state store holds only a small entry per symbol or hour,
+and what grows with the feed lives in tables partitioned by day.
 """

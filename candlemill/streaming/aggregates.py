@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.execution import cached
@@ -11,14 +10,13 @@ from candlemill.functions import exprs
 from candlemill.functions.times import bucket_start, period_no, utc_date
 from candlemill.operators.ordering import first_per_key
 from candlemill.operators.rollups import resample
-from candlemill.schemas import BAR_KEY, BINARY, LONG, RESAMPLED_BARS, TIMESTAMP, schema
+from candlemill.schemas import BAR_KEY, LONG, RESAMPLED_BARS, TIMESTAMP, schema
 from candlemill.sources.feed import decode_closed_ticks, parse_messages
 from candlemill.sources.tables import AppendLog, VersionedTable
 from candlemill.streaming.runner import start_batches
 from candlemill.streaming.ticks import CLOSED_TICKS
 
-_SKETCHES = ("symbols", "closed_bars")
-_SKETCHED_HOURS = schema(hour=TIMESTAMP, messages=LONG, rejected=LONG, **dict.fromkeys(_SKETCHES, BINARY))
+_COVERAGE = schema(hour=TIMESTAMP, messages=LONG, rejected=LONG, symbols=LONG, closed_bars=LONG)
 
 # Sketches with 2^14 registers take a few kilobytes and have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -63,9 +61,11 @@ def start_resampling(
     return start_batches(decode_closed_ticks(messages), handle, location, interval)
 
 
-def _sketch_hours(messages: DataFrame) -> DataFrame:
+def feed_coverage(messages: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival: exact messages and rejects, and estimated distinct symbols and closed bars."""
+
     def sketch(value: str, condition: str) -> str:
-        return f"hll_sketch_agg(if({condition}, {value}, NULL), {_SKETCH_BITS})"
+        return f"hll_sketch_estimate(hll_sketch_agg(if({condition}, {value}, NULL), {_SKETCH_BITS}))"
 
     return (
         parse_messages(messages)
@@ -81,38 +81,19 @@ def _sketch_hours(messages: DataFrame) -> DataFrame:
     )
 
 
-def _estimated(hours: DataFrame) -> DataFrame:
-    return hours.withColumns({name: F.hll_sketch_estimate(name) for name in _SKETCHES})
-
-
 def _coverage_table(spark: SparkSession, location: str) -> VersionedTable:
-    return VersionedTable(spark, location, _SKETCHED_HOURS, utc_date("hour"))
-
-
-def feed_coverage(messages: DataFrame) -> DataFrame:
-    """Per UTC hour of arrival: exact messages and rejects, and estimated distinct symbols and closed bars."""
-    return _estimated(_sketch_hours(messages))
+    return VersionedTable(spark, location, _COVERAGE, utc_date("hour"))
 
 
 def read_feed_coverage(spark: SparkSession, location: str) -> DataFrame:
-    """The same for all messages that ``start_feed_coverage`` has seen."""
-    return _estimated(_coverage_table(spark, location).read())
+    """The ``feed_coverage`` of all messages that ``start_feed_coverage`` has seen."""
+    return _coverage_table(spark, location).read()
 
 
 def start_feed_coverage(messages: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Watch the feed hour by hour for lost symbols and bars.
 
-    The table keeps each hour's sketches and a batch is merged into them, so a message counts however late it lands.
+    Spark's state store keeps every hour's sketches, a few kilobytes each, so a message counts however late it lands.
     """
-    table = _coverage_table(messages.sparkSession, location)
-    merged = ["sum(messages) AS messages", "sum(rejected) AS rejected"]
-    merged += [f"hll_union_agg({name}) AS {name}" for name in _SKETCHES]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.version().includes_batch(batch_id):
-            return
-        with cached(_sketch_hours(batch)) as hours:
-            stored = table.read(hours.selectExpr(f"collect_set(string({utc_date('hour')}))").first()[0])
-            table.upsert(hours.unionByName(stored).groupBy("hour").agg(*exprs(*merged)), ["hour"], batch_id)
-
-    return start_batches(messages, handle, location, interval)
+    table, hours = _coverage_table(messages.sparkSession, location), feed_coverage(messages)
+    return start_batches(hours, lambda changed, batch_id: table.upsert(changed, ["hour"]), location, interval, "update")

@@ -56,9 +56,6 @@ def follow_feed(
     live, location = store.live, store.live_state_folder("the live job")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = live.current.version()
-        if version.includes_batch(batch_id):
-            return
         with cached(batch):
             today = f"{utc_date('max(received_at)')} AS today"
             extent = batch.selectExpr(*BATCH_EXTENT, today, "count_if(NOT is_valid) AS rejected").first()
@@ -66,14 +63,15 @@ def follow_feed(
                 live.roll_over(extent.today, keep_days)
             if extent.rejected:
                 live.rejects.append(in_few_files(rejected_messages(batch), extent.size), is_laid_out=True)
-            ticks, state = valid_ticks(batch), live.current.read(version=version)
+            ticks, state = valid_ticks(batch), live.current.read()
             if on_tick is not None:
                 on_tick(ticks)
             store_bars(live, batch, extent, ticks.where("is_closed"), state, on_bar)
             # Nearly every current bar changes in every batch. Carrying the close times in the same rows costs
-            # nothing, while the state store would need a second parse of the feed.
+            # nothing, while the state store would need a second parse of the feed. They move on last, so a
+            # repeated batch finds its gaps again unless all of it was stored.
             known = ticks.selectExpr(*TICKS.names, "if(is_closed, close_time, NULL) AS closed_until")
-            live.current.replace(latest_ticks(known.unionByName(state), greatest=["closed_until"]), batch_id)
+            live.current.replace(latest_ticks(known.unionByName(state), greatest=["closed_until"]))
 
     return start_batches(with_page_bars(_parse_subscribed(messages, symbols), *pages), handle, location, interval)
 

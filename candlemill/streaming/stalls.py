@@ -55,8 +55,6 @@ class StallAlerts:
         return still_open.join(closed, ["symbol", "last_bar"], "left_anti").unionByName(closed)
 
     def _watch(self, parsed: DataFrame, batch_id: int) -> None:
-        if self._newest.version().includes_batch(batch_id):
-            return
         with cached(parsed):
             now, size = parsed.selectExpr("unix_micros(max(received_at))", "count(*)").first()
             if not size:
@@ -70,4 +68,4 @@ class StallAlerts:
             )
             self._closed.append(advances.where(self._is_stalled))
             newest = ticks.groupBy("symbol").agg(*exprs("max(open_time) AS last_bar")).selectExpr("*", _age(now))
-            self._newest.replace(newest.selectExpr("*", f"{self._is_stalled} AS is_stalled"), batch_id)
+            self._newest.replace(newest.selectExpr("*", f"{self._is_stalled} AS is_stalled"))

@@ -69,8 +69,8 @@ def current_bar_table(spark: SparkSession, location: str) -> VersionedTable:
 
 def start_current_bars(messages: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Keep a table with the tick of each symbol that arrived last, closed or not."""
-    table = current_bar_table(messages.sparkSession, location)
-    return start_batches(latest_ticks(decode_ticks(messages)), table.replace, location, interval, "complete")
+    table, newest = current_bar_table(messages.sparkSession, location), latest_ticks(decode_ticks(messages))
+    return start_batches(newest, lambda bars, batch_id: table.replace(bars), location, interval, "complete")
 
 
 class IntradayBuffer:
@@ -99,11 +99,14 @@ class IntradayBuffer:
 
     def _push(self, closed: DataFrame, batch_id: int) -> None:
         version, label = self._table.version(), f"{batch_id}L AS batch"
-        if version.includes_batch(batch_id):
+        last = max(map(int, version.folders), default=-1)
+        if batch_id < last:
+            raise RuntimeError(f"The stream is at batch {batch_id} but its buffer at {last}; was it reset?")
+        if batch_id == last:
             return
         if len(version.folders) < self._merge_every:
             added = self._newest(closed).selectExpr("*", label)
             self._table.replace_where(added, f"batch = {batch_id}", [batch_id], version)
         else:
             merged = self._newest(closed.unionByName(self._table.read().drop("batch")))
-            self._table.replace(merged.selectExpr("*", label), batch_id)
+            self._table.replace(merged.selectExpr("*", label))

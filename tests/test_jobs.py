@@ -82,7 +82,7 @@ def test_a_full_build_replaces_the_table_in_order_unless_there_are_no_bars(spark
         frame(spark, daily_bars("B", [1.0] * 3) + daily_bars("A", [1.0] * 2)), store.daily
     )
     assert summary.asDict() == {"num_rows": 5, "symbols": 2, "days": 3}
-    (folder,) = store.daily.paths()
+    (folder,) = Path(store.root, "daily", "data").glob("*/part=*")
     assert pq.read_table(folder)["symbol"].to_pylist() == column(store.daily.read(), "symbol") == list("BABAB")
 
 

@@ -48,9 +48,9 @@ def test_a_failed_write_leaves_the_earlier_table_whole(spark, store):
 
 def test_an_upsert_rewrites_only_its_months_and_earlier_readers_keep_their_view(spark, store):
     store.daily.replace(daily_frame(spark, daily_row("A", TODAY, True), daily_row("A", TODAY - DAY * 40, False)))
-    view, paths = store.daily.read(), store.daily.paths()
+    view = store.daily.read()
     store.daily.upsert(daily_frame(spark, daily_row("A", TODAY, False, 2.0)), ["date", "symbol"])
-    assert len(set(paths) & set(store.daily.paths())) == 1
+    assert len(set(view.inputFiles()) & set(store.daily.read().inputFiles())) == 1
     assert (sorted(column(view, "close")), sorted(column(store.daily.read(), "close"))) == ([1, 1], [1, 2])
 
 
@@ -100,13 +100,6 @@ def test_a_log_of_many_appends_has_few_files_to_read(spark, tmp_path, monkeypatc
     assert len(list(tmp_path.rglob("*.parquet"))) == 5 and len(writer.unused_paths()) == 1
 
 
-def test_a_stream_that_was_reset_is_refused_instead_of_skipped():
-    version = tables.Version(batch_id=5)
-    assert version.includes_batch(5) and not version.includes_batch(6)
-    with pytest.raises(RuntimeError):
-        version.includes_batch(0)
-
-
 def test_a_store_remembers_its_seed(spark, store_of, dataset_of):
     root = store_of(minute_bars=[bar("A", at(YESTERDAY))]).root
     assert column(Store(spark, root).history.read(), "symbol") == ["A"]

@@ -198,6 +198,21 @@ def test_pages_that_land_after_the_feed_has_ended_refill_its_gaps(spark, dataset
     assert "refill" in column(store.live.closed_bars(), "source")
 
 
+def test_a_stream_that_lost_its_checkpoint_skips_nothing(spark, store, replay, tmp_path):
+    """The live job ends with the same tier, and the buffer, which numbers its parts by batch, refuses to go on."""
+    symbols, buffer = stored_symbols(replay.data["minute_bars"]), ticks.IntradayBuffer(spark, replay.location)
+    at_once = Dataset(spark, replay.data.folder).stream("feed_messages")
+    for run in range(2):
+        live.follow_feed(store, at_once, replay.pages(), symbols=symbols).awaitTermination()
+        Path(store.state_folder("live"), "checkpoint").rename(tmp_path / f"lost-{run}")
+    assert_same_rows(store.live.read().drop("row_no"), replay.expected(streams.STREAM_LIVE_STORE_SQL))
+
+    buffer.start(replay.data.stream("feed_messages")).awaitTermination()
+    Path(replay.location, "checkpoint").rename(tmp_path / "lost")
+    with pytest.raises(StreamingQueryException, match="was it reset"):
+        buffer.start(at_once).awaitTermination()
+
+
 def test_a_live_tier_refuses_a_second_kind_of_job(store, dataset_of):
     messages = dataset_of(feed_messages=[message(1, event(bar("A", at(TODAY))))]).stream("feed_messages")
     gaps.start_gap_detection(store, messages).awaitTermination()
