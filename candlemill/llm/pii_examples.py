@@ -156,9 +156,10 @@ def planted_examples(documents: DataFrame, count: int = EXAMPLES) -> DataFrame:
             inputs = zip(batch["passage"].to_pylist(), certain, map(random.Random, batch["seed"].to_pylist()))
             yield pa.RecordBatch.from_pylist([_example(*arguments) for arguments in inputs], output)
 
-    sample = bounded_sample(documents.select("doc_id", text_of("text").alias("text")), F.struct("*"), count, total)
-    offset = f"int(lot % greatest(length(text) - {PASSAGE_CHARS}, 1))"
-    passages = sample.selectExpr("lot", f"substr(text, {offset} + 1, {PASSAGE_CHARS}) AS passage")
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("key"), text_of("text").alias("text"))
+    offset = f"int(pmod(key, greatest(length(text) - {PASSAGE_CHARS}, 1)))"
+    excerpts = texts.selectExpr("key", f"substr(text, {offset} + 1, {PASSAGE_CHARS}) AS passage")
+    passages = bounded_sample(excerpts, F.col("key"), count, total)
     if not total:
         passages = documents.sparkSession.sql("SELECT 0L AS lot, '' AS passage")
     uses = passages.selectExpr("*", f"explode(sequence(1, {math.ceil(count / max(total, 1))})) AS use")
