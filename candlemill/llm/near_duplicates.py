@@ -11,7 +11,8 @@ that share a band are compared, or proved too different, or already known to be
    set aside; that disposes of buckets that only boilerplate made. The others outside the circle's largest class
    are compared with all the rest, tile by tile.
 5. Where those others are many, as among pages filled into one template, that would be quadratic. Their shingles are
-   ordered by rarity instead, and only documents meet that share one of their rarest (Xiao et al. 2008).
+   ordered by rarity instead, and only documents meet that share one of their rarest (Xiao et al. 2008). Neither way
+   loses a link, and the one that moves less text is taken.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from candlemill.llm.repeats import repeated_marks
 from candlemill.llm.texts import GOLDEN_RATIO, as_binary, as_lists, owners_of, scramble
 from candlemill.operators.components import component_roots
 
-# A circle with more blocks than this outside its largest class is regrouped by rare shingles.
+# A circle is crowded if most of it, and more than this many blocks, lies outside its largest class.
 _MOST_OUTER_BLOCKS = 2
 
 
@@ -138,16 +139,25 @@ def _by_rare_shingles(members: DataFrame, texts: DataFrame, rule: Similarity) ->
     return grouped.groupBy("centre", "doc_id", "cost").agg(*exprs("bool_and(is_inner) AS is_inner"))
 
 
+def _blocks(members: DataFrame, rule: Similarity) -> DataFrame:
+    """The cost of the ``inner`` and of the ``outer`` members of each ``centre``, and how many blocks each fills."""
+    costs = exprs("sum(if(is_inner, cost, 0)) AS inner_cost", "sum(if(is_inner, 0, cost)) AS outer_cost")
+    counts = (f"ceil({side}_cost / {rule.tile_shingles}) AS {side}_blocks" for side in ("inner", "outer"))
+    return members.groupBy("centre").agg(*costs).selectExpr("*", *counts).where("outer_blocks > 0")
+
+
+def _text_moved(members: DataFrame, rule: Similarity) -> float:
+    moved = "double(outer_cost) * (outer_blocks + inner_blocks) + double(inner_cost) * outer_blocks"
+    return _blocks(members, rule).selectExpr(f"sum({moved})").first()[0] or 0
+
+
 def _tiles(members: DataFrame, rule: Similarity) -> DataFrame:
     """Tiles in which any two members of a ``centre`` meet, unless ``is_inner`` holds for both."""
-    sides = {"inner_blocks": "is_inner", "outer_blocks": "NOT is_inner"}
-    counts = (f"ceil(sum(if({side}, cost, 0)) / {rule.tile_shingles}) AS {name}" for name, side in sides.items())
-    plans = members.groupBy("centre").agg(*exprs(*counts)).where("outer_blocks > 0")
     # Outer blocks come first and meet all blocks; inner ones meet only the former.
     block = "if(is_inner, outer_blocks + pmod(xxhash64(doc_id), inner_blocks), pmod(xxhash64(doc_id), outer_blocks))"
     partners = "sequence(0, outer_blocks + if(is_inner, 0, inner_blocks) - 1)"
     return (
-        members.join(lookup_side(plans), "centre")
+        members.join(lookup_side(_blocks(members, rule)), "centre")
         .selectExpr("centre", "doc_id", f"{block} AS block", f"explode({partners}) AS partner")
         .selectExpr("centre", "doc_id", "shiftleft(least(block, partner), 32) + greatest(block, partner) AS tile")
     )
@@ -167,14 +177,17 @@ def _remaining_tiles(members: DataFrame, texts: DataFrame, rule: Similarity) ->
     shared = shared.selectExpr("doc_id", "aggregate(marks, 0L, (total, mark) -> total + mark) AS shared")
     members = settle(members.join(shared, "doc_id").where(F.col("shared") / F.col("weight") >= rule.threshold))
 
-    is_crowded = f"sum(cost) - max(cost) > {_MOST_OUTER_BLOCKS * rule.tile_shingles} AS is_crowded"
+    is_crowded = f"sum(cost) - max(cost) > greatest(max(cost), {_MOST_OUTER_BLOCKS * rule.tile_shingles}) AS is_crowded"
     classes = members.groupBy("centre", "class_id").agg(*exprs("sum(cost) AS cost"))
     circles = lookup_side(classes.groupBy("centre").agg(*exprs("max(struct(cost, class_id)) AS largest", is_crowded)))
     members = members.join(circles, "centre").selectExpr("*", "class_id = largest.class_id AS is_inner")
-    groups = members.where("NOT is_crowded").select("centre", "doc_id", "cost", "is_inner")
+    groups = members.select("centre", "doc_id", "cost", "is_inner")
     if not circles.where("is_crowded").isEmpty():
-        crowd = members.where("is_crowded").select("doc_id", "class_id", "weight", "cost").distinct()
-        groups = settle(groups.unionByName(_by_rare_shingles(crowd, texts, rule)))
+        crowd = materialize(members.where("is_crowded").select("doc_id", "class_id", "weight", "cost").distinct())
+        # A circle that lies wholly within the crowd needs no tiles of its own.
+        others = lookup_side(members.join(crowd, "doc_id", "left_anti").select("centre").distinct())
+        regrouped = groups.join(others, "centre", "left_semi").unionByName(_by_rare_shingles(crowd, texts, rule))
+        groups = min(groups, settle(regrouped), key=partial(_text_moved, rule=rule))
     return _tiles(groups, rule)
 
 
