@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from candlemill.functions import exprs
 from candlemill.functions.numbers import average_price, earliest, latest
-from candlemill.functions.times import bucket_start, utc_date
+from candlemill.functions.times import bucket_start, in_valid_years, utc_date
 from candlemill.operators.bars import Bars, filter_valid_years, measures, opened_between
 from candlemill.operators.stitching import distinct_live_bars
 from candlemill.schemas import PRICES, TAKER_TOTALS, TOTALS
@@ -45,6 +45,17 @@ def official_closes(bars: DataFrame) -> DataFrame:
     return daily_ohlcv(bars).selectExpr("*", "false AS provisional")
 
 
+def archive_closes(decoded: DataFrame) -> DataFrame:
+    """The official row of each archive's own day, with its ``failure`` if any of its decoded rows has one.
+
+    Bars of other days are left out. A row that has a failure is only a verdict, and its values mean nothing.
+    """
+    is_own = f"{in_valid_years('open_time')} AND {utc_date('open_time')} = file_date"
+    rows = measures(decoded.where(f"failure IS NOT NULL OR {is_own}"), *PRICES, *TOTALS, "file_date", "failure")
+    closes = _roll_up(rows, ("file_date AS date", "symbol"), TOTALS, "max(failure) AS failure")
+    return closes.selectExpr("*", "false AS provisional")
+
+
 def live_daily_ohlcv(live: DataFrame, day: date | None = None) -> DataFrame:
     """Daily bars from the live tier, the unfinished bar included, with the time of the ``last_bar``.
 

@@ -131,15 +131,23 @@ def _laid_out(landed: DataFrame, names: DataFrame, count: int, files_per_date: i
 
 
 def _verdicts(names: DataFrame, load: StagedLoad) -> DataFrame:
-    """The outcome of each archive in ``names``. One that left neither bars nor a failure is sound but has no lines."""
-    traces = load.failures.unionByName(load.inventory.select(*DAY_KEY, "num_rows"), allowMissingColumns=True)
-    return names.join(traces, list(DAY_KEY), "left").selectExpr(
+    """The outcome of each archive in ``names``, and whether it ``failed_late``, after some of its bars were written.
+
+    One that left neither bars nor a failure is sound but has no lines.
+    """
+    traces = names.select("file_name", *DAY_KEY, "published")
+    for more in (load.failures, load.inventory.select(*DAY_KEY, "num_rows")):
+        traces = traces.unionByName(more, allowMissingColumns=True)
+    facts = (f"max({name}) AS {name}" for name in ("file_name", "published", "failure", "num_rows"))
+    days = traces.groupBy(*DAY_KEY).agg(*exprs(*facts))
+    return days.selectExpr(
         "file_name",
         *DAY_KEY,
         "if(failure IS NULL, 'downloaded', 'failed') AS status",
         "failure AS reason",
-        "coalesce(num_rows, 0) AS bars",
+        "if(failure IS NULL, nvl(num_rows, 0), 0) AS bars",
         "if(failure IS NULL, published, NULL) AS source_checksum",
+        "failure IS NOT NULL AND num_rows IS NOT NULL AS failed_late",
     )
 
 
@@ -158,7 +166,10 @@ def _load(
 
     archives = _laid_out(landed, names, count, math.ceil(most_per_date / ARCHIVES_PER_FILE))
     load = store.history.stage(verify_and_decode(archives), today)
-    outcomes = materialize(_verdicts(names, load))
+    verdicts = materialize(_verdicts(names, load))
+    if (damaged := verdicts.where("failed_late")).take(1):
+        load = store.history.without(load, damaged)
+    outcomes = verdicts.drop("failed_late")
     # The verdicts are logged first, so that later stages of a stopped run still learn of them.
     store.archive_log.append(outcomes.selectExpr("*", f"{date_literal(today)} AS run_date"))
     if (overtaken_by := store.history.commit(load, planned_after)) is not None:

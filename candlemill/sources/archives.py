@@ -5,10 +5,10 @@ Python only unzips. Hashing and the parsing of cells run in the JVM.
 
 from __future__ import annotations
 
-import io
+import codecs
 import re
-import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain, islice
 
 import pyarrow as pa
@@ -24,6 +24,7 @@ from candlemill.operators.bars import normalize_epochs
 from candlemill.schemas import BAR_COLUMNS, BAR_FIELDS, BINARY, DOUBLE, INT, LONG, STRING, TIMESTAMP, schema
 from candlemill.sources import loose
 from candlemill.sources.files import Folder
+from candlemill.sources.members import first_member
 
 SIDECAR_SUFFIX = ".CHECKSUM"
 CHECKSUM_MISMATCH = "checksum mismatch"
@@ -148,41 +149,44 @@ def _shortened(line: str, limit: int) -> str:
 
 def _inflated(content: bytes, chunk_chars: int) -> Iterator[list[str]]:
     """The lines of an archive's first member that are not blank, a chunk at a time. Damage may show only at the end."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(archive.infolist()[0]) as member:
-        text, rest = io.TextIOWrapper(member, "utf-8-sig", "replace", newline="\n"), ""
-        while chunk := text.read(chunk_chars):
-            *lines, rest = (rest + chunk).replace("\r\n", "\n").split("\n")
-            rest = _shortened(rest, chunk_chars) if len(rest) > chunk_chars else rest
-            if lines := list(filter(str.strip, lines)):
-                yield lines
-        if rest.strip():
-            yield [rest]
+    rest = ""
+    for chunk in codecs.iterdecode(first_member(content, chunk_chars), "utf-8-sig", "replace"):
+        *lines, rest = (rest + chunk).replace("\r\n", "\n").split("\n")
+        rest = _shortened(rest, chunk_chars) if len(rest) > chunk_chars else rest
+        if lines := list(filter(str.strip, lines)):
+            yield lines
+    if rest.strip():
+        yield [rest]
 
 
 def _data_lines(content: bytes, chunk_chars: int) -> Iterator[list[str]]:
-    """The same without a header. If the archive holds no sound CSV file, this raises before any line is given.
-
-    A member of up to a hundred times a day's usual size is held while that is established. A larger one is inflated
-    to its end without being kept, and then once more.
-    """
+    """The same without a header. A CSV file that is empty or too narrow raises at once."""
     chunks = _inflated(content, chunk_chars)
-    held = list(islice(chunks, _HELD_CHUNKS))
-    if not held:
+    if (first := next(chunks, None)) is None:
         raise ValueError("the CSV file is empty")
-    cells = held[0][0].split(",")
+    cells = first[0].split(",")
     if len(cells) < len(BAR_COLUMNS):
         raise ValueError(f"the CSV file has only {len(cells)} columns")
-    if not _INTEGER.fullmatch(cells[0]):
-        del held[0][0]
-    goes_on = sum(1 for _ in chunks) > 0
-    return chain(filter(None, held), islice(_inflated(content, chunk_chars), _HELD_CHUNKS, None) if goes_on else ())
+    return filter(None, chain([first if _INTEGER.fullmatch(cells[0]) else first[1:]], chunks))
+
 
+def _chunks_of(
+    content: bytes | None, failure: str | None, chunk_chars: int, may_fail_late: bool = False
+) -> Iterator[tuple]:
+    """An archive as rows of ``_CHUNKS``: those with its lines, or one with its failure.
 
-def _chunks_of(content: bytes | None, failure: str | None, chunk_chars: int) -> Iterator[tuple]:
-    """An archive as rows of ``_CHUNKS``: one with its failure, or those with its lines."""
+    A member of up to a hundred times a day's usual size is held until it has proved sound. A larger one is first
+    inflated to its end for that proof, unless it ``may_fail_late``; its failure may then follow some of its lines.
+    """
     if failure is None:
         try:
             chunks, done = _data_lines(content or b"", chunk_chars), 0
+            held = list(islice(chunks, _HELD_CHUNKS))
+            if not may_fail_late and sum(1 for _ in chunks):
+                chunks = islice(_data_lines(content, chunk_chars), _HELD_CHUNKS, None)
+            for lines in chain(held, chunks):
+                yield None, done, lines
+                done += len(lines)
         except MemoryError:
             raise
         except Exception as error:
@@ -190,13 +194,15 @@ def _chunks_of(content: bytes | None, failure: str | None, chunk_chars: int) ->
             failure = f"{type(error).__name__}: {error}"
     if failure is not None:
         yield failure, None, None
-        return
-    for lines in chunks:
-        yield None, done, lines
-        done += len(lines)
 
 
-def _unzipped(archives: DataFrame, failure: str = "string(NULL)") -> DataFrame:
+def _failure_of(content: bytes | None, failure: str | None, chunk_chars: int) -> Iterator[tuple]:
+    return (chunk for chunk in _chunks_of(content, failure, chunk_chars, may_fail_late=True) if chunk[0] is not None)
+
+
+def _unzipped(
+    archives: DataFrame, chunks_of: Callable[..., Iterator[tuple]], failure: str = "string(NULL)"
+) -> DataFrame:
     """Rows of ``_CHUNKS`` in place of ``content``. An archive that has a ``failure`` already is not opened."""
     carried, fields, chunk_chars = archives.drop("content").schema, to_arrow_schema(_CHUNKS), CHUNK_CHARS
 
@@ -209,7 +215,7 @@ def _unzipped(archives: DataFrame, failure: str = "string(NULL)") -> DataFrame:
         for batch in batches:
             ready, size = [], 0
             for row, (content, known) in enumerate(zip(batch["content"], batch["failure"])):
-                for chunk in _chunks_of(content.as_py(), known.as_py(), chunk_chars):
+                for chunk in chunks_of(content.as_py(), known.as_py(), chunk_chars):
                     ready.append((row, *chunk))
                     if (size := size + sum(map(len, chunk[-1] or ()))) >= chunk_chars:
                         yield labelled(batch, ready)
@@ -220,45 +226,11 @@ def _unzipped(archives: DataFrame, failure: str = "string(NULL)") -> DataFrame:
     return archives.selectExpr("*", f"{failure} AS failure").mapInArrow(unzip, StructType([*carried, *_CHUNKS]))
 
 
-def open_archives(archives: DataFrame) -> DataFrame:
-    """Each archive's ``digest`` and its number of ``lines`` or its ``error``, in place of its content."""
-    hashed = archives.selectExpr("file_name", "symbol", "file_date", "sha2(content, 256) AS digest", "content")
-
-    def counted(content: bytes) -> tuple[str | None, int]:
-        tallies = [(failure, len(lines or ())) for failure, _, lines in _chunks_of(content, None, CHUNK_CHARS)]
-        return tallies[0][0] if tallies else None, sum(lines for _, lines in tallies)
-
-    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            errors, lines = zip(*(counted(content.as_py()) for content in batch["content"]))
-            judged = batch.drop_columns("content").append_column("error", pa.array(errors, pa.string()))
-            yield judged.append_column("lines", pa.array(lines, pa.int64()))
-
-    return hashed.mapInArrow(count_all, StructType([*hashed.schema[:-1], *schema(error=STRING, lines=LONG)]))
-
-
-def judge_archives(opened: DataFrame) -> DataFrame:
-    """The verdict on opened archives that carry their ``published`` digest.
-
-    ``status`` is 'failed', with a ``reason``, for a wrong checksum or unreadable content, else 'downloaded'.
-    A sound archive has its number of ``bars`` and its published ``source_checksum``.
-    """
-    reason = f"if({_verdict('digest')} = 'mismatch', '{CHECKSUM_MISMATCH}', error) AS reason"
-    return opened.selectExpr("*", reason).selectExpr(
-        "file_name",
-        "symbol",
-        "file_date",
-        "if(reason IS NULL, 'downloaded', 'failed') AS status",
-        "reason",
-        "if(reason IS NULL, bigint(lines), 0) AS bars",
-        "if(reason IS NULL, published, NULL) AS source_checksum",
-    )
-
-
 def unreadable_archives(archives: DataFrame) -> DataFrame:
     """The archives that hold no usable CSV file, with the reason, whatever their checksum."""
-    outcomes = judge_archives(with_published(open_archives(spread(archives, "file_name")), None))
-    return outcomes.where("status = 'failed'").selectExpr("file_name", "symbol", "file_date", "reason")
+    names = ["file_name", "symbol", "file_date"]
+    failures = _unzipped(spread(archives.select(*names, "content"), "file_name"), _failure_of)
+    return failures.selectExpr(*names, "failure AS reason")
 
 
 def _parsed(chunks: DataFrame) -> DataFrame:
@@ -279,14 +251,16 @@ def decode_archives(archives: DataFrame) -> DataFrame:
     data. An archive's bars stay together in the partition of the archive. A member of any size is decoded in
     bounded memory; only a single cell of more than ``CHUNK_CHARS`` may be taken for no number unseen.
     """
-    return _parsed(_unzipped(archives).where("failure IS NULL").drop("failure"))
+    return _parsed(_unzipped(archives, _chunks_of).where("failure IS NULL").drop("failure"))
 
 
 def verify_and_decode(archives: DataFrame) -> DataFrame:
     """Bars and verdicts from one pass over archives that carry their ``published`` digest.
 
     A sound archive gives its bars, with that digest as ``source_checksum``. Any other gives one row with its
-    ``failure``, and one with a wrong checksum is not even unzipped.
+    ``failure``, and one with a wrong checksum is not even unzipped. No member is inflated twice, so a huge one may have
+    given bars before its damage shows. Its failure voids them.
     """
     mismatch = f"if({_verdict('sha2(content, 256)')} = 'mismatch', '{CHECKSUM_MISMATCH}', NULL)"
-    return _parsed(_unzipped(archives, mismatch)).withColumnRenamed("published", "source_checksum")
+    chunks = _unzipped(archives, partial(_chunks_of, may_fail_late=True), mismatch)
+    return _parsed(chunks).withColumnRenamed("published", "source_checksum")

@@ -103,6 +103,15 @@ class History:
         checked = f"if(file_date < {date_literal(today)}, file_date, {refusal}) AS file_date"
         return self._write(rows.selectExpr("* EXCEPT (file_date)", checked))
 
+    def without(self, load: StagedLoad, days: DataFrame) -> StagedLoad:
+        """A staged load without some symbol-days. It is written again only if it has any of them."""
+        dropped = lookup_side(load.inventory.select(*DAY_KEY).join(days, list(DAY_KEY), "left_semi"))
+        if dropped.isEmpty():
+            return load
+        rest = self._write(load.bars.join(dropped, list(DAY_KEY), "left_anti"))
+        self._root.remove_own(load.name)
+        return rest
+
     def commit(self, load: StagedLoad, planned_after: int | None = None) -> DataFrame | None:
         """Make a staged load count, without the symbol-days that history holds by now.
 
@@ -113,7 +122,7 @@ class History:
         while True:
             if (number := self.loads()) != planned_after:
                 overtaken_by = self.inventory()
-                load = self._without(load, overtaken_by)
+                load = self.without(load, overtaken_by)
             with suppress(FileExistsError):
                 self._root.move_exclusively(load.name, f"loads/{number + 1:012}")
                 self.loads()
@@ -141,14 +150,6 @@ class History:
         failures = failed.read_parquet(HISTORY).selectExpr(*DAY_KEY, "source_checksum AS failure")
         return StagedLoad(name, bars, stock.read_parquet(INVENTORY), failures)
 
-    def _without(self, load: StagedLoad, stored: DataFrame) -> StagedLoad:
-        taken = lookup_side(load.inventory.select(*DAY_KEY).join(stored, list(DAY_KEY), "left_semi"))
-        if taken.isEmpty():
-            return load
-        rest = self._write(load.bars.join(taken, list(DAY_KEY), "left_anti"))
-        self._root.remove_own(load.name)
-        return rest
-
     def _between_loads(self, listing: Callable[[], DataFrame]) -> DataFrame:
         """A scan whose files were listed while no load was being moved into place."""
         number = self.loads()

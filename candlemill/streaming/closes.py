@@ -15,10 +15,10 @@ from candlemill.execution import broadcast_if_small, cached
 from candlemill.functions.times import EPOCH, days_between, next_day, utc_date
 from candlemill.operators.coverage import stored_days
 from candlemill.operators.quality import MAX_STALENESS
-from candlemill.operators.rollups import official_closes
+from candlemill.operators.rollups import archive_closes
 from candlemill.plans.daily import DAILY_KEY, SNAPSHOT_LEAD, publish_provisional, snapshot_time
-from candlemill.schemas import BOOLEAN, DAILY_CLOSES, DATE, LONG, STRING, TIMESTAMP, schema
-from candlemill.sources.archives import decode_archives, judge_archives, open_archives, with_published
+from candlemill.schemas import BOOLEAN, DAILY_CLOSES, DATE, DAY_KEY, LONG, STRING, TIMESTAMP, schema
+from candlemill.sources.archives import verify_and_decode, with_published
 from candlemill.sources.feed import parse_messages
 from candlemill.sources.files import DayMarker
 from candlemill.sources.store import Store
@@ -126,23 +126,27 @@ def _with_refusals(names: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def _landing_outcomes(screened: DataFrame, closes: DataFrame) -> DataFrame:
+    failures = closes.where("failure IS NOT NULL").selectExpr("symbol", "date AS file_date", "failure")
+    status = "if(reason IS NOT NULL, 'refused', if(failure IS NULL, 'downloaded', 'failed')) AS status"
+    judged = screened.join(failures, list(DAY_KEY), "left")
+    return judged.selectExpr("file_name", *DAY_KEY, status, "nvl(reason, failure) AS reason")
+
+
 def _close_landed_days(store: Store, landed: DataFrame, checksums: DataFrame) -> None:
-    """Log a verdict on each archive of one micro-batch, and upsert the daily rows of the sound ones."""
+    """Log a verdict on each archive of one micro-batch, and upsert the daily rows of the sound ones.
+
+    One task hashes an archive, unzips it and reduces it to a single row that holds both its bar and its verdict.
+    """
     count, days = landed.selectExpr("count(*)", "collect_set(file_date)").first()
     if not count:
         return
-
-    def archives_in(names: DataFrame) -> DataFrame:
-        return landed.join(broadcast_if_small(names, count), "file_name")
-
     with cached(_with_refusals(landed, store.history.read_days(days))) as screened:
-        refused = screened.where("reason IS NOT NULL").selectExpr("*", "'refused' AS status")
-        chosen = archives_in(screened.where("reason IS NULL").select("file_name"))
-        with cached(judge_archives(with_published(open_archives(chosen), checksums))) as opened:
-            landing_log(store).append(opened.unionByName(refused, allowMissingColumns=True))
-            sound = archives_in(opened.where("bars > 0").select("file_name"))
-            bars = decode_archives(sound.select("symbol", "file_date", "content"))
-            store.daily.upsert(official_closes(bars.where(f"{utc_date('open_time')} = file_date")), DAILY_KEY)
+        names = with_published(screened.where("reason IS NULL").select("file_name"), checksums)
+        chosen = landed.join(broadcast_if_small(names, count), "file_name").select(*DAY_KEY, "published", "content")
+        with cached(archive_closes(verify_and_decode(chosen))) as closes:
+            landing_log(store).append(_landing_outcomes(screened, closes))
+            store.daily.upsert(closes.where("failure IS NULL"), DAILY_KEY)
 
 
 def start_archive_closes(

@@ -14,7 +14,9 @@ from candlemill.plans import ingest
 from candlemill.schemas import DAY_ARCHIVES, HISTORY, MINUTE_BARS
 from candlemill.sources import archives
 from candlemill.sources.files import Folder
+from candlemill.sources.members import first_member
 from candlemill.sources.store import Store
+from candlemill.streaming import closes
 from candlemill.streaming.archives import pending_archives, start_archive_ingest
 from tests import brute_force
 from tests.building import DAY, MINUTE, TODAY, YESTERDAY, archive, at, bar, csv_text, frame, sidecar, zipped
@@ -35,6 +37,19 @@ def logged_inflations(monkeypatch, log: Path) -> None:
     monkeypatch.setattr(archives, "_inflated", noted)
 
 
+def packed_with(method: int, text: str) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", method, compresslevel=1) as packed:
+        packed.writestr("day.csv", text)
+    return content.getvalue()
+
+
+def long_days() -> list[dict]:
+    """A sound and a damaged archive of 300 bars. The damage is made up for the test, and shows only at the end."""
+    content = zipped(csv_text([bar("A", at(YESTERDAY) + MINUTE * step, float(step)) for step in range(300)]))
+    return [archive("A", YESTERDAY, content), archive("B", YESTERDAY, content.replace(b",299.0,", b",298.0,"))]
+
+
 def loose(landed: dict) -> dict[str, bytes]:
     return {f"{landed['symbol']}/1m/{landed['file_name']}": landed["content"]}
 
@@ -79,6 +94,58 @@ def test_a_huge_member_is_decoded_in_a_fraction_of_its_size(line_end):
     assert lines == (100_000 if line_end else 1) and peak < 5 * 2**20
 
 
+@pytest.mark.parametrize("method", [zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA], ids=["bzip2", "lzma"])
+def test_other_methods_of_compression_are_bounded_too(method):
+    content = packed_with(method, (",".join("1" * 12) + "0" * 1_000 + "\n") * 60_000)
+    tracemalloc.start()
+    lines = sum(len(chunk) for _, _, chunk in archives._chunks_of(content, None, 2**16))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # LZMA's own dictionary takes 8 MB.
+    assert lines == 60_000 and peak < 13 * 2**20
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+@pytest.mark.parametrize("piece_bytes", [7, 4_096])
+def test_whichever_byte_is_damaged_a_member_comes_whole_or_fails(method, piece_bytes):
+    text = csv_text([bar("A", at(YESTERDAY) + MINUTE * step, float(step)) for step in range(5)])
+    content = packed_with(method, text)
+    pieces = list(first_member(content, piece_bytes))
+    assert b"".join(pieces).decode() == text and max(map(len, pieces)) <= piece_bytes
+    outcomes = set()
+    for place in range(len(content)):
+        # The damage is made up for the test.
+        damaged = content[:place] + bytes([content[place] ^ 4]) + content[place + 1 :]
+        chunks = list(archives._chunks_of(damaged, None, piece_bytes + 200))
+        outcomes.add(None if chunks[0][0] else tuple(line for *_, lines in chunks for line in lines))
+    assert outcomes == {None, tuple(text.splitlines())}
+
+
+@pytest.mark.parametrize("symbols", ["AB", "B"], ids=["beside a sound one", "alone"])
+def test_a_huge_member_is_unzipped_once_and_late_damage_stores_no_bar(spark, store, tmp_path, monkeypatch, symbols):
+    landed = frame(spark, [one for one in long_days() if one["symbol"] in symbols], DAY_ARCHIVES)
+    monkeypatch.setattr(archives, "CHUNK_CHARS", 400)
+    logged_inflations(monkeypatch, tmp_path / "log")
+    statuses = column(ingest.ingest_all(store, landed, None, TODAY).orderBy("symbol"), "status")
+    assert statuses == ["loaded", "unreadable"][-len(symbols) :]
+    assert stored_bars(store) == {(symbol, YESTERDAY): 300 for symbol in symbols[:-1]}
+    assert column(store.archive_log.read().where("symbol = 'B'"), "bars") == [0]
+    assert_same_rows(store.history.inventory(), day_inventory(store.history.read()))
+    assert (tmp_path / "log").read_text() == "x" * len(symbols)
+
+
+def test_landing_archives_are_unzipped_once_and_only_sound_ones_close(store_of, dataset_of, tmp_path, monkeypatch):
+    landed = [*long_days(), archive("C", YESTERDAY), archive("D", TODAY, landed_at=at(TODAY, "12:00"))]
+    data, store = dataset_of(day_archives=landed, archive_checksums=[sidecar(landed[2], "0")]), store_of()
+    monkeypatch.setattr(archives, "CHUNK_CHARS", 400)
+    logged_inflations(monkeypatch, tmp_path / "log")
+    query = closes.start_archive_closes(store, data.stream("day_archives"), lambda: data["archive_checksums"])
+    query.awaitTermination()
+    statuses = column(closes.landing_log(store).read().orderBy("symbol"), "status")
+    assert statuses == ["downloaded", "failed", "failed", "refused"] and (tmp_path / "log").read_text() == "xx"
+    assert store.daily.read().select("symbol", "close", "provisional").collect() == [("A", 299.0, False)]
+
+
 def test_an_overtaken_load_drops_the_days_stored_meanwhile_and_reports_so(spark, store_of, dataset_of, monkeypatch):
     store = store_of(minute_bars=[bar(symbol, at(TODAY - DAY * 30)) for symbol in "AB"])
     landed = dataset_of(day_archives=[archive(symbol, YESTERDAY) for symbol in "AB"])["day_archives"]
