@@ -149,3 +149,15 @@ def test_an_export_that_fails_within_a_file_leaves_nothing_under_its_name(store_
         _write_file(tmp_path.as_uri(), f"historical/A/1m/{YESTERDAY}.parquet", parts())
     assert not list(tmp_path.rglob("*.parquet"))
     assert column(export_legacy_store(store, str(tmp_path), TODAY).files, "num_rows") == [1]
+
+
+def test_a_file_that_was_cut_ahead_of_its_footer_is_unreadable(spark):
+    sound = store_file("historical/A/1m/2024-01-01.parquet", [NOON * 1_000 + step for step in range(50)])
+    content = sound["content"]
+    footer_at = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    # The damage is made up for the test: the last column loses its end, while the times and the footer stay.
+    cut = {"file_path": "historical/B/1m/2024-01-01.parquet", "content": content[: footer_at - 9] + content[footer_at:]}
+    files = frame(spark, [sound, cut], STORE_FILES)
+    audit = legacy.timestamp_type_audit(files).orderBy("file_path")
+    assert audit.select("time_type", "num_rows").collect() == [("timestamp_ms", 50), ("unreadable", 0)]
+    assert column(legacy.bad_timestamp_audit(files), "symbol") == ["A"]
