@@ -66,9 +66,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in statuses]
 
-    def size(self, name: str = "") -> int:
-        """The bytes of a file, or of all files under a folder."""
-        return self._files.getContentSummary(self._path(self / name)).getLength()
+    def stamp(self, name: str = "") -> int:
+        """A number made of a file's size and the time at which it was last written."""
+        status = self._files.getFileStatus(self._path(self / name))
+        return status.getModificationTime() << 64 | status.getLen()
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

@@ -1,7 +1,7 @@
 """Inventories of a table of bars that something else maintains, and that may therefore change at any time.
 
-Such an inventory records how many bytes each day's folder held when it was taken. Days that differ from that are never
-judged by it, so an old inventory costs time but hides no bar.
+Such an inventory records a digest of the names, sizes and times of each day's files. Days that differ from that are
+never judged by it, so an old inventory costs time but hides no bar, even of a day that was rewritten at the same size.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.functions import exprs
 from candlemill.operators.bars import Bars
 from candlemill.operators.inventory import InventoriedBars, day_inventory
 from candlemill.schemas import INVENTORY, MINUTE_BARS
 from candlemill.sources.files import Folder
 from candlemill.sources.outputs import LABEL_FILE, publish_parquet, published_label
 
-_DAY_PREFIX = "file_date="
+_DAY_FOLDER = r"\A/file_date=(\d{4}-\d\d-\d\d)/"
 _UNDATED = "undated"
 
 
@@ -46,31 +47,46 @@ class ForeignBars:
             publish_parquet(self._updated(location, footprint), location, json.dumps(footprint))
 
     def keep_inventory(self, shelf: Folder) -> DataFrame:
-        """The present inventory, kept on a shelf that any number of jobs share. Nothing there is ever replaced."""
-        name = f"{self._folder.size():020}"
-        if not shelf.exists(name):
-            footprint, draft = self._footprint(), shelf.new_name(".draft-")
-            earlier = shelf / max(shelf.names(), default=name)
-            self._updated(earlier, footprint).write.parquet(shelf / draft, compression="zstd")
-            shelf.create_text(f"{draft}/{LABEL_FILE}", json.dumps(footprint))
-            with suppress(FileExistsError):
-                shelf.move_exclusively(draft, name)
-            shelf.remove_own(draft)
-        return self._rows_of(shelf / name)
+        """The present inventory, kept on a shelf that any number of jobs share.
+
+        Nothing there is ever replaced. A changed table gets the next number, whether it has grown or shrunk.
+        """
+        while True:
+            last, footprint = max(shelf.names(), default="0"), self._footprint()
+            if self._changed_days(shelf / last, footprint) == []:
+                return self._rows_of(shelf / last)
+            name, draft = f"{int(last) + 1:020}", shelf.new_name(".draft-")
+            try:
+                self._updated(shelf / last, footprint).write.parquet(shelf / draft, compression="zstd")
+                shelf.create_text(f"{draft}/{LABEL_FILE}", json.dumps(footprint))
+                with suppress(FileExistsError):
+                    shelf.move_exclusively(draft, name)
+                    return self._rows_of(shelf / name)
+            finally:
+                shelf.remove_own(draft)
 
     def _rows_of(self, inventory: str) -> DataFrame:
         return Folder(self._folder.spark, inventory).read_parquet(INVENTORY)
 
     def _footprint(self) -> dict[str, int]:
-        days = {name: self._folder.size(name) for name in self._folder.names() if name.startswith(_DAY_PREFIX)}
-        return days | {_UNDATED: self._folder.size() - sum(days.values())}
+        """The digest of each day's files, and of those that belong to no day. None of them is opened."""
+        spark, uri = self._folder.spark, self._folder.uri
+        if not self._folder.names():
+            return {_UNDATED: self._folder.stamp()}
+        # Spark plans a task per so many bytes, although no byte is read here.
+        files = spark.read.load(uri, "binaryFile", recursiveFileLookup=True)
+        files = files.selectExpr(f"substr(path, {len(uri) + 1}) AS name", "length", "modificationTime")
+        day = f"nvl(nullif(regexp_extract(name, r'{_DAY_FOLDER}'), ''), '{_UNDATED}')"
+        digests = files.selectExpr(f"{day} AS day", "xxhash64(*) AS digest")
+        days = digests.coalesce(spark.sparkContext.defaultParallelism).groupBy("day").agg(*exprs("bit_xor(digest)"))
+        return dict(days.collect())
 
     def _changed_days(self, inventory: str, footprint: dict[str, int]) -> list[date] | None:
         """The days on which an inventory is out of date; None if that could be any."""
         if not (label := published_label(self._folder.spark, inventory)):
             return None
         changed = {name for name, _ in footprint.items() ^ json.loads(label).items()}
-        return None if _UNDATED in changed else [date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in changed]
+        return None if _UNDATED in changed else list(map(date.fromisoformat, changed))
 
     def _updated(self, inventory: str, footprint: dict[str, int]) -> DataFrame:
         changed = self._changed_days(inventory, footprint)
