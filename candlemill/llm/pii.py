@@ -2,12 +2,14 @@
 
 What the strict patterns match is always reported. Beyond that, generators propose overlapping candidates, boosted trees
 judge each by its format and context, and held-out examples turn the trees' margins into chances, kind by kind. The
-candidates whose chance reaches a threshold are chosen, the likeliest first, as far as they do not overlap.
+candidates whose chance reaches a threshold are chosen, the likeliest first, as far as they do not overlap. Each kind
+may have its own threshold, set from labelled examples so that it reaches a wanted precision.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,10 +28,16 @@ from candlemill.llm.texts import as_binary, as_lists, flat_bytes
 
 LEAST_CHANCE = 0.6
 PLACEHOLDER = "[PERSONAL]"
+TRIED_THRESHOLDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.98, 0.99)
+
+# The least chance of a candidate: for all kinds, or by the kind's name, where the others take ``LEAST_CHANCE``.
+Thresholds = float | Mapping[str, float]
 
 # Margins are calibrated in steps between these edges.
 _EDGES = np.arange(-8, 8.1, 0.25)
 _FOUND = "personal array<struct<kind: string, start: long, end: long, chance: double, is_certain: boolean>>"
+_TRIED = "tried array<struct<kind: string, start: long, end: long, least_chance: double, is_certain: boolean>>"
+_LABELLED = "transform(spans, span -> struct(span.kind, bigint(span.start) AS start, bigint(span.end) AS end))"
 _DESCRIBED = "candidates array<struct<kind: string, start: long, end: long, features: binary>>"
 
 
@@ -108,9 +116,8 @@ def fit_pii(examples: DataFrame, training: Training = Training()) -> PiiModel:
     count each time, and other columns are ignored. Without any candidates every chance is a half.
     """
     described = annotate(examples.select("text", "spans"), _describe, _DESCRIBED, text_of("text"))
-    labelled = "transform(spans, span -> struct(span.kind, bigint(span.start) AS start, bigint(span.end) AS end))"
     candidates = materialize(
-        described.selectExpr("xxhash64(text) AS example", f"{labelled} AS labelled", "inline(candidates)").selectExpr(
+        described.selectExpr("xxhash64(text) AS example", f"{_LABELLED} AS labelled", "inline(candidates)").selectExpr(
             f"pmod(example, {training.held_out_every}) = 0 AS is_held_out",
             "xxhash64(example, kind, start, end) AS key",
             "features",
@@ -139,23 +146,30 @@ def _compatible(size: int, certain: np.ndarray, ranked: np.ndarray) -> np.ndarra
     return stays
 
 
-def _find(model: PiiModel, least_chance: float, texts: pa.Array) -> dict[str, object]:
-    sheet = Sheet(texts)
-    certain = sheet.certain()
-    likely = [(certain[:0], np.empty(0), np.empty(0))]
+def _likely(sheet: Sheet, model: PiiModel, thresholds: Thresholds) -> tuple[np.ndarray, np.ndarray]:
+    """The candidates that reach their kind's threshold, the greatest margin first, and their chances."""
+    named = thresholds if isinstance(thresholds, Mapping) else {kind.name: thresholds for kind in KINDS}
+    least = np.array([named.get(kind.name, LEAST_CHANCE) for kind in KINDS])
+    likely = [(np.empty((0, 3), np.int64), np.empty(0), np.empty(0))]
     for spans in sheet.candidates():
         margins = model.forest.margins(sheet.features(spans))
         chances = model.chances[spans[:, 0], np.searchsorted(_EDGES, margins)]
-        likely.append([values[chances >= least_chance] for values in (spans, margins, chances)])
+        likely.append([values[chances >= least[spans[:, 0]]] for values in (spans, margins, chances)])
     spans, margins, chances = map(np.concatenate, zip(*likely))
     ranks = np.lexsort((*spans.T, -margins))
-    chosen = ranks[_compatible(len(sheet), certain, spans[ranks])]
+    return spans[ranks], chances[ranks]
+
+
+def _find(model: PiiModel, least_chance: Thresholds, texts: pa.Array) -> dict[str, object]:
+    sheet = Sheet(texts)
+    certain, (spans, chances) = sheet.certain(), _likely(sheet, model, least_chance)
+    chosen = _compatible(len(sheet), certain, spans)
     chances = np.append(np.ones(len(certain)), chances[chosen])
     fields = {"chance": pa.array(chances), "is_certain": pa.array(np.arange(len(chances)) < len(certain))}
     return {"personal": _by_text(sheet, len(texts), np.concatenate([certain, spans[chosen]]), **fields)}
 
 
-def find_pii(documents: DataFrame, model: PiiModel, least_chance: float = LEAST_CHANCE) -> DataFrame:
+def find_pii(documents: DataFrame, model: PiiModel, least_chance: Thresholds = LEAST_CHANCE) -> DataFrame:
     """Add ``personal``: an array of ``kind``, ``start``, ``end`` (code points, end exclusive) and ``chance``.
 
     A span ``is_certain`` if a strict pattern matched it; such spans of different kinds may overlap. The order is that
@@ -165,11 +179,61 @@ def find_pii(documents: DataFrame, model: PiiModel, least_chance: float = LEAST_
     matters, so ids may be null or repeat. An existing ``personal`` column is replaced and others stay. Nothing is
     shuffled, and no rows give no rows.
     """
+    if isinstance(least_chance, Mapping) and (unknown := least_chance.keys() - {kind.name for kind in KINDS}):
+        raise ValueError(f"There are no such kinds of personal data: {', '.join(sorted(unknown))}.")
     return annotate(documents, partial(_find, model, least_chance), _FOUND, text_of("text"))
 
 
-def redact_pii(documents: DataFrame, model: PiiModel, least_chance: float = LEAST_CHANCE) -> DataFrame:
+def redact_pii(documents: DataFrame, model: PiiModel, least_chance: Thresholds = LEAST_CHANCE) -> DataFrame:
     """The same rows and columns, with ``PLACEHOLDER`` for all that ``find_pii`` finds. Other texts are unchanged."""
     found = find_pii(documents.select("text", F.struct("*").alias("document")), model, least_chance)
     cleaned = redact(F.col("text"), F.col("personal"), PLACEHOLDER)
     return found.select(F.col("document").withField("text", cleaned).alias("document")).select("document.*")
+
+
+def _try(model: PiiModel, thresholds: list[float], texts: pa.Array) -> dict[str, object]:
+    """What ``_find`` gives at each of some thresholds. Candidates are proposed and scored only once."""
+    sheet, trials = Sheet(texts), []
+    certain, (spans, chances) = sheet.certain(), _likely(sheet, model, min(thresholds))
+    for threshold in thresholds:
+        ranked = spans[chances >= threshold]
+        found = np.concatenate([certain, ranked[_compatible(len(sheet), certain, ranked)]])
+        trials.append((found, np.full(len(found), threshold), np.arange(len(found)) < len(certain)))
+    found, tried, is_certain = map(np.concatenate, zip(*trials))
+    return {"tried": _by_text(sheet, len(texts), found, least_chance=pa.array(tried), is_certain=pa.array(is_certain))}
+
+
+def threshold_curve(examples: DataFrame, model: PiiModel, thresholds: Sequence[float] = TRIED_THRESHOLDS) -> DataFrame:
+    """How ``find_pii`` fares on labelled examples at each ``least_chance``, for every kind that is labelled or found.
+
+    ``recall`` is the share of the ``labelled`` spans that are found exactly. ``precision`` is the share of the spans
+    ``added`` by the trees that are labelled, since no threshold affects the certain ones. A share of nothing is null.
+    The examples are as for ``fit_pii``, but should be others than the model has seen. All count, and one pass serves
+    all thresholds; only counts are shuffled. No rows give no rows.
+    """
+    thresholds = sorted(set(map(float, thresholds)))
+    known = examples.selectExpr("text", f"array_distinct({_LABELLED}) AS labelled")
+    tried = annotate(known, partial(_try, model, thresholds), _TRIED, text_of("text"))
+    is_right = "array_contains(labelled, struct(span.kind, span.start, span.end)) IS TRUE"
+    outcome = "struct(span.kind, {} AS least_chance, {} AS is_label, {} AS is_added, {} AS is_right)".format
+    found = f"transform(tried, span -> {outcome('span.least_chance', False, 'NOT span.is_certain', is_right)})"
+    labels = f"flatten(transform(labelled, span -> transform(steps, step -> {outcome('step', True, False, False)})))"
+    outcomes = tried.withColumn("steps", F.lit(thresholds)).selectExpr(f"inline({found} || nvl({labels}, array()))")
+    return outcomes.groupBy("kind", "least_chance").agg(
+        *exprs(
+            "count_if(is_label) AS labelled",
+            "count_if(is_added) AS added",
+            "try_divide(count_if(is_added AND is_right), count_if(is_added)) AS precision",
+            "try_divide(count_if(is_right), count_if(is_label)) AS recall",
+        )
+    )
+
+
+def choose_thresholds(curve: DataFrame, least_precision: float) -> dict[str, float]:
+    """By kind, the lowest threshold of a ``threshold_curve`` that is precise enough, for ``find_pii``.
+
+    If none is, it is infinite, which leaves only the certain spans. A kind to which nothing was added has no entry.
+    """
+    judged = curve.where("added > 0").groupBy("kind")
+    lowest = judged.agg(F.min(F.when(F.col("precision") >= least_precision, F.col("least_chance")).otherwise(math.inf)))
+    return dict(lowest.collect())
