@@ -10,6 +10,7 @@ the other half, and only words that do so need to meet. Halving repeats for as l
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from candlemill.execution import broadcast_if_small, materialize
 from candlemill.functions import exprs
-from candlemill.llm.frames import settle, text_of
+from candlemill.llm.frames import annotate, bytes_of, settle, text_of, unused_name
 from candlemill.schemas import LONG, STRING, schema
 
 LETTERS = "A-Za-zÀ-ÿ"
@@ -32,6 +33,10 @@ DOMINANCE = 10
 BLOCK_WORDS = 1_024
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_TO_SMALL, _TO_CAPITALS = str.maketrans(_CAPITALS, _CAPITALS.lower()), str.maketrans(_CAPITALS.lower(), _CAPITALS)
+_RUNS = re.compile(f"([{LETTERS}]+)")
+# For the decision to broadcast, this many bytes of words count as one row.
+_BYTES_PER_ROW = 32
 _ROWS_PER_PRODUCT = 128
 # Up to this length, squared distances are whole numbers that single precision holds exactly.
 _SINGLE_PRECISION_LETTERS = 2_000
@@ -202,3 +207,51 @@ def group_variants(
         .join(chains, "step", "left")
         .selectExpr("word", "form", "nvl(root, step) AS root", "n", "n_near", "form_n")
     )
+
+
+def _cased_like(run: str, root: str) -> str:
+    capitals = len(root) if run.translate(_TO_CAPITALS) == run != run.translate(_TO_SMALL) else run[0] in _CAPITALS
+    return root[:capitals].translate(_TO_CAPITALS) + root[capitals:]
+
+
+def _respelled(text: str, roots: dict[str, str]) -> dict:
+    pieces, changes = _RUNS.split(text), 0
+    for place in range(1, len(pieces), 2):
+        if (root := roots.get(pieces[place].translate(_TO_SMALL))) is not None:
+            pieces[place], changes = _cased_like(pieces[place], root), changes + 1
+    return {"text": "".join(pieces), "changes": changes}
+
+
+def _respell(texts: pa.Array, roots: pa.Array) -> dict[str, object]:
+    results = [_respelled(text, dict(own)) if own else None for text, own in zip(texts.to_pylist(), roots.to_pylist())]
+    return {"n_respelled": pa.array(results, pa.struct({"text": pa.string(), "changes": pa.int64()}))}
+
+
+def unify_spellings(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """Write every variant in ``text`` as the root of its group, and add ``n_respelled``, the number of such changes.
+
+    ``groups`` is what ``group_variants`` gave, or those rows of it that someone has approved. A word in capitals or
+    with a capital first letter stays so, and nothing between words changes. Each text gets only the roots of its own
+    words, by a join, so no task needs the whole vocabulary.
+
+    Texts of any length are treated whole; null and empty ones stay. So does every row, whether its id is null or
+    repeats, and every other column. A word listed with several roots takes the first. No rows give no rows.
+    """
+    variants = materialize(groups.where("word != root").groupBy("word").agg(*exprs("min(root) AS root")))
+    weight = f"sum(ceil(octet_length(word || root) / {_BYTES_PER_ROW}))"
+    rows, shortest = variants.selectExpr(f"nvl({weight}, 0)", "greatest(min(length(word)), 1)").first()
+
+    # The id is part of the key, so that the copies of one text do not meet.
+    key, roots = unused_name("key"), unused_name("roots")
+    keyed = documents.withColumn(key, F.unhex(F.md5(F.concat(bytes_of("doc_id"), F.lit(b":"), bytes_of("text")))))
+    needed = (
+        word_occurrences(keyed.select(F.col(key).alias("doc_id"), "text"), shortest)
+        .join(broadcast_if_small(variants, rows), "word")
+        .groupBy(F.col("doc_id").alias(key))
+        .agg(*exprs(f"map_from_entries(collect_set(struct(word, root))) AS {roots}"))
+    )
+    changing = F.when(F.col(roots).isNotNull(), text_of("text")).otherwise("")
+    result = "n_respelled struct<text: string, changes: long>"
+    done = annotate(keyed.join(needed, key, "left"), _respell, result, changing, F.col(roots))
+    outcome = {"text": F.expr("nvl(n_respelled.text, text)"), "n_respelled": F.expr("nvl(n_respelled.changes, 0)")}
+    return done.withColumns(outcome).drop(key, roots)

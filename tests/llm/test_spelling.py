@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from candlemill.llm import spelling
-from candlemill.llm.spelling import group_variants, near_pairs, word_occurrences
+from candlemill.llm.spelling import group_variants, near_pairs, unify_spellings, word_occurrences
 from tests.llm.corpus import ODD_ROWS, frame, with_columns
 
 
@@ -89,3 +89,20 @@ def test_forms_ties_and_chains(spark):
 def test_no_rows(spark):
     groups = group_variants(word_occurrences(frame(spark, [])))
     assert groups.isEmpty() and groups.columns == ["word", "form", "root", "n", "n_near", "form_n"]
+    assert unify_spellings(frame(spark, []), groups).isEmpty()
+    assert unify_spellings(frame(spark, [(1, "as it was")]), groups).collect() == [(1, "as it was", 0)]
+
+
+def test_unified_texts_hold_each_word_as_its_root_and_nothing_else_changes(spark, corpus_rows):
+    rows = [*corpus_rows[:200], *ODD_ROWS, (1, "harbours " * 50_000 + "Harbors, HARBORS; (harbors)")]
+    documents = frame(spark, rows).selectExpr("*", "text AS root", "'extra' AS n_respelled", "'extra' AS word")
+    roots = {word: root for word, _, root, *_ in brute_force(word for _, text in rows for word in runs_of(text))}
+    unified = unify_spellings(documents, spark.createDataFrame(list(roots.items()), "word string, root string"))
+    assert unified.columns == documents.columns
+    results = unified.collect()
+    assert Counter((row.doc_id, row.root) for row in results) == Counter(map(tuple, rows))
+    for _, text, before, changes, _ in results:
+        assert runs_of(text) == [roots.get(word, word) for word in runs_of(before)]
+        assert changes == sum(roots.get(word, word) != word for word in runs_of(before))
+        assert re.split("[A-Za-zÀ-ÿ]+", text) == re.split("[A-Za-zÀ-ÿ]+", before) if changes else text == before
+    assert any(row.text.endswith("Harbours, HARBOURS; (harbours)") for row in results if row.n_respelled)
