@@ -8,6 +8,8 @@ when no cell that is left could change its result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 Codebooks = tuple[np.ndarray, np.ndarray]
@@ -18,6 +20,7 @@ LEAST_SCORE, GREATEST_SCORE = -(2**63) + 2, 2**63 - 1
 _EXCLUDED = np.int64(-(2**63))
 _KMEANS_STEPS = 8
 _ROWS_AT_ONCE = 512
+_MOST_CELLS_PER_DRAW = 256
 # Radii are widened by this share, which is far more than rounding can take from a bound.
 _SLACK = 1e-9
 
@@ -26,6 +29,11 @@ def _halves(vectors: np.ndarray) -> list[np.ndarray]:
     return np.array_split(vectors.astype(np.float64), 2, axis=1)
 
 
+def _exact_type(reach: float) -> type:
+    """The fastest type that holds all whole numbers up to ``reach``, and so every partial sum of such a product."""
+    return np.float32 if reach < 2**23 else np.float64 if reach < 2**52 else np.int64
+
+
 def _nearest(points: np.ndarray, words: np.ndarray) -> np.ndarray:
     return ((words * words).sum(axis=1) - 2 * points @ words.T).argmin(axis=1)
 
@@ -143,8 +151,7 @@ class MultiIndex:
         reach = np.linalg.norm(queries, axis=1).max() * self._longest
         if reach * (1 + _SLACK) >= GREATEST_SCORE:
             raise OverflowError("Inner products of these vectors may not fit 64 bits; choose a smaller scale.")
-        # Doubles multiply much faster, and hold whole numbers exactly up to 2 ** 53.
-        factors = queries.astype(np.float64) if reach < 2**52 else queries
+        factors = queries.astype(_exact_type(reach))
         bounds = (
             half @ words.T + np.linalg.norm(half, axis=1, keepdims=True) * radii
             for half, words, radii in zip(_halves(queries), self._words, self._radii)
@@ -156,15 +163,23 @@ class MultiIndex:
             by_cell = np.argsort(cells)
             distinct, firsts = np.unique(cells[by_cell], return_index=True)
             for cell, askers in zip(distinct, np.split(visitors[by_cell], firsts[1:])):
-                members = self._members[self._starts[cell] : self._starts[cell + 1]]
-                for start in range(0, len(members), _ROWS_AT_ONCE):
-                    rows = members[start : start + _ROWS_AT_ONCE]
-                    scores = (factors[askers] @ self._vectors[rows].astype(factors.dtype).T).astype(np.int64)
-                    is_eligible = (labels[askers, None] == self._labels[rows]) == same_label
-                    windows.offer(askers, rows, np.where(is_eligible, scores, _EXCLUDED))
+                for rows in self._rows_of(cell):
+                    scores = factors[askers] @ self._vectors[rows].astype(factors.dtype).T
                     scored += scores.size
+                    # Once a query's windows have filled, few cells have a row that could enter one.
+                    contends = scores.max(axis=1).astype(np.int64) >= windows.needed(askers)
+                    if len(contenders := askers[contends]):
+                        is_eligible = (labels[contenders, None] == self._labels[rows]) == same_label
+                        offered = np.where(is_eligible, scores[contends].astype(np.int64), _EXCLUDED)
+                        windows.offer(contenders, rows, offered)
+            steps = min(2 * steps, _MOST_CELLS_PER_DRAW)
         return scored
 
+    def _rows_of(self, cell: int) -> Iterator[np.ndarray]:
+        """A cell's rows in ascending portions, since the copies of one vector may fill much of a shard."""
+        members = self._members[self._starts[cell] : self._starts[cell + 1]]
+        return (members[start : start + _ROWS_AT_ONCE] for start in range(0, len(members), _ROWS_AT_ONCE))
+
     @staticmethod
     def _draw(order: MultiSequence, active: np.ndarray, needed: np.ndarray, steps: int) -> tuple[np.ndarray, ...]:
         """Up to ``steps`` more cells per query, the query of each, and the queries that are not yet certified."""

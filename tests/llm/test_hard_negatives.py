@@ -96,3 +96,25 @@ def test_on_clustered_vectors_the_search_is_exact_yet_scores_a_fraction_of_the_p
     assert index.search(vectors[:50], labels[:50], False, windows) < 50 * 6_000 / 4
     scores = np.where(labels[:50, None] != labels, vectors[:50] @ vectors.T, LEAST_SCORE)
     assert (windows.rows[:, 0] == np.argsort(-scores, kind="stable")[:, :3]).all()
+
+
+@pytest.mark.parametrize("largest", [3, 1_400, 3_000, 30_000_000, 900_000_000])
+def test_windows_are_exact_on_both_sides_of_each_limit_of_precision(largest):
+    chance = np.random.default_rng(largest)
+    vectors, labels = largest - chance.integers(4, size=(900, 4)), np.arange(900) % 3
+    scores = vectors[:40] @ vectors.T
+    highs = np.sort(scores)[:, [-1, 600, 100]]
+    windows = Windows(highs // 2, highs, 3)
+    MultiIndex(fit_codebooks(vectors, 5), vectors, labels).search(vectors[:40], labels[:40], False, windows)
+    fits = (labels[:40, None] != labels)[:, None] & (scores[:, None] <= highs[:, :, None])
+    assert (windows.rows == np.argsort(-np.where(fits, scores[:, None], -1), kind="stable")[:, :, :3]).all()
+
+
+def test_where_no_cell_can_be_ruled_out_queries_still_share_their_products(monkeypatch):
+    vectors, labels = np.random.default_rng(4).integers(-50, 50, size=(4_000, 64)), np.arange(4_000) % 5
+    index, visits = MultiIndex(fit_codebooks(vectors, 16), vectors, labels), []
+    rows_of = index._rows_of
+    monkeypatch.setattr(index, "_rows_of", lambda cell: visits.append(cell) or rows_of(cell))
+    windows = Windows(np.full((200, 1), LEAST_SCORE), np.full((200, 1), GREATEST_SCORE), 3)
+    assert index.search(vectors[:200], labels[:200], False, windows) > 0.9 * 200 * 4_000
+    assert np.bincount(visits).max() <= 9
