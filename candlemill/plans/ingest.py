@@ -7,6 +7,7 @@ import math
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -37,6 +38,16 @@ log = logging.getLogger(__name__)
 ARCHIVES_PER_FILE = 512
 
 _OUTCOMES = StructType([*ARCHIVE_OUTCOMES[1:], *schema(source_checksum=STRING)])
+_TOTALS = ("count_if(status = 'downloaded')", "count_if(status = 'failed')")
+
+
+class _Loaded(NamedTuple):
+    """A load's verdicts with their totals and, if other loads got in since it was planned, the inventory they left."""
+
+    outcomes: DataFrame
+    downloaded: int
+    failed: int
+    overtaken_by: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -153,32 +164,29 @@ def _verdicts(names: DataFrame, load: StagedLoad) -> DataFrame:
 
 def _load(
     store: Store, landed: DataFrame, names: DataFrame, checksums: DataFrame | None, today: date, planned_after: int
-) -> tuple[DataFrame, DataFrame | None]:
+) -> _Loaded:
     """Store the sound archives among ``names``. Each is read, hashed and unzipped in one pass, and no bar is shuffled.
 
-    Gives the verdicts and, if other loads have got in since this one was planned, the inventory as they left it. The
-    days that they stored then have no verdict.
+    The days that other loads have stored since this one was planned get no verdict.
     """
     names = materialize(with_published(names, checksums))
     count, most_per_date = names.groupBy("file_date").count().selectExpr("sum(count)", "max(count)").first()
     if not count:
-        return empty_frame(store.spark, _OUTCOMES), None
+        return _Loaded(empty_frame(store.spark, _OUTCOMES), 0, 0)
 
     archives = _laid_out(landed, names, count, math.ceil(most_per_date / ARCHIVES_PER_FILE))
     load = store.history.stage(verify_and_decode(archives), today)
     verdicts = materialize(_verdicts(names, load))
-    if (damaged := verdicts.where("failed_late")).take(1):
-        load = store.history.without(load, damaged)
+    *totals, failed_late = verdicts.selectExpr(*_TOTALS, "any(failed_late)").first()
+    if failed_late:
+        load = store.history.without(load, verdicts.where("failed_late"))
     outcomes = verdicts.drop("failed_late")
     # The verdicts are logged first, so that later stages of a stopped run still learn of them.
     store.archive_log.append(outcomes.selectExpr("*", f"{date_literal(today)} AS run_date"))
     if (overtaken_by := store.history.commit(load, planned_after)) is not None:
         outcomes = materialize(outcomes.join(overtaken_by, list(DAY_KEY), "left_anti"))
-    return outcomes, overtaken_by
-
-
-def _totals(outcomes: DataFrame) -> tuple[int, int]:
-    return outcomes.selectExpr("count_if(status = 'downloaded')", "count_if(status = 'failed')").first()
+        totals = outcomes.selectExpr(*_TOTALS).first()
+    return _Loaded(outcomes, *totals, overtaken_by)
 
 
 def load_archives(
@@ -204,11 +212,11 @@ def load_archives(
 
     planned_after = store.history.loads()
     held, landed = wanted(store.history.inventory()), scan_bars(archives, None, start, today)
-    outcomes, overtaken_by = _load(store, landed, _wanted_names(landed, held), checksums, today, planned_after)
+    names = _wanted_names(landed, held)
+    outcomes, downloaded, failed, overtaken_by = _load(store, landed, names, checksums, today, planned_after)
     held = held if overtaken_by is None else wanted(overtaken_by)
 
-    wanted_days, (downloaded, failed) = held.selectExpr("coalesce(sum(wanted), 0)").first()[0], _totals(outcomes)
-    skipped = wanted_days - downloaded - failed
+    skipped = held.selectExpr("coalesce(sum(wanted), 0)").first()[0] - downloaded - failed
     log.info("archives from %s: %d downloaded, %d skipped, %d failed", start, downloaded, skipped, failed)
     return IngestReport(start, today, held, outcomes, downloaded, skipped, failed)
 
@@ -246,10 +254,10 @@ def ingest_all(store: Store, archives: DataFrame, checksums: DataFrame | None, t
             "file_name", *DAY_KEY, f"if(file_date < {date_literal(today)}, status, 'refused') AS status"
         )
     )
-    outcomes, _ = _load(store, archives, found.where("status IS NULL").drop("status"), checksums, today, planned_after)
-    log.info("archives: %d loaded, %d failed", *_totals(outcomes))
+    loaded = _load(store, archives, found.where("status IS NULL").drop("status"), checksums, today, planned_after)
+    log.info("archives: %d loaded, %d failed", loaded.downloaded, loaded.failed)
     verdict = f"if(reason IS NULL, 'loaded', if(reason = '{CHECKSUM_MISMATCH}', 'mismatch', 'unreadable')) AS verdict"
-    judged = found.join(outcomes.selectExpr("file_name", verdict), "file_name", "left")
+    judged = found.join(loaded.outcomes.selectExpr("file_name", verdict), "file_name", "left")
     return judged.selectExpr(*DAY_KEY, "coalesce(status, verdict, 'stored') AS status")
 
 

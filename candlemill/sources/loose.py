@@ -33,24 +33,27 @@ def resolve(root: str, file_path: str) -> tuple[FileSystem, str]:
     return files, f"{base}/{file_path}".rstrip("/")
 
 
-def per_file(read: Callable[[list[dict]], pa.Array], kind: DataType, *columns: Column | str) -> Column:
+def per_file(
+    read: Callable[[list[dict]], pa.Array], kind: DataType, *columns: Column | str, at_once: int = _FILES_PER_BATCH
+) -> Column:
     """The column that ``read`` computes from some others. It gets few rows at a time, since its values may be large."""
 
     def read_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start in range(0, len(batch), _FILES_PER_BATCH):
-                yield read(batch.slice(start, _FILES_PER_BATCH).to_pylist())
+            for start in range(0, len(batch), at_once):
+                yield read(batch.slice(start, at_once).to_pylist())
 
     return F.arrow_udf(read_all, kind)(F.struct(*columns))
 
 
 def _per_path(read: Callable[[FileSystem, str], object], kind: DataType, path: str) -> Column:
+    """A listing or a content can have any size, so each is passed on before the next is fetched."""
     arrow_kind = to_arrow_type(kind)
 
     def read_each(rows: list[dict]) -> pa.Array:
         return pa.array([read(*resolve(**row)) for row in rows], arrow_kind)
 
-    return per_file(read_each, kind, "root", F.expr(path).alias("file_path"))
+    return per_file(read_each, kind, "root", F.expr(path).alias("file_path"), at_once=1)
 
 
 def _entries(files: FileSystem, folder: str, kind: FileType) -> list[FileInfo]:
