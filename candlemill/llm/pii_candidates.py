@@ -175,6 +175,19 @@ class Sheet:
         if len(spans):
             yield spans
 
+    def suspects(self) -> np.ndarray:
+        """The candidates clear of all certain spans that have their kind's layout and check digits, or its cue."""
+        certain, is_covered = self.certain(), np.zeros(len(self), np.int64)
+        is_covered[ranges(certain[:, 1], certain[:, 2] - certain[:, 1])] = 1
+        covered_before, found = bounds_of(is_covered), [certain[:0]]
+        for spans in self.candidates():
+            kinds, starts, ends = spans.T
+            *_, has_layout, checks_out, _ = self._format(kinds, starts, ends)
+            *_, is_announced, _ = self._context(kinds, starts, ends)
+            looks_personal = has_layout & (checks_out | ~np.isin(kinds, (CARD, IBAN))) | is_announced
+            found.append(spans[looks_personal & (covered_before[starts] == covered_before[ends])])
+        return np.concatenate(found)
+
     def _worded(self) -> Iterator[tuple[int, int, int]]:
         """Mail addresses, also spelled out against harvesters, IPv6 addresses and account numbers."""
         text = self._bytes

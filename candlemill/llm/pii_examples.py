@@ -138,22 +138,31 @@ def _example(passage: str, certain: list[tuple[str, int, int]], chance: random.R
     return {"text": text, "spans": spans}
 
 
+def _without_suspects(passages: pa.Array) -> pa.Array:
+    sheet, signs = Sheet(passages), list(map(list, passages.to_pylist()))
+    for row, start, end in zip(*sheet.in_texts(sheet.suspects())):
+        signs[row][start:end] = [""] * (end - start)
+    return pa.array(map("".join, signs), pa.string())
+
+
 def planted_examples(documents: DataFrame, count: int = EXAMPLES) -> DataFrame:
     """About ``count`` rows of ``text`` and its ``spans`` of personal data, for ``fit_pii``.
 
     Each is a passage of ``PASSAGE_CHARS`` from a document that a hash draws; a small corpus gives its passages several
     times, and an empty one blank passages. Of a passage's own text, only what the strict patterns find is labelled, so
-    the numbers that are usual in the corpus count against a candidate.
+    the numbers that are usual in the corpus count against a candidate. What else looks personal there is cut out:
+    unlabelled, it would teach the trees to miss the very data that the corpus holds most of.
     """
     total, output = documents.count(), to_arrow_schema(StructType.fromDDL(_LABELLED))
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sheet, certain = Sheet(batch["passage"]), [[] for _ in range(len(batch))]
+            passages = _without_suspects(batch["passage"])
+            sheet, certain = Sheet(passages), [[] for _ in range(len(batch))]
             spans = sheet.certain()
             for kind, row, start, end in zip(spans[:, 0], *sheet.in_texts(spans)):
                 certain[row].append((KINDS[kind].name, start, end))
-            inputs = zip(batch["passage"].to_pylist(), certain, map(random.Random, batch["seed"].to_pylist()))
+            inputs = zip(passages.to_pylist(), certain, map(random.Random, batch["seed"].to_pylist()))
             yield pa.RecordBatch.from_pylist([_example(*arguments) for arguments in inputs], output)
 
     texts = documents.select(F.xxhash64("doc_id", "text").alias("key"), text_of("text").alias("text"))
