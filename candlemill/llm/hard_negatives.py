@@ -7,6 +7,9 @@ Vectors are dealt into shards of bounded size by a hash of their id, so neither
 a large task. Every shard is an inverted multi-index, which the anchors search in blocks, and only each window's few
 best rows leave a task. Shards are searched in growing waves: what one wave found raises the floors of the windows for
 the next, so later shards stop sooner and send back next to nothing. The result equals that of scoring all pairs.
+
+For positives the shards are cut label by label, and an anchor visits only those of its own. With many small classes,
+whose windows would never fill in a mixed shard, that half of the work is linear in the rows.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from candlemill.execution import empty_frame, materialize
+from candlemill.execution import broadcast_if_small, empty_frame, materialize
 from candlemill.functions import exprs
 from candlemill.functions.numbers import is_finite
 from candlemill.llm.frames import bounded_sample, one_row_per_id, settle
@@ -36,6 +39,8 @@ TRIPLETS = schema(
 _WINDOW = ["anchor_id", "window_id"]
 _FOUND = schema(anchor_id=LONG, window_id=LONG, vec_id=LONG, score=LONG)
 _ANCHORS_AT_ONCE = 2_048
+# Labels with less than this part of a shard's rows share their shards.
+_RARE_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -82,7 +87,7 @@ def _padded(lists: pa.ChunkedArray, width: int, filler: int = 0) -> np.ndarray:
 
 def _search(shard: pa.Table, asks: pa.Table, codebooks: Codebooks, count: int, same_label: bool) -> Iterator[list]:
     """The columns of ``_FOUND`` for the best rows that one shard has in the windows of some anchors."""
-    if not len(shard):
+    if not len(shard) or not len(asks):
         return
     shard, width = shard.sort_by("vec_id"), sum(words.shape[1] for words in codebooks)
     known = pc.unique(shard["label"])
@@ -99,6 +104,72 @@ def _search(shard: pa.Table, asks: pa.Table, codebooks: Codebooks, count: int, s
         yield [*ids, windows.scores[found]]
 
 
+class _MixedShards:
+    """All rows dealt into ``shards`` that each of the ``blocks`` of anchors visits."""
+
+    def __init__(self, rows: DataFrame, shards: int, blocks: int):
+        self._rows, self.shards, self._blocks = rows, shards, blocks
+
+    def placed(self, wave: range) -> tuple[DataFrame, int]:
+        """The rows with the ``shards``, ``blocks`` and ``first_task`` of all that they meet, and the wave's tasks."""
+        cut = f"{self.shards} AS shards", f"{self._blocks} AS blocks", "0 AS first_task"
+        return self._rows.selectExpr("*", *cut), len(wave) * self._blocks
+
+
+class _LabelShards:
+    """The same label by label: a common one is cut on its own, into at most ``shards``, and rare ones share shards.
+
+    There are only a few common labels per shard, so their table is no larger than the list of a stage's tasks.
+    """
+
+    def __init__(self, rows: DataFrame, total: int, shard_rows: int, block_rows: int):
+        self._rows = rows.selectExpr("*", "xxhash64(label) AS label_key")
+        sizes = self._rows.groupBy("label_key").agg(*exprs("count(*) AS n", "count_if(is_anchor) AS anchors"))
+        cut = f"int(ceil(n / {shard_rows})) AS shards", f"int(ceil(anchors / {block_rows})) AS blocks"
+        self._common = materialize(sizes.where(F.col("n") > shard_rows * _RARE_SHARE).selectExpr("*", *cut))
+        facts = "count(*)", "nvl(sum(n), 0)", "nvl(max(shards) FILTER (WHERE blocks > 0), 1)"
+        self._labels, common_rows, self.shards = self._common.selectExpr(*facts).first()
+        self._shared = math.ceil((total - common_rows) / shard_rows)
+
+    def placed(self, wave: range) -> tuple[DataFrame, int]:
+        """As for mixed shards. The shared shards are the first tasks of the first wave."""
+        shared = 0 if wave.start else self._shared
+        in_wave = f"greatest(least(shards, {wave.stop}) - {wave.start}, 0L)"
+        common = self._common.selectExpr("*", f"{in_wave} * blocks AS tasks")
+        first_task = f"{shared} + sum(tasks) OVER (ORDER BY label_key) - tasks AS first_task"
+        cuts = broadcast_if_small(common.selectExpr("label_key", "shards", "blocks", first_task), self._labels)
+        rows = self._rows.join(cuts, "label_key", "left").fillna(1, ["shards", "blocks"])
+        rows = rows.withColumn("first_task", F.expr(f"nvl(first_task, pmod(label_key, {max(shared, 1)}))"))
+        return rows, shared + common.selectExpr("nvl(sum(tasks), 0)").first()[0]
+
+
+def _meetings(rows: DataFrame, windows: DataFrame, wave: range) -> tuple[DataFrame, DataFrame]:
+    """Placed rows, and their anchors with their windows, once for each ``task``: a shard of the wave and a block."""
+    task = f"int(first_task + (shard - {wave.start}) * blocks + block) AS task"
+    rows = rows.where(f"shards > {wave.start} AND blocks > 0")
+    shards = (
+        rows.selectExpr("*", "pmod(xxhash64(vec_id), shards) AS shard")
+        .where(F.col("shard").between(wave[0], wave[-1]))
+        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
+        .selectExpr("vec_id", "label", "vector", task)
+    )
+    visited = f"explode(sequence({wave.start}, least(shards, {wave.stop}) - 1)) AS shard"
+    asks = (
+        windows.groupBy("anchor_id")
+        .agg(*exprs("collect_list(struct(window_id, low, high)) AS own"))
+        .selectExpr("anchor_id", "own.window_id AS window_ids", "own.low AS lows", "own.high AS highs")
+        .join(rows.where("is_anchor").withColumnRenamed("vec_id", "anchor_id"), "anchor_id")
+        .selectExpr("*", "pmod(xxhash64(anchor_id), blocks) AS block", visited)
+        .selectExpr("anchor_id", "window_ids", "lows", "highs", "label", "vector", task)
+    )
+    return shards, asks
+
+
+def _by_task(rows: DataFrame, tasks: int) -> GroupedData:
+    # Both sides stem from one table, so each needs columns of its own.
+    return rows.toDF(*rows.columns).repartitionById(tasks, "task").groupBy("task")
+
+
 class _ShardedIndex:
     """All ``total`` rows, of at most ``width`` components, and the ``anchors`` among them."""
 
@@ -106,52 +177,37 @@ class _ShardedIndex:
         task_rows = max(indexing.task_values // width, 1)
         # A small table is still shared out over the cores, as far as one wave reaches.
         cores = min(rows.sparkSession.sparkContext.defaultParallelism, indexing.wave_growth)
-        self._shards = max(math.ceil(total / task_rows), cores)
-        self._blocks, self._growth = math.ceil(anchors / task_rows), max(indexing.wave_growth, 2)
-        self._rows = rows.selectExpr("vec_id", "label", "vector", f"pmod(xxhash64(vec_id), {self._shards}) AS shard")
-        self.anchors = rows.where("is_anchor").selectExpr("vec_id AS anchor_id", "label", "vector")
+        shards, self._growth = max(math.ceil(total / task_rows), cores), max(indexing.wave_growth, 2)
+        self._mixed = _MixedShards(rows, shards, math.ceil(anchors / task_rows))
+        self._by_label = _LabelShards(rows, total, math.ceil(total / shards), task_rows)
 
         sample = bounded_sample(rows, F.col("vec_id"), max(indexing.sample_values // width, 1), total).toArrow()
-        words = max(round(math.sqrt(total / self._shards / indexing.cell_rows)), 2)
+        words = max(round(math.sqrt(total / shards / indexing.cell_rows)), 2)
         self._codebooks = fit_codebooks(_padded(sample["vector"], width), words)
 
     def best(self, windows: DataFrame, count: int, same_label: bool) -> DataFrame:
         """The ``count`` best rows, with their ``rank``, that score from ``low`` through ``high`` in each window."""
+        layout = self._by_label if same_label else self._mixed
         best, first = empty_frame(windows.sparkSession, _FOUND).selectExpr("*", "0 AS rank"), 0
-        while first < self._shards:
-            wave = range(first, min(max(first, 1) * self._growth, self._shards))
+        while first < layout.shards:
+            wave = range(first, min(max(first, 1) * self._growth, layout.shards))
             floors = best.where(f"rank = {count}").selectExpr(*_WINDOW, "score AS floor")
             narrowed = windows.join(floors, _WINDOW, "left").withColumn("low", F.greatest("low", "floor"))
-            found = self._found(wave, narrowed, count, same_label).unionByName(best.drop("rank"))
+            rows, tasks = layout.placed(wave)
+            sides = (_by_task(side, tasks) for side in _meetings(rows, narrowed, wave))
+            found = self._found(*sides, count, same_label).unionByName(best.drop("rank"))
             best, first = settle(top_per_group(found, _WINDOW, [F.desc("score"), "vec_id"], count, "rank")), wave.stop
         return best
 
-    def _found(self, wave: range, windows: DataFrame, count: int, same_label: bool) -> DataFrame:
-        """What each shard of a wave finds. There is a task for every such shard and block of anchors."""
-        codebooks, blocks, tasks = self._codebooks, self._blocks, len(wave) * self._blocks
+    def _found(self, shards: GroupedData, asks: GroupedData, count: int, same_label: bool) -> DataFrame:
+        """What each shard of a wave finds."""
+        codebooks = self._codebooks
 
         def search(shard: pa.Table, asks: pa.Table) -> pa.Table:
             parts = [np.empty((len(_FOUND), 0), np.int64), *_search(shard, asks, codebooks, count, same_label)]
             return pa.table(list(np.hstack(parts)), _FOUND.names)
 
-        def by_task(rows: DataFrame) -> GroupedData:
-            numbered = rows.selectExpr("*", f"int((shard - {wave.start}) * {blocks} + block) AS task")
-            # Both sides stem from one table, so each needs columns of its own.
-            return numbered.toDF(*numbered.columns).repartitionById(tasks, "task").groupBy("task")
-
-        shards = self._rows.where(F.col("shard").between(wave[0], wave[-1]))
-        asks = (
-            windows.groupBy("anchor_id")
-            .agg(*exprs("collect_list(struct(window_id, low, high)) AS own"))
-            .selectExpr("anchor_id", "own.window_id AS window_ids", "own.low AS lows", "own.high AS highs")
-            .join(self.anchors, "anchor_id")
-            .selectExpr("*", f"pmod(xxhash64(anchor_id), {blocks}) AS block")
-        )
-        return (
-            by_task(shards.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block"))
-            .cogroup(by_task(asks.selectExpr("*", f"explode(sequence({wave[0]}, {wave[-1]})) AS shard")))
-            .applyInArrow(search, _FOUND)
-        )
+        return shards.cogroup(asks).applyInArrow(search, _FOUND)
 
 
 def _usable(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
@@ -186,9 +242,8 @@ def mine_hard_negatives(
     index = _ShardedIndex(rows, total, anchors, max(width, 2), indexing)
 
     # An anchor may be among its own best rows, so one more is fetched.
-    everything = index.anchors.select(
-        "anchor_id", F.lit(0).alias("window_id"), F.lit(LEAST_SCORE).alias("low"), F.lit(GREATEST_SCORE).alias("high")
-    )
+    any_score = F.lit(0).alias("window_id"), F.lit(LEAST_SCORE).alias("low"), F.lit(GREATEST_SCORE).alias("high")
+    everything = rows.where("is_anchor").select(F.col("vec_id").alias("anchor_id"), *any_score)
     others = index.best(everything, mining.positives + 1, same_label=True).where("vec_id != anchor_id")
     positives = top_per_group(others, ["anchor_id"], ["rank"], mining.positives).selectExpr(
         "anchor_id", "vec_id AS window_id", "score AS positive_score"

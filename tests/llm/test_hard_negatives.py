@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from candlemill.llm import hard_negatives
 from candlemill.llm.hard_negatives import TRIPLETS, Indexing, Mining, mine_hard_negatives
 from candlemill.llm.multi_index import GREATEST_SCORE, LEAST_SCORE, MultiIndex, MultiSequence, Windows, fit_codebooks
 from tests.llm.corpus import with_columns
@@ -57,6 +58,25 @@ def test_many_shards_blocks_and_waves_with_a_third_of_the_rows_alike(spark):
     assert len(expected) > 1_000 and mined(spark, rows, 5, indexing=small) == expected
 
 
+def test_a_hot_label_beside_many_rare_ones_and_one_without_anchors(spark):
+    labels = [-1 if vec_id % 3 == 0 else -2 if vec_id % 2 else vec_id // 12 for vec_id in range(600)]
+    rows = list(zip(range(600), clustered(600, 6).tolist(), labels))
+    small = Indexing(sample_values=600, task_values=540, cell_rows=4, wave_growth=2)
+    assert mined(spark, rows, 2, indexing=small) == brute_force(rows, 2) != []
+
+
+def test_for_its_positives_an_anchor_visits_only_its_own_label_and_a_hot_label_is_split(spark):
+    labelled = "id AS vec_id", "string(if(id % 3 = 0, -1, id div 15)) AS label", "array(id) AS vector"
+    rows = spark.range(30_000).selectExpr(*labelled, "id % 5 = 0 AS is_anchor")
+    windows = rows.where("is_anchor").selectExpr("vec_id AS anchor_id", "0 AS window_id", "0 AS low", "1 AS high")
+    layout = hard_negatives._LabelShards(rows, 30_000, 1_000, 1_000)
+    placed, tasks = layout.placed(range(layout.shards))
+    shards, asks = (side.toPandas() for side in hard_negatives._meetings(placed, windows, range(layout.shards)))
+    assert (layout.shards, tasks, sorted(set(shards.task))) == (10, 20 + 10 * 2, list(range(40)))
+    assert (len(shards), len(asks)) == (20_000 + 10_000 * 2, 4_000 + 2_000 * 10)
+    assert max(side.task.value_counts().max() for side in (shards, asks)) < 1_500
+
+
 def test_odd_rows_and_ties(spark):
     chance = np.random.default_rng(2)
     rows = [(vec_id, (chance.integers(-2, 4, size=3) / 256).tolist(), vec_id % 3) for vec_id in range(120)]
