@@ -38,6 +38,9 @@ _RUNS = re.compile(f"([{LETTERS}]+)")
 # For the decision to broadcast, this many bytes of words count as one row.
 _BYTES_PER_ROW = 32
 _ROWS_PER_PRODUCT = 128
+# A word counts once more towards a crowd for each of this many letters, though a handful of words never make one.
+_LETTERS_PER_WORD = 256
+_HANDFUL = 4
 # Up to this length, squared distances are whole numbers that single precision holds exactly.
 _SINGLE_PRECISION_LETTERS = 2_000
 
@@ -61,6 +64,8 @@ def _in_blocks(vocabulary: DataFrame, block_words: int) -> DataFrame:
     """Each word in all its blocks. One that cannot be halved any more is bounded by the square of the alphabet."""
     middle = "int((low + high) div 2)"
     halves = f"array(struct(low, {middle} AS high), struct({middle} AS low, high))"
+    weight = f"sum(1 + size div {_LETTERS_PER_WORD}) AS weight"
+    is_crowded = f"weight > {block_words} AND words > {min(block_words, _HANDFUL)}"
     entries = (
         vocabulary.selectExpr("word", "n", "explode(array(length(word) - 1, length(word))) AS size")
         .where("size > 0")
@@ -68,8 +73,8 @@ def _in_blocks(vocabulary: DataFrame, block_words: int) -> DataFrame:
         .selectExpr("*", _BLOCK)
     )
     while True:
-        sizes = entries.where("is_open AND high - low > 1").groupBy("block").count()
-        crowded = settle(sizes.where(f"count > {block_words}").selectExpr("block", "true AS is_open"))
+        sizes = entries.where("is_open AND high - low > 1").groupBy("block").agg(*exprs("count(*) AS words", weight))
+        crowded = settle(sizes.where(is_crowded).selectExpr("block", "true AS is_open"))
         if not (count := crowded.count()):
             return entries.drop("is_open")
         entries = (

@@ -76,6 +76,17 @@ def test_a_stem_that_most_words_share_makes_no_large_block(spark):
     assert spelling._in_blocks(endings, 50).groupBy("block").count().where("count > 100").isEmpty()
 
 
+def test_many_very_long_words_make_no_large_block_and_keep_their_pairs(spark):
+    chance = random.Random(3)
+    strands = ["".join(chance.choices("acgt", k=50_000)) for _ in range(40)]
+    edited = [strands[0][:-1] + "x", strands[1][1:], strands[2][:30_000] + "x" + strands[2][30_000:]]
+    vocabulary = spark.createDataFrame([(word, 2) for word in strands + edited], "word string, n long")
+    blocks = spelling._in_blocks(vocabulary, spelling.BLOCK_WORDS).groupBy("block").count()
+    assert blocks.where("count > 2").isEmpty()
+    pairs = [sorted((pair.word, pair.other)) for pair in near_pairs(vocabulary).collect()]
+    assert sorted(pairs) == sorted(map(sorted, zip(strands, edited)))
+
+
 def test_forms_ties_and_chains(spark):
     chain = {"abcdefg": 2, "abcdefgh": 20, "abcdefghi": 200, "abcdefghij": 2_000, "abcdefghijk": 20_000}
     counts = chain | {"zzzzzzb": 3, "zzzzzzé": 30, "zzzzzzz": 30, "qqqqqqa": 3, "qqqqqqb": 29, "qqqqqaq": 99}
