@@ -8,7 +8,7 @@ from candlemill import schemas
 from candlemill.execution import underuses_cores
 from candlemill.operators.bars import Bars
 from candlemill.session import configure
-from candlemill.sources.files import Folder
+from candlemill.sources.files import Folder, file_stream
 from candlemill.sources.inventories import ForeignBars
 
 TABLE_SCHEMAS = {
@@ -62,7 +62,7 @@ class Dataset:
         Rows may be in any order within a micro-batch. Batches of a few files of messages or archives are shared out
         over the cores, since decoding them is the costly part.
         """
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
+        reader = file_stream(self.spark, TABLE_SCHEMAS[name])
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The file source refuses a path to a single file, but takes a pattern that matches one.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import time
 import uuid
@@ -12,6 +13,7 @@ from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from candlemill.execution import empty_frame
@@ -19,6 +21,23 @@ from candlemill.execution import empty_frame
 # How long a superseded entry stays in place for the queries that are still reading it.
 RETENTION_SECONDS = 30 * 60
 
+_RENAME_EXCHANGE = 2
+
+
+def _exchange(first: str, second: str) -> bool:
+    """Swap what two absolute paths name in one step. False if the system cannot; that takes Linux's ``renameat2``."""
+    rename = getattr(ctypes.CDLL(None), "renameat2", None)
+    return rename is not None and rename(-1, os.fsencode(first), -1, os.fsencode(second), _RENAME_EXCHANGE) == 0
+
+
+def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader that takes up every new file, whatever its time.
+
+    Copying tools keep a file's time at its source. By default Spark would silently pass over a backfill that was
+    fetched with one, since it ignores files that are a week older than the newest.
+    """
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
 
 class Folder:
     """A location on shared storage that need not exist yet. It removes only entries that it made itself."""
@@ -178,6 +197,15 @@ class Folder:
         os.symlink(target, draft)
         os.replace(draft, self._mounted(name))
 
+    def link_instead(self, target: str, name: str, aside: str) -> bool:
+        """The same for a file or folder, which takes the free name ``aside`` in that step. False if that cannot be."""
+        if not self.is_mounted:
+            return False
+        os.symlink(target, self._mounted(aside))
+        if not (is_done := _exchange(self._mounted(aside), self._mounted(name))):
+            os.unlink(self._mounted(aside))
+        return is_done
+
     def link_target(self, name: str) -> str | None:
         """What an entry links to; None if it is no link."""
         return os.readlink(self._mounted(name)) if self.is_mounted and os.path.islink(self._mounted(name)) else None

@@ -16,9 +16,9 @@ LABEL_FILE = "_PUBLISHED"
 _SPARE = "spare-"
 
 
-def _beside(rows: DataFrame, location: str) -> tuple[Folder, str]:
-    parent, _, name = Folder(rows.sparkSession, location).uri.rpartition("/")
-    return Folder(rows.sparkSession, parent), name
+def _beside(spark: SparkSession, location: str) -> tuple[Folder, str]:
+    parent, _, name = Folder(spark, location).uri.rpartition("/")
+    return Folder(spark, parent), name
 
 
 class _Output:
@@ -44,6 +44,11 @@ class _Output:
         folder.write_over(folder.draft(label), f"{edition}/{LABEL_FILE}")
         self._switch_to(edition)
 
+    def unused_paths(self) -> list[str]:
+        """The drafts and editions that are neither at the path nor spare."""
+        made = (f"{self._editions}/{name}" for name in self._folder.names(self._editions) if _SPARE not in name)
+        return [self._folder / name for name in made if name != self._folder.link_target(self._name)]
+
     def _free_folder(self) -> str:
         """A folder that is this job's alone: a replaced edition's if there is one, else a new one."""
         edition = f"{self._editions}/{uuid.uuid4().hex}"
@@ -69,8 +74,11 @@ class _Output:
 
     def _switch_to(self, edition: str) -> None:
         folder, replaced = self._folder, self._folder.link_target(self._name)
+        is_taken = replaced is None and folder.exists(self._name)
+        if is_taken and folder.link_instead(edition, self._name, self._aside_name()):
+            return
         try:
-            if replaced is None and folder.exists(self._name):
+            if is_taken:
                 folder.move(self._name, self._outgoing)
             (folder.link if folder.is_mounted else folder.move)(edition, self._name)
         finally:
@@ -90,7 +98,10 @@ class _Output:
         elif folder.exists(f"{self._outgoing}/{LABEL_FILE}") and folder.link_target(self._outgoing) is None:
             folder.move(self._outgoing, self._spare_name())
         else:
-            folder.move(self._outgoing, f".{self._name}.before-{uuid.uuid4().hex}")
+            folder.move(self._outgoing, self._aside_name())
+
+    def _aside_name(self) -> str:
+        return f".{self._name}.before-{uuid.uuid4().hex}"
 
     def _spare_name(self) -> str:
         return f"{self._editions}/{_SPARE}{uuid.uuid4().hex}"
@@ -100,14 +111,20 @@ def publish_parquet(rows: DataFrame, location: str, label: str = "") -> None:
     """Make ``location`` a folder of plain zstd Parquet files with ``rows``, in order, in place of what it held.
 
     All tasks write in parallel, into a hidden folder. On a mounted file system the path is a link that then turns to
-    that folder in one step, so it exists at every moment, whenever a job is killed. Where there are no links, and once
-    when another tool's table is taken over, two renames follow one another, and the next run mends a stop between them.
-    No two editions share a file name, so a reader that overlaps the switch gets one whole edition or an error.
+    that folder in one step, so it exists at every moment, whenever a job is killed. Another tool's table gives way to
+    the link in one step too, if the mount can exchange two names. Otherwise two renames follow one another, and the
+    next run mends a stop between them. No two editions share a file name, so a reader that overlaps the switch gets
+    one whole edition or an error.
 
     A new edition is written over the files of the last but one, so they do not pile up. A Parquet table that something
     else wrote, partitioned or not, is set aside whole; other content is refused.
     """
-    _Output(*_beside(rows, location)).publish(rows, label)
+    _Output(*_beside(rows.sparkSession, location)).publish(rows, label)
+
+
+def unused_editions(spark: SparkSession, location: str) -> list[str]:
+    """What killed jobs have left beside a published table, provided that no job is publishing it now."""
+    return _Output(*_beside(spark, location)).unused_paths()
 
 
 def published_label(spark: SparkSession, location: str) -> str | None:
@@ -118,7 +135,7 @@ def published_label(spark: SparkSession, location: str) -> str | None:
 
 def publish_text(lines: DataFrame, location: str) -> None:
     """Make ``location`` one text file with the sorted ``lines``, in one step. No process ever holds the whole text."""
-    folder, name = _beside(lines, location)
+    folder, name = _beside(lines.sparkSession, location)
     staged = folder.new_name(f".{name}.staged-")
     try:
         lines.write.text(folder / staged)

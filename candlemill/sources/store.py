@@ -15,7 +15,7 @@ from candlemill.sources.dataset import Dataset
 from candlemill.sources.files import Folder
 from candlemill.sources.history import History
 from candlemill.sources.live import LiveTier
-from candlemill.sources.outputs import publish_parquet, published_label
+from candlemill.sources.outputs import publish_parquet, published_label, unused_editions
 from candlemill.sources.tables import AppendLog, Outcome, Version, VersionedTable
 
 ARCHIVE_OUTCOMES = schema(
@@ -65,6 +65,11 @@ class DailyTable(VersionedTable):
                 return
             publish_parquet(self.read(version=version).orderBy(*self._order), path, label)
 
+    def unused_paths(self) -> list[str]:
+        """The superseded versions, and what killed jobs have left beside the fixed path."""
+        paths = [self._root.read_text(_PATH_FILE)] if self._root.exists(_PATH_FILE) else []
+        return super().unused_paths() + [left for path in paths for left in unused_editions(self._root.spark, path)]
+
     def transact(self, change: Callable[[Version], Outcome]) -> Outcome:
         """Make a change, and then show it at the fixed path."""
         outcome = super().transact(change)

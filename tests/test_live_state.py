@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import shutil
 from concurrent.futures import ThreadPoolExecutor
@@ -73,6 +74,16 @@ def test_a_batch_opens_only_its_gaps_days_of_pages_and_no_page_is_too_late(spark
     assert decoded.is_dir() and state_of(spark, store.state_folder("live")).count() == 1
 
 
+def test_a_file_of_pages_that_kept_an_old_time_still_fills_its_gap(store, dataset_of):
+    rows = [bar("A", at(TODAY) + MINUTE * step) for step in range(3)]
+    data = dataset_of(feed_messages=[tick(seq, rows[seq]["open_time"]) for seq in (0, 2)])
+    gaps.start_gap_filling(store, data.stream("feed_messages"), data.stream("rest_pages")).awaitTermination()
+    land(data.folder, "rest_pages", [page(1, rows, at(TODAY, "01:00"))])
+    os.utime(max(Path(data.folder, "rest_pages.parquet").iterdir()), (at(TODAY - DAY * 30).timestamp(),) * 2)
+    gaps.start_gap_filling(store, data.stream("feed_messages"), data.stream("rest_pages")).awaitTermination()
+    assert column(store.live.closed_bars().orderBy("open_time"), "source") == ["feed", "fill", "feed"]
+
+
 def test_closed_days_are_released_and_nothing_needs_what_is_listed_as_unused(spark, store_of, dataset_of):
     rows = [bar("A", at(YESTERDAY, "23:55") + MINUTE * step) for step in range(9)]
     data, root = dataset_of(rest_pages=[page(1, rows, at(TODAY, "01:00"))]), store_of(daily_closes=[]).root

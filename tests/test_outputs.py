@@ -11,7 +11,7 @@ import pytest
 
 from candlemill.plans import daily, publish, research
 from candlemill.schemas import DAILY_CLOSES
-from candlemill.sources import json_files
+from candlemill.sources import files, json_files
 from candlemill.sources.files import Folder
 from candlemill.sources.outputs import publish_parquet
 from candlemill.sources.store import Store
@@ -25,16 +25,16 @@ def published_ids(path) -> list[int]:
 
 
 def test_rebuilds_leave_each_row_once_and_no_pile(spark, dataset_of, tmp_path):
-    lists, files = {"coin_lists": [{"list_id": 1, "body": "a"}], "catalog_pages": [catalog([listing("AUSDT")])]}, []
+    lists, trees = {"coin_lists": [{"list_id": 1, "body": "a"}], "catalog_pages": [catalog([listing("AUSDT")])]}, []
     for close in (1.0, 2.0, 3.0):
         data = dataset_of(minute_bars=daily_bars("AUSDT", [close] * 2), **lists)
         publish.publish_outputs(data["minute_bars"], data["coin_lists"], data["catalog_pages"], str(tmp_path))
-        files.append(set(tmp_path.rglob("*")))
+        trees.append(set(tmp_path.rglob("*")))
     for name in (publish.DAILY_PATH, publish.HALF_HOURS_PATH):
         assert pq.read_table(tmp_path / name)["close"].to_pylist() == [3, 3]
         assert spark.read.parquet(str(tmp_path / name)).count() == 2
     assert json.loads((tmp_path / publish.SYMBOL_MAP_PATH).read_text())["symbol_to_coin"] == {"AUSDT": "A"}
-    assert len(files[1]) == len(files[2])
+    assert len(trees[1]) == len(trees[2])
 
 
 def test_a_smaller_edition_shows_nothing_of_a_larger_one(spark, tmp_path):
@@ -99,6 +99,41 @@ def test_a_partitioned_table_is_replaced(spark, tmp_path):
     assert published_ids(tmp_path / "table") == [7] and len(list(tmp_path.glob(".table.before-*/part=*"))) == 2
 
 
+@pytest.mark.parametrize("file_name", ["table", "table/own.parquet"], ids=["a file", "a folder"])
+def test_the_path_is_never_absent_while_another_tools_table_is_taken_over(spark, tmp_path, monkeypatch, file_name):
+    (tmp_path / file_name).parent.mkdir(exist_ok=True)
+    pq.write_table(spark.range(2).toArrow(), tmp_path / file_name)
+    seen = []
+
+    def watched(step):
+        return lambda *arguments: (step(*arguments), seen.append(published_ids(tmp_path / "table")))[0]
+
+    for name in ("move", "write_over", "link", "link_instead"):
+        monkeypatch.setattr(Folder, name, watched(getattr(Folder, name)))
+    publish_parquet(spark.range(7, 8), str(tmp_path / "table"))
+    assert [ids for ids, _ in groupby(seen)] == [[0, 1], [7]]
+    assert list(map(published_ids, tmp_path.glob(".table.before-*"))) == [[0, 1]]
+
+
+def test_a_mount_that_cannot_exchange_names_still_takes_a_table_over(spark, tmp_path, monkeypatch):
+    pq.write_table(spark.range(2).toArrow(), tmp_path / "table")
+    monkeypatch.setattr(files, "_exchange", lambda first, second: False)
+    publish_parquet(spark.range(7, 8), str(tmp_path / "table"))
+    assert [*map(published_ids, [tmp_path / "table", *tmp_path.glob(".table.before-*")])] == [[7], [0, 1]]
+
+
+def test_the_edition_of_a_stopped_job_is_listed_as_unused_and_no_other(spark, tmp_path, monkeypatch):
+    store = Store(spark, tmp_path / "store", daily_path=tmp_path / "daily.parquet")
+    rows = frame(spark, [daily_row("A", YESTERDAY, False)], DAILY_CLOSES)
+    stop_once(monkeypatch, Folder, "link")
+    with pytest.raises(Stop):
+        store.daily.replace(rows)
+    (left,) = tmp_path.glob(".daily.parquet.editions/*")
+    for _ in range(2):
+        store.daily.replace(rows)
+    assert [path for path in store.unused_paths() if ".editions" in path] == [f"file:{left}"]
+
+
 def test_every_job_keeps_the_daily_path_current_and_a_rerun_catches_up(spark, dataset_of, tmp_path, monkeypatch):
     data = dataset_of(
         minute_bars=[bar("B", at(YESTERDAY), 2.0)],
