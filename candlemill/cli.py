@@ -134,7 +134,7 @@ def _ingest_folder(run: Run, folder: str, verify: bool) -> DataFrame:
 def _stream_ingest(run: Run, folder: str, verify: bool, interval: str | None) -> DataFrame:
     """Load the loose archives that have landed in a folder since the last run, and list those to be tried again."""
     start_archive_ingest(run.store, folder, lambda: run.clock().date(), verify, interval).awaitTermination()
-    return pending_archives(run.store).read().orderBy("symbol", "file_date")
+    return pending_archives(run.store).orderBy("symbol", "file_date")
 
 
 @_command("update", "landed", "archives", "verify", "window")

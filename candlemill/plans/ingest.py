@@ -21,7 +21,7 @@ from candlemill.operators.coverage import CATCH_UP_DAYS, FIRST_ARCHIVE_DAY, abse
 from candlemill.schemas import DAY_KEY, STRING, schema
 from candlemill.sources.archives import (
     CHECKSUM_MISMATCH,
-    fetched,
+    handle_of,
     is_loose,
     read_archive_tree,
     verify_and_decode,
@@ -122,23 +122,22 @@ def _laid_out(landed: DataFrame, names: DataFrame, count: int, files_per_date: i
     """The archives in ``names``, still compressed, with those that share a file of history in one partition.
 
     The file is computed from the name and is also the key of the join, so one shuffle serves both. Loose archives
-    are fetched after it.
+    are opened after it.
     """
     key, file_no = ["file_date", "file_no"], f"pmod(hash(symbol), {files_per_date}) AS file_no"
     digests = "map_from_entries(collect_list(struct(file_name, published))) AS digests"
     by_file = names.selectExpr("*", file_no).groupBy(*key).agg(*exprs(digests))
-    handle = ("root", "file_path") if is_loose(landed) else ("content",)
     chosen = (
         landed.selectExpr("*", file_no)
         .join(broadcast_if_small(by_file, count), key)
         .where("map_contains_key(digests, file_name)")
-        .selectExpr("symbol", *key, "digests[file_name] AS published", *handle)
+        .selectExpr("symbol", *key, "digests[file_name] AS published", *handle_of(landed))
     )
     if is_loose(landed):
-        placed = fetched(on_many_tasks(chosen, *key, at_least=count // ARCHIVES_PER_FILE))
+        placed = on_many_tasks(chosen, *key, at_least=count // ARCHIVES_PER_FILE)
     else:
         placed = chosen.repartition(*key)
-    return placed.select(*DAY_KEY, "published", "content")
+    return placed.select(*DAY_KEY, "published", *handle_of(landed))
 
 
 def _verdicts(names: DataFrame, load: StagedLoad) -> DataFrame:

@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.execution import materialize
 from candlemill.operators.bars import lookback_slice
-from candlemill.sources.legacy import PACKED_STORE, REPAIRED_FILES, read_store_tree, repair_files, scan_path_layout
+from candlemill.schemas import DAY_KEY
+from candlemill.sources.legacy import (
+    PACKED_STORE,
+    REPAIRED_FILES,
+    located,
+    read_store_tree,
+    repair_files,
+    scan_path_layout,
+)
 from candlemill.sources.outputs import publish_parquet
 from candlemill.sources.store import Store
 
@@ -45,6 +53,12 @@ def repair_timestamps(spark: SparkSession, source: str | DataFrame, target: str)
 
 
 def import_history(store: Store, files: DataFrame, today: date) -> None:
-    """Add an old store's days before today to history, with their times repaired. Stored days stay."""
+    """Add an old store's days before today to history, with their times repaired. Stored days stay.
+
+    Their loose files are not even opened, so the job can follow an old store that is still being written.
+    """
+    if "root" in files.columns:
+        wanted = lookback_slice(located(files), today)
+        files = wanted.join(store.history.inventory(), list(DAY_KEY), "left_anti").select(*files.columns)
     bars = scan_path_layout(repair_files(files)).where("tier = 'history'")
     store.history.append(materialize(lookback_slice(bars, today)), today)

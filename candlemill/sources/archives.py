@@ -1,11 +1,13 @@
 """Daily archives: one zipped CSV file per symbol and day, with a checksum file beside it.
 
-Python only unzips. Hashing and the parsing of cells run in the JVM.
+Python unzips, and the JVM parses the cells. Archives come as rows with their ``content``, or as loose files. A task
+hashes and unzips a loose one straight from its file, so neither it nor its member has to fit in memory.
 """
 
 from __future__ import annotations
 
 import codecs
+import errno
 import re
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -23,8 +25,8 @@ from candlemill.functions.text import first_token, parse_count, parse_epoch, par
 from candlemill.operators.bars import normalize_epochs
 from candlemill.schemas import BAR_COLUMNS, BAR_FIELDS, BINARY, DOUBLE, INT, LONG, STRING, TIMESTAMP, schema
 from candlemill.sources import loose
-from candlemill.sources.files import Folder
-from candlemill.sources.members import first_member
+from candlemill.sources.files import Folder, file_stream
+from candlemill.sources.members import Packed, first_member
 
 SIDECAR_SUFFIX = ".CHECKSUM"
 CHECKSUM_MISMATCH = "checksum mismatch"
@@ -60,9 +62,9 @@ def is_loose(files: DataFrame) -> bool:
     return "root" in files.columns
 
 
-def fetched(archives: DataFrame) -> DataFrame:
-    """Loose archives with their ``content``, which a query that does not use it leaves unread."""
-    return archives.withColumn("content", loose.content_of())
+def handle_of(archives: DataFrame) -> list[str]:
+    """The columns that it takes to open an archive."""
+    return ["root", "file_path"] if is_loose(archives) else ["content"]
 
 
 def _with_body(sidecars: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def _as_tables(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     listed = materialize(loose.on_many_tasks(named, "file_path"))
     beside = (f"{name} || '{SIDECAR_SUFFIX}' AS {name}" for name in ("file_name", "file_path"))
-    return fetched(listed), _with_body(listed.selectExpr("root", *beside))
+    return listed.withColumn("content", loose.content_of()), _with_body(listed.selectExpr("root", *beside))
 
 
 def read_archive_tree(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
@@ -90,11 +92,21 @@ def read_archive_tree(spark: SparkSession, location: str) -> tuple[DataFrame, Da
     return _as_tables(_named_days(paths.where("endswith(file_path, '.zip')")))
 
 
-def read_archives_of(days: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
-    """The same for those of some distinct symbol-days whose archive is there. Nothing is listed."""
+def _at_their_paths(days: DataFrame, location: str) -> DataFrame:
     root = F.lit(Folder(days.sparkSession, location).arrow_uri)
     paths = days.selectExpr("*", "concat(symbol, '/1m/', symbol, '-1m-', string(file_date), '.zip') AS file_path")
-    rooted = loose.on_many_tasks(paths, "file_path").withColumn("root", root)
+    return loose.on_many_tasks(paths, "file_path").withColumn("root", root)
+
+
+def with_stamp(days: DataFrame, location: str) -> DataFrame:
+    """Add a ``stamp`` that changes when a symbol-day's archive or checksum file does. Neither is opened."""
+    stamp = F.concat_ws("/", loose.stamp_of(), loose.stamp_of(f"file_path || '{SIDECAR_SUFFIX}'"))
+    return _at_their_paths(days, location).select(*days.columns, stamp.alias("stamp"))
+
+
+def read_archives_of(days: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
+    """The archive and the checksum table of those distinct symbol-days whose archive is there. Nothing is listed."""
+    rooted = _at_their_paths(days, location)
     # As a generator it asks the file system once, and gives no row for a file that is missing.
     return _as_tables(rooted.withColumn("landed_at", F.explode(F.array_compact(F.array(loose.modified_at())))))
 
@@ -104,7 +116,7 @@ def discover_archives(spark: SparkSession, location: str) -> DataFrame:
 
     The stream's checkpoint remembers which files it has seen. None of them is opened.
     """
-    files = spark.readStream.load(Folder(spark, location) / "*/1m/*.zip*", "binaryFile", _BINARY_FILES)
+    files = file_stream(spark, _BINARY_FILES).load(Folder(spark, location) / "*/1m/*.zip*", "binaryFile")
     return _named_days(files.selectExpr("path AS file_path")).drop("file_path")
 
 
@@ -134,7 +146,8 @@ def verify_checksums(archives: DataFrame, checksums: DataFrame) -> DataFrame:
 
     The content is hashed where it is read, so only names and digests take part in the join.
     """
-    digests = archives.selectExpr("file_name", "sha2(content, 256) AS actual")
+    actual = loose.sha256_of() if is_loose(archives) else F.sha2("content", 256)
+    digests = archives.select("file_name", actual.alias("actual"))
     return with_published(digests, checksums).selectExpr(
         "file_name", "nullif(lower(published), '') AS expected", "actual", f"{_verdict('actual')} AS status"
     )
@@ -147,7 +160,7 @@ def _shortened(line: str, limit: int) -> str:
     return ",".join(cell if len(cell) <= limit else "?" for cell in squeezed) + "," * (len(cells) > len(BAR_COLUMNS))
 
 
-def _inflated(content: bytes, chunk_chars: int) -> Iterator[list[str]]:
+def _inflated(content: Packed, chunk_chars: int) -> Iterator[list[str]]:
     """The lines of an archive's first member that are not blank, a chunk at a time. Damage may show only at the end."""
     rest = ""
     for chunk in codecs.iterdecode(first_member(content, chunk_chars), "utf-8-sig", "replace"):
@@ -159,7 +172,7 @@ def _inflated(content: bytes, chunk_chars: int) -> Iterator[list[str]]:
         yield [rest]
 
 
-def _data_lines(content: bytes, chunk_chars: int) -> Iterator[list[str]]:
+def _data_lines(content: Packed, chunk_chars: int) -> Iterator[list[str]]:
     """The same without a header. A CSV file that is empty or too narrow raises at once."""
     chunks = _inflated(content, chunk_chars)
     if (first := next(chunks, None)) is None:
@@ -170,8 +183,13 @@ def _data_lines(content: bytes, chunk_chars: int) -> Iterator[list[str]]:
     return filter(None, chain([first if _INTEGER.fullmatch(cells[0]) else first[1:]], chunks))
 
 
+def _is_no_damage(error: Exception) -> bool:
+    """Whether the trouble lies with the machine or the storage. A damaged offset can only be an invalid argument."""
+    return isinstance(error, MemoryError) or getattr(error, "errno", None) not in (None, errno.EINVAL)
+
+
 def _chunks_of(
-    content: bytes | None, failure: str | None, chunk_chars: int, may_fail_late: bool = False
+    content: Packed | None, failure: str | None, chunk_chars: int, may_fail_late: bool = False
 ) -> Iterator[tuple]:
     """An archive as rows of ``_CHUNKS``: those with its lines, or one with its failure.
 
@@ -187,24 +205,39 @@ def _chunks_of(
             for lines in chain(held, chunks):
                 yield None, done, lines
                 done += len(lines)
-        except MemoryError:
-            raise
         except Exception as error:
+            if _is_no_damage(error):
+                raise
             # Damaged archives raise many unrelated types, and each must fail alone.
             failure = f"{type(error).__name__}: {error}"
     if failure is not None:
         yield failure, None, None
 
 
-def _failure_of(content: bytes | None, failure: str | None, chunk_chars: int) -> Iterator[tuple]:
+def _failure_of(content: Packed | None, failure: str | None, chunk_chars: int) -> Iterator[tuple]:
     return (chunk for chunk in _chunks_of(content, failure, chunk_chars, may_fail_late=True) if chunk[0] is not None)
 
 
+def _held_contents(batch: pa.RecordBatch) -> Iterator[tuple[Packed | None, bool | None]]:
+    return ((content.as_py(), differs.as_py()) for content, differs in zip(batch["content"], batch["_differs"]))
+
+
+def _opened_files(batch: pa.RecordBatch) -> Iterator[tuple[Packed, bool]]:
+    for root, file_path, expected in zip(*batch.select(["root", "file_path", "_expected"]).to_pydict().values()):
+        with loose.opened(*loose.resolve(root, file_path)) as source:
+            yield source, expected is not None and expected != loose.sha256(source)
+
+
 def _unzipped(
-    archives: DataFrame, chunks_of: Callable[..., Iterator[tuple]], failure: str = "string(NULL)"
+    archives: DataFrame, chunks_of: Callable[..., Iterator[tuple]], expected: str = "string(NULL)"
 ) -> DataFrame:
-    """Rows of ``_CHUNKS`` in place of ``content``. An archive that has a ``failure`` already is not opened."""
+    """Rows of ``_CHUNKS`` in place of ``content``. An archive that differs from an ``expected`` digest stays zipped."""
     carried, fields, chunk_chars = archives.drop("content").schema, to_arrow_schema(_CHUNKS), CHUNK_CHARS
+    if is_loose(archives):
+        inputs, contents_of = archives.drop("content").selectExpr("*", f"{expected} AS _expected"), _opened_files
+    else:
+        differs = f"{expected} != nvl(sha2(content, 256), '?') AS _differs"
+        inputs, contents_of = archives.selectExpr("*", differs), _held_contents
 
     def labelled(batch: pa.RecordBatch, chunks: list[tuple]) -> pa.RecordBatch:
         rows, *columns = zip(*chunks)
@@ -214,8 +247,8 @@ def _unzipped(
     def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ready, size = [], 0
-            for row, (content, known) in enumerate(zip(batch["content"], batch["failure"])):
-                for chunk in chunks_of(content.as_py(), known.as_py(), chunk_chars):
+            for row, (content, differs) in enumerate(contents_of(batch)):
+                for chunk in chunks_of(content, CHECKSUM_MISMATCH if differs else None, chunk_chars):
                     ready.append((row, *chunk))
                     if (size := size + sum(map(len, chunk[-1] or ()))) >= chunk_chars:
                         yield labelled(batch, ready)
@@ -223,13 +256,14 @@ def _unzipped(
             if ready:
                 yield labelled(batch, ready)
 
-    return archives.selectExpr("*", f"{failure} AS failure").mapInArrow(unzip, StructType([*carried, *_CHUNKS]))
+    return inputs.mapInArrow(unzip, StructType([*carried, *_CHUNKS]))
 
 
 def unreadable_archives(archives: DataFrame) -> DataFrame:
     """The archives that hold no usable CSV file, with the reason, whatever their checksum."""
     names = ["file_name", "symbol", "file_date"]
-    failures = _unzipped(spread(archives.select(*names, "content"), "file_name"), _failure_of)
+    archives = archives.select(*names, *handle_of(archives))
+    failures = _unzipped(archives if is_loose(archives) else spread(archives, "file_name"), _failure_of)
     return failures.selectExpr(*names, "failure AS reason")
 
 
@@ -261,6 +295,5 @@ def verify_and_decode(archives: DataFrame) -> DataFrame:
     ``failure``, and one with a wrong checksum is not even unzipped. No member is inflated twice, so a huge one may have
     given bars before its damage shows. Its failure voids them.
     """
-    mismatch = f"if({_verdict('sha2(content, 256)')} = 'mismatch', '{CHECKSUM_MISMATCH}', NULL)"
-    chunks = _unzipped(archives, partial(_chunks_of, may_fail_late=True), mismatch)
+    chunks = _unzipped(archives, partial(_chunks_of, may_fail_late=True), "lower(published)")
     return _parsed(chunks).withColumnRenamed("published", "source_checksum")

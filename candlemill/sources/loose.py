@@ -7,8 +7,11 @@ expressions, so the optimiser moves filters ahead of them, and what a query rule
 
 from __future__ import annotations
 
+import hashlib
+import io
 from collections.abc import Callable
-from typing import Iterator
+from functools import partial
+from typing import IO, Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
@@ -20,6 +23,9 @@ from pyspark.sql.types import ArrayType, DataType
 from candlemill.schemas import BINARY, STRING, TIMESTAMP, schema
 from candlemill.sources.files import Folder
 
+# A file of up to this size is fetched in one request, however often it is then read.
+HELD_BYTES = 2**23
+
 _ENTRIES = ArrayType(schema(name=STRING, modified_at=TIMESTAMP))
 _FILES_PER_BATCH = 64
 _FILE_SYSTEMS: dict[str, tuple[FileSystem, str]] = {}
@@ -90,6 +96,26 @@ def files_in(folder: str) -> Column:
     return F.inline(_per_path(listed, _ENTRIES, folder))
 
 
+def _below(files: FileSystem, path: str, recursive: bool) -> list[str]:
+    """What extends a path to each of its entries, with a closing slash for folders. A file needs nothing added."""
+    if files.get_file_info(path).is_file:
+        return [""]
+    entries = files.get_file_info(FileSelector(path, allow_not_found=True, recursive=recursive))
+    return [entry.path[len(path) + 1 :] + ("" if entry.is_file else "/") for entry in entries]
+
+
+def all_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``root`` and ``file_path`` of every file that is not hidden. Tasks share the folders of the second level."""
+
+    def extended(paths: DataFrame, recursive: bool = False) -> DataFrame:
+        rest = F.explode(_per_path(partial(_below, recursive=recursive), ArrayType(STRING), "file_path"))
+        return paths.withColumn("rest", rest).selectExpr("root", "file_path || rest AS file_path")
+
+    second_level = extended(extended(tree(spark, location).selectExpr("root", "'' AS file_path")))
+    paths = extended(on_many_tasks(second_level, "file_path"), recursive=True)
+    return paths.where(r"file_path NOT RLIKE r'(\A|/)([._]|\z)'")
+
+
 def modified_at(path: str = "file_path") -> Column:
     """When a file was last written; null if there is no such file."""
 
@@ -100,14 +126,52 @@ def modified_at(path: str = "file_path") -> Column:
     return _per_path(written, TIMESTAMP, path)
 
 
-def content_of(path: str = "file_path") -> Column:
-    """The bytes of a file; null if there is no such file. Any other trouble fails the task, which is then retried."""
+def stamp_of(path: str = "file_path") -> Column:
+    """A text that changes whenever a file is written; empty if there is no such file."""
+
+    def stamp(files: FileSystem, path: str) -> str:
+        entry = files.get_file_info(path)
+        return f"{entry.size}@{entry.mtime_ns}" if entry.is_file else ""
+
+    return _per_path(stamp, STRING, path)
 
-    def read(files: FileSystem, path: str) -> bytes | None:
-        try:
-            with files.open_input_file(path) as stream:
-                return stream.read()
-        except FileNotFoundError:
-            return None
 
-    return _per_path(read, BINARY, path)
+def opened(files: FileSystem, path: str) -> IO[bytes]:
+    """A file of any size, for reading at any place in bounded memory. One that is missing has no bytes."""
+    try:
+        source = files.open_input_file(path)
+    except FileNotFoundError:
+        return io.BytesIO()
+    if source.size() > HELD_BYTES:
+        return source
+    with source:
+        return io.BytesIO(source.read())
+
+
+def sha256(source: IO[bytes]) -> str:
+    """The digest of a file that was just opened, in lower-case hexadecimal."""
+    return hashlib.file_digest(source, "sha256").hexdigest()
+
+
+def sha256_of(path: str = "file_path") -> Column:
+    """The same as a column, for which the file's bytes stay where they are read."""
+
+    def digest(files: FileSystem, path: str) -> str:
+        with opened(files, path) as source:
+            return sha256(source)
+
+    return _per_path(digest, STRING, path)
+
+
+def content(files: FileSystem, path: str) -> bytes | None:
+    """The bytes of a file; None if there is no such file. Any other trouble fails the task, which is then retried."""
+    try:
+        with files.open_input_file(path) as stream:
+            return stream.read()
+    except FileNotFoundError:
+        return None
+
+
+def content_of(path: str = "file_path") -> Column:
+    """The same as a column."""
+    return _per_path(content, BINARY, path)

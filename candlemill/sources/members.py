@@ -16,6 +16,9 @@ from functools import partial
 from typing import IO
 from zipfile import ZIP_BZIP2, ZIP_LZMA, ZIP_STORED, BadZipFile, ZipFile, ZipInfo
 
+# An archive's bytes, or its open file.
+Packed = bytes | IO[bytes]
+
 _UNKNOWN_SIZE = b"\xff" * 8
 
 
@@ -44,9 +47,9 @@ def _expanded(archive: ZipFile, entry: ZipInfo, piece_bytes: int) -> Iterator[by
         raise BadZipFile(f"Bad CRC-32 for file {entry.filename!r}")
 
 
-def first_member(content: bytes, piece_bytes: int) -> Iterator[bytes]:
+def first_member(content: Packed, piece_bytes: int) -> Iterator[bytes]:
     """The member that an archive stores first, at most ``piece_bytes`` at a time. Damage may raise only at the end."""
-    with ZipFile(io.BytesIO(content)) as archive:
+    with ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content) as archive:
         entry = archive.infolist()[0]
         if entry.compress_type in (ZIP_BZIP2, ZIP_LZMA):
             yield from _expanded(archive, entry, piece_bytes)

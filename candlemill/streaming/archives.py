@@ -5,41 +5,73 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from candlemill.execution import materialize
+from candlemill.functions import exprs
+from candlemill.functions.times import date_literal
 from candlemill.plans.ingest import ingest_all
 from candlemill.schemas import DATE, DAY_KEY, STRING, schema
-from candlemill.sources.archives import discover_archives, read_archives_of
+from candlemill.sources.archives import discover_archives, read_archives_of, with_stamp
 from candlemill.sources.store import Store
 from candlemill.sources.tables import VersionedTable
 from candlemill.streaming.runner import start_batches
 
 _JOB = "archive_ingest"
-_PENDING = schema(symbol=STRING, file_date=DATE, status=STRING)
+_PENDING = schema(symbol=STRING, file_date=DATE, status=STRING, stamp=STRING)
 
 
-def pending_archives(store: Store) -> VersionedTable:
-    """The archives that the stream will try again, with the ``status`` 'mismatch', 'unreadable' or 'refused'."""
+def _pending_table(store: Store) -> VersionedTable:
     return VersionedTable(store.spark, f"{store.state_folder(_JOB)}/pending", _PENDING)
 
 
+def pending_archives(store: Store) -> DataFrame:
+    """The archives that the stream will try again, with the ``status`` 'mismatch', 'unreadable' or 'refused'."""
+    return _pending_table(store).read().drop("stamp")
+
+
+def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The symbol-days whose files land, in a micro-batch for every trigger, even if none have."""
+    clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return discover_archives(spark, folder).unionByName(clock.select("value"), allowMissingColumns=True)
+
+
+def _reviewed(landed: DataFrame, pending: DataFrame, folder: str, today: date) -> DataFrame:
+    """The landed and the pending symbol-days with their present ``stamp``, and whether a try ``may_succeed`` now.
+
+    Stamps are taken ahead of the try, so a file that changes during it counts as changed.
+    """
+    facts = exprs("max(status) AS status", "max(stamp) AS tried", "any(status IS NULL) AS has_landed")
+    days = with_stamp(landed.unionByName(pending, allowMissingColumns=True).groupBy(*DAY_KEY).agg(*facts), folder)
+    has_ended = f"status = 'refused' AND file_date < {date_literal(today)}"
+    return materialize(days.selectExpr(*_PENDING.names, f"has_landed OR stamp != tried OR {has_ended} AS may_succeed"))
+
+
 def start_archive_ingest(
     store: Store, folder: str, today: Callable[[], date], verify: bool = True, interval: str | None = None
 ) -> StreamingQuery:
     """Load each archive that lands in ``folder``, once. Other loads may run on the same store meanwhile.
 
     The stream sees a path only once, but a fetcher mends a bad archive under the same name, and a day that has not
-    ended will end. So what failed or was refused is tried again at every start and with every batch. An archive that
-    is still empty when it is first listed is taken up with its checksum file, or else by the next batch load.
+    ended will end. So what failed or was refused is tried again at every start, and from then on at the first trigger
+    after its files have changed or its day has ended. An archive that stays bad is not opened again in that run. One
+    that is still empty when it is listed is taken up with its checksum file, or else by the next batch load.
     """
-    pending = pending_archives(store)
+    pending, is_start = _pending_table(store), True
 
-    def load(landed: DataFrame, batch_id: int = -1) -> None:
-        archives, checksums = read_archives_of(landed.union(pending.read().select(*DAY_KEY)).distinct(), folder)
-        outcomes = ingest_all(store, archives, checksums if verify else None, today())
-        pending.replace(outcomes.where("status NOT IN ('loaded', 'stored')").hint("rebalance"))
+    def load(arrivals: DataFrame, batch_id: int) -> None:
+        nonlocal is_start
+        is_due, is_start = "true" if is_start else "may_succeed", False
+        landed, waiting, day = arrivals.where("symbol IS NOT NULL").select(*DAY_KEY), pending.read(), today()
+        if landed.isEmpty() and waiting.isEmpty():
+            return
+        reviewed = _reviewed(landed, waiting, folder, day)
+        if (due := reviewed.where(is_due)).isEmpty():
+            return
+        archives, checksums = read_archives_of(due.select(*DAY_KEY), folder)
+        outcomes = ingest_all(store, archives, checksums if verify else None, day)
+        failed = outcomes.where("status NOT IN ('loaded', 'stored')").join(due.drop("status"), list(DAY_KEY))
+        pending.replace(failed.unionByName(reviewed.where(f"NOT {is_due}")).hint("rebalance"))
 
-    if not (waiting := pending.read().select(*DAY_KEY)).isEmpty():
-        load(waiting)
-    return start_batches(discover_archives(store.spark, folder), load, store.state_folder(_JOB), interval)
+    return start_batches(_arrivals(store.spark, folder), load, store.state_folder(_JOB), interval)

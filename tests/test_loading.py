@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import errno
+import hashlib
 import io
+import os
+import time
 import tracemalloc
 import zipfile
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from candlemill.operators.inventory import day_inventory
 from candlemill.plans import ingest
-from candlemill.schemas import DAY_ARCHIVES, HISTORY, MINUTE_BARS
+from candlemill.schemas import ARCHIVE_CHECKSUMS, DAY_ARCHIVES, HISTORY, MINUTE_BARS
 from candlemill.sources import archives
 from candlemill.sources.files import Folder
 from candlemill.sources.members import first_member
@@ -201,7 +206,7 @@ def test_the_stream_loads_each_archive_once_and_tries_failures_again(spark, stor
 
     def run(today, files: dict[str, bytes]) -> dict:
         start_archive_ingest(Store(spark, store.root), write_tree(folder, files), lambda: today).awaitTermination()
-        return {day: status for _, day, status in pending_archives(store).read().collect()}
+        return {day: status for _, day, status in pending_archives(store).collect()}
 
     assert run(TODAY, {}) == {}
     files = loose(archive("A", days[0])) | loose(archive("A", days[1])) | loose(archive("A", days[2], b"cut"))
@@ -210,3 +215,91 @@ def test_the_stream_loads_each_archive_once_and_tries_failures_again(spark, stor
     assert run(TODAY, loose(archive("A", days[2]))) == {days[0]: "refused"}
     assert run(TODAY + DAY, loose(archive("A", days[3]))) == {days[3]: "mismatch"}
     assert stored_bars(store) == {("A", day): 2 for day in days[:3]} and (tmp_path / "log").read_text() == "xxxx"
+
+
+def test_the_stream_loads_a_backfill_whose_files_kept_their_old_times(spark, store, tmp_path):
+    for age in (1, 400):
+        files = loose(archive("A", TODAY - DAY * age))
+        folder = write_tree(tmp_path / "fetched", files)
+        os.utime(Path(folder, *files), (at(TODAY - DAY * age).timestamp(),) * 2)
+        start_archive_ingest(Store(spark, store.root), folder, lambda: TODAY).awaitTermination()
+    assert stored_bars(store) == {("A", YESTERDAY): 2, ("A", TODAY - DAY * 400): 2}
+
+
+def test_a_running_stream_retries_what_changed_though_nothing_lands_and_only_that(store, tmp_path, monkeypatch):
+    days, clock = [TODAY - DAY * age for age in range(4)], [TODAY]
+    files = loose(archive("A", days[0])) | loose(archive("A", days[1]))
+    files |= loose(archive("A", days[2], b"cut")) | loose(archive("A", days[3], b"stays cut"))
+    checksum = f"A/1m/A-1m-{days[1]}.zip.CHECKSUM"
+    folder = write_tree(tmp_path / "fetched", files | {checksum: b"0"})
+    logged_inflations(monkeypatch, tmp_path / "log")
+    query = start_archive_ingest(store, folder, lambda: clock[-1], interval="100 milliseconds")
+
+    def pending_after_two_triggers() -> dict:
+        last = len(query.recentProgress) + 2
+        while len(query.recentProgress) < last and query.isActive:
+            time.sleep(0.1)
+        assert query.exception() is None
+        return {day: status for _, day, status in pending_archives(store).collect()}
+
+    try:
+        assert pending_after_two_triggers() == dict(zip(days, ["refused", "mismatch", "unreadable", "unreadable"]))
+        assert (tmp_path / "log").read_text() == "xx"
+        mended = loose(archive("A", days[2])) | {checksum: sidecar(archive("A", days[1]))["body"].encode()}
+        drafts = write_tree(tmp_path / "drafts", mended)
+        for name in mended:
+            Path(drafts, name).replace(Path(folder, name))
+        clock.append(TODAY + DAY)
+        assert pending_after_two_triggers() == {days[3]: "unreadable"}
+    finally:
+        query.stop()
+    assert stored_bars(store) == {("A", day): 2 for day in days[:3]} and (tmp_path / "log").read_text() == "xxxxx"
+
+
+@pytest.mark.parametrize("held_bytes", [0, 2**20], ids=["read in place", "fetched whole"])
+def test_loose_archives_give_the_bars_and_verdicts_of_the_table(spark, datasets, tmp_path, monkeypatch, held_bytes):
+    landed = [one for one in brute_force.read(datasets["awkward"], "day_archives") if one["symbol"].isalnum()]
+    landed += [archive("PACKED", YESTERDAY, packed_with(zipfile.ZIP_LZMA, csv_text([bar("PACKED", at(YESTERDAY))])))]
+    landed += [archive(f"LONG{one['symbol']}", YESTERDAY, one["content"]) for one in long_days()]
+    folder = write_tree(tmp_path, {name: content for one in landed for name, content in loose(one).items()})
+    bodies = ["{digest}", "{upper}  {name}", "", "0", " "]
+    listed = [sidecar(one, bodies[place % 5]) for place, one in enumerate(reversed(landed))]
+    checksums = frame(spark, listed, ARCHIVE_CHECKSUMS)
+    monkeypatch.setattr(archives.loose, "HELD_BYTES", held_bytes)
+
+    def loaded(rows):
+        decoded = archives.verify_and_decode(archives.with_published(rows, checksums))
+        is_mismatch = f"failure = '{archives.CHECKSUM_MISMATCH}' AS is_mismatch"
+        return decoded.selectExpr(*MINUTE_BARS.names, "source_checksum", is_mismatch)
+
+    for operator in (
+        loaded,
+        lambda rows: archives.verify_checksums(rows, checksums),
+        lambda rows: archives.unreadable_archives(rows).drop("reason"),
+    ):
+        expected = operator(frame(spark, landed, DAY_ARCHIVES))
+        assert_same_rows(operator(archives.read_archive_tree(spark, folder)[0]), expected)
+
+
+def test_a_loose_archive_that_is_itself_huge_is_hashed_and_decoded_in_a_fraction_of_its_size(tmp_path):
+    content = packed_with(zipfile.ZIP_STORED, (",".join("1" * 12) + "0" * 1_000 + "\n") * 60_000)
+    (tmp_path / "day.zip").write_bytes(content)
+    file = {"root": tmp_path.as_uri(), "file_path": "day.zip", "_expected": hashlib.sha256(content).hexdigest()}
+    files = archives._opened_files(pa.RecordBatch.from_pylist([file]))
+    tracemalloc.start()
+    source, differs = next(files)
+    lines = sum(len(chunk) for _, _, chunk in archives._chunks_of(source, None, 2**16))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (differs, lines) == (False, 60_000) and peak < len(content) / 10
+
+
+def test_trouble_with_the_storage_fails_the_task_instead_of_the_archive():
+    class Failing(io.BytesIO):
+        def read(self, size=-1):
+            if not self.tell():
+                raise OSError(errno.EIO, "made up for the test")
+            return super().read(size)
+
+    with pytest.raises(OSError, match="made up"):
+        list(archives._chunks_of(Failing(archive("A", YESTERDAY)["content"]), None, 400))

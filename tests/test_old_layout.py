@@ -11,8 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from candlemill.plans.legacy import _write_file, export_legacy_store, load_legacy_series
+from candlemill.plans.migrate import import_history, repair_timestamps
 from candlemill.schemas import BAR_COLUMNS, HISTORY, STORE_FILES
-from candlemill.sources import legacy
+from candlemill.sources import legacy, loose
 from tests import brute_force
 from tests.building import DAY, MINUTE, TODAY, YESTERDAY, at, bar, frame, live_bar, millis, store_file
 from tests.comparing import assert_same_rows, column
@@ -72,6 +73,44 @@ def test_a_filter_on_symbol_or_date_opens_only_those_files_and_leaves_the_frame_
     assert bars.count() == 32 and opened() == sorted(file["file_path"] for file in FILES)
 
 
+def test_the_whole_tree_is_listed_by_tasks_and_a_filter_spares_its_other_files_too(spark, tmp_path, opened):
+    strays = [{"file_path": path, "content": b"stray"} for path in ("notes", "live/notes", "historical/A/5m/x/y/z")]
+    hidden = [{"file_path": path, "content": b"hidden"} for path in ("_SUCCESS", "historical/A/1m/.draft")]
+    files = legacy.read_store_tree(spark, as_folder(tmp_path / "old", FILES + strays + hidden))
+    assert_same_rows(files.drop("root"), FILES + strays)
+    bars = legacy.scan_path_layout(files).where(f"symbol = 'B' AND file_date = '{YESTERDAY}'")
+    assert bars.count() == 3 and opened() == [f"historical/B/1m/{YESTERDAY}.parquet"] and files.inputFiles() == []
+
+
+def test_a_scan_of_some_columns_decodes_no_others(spark):
+    file = store_file(f"historical/A/1m/{YESTERDAY}.parquet", [NOON], volume=[7.0])
+    # The damage is made up for the test. It hits the pages of the first column, which is the close.
+    files = frame(spark, [file | {"content": file["content"][:4] + b"\xff" * 20 + file["content"][24:]}], STORE_FILES)
+    assert legacy.scan_path_layout(files).isEmpty()
+    assert legacy.scan_path_layout(files, columns=["volume"]).collect() == [("A", "history", YESTERDAY, 7.0)]
+
+
+def test_a_repair_reports_a_file_that_has_lost_all_its_bytes(spark, tmp_path):
+    emptied = {"file_path": f"historical/C/1m/{YESTERDAY}.parquet", "content": b""}
+    report = repair_timestamps(spark, as_folder(tmp_path / "old", [*FILES, emptied]), str(tmp_path / "repaired"))
+    assert (report.fixed, report.ok, report.errors) == (0, 8, 1)
+    assert_same_rows(report.files, [*FILES, emptied])
+
+
+def test_a_second_import_opens_only_the_days_that_are_new(spark, store, tmp_path, monkeypatch):
+    import_history(store, legacy.read_store_tree(spark, as_folder(tmp_path / "old", FILES[2:])), TODAY)
+    log, content = tmp_path / "fetched.log", loose.content
+
+    def noted(files, path):
+        with log.open("a") as notes:
+            notes.write(path + "\n")
+        return content(files, path)
+
+    monkeypatch.setattr(loose, "content", noted)
+    import_history(store, legacy.read_store_tree(spark, as_folder(tmp_path / "old", FILES)), TODAY)
+    assert log.read_text() == f"{tmp_path}/old/{FILES[1]['file_path']}\n" and store.history.read().count() == 18
+
+
 def test_a_series_comes_from_its_own_files_alone(spark, tmp_path, opened):
     folder = as_folder(tmp_path / "old", FILES)
     series = load_legacy_series(spark, folder, ["A"], TODAY, 2)

@@ -174,7 +174,7 @@ def test_an_old_store_is_read_and_repaired_from_its_folder(spark, datasets, tmp_
     packed = Dataset(spark, datasets["awkward"])["store_files"]
     contents = {row["file_path"]: row["content"] for row in records(packed)}
     folder = write_tree(tmp_path / "old store", contents)
-    assert_same_rows(legacy.read_store_tree(spark, folder), packed)
+    assert_same_rows(legacy.read_store_tree(spark, folder).drop("root"), packed)
 
     first = migrate.repair_timestamps(spark, folder, str(tmp_path / "once"))
     second = migrate.repair_timestamps(spark, str(tmp_path / "once"), str(tmp_path / "twice"))
