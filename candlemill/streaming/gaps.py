@@ -83,13 +83,16 @@ def with_closed_until(closed: DataFrame) -> DataFrame:
     That time lives in Spark's state store, so a batch touches only its own symbols' entries and a restart needs no
     table. Every partition reduces its ticks to a maximum per symbol first, so a busy symbol's ticks never meet.
     """
-    times = closed.selectExpr("symbol", "unix_millis(close_time) AS close_ms")
+    # Both uses take all columns of this exchange, so Spark shares it and the feed is read and parsed once.
+    closed = closed.repartition("seq")
+    times = closed.selectExpr("*", "unix_millis(close_time) AS close_ms")
     symbols = times.mapInArrow(_latest_per_symbol, _LATEST_CLOSES).groupBy("symbol")
     earlier = symbols.applyInPandasWithState(
         _exchange_close, _LATEST_CLOSES, _LATEST_CLOSES[1:], "append", GroupStateTimeout.NoTimeout
     )
     state = earlier.selectExpr("symbol", "timestamp_millis(close_ms) AS closed_until")
-    return closed.unionByName(state, allowMissingColumns=True)
+    # With the source's own columns in the result, this side would keep a projection that the other lacks.
+    return closed.toDF(*closed.columns).unionByName(state, allowMissingColumns=True)
 
 
 def _ticks_and_state(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,8 @@ import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pytest
+
 from candlemill.plans import daily
 from candlemill.queries import streams
 from candlemill.sources import files
@@ -74,6 +76,15 @@ def test_a_batch_opens_only_its_gaps_days_of_pages_and_no_page_is_too_late(spark
     assert decoded.is_dir() and state_of(spark, store.state_folder("live")).count() == 1
 
 
+@pytest.mark.parametrize("start", [gaps.start_gap_detection, gaps.start_gap_filling])
+def test_gaps_and_their_state_come_from_one_reading_of_the_feed(store, dataset_of, monkeypatch, start):
+    monkeypatch.setattr("candlemill.sources.dataset.underuses_cores", lambda rows: False)
+    data = dataset_of(feed_messages=[tick(seq, at(TODAY) + MINUTE * 2 * seq) for seq in range(5)])
+    query = start(store, data.stream("feed_messages"))
+    query.awaitTermination()
+    assert (query.lastProgress.numInputRows, store.live.gaps.read().count()) == (5, 4)
+
+
 def test_a_file_of_pages_that_kept_an_old_time_still_fills_its_gap(store, dataset_of):
     rows = [bar("A", at(TODAY) + MINUTE * step) for step in range(3)]
     data = dataset_of(feed_messages=[tick(seq, rows[seq]["open_time"]) for seq in (0, 2)])
