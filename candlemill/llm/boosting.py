@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from candlemill.llm.texts import as_binary, flat_bytes
+
 # Features take the values below this, so each is its own histogram bin.
 LEVELS = 64
 
@@ -29,7 +31,12 @@ class Forest:
     leaves: np.ndarray
 
     def margins(self, rows: np.ndarray) -> np.ndarray:
-        """The log-odds of a yes for each row of features."""
+        """The log-odds of a yes for each row of features. Equal rows, of which tables make many, are scored once."""
+        packed = as_binary(rows.astype(np.uint8).ravel(), rows.shape[1] * np.arange(len(rows) + 1)).dictionary_encode()
+        distinct = flat_bytes(packed.dictionary)[0].reshape(-1, rows.shape[1])
+        return self._summed_leaves(distinct)[packed.indices.to_numpy()]
+
+    def _summed_leaves(self, rows: np.ndarray) -> np.ndarray:
         leaves, total = self.leaves.shape[1], np.zeros(len(rows))
         flat, origins = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
         for features, limits, values in zip(self.features, self.limits, self.leaves):
