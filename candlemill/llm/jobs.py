@@ -30,14 +30,26 @@ def _written(rows: DataFrame, target: str, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(f"{target}/{name}")
 
 
-def redact_personal_data(
-    documents: DataFrame, target: str, examples: str | None = None, precision: float = LEAST_PRECISION
-) -> None:
-    """Write 'documents' without personal data, and the 'curve' of precision and recall that set the thresholds."""
+def _fit_redaction(documents: DataFrame, target: str, examples: str | None) -> None:
     labelled = documents.sparkSession.read.parquet(examples) if examples else materialize(planted_examples(documents))
     model = pii.fit_pii(labelled.where(f"NOT ({_SETS_THRESHOLDS})"))
-    curve = _written(pii.threshold_curve(labelled.where(_SETS_THRESHOLDS), model), target, "curve")
-    _written(pii.redact_pii(documents, model, pii.choose_thresholds(curve, precision)), target, "documents")
+    _written(model.as_table(documents.sparkSession), target, "model")
+    _written(pii.threshold_curve(labelled.where(_SETS_THRESHOLDS), model), target, "curve")
+
+
+def redact_personal_data(
+    documents: DataFrame,
+    target: str,
+    examples: str | None = None,
+    precision: float = LEAST_PRECISION,
+    like: str | None = None,
+) -> None:
+    """Write 'documents' without personal data, the 'model', and the 'curve' of precision that set its thresholds."""
+    if like is None:
+        _fit_redaction(documents, target, examples)
+    model, curve = (documents.sparkSession.read.parquet(f"{like or target}/{name}") for name in ("model", "curve"))
+    thresholds = pii.choose_thresholds(curve, precision)
+    _written(pii.redact_pii(documents, pii.PiiModel.from_table(model), thresholds), target, "documents")
 
 
 def respell(documents: DataFrame, target: str, dominance: int = spelling.DOMINANCE) -> None:
@@ -63,7 +75,9 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     options = command("redact", redact_personal_data, "doc_id and text")
-    options.add_argument("--examples", help="Parquet table of text and labelled spans; by default values are invented")
+    origin = options.add_mutually_exclusive_group()
+    origin.add_argument("--examples", help="Parquet table of text and labelled spans; by default values are invented")
+    origin.add_argument("--like", help="target of an earlier run, whose model and curve are used instead of new ones")
     options.add_argument("--precision", type=float, default=LEAST_PRECISION, help="that each kind must reach")
     options = command("respell", respell, "doc_id and text")
     options.add_argument("--dominance", type=int, default=spelling.DOMINANCE, help="times as frequent as its variants")

@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.execution import materialize
@@ -35,6 +35,7 @@ Thresholds = float | Mapping[str, float]
 
 # Margins are calibrated in steps between these edges.
 _EDGES = np.arange(-8, 8.1, 0.25)
+_FITTED_FOR = f"{FEATURES} features of {', '.join(kind.name for kind in KINDS)}"
 _FOUND = "personal array<struct<kind: string, start: long, end: long, chance: double, is_certain: boolean>>"
 _TRIED = "tried array<struct<kind: string, start: long, end: long, least_chance: double, is_certain: boolean>>"
 _LABELLED = "transform(spans, span -> struct(span.kind, bigint(span.start) AS start, bigint(span.end) AS end))"
@@ -65,6 +66,20 @@ class PiiModel:
     forest: Forest
     chances: np.ndarray
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row that holds the whole model and no text, to be written and used on later corpora."""
+        parts = {name: [values.tolist()] for name, values in {**vars(self.forest), "chances": self.chances}.items()}
+        return spark.createDataFrame(pa.table({"fitted_for": [_FITTED_FOR], **parts}))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> PiiModel:
+        """The model in such a row. One that was fitted for other kinds or features is refused."""
+        stored = table.first()
+        if stored.fitted_for != _FITTED_FOR:
+            raise ValueError(f"The model was fitted for {stored.fitted_for}, not for {_FITTED_FOR}.")
+        forest = Forest(np.array(stored.features), np.array(stored.limits, np.uint8), np.array(stored.leaves))
+        return cls(forest, np.array(stored.chances))
+
 
 def _by_text(sheet: Sheet, texts: int, spans: np.ndarray, **more: pa.Array) -> pa.Array:
     """Each text's list of spans in code points, by kind and then start, with further fields."""

@@ -49,7 +49,7 @@ KINDS = (
     Kind(
         "phone",
         r"(\+?1[ .-]?)?(\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|0[0-9]([ .][0-9]{2}){4}"
-        r"|(\+[0-9]{2,3}[ -]|0)[0-9]{2,4}[ /-][0-9]{3,4}[ -]?[0-9]{3,4}",
+        r"|((\+[0-9]{2,3}[ -]|0)[0-9]{2,4}[ /-]|\(0[0-9]{1,4}\) ?)[0-9]{3,4}[ -]?[0-9]{3,4}",
         "(tele)?phone|tel|call|mobile?|cell|fax|telefono?|handy|portable",
     ),
     Kind("iban", "[a-z]{2}[0-9]{2}([a-z0-9]*|( [a-z0-9]{4})*( [a-z0-9]{1,3})?)", "iban|account|konto|compte|cuenta"),
@@ -84,12 +84,11 @@ _QUAD = re.compile(rb"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _LONG_NUMBER = re.compile(rb"[0-9](?:[ -]?[0-9]){15,}+")
 _DIALLED = re.compile(rb"\+[0-9][ ().0-9-]+[0-9]")
 _LABEL = rb"[A-Za-z0-9-]{1,63}+"
-_SPELLED_DOMAIN = _LABEL + rb"(?:(?:\.| dot | ?[\[(]dot[\])] ?)" + _LABEL + rb"){1,4}+"
+_SPELLED_DOMAIN = _LABEL + rb"(?:(?i:\.| dot | ?[\[({] ?(?:dot|\.) ?[\])}] ?)" + _LABEL + rb"){1,4}+"
 _AT_SIGNS = (
     re.compile(rb"@ ?" + _SPELLED_DOMAIN),
-    re.compile(rb"\[at\] ?" + _SPELLED_DOMAIN),
-    re.compile(rb"\(at\) ?" + _SPELLED_DOMAIN),
-    re.compile(rb" at " + _LABEL + rb"(?: dot " + _LABEL + rb"){1,4}+"),
+    *(re.compile(opening + rb" ?(?i:at|@) ?[\])}] ?" + _SPELLED_DOMAIN) for opening in (rb"\[", rb"\(", rb"\{")),
+    *(re.compile(word + _LABEL + rb"(?: (?i:dot) " + _LABEL + rb"){1,4}+") for word in (b" at ", b" AT ")),
 )
 _COLONS = re.compile(rb"(?::[0-9A-Fa-f]{0,4}+){1,7}:[0-9A-Fa-f]{1,4}")
 _ACCOUNT = re.compile(rb"[0-9](?<=[A-Z]{2}[0-9])[0-9](?=((?: ?[A-Z0-9]){11,30}))")

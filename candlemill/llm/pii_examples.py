@@ -26,7 +26,7 @@ PASSAGE_CHARS = 400
 _LABELLED = "text string, spans array<struct<kind: string, start: long, end: long>>"
 _VALUES_PER_EXAMPLE = 4
 
-# In the templates below, each of these signs stands for a random one of its characters, and W for a word.
+# In the templates below, each of these signs is a random one of its characters, W a word and X an IPv6 group.
 _SIGNS = {"#": string.digits, "N": "123456789", "S": "12345", "H": "0123456789abcdef", "U": string.ascii_uppercase}
 
 # Values that show what they are by their format.
@@ -34,10 +34,11 @@ _PLAIN = {
     "email": (
         *("W.W@W.com", "W##@W.W.org", "W @ W.net", "W [at] W [dot] com", "W.W(at)W.de", "W[at]W[dot]fr"),
         *("W at W dot org", "W_W (at) W (dot) es", "W at W dot co dot uk"),
+        *("W AT W DOT com", "W [AT] W [DOT] org", "W{at}W{dot}net", "W[@]W[.]com", "W ( at ) W.de"),
     ),
     "ip": (
         *("1##.N#.1##.N", "N#.2S#.N.1##", "N.N#.N#.N#", "1##.1##.1##.1##"),
-        *("2001:HHH:HHHH:HHHH:H:HHHH:HH:HHHH", "2aHH:HHHH::HHH:H", "fe80::HHHH:HHHH:HHH:HHHH", "2001:HHH::N"),
+        *("2001:X:X:X:X:X:X:X", "2aHH:X::X:X", "fe80::X:X:X:X", "2001:X::N", "2###:X::X:X", "2###:X:X::X:X:X"),
     ),
     "card": (
         *("4###############", "5S##############", "6011############", "37#############"),
@@ -48,6 +49,7 @@ _PLAIN = {
         *("+1 (###) ###-####", "(N##) ###-####", "N##-###-####", "N##.###.####", "1-8##-###-####", "+1 N## ### ####"),
         *("+44 N# #### ####", "+49 N## #######", "+34 N## ### ###", "+33 N ## ## ## ##", "+N##########"),
         *("0N ## ## ## ##", "0N.##.##.##.##", "0N# #### ####", "0N##/#######", "0N# #######"),
+        *("(0N) #### ####", "(0N#) ### ####", "(0N###) ######"),
     ),
     "iban": (
         *("DE00##################", "DE00 #### #### #### #### ##", "GB00 UUUU #### #### #### ##"),
@@ -84,6 +86,8 @@ _CUES = {
     "ssn": ("SSN", "social security number", "my SSN is"),
     None: ("order", "invoice no.", "version", "ISBN", "serial number", "id", "total", "ref", "Rechnung", "pedido"),
 }
+# Numbers that often follow a value without being part of it: a card's expiry, opening hours or a status code.
+_SEQUELS = {"card": (" 0N/2#", " 1S/2# ###", " 0N/20##", " ###"), "phone": (" 24/7", " N-1N"), "ip": (" S0#",)}
 _JOINTS = (" ", " ", ": ", ": ", ":", "=", " #", ":\n")
 _WRAPPERS = ("{}",) * 6 + ("{}.", "{},", "{};", "{}\n", "{}.\n", "({})", '"{}"', "<{}>", "{}**", "{}&")
 
@@ -92,6 +96,8 @@ def _filled(template: str, chance: random.Random) -> str:
     def drawn(sign: str) -> str:
         if sign == "W":
             return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 9)))
+        if sign == "X":
+            return f"{chance.getrandbits(chance.choice((4, 8, 12, 16, 16))):x}"
         return chance.choice(_SIGNS.get(sign, sign))
 
     return "".join(map(drawn, template))
@@ -118,6 +124,8 @@ def _invented(chance: random.Random) -> list[tuple[str | None, str]]:
         kind, value, is_cued = None, _filled(chance.choice(_LOOK_ALIKES), chance), chance.random() < 0.3
     cue = chance.choice(_CUES[kind]) + chance.choice(_JOINTS) if is_cued else chance.choice(("",) * 7 + ("\n",))
     opening, closing = chance.choice(_WRAPPERS).split("{}")
+    if kind in _SEQUELS and chance.random() < 0.2:
+        closing = _filled(chance.choice(_SEQUELS[kind]), chance) + closing
     return [(None, cue + opening), (kind, value), (None, closing + " ")]
 
 

@@ -25,11 +25,14 @@ def run(tmp_path):
     return results
 
 
-def test_redaction(spark, run):
+def test_redaction_and_that_a_later_run_can_use_its_model(spark, run, tmp_path):
     rows = [(1, "Ask jo.doe [at] example [dot] org or jo@example.com for it."), (2, prose(2, 200)), (3, None)]
     written = run("redact", frame(spark, rows), "--precision", "0.5")
     assert written["documents"] == [(1, "Ask [PERSONAL] or [PERSONAL] for it."), *rows[1:]]
     assert {kind for kind, *_ in written["curve"]} == {"email", "ip", "card", "phone", "iban", "ssn"}
+    source, target, later = (str(tmp_path / name) for name in ("source.parquet", "target", "later"))
+    main(["redact", source, later, "--like", target, "--precision", "0.5"])
+    assert sorted(map(tuple, spark.read.parquet(f"{later}/*").collect())) == written["documents"]
 
 
 def test_respelling_and_that_no_result_is_replaced(spark, run):
