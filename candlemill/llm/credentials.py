@@ -120,7 +120,7 @@ def _matches(pattern: Pattern) -> Column:
 
 
 def _steps(rank: int, pattern: Pattern) -> Column:
-    """For each match: how far its end is from the end of the one before, and the length of its group."""
+    """For each match: how far its end is from the end of the one before, its length and that of its group."""
 
     def step(match: Column, gap: Column) -> Column:
         closed = F.concat(match, F.lit(pattern.closer))
@@ -132,6 +132,7 @@ def _steps(rank: int, pattern: Pattern) -> Column:
             F.lit(pattern.is_strong).alias("is_strong"),
             (size >= pattern.least).alias("is_long"),
             size.alias("size"),
+            F.length(match).alias("match_size"),
             (F.length(gap) + F.length(match)).alias("advance"),
         )
 
@@ -158,6 +159,7 @@ def _candidates(documents: DataFrame) -> DataFrame:
         .where("is_long")
         .selectExpr(
             *("doc_id", "text_hash", "rank", "kind", "role", "is_strong", "end - size AS start", "end"),
+            "end - match_size AS match_start",
             f"count_if(role = 'break') OVER (PARTITION BY {_DOCUMENT} ORDER BY end) AS scope",
         )
         .where("role != 'break'")
@@ -188,15 +190,19 @@ def _linked(candidates: DataFrame, reach: int) -> DataFrame:
     return weak.alias("weak").join(part.alias("part"), F.expr(condition), "left_semi").drop("stretch").distinct()
 
 
-def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(documents: DataFrame, reach: int = REACH, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``: an array of ``kind``, ``start``, ``end`` (code points, end exclusive) and ``is_strong``.
 
     Spans are ordered by start and then as in ``PATTERNS``; those of different kinds may overlap. A null or empty
     text has none. Every row gets its own result, whether its id is null or repeats. An existing ``secrets`` column
     is replaced and other columns stay. A very long text is searched whole, in linear time. No rows give no rows.
+
+    A span covers the value that has to be hidden. With ``whole_matches`` a strong one covers all that its pattern
+    matched, so an assignment starts at its name. Parts are linked by their values either way.
     """
     candidates = materialize(_candidates(documents))
-    reported = candidates.where("is_strong").unionByName(_linked(candidates, reach))
+    strong = candidates.where("is_strong").withColumn("start", F.col("match_start" if whole_matches else "start"))
+    reported = strong.unionByName(_linked(candidates, reach))
     in_order = "sort_array(collect_list(struct(start, rank, kind, end, is_strong)))"
     spans = F.expr(f"transform({in_order}, span -> struct(span.kind, span.start, span.end, span.is_strong))")
     keys = dict(zip([unused_name("id"), unused_name("hash")], _keys()))

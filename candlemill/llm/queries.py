@@ -67,9 +67,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's credentials as ``kind:start:end``, with counts and a digest of the strong ones."""
+    """Every document's credentials as ``kind:start:end``, with counts and a digest of the strong matches."""
     kinds = [pattern.kind for pattern in PATTERNS if pattern.is_strong]
-    return find_secrets(read_table(spark, data_dir, "documents")).selectExpr(
+    return find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
         f"sha2({_LISTED.format('filter(secrets, span -> span.is_strong)')}, 256) AS base_sha256",

@@ -25,9 +25,9 @@ IS_SECRET = {pattern.kind: pattern.role == "secret" for pattern in PATTERNS}
 ACCESS, OPAQUE = "AKIA" + "TEST" * 4, "madeUp0madeUp1madeUp2/x"
 
 
-def matches(text: str, patterns: list) -> list[tuple]:
+def matches(text: str, patterns: list, whole: bool = False) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, regex, group, least in patterns
         for match in re.finditer(regex, text, re.ASCII)
         if len(match[group]) >= least
@@ -123,12 +123,28 @@ def test_broken_bytes_do_not_shift_a_redaction(spark):
 def test_the_query_reports_the_strong_spans(spark, corpus_dir, corpus_rows):
     expected = []
     for doc_id, text in corpus_rows:
-        spans = matches(text, STRONG)
+        spans = matches(text, STRONG, whole=True)
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
         expected.append((doc_id, *(sum(span[0] == kind for span in spans) for kind, *_ in STRONG), digest))
     assert sorted(row[:5] for row in queries.secret_spans(spark, corpus_dir).collect()) == sorted(expected)
     assert any(row[1] for row in expected)
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        "😀 PassWd : 'abcdef'": (1, 0, 0, "assign:2:18", ""),
+        f'token="{"0a" * 12}"': (1, 0, 1, "assign:0:31,hex:7:31", ""),
+        f"{'0' * 23}apikey={ACCESS}": (1, 1, 1, "hex:0:24,assign:23:50,access:30:50", ""),
+        "secret=abcdef!x user=bob": (1, 0, 0, "assign:0:13", ",passphrase:7:15,user:21:24"),
+        "token=abcde": (0, 0, 0, "", ""),
+        None: (0, 0, 0, "", ""),
+    }
+    frame(spark, list(enumerate(cases))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row[1:6] for row in found] == [
+        (*counts, hashlib.sha256(base.encode()).hexdigest(), base + linked) for *counts, base, linked in cases.values()
+    ]
+
+
 def test_no_documents(spark):
     assert find_secrets(frame(spark, [])).collect() == []
