@@ -23,9 +23,9 @@ from candlemill.execution import materialize, spread
 from candlemill.functions import computed_once
 from candlemill.functions.text import first_token, parse_count, parse_epoch, parse_number
 from candlemill.operators.bars import normalize_epochs
-from candlemill.schemas import BAR_COLUMNS, BAR_FIELDS, BINARY, DOUBLE, INT, LONG, STRING, TIMESTAMP, schema
+from candlemill.schemas import BAR_COLUMNS, BAR_FIELDS, DOUBLE, INT, LONG, STRING, TIMESTAMP, schema
 from candlemill.sources import loose
-from candlemill.sources.files import Folder, file_stream
+from candlemill.sources.files import Folder
 from candlemill.sources.members import Packed, first_member
 
 SIDECAR_SUFFIX = ".CHECKSUM"
@@ -38,7 +38,6 @@ _HELD_CHUNKS = 16
 _ARCHIVE_PATH = r"(?:\A|/)([^/]+)/1m/\1-1m-(\d{4}-\d\d-\d\d)\.zip(\.CHECKSUM)?\z"
 _INTEGER = re.compile(r"\s*[+-]?[0-9]+\s*")
 _CELL_PARSERS = {TIMESTAMP: parse_epoch, DOUBLE: parse_number, LONG: parse_count}
-_BINARY_FILES = schema(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 _CHUNKS = schema(failure=STRING, lines_before=INT, lines=ArrayType(STRING))
 
 
@@ -80,15 +79,20 @@ def _as_tables(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     return listed.withColumn("content", loose.content_of()), _with_body(listed.selectExpr("root", *beside))
 
 
+def _fetched_files(roots: DataFrame) -> DataFrame:
+    """The ``file_path``, ``size`` and ``landed_at`` of each file in the symbols' folders under a ``root``."""
+    symbols = roots.select("root", loose.subfolders("''").alias("folder"))
+    files = loose.on_many_tasks(symbols, "folder").select("root", "folder", loose.files_in("folder || '/1m'"))
+    return files.selectExpr("root", "folder || '/1m/' || name AS file_path", "size", "modified_at AS landed_at")
+
+
 def read_archive_tree(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     """A fetcher's folder as the archive and the checksum table. Tasks list it, once, a symbol at a time.
 
     Archives lie at ``<symbol>/1m/<symbol>-1m-<date>.zip`` with their checksum files beside them; a missing one has a
     null ``body``. Other files are ignored, and a folder that does not exist has none.
     """
-    symbols = loose.tree(spark, location).select("root", loose.subfolders("''").alias("folder"))
-    files = loose.on_many_tasks(symbols, "folder").select("root", "folder", loose.files_in("folder || '/1m'"))
-    paths = files.selectExpr("root", "folder || '/1m/' || name AS file_path", "modified_at AS landed_at")
+    paths = _fetched_files(loose.tree(spark, location))
     return _as_tables(_named_days(paths.where("endswith(file_path, '.zip')")))
 
 
@@ -114,10 +118,13 @@ def read_archives_of(days: DataFrame, location: str) -> tuple[DataFrame, DataFra
 def discover_archives(spark: SparkSession, location: str) -> DataFrame:
     """A stream of the ``symbol`` and ``file_date`` of each archive or checksum file that lands in a fetcher's folder.
 
-    The stream's checkpoint remembers which files it has seen. None of them is opened.
+    Every trigger gives a micro-batch, in which tasks list the folder. The stream's checkpointed state remembers which
+    files it has seen, so no path passes through the driver, where Spark's file source would gather them all. No file
+    is opened, and one counts as landed once it has bytes. A batch must be read whole, and once.
     """
-    files = file_stream(spark, _BINARY_FILES).load(Folder(spark, location) / "*/1m/*.zip*", "binaryFile")
-    return _named_days(files.selectExpr("path AS file_path")).drop("file_path")
+    clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    files = _fetched_files(clock.select(F.lit(Folder(spark, location).arrow_uri).alias("root")))
+    return _named_days(files.where("size > 0").select("file_path")).dropDuplicates(["file_path"]).drop("file_path")
 
 
 def with_published(archives: DataFrame, checksums: DataFrame | None) -> DataFrame:

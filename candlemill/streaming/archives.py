@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.execution import materialize
+from candlemill.execution import cached, materialize
 from candlemill.functions import exprs
 from candlemill.functions.times import date_literal
 from candlemill.plans.ingest import ingest_all
@@ -31,12 +31,6 @@ def pending_archives(store: Store) -> DataFrame:
     return _pending_table(store).read().drop("stamp")
 
 
-def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """The symbol-days whose files land, in a micro-batch for every trigger, even if none have."""
-    clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    return discover_archives(spark, folder).unionByName(clock.select("value"), allowMissingColumns=True)
-
-
 def _reviewed(landed: DataFrame, pending: DataFrame, folder: str, today: date) -> DataFrame:
     """The landed and the pending symbol-days with their present ``stamp``, and whether a try ``may_succeed`` now.
 
@@ -56,17 +50,18 @@ def start_archive_ingest(
     The stream sees a path only once, but a fetcher mends a bad archive under the same name, and a day that has not
     ended will end. So what failed or was refused is tried again at every start, and from then on at the first trigger
     after its files have changed or its day has ended. An archive that stays bad is not opened again in that run. One
-    that is still empty when it is listed is taken up with its checksum file, or else by the next batch load.
+    that is still empty when it is listed is taken up with its checksum file, or else once it has bytes.
     """
     pending, is_start = _pending_table(store), True
 
     def load(arrivals: DataFrame, batch_id: int) -> None:
         nonlocal is_start
         is_due, is_start = "true" if is_start else "may_succeed", False
-        landed, waiting, day = arrivals.where("symbol IS NOT NULL").select(*DAY_KEY), pending.read(), today()
-        if landed.isEmpty() and waiting.isEmpty():
-            return
-        reviewed = _reviewed(landed, waiting, folder, day)
+        waiting, day = pending.read(), today()
+        with cached(arrivals) as landed:
+            if not landed.count() and waiting.isEmpty():
+                return
+            reviewed = _reviewed(landed, waiting, folder, day)
         if (due := reviewed.where(is_due)).isEmpty():
             return
         archives, checksums = read_archives_of(due.select(*DAY_KEY), folder)
@@ -74,4 +69,4 @@ def start_archive_ingest(
         failed = outcomes.where("status NOT IN ('loaded', 'stored')").join(due.drop("status"), list(DAY_KEY))
         pending.replace(failed.unionByName(reviewed.where(f"NOT {is_due}")).hint("rebalance"))
 
-    return start_batches(_arrivals(store.spark, folder), load, store.state_folder(_JOB), interval)
+    return start_batches(discover_archives(store.spark, folder), load, f"{store.state_folder(_JOB)}/seen", interval)

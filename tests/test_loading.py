@@ -13,6 +13,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from candlemill.operators.inventory import day_inventory
 from candlemill.plans import ingest
@@ -23,6 +24,7 @@ from candlemill.sources.members import first_member
 from candlemill.sources.store import Store
 from candlemill.streaming import closes
 from candlemill.streaming.archives import pending_archives, start_archive_ingest
+from candlemill.streaming.runner import start_batches
 from tests import brute_force
 from tests.building import DAY, MINUTE, TODAY, YESTERDAY, archive, at, bar, csv_text, frame, sidecar, zipped
 from tests.comparing import assert_same_rows, column
@@ -226,6 +228,43 @@ def test_the_stream_loads_a_backfill_whose_files_kept_their_old_times(spark, sto
     assert stored_bars(store) == {("A", YESTERDAY): 2, ("A", TODAY - DAY * 400): 2}
 
 
+def test_discovery_reports_each_file_once_and_takes_no_more_tasks_for_more_files(spark, tmp_path):
+    tracker = spark.sparkContext.statusTracker()
+
+    def tasks_to_discover(ages: range) -> int:
+        days, found = [(symbol, TODAY - DAY * age) for symbol in "AB" for age in ages], []
+        folder = write_tree(tmp_path / "fetched", {f"{symbol}/1m/{symbol}-1m-{day}.zip": b"x" for symbol, day in days})
+        arrivals = archives.discover_archives(spark, folder)
+        query = start_batches(arrivals, lambda batch, _: found.extend(batch.collect()), str(tmp_path / "state"), None)
+        query.awaitTermination()
+        assert sorted(found) == sorted(days)
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+        return sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
+
+    few, many = tasks_to_discover(range(20)), tasks_to_discover(range(20, 300))
+    assert 0 < many <= few
+
+
+def test_a_stream_that_stopped_after_seeing_its_files_still_loads_them(store, tmp_path, monkeypatch):
+    def stopping(*arguments):
+        raise OSError("made up for the test")
+
+    for day in (YESTERDAY, YESTERDAY - DAY):
+        folder = write_tree(tmp_path / "fetched", loose(archive("A", day)))
+        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made up"):
+            patched.setattr(store.history, "stage", stopping)
+            start_archive_ingest(store, folder, lambda: TODAY).awaitTermination()
+        start_archive_ingest(store, folder, lambda: TODAY).awaitTermination()
+        assert stored_bars(store)["A", day] == 2
+
+
+def test_the_stream_takes_up_an_empty_archive_once_it_has_bytes(store, tmp_path):
+    [(name, content)] = loose(archive("A", YESTERDAY)).items()
+    for written, expected in ((b"", {}), (content, {("A", YESTERDAY): 2})):
+        start_archive_ingest(store, write_tree(tmp_path / "fetched", {name: written}), lambda: TODAY).awaitTermination()
+        assert stored_bars(store) == expected and pending_archives(store).isEmpty()
+
+
 def test_a_running_stream_retries_what_changed_though_nothing_lands_and_only_that(store, tmp_path, monkeypatch):
     days, clock = [TODAY - DAY * age for age in range(4)], [TODAY]
     files = loose(archive("A", days[0])) | loose(archive("A", days[1]))
